@@ -84,16 +84,15 @@ def in_session(epoch_millis: str) -> str:
     return f"(weekday({exchange_date(epoch_millis)}) < 5 AND {since_open} < {CLOSE_MINUTE - OPEN_MINUTE})"
 
 
-def with_exchange_clock(rows: DataFrame, epoch_millis: str = "t") -> DataFrame:
-    """Add ``ts``, ``date``, ``hour``, ``minute`` and ``day_of_week`` (Monday is 0)."""
-    return derive(
-        rows,
-        ts=exchange_time(epoch_millis),
-        date=exchange_date(epoch_millis),
-        hour=exchange_hour(epoch_millis),
-        minute=f"{exchange_minute(epoch_millis)} % 60",
-        day_of_week=f"weekday({exchange_date(epoch_millis)})",
-    )
+def exchange_clock(epoch_millis: str) -> dict[str, str]:
+    """The columns ``ts``, ``date``, ``hour``, ``minute`` and ``day_of_week`` (Monday is 0) of an instant."""
+    return {
+        "ts": exchange_time(epoch_millis),
+        "date": exchange_date(epoch_millis),
+        "hour": exchange_hour(epoch_millis),
+        "minute": f"{exchange_minute(epoch_millis)} % 60",
+        "day_of_week": f"weekday({exchange_date(epoch_millis)})",
+    }
 
 
 def at_hour(day: str, hour: str) -> str:

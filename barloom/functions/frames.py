@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from barloom.functions.numeric import round_even
+from barloom.session import shuffle_partitions
 
 
 def listed(items: Iterable[object]) -> str:
@@ -27,13 +28,16 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
-    """Keep, per key, the whole row with the greatest ``version``.
+    """Keep, per key, the whole row with the greatest ``version``. Rows of equal version must be copies.
 
-    This is an aggregation, so each task reduces its own copies of a key before anything is shuffled.
+    This is an aggregation, so each task reduces its own copies of a key before anything is shuffled. With a single
+    version it goes column by column, which lets Spark use a hash table and prune the columns that nobody reads.
     """
-    values = [f"`{name}`" for name in rows.columns if name not in keys]
-    order = version[0] if len(version) == 1 else f"struct({listed(version)})"
-    return aggregate(rows, keys, _row=f"max_by(struct({listed(values)}), {order})").selectExpr(*keys, "_row.*")
+    values = [name for name in rows.columns if name not in keys]
+    if len(version) == 1:
+        return aggregate(rows, keys, **{name: f"max_by({name}, {version[0]})" for name in values})
+    whole = aggregate(rows, keys, _row=f"max_by(struct({listed(values)}), struct({listed(version)}))")
+    return whole.selectExpr(*keys, "_row.*")
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
@@ -60,7 +64,7 @@ def spread(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     if not 0 < len(documents.inputFiles()) < spark.sparkContext.defaultParallelism:
         return documents
-    return documents.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return documents.repartition(shuffle_partitions(spark))
 
 
 def by_series(rows: DataFrame, *keys: str) -> DataFrame:
@@ -69,4 +73,4 @@ def by_series(rows: DataFrame, *keys: str) -> DataFrame:
     The partition count is pinned because this work is heavy for its bytes: left to itself, adaptive execution
     would merge the partitions and idle most cores.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

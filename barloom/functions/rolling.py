@@ -21,6 +21,7 @@ from barloom.functions.frames import listed
 from barloom.functions.numeric import double, gap, growth
 
 _WORD = re.compile(r"\w+")
+_LAG = ""  # a lag has no frame clause
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Formulas:
 
     def lag(self, column: str, rows: int = 1) -> str:
         """The value ``rows`` rows earlier."""
-        return self._carry(f"{column}_lag{rows}", f"lag({column}, {rows})", reach=rows, frame="")
+        return self._carry(f"{column}_lag{rows}", f"lag({column}, {rows})", reach=rows, frame=_LAG)
 
     def change(self, column: str, rows: int = 1) -> str:
         """The return over ``rows`` rows."""
@@ -135,13 +136,16 @@ class Formulas:
         windowed = self._with_windows(rows, names, series)
         return windowed.selectExpr(*rows.columns, *[f"{self._finished(name)} AS {name}" for name in names])
 
-    def with_state(self, rows: DataFrame, names: Iterable[str], series: str) -> DataFrame:
-        """Give finished bars their number, and a ``state`` struct of all that ``names`` carry from earlier rows."""
+    def with_state(self, rows: DataFrame, names: Iterable[str], series: str, **others: str) -> DataFrame:
+        """Give finished bars their number, and a ``state`` struct of all that ``names`` carry from earlier rows.
+
+        ``others`` are further window functions over the series, which then need no pass of their own.
+        """
         carried = self._carried(names)
         fields = [f"{self._untrimmed(name)} AS {name}" for name in carried]
-        kept = [name for name in rows.columns if name != self.rows]
-        windowed = self._with_windows(rows, carried, series)
-        return windowed.selectExpr(*kept, self.rows, f"struct({listed(fields or [self.rows])}) AS {self.state}")
+        kept = dict.fromkeys([*rows.columns, *others, self.rows])
+        windowed = self._with_windows(rows, carried, series, **others)
+        return windowed.selectExpr(*kept, f"struct({listed(fields or [self.rows])}) AS {self.state}")
 
     def trimmed_state(self, names: Iterable[str]) -> str:
         """SQL: the ``state`` struct as a history of ``rows`` rows sees it."""
@@ -199,22 +203,33 @@ class Formulas:
         return (self._columns[name].trim or "{value}").format(value=value)
 
     def _untrimmed(self, name: str) -> str:
-        return name if self._columns[name].frame is not None else f"({self._substitute(name, self._finished)})"
+        return name if self._columns[name].frame is not None else f"({self._substitute(name, self._in_series)})"
+
+    def _in_series(self, name: str) -> str:
+        """A finished bar's value as later rows read it. A lag is null before the series starts, and needs no trimming."""
+        is_plain = name in self.inputs or self._columns[name].frame == _LAG
+        return name if is_plain else self._trimmed(name, self._untrimmed(name))
 
     def _finished(self, name: str) -> str:
-        return name if name in self.inputs else self._trimmed(name, self._untrimmed(name))
+        """A finished bar's value within its own history."""
+        if name in self.inputs:
+            return name
+        if self._columns[name].trim:
+            return self._trimmed(name, self._untrimmed(name))
+        return f"({self._substitute(name, self._finished)})"
 
-    def _with_windows(self, rows: DataFrame, names: Iterable[str], series: str) -> DataFrame:
+    def _with_windows(self, rows: DataFrame, names: Iterable[str], series: str, **others: str) -> DataFrame:
         """Add the window functions behind ``names``. Those of equal depth share one pass over the series."""
-        depth = dict.fromkeys(self.inputs, 0)
-        passes = {} if self.rows in rows.columns else {1: [f"row_number() OVER ({series}) AS {self.rows}"]}
+        if self.rows not in rows.columns:
+            others[self.rows] = f"row_number() OVER ({series})"
+        passes, depth = {1: others}, dict.fromkeys(self.inputs, 0)
         for name in self._reachable(names, into_carried=True):
             if name in self:
                 column = self._columns[name]
                 depth[name] = max((depth[read] for read in column.reads), default=0) + (column.frame is not None)
                 if column.frame is not None:
-                    function = self._substitute(name, self._finished)
-                    passes.setdefault(depth[name], []).append(f"{function} OVER ({series} {column.frame}) AS {name}")
+                    function = self._substitute(name, self._in_series)
+                    passes.setdefault(depth[name], {})[name] = f"{function} OVER ({series} {column.frame})"
         for _, windows in sorted(passes.items()):
-            rows = rows.selectExpr("*", *windows)
+            rows = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in windows.items()])
         return rows

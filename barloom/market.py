@@ -9,8 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.bars import BAR_VALUES, session_bars, stored_session_bars
+from barloom.operators import features
+from barloom.operators.bars import regular_session, session_bars
 from barloom.operators.calendar import Calendar, holiday_dates, session_span
+from barloom.operators.point_in_time import History
 from barloom.sources.schemas import TABLES
 
 
@@ -47,13 +49,13 @@ class Market:
             self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
         return self._tables[name]
 
-    def session(self, values: Sequence[str] = BAR_VALUES) -> DataFrame:
+    def session(self) -> DataFrame:
         """Cleaned half-hour bars of the regular session."""
-        return (stored_session_bars if self._bars_are_standing else session_bars)(self.table("bars"), values)
+        return regular_session(self.table("bars")) if self._bars_are_standing else session_bars(self.table("bars"))
 
-    def minutes(self, values: Sequence[str] = BAR_VALUES) -> DataFrame:
+    def minutes(self) -> DataFrame:
         """Cleaned one-minute bars of the regular session."""
-        return session_bars(self.table("minute_bars").where("multiplier = 1"), values)
+        return session_bars(self.table("minute_bars").where("multiplier = 1"))
 
     def with_standing_bars(self, bars: DataFrame) -> Market:
         """This market with its fetched bars replaced by a table that holds one usable bar per symbol and time."""
@@ -75,6 +77,11 @@ class Market:
         """The distinct ``symbol`` values of a ticker list, exactly as listed."""
         return self.table("universes").where(F.col("universe") == name).select("symbol").distinct()
 
+    def snapshots(self, calendar: Calendar, history: History, universe: str | None = None, **options) -> DataFrame:
+        """Feature snapshots of a ticker list, or of all symbols. ``options`` are those of ``features.snapshots``."""
+        symbols = None if universe is None else self.universe(universe)
+        return features.snapshots(self.session(), calendar, history, self.benchmark, symbols=symbols, **options)
+
     @cached_property
     def holidays(self) -> frozenset[date]:
         return holiday_dates(self.table("holidays"))

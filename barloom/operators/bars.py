@@ -22,10 +22,10 @@ BAR_VALUES = (*OHLCV, "vw", "n")
 IS_USABLE = " AND ".join([*(f"{price} > 0" for price in "ohlc"), "v >= 0", *(f"{x} < double('inf')" for x in OHLCV)])
 
 
-def ohlcv(where: str | None = None, order: str = "t") -> dict[str, str]:
+def ohlcv(where: str | None = None) -> dict[str, str]:
     """The aggregates that roll bars up into one, optionally over only the rows that satisfy ``where``."""
     only = f" FILTER (WHERE {where})" if where else ""
-    measures = {"o": f"min_by(o, {order})", "h": "max(h)", "l": "min(l)", "c": f"max_by(c, {order})", "v": "sum(v)"}
+    measures = {"o": "min_by(o, t)", "h": "max(h)", "l": "min(l)", "c": "max_by(c, t)", "v": "sum(v)"}
     return {name: sql + only for name, sql in measures.items()}
 
 
@@ -40,28 +40,26 @@ def standing_bars(bars: DataFrame) -> DataFrame:
     return latest(usable, ["symbol", "t"], "bar_id").drop("bar_id")
 
 
-def session_bars(bars: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
-    """The standing bars of the regular session, on the exchange clock, with the columns ``values``."""
-    rows = usable_session_rows(bars).selectExpr("symbol", "t", "bar_id", *values)
-    return _on_exchange_clock(latest(rows, ["symbol", "t"], "bar_id"), values)
-
-
-def stored_session_bars(stored: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
-    """Session bars from a table that already holds one usable bar per symbol and start time."""
-    return _on_exchange_clock(stored.where(clock.in_session("t")), values)
+def regular_session(standing: DataFrame) -> DataFrame:
+    """The standing bars of the regular session, on the exchange clock. Holidays are not removed."""
+    return standing.where(clock.in_session("t")).selectExpr(
+        "symbol",
+        "t",
+        *[f"{sql} AS {name}" for name, sql in clock.exchange_clock("t").items()],
+        *OHLCV,
+        f"{finite('vw')} AS vw",
+        "n",
+    )
 
 
-def _on_exchange_clock(bars: DataFrame, values: Sequence[str]) -> DataFrame:
-    columns = [f"{finite('vw')} AS vw" if name == "vw" else name for name in values]
-    return clock.with_exchange_clock(bars).selectExpr(
-        "symbol", "t", "ts", "date", "hour", "minute", "day_of_week", *columns
-    )
+def session_bars(bars: DataFrame) -> DataFrame:
+    """Clean fetched bars and keep the regular session: the input of every equity feature."""
+    return regular_session(standing_bars(bars))
 
 
 def resample(session: DataFrame, *bucket: str) -> DataFrame:
     """One bar per symbol and ``bucket``, with its ``bar_count``. Empty buckets are absent."""
-    measures = {name: sql for name, sql in ohlcv().items() if name in session.columns}
-    return aggregate(session, ["symbol", *bucket], **measures, bar_count="count(*)")
+    return aggregate(session, ["symbol", *bucket], **ohlcv(), bar_count="count(*)")
 
 
 def hourly_bars(session: DataFrame) -> DataFrame:

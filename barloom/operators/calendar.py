@@ -37,12 +37,16 @@ class Calendar:
     def last(self) -> date:
         return self.end.date()
 
+    @property
+    def dates(self) -> list[date]:
+        """The trading dates, in order."""
+        days = (self.first + timedelta(offset) for offset in range((self.last - self.first).days + 1))
+        return [day for day in days if day.weekday() < 5 and day not in self.holidays]
+
     @property
     def last_cutoff(self) -> datetime:
         """The last cutoff on a trading day, or ``end`` if there is no trading day."""
-        days = (self.last - timedelta(back) for back in range((self.last - self.first).days + 1))
-        day = next((day for day in days if day.weekday() < 5 and day not in self.holidays), self.last)
-        return min(self.end, datetime.combine(day, clock.LAST_CUTOFF))
+        return min(self.end, datetime.combine(max(self.dates, default=self.last), clock.LAST_CUTOFF))
 
     def is_holiday(self, day: str) -> str:
         """SQL: whether the exchange is closed for a holiday on ``day``."""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import derive, listed, round_doubles
+from barloom.functions.frames import listed
 from barloom.functions.numeric import ratio, round_even
 from barloom.operators import indicators as ind
 from barloom.operators.calendar import Calendar
-from barloom.operators.point_in_time import History, features_at_cutoffs
+from barloom.operators.labels import HOURLY_PATHS
+from barloom.operators.point_in_time import CutoffStates, History, feature_sql, features_at_cutoffs
 
 PLACES = 6
 
@@ -49,7 +51,10 @@ FAMILIES = {
     "bollinger_bands": ind.BOLLINGER_BANDS,
     "money_flow": ind.MONEY_FLOW,
 }
-_NOT_IN_ARRAYS = {"DMplus", "DMminus", "bb_category", *ind.MACD}
+_NOT_DOUBLES = {
+    *CUTOFF_COLUMNS, "day", "month", "n", "bar_ts", "history_bars", "DMplus", "DMminus", "bb_category", "label_complete",
+}
+_NOT_IN_ARRAYS = {*_NOT_DOUBLES, *ind.MACD}
 
 SNAPSHOT_COLUMNS = (
     "date", "hour", "minute", "day", "month", "alert_price", "vw", "n",
@@ -73,45 +78,51 @@ CD_VOL_INPUTS = ("price_change_D", "return_vol_5D")
 _DERIVED_INPUTS = {**CUTOFF_COLUMNS, "month": "month(cutoff)", "cd_vol": CD_VOL}
 
 
-def unrounded_snapshots(
+def snapshots(
     session: DataFrame,
     calendar: Calendar,
     history: History,
     benchmark: str,
+    *,
     symbols: DataFrame | None = None,
     columns: Sequence[str] = SNAPSHOT_COLUMNS,
+    places: int | None = PLACES,
+    labels_through: date | None = None,
 ) -> DataFrame:
     """``columns`` for each of ``symbols`` (default: all) at each cutoff. Only what they need is computed.
 
-    The benchmark need not be among the symbols. Where it has too little history, its columns are null.
+    Doubles are rounded to ``places``, which is how snapshots are published and how alert rules and models see them.
+    The benchmark need not be among the symbols; where it has too little history, its columns are null.
+
+    Given ``labels_through``, the last date of the data, rows also get forward labels, and those without are dropped.
     """
     compared = {name: BENCHMARK_COLUMNS[name] for name in columns if name in BENCHMARK_COLUMNS}
     own = [name for name in columns if name not in compared and name not in CUTOFF_COLUMNS]
-    own += [feature for name, feature in compared.items() if "diff" in name]
+    needed = [*own, *(feature for name, feature in compared.items() if "diff" in name), "alert_price"]
     members = session if symbols is None else session.join(symbols, "symbol", "left_semi")
-    rows = features_at_cutoffs(members, calendar, history, list(dict.fromkeys(own)))
-    sql = dict(CUTOFF_COLUMNS)
+    rows = CutoffStates(calendar, history, needed, paths=labels_through is not None).of(members)
+
+    sql = {**CUTOFF_COLUMNS, **{name: feature_sql(name) for name in own}}
     if compared:
-        features = list(dict.fromkeys(compared.values()))
-        market = features_at_cutoffs(session.where(F.col("symbol") == benchmark), calendar, history, features)
-        market = market.selectExpr("cutoff", f"struct({listed(features)}) AS market")
-        is_small = (calendar.last - calendar.first).days <= _MAX_BROADCAST_DAYS
-        rows = rows.join(F.broadcast(market) if is_small else market, "cutoff", "left")
+        rows = rows.join(_benchmark(session, calendar, history, benchmark, compared.values()), "cutoff", "left")
         for name, feature in compared.items():
-            sql[name] = ratio(f"{feature} - market.{feature}", feature) if "diff" in name else f"market.{feature}"
-    return rows.selectExpr("symbol", "cutoff", *[f"{sql[name]} AS {name}" if name in sql else name for name in columns])
-
-
-def snapshots(
-    session: DataFrame,
-    calendar: Calendar,
-    history: History,
-    benchmark: str,
-    symbols: DataFrame | None = None,
-    columns: Sequence[str] = SNAPSHOT_COLUMNS,
-) -> DataFrame:
-    """Snapshots as they are published, and as alert rules and models see them: rounded to six places."""
-    return round_doubles(unrounded_snapshots(session, calendar, history, benchmark, symbols, columns), PLACES)
+            mine = feature_sql(feature)
+            sql[name] = ratio(f"{mine} - market.{feature}", mine) if "diff" in name else f"market.{feature}"
+    selected = {name: sql[name] for name in columns}
+    if labels_through:
+        rows = HOURLY_PATHS.with_start(rows).where("path_start IS NOT NULL")
+        selected |= HOURLY_PATHS.labels(feature_sql("alert_price"), labels_through)
+    if places is not None:
+        selected |= {name: round_even(value, places) for name, value in selected.items() if name not in _NOT_DOUBLES}
+    return rows.selectExpr("symbol", "cutoff", *[f"{value} AS {name}" for name, value in selected.items()])
+
+
+def _benchmark(session: DataFrame, calendar: Calendar, history: History, symbol: str, names: Iterable[str]) -> DataFrame:
+    """The benchmark's features per cutoff, in the struct ``market``. Its size depends on the calendar alone."""
+    names = list(dict.fromkeys(names))
+    rows = features_at_cutoffs(session.where(F.col("symbol") == symbol), calendar, history, names)
+    market = rows.selectExpr("cutoff", f"struct({listed(names)}) AS market")
+    return F.broadcast(market) if (calendar.last - calendar.first).days <= _MAX_BROADCAST_DAYS else market
 
 
 def snapshot_columns_for(inputs: Iterable[str]) -> list[str]:

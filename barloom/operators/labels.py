@@ -1,21 +1,24 @@
 """Forward-return labels: the best, worst and closing return after an alert, over four horizons.
 
-Matching alerts to later bars is a range join. It becomes an equi-join here: each day's bars are sent to the few
-earlier weekdays whose horizons reach them, the outcome is worked out once per symbol, weekday and starting time,
-and any number of alerts look it up.
+The *path* of an alert runs over the bars from 10:00 to the close, through the fourth weekday after it; holidays count
+as weekdays. ``_max`` and ``_min`` compare with the path's first open, and ``_pct`` with the alert price. All twelve
+labels are null without a bar by the next weekday's close.
+
+Matching alerts to later bars is a range join. It becomes an equi-join here: one short path is built per symbol and
+weekday, and each alert of that day reads its own part of it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
 from barloom.functions.frames import aggregate, derive, listed
 from barloom.functions.numeric import finite, gap
-from barloom.operators.bars import ohlcv
+from barloom.operators.bars import resample
 
 # Horizons that end with the close so many weekdays later, and horizons of so many traded hours.
 DAY_HORIZONS = {"one": 1, "three": 3}
@@ -24,34 +27,86 @@ LABELS = tuple(f"{horizon}_{kind}" for horizon in (*DAY_HORIZONS, *HOUR_HORIZONS
 
 PATH_WEEKDAYS = 4
 PATH_DAYS = 6  # the most calendar days that four weekdays can span
-
-Anchor = Literal["hour", "cutoff"]
-
-
-def with_labels(alerts: DataFrame, session: DataFrame, data_end: date, anchor: Anchor = "hour") -> DataFrame:
-    """Add the twelve ``LABELS`` and ``label_complete`` to rows with ``symbol``, ``cutoff`` and ``alert_price``.
-
-    The path of an alert runs over the bars from 10:00 to the close, through the fourth weekday after it; holidays
-    count as weekdays. ``_max`` and ``_min`` compare with the path's first open, ``_pct`` with the alert price. All
-    twelve are null without a bar by the next weekday's close. ``label_complete`` says that the data, ending on
-    ``data_end``, covers the three-day horizon.
-
-    With the anchor ``hour`` a path starts at the alert's clock hour, so a half-past alert sees the half hour before
-    it; the deployed models were trained that way. The anchor ``cutoff`` starts at the alert's own half hour.
-    """
-    step = {"hour": 60, "cutoff": clock.SLOT_MINUTES}[anchor]
-    starts = range(clock.FULL_HOURS[0] * 60, clock.CLOSE_MINUTE + 1, step)
-    minute = f"int((hour(cutoff) * 60 + minute(cutoff)) div {step} * {step})"
-    keyed = alerts.selectExpr(
-        "*",
-        f"{clock.weekday_number('to_date(cutoff)')} AS _weekday",
-        f"if(weekday(cutoff) < 5, least(greatest({minute}, {starts[0]}), {starts[-1]}), {starts[-1]}) AS _start",
-    )
-    bases = {"max": "_open", "min": "_open", "pct": finite("alert_price")}
-    labels = [f"{gap(f'_{name}', bases[name.rpartition('_')[2]])} AS {name}" for name in LABELS]
-    complete = f"{clock.add_weekdays('to_date(cutoff)', max(DAY_HORIZONS.values()))} <= {clock.literal(data_end)}"
-    joined = keyed.join(_outcomes(session, starts), ["symbol", "_weekday", "_start"], "left")
-    return joined.selectExpr(*alerts.columns, *labels, f"{complete} AS label_complete")
+_FIRST_MINUTE = clock.FULL_HOURS[0] * 60
+
+
+@dataclass(frozen=True)
+class Paths:
+    """SQL for paths made of bars ``minutes`` long. Every possible bar has a consecutive *place* number."""
+
+    minutes: int
+
+    @property
+    def _per_day(self) -> int:
+        return (clock.CLOSE_MINUTE - _FIRST_MINUTE) // self.minutes
+
+    def step(self, day: str, minute: str, prices: str) -> str:
+        """A bar as a step of a path, from its ``o``, ``h``, ``l`` and ``c`` in ``prices``; null before 10:00."""
+        place = f"{clock.weekday_number(day)} * {self._per_day} + int(({minute} - {_FIRST_MINUTE}) div {self.minutes})"
+        return f"if({minute} >= {_FIRST_MINUTE}, struct({place} AS place, {prices}), NULL)"
+
+    def with_path(self, rows: DataFrame, steps: str, weekday: str) -> DataFrame:
+        """Add the ``path`` that starts on a numbered weekday, from an ordered array of steps that covers it.
+
+        A path has one array per price, and the bit mask ``traded`` of the places that they fill.
+        """
+        rows = derive(rows, _origin=f"{weekday} * {self._per_day}")
+        last_place = (PATH_WEEKDAYS + 1) * self._per_day - 1
+        rows = derive(rows, path=f"filter({steps}, s -> s.place >= _origin AND s.place <= _origin + {last_place})")
+        traded = "aggregate(path.place, 0L, (mask, place) -> mask | shiftleft(1L, place - _origin))"
+        return derive(rows, path=f"struct({traded} AS traded, {listed(f'path.{price} AS {price}' for price in 'ohlc')})")
+
+    @staticmethod
+    def _steps_before(place: object) -> str:
+        return f"bit_count(path.traded & (shiftleft(1L, {place}) - 1))"
+
+    @property
+    def _start(self) -> str:
+        place = f"int(floor((hour(cutoff) * 60 + minute(cutoff) - {_FIRST_MINUTE}) / {self.minutes}))"
+        return self._steps_before(f"if(weekday(cutoff) < 5, least(greatest({place}, 0), {self._per_day}), {self._per_day})")
+
+    def _end(self, weekdays: int) -> str:
+        return self._steps_before((weekdays + 1) * self._per_day)
+
+    def with_start(self, rows: DataFrame) -> DataFrame:
+        """Add ``path_start``: the index in ``path`` at which the row's ``cutoff`` begins, or null if it has no labels."""
+        return derive(rows, path_start=f"nullif({self._start}, {self._end(min(DAY_HORIZONS.values()))})")
+
+    def labels(self, alert_price: str, data_end: date) -> dict[str, str]:
+        """The ``LABELS`` of a row, and ``label_complete``: whether data ending on ``data_end`` covers three weekdays."""
+        ends = {name: self._end(days) for name, days in DAY_HORIZONS.items()}
+        for name, hours in HOUR_HORIZONS.items():
+            ends[name] = f"least(path_start + {hours * 60 // self.minutes}, bit_count(path.traded))"
+        columns = {}
+        for name, end in ends.items():
+            highs, lows, closes = (f"slice(path.{price}, path_start + 1, {end} - path_start)" for price in "hlc")
+            columns[f"{name}_max"] = gap(f"array_max({highs})", "get(path.o, path_start)")
+            columns[f"{name}_min"] = gap(f"array_min({lows})", "get(path.o, path_start)")
+            columns[f"{name}_pct"] = gap(f"try_element_at({closes}, -1)", finite(alert_price))
+        last_needed = clock.add_weekdays("to_date(cutoff)", max(DAY_HORIZONS.values()))
+        return {**columns, "label_complete": f"{last_needed} <= {clock.literal(data_end)}"}
+
+
+# With the anchor "hour" a path starts at the alert's clock hour, so a half-past alert sees the half hour before it;
+# the deployed models were trained that way. The anchor "cutoff" starts at the alert's own half hour.
+ANCHORS = {"hour": Paths(60), "cutoff": Paths(clock.SLOT_MINUTES)}
+HOURLY_PATHS = ANCHORS["hour"]
+
+
+def with_labels(alerts: DataFrame, session: DataFrame, data_end: date, anchor: str = "hour") -> DataFrame:
+    """Add the twelve ``LABELS`` and ``label_complete`` to rows with ``symbol``, ``cutoff`` and ``alert_price``."""
+    paths = ANCHORS[anchor]
+    bars = resample(derive(session, start=f"(hour * 60 + minute) div {paths.minutes} * {paths.minutes}"), "date", "start")
+    days = aggregate(bars, ["symbol", "date"], steps=f"collect_list({paths.step('date', 'start', 'o, h, l, c')})")
+    own = clock.weekday_number("date")
+    sent = days.selectExpr("symbol", "steps", f"explode(sequence({own} - {PATH_WEEKDAYS}, {own})) AS _weekday")
+    weeks = aggregate(sent, ["symbol", "_weekday"], steps="sort_array(flatten(collect_list(steps)))")
+    by_weekday = paths.with_path(weeks, "steps", "_weekday").select("symbol", "_weekday", "path")
+
+    keyed = derive(alerts, _weekday=clock.weekday_number("to_date(cutoff)"))
+    rows = paths.with_start(keyed.join(by_weekday, ["symbol", "_weekday"], "left"))
+    labels = paths.labels("alert_price", data_end)
+    return rows.selectExpr(*alerts.columns, *[f"{sql} AS {name}" for name, sql in labels.items()])
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -62,35 +117,3 @@ def labelled(rows: DataFrame) -> DataFrame:
 def unlabelled(rows: DataFrame) -> DataFrame:
     """The rows for which ``with_labels`` found no path."""
     return rows.where("one_max IS NULL").drop(*LABELS)
-
-
-def _paths(session: DataFrame, starts: range) -> DataFrame:
-    """Per symbol and weekday, the ``path`` of bars from that day through the fourth weekday on: at most five days."""
-    buckets = {start: f"hour * 60 + minute BETWEEN {start} AND {start + starts.step - 1}" for start in starts[:-1]}
-    bars = [
-        f"struct({start} AS start, {listed(f'{sql} AS {name}' for name, sql in ohlcv(rows).items() if name != 'v')})"
-        for start, rows in buckets.items()
-    ]
-    days = aggregate(session, ["symbol", "date"], bars=f"array({listed(bars)})")
-    sent = days.selectExpr("*", f"explode(sequence(0, {PATH_WEEKDAYS})) AS ahead").selectExpr(
-        "symbol", f"{clock.weekday_number('date')} - ahead AS _weekday", "struct(ahead, bars) AS day"
-    )
-    weeks = aggregate(sent, ["symbol", "_weekday"], days="sort_array(collect_list(day))")
-    traded = "transform(filter(d.bars, b -> b.o IS NOT NULL), b -> struct(d.ahead AS ahead, b.start AS start, b AS bar))"
-    return derive(weeks, path=f"flatten(transform(days, d -> {traded}))").drop("days")
-
-
-def _outcomes(session: DataFrame, starts: range) -> DataFrame:
-    """Per symbol, weekday and starting minute: the first open, and each horizon's high, low and close."""
-    rows = _paths(session, starts).selectExpr("*", f"explode(array({listed(starts)})) AS _start")
-    rows = derive(rows, path="filter(path, b -> b.ahead > 0 OR b.start >= _start)")
-    horizons = {name: f"filter(path, b -> b.ahead <= {days}).bar" for name, days in DAY_HORIZONS.items()}
-    horizons |= {name: f"slice(path, 1, {hours * 60 // starts.step}).bar" for name, hours in HOUR_HORIZONS.items()}
-    ends = {"max": "array_max({}.h)", "min": "array_min({}.l)", "pct": "try_element_at({}, -1).c"}
-    return derive(rows, **horizons).where("size(one) > 0").selectExpr(
-        "symbol",
-        "_weekday",
-        "_start",
-        "get(one, 0).o AS _open",
-        *[f"{sql.format(name)} AS _{name}_{kind}" for name in horizons for kind, sql in ends.items()],
-    )

@@ -56,15 +56,16 @@ def invalid_contracts(option_bars: DataFrame) -> DataFrame:
     return option_bars.where(f"NOT {IS_VALID_CONTRACT}").dropDuplicates(["bar_id"])
 
 
-def contract_bars(option_bars: DataFrame, values: Sequence[str] = ("h", "l", "v")) -> DataFrame:
+def contract_bars(option_bars: DataFrame) -> DataFrame:
     """The standing bar per underlying, contract and time, described by its contract's parts.
 
     A bar is ``active`` if it traded and its contract outlives the day.
     """
     key = ["underlying", "contract", "t"]
-    standing = latest(usable_rows(option_bars).selectExpr(*key, "bar_id", "date", "hour", *values), key, "bar_id")
-    return with_contract_parts(standing).selectExpr(
-        *key, "date", "hour", *CONTRACT_PARTS, "days_to_expiration", "v > 0 AND days_to_expiration > 0 AS active", *values
+    usable = usable_rows(option_bars).selectExpr(*key, "bar_id", "date", "hour", "h", "l", "v")
+    return with_contract_parts(latest(usable, key, "bar_id")).selectExpr(
+        *key, "date", "hour", *CONTRACT_PARTS, "days_to_expiration", "v > 0 AND days_to_expiration > 0 AS active",
+        "h", "l", "v",
     )
 
 

@@ -15,7 +15,7 @@ symbol's history is.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -25,8 +25,7 @@ from barloom.functions.clock import SLOTS_PER_DAY
 from barloom.functions.frames import by_series, derive, listed
 from barloom.operators.calendar import Calendar, within_dates
 from barloom.operators.indicators import DAILY, HALF_HOURLY, HOURLY
-
-BLOCK_DAYS = 730
+from barloom.operators.labels import HOURLY_PATHS, PATH_DAYS, PATH_WEEKDAYS
 
 _GRAINS = (HALF_HOURLY, HOURLY, DAILY)
 _LAST_BAR = {"bar_ts": "ts", "alert_price": "c", "vw": "vw", "n": "n", "day": "day(date)", "month": "month(date)"}
@@ -36,51 +35,75 @@ FORMING_BARS = tuple(f"{grain}_{value}" for grain in ("hour", "day") for value i
 
 @dataclass(frozen=True)
 class History:
-    """The bars a cutoff may see: from midnight ``days`` before its date, and at least ``min_bars`` of them."""
+    """The bars a cutoff may see: from midnight ``days`` before its date, and at least ``min_bars`` of them.
+
+    One task handles up to ``block_days`` of a symbol's cutoffs. Results do not depend on it.
+    """
 
     days: int
     min_bars: int = 1
+    block_days: int = 730
 
 
 LIVE_HISTORY = History(days=70)
 TRAINING_HISTORY = History(days=112, min_bars=100)
 
 
-def features_at_cutoffs(
-    session: DataFrame, calendar: Calendar, history: History, names: Sequence[str], block_days: int = BLOCK_DAYS
-) -> DataFrame:
+def features_at_cutoffs(session: DataFrame, calendar: Calendar, history: History, names: Sequence[str]) -> DataFrame:
     """One row per symbol and cutoff with enough history, holding the columns ``names``.
 
     A name is an indicator, one of ``FORMING_BARS``, ``history_bars``, or the latest bar's ``bar_ts``,
     ``alert_price``, ``vw``, ``n``, ``day`` or ``month``. Each is computed on the cutoff's history alone. The latest
     bar may be old, so a halted symbol keeps its rows until its history thins out.
     """
-    return _Rollup(calendar, history, tuple(names), block_days, until_next_bar=True).run(session)
+    states = CutoffStates(calendar, history, names).of(session)
+    return states.selectExpr("symbol", "cutoff", *[f"{feature_sql(name)} AS {name}" for name in names])
 
 
 def features_at_bar_close(session: DataFrame, calendar: Calendar, history: History, names: Sequence[str]) -> DataFrame:
     """Like ``features_at_cutoffs``, but one row per bar that closes within the calendar, cut off at that close."""
-    widened = Calendar(calendar.start, calendar.end + timedelta(minutes=clock.SLOT_MINUTES), calendar.holidays)
-    rows = _Rollup(widened, history, ("bar_ts", *names), BLOCK_DAYS, until_next_bar=False).run(session)
-    closes = rows.selectExpr("symbol", f"bar_ts + INTERVAL {clock.SLOT_MINUTES} MINUTES AS cutoff", *names)
+    bar_length = timedelta(minutes=clock.SLOT_MINUTES)
+    slots = replace(calendar, start=calendar.start - bar_length)
+    closes = CutoffStates(slots, history, ["bar_ts", *names], until_next_bar=False).of(session).selectExpr(
+        "symbol",
+        f"bar.bar_ts + INTERVAL {clock.SLOT_MINUTES} MINUTES AS cutoff",
+        *[f"{feature_sql(name)} AS {name}" for name in names],
+    )
     day_end = clock.slot_cutoff(f"(unix_date(to_date(cutoff)) * {SLOTS_PER_DAY} + {SLOTS_PER_DAY - 1})")
     start, end = clock.literal(calendar.start), clock.literal(calendar.end)
     return closes.where(f"cutoff >= {start} AND cutoff <= least({end}, {day_end})")
 
 
+def feature_sql(name: str) -> str:
+    """SQL: a named column, on the rows of ``CutoffStates``."""
+    for formulas in _GRAINS:
+        if name in formulas:
+            return formulas.forming(name, source="bar.")
+    if name == "history_bars":
+        return "bigint(bar_rows)"
+    if name in _LAST_BAR or name in FORMING_BARS:
+        return f"bar.{name}"
+    raise ValueError(f"unknown feature {name!r}")
+
+
 @dataclass(frozen=True)
-class _Rollup:
+class CutoffStates:
+    """One row per ``symbol`` and ``cutoff``, with a few structs from which ``feature_sql`` computes ``names``.
+
+    The rows have few columns, so they are cheap to join before the wide projection. With ``paths``, each also has
+    the ``path`` of later hourly bars that labels are read from; no feature reads it.
+    """
+
     calendar: Calendar
     history: History
-    names: tuple[str, ...]
-    block_days: int
-    until_next_bar: bool
+    names: Sequence[str]
+    paths: bool = False
+    until_next_bar: bool = True
 
-    def run(self, session: DataFrame) -> DataFrame:
+    def of(self, session: DataFrame) -> DataFrame:
+        """Compute the rows from session bars."""
         days = self._finished_days(self._finished_hours(self._half_hours(self._blocks(session))))
-        rows = self._unroll(self._per_cutoff_date(days))
-        columns = [f"{self._column(name)} AS {name}" for name in self.names]
-        return rows.selectExpr("symbol", f"{clock.slot_cutoff('slot')} AS cutoff", *columns)
+        return self._unroll(self._per_cutoff_date(days))
 
     @property
     def _last_day(self) -> int:
@@ -89,7 +112,7 @@ class _Rollup:
 
     @property
     def _keys(self) -> list[str]:
-        return ["symbol", "block"] if self._last_day >= self.block_days else ["symbol"]
+        return ["symbol", "block"] if self._last_day >= self.history.block_days else ["symbol"]
 
     def _series(self, order: str, *within: str) -> str:
         return f"PARTITION BY {listed([*self._keys, *within])} ORDER BY {order}"
@@ -98,18 +121,21 @@ class _Rollup:
         return f"OVER ({self._series(order, *within)} ROWS UNBOUNDED PRECEDING)"
 
     def _blocks(self, session: DataFrame) -> DataFrame:
-        """Send each bar to the blocks whose cutoffs can see it."""
-        bars = within_dates(session, self.calendar.first - timedelta(self.history.days), None)
-        bars = bars.where(f"t < {clock.to_epoch_millis(self.calendar.end)}")
+        """Send each bar to the blocks whose cutoffs need it."""
+        first = self.calendar.first - timedelta(self.history.days)
+        if self.paths:
+            bars = within_dates(session, first, self.calendar.last + timedelta(PATH_DAYS))
+        else:
+            bars = within_dates(session, first, None).where(f"t < {clock.to_epoch_millis(self.calendar.end)}")
         if "block" in self._keys:
             day = f"datediff(date, {clock.literal(self.calendar.first)})"
-            first, last = f"greatest({day}, 0)", f"least({day} + {self.history.days}, {self._last_day})"
-            blocks = f"sequence({first} div {self.block_days}, {last} div {self.block_days})"
-            bars = bars.selectExpr("*", f"explode({blocks}) AS block")
+            earliest = f"greatest({day} - {PATH_DAYS if self.paths else 0}, 0) div {self.history.block_days}"
+            latest = f"least({day} + {self.history.days}, {self._last_day}) div {self.history.block_days}"
+            bars = bars.selectExpr("*", f"explode(sequence({earliest}, {latest})) AS block")
         return by_series(bars, *self._keys)
 
     def _served_slots(self) -> dict[str, str]:
-        """The first and last slot at which a bar is the latest one, given the ``next`` bar's clock."""
+        """The first and last slot at which a bar is the latest one, given the next bar's clock."""
         own = clock.slot_after("date", "hour", "minute")
         earliest = [own, clock.slot_at_or_after(self.calendar.start)]
         latest = [
@@ -118,22 +144,22 @@ class _Rollup:
             clock.slot_at_or_before(self.calendar.end),
         ]
         if "block" in self._keys:
-            block_start = f"int({clock.epoch_day(self.calendar.first)} + block * {self.block_days}) * {SLOTS_PER_DAY}"
-            earliest.append(block_start)
-            latest.append(f"{block_start} + {self.block_days * SLOTS_PER_DAY - 1}")
+            first_day = f"int({clock.epoch_day(self.calendar.first)} + block * {self.history.block_days})"
+            earliest.append(f"{first_day} * {SLOTS_PER_DAY}")
+            latest.append(f"({first_day} + {self.history.block_days}) * {SLOTS_PER_DAY} - 1")
         return {"from_slot": f"greatest({listed(earliest)})", "to_slot": f"least({listed(latest)})"}
 
     def _half_hours(self, bars: DataFrame) -> DataFrame:
         series = self._series("date, hour, t")
-        bars = derive(bars, **{f"next_{part}": f"lead({part}) OVER ({series})" for part in ("date", "hour", "minute")})
+        following = {f"next_{part}": f"lead({part}) OVER ({series})" for part in ("date", "hour", "minute")}
         frames = {"hour": self._so_far("t", "date", "hour"), "day": self._so_far("hour, t", "date")}
         return derive(
-            HALF_HOURLY.with_state(bars, self.names, series),
+            HALF_HOURLY.with_state(bars, self.names, series, **following),
             ends_day="NOT next_date <=> date",
             ends_hour="NOT (next_date <=> date AND next_hour = hour)",
             **self._served_slots(),
             **{f"{grain}_{name}": f"{sql} {over}" for grain, over in frames.items() for name, sql in _SO_FAR.items()},
-            day_bars=f"int(count(*) {frames['day']})",
+            bars_before=f"first(bar_rows) {frames['day']} - 1",
         )
 
     def _finished_hours(self, bars: DataFrame) -> DataFrame:
@@ -142,54 +168,54 @@ class _Rollup:
         fields += [name for formulas in _GRAINS for name in formulas.forming_inputs(self.names)]
         values = listed(f"{_LAST_BAR.get(name, name)} AS {name}" for name in dict.fromkeys(fields or ["c"]))
         bar = f"struct(from_slot, to_slot, bar_rows, bar_state, struct({values}) AS bar)"
-        parts = f"collect_list(if(from_slot <= to_slot, {bar}, NULL)) {self._so_far('t', 'date', 'hour')}"
-        hours = derive(bars, bars=parts).where("ends_hour")
-        hours = hours.selectExpr(*self._keys, "date", "hour", "ends_day", "day_bars", "c", *FORMING_BARS, "bars")
-        return HOURLY.with_state(hours, self.names, self._series("date, hour"))
+        hours = bars.selectExpr(
+            *self._keys, "date", "hour", "ends_hour", "ends_day", "bars_before", "c", *FORMING_BARS,
+            f"collect_list(if(from_slot <= to_slot, {bar}, NULL)) {self._so_far('t', 'date', 'hour')} AS bars",
+        )
+        return HOURLY.with_state(hours.where("ends_hour"), self.names, self._series("date, hour"))
 
     def _finished_days(self, hours: DataFrame) -> DataFrame:
         """Keep each date's last hour, which holds the finished day, with the ``hours`` that serve a slot inside it."""
         so_far = self._so_far("hour", "date")
+        step = HOURLY_PATHS.step("date", "hour * 60", "hour_o AS o, hour_h AS h, hour_l AS l, c")
         days = hours.selectExpr(
-            *self._keys,
-            "date",
-            "ends_day",
-            "day_bars",
-            *DAILY.inputs,
-            f"int(count(*) {so_far}) AS day_hours",
+            *self._keys, "date", "ends_day", "bars_before", *DAILY.inputs,
+            f"first(hour_rows) {so_far} - 1 AS hours_before",
             f"min(array_min(bars.from_slot)) {so_far} AS from_slot",
             f"max(array_max(bars.to_slot)) {so_far} AS to_slot",
             f"collect_list(if(size(bars) > 0, struct(bars, hour_rows, hour_state), NULL)) {so_far} AS hours",
-        ).where("ends_day")
-        before = f"OVER ({self._series('date')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        days = derive(days, bars_before=f"sum(day_bars) {before}", hours_before=f"sum(day_hours) {before}")
-        return DAILY.with_state(days, self.names, self._series("date"))
+            *([f"collect_list({step}) {so_far} AS steps"] if self.paths else []),
+        )
+        return DAILY.with_state(days.where("ends_day"), self.names, self._series("date"))
 
     def _per_cutoff_date(self, days: DataFrame) -> DataFrame:
-        """Repeat a day for each trading date whose cutoffs it serves, and count the rows before that history opens."""
-        before = "coalesce(bars_before, 0) AS bars, coalesce(hours_before, 0) AS hours, day_rows - 1 AS days"
-        lookback = f"{self._series('date')} RANGE {self.history.days} PRECEDING"
-        days = derive(days, recent=f"collect_list(struct(unix_date(date) AS day, {before})) OVER ({lookback})")
+        """Repeat a day for each trading date whose cutoffs it serves, with the rows ``skipped`` before that history."""
+        series = self._series("date")
+        before = "struct(unix_date(date) AS day, bars_before AS bars, hours_before AS hours, day_rows - 1 AS days)"
+        # A served date is no later than the next day with bars, so its path ends at most five rows on.
+        later = f"collect_list(steps) OVER ({series} ROWS BETWEEN CURRENT ROW AND {PATH_WEEKDAYS + 1} FOLLOWING)"
+        days = days.selectExpr(
+            "symbol", "from_slot", "to_slot", "hours", "day_rows", "day_state",
+            f"collect_list({before}) OVER ({series} RANGE {self.history.days} PRECEDING) AS recent",
+            *([f"{later} AS later"] if self.paths else []),
+        )
         served = f"sequence({clock.slot_day('from_slot')}, {clock.slot_day('to_slot')})"
-        dates = days.selectExpr("symbol", "hours", "recent", "day_rows", "day_state", f"explode({served}) AS cutoff_day")
+        dates = days.selectExpr("* EXCEPT (from_slot, to_slot)", f"explode({served}) AS cutoff_day")
         dates = dates.where(self.calendar.is_trading_day("date_from_unix_date(cutoff_day)"))
+        if self.paths:
+            dates = HOURLY_PATHS.with_path(dates, "flatten(later)", clock.weekday_number("date_from_unix_date(cutoff_day)"))
         return derive(dates, skipped=f"filter(recent, d -> d.day >= cutoff_day - {self.history.days})[0]")
 
-    def _unroll(self, dates: DataFrame) -> DataFrame:
+    def _unroll(self, rows: DataFrame) -> DataFrame:
         """Open days into hours, bars and slots, trimming each state to the history on the way."""
-        rows = dates
-        for formulas, unit, parts in ((DAILY, "days", "hours"), (HOURLY, "hours", "bars"), (HALF_HOURLY, "bars", None)):
-            rows = derive(rows, **{formulas.rows: f"int({formulas.rows} - skipped.{unit})"})
+        for formulas, parts in ((DAILY, "hours"), (HOURLY, "bars"), (HALF_HOURLY, None)):
+            rows = derive(rows, **{formulas.rows: f"{formulas.rows} - skipped.{formulas.grain}s"})
             rows = derive(rows, **{formulas.state: formulas.trimmed_state(self.names)})
             if parts:
                 rows = rows.selectExpr("*", f"inline({parts})")
         first = f"greatest(from_slot, cutoff_day * {SLOTS_PER_DAY})"
         last = f"least(to_slot, cutoff_day * {SLOTS_PER_DAY} + {SLOTS_PER_DAY - 1})"
-        rows = rows.where(f"{first} <= {last} AND bar_rows >= {self.history.min_bars}")
-        return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS slot")
-
-    def _column(self, name: str) -> str:
-        for formulas in _GRAINS:
-            if name in formulas:
-                return formulas.forming(name, source="bar.")
-        return "bigint(bar_rows)" if name == "history_bars" else f"bar.{name}"
+        slots = rows.where(f"{first} <= {last} AND bar_rows >= {self.history.min_bars}").selectExpr(
+            "*", f"explode(sequence({first}, {last})) AS slot"
+        )
+        return derive(slots, cutoff=clock.slot_cutoff("slot"))

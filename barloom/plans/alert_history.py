@@ -44,11 +44,11 @@ def price_gate(market: Market, store: Store, *, first: date | None = None, last:
 
 
 def label_alerts(
-    market: Market, store: Store, *, first: date | None = None, last: date | None = None, anchor: labels.Anchor = "hour"
+    market: Market, store: Store, *, first: date | None = None, last: date | None = None, anchor: str = "hour"
 ) -> DataFrame:
     """Write the alerts of some dates with their forward returns. Those without later bars are listed separately."""
     dates = Span(first, last)
-    ahead = within_dates(market.session(["o", "h", "l", "c"]), first, last and last + timedelta(labels.PATH_DAYS))
+    ahead = within_dates(market.session(), first, last and last + timedelta(labels.PATH_DAYS))
     with cached(labels.with_labels(clock.with_hour(market.alerts(first, last)), ahead, market.span[1], anchor)) as rows:
         store.table(LABELLED_ALERTS).replace(labels.labelled(rows), date=dates)
         store.table(UNLABELLED_ALERTS).replace(derive(labels.unlabelled(rows), year="year(date)"), date=dates)
@@ -60,7 +60,7 @@ def add_dispersion(market: Market, store: Store, *, first: date | None = None, l
     dates, table = Span(first, last), store.table(STORED_ALERTS)
     table.append(table.lacking(clock.with_hour(market.alerts(first, last)), "date", "alert_id"), "date", "alert_id")
     since = first and first - timedelta(retrospective.DISPERSION_DAYS)
-    daily = bars.daily_bars(within_dates(market.session(["h", "l", "c"]), since, last))
+    daily = bars.daily_bars(within_dates(market.session(), since, last))
     return table.update(lambda stored: retrospective.with_dispersion(stored, daily), date=dates).read(date=dates)
 
 
@@ -68,7 +68,7 @@ def merge_term_structure(market: Market, store: Store, *, first: date | None = N
     """Write alerts beside the volatility term structure, for the hours that are not written yet."""
     dates, table = Span(first, last), store.table(ALERTS_WITH_TERMS)
     terms = term_structure.term_structure(
-        within_dates(market.minutes(["c", "v"]), None, last), within_dates(market.session(["c", "v"]), None, last)
+        within_dates(market.minutes(), None, last), within_dates(market.session(), None, last)
     )
     sides = [
         table.lacking(within(clock.with_hour(side), date=dates), "date", "hour").drop("date", "hour")

@@ -19,7 +19,7 @@ def build_daily_table(market: Market, store: Store, *, hour: int = 15) -> DataFr
 
     Some columns look at a symbol's whole history, so every run replaces the whole table.
     """
-    daily = bars.daily_bars(market.session(["h", "l", "c", "v"]))
+    daily = bars.daily_bars(market.session())
     table = materialize(retrospective.daily_table(daily, hour), "daily-table")
     store.table(DAILY_TABLE).replace(round_doubles(table, PLACES).selectExpr("*", "year(date) AS year"))
     return table

@@ -33,7 +33,7 @@ def _contract_bars(market: Market, first: date | None, last: date | None) -> Dat
 
 
 def _closes(market: Market, first: date, last: date) -> DataFrame:
-    return options.closes(within_dates(market.session(["c"]), first, last))
+    return options.closes(within_dates(market.session(), first, last))
 
 
 def backfill_hourly(

@@ -16,18 +16,18 @@ _ALERT = ("alert_id", "symbol", "cutoff")
 
 def mover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols more than 2.5 percent above or below their previous close, at each full hour."""
-    return alerts.mover_alerts(intraday.partial_days(Market(spark, data_dir).session(bars.OHLCV)))
+    return alerts.mover_alerts(intraday.partial_days(Market(spark, data_dir).session()))
 
 
 def leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly top-50 lists: gainers, losers, most active, and strongest and weakest volume pace."""
-    return intraday.leaderboards(intraday.partial_days(Market(spark, data_dir).session(bars.OHLCV)))
+    return intraday.leaderboards(intraday.partial_days(Market(spark, data_dir).session()))
 
 
 def price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its hour's open, the previous hour's close and the day's close."""
     market = Market(spark, data_dir)
-    return intraday.with_market_prices(market.alerts().selectExpr(*_ALERT), market.session(["o", "c"]))
+    return intraday.with_market_prices(market.alerts().selectExpr(*_ALERT), market.session())
 
 
 def price_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ohlcv_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session bars rolled up to hours and to days."""
-    buckets = bars.clock_aligned_bars(Market(spark, data_dir).session(bars.OHLCV), widths=(60, 24 * 60))
+    buckets = bars.clock_aligned_bars(Market(spark, data_dir).session(), widths=(60, 24 * 60))
     return buckets.selectExpr("symbol", "if(width_minutes = 60, 'hour', 'day') AS grain", "ts", *bars.OHLCV, "bar_count")
 
 
@@ -55,10 +55,10 @@ def timeframe_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last half-hour bar, the hour so far and the day so far at each cutoff, for symbols with enough history."""
     market = Market(spark, data_dir)
     columns = ["history_bars", "bar_ts", "alert_price", *FORMING_BARS]
-    return features_at_cutoffs(market.session(bars.OHLCV), market.calendar(), TRAINING_HISTORY, columns)
+    return features_at_cutoffs(market.session(), market.calendar(), TRAINING_HISTORY, columns)
 
 
 def partial_day_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-so-far bar at each full hour, with its change against the previous close."""
-    days = intraday.partial_days(Market(spark, data_dir).session(bars.OHLCV))
+    days = intraday.partial_days(Market(spark, data_dir).session())
     return days.selectExpr("symbol", "cutoff", *bars.OHLCV, "close_1 AS prev_close", "close_diff")

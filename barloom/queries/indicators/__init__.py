@@ -12,20 +12,18 @@ from barloom.operators.term_structure import term_structure
 from barloom.plans.daily import build_daily_table
 from barloom.sources.store import Store
 
-_INPUTS = ("h", "l", "c", "v")
-
 
 def _hourly(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    return indicators.hourly_indicators(bars.hourly_bars(Market(spark, data_dir).session(_INPUTS)), names)
+    return indicators.hourly_indicators(bars.hourly_bars(Market(spark, data_dir).session()), names)
 
 
 def _daily(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
-    return indicators.daily_indicators(bars.daily_bars(Market(spark, data_dir).session(_INPUTS)), names)
+    return indicators.daily_indicators(bars.daily_bars(Market(spark, data_dir).session()), names)
 
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour return and range, and fast against slow volume averages."""
-    return indicators.half_hour_indicators(Market(spark, data_dir).session(_INPUTS), indicators.VOLUME_TREND)
+    return indicators.half_hour_indicators(Market(spark, data_dir).session(), indicators.VOLUME_TREND)
 
 
 def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +73,12 @@ def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_argmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each symbol set its 30-day high."""
-    return retrospective.recent_high(bars.daily_bars(Market(spark, data_dir).session(["h"])))
+    return retrospective.recent_high(bars.daily_bars(Market(spark, data_dir).session()))
 
 
 def garman_klass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's annualised range-based volatility."""
-    return retrospective.garman_klass(bars.daily_bars(Market(spark, data_dir).session(["o", "h", "l", "c"])))
+    return retrospective.garman_klass(bars.daily_bars(Market(spark, data_dir).session()))
 
 
 def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +88,17 @@ def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume so far at each full hour, projected to a whole day and compared with the previous day."""
-    days = intraday.partial_days(Market(spark, data_dir).session(bars.OHLCV))
+    days = intraday.partial_days(Market(spark, data_dir).session())
     return days.selectExpr("symbol", "cutoff", "v", "adjusted_volume", "v_diff_pct")
 
 
 def benchmark_excess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's change so far against the index's one-, three- and five-day returns."""
     market = Market(spark, data_dir)
-    return intraday.index_excess(market.session(bars.OHLCV), market.index)
+    return intraday.index_excess(market.session(), market.index)
 
 
 def volatility_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute price and volume change from 15 minutes to 30 days, at each full hour."""
     market = Market(spark, data_dir)
-    return term_structure(market.minutes(["c", "v"]), market.session(["c", "v"]))
+    return term_structure(market.minutes(), market.session())

@@ -37,16 +37,13 @@ def hourly_production_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_relative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's hourly, daily, five-day and twenty-day moves against the benchmark's, at every cutoff."""
     market = Market(spark, data_dir)
-    return features.unrounded_snapshots(
-        market.session(), market.calendar(), TRAINING_HISTORY, market.benchmark, columns=list(features.BENCHMARK_COLUMNS)
-    )
+    return market.snapshots(market.calendar(), TRAINING_HISTORY, columns=list(features.BENCHMARK_COLUMNS), places=None)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered model inputs of every live symbol at every cutoff, as the live run would have seen them."""
     market, columns = Market(spark, data_dir), features.snapshot_columns_for(features.MODEL_INPUTS)
-    symbols = market.universe(live.UNIVERSE)
-    return features.model_matrix(features.snapshots(market.session(), market.calendar(), LIVE_HISTORY, market.benchmark, symbols, columns))
+    return features.model_matrix(market.snapshots(market.calendar(), LIVE_HISTORY, live.UNIVERSE, columns=columns))
 
 
 def score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def option_backfill_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def moneyness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's contracts that are not in the money, with their distance from the underlying's price."""
     market = Market(spark, data_dir)
-    return options.not_in_the_money(_snapshots(market), bars.hourly_bars(market.session(["o"])))
+    return options.not_in_the_money(_snapshots(market), bars.hourly_bars(market.session()))
 
 
 def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def expiry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contract to request each week: half-unit strikes around the close, three Fridays, both sides."""
     market = Market(spark, data_dir)
-    weeks = options.priced_weeks(_members(market), market.calendar(), options.closes(market.session(["c"])))
+    weeks = options.priced_weeks(_members(market), market.calendar(), options.closes(market.session()))
     return options.weekly_contracts(weeks)
 
 

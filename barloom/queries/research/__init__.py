@@ -12,12 +12,8 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market(spark, data_dir).table("experiments")
 
 
-def _volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Market(spark, data_dir).session(["v"])
-
-
-def _volume_and_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Market(spark, data_dir).session(["h", "l", "c", "v"])
+def _session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Market(spark, data_dir).session()
 
 
 def composite_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,55 +38,55 @@ def feature_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily volume cycle against its weekly one."""
-    return cycles.volume_cycle(_volume(spark, data_dir))
+    return cycles.volume_cycle(_session(spark, data_dir))
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autocorrelation of each symbol's half-hour volume at lags 0 to 98."""
-    return cycles.autocorrelation(_volume(spark, data_dir))
+    return cycles.autocorrelation(_session(spark, data_dir))
 
 
 def periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume period in days, from its autocorrelation peaks."""
-    return cycles.periodicity(cycles.autocorrelation(_volume(spark, data_dir)))
+    return cycles.periodicity(cycles.autocorrelation(_session(spark, data_dir)))
 
 
 def periodicity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-day stretch of volume, flagged if it has lost its daily rhythm."""
-    return cycles.periodicity_anomalies(_volume(spark, data_dir))
+    return cycles.periodicity_anomalies(_session(spark, data_dir))
 
 
 def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour volume split into trend, repeating pattern and remainder."""
-    return cycles.seasonal_decompose(_volume(spark, data_dir))
+    return cycles.seasonal_decompose(_session(spark, data_dir))
 
 
 def trend_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the daily volume trend changes from bar to bar, by symbol and hour."""
-    return cycles.trend_change_profile(cycles.seasonal_decompose(_volume(spark, data_dir), [cycles.BARS_PER_DAY]))
+    return cycles.trend_change_profile(cycles.seasonal_decompose(_session(spark, data_dir), [cycles.BARS_PER_DAY]))
 
 
 def lowpass_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume without its linear trend and without cycles shorter than ten bars."""
-    return spectral.lowpass_trend(_volume(spark, data_dir))
+    return spectral.lowpass_trend(_session(spark, data_dir))
 
 
 def wavelet_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and range split into one smooth and four detail bands."""
-    split = spectral.wavelets(_volume_and_range(spark, data_dir))
+    split = spectral.wavelets(_session(spark, data_dir))
     return split.selectExpr("symbol", "ts", "measure", "x", *spectral.band_names())
 
 
 def wavelet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, volatility, anomaly score and energy share of each wavelet band."""
-    return spectral.wavelet_features(spectral.wavelets(_volume_and_range(spark, data_dir)))
+    return spectral.wavelet_features(spectral.wavelets(_session(spark, data_dir)))
 
 
 def abnormal_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session bar, flagged if its detrended range is unusually unsteady."""
-    return spectral.abnormal_volatility(_volume_and_range(spark, data_dir))
+    return spectral.abnormal_volatility(_session(spark, data_dir))
 
 
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars on three principal axes, and the axis that follows time most closely."""
-    return projection.project(Market(spark, data_dir).session(bars.OHLCV))
+    return projection.project(_session(spark, data_dir))

@@ -5,38 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.market import Market
+from barloom.plans import streams
 from barloom.sources.store import Store
-from barloom.streaming.corrected import PriceValidation, PutCallRatios, SessionBars
-from barloom.streaming.feeds import replay
-from barloom.streaming.slots import Scores, TrendAlerts
 
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour and hourly session bars, built from a feed of one-minute bars with late corrections."""
-    market = Market(spark, data_dir)
-    return SessionBars(market, Store.scratch(spark)).catch_up(replay(market, "minute_bars")).result()
+    return streams.follow_minute_bars(Market(spark, data_dir), Store.scratch(spark))
 
 
 def stream_put_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly put/call ratios, kept up to date from a feed of option-chain captures."""
-    market = Market(spark, data_dir)
-    return PutCallRatios(market, Store.scratch(spark)).catch_up(replay(market, "chain_responses")).result()
+    return streams.follow_chains(Market(spark, data_dir), Store.scratch(spark))
 
 
 def stream_price_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pass-or-fail status per slot, from a feed of alerts and a feed of five-minute bars."""
-    market = Market(spark, data_dir)
-    feed = PriceValidation.feed(replay(market, "alert_log"), replay(market, "minute_bars"))
-    return PriceValidation(market, Store.scratch(spark)).catch_up(feed).result()
+    return streams.follow_alert_prices(Market(spark, data_dir), Store.scratch(spark))
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gainer, loser and volume alerts of all symbols, published once per slot from a feed of bars."""
-    market = Market(spark, data_dir)
-    return TrendAlerts(market, Store.scratch(spark)).catch_up(replay(market, "bars")).close().result()
+    return streams.follow_alerts(Market(spark, data_dir), Store.scratch(spark))
 
 
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the gainer and loser strategies, published once per slot from a feed of bars."""
-    market = Market(spark, data_dir)
-    return Scores(market, Store.scratch(spark)).catch_up(replay(market, "bars")).close().result()
+    return streams.follow_scores(Market(spark, data_dir), Store.scratch(spark))

@@ -12,8 +12,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(str(path))
+        self._path = self._java("Path")(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._text = self._path.toString()
 
@@ -23,12 +22,23 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self}/{name}")
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
+
+    @property
+    def parent(self) -> SharedPath:
+        return SharedPath(self.spark, self._text.rpartition("/")[0])
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this one that match a pattern, in name order."""
-        matches = self._system.globStatus(self._hadoop.Path(self._path, pattern)) or []
+        matches = self._system.globStatus(self._java("Path")(self._path, pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
     def read_text(self) -> str:
@@ -40,16 +50,16 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Write under a temporary name and rename, so that a reader never meets half a file."""
-        draft = self._hadoop.Path(self._path.getParent(), f"_{uuid.uuid4().hex}.draft")
+        draft = self._java("Path")(self._path.getParent(), f"_{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._java("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context = self._java("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
         context.rename(draft, self._path, options)
 
     def set_modified(self, epoch_millis: int) -> None:

@@ -28,7 +28,8 @@ from barloom.session import cached, scoped_defaults, scratch_folder
 from barloom.sources.files import SharedPath
 
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    # Dictionaries pay for text, not for the many distinct doubles that most of these tables hold.
+    "parquet": {"parquet.enable.dictionary": "false"},
     "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 
@@ -122,9 +123,9 @@ class Table:
         else:
             self._write(rows)
         # A folder that still has its old file received no rows this time, and must now be empty.
-        for file in (unquote(witness.file) for witness in witnesses):
-            if SharedPath(self.spark, file).exists():
-                self._write_empty(file.rpartition("/")[0])
+        for file in (SharedPath(self.spark, unquote(witness.file)) for witness in witnesses):
+            if file.exists():
+                self._write_empty(str(file.parent))
         return self
 
     def update(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> Table:
@@ -172,7 +173,8 @@ class Table:
         return StructType.fromJson(json.loads(self._schema_file.read_text()))
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.mode(mode).format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        texts = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
+        return rows.write.mode(mode).format(self._format).options(**_FORMAT_OPTIONS[self._format], **texts)
 
     def _write(self, rows: DataFrame) -> Table:
         """Overwrite the folders that ``rows`` fall in. Rebalancing splits a large folder over many tasks."""
@@ -188,8 +190,10 @@ class Table:
 
     def _record_schema(self, schema: StructType) -> None:
         """Store the schema first, so that even an empty or half-written table can be read. Columns only accrue."""
-        earlier = [field for field in self._schema() if field.name not in schema.names] if self.exists() else []
-        self._schema_file.write_text(StructType([*schema, *earlier]).toNullable().json())
+        stored = self._schema() if self.exists() else StructType()
+        merged = StructType([*schema, *(field for field in stored if field.name not in schema.names)]).toNullable()
+        if merged != stored:
+            self._schema_file.write_text(merged.json())
 
     def _write_empty(self, folder: str) -> None:
         columns = [field for field in self._schema() if field.name not in self.folders]
@@ -212,7 +216,7 @@ class Table:
 
     def _finish_interrupted_rewrites(self) -> None:
         for marker in self.path.glob("_pending/*/_READY"):
-            copy = SharedPath(self.spark, marker.rpartition("/")[0])
+            copy = SharedPath(self.spark, marker).parent
             if not (copy / "_PUBLISHED").exists():
                 self._publish(copy, self.spark.read.parquet(str(copy)))
 

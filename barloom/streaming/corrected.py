@@ -25,15 +25,19 @@ class SessionBars(StreamJob):
     """Half-hour and hourly session bars from a feed of ``minute_bars``."""
 
     name = "session_bars"
+    tables = ("minute_bars",)
     WIDTHS = (30, 60)
     LOG = Layout("streams/session_bars/minutes", by=("date", "hour", "batch"))
     RESULT = Layout("streams/session_bars/bars", by=("date", "hour"))
 
+    def events(self, minute_bars: DataFrame) -> DataFrame:
+        counted = bars.usable_session_rows(minute_bars.where("multiplier = 1"))
+        return derive(counted, date=clock.exchange_date("t"), hour=clock.exchange_hour("t"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        minutes = clock.with_exchange_clock(bars.usable_session_rows(batch.where("multiplier = 1")))
-        self.remember(self.LOG, minutes.selectExpr("symbol", "t", "bar_id", *bars.OHLCV, "date", "hour"), batch_id)
-        touched = self.store.table(self.LOG).read(**distinct_values(minutes, "date", "hour"))
-        buckets = bars.clock_aligned_bars(bars.session_bars(touched, bars.OHLCV), self.WIDTHS)
+        self.remember(self.LOG, batch, batch_id)
+        touched = self.store.table(self.LOG).read(**distinct_values(batch, "date", "hour"))
+        buckets = bars.clock_aligned_bars(bars.session_bars(touched), self.WIDTHS)
         self.store.table(self.RESULT).replace_units(derive(buckets, hour="hour(ts)"), "date", "hour")
 
     def result(self) -> DataFrame:
@@ -44,14 +48,17 @@ class PutCallRatios(StreamJob):
     """Each underlying's hourly put/call ratio from a feed of ``chain_responses``. Failed responses are skipped."""
 
     name = "put_call"
+    tables = ("chain_responses",)
     LOG = Layout("streams/put_call/captures", by=("date", "hour", "batch"))
     RESULT = Layout("streams/put_call/ratios", by=("date", "hour", "underlying"), folders=("date", "hour"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def events(self, chain_responses: DataFrame) -> DataFrame:
         unused = [name for name in (*responses.CHAIN_DAY_FIELDS, "strike_price") if name != "volume"]
-        contracts = responses.chain_contracts(batch, self.market.universe(options.INDEX_UNIVERSE)).drop(*unused)
-        self.remember(self.LOG, contracts, batch_id)
-        hours = distinct_values(responses.with_capture_hour(batch), "date", "hour")
+        return responses.chain_contracts(chain_responses, self.market.universe(options.INDEX_UNIVERSE)).drop(*unused)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.remember(self.LOG, batch, batch_id)
+        hours = distinct_values(batch, "date", "hour")
         standing = responses.standing_contracts(self.store.table(self.LOG).read(**hours))
         self.store.table(self.RESULT).replace(put_call.chain_ratios(standing), **hours)
 
@@ -66,12 +73,12 @@ class PriceValidation(StreamJob):
     """
 
     name = "price_validation"
+    tables = ("alert_log", "minute_bars")
     LOG = Layout("streams/price_validation/events", by=("week_start", "batch"))
     REPORT = Layout("streams/price_validation/report", by=("week_start", "date", "slot"), folders=("week_start",))
     RESULT = Layout("streams/price_validation/slots", by=("week_start",))
 
-    @staticmethod
-    def feed(alerts: DataFrame, minute_bars: DataFrame) -> DataFrame:
+    def events(self, alerts: DataFrame, minute_bars: DataFrame) -> DataFrame:
         """Both streams as one, so that one checkpoint covers them."""
         events = alerts.select("alert_id", "symbol", "cutoff", "alert_price").unionByName(
             validation.five_minute_opens(minute_bars), allowMissingColumns=True
