@@ -4,7 +4,8 @@ import logging
 
 from barloom.market import Market
 from barloom.session import build_session
-from barloom.sources.store import Span, Store
+from barloom.sources.scopes import Span
+from barloom.sources.store import Store
 
 __all__ = ["Market", "Span", "Store", "build_session"]
 

@@ -1 +1,5 @@
-"""Column-level building blocks. Scalar helpers take and return Spark SQL expressions as text."""
+"""Building blocks below the operators.
+
+Scalar helpers take and return Spark SQL expressions as text. A snapshot has over a hundred formulas, and text hands
+each to Spark in one call where ``Column`` operators would need one for every term.
+"""

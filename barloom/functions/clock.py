@@ -95,6 +95,11 @@ def exchange_clock(epoch_millis: str) -> dict[str, str]:
     }
 
 
+def bucket_start(minutes: object) -> str:
+    """The minute of the day at which the clock-aligned bucket of a row's ``hour`` and ``minute`` starts."""
+    return f"((hour * 60 + minute) div {minutes} * {minutes})"
+
+
 def at_hour(day: str, hour: str) -> str:
     """The wall time at which a clock hour of a date starts."""
     return f"timestampadd(HOUR, {hour}, CAST({day} AS TIMESTAMP_NTZ))"

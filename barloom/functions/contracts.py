@@ -51,7 +51,7 @@ EXPIRY_POLICIES = {
     "mon_wed_fri": f"({_AHEAD} BETWEEN 0 AND 21 AND {_IS_MON_WED_FRI})",
     "two_weeks": f"(datediff(expiration_date, {week_start('date')}) BETWEEN 0 AND 11 AND {_IS_LISTED_DAY})",
     "index_daily": f"(({_AHEAD} BETWEEN 0 AND 4 OR {_AHEAD} BETWEEN 7 AND 14) AND {_IS_LISTED_DAY})",
-    "live_chain": f"if(is_index, {_AHEAD} BETWEEN 0 AND 20 AND {_IS_WEEKDAY}, {_AHEAD} BETWEEN 0 AND 21 AND {_IS_FRIDAY})",
+    "live_chain": f"({_AHEAD} BETWEEN 0 AND if(is_index, 20, 21) AND if(is_index, {_IS_WEEKDAY}, {_IS_FRIDAY}))",
     "alert_pair": f"({_AHEAD} BETWEEN 0 AND 13 AND {_IS_FRIDAY})",
 }
 EXPIRY_REACH = range(-4, 22)  # days from a trading date within which every policy stays

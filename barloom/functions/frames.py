@@ -1,4 +1,4 @@
-"""Small DataFrame verbs used throughout the library."""
+"""Shorthands for DataFrame steps whose columns are SQL expressions, and a few steps that many operators share."""
 
 from __future__ import annotations
 
@@ -6,25 +6,56 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from barloom.functions.numeric import round_even
 from barloom.session import shuffle_partitions
 
+SO_FAR = "ROWS UNBOUNDED PRECEDING"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def listed(items: Iterable[object]) -> str:
-    """Join expressions with commas."""
+    """SQL: expressions joined with commas."""
     return ", ".join(map(str, items))
 
 
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns, each given as a SQL expression."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+def array(items: Iterable[object]) -> str:
+    """SQL: an array of expressions."""
+    return f"array({listed(items)})"
+
+
+def struct(*columns: str, **fields: object) -> str:
+    """SQL: a struct of plain columns and named expressions."""
+    return f"struct({listed([*columns, *_aliased(fields)])})"
+
+
+def _aliased(columns: dict[str, object]) -> list[str]:
+    return [f"{sql} AS `{name}`" for name, sql in columns.items()]
+
+
+def select(rows: DataFrame, /, *columns: str, **named: str) -> DataFrame:
+    """Keep plain columns, followed by named expressions."""
+    return rows.selectExpr(*columns, *_aliased(named))
+
+
+def derive(rows: DataFrame, /, **named: str) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in named.items()})
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Group by ``keys`` and compute named measures, each given as a SQL expression."""
-    return rows.groupBy(*keys).agg(*[F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()])
+    """Group by ``keys`` and compute named measures."""
+    return rows.groupBy(*keys).agg(*map(F.expr, _aliased(measures)))
+
+
+def explode(rows: DataFrame, name: str, values: str) -> DataFrame:
+    """Repeat each row for every element of the array ``values``, held in the column ``name``."""
+    return rows.selectExpr("*", f"explode({values}) AS {name}")
+
+
+def inline(rows: DataFrame, structs: str) -> DataFrame:
+    """Repeat each row for every element of an array of structs, whose fields become columns."""
+    return rows.selectExpr("*", f"inline({structs})")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
@@ -36,8 +67,7 @@ def latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     if len(version) == 1:
         return aggregate(rows, keys, **{name: f"max_by({name}, {version[0]})" for name in values})
-    whole = aggregate(rows, keys, _row=f"max_by(struct({listed(values)}), struct({listed(version)}))")
-    return whole.selectExpr(*keys, "_row.*")
+    return aggregate(rows, keys, _row=f"max_by({struct(*values)}, {struct(*version)})").selectExpr(*keys, "_row.*")
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
@@ -51,26 +81,21 @@ def top(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFra
 
 def round_doubles(rows: DataFrame, places: int, but: Iterable[str] = ()) -> DataFrame:
     """Round every double column half to even, ``but`` the named ones."""
-    doubles = {field.name for field in rows.schema if isinstance(field.dataType, DoubleType)} - set(but)
-    return rows.selectExpr(
-        *[f"{round_even(f'`{name}`', places)} AS `{name}`" if name in doubles else f"`{name}`" for name in rows.columns]
-    )
+    doubles = [name for name, kind in rows.dtypes if kind == "double" and name not in but]
+    return derive(rows, **{name: round_even(f"`{name}`", places) for name in doubles})
 
 
 def spread(documents: DataFrame) -> DataFrame:
     """Deal out rows that are costly to unpack when they come from fewer files than there are cores."""
-    if documents.isStreaming:
-        return documents
     spark = documents.sparkSession
-    if not 0 < len(documents.inputFiles()) < spark.sparkContext.defaultParallelism:
+    if documents.isStreaming or not 0 < len(documents.inputFiles()) < spark.sparkContext.defaultParallelism:
         return documents
     return documents.repartition(shuffle_partitions(spark))
 
 
-def by_series(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle once by series, ahead of several windows or a kernel.
+def distribute(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of work that is heavy for its bytes, such as many windows or a large explode.
 
-    The partition count is pinned because this work is heavy for its bytes: left to itself, adaptive execution
-    would merge the partitions and idle most cores.
+    The partition count is pinned, since adaptive execution would merge the partitions and leave most cores idle.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 def double(value: float) -> str:
     """A double literal. Plain ``0.7`` would be a decimal, and decimal products floor differently."""
     return f"{float(value)!r}D"
 
 
+def doubles(values: Iterable[float]) -> str:
+    """An array of doubles, written as one constant so that a long one does not slow down planning."""
+    return f"CAST(split('{' '.join(repr(float(value)) for value in values)}', ' ') AS ARRAY<DOUBLE>)"
+
+
 def is_finite(x: str) -> str:
     """False for infinities and for NaN, which Spark orders above every number."""
     return f"abs({x}) < double('inf')"

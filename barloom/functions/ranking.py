@@ -10,46 +10,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import aggregate, derive, listed
+from barloom.functions.frames import SO_FAR, aggregate, derive, listed, select
 from barloom.functions.numeric import double, ratio
 from barloom.session import materialize
 
 
-def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1L") -> DataFrame:
-    """Add ``position``, the running ``weight`` of a row within its group, and the ``group_size``.
+def sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut rows into numbered ranges. The boundaries are sampled, so the result is written down for all its readers."""
+    return materialize(derive(rows.repartitionByRange(*keys, *order), _range="spark_partition_id()"), "ranges")
+
+
+def with_positions(ranges: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1L") -> DataFrame:
+    """Add to ``sorted_ranges`` each row's ``position``, the running ``weight`` in its group, and the ``group_size``.
 
     ``keys`` must not be null, and the ascending columns ``order`` must tell a group's rows apart.
     """
-    # Range boundaries are sampled, so the ranges are written down once: both readers must see the same ones.
-    ranges = materialize(derive(rows.repartitionByRange(*keys, *order), _range="spark_partition_id()"), "ranges")
     group = f"PARTITION BY {listed(keys)}"
-    offsets = aggregate(ranges, [*keys, "_range"], _size=f"sum({weight})").selectExpr(
+    offsets = select(
+        aggregate(ranges, [*keys, "_range"], size=f"sum({weight})"),
         *keys,
         "_range",
-        f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _offset",
-        f"sum(_size) OVER ({group}) AS group_size",
+        _offset=f"sum(size) OVER ({group} ORDER BY _range) - size",
+        group_size=f"sum(size) OVER ({group})",
     )
-    in_range = f"sum({weight}) OVER ({group}, _range ORDER BY {listed(order)} ROWS UNBOUNDED PRECEDING)"
-    return ranges.join(offsets, [*keys, "_range"]).selectExpr(*rows.columns, f"_offset + {in_range} AS position", "group_size")
+    in_range = f"sum({weight}) OVER ({group}, _range ORDER BY {listed(order)} {SO_FAR})"
+    return derive(ranges.join(offsets, [*keys, "_range"]), position=f"_offset + {in_range}").drop("_range", "_offset")
 
 
 def describe(values: DataFrame, keys: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact interpolated percentiles of the non-null ``value`` per group."""
+    """Per group of non-null ``value``: count, mean, sample deviation, extremes and exact interpolated percentiles."""
     counts = aggregate(values.where("value IS NOT NULL"), [*keys, "value"], copies="count(*)")
-    placed = with_positions(counts, keys, ["value"], weight="copies")
-
-    def sorted_value(index: str) -> str:
-        return f"min(value) FILTER (WHERE position > {index})"
+    ranges = sorted_ranges(counts, keys, ["value"])
+    means = aggregate(ranges, keys, mean="sum(value * copies) / sum(copies)")
 
     def percentile(percent: int) -> str:
-        share = double(percent / 100)
-        below, above = (sorted_value(f"{side}({share} * (group_size - 1))") for side in ("floor", "ceil"))
-        return f"{below} + ({share} * (sum(copies) - 1) % 1) * ({above} - {below})"
+        index = f"{double(percent / 100)} * (group_size - 1)"
+        below, above = (f"min(value) FILTER (WHERE position > {side}({index}))" for side in ("floor", "ceil"))
+        return f"{below} + min({index} % 1) * ({above} - {below})"
 
-    # Deviations are taken from a value inside each range, which keeps the sums of squares well conditioned.
-    means = aggregate(placed, keys, mean="sum(value * copies) / sum(copies)")
     return aggregate(
-        placed.join(means, list(keys)),
+        with_positions(ranges, keys, ["value"], weight="copies").join(means, list(keys)),
         keys,
         n="sum(copies)",
         mean="min(mean)",

@@ -3,7 +3,11 @@
 Every rolling statistic is written in two parts: a *carried* value that a window takes from the earlier rows, and
 plain arithmetic that adds the current row. A 20-day mean, for instance, is the carried sum of 19 closes plus
 today's close, over 20. The carried values of a day do not change while the day unfolds, so they are computed
-once per day and serve all its cutoffs.
+once per day and serve all its cutoffs::
+
+    days = Formulas("day", inputs=["c"])
+    days.define("close_20DMA", days.mean("c", 20))
+    days.over_series(daily, ["close_20DMA"], "PARTITION BY symbol ORDER BY date")
 
 A history may also start later than the series does. The column ``<grain>_rows`` says how many rows it holds,
 the current one included, and a carried value that reaches back further is trimmed to null.
@@ -14,21 +18,22 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import listed
-from barloom.functions.numeric import double, gap, growth
+from barloom.functions.frames import select, struct
+from barloom.functions.numeric import double, doubles, growth
 
 _WORD = re.compile(r"\w+")
-_LAG = ""  # a lag has no frame clause
+_NO_FRAME = ""
 
 
 @dataclass(frozen=True)
 class _Column:
-    """A named SQL expression that is first defined on row ``warmup`` of a history.
+    """A named SQL expression over the columns it ``reads``, first defined on row ``warmup`` of a history.
 
-    ``frame`` is set for a window function. ``trim`` is set for a carried value, and fits ``{value}`` to the history.
+    A window function has a ``frame``. A carried value has a ``trim``, which fits ``{value}`` to the history.
     """
 
     sql: str
@@ -51,7 +56,7 @@ class Formulas:
     def __contains__(self, name: str) -> bool:
         return name in self._columns
 
-    # Defining columns
+    # Writing formulas. The statistics return SQL for use in a definition.
 
     def define(self, name: str, sql: str) -> str:
         """Define a column from inputs and earlier definitions, and return its name."""
@@ -61,11 +66,11 @@ class Formulas:
 
     def define_with_gap(self, name: str, sql: str, value: str) -> None:
         """Define a statistic and ``<name>_diff``, the relative distance of ``value`` from it."""
-        self.define(f"{name}_diff", gap(value, self.define(name, sql)))
+        self.define(f"{name}_diff", growth(value, self.define(name, sql)))
 
     def lag(self, column: str, rows: int = 1) -> str:
         """The value ``rows`` rows earlier."""
-        return self._carry(f"{column}_lag{rows}", f"lag({column}, {rows})", reach=rows, frame=_LAG)
+        return self._carry(f"{column}_lag{rows}", f"lag({column}, {rows})", reach=rows, frame=_NO_FRAME)
 
     def change(self, column: str, rows: int = 1) -> str:
         """The return over ``rows`` rows."""
@@ -73,15 +78,18 @@ class Formulas:
 
     def sum(self, column: str, rows: int) -> str:
         """The sum of the last ``rows`` values; null if any of them is."""
-        return f"({self._earlier_sum(column, rows - 1)} + {column})"
+        earlier = self._earlier("sum", self._null_as_nan(column), rows - 1)
+        return f"({self._carry(f'{column}_total{rows}', f'nanvl({earlier}, NULL)')} + {column})"
 
     def sum_of_sums(self, column: str, rows: int, times: int) -> str:
         """A long sum from ``times`` adjacent ones, where ``column`` sums ``rows`` rows.
 
         Spark adds up a sliding frame afresh for every row, so a few lags cost far less than one long frame.
         """
-        lags = [self.lag(column, rows * k) for k in range(times - 1, 0, -1)]
-        return f"({self._carry(f'{column}_times{times}', ' + '.join(lags))} + {column})" if lags else column
+        if times == 1:
+            return column
+        earlier = " + ".join(self.lag(column, rows * k) for k in range(times - 1, 0, -1))
+        return f"({self._carry(f'{column}_times{times}', earlier)} + {column})"
 
     def mean(self, column: str, rows: int) -> str:
         """The mean of the last ``rows`` values; null if any of them is."""
@@ -95,16 +103,19 @@ class Formulas:
         size, uneven = divmod(rows - 1, parts)
         if uneven:
             raise ValueError(f"{rows - 1} earlier rows do not split into {parts} equal parts")
-        sums, variances = (
-            [newest, *(self.lag(newest, size * k) for k in range(1, parts))]
-            for newest in (self._earlier_sum(column, size), self._earlier("var_pop", column, size))
-        )
-        between = [f"pow(({a} - {b}) / {rows - 1}, 2)" for k, a in enumerate(sums) for b in sums[:k]]
-        variance = self._carry(f"{column}_variance{rows}", " + ".join([f"({' + '.join(variances)}) / {parts}", *between]))
+
+        def of_each_part(function: str) -> list[str]:
+            newest = self._earlier(function, self._null_as_nan(column), size)
+            return [newest, *(self.lag(newest, size * k) for k in range(1, parts))]
+
+        sums = of_each_part("sum")
+        within = f"({' + '.join(of_each_part('var_pop'))}) / {parts}"
+        between = [f"pow(({a} - {b}) / {rows - 1}, 2)" for a, b in combinations(sums, 2)]
+        variance = self._carry(f"{column}_variance{rows}", f"nanvl({' + '.join([within, *between])}, NULL)")
         # The mean of equal values must be that very value, which a rounded sum does not guarantee.
-        plain = f"({' + '.join(sums)}) / {rows - 1}"
-        exact = f"if({variance} = 0 AND {plain} IS NOT NULL, {self.lag(column)}, {plain})"
-        return f"sqrt({variance} + pow({column} - {self._carry(f'{column}_centre{rows}', exact)}, 2) / {rows})"
+        exact_mean = f"if({variance} = 0, {self.lag(column)}, ({' + '.join(sums)}) / {rows - 1})"
+        centre = self._carry(f"{column}_centre{rows}", exact_mean)
+        return f"sqrt({variance} + pow({column} - {centre}, 2) / {rows})"
 
     def max(self, column: str, rows: int) -> str:
         """The highest of the last ``rows`` values."""
@@ -121,20 +132,19 @@ class Formulas:
 
         ``column`` may be null only while it warms up; those rows add nothing.
         """
-        name, warmup = f"_{self.grain}_{label}", self._warmup(column)
+        warmup = self._warmup(column)
         in_history = f"slice(reverse({{value}}), 1, greatest({self.rows} - {warmup}, 0))"
-        by_age = f"CAST(split('{' '.join(map(repr, map(float, weights[1:])))}', ' ') AS ARRAY<DOUBLE>)"
-        trim = f"aggregate(transform({in_history}, (x, age) -> x * {by_age}[age]), 0D, (total, x) -> total + x)"
-        values = self._earlier("collect_list", column, len(weights) - 1, trim="{value}")
-        self._columns[name] = _Column(values, (values,), 1, trim=trim)
-        return f"({name} + {double(weights[0])} * if({self.rows} >= {warmup}, {column}, 0D))"
+        terms = f"transform({in_history}, (x, age) -> x * {doubles(weights[1:])}[age])"
+        values = self._earlier("collect_list", column, len(weights) - 1)
+        earlier = self._carry(label, values, trim=f"aggregate({terms}, 0D, (total, x) -> total + x)")
+        return f"({earlier} + {double(weights[0])} * if({self.rows} >= {warmup}, {column}, 0D))"
 
-    # Evaluating them
+    # Applying them. ``series`` is always a ``PARTITION BY ... ORDER BY ...`` clause.
 
     def over_series(self, rows: DataFrame, names: Sequence[str], series: str) -> DataFrame:
-        """Add ``names`` to finished bars. ``series`` is their ``PARTITION BY ... ORDER BY ...`` clause."""
-        windowed = self._with_windows(rows, names, series)
-        return windowed.selectExpr(*rows.columns, *[f"{self._finished(name)} AS {name}" for name in names])
+        """Add ``names`` to a series of finished bars."""
+        columns = {name: self._expand(name, self._trimmed) for name in names}
+        return select(self._with_windows(rows, names, series), *rows.columns, **columns)
 
     def with_state(self, rows: DataFrame, names: Iterable[str], series: str, **others: str) -> DataFrame:
         """Give finished bars their number, and a ``state`` struct of all that ``names`` carry from earlier rows.
@@ -142,27 +152,22 @@ class Formulas:
         ``others`` are further window functions over the series, which then need no pass of their own.
         """
         carried = self._carried(names)
-        fields = [f"{self._untrimmed(name)} AS {name}" for name in carried]
+        state = struct(**{name: self._untrimmed(name) for name in carried}) if carried else struct(self.rows)
         kept = dict.fromkeys([*rows.columns, *others, self.rows])
-        windowed = self._with_windows(rows, carried, series, **others)
-        return windowed.selectExpr(*kept, f"struct({listed(fields or [self.rows])}) AS {self.state}")
+        return select(self._with_windows(rows, carried, series, **others), *kept, **{self.state: state})
 
     def trimmed_state(self, names: Iterable[str]) -> str:
         """SQL: the ``state`` struct as a history of ``rows`` rows sees it."""
-        fields = [f"{self._trimmed(name, f'{self.state}.{name}')} AS {name}" for name in self._carried(names)]
-        return f"struct({listed(fields)})" if fields else self.state
+        fields = {name: self._trimmed(name, f"{self.state}.{name}") for name in self._carried(names)}
+        return struct(**fields) if fields else self.state
 
     def forming(self, name: str, source: str = "") -> str:
         """SQL: a column for a forming bar, from its trimmed ``state`` and its inputs, each prefixed with ``source``."""
-        if name in self.inputs:
-            return source + name
-        if self._columns[name].trim:
-            return f"{self.state}.{name}"
-        return f"({self._substitute(name, lambda read: self.forming(read, source))})"
+        return self._expand(name, lambda carried: f"{self.state}.{carried}", source)
 
     def forming_inputs(self, names: Iterable[str]) -> list[str]:
         """The inputs that a forming bar must have in order to compute ``names``."""
-        return [name for name in self._reachable(names, into_carried=False) if name in self.inputs]
+        return [name for name in self._behind(names, through_carried=False) if name in self.inputs]
 
     def _reads(self, sql: str) -> tuple[str, ...]:
         return tuple(word for word in _WORD.findall(sql) if word in self or word in self.inputs)
@@ -172,64 +177,68 @@ class Formulas:
 
     def _carry(self, label: str, sql: str, reach: int = 0, frame: str | None = None, trim: str | None = None) -> str:
         name, reads = f"_{self.grain}_{label}", self._reads(sql)
-        warmup = self._warmup(*reads) + reach
-        self._columns[name] = _Column(sql, reads, warmup, frame, trim or f"if({self.rows} >= {warmup}, {{value}}, NULL)")
+        warmup = 1 if trim else self._warmup(*reads) + reach
+        trim = trim or f"if({self.rows} >= {warmup}, {{value}}, NULL)"
+        self._columns[name] = _Column(sql, reads, warmup, frame, trim)
         return name
 
-    def _earlier(self, function: str, column: str, rows: int, trim: str | None = None) -> str:
+    def _earlier(self, function: str, column: str, rows: int) -> str:
         frame = f"ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
-        return self._carry(f"{column}_{function}{rows}", f"{function}({column})", rows, frame, trim)
+        return self._carry(f"{column}_{function}{rows}", f"{function}({column})", rows, frame)
 
-    def _earlier_sum(self, column: str, rows: int) -> str:
-        # A sum skips nulls but not NaN, which spares a second aggregate for counting them.
-        marked = self.define(f"_{self.grain}_{column}_or_nan", f"coalesce({column}, double('NaN'))")
-        return self._carry(f"{column}_total{rows}", f"nanvl({self._earlier('sum', marked, rows)}, NULL)")
+    def _null_as_nan(self, column: str) -> str:
+        """An aggregate skips a null but is spoilt by NaN, which spares a second aggregate for counting the nulls."""
+        return self.define(f"{column}_or_nan", f"coalesce({column}, double('NaN'))")
 
-    def _reachable(self, names: Iterable[str], into_carried: bool) -> list[str]:
+    def _behind(self, names: Iterable[str], through_carried: bool) -> list[str]:
+        """``names`` and all that they read, in order of definition. Names of other series are ignored."""
         wanted = {name for name in names if name in self}
         for name, column in reversed(self._columns.items()):
-            if name in wanted and (into_carried or not column.trim):
+            if name in wanted and (through_carried or not column.trim):
                 wanted.update(column.reads)
         return [name for name in (*self.inputs, *self._columns) if name in wanted]
 
     def _carried(self, names: Iterable[str]) -> list[str]:
-        return [name for name in self._reachable(names, into_carried=False) if name in self and self._columns[name].trim]
+        behind = self._behind(names, through_carried=False)
+        return [name for name in behind if name in self and self._columns[name].trim]
 
     def _substitute(self, name: str, sql_of: Callable[[str], str]) -> str:
         column = self._columns[name]
         return _WORD.sub(lambda word: sql_of(word[0]) if word[0] in column.reads else word[0], column.sql)
 
-    def _trimmed(self, name: str, value: str) -> str:
-        return (self._columns[name].trim or "{value}").format(value=value)
+    def _expand(self, name: str, carried_sql: Callable[[str], str], source: str = "") -> str:
+        """Write a column out down to inputs and carried values, so that one projection computes everything."""
+        if name in self.inputs:
+            return source + name
+        if self._columns[name].trim:
+            return carried_sql(name)
+        return f"({self._substitute(name, lambda read: self._expand(read, carried_sql, source))})"
 
     def _untrimmed(self, name: str) -> str:
-        return name if self._columns[name].frame is not None else f"({self._substitute(name, self._in_series)})"
+        is_window = self._columns[name].frame is not None
+        return name if is_window else f"({self._substitute(name, self._untrimmed)})"
 
-    def _in_series(self, name: str) -> str:
-        """A finished bar's value as later rows read it. A lag is null before the series starts, and needs no trimming."""
-        is_plain = name in self.inputs or self._columns[name].frame == _LAG
-        return name if is_plain else self._trimmed(name, self._untrimmed(name))
+    def _trimmed(self, name: str, value: str | None = None) -> str:
+        return self._columns[name].trim.format(value=value or self._untrimmed(name))
 
-    def _finished(self, name: str) -> str:
-        """A finished bar's value within its own history."""
-        if name in self.inputs:
-            return name
-        if self._columns[name].trim:
-            return self._trimmed(name, self._untrimmed(name))
-        return f"({self._substitute(name, self._finished)})"
+    def _window_input(self, name: str) -> str:
+        """A column as later rows read it. There a lag needs no trimming, being null before the series starts."""
+        return self._expand(name, lambda n: n if self._columns[n].frame == _NO_FRAME else self._trimmed(n))
 
     def _with_windows(self, rows: DataFrame, names: Iterable[str], series: str, **others: str) -> DataFrame:
         """Add the window functions behind ``names``. Those of equal depth share one pass over the series."""
         if self.rows not in rows.columns:
             others[self.rows] = f"row_number() OVER ({series})"
         passes, depth = {1: others}, dict.fromkeys(self.inputs, 0)
-        for name in self._reachable(names, into_carried=True):
-            if name in self:
-                column = self._columns[name]
-                depth[name] = max((depth[read] for read in column.reads), default=0) + (column.frame is not None)
-                if column.frame is not None:
-                    function = self._substitute(name, self._in_series)
-                    passes.setdefault(depth[name], {})[name] = f"{function} OVER ({series} {column.frame})"
+        for name in self._behind(names, through_carried=True):
+            if name in self.inputs:
+                continue
+            column = self._columns[name]
+            depth[name] = max(depth[read] for read in column.reads)
+            if column.frame is not None:
+                depth[name] += 1
+                function = self._substitute(name, self._window_input)
+                passes.setdefault(depth[name], {})[name] = f"{function} OVER ({series} {column.frame})"
         for _, windows in sorted(passes.items()):
-            rows = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in windows.items()])
+            rows = select(rows, "*", **windows)
         return rows

@@ -1,4 +1,4 @@
-"""The few signal transforms that Spark has no expression for, and the way they are applied to each series."""
+"""The few signal transforms that Spark has no expression for, and the way they are applied to each symbol's series."""
 
 from __future__ import annotations
 
@@ -13,25 +13,25 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from barloom.functions.frames import by_series
-
 # These functions travel inside the tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Transform = Callable[[np.ndarray], Mapping[str, np.ndarray]]
 
 
-def per_series(rows: DataFrame, keys: Sequence[str], value: str, transform: Transform, added: str) -> DataFrame:
-    """Run ``transform`` on each series' ``value`` in ``ts`` order, and append the columns declared in ``added``."""
+def per_series(rows: DataFrame, value: str, transform: Transform, added: str, by: Sequence[str] = ()) -> DataFrame:
+    """Run ``transform`` on each symbol's ``value`` in ``ts`` order, and append the columns declared in ``added``.
+
+    ``by`` splits a symbol into several series. NaN results become null.
+    """
 
     def apply(series: pa.Table) -> pa.Table:
         series = series.sort_by("ts")
         for name, column in transform(series[value].to_numpy()).items():
-            series = series.append_column(name, pa.array(column))
+            series = series.append_column(name, pa.array(column, mask=np.isnan(column)))
         return series
 
-    schema = StructType([*rows.schema, *StructType.fromDDL(added)])
-    return rows.groupBy(*keys).applyInArrow(apply, schema)
+    return rows.groupBy("symbol", *by).applyInArrow(apply, StructType([*rows.schema, *StructType.fromDDL(added)]))
 
 
 def summarize_series(rows: DataFrame, value: str, transform: Transform, columns: str) -> DataFrame:
@@ -41,75 +41,84 @@ def summarize_series(rows: DataFrame, value: str, transform: Transform, columns:
         summary = pa.table(transform(series.sort_by("ts")[value].to_numpy()))
         return summary.add_column(0, "symbol", pa.repeat(series["symbol"][0], len(summary)))
 
-    series = by_series(rows.select("symbol", "ts", value), "symbol")
-    return series.groupBy("symbol").applyInArrow(apply, f"symbol string, {columns}")
+    return rows.groupBy("symbol").applyInArrow(apply, f"symbol string, {columns}")
 
 
 def lag_products(x: np.ndarray, lags: int) -> np.ndarray:
-    """Along the last axis, the sums of ``x[i] * x[i + k]`` for ``k`` below ``lags``."""
-    size = x.shape[-1]
-    return np.stack([np.einsum("...i,...i", x[..., : size - k], x[..., k:]) for k in range(min(lags, size))], axis=-1)
+    """Along the last axis, the sums of centred ``x[i] * x[i + k]`` for ``k`` below ``lags``; all 0 if ``x`` is flat."""
+    shifted, size = x - x[..., :1], x.shape[-1]
+    centred = shifted - shifted.mean(axis=-1, keepdims=True)
+    sums = [np.einsum("...i,...i", centred[..., : size - k], centred[..., k:]) for k in range(min(lags, size))]
+    return np.stack(sums, axis=-1)
 
 
 def tallest_peak_lags(x: np.ndarray, window: int, batch: int = 4096) -> np.ndarray:
     """For the window starting at each row, the lag of its tallest autocorrelation peak; 0 without one."""
     lags = np.zeros(len(x), dtype=np.int32)
     for start in range(0, len(x) - window + 1, batch):
-        windows = sliding_window_view(x[start : start + batch + window - 1], window)
-        shifted = windows - windows[:, :1]
-        r = lag_products(shifted - shifted.mean(axis=1, keepdims=True), window)
+        r = lag_products(sliding_window_view(x[start : start + batch + window - 1], window), window)
         is_peak = (r[:, 1:-1] > r[:, :-2]) & (r[:, 1:-1] > r[:, 2:])
         tallest = np.where(is_peak, r[:, 1:-1], -np.inf).argmax(axis=1) + 1
-        lags[start : start + len(windows)] = np.where(is_peak.any(axis=1), tallest, 0)
+        lags[start : start + len(r)] = np.where(is_peak.any(axis=1), tallest, 0)
     return lags
 
 
+def rolling_stddev(x: np.ndarray, rows: int) -> np.ndarray:
+    """The sample standard deviation of the last ``rows`` values; NaN until there are so many."""
+    result = np.full(len(x), np.nan)
+    if len(x) >= rows:
+        result[rows - 1 :] = sliding_window_view(x, rows).std(axis=1, ddof=1)
+    return result
+
+
 def lowpass(x: np.ndarray, shortest_cycle: int) -> np.ndarray:
     """``x`` without the Fourier components whose cycle is shorter than ``shortest_cycle`` rows."""
     return np.fft.irfft(np.fft.rfft(x)[: len(x) // shortest_cycle + 1], len(x))
 
 
-def daubechies_filter(moments: int) -> np.ndarray:
-    """The extremal-phase scaling filter with so many vanishing moments, by spectral factorisation (Daubechies, 1988)."""
+def daubechies(moments: int) -> np.ndarray:
+    """The extremal-phase scaling filter with so many vanishing moments (Daubechies, 1988)."""
     centres = 1 - 2 * np.roots([comb(moments - 1 + k, k) for k in reversed(range(moments))]).astype(complex)
     zeros = centres - np.sqrt(centres**2 - 1)
     taps = np.poly([*np.where(abs(zeros) < 1, zeros, 1 / zeros), *[-1] * moments]).real
     return taps * np.sqrt(2) / taps.sum()
 
 
-def wavelet_bands(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list[np.ndarray], list[float]]:
+def wavelet_split(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list[np.ndarray], list[float]]:
     """Split ``x`` into a smooth band and detail bands, coarsest first, with the energy of each band's coefficients.
 
     The series is mirrored at both ends, and the bands sum to it.
     """
+    if levels == 0:
+        return [x], [x @ x]
     wavelet = scaling[::-1] * (-1) ** np.arange(len(scaling))
     lead = len(scaling) - 2
 
-    def analyse(y: np.ndarray, taps: np.ndarray) -> np.ndarray:
-        return np.correlate(np.pad(y, (lead, lead + 1), mode="symmetric"), taps)[::2]
+    def analyse(taps: np.ndarray) -> np.ndarray:
+        return np.correlate(np.pad(x, (lead, lead + 1), mode="symmetric"), taps)[::2]
 
-    def rebuild(coefficients: np.ndarray, taps: np.ndarray, length: int) -> np.ndarray:
-        return np.convolve(np.kron(coefficients, [1, 0]), taps)[lead : lead + length]
+    def rebuild(coefficients: np.ndarray, taps: np.ndarray) -> np.ndarray:
+        spaced = np.zeros(2 * len(coefficients))
+        spaced[::2] = coefficients
+        return np.convolve(spaced, taps)[lead : lead + len(x)]
 
-    if levels == 0:
-        return [x], [x @ x]
-    detail = analyse(x, wavelet)
-    coarser, energies = wavelet_bands(analyse(x, scaling), scaling, levels - 1)
-    bands = [*(rebuild(band, scaling, len(x)) for band in coarser), rebuild(detail, wavelet, len(x))]
+    detail = analyse(wavelet)
+    coarser, energies = wavelet_split(analyse(scaling), scaling, levels - 1)
     if np.ptp(x) == 0:
         bands = [x, *[np.zeros(len(x))] * levels]
+    else:
+        bands = [*(rebuild(band, scaling) for band in coarser), rebuild(detail, wavelet)]
     return bands, [*energies, detail @ detail]
 
 
-def natural_spline(knots: np.ndarray, values: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Evaluate the natural cubic spline through the knots."""
+def natural_spline(knots: np.ndarray, values: np.ndarray, at: np.ndarray, sweeps: int = 24) -> np.ndarray:
+    """Evaluate the natural cubic spline through the knots. Each sweep at least halves the error in its curvature."""
     width = np.diff(knots)
     slope = np.diff(values) / width
     diagonal = 2 * (width[:-1] + width[1:])
     below, above, load = width[:-1] / diagonal, width[1:] / diagonal, 6 * np.diff(slope) / diagonal
-    # The system is diagonally dominant by a factor of two, so each sweep gains at least one bit.
     bend = np.zeros(len(knots))
-    for _ in range(40):
+    for _ in range(sweeps):
         bend[1:-1] = load - below * bend[:-2] - above * bend[2:]
     k = np.clip(np.searchsorted(knots, at) - 1, 0, len(width) - 1)
     left, right = at - knots[k], knots[k + 1] - at
@@ -121,9 +130,9 @@ def _envelope_mean(x: np.ndarray) -> np.ndarray | None:
     """The mean of the splines through the maxima and the minima, or None if ``x`` no longer oscillates."""
     moves = np.flatnonzero(np.diff(x))
     turns = np.diff(np.sign(np.diff(x)[moves]))
-    places = (moves[:-1] + 1 + moves[1:]) // 2
     if np.count_nonzero(turns) < 3:
         return None
+    places = (moves[:-1] + 1 + moves[1:]) // 2
     envelopes = []
     for extrema in (places[turns < 0], places[turns > 0]):
         first, last = extrema[1::-1], extrema[:-3:-1]
@@ -132,13 +141,16 @@ def _envelope_mean(x: np.ndarray) -> np.ndarray | None:
     return (envelopes[0] + envelopes[1]) / 2
 
 
-def empirical_modes(x: np.ndarray, max_modes: int, sifts: int = 10) -> list[np.ndarray]:
-    """The intrinsic modes of ``x``, fastest first (Huang et al., 1998), each from a fixed number of sifts."""
+def empirical_modes(x: np.ndarray, max_modes: int, tolerance: float = 0.02, max_sifts: int = 20) -> list[np.ndarray]:
+    """The intrinsic modes of ``x``, fastest first (Huang et al., 1998).
+
+    A mode is sifted until a step removes less than ``tolerance`` of its energy.
+    """
     modes, rest = [], x
     while len(modes) < max_modes and (mean := _envelope_mean(rest)) is not None:
         mode = rest - mean
-        for _ in range(sifts - 1):
-            if (mean := _envelope_mean(mode)) is None:
+        for _ in range(max_sifts - 1):
+            if mean @ mean < tolerance * (mode @ mode) or (mean := _envelope_mean(mode)) is None:
                 break
             mode = mode - mean
         modes.append(mode)

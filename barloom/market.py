@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -23,13 +22,16 @@ class Market:
     give the market-wide put/call ratio.
     """
 
+    BENCHMARK = "ZMKT"
+    INDEX = "ZIDX"
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
         *,
-        benchmark: str = "ZMKT",
-        index: str = "ZIDX",
+        benchmark: str = BENCHMARK,
+        index: str = INDEX,
         **tables: DataFrame,
     ):
         if unknown := set(tables) - set(TABLES):

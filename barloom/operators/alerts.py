@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import aggregate, derive, latest, listed
-from barloom.operators.features import CD_VOL, CD_VOL_INPUTS
+from barloom.functions.frames import aggregate, array, derive, explode, latest, round_doubles
+from barloom.operators.features import CD_VOL, CD_VOL_INPUTS, PLACES
+from barloom.operators.indicators import daily_indicators
 from barloom.operators.labels import LABELS
 
 # Alert types and their thresholds. Comparisons are strict, and a null matches nothing.
@@ -23,8 +24,8 @@ TREND_INPUTS = (*CD_VOL_INPUTS, "volume_14_56MA_diff")
 
 def apply_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """One row per input row and rule that it matches, named in ``alert_type``, from a single pass."""
-    matches = listed(f"if({condition}, '{name}', NULL)" for name, condition in rules.items())
-    return rows.selectExpr("*", f"explode(array({matches})) AS alert_type").where("alert_type IS NOT NULL")
+    matches = array(f"if({condition}, '{name}', NULL)" for name, condition in rules.items())
+    return explode(rows, "alert_type", matches).where("alert_type IS NOT NULL")
 
 
 def trend_alerts(snapshot: DataFrame, rules: Mapping[str, str] = TREND_RULES) -> DataFrame:
@@ -32,6 +33,12 @@ def trend_alerts(snapshot: DataFrame, rules: Mapping[str, str] = TREND_RULES) ->
     return apply_rules(derive(snapshot, cd_vol=CD_VOL), rules)
 
 
+def closing_alerts(daily: DataFrame) -> DataFrame:
+    """The gainers and losers at each day's close: symbols that moved far for their recent volatility."""
+    moves = round_doubles(daily_indicators(daily, CD_VOL_INPUTS), PLACES)
+    return trend_alerts(moves, {name: TREND_RULES[name] for name in ("cdvol_gainers", "cdvol_losers")})
+
+
 def mover_alerts(partial_days: DataFrame, rules: Mapping[str, str] = MOVER_RULES) -> DataFrame:
     """Symbols that stand far above or below their previous close."""
     movers = apply_rules(partial_days, rules)
@@ -52,7 +59,9 @@ def newest_batches(alert_log: DataFrame) -> DataFrame:
     return latest(newest, ["strategy", "symbol"], "alert_id")
 
 
-def with_stored_features(alerts: DataFrame, features: DataFrame, sources: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_stored_features(
+    alerts: DataFrame, features: DataFrame, sources: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Attach to archived alert lists the first feature line of their desk, slot and symbol.
 
     The first of ``sources`` that has a line wins, then the lowest line, as a whole row. Alerts without one are dropped.
@@ -75,4 +84,4 @@ def consolidate(features: DataFrame, sources: Sequence[str], columns: Sequence[s
 
 
 def _source_order(sources: Sequence[str]) -> str:
-    return f"array_position(array({listed(map(repr, sources))}), source)"
+    return f"array_position({array(map(repr, sources))}, source)"

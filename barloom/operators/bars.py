@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive, latest, listed
+from barloom.functions.frames import aggregate, array, derive, explode, latest, select, struct
 from barloom.functions.numeric import finite
 
 OHLCV = ("o", "h", "l", "c", "v")
@@ -42,14 +42,9 @@ def standing_bars(bars: DataFrame) -> DataFrame:
 
 def regular_session(standing: DataFrame) -> DataFrame:
     """The standing bars of the regular session, on the exchange clock. Holidays are not removed."""
-    return standing.where(clock.in_session("t")).selectExpr(
-        "symbol",
-        "t",
-        *[f"{sql} AS {name}" for name, sql in clock.exchange_clock("t").items()],
-        *OHLCV,
-        f"{finite('vw')} AS vw",
-        "n",
-    )
+    session = standing.where(clock.in_session("t"))
+    values = {name: finite(name) if name == "vw" else name for name in BAR_VALUES}
+    return select(session, "symbol", "t", **clock.exchange_clock("t"), **values)
 
 
 def session_bars(bars: DataFrame) -> DataFrame:
@@ -74,27 +69,30 @@ def daily_bars(session: DataFrame) -> DataFrame:
 
 def clock_aligned_bars(session: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Bars of several ``width_minutes`` from one pass; buckets are counted from midnight and start at ``ts``."""
-    copies = session.selectExpr("*", f"explode(array({listed(widths)})) AS width_minutes")
-    bucketed = derive(copies, start="(hour * 60 + minute) div width_minutes * width_minutes")
+    bucketed = derive(explode(session, "width_minutes", array(widths)), start=clock.bucket_start("width_minutes"))
     bars = resample(bucketed, "width_minutes", "date", "start")
     return derive(bars, ts="timestampadd(MINUTE, start, CAST(date AS TIMESTAMP_NTZ))").drop("start")
 
 
+def latest_bars(session: DataFrame) -> DataFrame:
+    """Each symbol's last session bar, which shows at a glance whose feed has gone quiet."""
+    return latest(session.selectExpr("symbol", "t", "ts", *OHLCV), ["symbol"], "t").drop("t")
+
+
 def merge_bars(stored: DataFrame, incoming: DataFrame, revision: int) -> DataFrame:
     """Let incoming bars replace stored ones by symbol and start time.
 
     Each side holds one row per key. A bar that is new or differs is stamped with ``revision`` and the ``action``
     'inserted' or 'updated'; every other bar keeps the stamps it has.
     """
-    bar = f"struct({listed(BAR_VALUES)})"
-    both = stored.selectExpr("symbol", "t", f"{bar} AS old", "action", "revision").join(
-        incoming.selectExpr("symbol", "t", f"{bar} AS new"), ["symbol", "t"], "full"
-    )
+    old = select(stored, "symbol", "t", "action", "revision", old=struct(*BAR_VALUES))
+    new = select(incoming, "symbol", "t", new=struct(*BAR_VALUES))
     untouched = "new IS NULL OR new <=> old"
-    return both.selectExpr(
+    return select(
+        old.join(new, ["symbol", "t"], "full"),
         "symbol",
         "t",
-        *[f"coalesce(new, old).{name} AS {name}" for name in BAR_VALUES],
-        f"CASE WHEN {untouched} THEN action WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS action",
-        f"if({untouched}, revision, {revision:d}) AS revision",
+        **{name: f"coalesce(new, old).{name}" for name in BAR_VALUES},
+        action=f"CASE WHEN {untouched} THEN action WHEN old IS NULL THEN 'inserted' ELSE 'updated' END",
+        revision=f"if({untouched}, revision, {revision:d})",
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import aggregate, listed, top
+from barloom.functions.frames import aggregate, array, struct, top
 from barloom.functions.numeric import is_finite
-from barloom.functions.ranking import with_positions
+from barloom.functions.ranking import sorted_ranges, with_positions
 
 # Each rank column and the metric behind it. Higher metrics are better.
 METRICS = {
@@ -31,9 +31,10 @@ def composite_rank(experiments: DataFrame) -> DataFrame:
 
     There are few strategies and each may be large, so ranks come from sorted ranges rather than from a window.
     """
-    scores = listed(f"struct({k} AS metric, 0D - {metric} AS badness)" for k, metric in enumerate(METRICS.values()))
-    long = complete_runs(experiments).selectExpr("run_id", "strategy", f"inline(array({scores}))")
-    ranked = with_positions(long, ["strategy", "metric"], ["badness", "run_id"])
+    scores = array(struct(metric=k, badness=f"0D - {metric}") for k, metric in enumerate(METRICS.values()))
+    long = complete_runs(experiments).selectExpr("run_id", "strategy", f"inline({scores})")
+    keys, order = ["strategy", "metric"], ["badness", "run_id"]
+    ranked = with_positions(sorted_ranges(long, keys, order), keys, order)
     ranks = {name: f"max(position) FILTER (WHERE metric = {k})" for k, name in enumerate(METRICS)}
     return aggregate(ranked, ["run_id", "strategy"], **ranks, weighted_rank="avg(position)")
 

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import listed
+from barloom.functions.frames import array, select, struct
 from barloom.functions.numeric import ratio, round_even
 from barloom.operators import indicators as ind
 from barloom.operators.calendar import Calendar
-from barloom.operators.labels import HOURLY_PATHS
+from barloom.operators.labels import HOURLY_PATHS, label_columns
 from barloom.operators.point_in_time import CutoffStates, History, feature_sql, features_at_cutoffs
 
 PLACES = 6
@@ -52,7 +52,8 @@ FAMILIES = {
     "money_flow": ind.MONEY_FLOW,
 }
 _NOT_DOUBLES = {
-    *CUTOFF_COLUMNS, "day", "month", "n", "bar_ts", "history_bars", "DMplus", "DMminus", "bb_category", "label_complete",
+    *CUTOFF_COLUMNS, "day", "month", "n", "bar_ts", "history_bars", "DMplus", "DMminus", "bb_category",
+    "label_complete",
 }
 _NOT_IN_ARRAYS = {*_NOT_DOUBLES, *ind.MACD}
 
@@ -70,7 +71,7 @@ MODEL_INPUTS = (
     "minute", "cd_vol", "day_of_week", "day_of_month", "year",
 )
 
-# A move in units of recent volatility, taken from a snapshot that is already rounded.
+# The one-day and the three-day move in units of recent volatility, taken from a snapshot that is already rounded.
 CD_VOL = round_even(ratio("price_change_D", "return_vol_5D"), 3)
 CD_VOL3 = round_even(ratio("price_3Ddiff", "return_vol_5D"), 3)
 CD_VOL_INPUTS = ("price_change_D", "return_vol_5D")
@@ -104,24 +105,24 @@ def snapshots(
 
     sql = {**CUTOFF_COLUMNS, **{name: feature_sql(name) for name in own}}
     if compared:
-        rows = rows.join(_benchmark(session, calendar, history, benchmark, compared.values()), "cutoff", "left")
+        market = _benchmark(session.where(F.col("symbol") == benchmark), calendar, history, compared.values())
+        rows = rows.join(market, "cutoff", "left")
         for name, feature in compared.items():
             mine = feature_sql(feature)
             sql[name] = ratio(f"{mine} - market.{feature}", mine) if "diff" in name else f"market.{feature}"
     selected = {name: sql[name] for name in columns}
     if labels_through:
-        rows = HOURLY_PATHS.with_start(rows).where("path_start IS NOT NULL")
-        selected |= HOURLY_PATHS.labels(feature_sql("alert_price"), labels_through)
+        rows = HOURLY_PATHS.with_horizons(rows).where("path_start IS NOT NULL")
+        selected |= label_columns(feature_sql("alert_price"), labels_through)
     if places is not None:
         selected |= {name: round_even(value, places) for name, value in selected.items() if name not in _NOT_DOUBLES}
-    return rows.selectExpr("symbol", "cutoff", *[f"{value} AS {name}" for name, value in selected.items()])
+    return select(rows, "symbol", "cutoff", **selected)
 
 
-def _benchmark(session: DataFrame, calendar: Calendar, history: History, symbol: str, names: Iterable[str]) -> DataFrame:
+def _benchmark(own_bars: DataFrame, calendar: Calendar, history: History, names: Iterable[str]) -> DataFrame:
     """The benchmark's features per cutoff, in the struct ``market``. Its size depends on the calendar alone."""
     names = list(dict.fromkeys(names))
-    rows = features_at_cutoffs(session.where(F.col("symbol") == symbol), calendar, history, names)
-    market = rows.selectExpr("cutoff", f"struct({listed(names)}) AS market")
+    market = select(features_at_cutoffs(own_bars, calendar, history, names), "cutoff", market=struct(*names))
     return F.broadcast(market) if (calendar.last - calendar.first).days <= _MAX_BROADCAST_DAYS else market
 
 
@@ -138,11 +139,11 @@ def model_input(name: str) -> str:
 
 def model_matrix(snapshot: DataFrame) -> DataFrame:
     """The ordered model ``inputs`` of each snapshot row. Missing ones stay null."""
-    return snapshot.selectExpr("symbol", "cutoff", f"array({listed(map(model_input, MODEL_INPUTS))}) AS inputs")
+    return select(snapshot, "symbol", "cutoff", inputs=array(map(model_input, MODEL_INPUTS)))
 
 
 def with_family_arrays(snapshot: DataFrame) -> DataFrame:
     """A compact form of full snapshots, in which the doubles of each indicator family share one array."""
     arrays = {family: [name for name in names if name not in _NOT_IN_ARRAYS] for family, names in FAMILIES.items()}
-    packed = {name: f"array({listed(names)}) AS {family}" for family, names in arrays.items() for name in names}
+    packed = {name: f"{array(names)} AS {family}" for family, names in arrays.items() for name in names}
     return snapshot.selectExpr(*dict.fromkeys(packed.get(name, name) for name in snapshot.columns))

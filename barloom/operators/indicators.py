@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.functions.numeric import gap, price_range, ratio
+from barloom.functions.numeric import growth, price_range, ratio
 from barloom.functions.rolling import Formulas
 
 SMOOTHING_ROWS = 15
@@ -60,17 +60,17 @@ def define_rate_of_change(series: Formulas, name: str, column: str, rows: int) -
     _smooth(series, series.define(name, f"100 * {series.change(column, rows)}"))
 
 
-def _define_up_share(series: Formulas, name: str, up: str, down: str, rows: int, scale: int) -> None:
-    """``scale * up / (up + down)`` over ``rows`` rows, and its recent average.
+def _define_up_share(series: Formulas, name: str, up: str, either: str, rows: int, scale: int) -> None:
+    """The share that moves ``up`` have in the moves ``either`` way over ``rows`` rows, and its recent average.
 
     The first row of a history has no move, and counts as unchanged. The first share is therefore taken over one
     move less than all later ones, and so is the oldest term of the first average.
     """
-    short_up, short_down = (series.define(f"_{name}{side}", series.sum(side, rows - 1)) for side in (up, down))
-    opening = series.define(f"_{name}_opening", ratio(f"{scale} * {short_up}", f"{short_up} + {short_down}"))
-    full_up = f"(coalesce({series.lag(up, rows - 1)}, 0D) + {short_up})"
-    full_down = f"(coalesce({series.lag(down, rows - 1)}, 0D) + {short_down})"
-    series.define(name, ratio(f"{scale} * {full_up}", f"{full_up} + {full_down}"))
+    gains, moves = series.sum(up, rows - 1), series.sum(either, rows - 1)
+    opening = series.define(f"_{name}_opening", f"{scale} * {ratio(gains, moves)}")
+    all_gains = f"coalesce({series.lag(up, rows - 1)}, 0D) + {gains}"
+    all_moves = f"coalesce({series.lag(either, rows - 1)}, 0D) + {moves}"
+    series.define(name, f"{scale} * {ratio(all_gains, all_moves)}")
     newer = SMOOTHING_ROWS - 1
     oldest = f"coalesce({series.lag(name, newer)}, {series.lag(opening, newer)})"
     series.define_with_gap(f"{name}_15MA", f"({oldest} + {series.sum(name, newer)}) / {SMOOTHING_ROWS}", name)
@@ -83,17 +83,17 @@ def _define_move(series: Formulas) -> str:
 def define_rsi(series: Formulas, name: str, rows: int) -> None:
     """Relative strength of the close over ``rows`` rows: 100 without losses, null when flat."""
     move = _define_move(series)
-    gain = series.define(f"_{series.grain}_gain", f"if({move} < 0, 0D, {move})")
-    loss = series.define(f"_{series.grain}_loss", f"if({move} >= 0, 0D, -{move})")
-    _define_up_share(series, name, gain, loss, rows, scale=100)
+    gain = series.define(f"_{series.grain}_gain", f"greatest({move}, 0D)")
+    size = series.define(f"_{series.grain}_move_size", f"abs({move})")
+    _define_up_share(series, name, gain, size, rows, scale=100)
 
 
 def define_money_flow(days: Formulas, rows: int = 20) -> None:
     """``cmf``: the share of traded value that fell on rising days."""
     move, value = _define_move(days), "(day_h + day_l + c) / 3 * day_v"
     inflow = days.define("_inflow", f"if({move} > 0, {value}, 0D)")
-    outflow = days.define("_outflow", f"if({move} < 0, {value}, 0D)")
-    _define_up_share(days, "cmf", inflow, outflow, rows, scale=1)
+    flow = days.define("_flow", f"if({move} != 0, {value}, 0D)")
+    _define_up_share(days, "cmf", inflow, flow, rows, scale=1)
 
 
 def define_directional_index(days: Formulas, rows: int = 14) -> None:
@@ -120,7 +120,7 @@ def define_bollinger_bands(days: Formulas, rows: int = 20, deviations: int = 2)
     days.define("bbu", f"bbm + {width}")
     days.define("bbl", f"bbm - {width}")
     days.define("bb_spread", ratio("bbu - bbl", "c"))
-    days.define("bb_trend", gap("c", "bbm"))
+    days.define("bb_trend", growth("c", "bbm"))
     days.define("bb_category", f"CASE WHEN {width} = 0 THEN 0 WHEN c > bbu THEN 1 WHEN c < bbl THEN -1 ELSE 0 END")
 
 
@@ -157,7 +157,7 @@ def half_hour_formulas() -> Formulas:
     for rows in (14, 28, 56, 84):
         bars.define(f"volume_{rows}MA", f"{bars.sum_of_sums(sum14, 14, rows // 14)} / {rows}")
     for fast, slow in ((14, 56), (14, 84), (28, 84)):
-        bars.define(f"volume_{fast}_{slow}MA_diff", gap(f"volume_{fast}MA", f"volume_{slow}MA"))
+        bars.define(f"volume_{fast}_{slow}MA_diff", growth(f"volume_{fast}MA", f"volume_{slow}MA"))
     bars.define("volume_sum15", bars.sum_of_sums(sum5, 5, 3))
     # Despite their names, these two average plain volume over bars.
     for rows in (5, 10):
@@ -198,7 +198,7 @@ def daily_formulas() -> Formulas:
 
     for rows in (3, 5, 10, 20):
         days.define(f"price_{rows}Ddiff", days.change("c", rows))
-    days.define("price_3D20D_diff", gap("price_3Ddiff", "price_20Ddiff"))
+    days.define("price_3D20D_diff", growth("price_3Ddiff", "price_20Ddiff"))
     for rows in (10, 20):
         days.define_with_gap(f"close_{rows}DMA", days.mean("c", rows), "c")
     days.define_with_gap("max_30", days.max("day_h", 30), "day_h")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive, listed, top
+from barloom.functions.frames import aggregate, array, derive, inline, select, struct, top
 from barloom.functions.numeric import gap, growth, round_even
 from barloom.operators.bars import ohlcv
 
@@ -30,11 +30,8 @@ def partial_days(session: DataFrame) -> DataFrame:
     since ``close_1`` to four places; and the volume pace. That is ``adjusted_volume``, the volume so far projected to
     a whole day, and ``v_diff_pct``, the pace against the previous day's. Both are null on a symbol's first two days.
     """
-    so_far = [
-        f"struct({hour} AS hour, {listed(f'{sql} AS {name}' for name, sql in ohlcv(f'hour < {hour}').items())})"
-        for hour in clock.FULL_HOURS
-    ]
-    days = aggregate(session, ["symbol", "date"], close="max_by(c, t)", volume="sum(v)", hours=f"array({listed(so_far)})")
+    so_far = array(struct(hour=hour, **ohlcv(f"hour < {hour}")) for hour in clock.FULL_HOURS)
+    days = aggregate(session, ["symbol", "date"], close="max_by(c, t)", volume="sum(v)", hours=so_far)
     series = "OVER (PARTITION BY symbol ORDER BY date)"
     days = derive(
         days,
@@ -43,7 +40,7 @@ def partial_days(session: DataFrame) -> DataFrame:
     )
     per_hour = f"v / (hour - {clock.OPEN_HOUR})"
     return derive(
-        days.selectExpr("*", "inline(hours)").where("o IS NOT NULL").drop("hours", "close", "volume"),
+        inline(days, "hours").where("o IS NOT NULL").drop("hours", "close", "volume"),
         cutoff=clock.at_hour("date", "hour"),
         close_diff=round_even(growth("c", "close_1"), 4),
         adjusted_volume=f"if(previous_volume IS NULL, NULL, {per_hour} * {SESSION_HOURS})",
@@ -53,11 +50,11 @@ def partial_days(session: DataFrame) -> DataFrame:
 
 def leaderboards(partial: DataFrame, size: int = 50) -> DataFrame:
     """The top ``size`` symbols of each of the ``BOARDS`` at each cutoff. Ties go to the smaller symbol."""
-    boards = listed(
-        f"struct('{board}' AS board, {measure} AS measure, {'-' if descending else ''}{measure} AS sort_key)"
-        for board, (measure, descending) in BOARDS.items()
+    boards = array(
+        struct(board=repr(board), measure=measure, sort_key=f"-{measure}" if highest_first else measure)
+        for board, (measure, highest_first) in BOARDS.items()
     )
-    entries = partial.selectExpr("cutoff", "symbol", f"inline(array({boards}))").where("measure IS NOT NULL")
+    entries = inline(partial, boards).where("measure IS NOT NULL")
     ranked = top(entries, ["cutoff", "board"], "sort_key, symbol", size)
     return ranked.select("cutoff", "board", "position", "symbol", "measure")
 
@@ -69,9 +66,9 @@ def index_excess(session: DataFrame, index: str) -> DataFrame:
     """
     returns = {f"index_{lag}D": growth("c", f"close_{lag}") for lag in _CLOSE_LAGS}
     of_index = derive(partial_days(session.where(F.col("symbol") == index)), **returns).select("cutoff", *returns)
-    gaps = [f"{gap('close_diff / 100', name)} AS index_diff{end}" for name, end in zip(returns, ("", "3", "5"))]
+    gaps = {f"index_diff{end}": gap("close_diff / 100", name) for name, end in zip(returns, ("", "3", "5"))}
     joined = partial_days(session).join(of_index, "cutoff", "left")
-    return joined.selectExpr("symbol", "cutoff", "close_diff", *returns, *gaps)
+    return select(joined, "symbol", "cutoff", "close_diff", *returns, **gaps)
 
 
 def with_market_prices(alerts: DataFrame, session: DataFrame) -> DataFrame:
@@ -80,13 +77,14 @@ def with_market_prices(alerts: DataFrame, session: DataFrame) -> DataFrame:
     days = aggregate(
         session.withColumnRenamed("date", "_date"),
         ["symbol", "_date"],
-        opens=f"array({listed(hour['o'] for hour in hours)})",
-        closes=f"array({listed(hour['c'] for hour in hours)})",
+        opens=array(hour["o"] for hour in hours),
+        closes=array(hour["c"] for hour in hours),
         day_close="max_by(c, t)",
     )
-    return derive(alerts, _date="to_date(cutoff)").join(days, ["symbol", "_date"], "left").selectExpr(
+    return select(
+        derive(alerts, _date="to_date(cutoff)").join(days, ["symbol", "_date"], "left"),
         *alerts.columns,
-        f"get(opens, hour(cutoff) - {clock.OPEN_HOUR}) AS hour_open",
-        f"get(closes, hour(cutoff) - {clock.OPEN_HOUR + 1}) AS prior_hour_close",
-        "day_close",
+        hour_open=f"get(opens, hour(cutoff) - {clock.OPEN_HOUR})",
+        prior_hour_close=f"get(closes, hour(cutoff) - {clock.OPEN_HOUR + 1})",
+        day_close="day_close",
     )

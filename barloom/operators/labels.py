@@ -16,14 +16,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive, listed
+from barloom.functions.frames import aggregate, derive, explode, select, struct
 from barloom.functions.numeric import finite, gap
 from barloom.operators.bars import resample
 
 # Horizons that end with the close so many weekdays later, and horizons of so many traded hours.
 DAY_HORIZONS = {"one": 1, "three": 3}
 HOUR_HORIZONS = {"twoH": 2, "fourH": 4}
-LABELS = tuple(f"{horizon}_{kind}" for horizon in (*DAY_HORIZONS, *HOUR_HORIZONS) for kind in ("max", "min", "pct"))
+HORIZONS = (*DAY_HORIZONS, *HOUR_HORIZONS)
+LABELS = tuple(f"{horizon}_{kind}" for horizon in HORIZONS for kind in ("max", "min", "pct"))
 
 PATH_WEEKDAYS = 4
 PATH_DAYS = 6  # the most calendar days that four weekdays can span
@@ -32,7 +33,7 @@ _FIRST_MINUTE = clock.FULL_HOURS[0] * 60
 
 @dataclass(frozen=True)
 class Paths:
-    """SQL for paths made of bars ``minutes`` long. Every possible bar has a consecutive *place* number."""
+    """Paths made of bars ``minutes`` long. Every bar that could trade has a consecutive *place* number."""
 
     minutes: int
 
@@ -40,51 +41,49 @@ class Paths:
     def _per_day(self) -> int:
         return (clock.CLOSE_MINUTE - _FIRST_MINUTE) // self.minutes
 
-    def step(self, day: str, minute: str, prices: str) -> str:
-        """A bar as a step of a path, from its ``o``, ``h``, ``l`` and ``c`` in ``prices``; null before 10:00."""
-        place = f"{clock.weekday_number(day)} * {self._per_day} + int(({minute} - {_FIRST_MINUTE}) div {self.minutes})"
-        return f"if({minute} >= {_FIRST_MINUTE}, struct({place} AS place, {prices}), NULL)"
+    def _place_in_day(self, minute: str) -> str:
+        return f"int(floor(({minute} - {_FIRST_MINUTE}) / {self.minutes}))"
+
+    def step(self, day: str, minute: str, **prices: str) -> str:
+        """SQL: a bar with the prices ``o``, ``h``, ``l`` and ``c`` as a step of a path; null before 10:00."""
+        place = f"{clock.weekday_number(day)} * {self._per_day} + {self._place_in_day(minute)}"
+        return f"if({minute} >= {_FIRST_MINUTE}, {struct(place=place, **prices)}, NULL)"
 
     def with_path(self, rows: DataFrame, steps: str, weekday: str) -> DataFrame:
         """Add the ``path`` that starts on a numbered weekday, from an ordered array of steps that covers it.
 
         A path has one array per price, and the bit mask ``traded`` of the places that they fill.
         """
-        rows = derive(rows, _origin=f"{weekday} * {self._per_day}")
-        last_place = (PATH_WEEKDAYS + 1) * self._per_day - 1
-        rows = derive(rows, path=f"filter({steps}, s -> s.place >= _origin AND s.place <= _origin + {last_place})")
-        traded = "aggregate(path.place, 0L, (mask, place) -> mask | shiftleft(1L, place - _origin))"
-        return derive(rows, path=f"struct({traded} AS traded, {listed(f'path.{price} AS {price}' for price in 'ohlc')})")
+        places = (PATH_WEEKDAYS + 1) * self._per_day
+        rows = derive(rows, origin=f"{weekday} * {self._per_day}")
+        rows = derive(rows, path=f"filter({steps}, s -> s.place >= origin AND s.place < origin + {places})")
+        traded = "aggregate(path.place, 0L, (mask, place) -> mask | shiftleft(1L, place - origin))"
+        return derive(rows, path=struct(traded=traded, **{price: f"path.{price}" for price in "ohlc"}))
 
-    @staticmethod
-    def _steps_before(place: object) -> str:
-        return f"bit_count(path.traded & (shiftleft(1L, {place}) - 1))"
+    def with_horizons(self, rows: DataFrame) -> DataFrame:
+        """Add ``path_start``, the index in ``path`` at which a row's ``cutoff`` begins, and where each horizon ends.
 
-    @property
-    def _start(self) -> str:
-        place = f"int(floor((hour(cutoff) * 60 + minute(cutoff) - {_FIRST_MINUTE}) / {self.minutes}))"
-        return self._steps_before(f"if(weekday(cutoff) < 5, least(greatest({place}, 0), {self._per_day}), {self._per_day})")
-
-    def _end(self, weekdays: int) -> str:
-        return self._steps_before((weekdays + 1) * self._per_day)
-
-    def with_start(self, rows: DataFrame) -> DataFrame:
-        """Add ``path_start``: the index in ``path`` at which the row's ``cutoff`` begins, or null if it has no labels."""
-        return derive(rows, path_start=f"nullif({self._start}, {self._end(min(DAY_HORIZONS.values()))})")
-
-    def labels(self, alert_price: str, data_end: date) -> dict[str, str]:
-        """The ``LABELS`` of a row, and ``label_complete``: whether data ending on ``data_end`` covers three weekdays."""
-        ends = {name: self._end(days) for name, days in DAY_HORIZONS.items()}
-        for name, hours in HOUR_HORIZONS.items():
-            ends[name] = f"least(path_start + {hours * 60 // self.minutes}, bit_count(path.traded))"
-        columns = {}
-        for name, end in ends.items():
-            highs, lows, closes = (f"slice(path.{price}, path_start + 1, {end} - path_start)" for price in "hlc")
-            columns[f"{name}_max"] = gap(f"array_max({highs})", "get(path.o, path_start)")
-            columns[f"{name}_min"] = gap(f"array_min({lows})", "get(path.o, path_start)")
-            columns[f"{name}_pct"] = gap(f"try_element_at({closes}, -1)", finite(alert_price))
-        last_needed = clock.add_weekdays("to_date(cutoff)", max(DAY_HORIZONS.values()))
-        return {**columns, "label_complete": f"{last_needed} <= {clock.literal(data_end)}"}
+        ``path_start`` is null if the row cannot be labelled.
+        """
+
+        def steps_before(place: object) -> str:
+            return f"bit_count(path.traded & (shiftleft(1L, {place}) - 1))"
+
+        today = f"least(greatest({self._place_in_day('hour(cutoff) * 60 + minute(cutoff)')}, 0), {self._per_day})"
+        rows = derive(
+            rows,
+            path_start=steps_before(f"if(weekday(cutoff) < 5, {today}, {self._per_day})"),
+            **{f"{name}_end": steps_before((days + 1) * self._per_day) for name, days in DAY_HORIZONS.items()},
+        )
+        return derive(
+            rows,
+            path_start="if(path_start < one_end, path_start, NULL)",
+            path_open="get(path.o, path_start)",
+            **{
+                f"{name}_end": f"least(path_start + {hours * 60 // self.minutes}, bit_count(path.traded))"
+                for name, hours in HOUR_HORIZONS.items()
+            },
+        )
 
 
 # With the anchor "hour" a path starts at the alert's clock hour, so a half-past alert sees the half hour before it;
@@ -93,20 +92,33 @@ ANCHORS = {"hour": Paths(60), "cutoff": Paths(clock.SLOT_MINUTES)}
 HOURLY_PATHS = ANCHORS["hour"]
 
 
+def label_columns(alert_price: str, data_end: date) -> dict[str, str]:
+    """SQL: the ``LABELS`` of a row with horizons, and ``label_complete``: whether the data covers three weekdays on."""
+    columns = {}
+    for name in HORIZONS:
+        highs, lows, closes = (f"slice(path.{price}, path_start + 1, {name}_end - path_start)" for price in "hlc")
+        columns[f"{name}_max"] = gap(f"array_max({highs})", "path_open")
+        columns[f"{name}_min"] = gap(f"array_min({lows})", "path_open")
+        columns[f"{name}_pct"] = gap(f"try_element_at({closes}, -1)", alert_price)
+    last_needed = clock.add_weekdays("to_date(cutoff)", max(DAY_HORIZONS.values()))
+    return {**columns, "label_complete": f"{last_needed} <= {clock.literal(data_end)}"}
+
+
 def with_labels(alerts: DataFrame, session: DataFrame, data_end: date, anchor: str = "hour") -> DataFrame:
     """Add the twelve ``LABELS`` and ``label_complete`` to rows with ``symbol``, ``cutoff`` and ``alert_price``."""
-    paths = ANCHORS[anchor]
-    bars = resample(derive(session, start=f"(hour * 60 + minute) div {paths.minutes} * {paths.minutes}"), "date", "start")
-    days = aggregate(bars, ["symbol", "date"], steps=f"collect_list({paths.step('date', 'start', 'o, h, l, c')})")
+    paths, day = ANCHORS[anchor], ["symbol", "_weekday"]
+    keyed = derive(alerts, _weekday=clock.weekday_number("to_date(cutoff)"))
+
+    bars = resample(derive(session, start=clock.bucket_start(paths.minutes)), "date", "start")
+    step = paths.step("date", "start", o="o", h="h", l="l", c="c")
+    days = aggregate(bars, ["symbol", "date"], steps=f"collect_list({step})")
     own = clock.weekday_number("date")
-    sent = days.selectExpr("symbol", "steps", f"explode(sequence({own} - {PATH_WEEKDAYS}, {own})) AS _weekday")
-    weeks = aggregate(sent, ["symbol", "_weekday"], steps="sort_array(flatten(collect_list(steps)))")
-    by_weekday = paths.with_path(weeks, "steps", "_weekday").select("symbol", "_weekday", "path")
+    sent = explode(days, "_weekday", f"sequence({own} - {PATH_WEEKDAYS}, {own})")
+    wanted = sent.join(keyed.select(*day).distinct(), day, "left_semi")
+    weeks = aggregate(wanted, day, steps="sort_array(flatten(collect_list(steps)))")
 
-    keyed = derive(alerts, _weekday=clock.weekday_number("to_date(cutoff)"))
-    rows = paths.with_start(keyed.join(by_weekday, ["symbol", "_weekday"], "left"))
-    labels = paths.labels("alert_price", data_end)
-    return rows.selectExpr(*alerts.columns, *[f"{sql} AS {name}" for name, sql in labels.items()])
+    rows = keyed.join(paths.with_path(weeks, "steps", "_weekday").select(*day, "path"), day, "left")
+    return select(paths.with_horizons(rows), *alerts.columns, **label_columns(finite("alert_price"), data_end))
 
 
 def labelled(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ broadcasts when it is small and splits when it is skewed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from barloom.functions.contracts import (
     contract_stem,
     strike_digits,
 )
-from barloom.functions.frames import aggregate, by_series, derive, latest, listed
+from barloom.functions.frames import aggregate, array, derive, distribute, explode, inline, latest, listed, struct
 from barloom.functions.numeric import finite
 from barloom.operators.bars import IS_USABLE
 from barloom.operators.calendar import Calendar
@@ -38,6 +36,11 @@ INDEX_UNIVERSE, MON_WED_FRI_UNIVERSE = "index", "index_mwf"
 _WEEKLY_EXPIRIES = (4, 11, 18)  # three Fridays, in days from a Monday
 _SNAPSHOT_MEASURES = {"high": "max(h)", "low": "min(l)", "volume": "sum(v)"}
 _IN_SNAPSHOT_HOURS = f"hour BETWEEN {clock.OPEN_HOUR} AND {clock.FULL_HOURS[-1]}"
+_COUNTS = f"{IS_USABLE} AND {IS_VALID_CONTRACT} AND weekday({clock.exchange_date('t')}) < 5"
+
+
+def _with_clock(bars: DataFrame) -> DataFrame:
+    return derive(bars, date=clock.exchange_date("t"), hour=clock.exchange_hour("t"))
 
 
 def with_contract_parts(rows: DataFrame) -> DataFrame:
@@ -47,8 +50,7 @@ def with_contract_parts(rows: DataFrame) -> DataFrame:
 
 def usable_rows(option_bars: DataFrame) -> DataFrame:
     """Usable weekday bars of valid contracts, repeats and all, with their exchange ``date`` and ``hour``."""
-    usable = option_bars.where(f"{IS_USABLE} AND {IS_VALID_CONTRACT} AND weekday({clock.exchange_date('t')}) < 5")
-    return derive(usable, date=clock.exchange_date("t"), hour=clock.exchange_hour("t"))
+    return _with_clock(option_bars.where(_COUNTS))
 
 
 def invalid_contracts(option_bars: DataFrame) -> DataFrame:
@@ -62,11 +64,9 @@ def contract_bars(option_bars: DataFrame) -> DataFrame:
     A bar is ``active`` if it traded and its contract outlives the day.
     """
     key = ["underlying", "contract", "t"]
-    usable = usable_rows(option_bars).selectExpr(*key, "bar_id", "date", "hour", "h", "l", "v")
-    return with_contract_parts(latest(usable, key, "bar_id")).selectExpr(
-        *key, "date", "hour", *CONTRACT_PARTS, "days_to_expiration", "v > 0 AND days_to_expiration > 0 AS active",
-        "h", "l", "v",
-    )
+    standing = latest(option_bars.where(_COUNTS).selectExpr(*key, "bar_id", "h", "l", "v"), key, "bar_id")
+    described = derive(with_contract_parts(_with_clock(standing)), active="v > 0 AND days_to_expiration > 0")
+    return described.selectExpr(*key, "date", "hour", *CONTRACT_PARTS, "days_to_expiration", "active", "h", "l", "v")
 
 
 def hourly_snapshots(bars: DataFrame, include_current_hour: bool = True) -> DataFrame:
@@ -75,15 +75,14 @@ def hourly_snapshots(bars: DataFrame, include_current_hour: bool = True) -> Data
     By default a snapshot includes the bar that *starts* at its hour, as the stored history does. That is an hour of
     look-ahead; ``include_current_hour=False`` gives the causal form.
     """
-    known = "<=" if include_current_hour else "<"
-    snapshots = listed(
-        f"struct({hour} AS hour, "
-        + listed(f"{sql} FILTER (WHERE hour {known} {hour}) AS {name}" for name, sql in _SNAPSHOT_MEASURES.items())
-        + ")"
-        for hour in clock.FULL_HOURS
-    )
-    days = aggregate(bars.where(_IN_SNAPSHOT_HOURS), ["underlying", "date", "contract"], hours=f"array({snapshots})")
-    hours = derive(days, option_type=CONTRACT_PARTS["option_type"]).selectExpr("*", "inline(hours)")
+
+    def snapshot(hour: int) -> str:
+        known = f"FILTER (WHERE hour < {hour + 1 if include_current_hour else hour})"
+        return struct(hour=hour, **{name: f"{sql} {known}" for name, sql in _SNAPSHOT_MEASURES.items()})
+
+    snapshots = array(map(snapshot, clock.FULL_HOURS))
+    days = aggregate(bars.where(_IN_SNAPSHOT_HOURS), ["underlying", "date", "contract"], hours=snapshots)
+    hours = inline(derive(days, option_type=CONTRACT_PARTS["option_type"]), "hours")
     return hours.where("volume IS NOT NULL").selectExpr(*HOURLY_SNAPSHOT)
 
 
@@ -109,7 +108,7 @@ def not_in_the_money(snapshots: DataFrame, hourly: DataFrame) -> DataFrame:
 
 
 def underlyings(universes: DataFrame, name: str) -> DataFrame:
-    """The members of a ticker list as ``underlying``, with the flags ``is_index`` and ``is_mwf`` of the expiry rules."""
+    """A ticker list's members as ``underlying``, with the flags ``is_index`` and ``is_mwf`` of the expiry rules."""
     lists = {"is_member": name, "is_index": INDEX_UNIVERSE, "is_mwf": MON_WED_FRI_UNIVERSE}
     flags = [F.bool_or(F.col("universe") == universe).alias(flag) for flag, universe in lists.items()]
     return universes.groupBy(F.expr("symbol AS underlying")).agg(*flags).where("is_member").drop("is_member")
@@ -127,11 +126,11 @@ def expiry_schedule(members: DataFrame, calendar: Calendar) -> DataFrame:
     """
     flags = ["is_index", "is_mwf"]
     reach = f"sequence(date_add(date, {EXPIRY_REACH[0]}), date_add(date, {EXPIRY_REACH[-1]}))"
-    candidates = calendar.on_each_date(members.select(*flags).distinct()).selectExpr("*", f"explode({reach}) AS expiration_date")
-    policies = listed(f"if({wanted}, '{name}', NULL)" for name, wanted in EXPIRY_POLICIES.items())
-    schedule = candidates.selectExpr("*", f"explode(array({policies})) AS policy").where("policy IS NOT NULL")
+    candidates = explode(calendar.on_each_date(members.select(*flags).distinct()), "expiration_date", reach)
+    policies = array(f"if({wanted}, '{name}', NULL)" for name, wanted in EXPIRY_POLICIES.items())
+    schedule = explode(candidates, "policy", policies).where("policy IS NOT NULL")
     per_day = aggregate(schedule, [*flags, "date"], expiries="collect_list(struct(policy, expiration_date))")
-    days = calendar.on_each_date(by_series(members, "underlying")).join(per_day, [*flags, "date"])
+    days = calendar.on_each_date(distribute(members, "underlying")).join(per_day, [*flags, "date"])
     return days.selectExpr("underlying", "date", "inline(expiries)")
 
 
@@ -183,18 +182,12 @@ def wanted_weekly(rows: DataFrame, weeks: DataFrame, band: StrikeBand = WEEKLY_B
 
 def weekly_contracts(weeks: DataFrame, band: StrikeBand = WEEKLY_BAND) -> DataFrame:
     """Every contract to request in each of the ``priced_weeks``, whether or not it trades."""
-    chains = listed(
-        f"struct(date_add(week_start, {days}) AS expiration_date, '{side}' AS option_type)"
-        for days in _WEEKLY_EXPIRIES
-        for side in ("call", "put")
-    )
-    rows = weeks.selectExpr("*", f"inline(array({chains}))")
-    rows = by_series(derive(rows, stem=contract_stem("underlying", "expiration_date", "option_type")), "stem")
-    strikes = derive(rows.selectExpr("*", f"explode({band.half_units('close')}) AS half"), strike="half / 2")
-    return strikes.selectExpr(
-        "underlying", "week_start", f"concat('O:', stem, {strike_digits('strike')}) AS contract",
-        "expiration_date", "option_type", "strike",
-    )
+    expiries = explode(weeks, "expiration_date", array(f"date_add(week_start, {days})" for days in _WEEKLY_EXPIRIES))
+    chains = explode(expiries, "option_type", "array('call', 'put')")
+    chains = distribute(derive(chains, stem=contract_stem("underlying", "expiration_date", "option_type")), "stem")
+    strikes = derive(explode(chains, "halves", band.half_units("close")), strike="halves / 2")
+    contracts = derive(strikes, contract=f"concat('O:', stem, {strike_digits('strike')})")
+    return contracts.select("underlying", "week_start", "contract", "expiration_date", "option_type", "strike")
 
 
 def snapshot_hours(rows: DataFrame) -> DataFrame:
@@ -208,7 +201,7 @@ def missing_snapshots(members: DataFrame, calendar: Calendar, snapshots: DataFra
     """The trading hours for which a member has no row in ``snapshots``; ``whole_day`` if it has none that date."""
     present = aggregate(snapshots, ["underlying", "date"], hours="collect_set(hour)")
     days = calendar.on_each_date(members).join(present, ["underlying", "date"], "left")
-    missing = f"array_except(array({listed(clock.FULL_HOURS)}), coalesce(hours, array()))"
+    missing = f"array_except({array(clock.FULL_HOURS)}, coalesce(hours, array()))"
     return days.selectExpr("underlying", "date", f"explode({missing}) AS hour", "hours IS NULL AS whole_day")
 
 
@@ -220,22 +213,23 @@ def with_otm_contracts(alerts: DataFrame, rows: DataFrame) -> DataFrame:
     before they meet the alerts.
     """
     contracts = with_contract_parts(aggregate(rows, ["underlying", "contract"], date="min(date)"))
-    strikes = contracts.where("root = underlying AND weekday(expiration_date) = 4").selectExpr(
-        "root AS symbol", "option_type", "expiration_date AS expiry_1wk",
-        f"struct(if(option_type = 'call', strike, -strike) AS outwards, date AS listed, {strike_digits('strike')} AS digits) AS rung",
-    )
+    fridays = contracts.where("root = underlying AND weekday(expiration_date) = 4")
+    outwards = "if(option_type = 'call', 1, -1)"
+    rung = struct(level=f"{outwards} * strike", since="date", digits=strike_digits("strike"))
     chain = ["symbol", "option_type", "expiry_1wk"]
-    ladders = aggregate(strikes, chain, ladder="sort_array(collect_list(rung))")
+    ladders = aggregate(
+        derive(fridays, symbol="root", expiry_1wk="expiration_date"), chain, ladder=f"sort_array(collect_list({rung}))"
+    )
     asked = derive(
         alerts,
         option_type="if(endswith(strategy, '_put'), 'put', 'call')",
         expiry_1wk="date_add(to_date(cutoff), pmod(4 - weekday(cutoff), 7))",
         expiry_2wk="date_add(to_date(cutoff), pmod(11 - weekday(cutoff), 14))",
     )
-    price = f"if(option_type = 'call', 1, -1) * {finite('alert_price')}"
+    is_kept = f"r -> r.level > {outwards} * {finite('alert_price')} AND r.since <= to_date(cutoff)"
     kept = derive(
         asked.join(ladders, chain, "left"),
-        digits=f"coalesce(filter(ladder, r -> r.outwards > {price} AND r.listed <= to_date(cutoff)).digits, array())",
+        digits=f"coalesce(filter(ladder, {is_kept}).digits, array())",
         far=contract_stem("symbol", "expiry_2wk", "option_type"),
         near=contract_stem("symbol", "expiry_1wk", "option_type"),
     )

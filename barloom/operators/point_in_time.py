@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import clock
 from barloom.functions.clock import SLOTS_PER_DAY
-from barloom.functions.frames import by_series, derive, listed
+from barloom.functions.frames import SO_FAR, derive, distribute, explode, inline, listed, select, struct
 from barloom.operators.calendar import Calendar, within_dates
 from barloom.operators.indicators import DAILY, HALF_HOURLY, HOURLY
 from barloom.operators.labels import HOURLY_PATHS, PATH_DAYS, PATH_WEEKDAYS
 
 _GRAINS = (HALF_HOURLY, HOURLY, DAILY)
 _LAST_BAR = {"bar_ts": "ts", "alert_price": "c", "vw": "vw", "n": "n", "day": "day(date)", "month": "month(date)"}
-_SO_FAR = {"o": "first(o)", "h": "max(h)", "l": "min(l)", "v": "sum(v)"}
-FORMING_BARS = tuple(f"{grain}_{value}" for grain in ("hour", "day") for value in _SO_FAR)
+_FORMING = {"o": "first(o)", "h": "max(h)", "l": "min(l)", "v": "sum(v)"}
+FORMING_BARS = tuple(f"{grain}_{value}" for grain in ("hour", "day") for value in _FORMING)
 
 
 @dataclass(frozen=True)
@@ -57,19 +57,16 @@ def features_at_cutoffs(session: DataFrame, calendar: Calendar, history: History
     bar may be old, so a halted symbol keeps its rows until its history thins out.
     """
     states = CutoffStates(calendar, history, names).of(session)
-    return states.selectExpr("symbol", "cutoff", *[f"{feature_sql(name)} AS {name}" for name in names])
+    return select(states, "symbol", "cutoff", **{name: feature_sql(name) for name in names})
 
 
 def features_at_bar_close(session: DataFrame, calendar: Calendar, history: History, names: Sequence[str]) -> DataFrame:
     """Like ``features_at_cutoffs``, but one row per bar that closes within the calendar, cut off at that close."""
-    bar_length = timedelta(minutes=clock.SLOT_MINUTES)
-    slots = replace(calendar, start=calendar.start - bar_length)
-    closes = CutoffStates(slots, history, ["bar_ts", *names], until_next_bar=False).of(session).selectExpr(
-        "symbol",
-        f"bar.bar_ts + INTERVAL {clock.SLOT_MINUTES} MINUTES AS cutoff",
-        *[f"{feature_sql(name)} AS {name}" for name in names],
-    )
-    day_end = clock.slot_cutoff(f"(unix_date(to_date(cutoff)) * {SLOTS_PER_DAY} + {SLOTS_PER_DAY - 1})")
+    slots = replace(calendar, start=calendar.start - timedelta(minutes=clock.SLOT_MINUTES))
+    states = CutoffStates(slots, history, ["bar_ts", *names], until_next_bar=False).of(session)
+    close = f"bar.bar_ts + INTERVAL {clock.SLOT_MINUTES} MINUTES"
+    closes = select(states, "symbol", cutoff=close, **{name: feature_sql(name) for name in names})
+    day_end = clock.slot_cutoff(f"((unix_date(to_date(cutoff)) + 1) * {SLOTS_PER_DAY} - 1)")
     start, end = clock.literal(calendar.start), clock.literal(calendar.end)
     return closes.where(f"cutoff >= {start} AND cutoff <= least({end}, {day_end})")
 
@@ -118,7 +115,7 @@ class CutoffStates:
         return f"PARTITION BY {listed([*self._keys, *within])} ORDER BY {order}"
 
     def _so_far(self, order: str, *within: str) -> str:
-        return f"OVER ({self._series(order, *within)} ROWS UNBOUNDED PRECEDING)"
+        return f"OVER ({self._series(order, *within)} {SO_FAR})"
 
     def _blocks(self, session: DataFrame) -> DataFrame:
         """Send each bar to the blocks whose cutoffs need it."""
@@ -131,8 +128,8 @@ class CutoffStates:
             day = f"datediff(date, {clock.literal(self.calendar.first)})"
             earliest = f"greatest({day} - {PATH_DAYS if self.paths else 0}, 0) div {self.history.block_days}"
             latest = f"least({day} + {self.history.days}, {self._last_day}) div {self.history.block_days}"
-            bars = bars.selectExpr("*", f"explode(sequence({earliest}, {latest})) AS block")
-        return by_series(bars, *self._keys)
+            bars = explode(bars, "block", f"sequence({earliest}, {latest})")
+        return distribute(bars, *self._keys)
 
     def _served_slots(self) -> dict[str, str]:
         """The first and last slot at which a bar is the latest one, given the next bar's clock."""
@@ -150,6 +147,7 @@ class CutoffStates:
         return {"from_slot": f"greatest({listed(earliest)})", "to_slot": f"least({listed(latest)})"}
 
     def _half_hours(self, bars: DataFrame) -> DataFrame:
+        """Give each bar its own state, its hour and day so far, and the slots that it serves."""
         series = self._series("date, hour, t")
         following = {f"next_{part}": f"lead({part}) OVER ({series})" for part in ("date", "hour", "minute")}
         frames = {"hour": self._so_far("t", "date", "hour"), "day": self._so_far("hour, t", "date")}
@@ -158,7 +156,7 @@ class CutoffStates:
             ends_day="NOT next_date <=> date",
             ends_hour="NOT (next_date <=> date AND next_hour = hour)",
             **self._served_slots(),
-            **{f"{grain}_{name}": f"{sql} {over}" for grain, over in frames.items() for name, sql in _SO_FAR.items()},
+            **{f"{grain}_{name}": f"{sql} {over}" for grain, over in frames.items() for name, sql in _FORMING.items()},
             bars_before=f"first(bar_rows) {frames['day']} - 1",
         )
 
@@ -166,56 +164,57 @@ class CutoffStates:
         """Keep each hour's last bar, which holds the finished hour, with the ``bars`` that serve a slot inside it."""
         fields = [name for name in self.names if name in _LAST_BAR or name in FORMING_BARS]
         fields += [name for formulas in _GRAINS for name in formulas.forming_inputs(self.names)]
-        values = listed(f"{_LAST_BAR.get(name, name)} AS {name}" for name in dict.fromkeys(fields or ["c"]))
-        bar = f"struct(from_slot, to_slot, bar_rows, bar_state, struct({values}) AS bar)"
-        hours = bars.selectExpr(
-            *self._keys, "date", "hour", "ends_hour", "ends_day", "bars_before", "c", *FORMING_BARS,
-            f"collect_list(if(from_slot <= to_slot, {bar}, NULL)) {self._so_far('t', 'date', 'hour')} AS bars",
-        )
-        return HOURLY.with_state(hours.where("ends_hour"), self.names, self._series("date, hour"))
+        values = struct(**{name: _LAST_BAR.get(name, name) for name in ["c", *fields]})
+        bar = struct("from_slot", "to_slot", "bar_rows", "bar_state", bar=values)
+        serving = f"collect_list(if(from_slot <= to_slot, {bar}, NULL)) {self._so_far('t', 'date', 'hour')}"
+        kept = [*self._keys, "date", "hour", "ends_hour", "ends_day", "bars_before", "c", *FORMING_BARS]
+        hours = select(bars, *kept, bars=serving).where("ends_hour")
+        return HOURLY.with_state(hours, self.names, self._series("date, hour"))
 
     def _finished_days(self, hours: DataFrame) -> DataFrame:
         """Keep each date's last hour, which holds the finished day, with the ``hours`` that serve a slot inside it."""
         so_far = self._so_far("hour", "date")
-        step = HOURLY_PATHS.step("date", "hour * 60", "hour_o AS o, hour_h AS h, hour_l AS l, c")
-        days = hours.selectExpr(
-            *self._keys, "date", "ends_day", "bars_before", *DAILY.inputs,
-            f"first(hour_rows) {so_far} - 1 AS hours_before",
-            f"min(array_min(bars.from_slot)) {so_far} AS from_slot",
-            f"max(array_max(bars.to_slot)) {so_far} AS to_slot",
-            f"collect_list(if(size(bars) > 0, struct(bars, hour_rows, hour_state), NULL)) {so_far} AS hours",
-            *([f"collect_list({step}) {so_far} AS steps"] if self.paths else []),
-        )
-        return DAILY.with_state(days.where("ends_day"), self.names, self._series("date"))
+        parts = {
+            "hours": f"collect_list(if(size(bars) > 0, struct(bars, hour_rows, hour_state), NULL)) {so_far}",
+            "hours_before": f"first(hour_rows) {so_far} - 1",
+            "from_slot": f"min(array_min(bars.from_slot)) {so_far}",
+            "to_slot": f"max(array_max(bars.to_slot)) {so_far}",
+        }
+        if self.paths:
+            step = HOURLY_PATHS.step("date", "hour * 60", o="hour_o", h="hour_h", l="hour_l", c="c")
+            parts["steps"] = f"collect_list({step}) {so_far}"
+        days = select(hours, *self._keys, "date", "ends_day", "bars_before", *DAILY.inputs, **parts).where("ends_day")
+        return DAILY.with_state(days, self.names, self._series("date"))
 
     def _per_cutoff_date(self, days: DataFrame) -> DataFrame:
         """Repeat a day for each trading date whose cutoffs it serves, with the rows ``skipped`` before that history."""
         series = self._series("date")
-        before = "struct(unix_date(date) AS day, bars_before AS bars, hours_before AS hours, day_rows - 1 AS days)"
-        # A served date is no later than the next day with bars, so its path ends at most five rows on.
-        later = f"collect_list(steps) OVER ({series} ROWS BETWEEN CURRENT ROW AND {PATH_WEEKDAYS + 1} FOLLOWING)"
-        days = days.selectExpr(
-            "symbol", "from_slot", "to_slot", "hours", "day_rows", "day_state",
-            f"collect_list({before}) OVER ({series} RANGE {self.history.days} PRECEDING) AS recent",
-            *([f"{later} AS later"] if self.paths else []),
-        )
-        served = f"sequence({clock.slot_day('from_slot')}, {clock.slot_day('to_slot')})"
-        dates = days.selectExpr("* EXCEPT (from_slot, to_slot)", f"explode({served}) AS cutoff_day")
-        dates = dates.where(self.calendar.is_trading_day("date_from_unix_date(cutoff_day)"))
+        before = struct(day="unix_date(date)", bars="bars_before", hours="hours_before", days="day_rows - 1")
+        context = {
+            "recent": f"collect_list({before}) OVER ({series} RANGE {self.history.days} PRECEDING)",
+            "served": f"sequence({clock.slot_day('from_slot')}, {clock.slot_day('to_slot')})",
+        }
         if self.paths:
-            dates = HOURLY_PATHS.with_path(dates, "flatten(later)", clock.weekday_number("date_from_unix_date(cutoff_day)"))
+            # A served date is no later than the next day with bars, so its path ends at most five rows on.
+            frame = f"ROWS BETWEEN CURRENT ROW AND {PATH_WEEKDAYS + 1} FOLLOWING"
+            context["later"] = f"collect_list(steps) OVER ({series} {frame})"
+        cutoff_date = "date_from_unix_date(cutoff_day)"
+        dates = explode(select(days, "symbol", "hours", "day_rows", "day_state", **context), "cutoff_day", "served")
+        dates = dates.where(self.calendar.is_trading_day(cutoff_date))
+        if self.paths:
+            dates = HOURLY_PATHS.with_path(dates, "flatten(later)", clock.weekday_number(cutoff_date))
         return derive(dates, skipped=f"filter(recent, d -> d.day >= cutoff_day - {self.history.days})[0]")
 
-    def _unroll(self, rows: DataFrame) -> DataFrame:
+    def _unroll(self, dates: DataFrame) -> DataFrame:
         """Open days into hours, bars and slots, trimming each state to the history on the way."""
-        for formulas, parts in ((DAILY, "hours"), (HOURLY, "bars"), (HALF_HOURLY, None)):
-            rows = derive(rows, **{formulas.rows: f"{formulas.rows} - skipped.{formulas.grain}s"})
-            rows = derive(rows, **{formulas.state: formulas.trimmed_state(self.names)})
-            if parts:
-                rows = rows.selectExpr("*", f"inline({parts})")
+        hours = inline(self._trim(dates, DAILY, "skipped.days"), "hours")
+        bars = inline(self._trim(hours, HOURLY, "skipped.hours"), "bars")
+        bars = self._trim(bars, HALF_HOURLY, "skipped.bars")
         first = f"greatest(from_slot, cutoff_day * {SLOTS_PER_DAY})"
-        last = f"least(to_slot, cutoff_day * {SLOTS_PER_DAY} + {SLOTS_PER_DAY - 1})"
-        slots = rows.where(f"{first} <= {last} AND bar_rows >= {self.history.min_bars}").selectExpr(
-            "*", f"explode(sequence({first}, {last})) AS slot"
-        )
-        return derive(slots, cutoff=clock.slot_cutoff("slot"))
+        last = f"least(to_slot, (cutoff_day + 1) * {SLOTS_PER_DAY} - 1)"
+        serving = bars.where(f"{first} <= {last} AND bar_rows >= {self.history.min_bars}")
+        return derive(explode(serving, "slot", f"sequence({first}, {last})"), cutoff=clock.slot_cutoff("slot"))
+
+    def _trim(self, rows: DataFrame, formulas: Formulas, skipped: str) -> DataFrame:
+        counted = derive(rows, **{formulas.rows: f"{formulas.rows} - {skipped}"})
+        return derive(counted, **{formulas.state: formulas.trimmed_state(self.names)})

@@ -6,20 +6,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import aggregate, derive, listed
+from barloom.functions.frames import aggregate, array, derive, explode, inline, select, struct
 from barloom.functions.numeric import double
 from barloom.functions.ranking import describe
 from barloom.operators.features import CD_VOL, CUTOFF_COLUMNS
 
 PERCENTILES = (10, 30, 40, 50, 60, 70, 90)
 ALERT_MEASURES = {"volume_14_56MA_diff": "volume_14_56MA_diff", "cd_vol": CD_VOL}
-PROFILED = {**ALERT_MEASURES, **{name: name for name in ("volume_cycle_z_scores", "return_vol_8H", "range_volatility")}}
+PROFILED = ALERT_MEASURES | {name: name for name in ("volume_cycle_z_scores", "return_vol_8H", "range_volatility")}
 
 
-def _values(rows: DataFrame, features: Mapping[str, str], *kept: str) -> DataFrame:
+def _values(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """One row per non-null ``value`` of each ``feature``."""
-    pairs = listed(f"struct('{name}' AS feature, {sql} AS value)" for name, sql in features.items())
-    return rows.selectExpr(*kept, f"inline(array({pairs}))").where("value IS NOT NULL")
+    pairs = array(struct(feature=repr(name), value=sql) for name, sql in features.items())
+    return inline(rows, pairs).where("value IS NOT NULL")
 
 
 def feature_profile(
@@ -29,43 +29,43 @@ def feature_profile(
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
     """Exact distributions of features: overall, and by hour, weekday, year and ticker list."""
-    groups = {"all": "'all'", **{name: CUTOFF_COLUMNS[name] for name in ("hour", "day_of_week", "year")}}
-    by_time = listed(f"struct('{name}' AS dimension, string({sql}) AS group_value)" for name, sql in groups.items())
-    by_list = "transform(coalesce(lists, array()), name -> struct('universe' AS dimension, name AS group_value))"
+    periods = {"all": "'all'"} | {name: CUTOFF_COLUMNS[name] for name in ("hour", "day_of_week", "year")}
+    by_time = array(struct(dimension=repr(name), group_value=f"string({sql})") for name, sql in periods.items())
+    by_list = f"transform(coalesce(lists, array()), name -> {struct(dimension=repr('universe'), group_value='name')})"
     rows = snapshots.join(aggregate(universes, ["symbol"], lists="collect_set(universe)"), "symbol", "left")
-    values = _values(derive(rows, groups=f"concat(array({by_time}), {by_list})"), features, "groups")
-    return describe(values.selectExpr("feature", "inline(groups)", "value"), ["feature", "dimension", "group_value"], percentiles)
+    values = _values(derive(rows, groups=f"concat({by_time}, {by_list})"), features)
+    return describe(inline(values, "groups"), ["feature", "dimension", "group_value"], percentiles)
 
 
-def threshold_percentiles(rows: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000) -> DataFrame:
+def threshold_percentiles(
+    rows: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+) -> DataFrame:
     """Estimated percentiles of the ``ALERT_MEASURES``, by hour and overall, within ``1 / accuracy`` in rank.
 
     Mergeable sketches do the work, so nothing is sorted or shuffled whole.
     """
-    values = _values(rows, ALERT_MEASURES, "cutoff").selectExpr("*", "explode(array('all', string(hour(cutoff)))) AS hour_group")
-    shares = listed(double(percent / 100) for percent in percentiles)
-    groups = aggregate(
-        values, ["feature", "hour_group"], n="count(*)", estimates=f"percentile_approx(value, array({shares}), {accuracy})"
-    )
-    return groups.selectExpr("*", "posexplode(estimates) AS (k, estimate)").selectExpr(
-        "feature", "hour_group", f"array({listed(percentiles)})[k] AS percentile", "n", "estimate"
-    )
+    values = explode(_values(rows, ALERT_MEASURES), "hour_group", "array('all', string(hour(cutoff)))")
+    shares = array(double(percent / 100) for percent in percentiles)
+    sketch = f"percentile_approx(value, {shares}, {accuracy})"
+    groups = aggregate(values, ["feature", "hour_group"], n="count(*)", estimates=sketch)
+    estimates = array(struct(percentile=percent, estimate=f"estimates[{k}]") for k, percent in enumerate(percentiles))
+    return inline(groups, estimates).select("feature", "hour_group", "percentile", "n", "estimate")
 
 
 def coverage(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per month and column: how many rows there are, and in how many the column is filled."""
-    counts = listed(f"struct('{name}' AS column_name, count(*) AS row_count, count({name}) AS non_null)" for name in columns)
+    counts = array(struct(column_name=repr(name), row_count="count(*)", non_null=f"count({name})") for name in columns)
     dated = derive(snapshots, year="year(cutoff)", month="month(cutoff)")
-    return aggregate(dated, ["year", "month"], counts=f"array({counts})").selectExpr("year", "month", "inline(counts)")
+    return inline(aggregate(dated, ["year", "month"], counts=counts), "counts").drop("counts")
 
 
-def universe_diff(universes: DataFrame, buckets: int = 64) -> DataFrame:
+def universe_diff(universes: DataFrame) -> DataFrame:
     """For every two ticker lists, the symbols that ``universe`` has and ``missing_from`` lacks.
 
     Lists are never compared pair by pair. Each symbol is reduced to the set of lists that have it, and the lists that
-    lack it are the rest. The list names reach the symbols through an equi-join on a hash bucket.
+    lack it are the remaining names, so no row is made that is not a result.
     """
-    symbols = derive(aggregate(universes, ["symbol"], lists="collect_set(universe)"), bucket=f"pmod(hash(symbol), {buckets})")
-    names = aggregate(universes, [], names="collect_set(universe)").selectExpr("*", f"explode(sequence(0, {buckets - 1})) AS bucket")
-    lacking = symbols.join(names, "bucket").selectExpr("*", "explode(array_except(names, lists)) AS missing_from")
-    return lacking.selectExpr("explode(lists) AS universe", "missing_from", "symbol")
+    names = aggregate(universes, [], names="collect_set(universe)").scalar()
+    symbols = aggregate(universes, ["symbol"], lists="collect_set(universe)").withColumn("names", names)
+    lacking = explode(symbols, "missing_from", "array_except(names, lists)")
+    return select(explode(lacking, "universe", "lists"), "universe", "missing_from", "symbol")

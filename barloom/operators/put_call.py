@@ -5,12 +5,10 @@ Contracts are summed inside each task first, so even the busiest underlying reac
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive, listed
+from barloom.functions.frames import SO_FAR, aggregate, derive, distribute, select, struct
 from barloom.functions.numeric import gap, ratio
 from barloom.functions.rolling import Formulas
 from barloom.operators.options import active
@@ -43,7 +41,6 @@ POOLS = {"hour_pcr": 1, "day_pcr": 6, "ten_day_pcr": 60}
 
 _BY_HOUR = "PARTITION BY underlying ORDER BY date, hour"
 _BY_DATE = "PARTITION BY underlying ORDER BY date"
-_IN_DAY = "OVER (PARTITION BY underlying, date ORDER BY hour)"
 
 
 def side_volumes(snapshots: DataFrame) -> DataFrame:
@@ -52,27 +49,37 @@ def side_volumes(snapshots: DataFrame) -> DataFrame:
     return aggregate(snapshots, KEY, **sides)
 
 
+def _totals(grain: str, calls: str, puts: str) -> dict[str, str]:
+    return {f"total_volume_{grain}": f"{calls} + {puts}", f"PCR_{grain}": ratio(puts, calls)}
+
+
 def chain_ratios(contracts: DataFrame) -> DataFrame:
     """The hourly ratio from standing chain captures, over contracts that have traded and outlive the day."""
     volumes = side_volumes(contracts.where("volume > 0 AND expiration_date > date"))
-    return derive(volumes, total_volume_H="call_volume + put_volume", PCR_H=ratio("put_volume", "call_volume"))
+    return derive(volumes, **_totals("H", "call_volume", "put_volume"))
 
 
-def ratios(snapshots: DataFrame, daily: Literal["summed", "last"] = "summed") -> DataFrame:
+def ratios(snapshots: DataFrame, count_trades_once: bool = False) -> DataFrame:
     """Hourly (``_H``) and day-so-far (``_D``) volumes and put/call ratios of each underlying's active contracts.
 
-    Snapshots are cumulative, so the default ``summed`` day counts early trades up to six times, as the deployed
-    features do. ``last`` counts each trade once.
+    By default a day sums its snapshots. They are cumulative, so early trades count up to six times, as they do in the
+    deployed features. With ``count_trades_once`` a day is its latest snapshot.
     """
-    so_far = {"summed": "sum({})", "last": "last({}, true)"}[daily]
+    combine = "last({}, true)" if count_trades_once else "sum({})"
+    so_far = f"{combine} OVER (PARTITION BY underlying, date ORDER BY hour)"
     volumes = side_volumes(active(snapshots))
-    columns = {}
-    for grain, volume in (("H", "{}"), ("D", f"{so_far} {_IN_DAY}")):
-        volumes = derive(volumes, **{f"{side}_volume_{grain}": volume.format(f"{side}_volume") for side in ("call", "put")})
-        calls, puts = f"call_volume_{grain}", f"put_volume_{grain}"
-        columns |= {calls: calls, puts: puts, f"total_volume_{grain}": f"{calls} + {puts}", f"PCR_{grain}": ratio(puts, calls)}
-    columns["PCR_HD_diff"] = f"{columns['PCR_H']} - {columns['PCR_D']}"
-    return volumes.selectExpr(*KEY, *[f"{sql} AS {name}" for name, sql in columns.items()])
+    volumes = derive(volumes, calls=so_far.format("call_volume"), puts=so_far.format("put_volume"))
+    levels = select(
+        volumes,
+        *KEY,
+        call_volume_H="call_volume",
+        put_volume_H="put_volume",
+        **_totals("H", "call_volume", "put_volume"),
+        call_volume_D="calls",
+        put_volume_D="puts",
+        **_totals("D", "calls", "puts"),
+    )
+    return derive(levels, PCR_HD_diff="PCR_H - PCR_D")
 
 
 def _define_trend(series: Formulas, column: str, long_lag: int, mean_rows: int, deviation: str) -> None:
@@ -90,16 +97,16 @@ _DAYS = Formulas("day", ["PCR_D", "PCR_D_filled"])
 _define_trend(_DAYS, "PCR_D", long_lag=5, mean_rows=10, deviation="PCR_D_change_10std")
 
 
-def _with_history(rows: DataFrame, formulas: Formulas, series: str, lookback_days: int) -> DataFrame:
-    """Fill gaps forward, and let each row's history open at the first value that lies within the lookback."""
-    columns = formulas.inputs[::2]
-    filled = derive(
-        rows,
-        row=f"row_number() OVER ({series})",
-        **{f"{name}_filled": f"last({name}, true) OVER ({series} ROWS UNBOUNDED PRECEDING)" for name in columns},
-    )
-    first_row = f"min(if({columns[0]} IS NULL, NULL, row)) OVER ({_BY_DATE} RANGE {lookback_days} PRECEDING)"
-    return derive(filled, **{formulas.rows: f"coalesce(row - {first_row} + 1, 0)"})
+def _filled(rows: DataFrame, series: str, *columns: str) -> DataFrame:
+    """Number a series in ``row``, and fill the gaps of ``columns`` forward."""
+    filled = {f"{name}_filled": f"last({name}, true) OVER ({series} {SO_FAR})" for name in columns}
+    return derive(rows, row=f"row_number() OVER ({series})", **filled)
+
+
+def _history_rows(column: str, lookback_days: int) -> str:
+    """A row's history opens at the first value within its lookback, so that no gap is filled from outside."""
+    first_row = f"min(if({column} IS NULL, NULL, row)) OVER ({_BY_DATE} RANGE {lookback_days} PRECEDING)"
+    return f"coalesce(row - {first_row} + 1, 0)"
 
 
 def features(hourly_ratios: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -108,16 +115,15 @@ def features(hourly_ratios: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Da
     The daily series has each earlier date's last row, and ends with the row itself.
     """
     hourly = (*HOURLY_RATIO, *HOURLY_VOLUME)
-    hours = _HOURS.over_series(_with_history(hourly_ratios, _HOURS, _BY_HOUR, lookback_days), hourly, _BY_HOUR)
-    days = aggregate(
-        hours,
-        ["underlying", "date"],
-        PCR_D="max_by(PCR_D, hour)",
-        hours=f"collect_list(struct(hour, {listed(LEVELS)}, {listed(hourly)}))",
-    )
-    days = derive(_with_history(days, _DAYS, _BY_DATE, lookback_days), previous=f"lag(PCR_D_filled) OVER ({_BY_DATE})")
-    days = derive(_DAYS.with_state(days, DAILY_RATIO, _BY_DATE), day_state=_DAYS.trimmed_state(DAILY_RATIO))
-    rows = days.selectExpr("underlying", "date", "previous", "day_state", "inline(hours)")
+    hours = _filled(hourly_ratios, _BY_HOUR, "PCR_H", "total_volume_H")
+    hours = _HOURS.over_series(derive(hours, hour_rows=_history_rows("PCR_H", lookback_days)), hourly, _BY_HOUR)
+
+    parts = f"collect_list({struct('hour', *LEVELS, *hourly)})"
+    days = aggregate(hours, ["underlying", "date"], PCR_D="max_by(PCR_D, hour)", hours=parts)
+    days = derive(_filled(days, _BY_DATE, "PCR_D"), day_rows=_history_rows("PCR_D", lookback_days))
+    days = _DAYS.with_state(days, DAILY_RATIO, _BY_DATE, previous=f"lag(PCR_D_filled) OVER ({_BY_DATE})")
+
+    rows = select(days, "underlying", "date", "previous", "inline(hours)", day_state=_DAYS.trimmed_state(DAILY_RATIO))
     rows = derive(rows, PCR_D_filled="coalesce(PCR_D, previous)")
     return derive(rows, **{name: _DAYS.forming(name) for name in DAILY_RATIO}).selectExpr(*KEY, *FEATURES)
 
@@ -127,22 +133,25 @@ def pooled(snapshots: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFram
 
     All contracts count, a missing side counts 0, and a pool is as short as the lookback makes it.
     """
-    volumes = side_volumes(snapshots).selectExpr(
-        *KEY, "struct(date, coalesce(call_volume, 0D) AS calls, coalesce(put_volume, 0D) AS puts) AS snapshot"
+    earlier_days = f"OVER ({_BY_DATE} RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"
+    today = "OVER (PARTITION BY underlying, date ORDER BY hour)"
+    volumes = select(side_volumes(snapshots), *KEY, calls="coalesce(call_volume, 0D)", puts="coalesce(put_volume, 0D)")
+    volumes = derive(
+        distribute(volumes, "underlying"),
+        lookback_calls=f"coalesce(sum(calls) {earlier_days}, 0D) + sum(calls) {today}",
+        lookback_puts=f"coalesce(sum(puts) {earlier_days}, 0D) + sum(puts) {today}",
     )
-    recent = f"collect_list(snapshot) OVER ({_BY_HOUR} ROWS {max(POOLS.values()) - 1} PRECEDING)"
-    rows = derive(derive(volumes, recent=recent), recent=f"reverse(filter(recent, s -> s.date >= date - {lookback_days}))")
 
-    def total(side: str, count: int) -> str:
-        return f"aggregate(slice(recent, 1, {count}).{side}, 0D, (total, x) -> total + x)"
+    def pool(side: str, count: int) -> str:
+        reaches_too_far = f"lag(date, {count - 1}) OVER ({_BY_HOUR}) < date - {lookback_days}"
+        return f"if({reaches_too_far}, lookback_{side}, sum({side}) OVER ({_BY_HOUR} ROWS {count - 1} PRECEDING))"
 
-    pools = derive(rows, **{name: ratio(total("puts", count), total("calls", count)) for name, count in POOLS.items()})
-    return pools.selectExpr(
-        *KEY,
-        *POOLS,
-        f"100 * {gap('hour_pcr', 'day_pcr')} AS hour_pcr_dff1D",
-        f"100 * {gap('hour_pcr', 'ten_day_pcr')} AS hour_pcr_dff10D",
-        f"100 * {gap('day_pcr', 'ten_day_pcr')} AS day_pcr_dff10D",
+    pools = {name: ratio(pool("puts", count), pool("calls", count)) for name, count in POOLS.items()}
+    return derive(
+        select(volumes, *KEY, **pools),
+        hour_pcr_dff1D=f"100 * {gap('hour_pcr', 'day_pcr')}",
+        hour_pcr_dff10D=f"100 * {gap('hour_pcr', 'ten_day_pcr')}",
+        day_pcr_dff10D=f"100 * {gap('day_pcr', 'ten_day_pcr')}",
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive
+from barloom.functions.frames import aggregate, derive, select, struct
 from barloom.functions.numeric import gap, growth, price_range
 from barloom.functions.rolling import Formulas
 from barloom.operators import indicators
@@ -98,27 +98,25 @@ def with_dispersion(alerts: DataFrame, daily: DataFrame, lookback_days: int = DI
     The alert's whole day counts. The statistics are computed once per symbol and date, however many alerts share it.
     """
     alerts = alerts.drop(*DISPERSIONS, *RANGE_MEANS)
-    lags = sorted({lag for lag, _ in DISPERSIONS.values()})
-    returns = [f"{growth('c', f'lag(c, {lag}) OVER ({_BY_DATE})')} AS return{lag}" for lag in lags]
-    days = daily.selectExpr("symbol", "date", f"struct({price_range('h', 'l', 'c')} AS span, {', '.join(returns)}) AS day")
-    asked = alerts.selectExpr("symbol", "to_date(cutoff) AS date").distinct()
-    series = derive(
-        days.unionByName(asked, allowMissingColumns=True),
-        series=f"collect_list(day) OVER ({_BY_DATE} RANGE {lookback_days} PRECEDING)",
-    ).where("day IS NULL")
-    longest = max(rows for _, rows in DISPERSIONS.values())
-    aged = series.selectExpr(
-        "symbol", "date", "size(series) AS length", f"posexplode(slice(reverse(series), 1, {longest})) AS (age, day)"
-    )
-    statistics = aggregate(
-        aged,
-        ["symbol", "date"],
-        **{
-            name: f"stddev_pop(day.return{lag}) FILTER (WHERE age < {rows} AND age + {lag} < length)"
-            for name, (lag, rows) in DISPERSIONS.items()
-        },
-        **{name: f"avg(day.span) FILTER (WHERE age < {rows} AND length >= {rows})" for name, rows in RANGE_MEANS.items()},
-    )
     keyed = derive(alerts, _date="to_date(cutoff)")
+    statistics = _dispersion(daily, keyed.selectExpr("symbol", "_date AS date").distinct(), lookback_days)
     joined = keyed.join(statistics.withColumnRenamed("date", "_date"), ["symbol", "_date"], "left")
-    return joined.select(*alerts.columns, *DISPERSIONS, *RANGE_MEANS)
+    return joined.selectExpr(*alerts.columns, *DISPERSIONS, *RANGE_MEANS)
+
+
+def _dispersion(daily: DataFrame, asked: DataFrame, lookback_days: int) -> DataFrame:
+    """The statistics for each ``asked`` symbol and date, which need not have a bar of its own."""
+    returns = {f"return{lag}": growth("c", f"lag(c, {lag}) OVER ({_BY_DATE})") for lag, _ in DISPERSIONS.values()}
+    days = select(daily, "symbol", "date", day=struct(span=price_range("h", "l", "c"), **returns))
+    lookback = f"collect_list(day) OVER ({_BY_DATE} RANGE {lookback_days} PRECEDING)"
+    series = derive(days.unionByName(asked, allowMissingColumns=True), series=lookback).where("day IS NULL")
+
+    longest = max(rows for _, rows in DISPERSIONS.values())
+    newest_first = f"posexplode(slice(reverse(series), 1, {longest})) AS (age, day)"
+    measures = {}
+    for name, (lag, rows) in DISPERSIONS.items():
+        measures[name] = f"stddev_pop(day.return{lag}) FILTER (WHERE age < {rows} AND age + {lag} < length)"
+    for name, rows in RANGE_MEANS.items():
+        measures[name] = f"avg(day.span) FILTER (WHERE age < {rows} AND length >= {rows})"
+    aged = select(series, "symbol", "date", newest_first, length="size(series)")
+    return aggregate(aged, ["symbol", "date"], **measures)

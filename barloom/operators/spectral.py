@@ -1,6 +1,7 @@
 """Frequency views of half-hour volume and range: low-pass trend, wavelet bands and empirical modes.
 
-Spark cleans, partitions and does the statistics; only the transform itself runs in NumPy, on one symbol's column.
+These transforms are defined on a whole series and have no SQL form. Spark cleans and partitions the bars, and NumPy
+gets one column of one symbol at a time, about 3,300 values per year of history.
 """
 
 from __future__ import annotations
@@ -10,68 +11,69 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import by_series, derive, listed
+from barloom.functions.frames import ALL_ROWS, array, derive, distribute, listed, select, struct
 from barloom.functions.numeric import double, price_range, ratio
-from barloom.functions.signals import daubechies_filter, empirical_modes, lowpass, per_series, wavelet_bands
+from barloom.functions.signals import daubechies, empirical_modes, lowpass, per_series, rolling_stddev, wavelet_split
 
 MEASURES = {"v": "v", "range_volatility": price_range("h", "l", "c")}
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
-def _rolling_stddev(column: str, rows: int, series: str) -> str:
-    return f"if(row_number() OVER ({series}) >= {rows}, stddev_samp({column}) OVER ({series} ROWS {rows - 1} PRECEDING), NULL)"
+_SERIES = "PARTITION BY symbol ORDER BY ts"
+_WHOLE = f"OVER ({_SERIES} {ALL_ROWS})"
 
 
 def lowpass_trend(session: DataFrame, shortest_cycle: int = 10) -> DataFrame:
     """Volume without its straight-line trend (``detrended``), and that without its fast cycles (``smoothed``)."""
-    series = "PARTITION BY symbol ORDER BY ts"
-    rows = derive(by_series(session.select("symbol", "ts", "v"), "symbol"), row=f"row_number() OVER ({series})")
-    whole = f"OVER ({series} {_WHOLE})"
-    line = f"avg(v) {whole} + coalesce(regr_slope(v, row) {whole}, 0D) * (row - avg(row) {whole})"
-    detrended = rows.selectExpr("symbol", "ts", "v", f"v - ({line}) AS detrended")
-    return per_series(detrended, ["symbol"], "detrended", lambda x: {"smoothed": lowpass(x, shortest_cycle)}, "smoothed double")
+    rows = derive(distribute(session, "symbol"), row=f"row_number() OVER ({_SERIES})")
+    line = f"avg(v) {_WHOLE} + coalesce(regr_slope(v, row) {_WHOLE}, 0D) * (row - avg(row) {_WHOLE})"
+    detrended = select(rows, "symbol", "ts", "v", detrended=f"v - ({line})")
+    return per_series(detrended, "detrended", lambda x: {"smoothed": lowpass(x, shortest_cycle)}, "smoothed double")
 
 
-def band_names(levels: int = 4) -> list[str]:
-    """The wavelet bands, from the smoothest to the finest."""
+def _band_names(levels: int) -> list[str]:
     return ["smooth", *(f"detail_{level}" for level in range(1, levels + 1))]
 
 
-def wavelets(session: DataFrame, levels: int = 4, moments: int = 8) -> DataFrame:
-    """Split each ``measure``'s value ``x`` into Daubechies wavelet bands that sum to it.
+def _measures(session: DataFrame) -> DataFrame:
+    """One row per bar and ``measure``, with its value ``x``."""
+    measures = array(struct(measure=repr(name), x=sql) for name, sql in MEASURES.items())
+    return distribute(session, "symbol").selectExpr("symbol", "ts", f"inline({measures})")
 
-    Each band comes with ``<band>_energy``, the sum of squares of its coefficients over the whole series.
-    """
-    bands, scaling = band_names(levels), daubechies_filter(moments)
-    columns = [*bands, *(f"{band}_energy" for band in bands)]
+
+def wavelet_bands(session: DataFrame, levels: int = 4, moments: int = 8) -> DataFrame:
+    """Split each of the ``MEASURES`` into Daubechies bands that sum to it: ``smooth``, then details, coarsest first."""
+    names, scaling = _band_names(levels), daubechies(moments)
 
     def split(x: np.ndarray) -> dict[str, np.ndarray]:
-        values, energies = wavelet_bands(x, scaling, levels)
-        return dict(zip(columns, [*values, *(np.full(len(x), energy) for energy in energies)]))
-
-    measures = listed(f"struct('{name}' AS measure, {sql} AS x)" for name, sql in MEASURES.items())
-    series = by_series(session, "symbol").selectExpr("symbol", "ts", f"inline(array({measures}))")
-    return per_series(series, ["symbol", "measure"], "x", split, listed(f"{name} double" for name in columns))
-
-
-def wavelet_features(split: DataFrame, levels: int = 4, rows: int = 20) -> DataFrame:
-    """Trend, volatility, anomaly score and energy share of each band of ``wavelets``, and ratios between detail bands."""
-    bands, series = band_names(levels), "PARTITION BY symbol, measure ORDER BY ts"
-    whole = f"OVER ({series} {_WHOLE})"
-    columns = {}
-    for band in bands:
-        columns |= {
-            f"{band}_trend": f"{band} - lag({band}) OVER ({series})",
-            f"{band}_volatility": _rolling_stddev(band, rows, series),
-            f"{band}_anomaly": ratio(f"{band} - avg({band}) {whole}", f"stddev_pop({band}) {whole}"),
-            f"{band}_relative_strength": ratio(f"{band}_energy", " + ".join(f"{name}_energy" for name in bands)),
-        }
+        return dict(zip(names, wavelet_split(x, scaling, levels)[0]))
+
+    return per_series(_measures(session), "x", split, listed(f"{name} double" for name in names), by=["measure"])
+
+
+def wavelet_features(session: DataFrame, levels: int = 4, moments: int = 8, rows: int = 20) -> DataFrame:
+    """Trend, volatility, anomaly score and energy share of each wavelet band, and ratios between detail bands.
+
+    The statistics are taken while the bands are at hand. As windows they would need a second, five times wider shuffle.
+    """
+    names, scaling = _band_names(levels), daubechies(moments)
+    columns = [f"{name}_{kind}" for name in names for kind in ("trend", "volatility", "anomaly", "relative_strength")]
+
+    def describe(x: np.ndarray) -> dict[str, np.ndarray]:
+        bands, energies = wavelet_split(x, scaling, levels)
+        values = []
+        with np.errstate(invalid="ignore"):
+            for band, strength in zip(bands, np.divide(energies, sum(energies))):
+                shifted = band - band[0]
+                anomaly = (shifted - shifted.mean()) / shifted.std()
+                trend = np.diff(band, prepend=np.nan)
+                values += [trend, rolling_stddev(shifted, rows), anomaly, np.full(len(x), strength)]
+        return dict(zip(columns, values))
+
+    schema = listed(f"{column} double" for column in columns)
+    described = per_series(_measures(session), "x", describe, schema, by=["measure"])
     ratios = {
         f"detail_{i}_to_{j}_ratio": ratio(f"detail_{i}_volatility", f"detail_{j}_volatility")
         for i, j in combinations(range(1, levels + 1), 2)
     }
-    features = derive(derive(by_series(split, "symbol", "measure"), **columns), **ratios)
-    return features.selectExpr("symbol", "ts", "measure", *columns, *ratios)
+    return select(described, "symbol", "ts", "measure", *columns, **ratios)
 
 
 def abnormal_volatility(session: DataFrame, max_modes: int = 5, rows: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -80,14 +82,13 @@ def abnormal_volatility(session: DataFrame, max_modes: int = 5, rows: int = 20,
     ``detrended`` is the sum of the range's empirical modes, which leaves out its slow trend. A bar is ``abnormal`` if
     the ``rolling_std`` of that exceeds ``threshold``: its own mean plus so many of its standard deviations.
     """
-    ranges = by_series(session.selectExpr("symbol", "ts", f"{MEASURES['range_volatility']} AS range_volatility"), "symbol")
 
     def detrend(x: np.ndarray) -> dict[str, np.ndarray]:
         return {"detrended": sum(empirical_modes(x, max_modes), np.zeros(len(x)))}
 
-    series = "PARTITION BY symbol ORDER BY ts"
-    whole = f"OVER ({series} {_WHOLE})"
-    bars = per_series(ranges, ["symbol"], "range_volatility", detrend, "detrended double")
-    bars = derive(bars, rolling_std=_rolling_stddev("detrended", rows, series))
-    bars = derive(bars, threshold=f"avg(rolling_std) {whole} + {double(deviations)} * stddev_samp(rolling_std) {whole}")
-    return derive(bars, abnormal="coalesce(rolling_std > threshold, false)")
+    ranges = select(session, "symbol", "ts", range_volatility=MEASURES["range_volatility"])
+    bars = per_series(distribute(ranges, "symbol"), "range_volatility", detrend, "detrended double")
+    deviation = f"stddev_samp(detrended) OVER ({_SERIES} ROWS {rows - 1} PRECEDING)"
+    bars = derive(bars, rolling_std=f"if(row_number() OVER ({_SERIES}) >= {rows}, {deviation}, NULL)")
+    threshold = f"avg(rolling_std) {_WHOLE} + {double(deviations)} * stddev_samp(rolling_std) {_WHOLE}"
+    return derive(derive(bars, threshold=threshold), abnormal="coalesce(rolling_std > threshold, false)")

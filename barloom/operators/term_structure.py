@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import derive, listed
+from barloom.functions.frames import SO_FAR, derive, explode, select, struct
 from barloom.functions.numeric import ratio
 from barloom.functions.rolling import Formulas
 from barloom.operators.bars import resample
 
-_MEASURES = {"return": "c", "volume": "v"}
-_MINUTES, _HOURS, _DAYS = (15, 30, 60, 120, 240, 450), (4, 8, 16), (3, 5, 10, 30)
+# The column behind each measure, and the terms in minutes, hours and days.
+MEASURES = {"return": "c", "volume": "v"}
+TERMS = {"M": (15, 30, 60, 120, 240, 450), "H": (4, 8, 16), "D": (3, 5, 10, 30)}
 
 # The short and long terms that are compared, per measure.
 SPREADS = {
@@ -19,18 +20,21 @@ SPREADS = {
     "volume": (("240M", "450M"), ("8H", "16H"), ("3D", "10D"), ("3D", "30D")),
 }
 
+_BLOCK_ROWS = 30
 
-def _names(unit: str, terms: tuple[int, ...], measures=tuple(_MEASURES)) -> list[str]:
-    return [f"{measure}_vol_{rows}{unit}" for measure in measures for rows in terms]
 
+def _names(*units: str) -> list[str]:
+    return [f"{measure}_vol_{rows}{unit}" for measure in MEASURES for unit in units for rows in TERMS[unit]]
 
-def _formulas(grain: str, unit: str, terms: tuple[int, ...], step: int = 30) -> Formulas:
-    series = Formulas(grain, list(_MEASURES.values()))
-    for measure, column in _MEASURES.items():
+
+def _formulas(grain: str, unit: str) -> Formulas:
+    series = Formulas(grain, list(MEASURES.values()))
+    for measure, column in MEASURES.items():
         size = series.define(f"_{measure}_size", f"abs({series.change(column)})")
-        block = series.define(f"_{measure}_block", series.sum(size, step))
-        for rows in terms:
-            total = series.sum_of_sums(block, step, rows // step) if rows % step == 0 else series.sum(size, rows)
+        block = series.define(f"_{measure}_block", series.sum(size, _BLOCK_ROWS))
+        for rows in TERMS[unit]:
+            blocks, rest = divmod(rows, _BLOCK_ROWS)
+            total = series.sum(size, rows) if rest else series.sum_of_sums(block, _BLOCK_ROWS, blocks)
             series.define(f"{measure}_vol_{rows}{unit}", f"{total} / {rows}")
     return series
 
@@ -44,58 +48,56 @@ def _spreads() -> dict[str, str]:
     return columns
 
 
-TERM_COLUMNS = (
-    *(
-        name
-        for measure in _MEASURES
-        for unit, terms in (("M", _MINUTES), ("H", _HOURS), ("D", _DAYS))
-        for name in _names(unit, terms, [measure])
-    ),
-    *_spreads(),
-)
+TERM_COLUMNS = (*_names(*TERMS), *_spreads())
 
 
 def term_structure(minutes: DataFrame, session: DataFrame) -> DataFrame:
     """``TERM_COLUMNS`` for every symbol and full-hour cutoff with an earlier one-minute bar that day.
 
     ``minutes`` are cleaned one-minute bars; hours and days come from the half-hour ``session`` bars. Only bars before
-    the cutoff count, so the last day may be unfinished.
+    the cutoff count, so the last day may be unfinished. The two sides meet in an as-of join: a union, in which each
+    cutoff takes the last hour that ended by then.
     """
     both = _minute_terms(minutes).unionByName(_hour_and_day_terms(session), allowMissingColumns=True)
-    as_of = "OVER (PARTITION BY symbol ORDER BY cutoff, fine IS NOT NULL ROWS UNBOUNDED PRECEDING)"
+    as_of = f"OVER (PARTITION BY symbol ORDER BY cutoff, fine IS NOT NULL {SO_FAR})"
     rows = derive(both, coarse=f"last(coarse, true) {as_of}").where("fine IS NOT NULL")
     terms = rows.selectExpr("symbol", "cutoff", "fine.*", "coarse.*")
-    return derive(terms, **_spreads()).selectExpr("symbol", "cutoff", *TERM_COLUMNS)
+    return select(terms, "symbol", "cutoff", *_names(*TERMS), **_spreads())
 
 
 def _minute_terms(minutes: DataFrame) -> DataFrame:
     """The ``fine`` terms at each cutoff, taken from the last minute before it."""
-    names, series = _names("M", _MINUTES), "PARTITION BY symbol ORDER BY t"
-    last_hour = clock.FULL_HOURS[-1]
-    until = f"if(lead(date) OVER ({series}) = date, lead(hour) OVER ({series}), {last_hour})"
-    rows = _formulas("minute", "M", _MINUTES).over_series(derive(minutes, until=until), names, series)
-    cutoffs = rows.where("hour < until").selectExpr("*", "explode(sequence(hour + 1, until)) AS cutoff_hour")
-    return cutoffs.selectExpr("symbol", f"{clock.at_hour('date', 'cutoff_hour')} AS cutoff", f"struct({listed(names)}) AS fine")
+    series = "PARTITION BY symbol ORDER BY t"
+    until = f"if(lead(date) OVER ({series}) = date, lead(hour) OVER ({series}), {clock.FULL_HOURS[-1]})"
+    rows = _formulas("minute", "M").over_series(derive(minutes, until=until), _names("M"), series)
+    cutoffs = explode(rows.where("hour < until"), "cutoff_hour", "sequence(hour + 1, until)")
+    return select(cutoffs, "symbol", cutoff=clock.at_hour("date", "cutoff_hour"), fine=struct(*_names("M")))
 
 
 def _hour_and_day_terms(session: DataFrame) -> DataFrame:
     """The ``coarse`` terms as they stand at the end of each traded hour."""
-    hourly, daily = _names("H", _HOURS), _names("D", _DAYS)
-    hours = _formulas("hour", "H", _HOURS).over_series(
-        resample(session, "date", "hour"), hourly, "PARTITION BY symbol ORDER BY date, hour"
-    )
+    hourly, daily = _names("H"), _names("D")
+    hours = resample(session, "date", "hour")
+    hours = _formulas("hour", "H").over_series(hours, hourly, "PARTITION BY symbol ORDER BY date, hour")
+
     in_day = "OVER (PARTITION BY symbol, date ORDER BY hour)"
-    hours = derive(hours, v=f"sum(v) {in_day}", ends_day=f"lead(hour) {in_day} IS NULL")
-    days = derive(hours, parts=f"collect_list(struct(hour, c, v, {listed(hourly)})) {in_day}").where("ends_day")
-    formulas = _formulas("day", "D", _DAYS)
+    forming_days = derive(hours, v=f"sum(v) {in_day}", ends_day=f"lead(hour) {in_day} IS NULL")
+    days = derive(forming_days, parts=f"collect_list({struct('hour', 'c', 'v', *hourly)}) {in_day}").where("ends_day")
+
+    formulas = _formulas("day", "D")
     days = formulas.with_state(days, daily, "PARTITION BY symbol ORDER BY date")
-    parts = derive(days, day_state=formulas.trimmed_state(daily)).selectExpr("*", "explode(parts) AS part")
-    terms = [*(f"part.{name}" for name in hourly), *(f"{formulas.forming(name, 'part.')} AS {name}" for name in daily)]
-    return parts.selectExpr("symbol", f"{clock.at_hour('date', 'part.hour + 1')} AS cutoff", f"struct({listed(terms)}) AS coarse")
+    parts = explode(derive(days, day_state=formulas.trimmed_state(daily)), "part", "parts")
+    terms = {name: f"part.{name}" for name in hourly} | {name: formulas.forming(name, "part.") for name in daily}
+    return select(parts, "symbol", cutoff=clock.at_hour("date", "part.hour + 1"), coarse=struct(**terms))
 
 
 def merge_with_alerts(alerts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Alerts and term-structure rows side by side; ``found_in`` says 'both', 'alerts' or 'features'."""
-    joined = alerts.join(derive(terms, _has_terms="true"), ["symbol", "cutoff"], "full")
-    found_in = "CASE WHEN alert_id IS NULL THEN 'features' WHEN _has_terms THEN 'both' ELSE 'alerts' END"
-    return joined.selectExpr("symbol", "cutoff", "alert_id", "strategy", f"{found_in} AS found_in", *TERM_COLUMNS)
+    """Alerts and term-structure rows side by side; ``found_in`` says 'both', 'alerts' or 'features'.
+
+    This is a full outer join in two halves, because Spark can split a crowded slot only in a one-sided join.
+    """
+    slot = ["symbol", "cutoff"]
+    matched = alerts.select(*slot, "alert_id", "strategy").join(derive(terms, found_in="'both'"), slot, "left")
+    unmatched = derive(terms.join(alerts.select(*slot).distinct(), slot, "left_anti"), found_in="'features'")
+    merged = derive(matched, found_in="coalesce(found_in, 'alerts')").unionByName(unmatched, allowMissingColumns=True)
+    return merged.selectExpr(*slot, "alert_id", "strategy", "found_in", *TERM_COLUMNS)

@@ -13,25 +13,27 @@ from barloom.market import Market
 from barloom.operators import alerts, bars, labels, options, retrospective, term_structure, validation
 from barloom.operators.calendar import within_dates
 from barloom.session import cached
-from barloom.sources.store import Layout, Span, Store, within
+from barloom.sources.scopes import Span, within
+from barloom.sources.store import LOAD, Layout, Store
 
 log = logging.getLogger(__name__)
 
 VALIDATIONS = Layout("alert_validations", by=("date", "slot"), folders=("date",))
 LABELLED_ALERTS = Layout("labelled_alerts", by=("date", "hour"), folders=("date",))
-UNLABELLED_ALERTS = Layout("unlabelled_alerts", by=("year", "date", "hour"), folders=("year",))
-STORED_ALERTS = Layout("alerts", by=("date", "hour"), folders=("date",))
-ALERTS_WITH_TERMS = Layout("alerts_with_term_structure", by=("date", "hour"), folders=("date",))
-ALERT_CONTRACTS = Layout("alert_contracts", by=("week_start", "strategy"), folders=("week_start",))
+UNLABELLED_ALERTS = Layout("unlabelled_alerts", by=("date", "hour"), folders=("year_start",))
+STORED_ALERTS = Layout("alerts", by=("date", "hour"), folders=("date", LOAD))
+ALERTS_WITH_TERMS = Layout("alerts_with_term_structure", by=("date", "hour"), folders=("date", LOAD))
+ALERT_CONTRACTS = Layout("alert_contracts", by=("strategy", "date"), folders=("strategy", "week_start"))
 COMBINED_PREDICTIONS = Layout("combined_predictions", by=("date", "slot"))
 
 
 def validate_prices(market: Market, store: Store, *, first: date | None = None, last: date | None = None) -> DataFrame:
-    """Write the report that compares each alert price with the market, and log its counts. ``price_gate`` judges it."""
-    opens = validation.five_minute_opens(within_dates(market.table("minute_bars"), first, last))
-    checked = validation.validate_prices(market.alerts(first, last).select("alert_id", "symbol", "cutoff", "alert_price"), opens)
+    """Write the report that compares each alert price with the market, and its counts. ``price_gate`` judges it."""
     dates = Span(first, last)
-    report = store.table(VALIDATIONS).replace(clock.with_slot(checked), date=dates).read(date=dates)
+    prices = market.alerts(first, last).select("alert_id", "symbol", "cutoff", "alert_price")
+    opens = validation.five_minute_opens(within_dates(market.table("minute_bars"), first, last))
+    checked = clock.with_slot(validation.validate_prices(prices, opens))
+    report = store.table(VALIDATIONS).replace(checked, date=dates).read(date=dates)
     counts = validation.status_counts(report)
     store.write_note(VALIDATIONS.name, first=first, last=last, **counts)
     log.info("alert prices checked: %s", counts)
@@ -51,38 +53,40 @@ def label_alerts(
     ahead = within_dates(market.session(), first, last and last + timedelta(labels.PATH_DAYS))
     with cached(labels.with_labels(clock.with_hour(market.alerts(first, last)), ahead, market.span[1], anchor)) as rows:
         store.table(LABELLED_ALERTS).replace(labels.labelled(rows), date=dates)
-        store.table(UNLABELLED_ALERTS).replace(derive(labels.unlabelled(rows), year="year(date)"), date=dates)
+        store.table(UNLABELLED_ALERTS).replace(labels.unlabelled(rows), date=dates)
     return store.table(LABELLED_ALERTS).read(date=dates)
 
 
 def add_dispersion(market: Market, store: Store, *, first: date | None = None, last: date | None = None) -> DataFrame:
     """Store the logged alerts that are not stored yet, then add or replace their dispersion columns in place."""
     dates, table = Span(first, last), store.table(STORED_ALERTS)
-    table.append(table.lacking(clock.with_hour(market.alerts(first, last)), "date", "alert_id"), "date", "alert_id")
+    table.append(table.lacking(clock.with_hour(market.alerts(first, last)), "alert_id", date=dates))
     since = first and first - timedelta(retrospective.DISPERSION_DAYS)
     daily = bars.daily_bars(within_dates(market.session(), since, last))
     return table.update(lambda stored: retrospective.with_dispersion(stored, daily), date=dates).read(date=dates)
 
 
-def merge_term_structure(market: Market, store: Store, *, first: date | None = None, last: date | None = None) -> DataFrame:
+def merge_term_structure(
+    market: Market, store: Store, *, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Write alerts beside the volatility term structure, for the hours that are not written yet."""
     dates, table = Span(first, last), store.table(ALERTS_WITH_TERMS)
-    terms = term_structure.term_structure(
-        within_dates(market.minutes(), None, last), within_dates(market.session(), None, last)
-    )
-    sides = [
-        table.lacking(within(clock.with_hour(side), date=dates), "date", "hour").drop("date", "hour")
-        for side in (market.alerts(first, last), terms)
-    ]
-    return table.insert(clock.with_hour(term_structure.merge_with_alerts(*sides))).read(date=dates)
+
+    def unwritten(rows: DataFrame) -> DataFrame:
+        return table.lacking(within(clock.with_hour(rows), date=dates), "date", "hour", date=dates)
+
+    minutes, session = (within_dates(series, None, last) for series in (market.minutes(), market.session()))
+    terms = term_structure.term_structure(minutes, session)
+    merged = term_structure.merge_with_alerts(unwritten(market.alerts(first, last)), unwritten(terms))
+    return table.append(clock.with_hour(merged)).read(date=dates)
 
 
 def list_contracts(market: Market, store: Store, *, first: date | None = None, last: date | None = None) -> DataFrame:
     """Write each alert with the out-of-the-money contracts that its strategy could trade."""
+    dates = Span(first, last)
     traded = options.usable_rows(within_dates(market.table("option_bars"), None, last))
     listed = clock.with_hour(options.with_otm_contracts(market.alerts(first, last), traded))
-    scope = {"week_start": Span(first and first - timedelta(first.weekday()), last), "date": Span(first, last)}
-    return store.table(ALERT_CONTRACTS).replace(derive(listed, week_start=clock.week_start("date")), **scope).read(**scope)
+    return store.table(ALERT_CONTRACTS).replace(listed, date=dates).read(date=dates)
 
 
 def combine_predictions(market: Market, store: Store) -> DataFrame:

@@ -9,20 +9,20 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions import clock
 from barloom.market import Market
 from barloom.operators import alerts
 from barloom.sources import archive as csv
-from barloom.sources.store import Layout, Prefix, Span, Store, within
+from barloom.sources.scopes import Prefix, Span, within
+from barloom.sources.store import Layout, Store
 
 FEATURE_SETS = ("small", "big")
 ALERT_LISTS = ("gainers", "losers")
 FEATURE_SET_COLUMNS = (*csv.CORE_COLUMNS, "return_vol_8H", "range_volatility")
 
 TYPED_ROWS = Layout("archive/typed", by=("dataset", "date"))
-REJECTED_LINES = Layout("quarantine/archive_lines", by=("dataset", "date"), folders=("dataset",))
+REJECTED_LINES = Layout("quarantine/archive_lines", by=("dataset", "date"), folders=("year_start",))
 REPAIRED = Layout("archive/repaired", by=("desk", "date", "slot"), folders=("date",))
 CONSOLIDATED = Layout("archive/consolidated", by=("desk", "date", "slot"), folders=("date",))
 ALERTS = Layout("archive/alerts", by=("universe", "date", "alert_type", "slot"), folders=("date",))
@@ -30,7 +30,9 @@ ENRICHED_ALERTS = Layout("archive/enriched_alerts", by=("date", "alert_type", "s
 
 
 def _files(market: Market, archive: str | None, first: date | None, last: date | None, prefix: str = "") -> DataFrame:
-    return csv.read_folder(market.spark, archive, prefix, first, last) if archive else market.table("snapshot_files")
+    """The snapshot files of a range of dates."""
+    files = csv.read_folder(market.spark, archive, prefix, first, last) if archive else market.table("snapshot_files")
+    return csv.snapshot_files(files, first, last)
 
 
 def _publish(store: Store, layout: Layout, rows: DataFrame, **scope: object) -> DataFrame:
@@ -38,23 +40,26 @@ def _publish(store: Store, layout: Layout, rows: DataFrame, **scope: object) ->
 
 
 def scan(
-    market: Market, store: Store, *, first: date | None = None, last: date | None = None, prefix: str = "", archive: str | None = None
+    market: Market,
+    store: Store,
+    *,
+    first: date | None = None,
+    last: date | None = None,
+    prefix: str = "",
+    archive: str | None = None,
 ) -> DataFrame:
-    """Write the files under a path ``prefix`` as one typed table. Lines that do not fit their header go to quarantine."""
-    scope = {"date": Span(first, last)}
-    files = _files(market, archive, first, last, prefix)
-    if prefix:
-        scope["file_path"] = Prefix(prefix.strip("/") + "/")
-        files = within(files, file_path=scope["file_path"])
-    lines = csv.split_lines(csv.snapshot_files(files, first=first, last=last))
-    store.table(REJECTED_LINES).replace(clock.with_slot(csv.rejected_lines(lines)), **scope)
-    return _publish(store, TYPED_ROWS, csv.typed_rows(lines), **scope)
-
-
-def repair(market: Market, store: Store, *, first: date | None = None, last: date | None = None, archive: str | None = None) -> DataFrame:
-    """Write repaired copies of the damaged datasets. It always starts from the originals, so nothing is swapped twice."""
-    lines = csv.repaired_lines(_files(market, archive, first, last), first, last)
-    rows = csv.typed_rows(lines).selectExpr("file_path", "line", "dataset", "desk", "cutoff", "symbol", *csv.CORE_COLUMNS, *csv.LABEL_COLUMNS)
+    """Write the files under a folder ``prefix`` as one typed table. Lines that do not fit go to quarantine."""
+    under = {"file_path": Prefix(prefix.strip("/") + "/")} if prefix else {}
+    lines = csv.split_lines(within(_files(market, archive, first, last, prefix), **under))
+    store.table(REJECTED_LINES).replace(clock.with_slot(csv.rejected_lines(lines)), date=Span(first, last), **under)
+    return _publish(store, TYPED_ROWS, csv.typed_rows(lines), date=Span(first, last), **under)
+
+
+def repair(
+    market: Market, store: Store, *, first: date | None = None, last: date | None = None, archive: str | None = None
+) -> DataFrame:
+    """Write repaired copies of the damaged datasets. It starts from the originals, so nothing is swapped twice."""
+    rows = csv.typed_rows(csv.repaired_lines(_files(market, archive, first, last)), keep_other_cells=True)
     return _publish(store, REPAIRED, rows, date=Span(first, last))
 
 
@@ -68,22 +73,27 @@ def backfill_alerts(
     archive: str | None = None,
 ) -> DataFrame:
     """Apply the alert rules to the archived trend snapshots, once per ticker list, keeping every stored column."""
-    scope = {} if universes is None else {"universe": list(universes)}
-    lines = csv.split_lines(csv.snapshot_files(_files(market, archive, first, last), ["trend"], first, last))
+    lists = {} if universes is None else {"universe": universes}
+    lines = csv.split_lines(within(_files(market, archive, first, last, "trend"), dataset="trend"))
     matches = alerts.trend_alerts(csv.typed_rows(lines, keep_other_cells=True))
-    listings = within(market.table("universes"), **scope).distinct()
-    return _publish(store, ALERTS, matches.join(listings, "symbol"), date=Span(first, last), **scope)
+    listings = within(market.table("universes"), **lists).distinct()
+    return _publish(store, ALERTS, matches.join(listings, "symbol"), date=Span(first, last), **lists)
 
 
-def enrich_alerts(market: Market, store: Store, *, first: date | None = None, last: date | None = None, archive: str | None = None) -> DataFrame:
+def enrich_alerts(
+    market: Market, store: Store, *, first: date | None = None, last: date | None = None, archive: str | None = None
+) -> DataFrame:
     """Write the archived gainer and loser lists with their stored features, the small set before the big one."""
     files = _files(market, archive, first, last)
-    lists, stored = (csv.scan(files, *datasets, first=first, last=last) for datasets in (ALERT_LISTS, FEATURE_SETS))
+    lists, stored = csv.dataset_rows(files, *ALERT_LISTS), csv.dataset_rows(files, *FEATURE_SETS)
     rows = alerts.with_stored_features(lists, stored, FEATURE_SETS, FEATURE_SET_COLUMNS)
     return _publish(store, ENRICHED_ALERTS, rows, date=Span(first, last))
 
 
-def consolidate(market: Market, store: Store, *, first: date | None = None, last: date | None = None, archive: str | None = None) -> DataFrame:
+def consolidate(
+    market: Market, store: Store, *, first: date | None = None, last: date | None = None, archive: str | None = None
+) -> DataFrame:
     """Write both stored feature sets under one header, as one numbered snapshot per desk and slot."""
-    stored = csv.scan(_files(market, archive, first, last), *FEATURE_SETS, first=first, last=last)
-    return _publish(store, CONSOLIDATED, alerts.consolidate(stored, FEATURE_SETS, FEATURE_SET_COLUMNS), date=Span(first, last))
+    stored = csv.dataset_rows(_files(market, archive, first, last), *FEATURE_SETS)
+    rows = alerts.consolidate(stored, FEATURE_SETS, FEATURE_SET_COLUMNS)
+    return _publish(store, CONSOLIDATED, rows, date=Span(first, last))

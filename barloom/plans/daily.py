@@ -10,7 +10,7 @@ from barloom.operators import bars, retrospective
 from barloom.session import materialize
 from barloom.sources.store import Layout, Store
 
-DAILY_TABLE = Layout("daily_indicators", by=("year", "date"), folders=("year",))
+DAILY_TABLE = Layout("daily_indicators", by=("date",), folders=("month_start",))
 PLACES = 3
 
 
@@ -21,5 +21,5 @@ def build_daily_table(market: Market, store: Store, *, hour: int = 15) -> DataFr
     """
     daily = bars.daily_bars(market.session())
     table = materialize(retrospective.daily_table(daily, hour), "daily-table")
-    store.table(DAILY_TABLE).replace(round_doubles(table, PLACES).selectExpr("*", "year(date) AS year"))
+    store.table(DAILY_TABLE).replace(round_doubles(table, PLACES))
     return table

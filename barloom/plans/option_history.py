@@ -5,22 +5,22 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.functions import clock
-from barloom.functions.frames import derive
 from barloom.market import Market
 from barloom.operators import options, put_call
 from barloom.operators.calendar import within_dates
-from barloom.sources.store import Layout, Span, Store, within
+from barloom.session import cached
+from barloom.sources.scopes import Span, within
+from barloom.sources.store import LOAD, Layout, Store
 
 UNIVERSE = "options"
 PCR_STRATEGIES = ("gainers_call", "losers_put")
 
 HOURLY_SNAPSHOTS = Layout("option_snapshots/hourly", by=("date", "hour", "underlying"), folders=("date",))
 WEEKLY_SNAPSHOTS = Layout("option_snapshots/weekly", by=("date", "hour", "underlying"), folders=("date",))
-DAILY_SNAPSHOTS = Layout("option_snapshots/daily", by=("date", "underlying"), folders=("date",))
-DAYS_WITHOUT_CLOSE = Layout("option_snapshots/days_without_close", by=("year", "date"), folders=("year",))
+DAILY_SNAPSHOTS = Layout("option_snapshots/daily", by=("date", "underlying"), folders=("date", LOAD))
+DAYS_WITHOUT_CLOSE = Layout("option_snapshots/days_without_close", by=("date",), folders=("year_start",))
 PCR_FEATURES = Layout("pcr_features", by=("date", "hour"), folders=("date",))
 POOLED_RATIOS = Layout("pcr_pooled", by=("date", "hour"), folders=("date",))
 PCR_ALERTS = Layout("alerts_with_pcr", by=("date", "strategy", "hour"), folders=("date",))
@@ -46,11 +46,10 @@ def backfill_hourly(
     calendar = market.calendar(first, last)
     dates = Span(calendar.first, calendar.last)
     members = options.underlyings(market.table("universes"), universe)
-    days = options.priced_days(members, calendar, _closes(market, calendar.first, calendar.last))
-    skipped = days.where("close IS NULL").selectExpr("underlying", "date", "year(date) AS year")
-    store.table(DAYS_WITHOUT_CLOSE).replace(skipped, date=dates)
-    wanted = options.wanted_hourly(_contract_bars(market, calendar.first, calendar.last), days)
-    return store.table(HOURLY_SNAPSHOTS).replace(options.hourly_snapshots(wanted), date=dates).read(date=dates)
+    with cached(options.priced_days(members, calendar, _closes(market, calendar.first, calendar.last))) as days:
+        store.table(DAYS_WITHOUT_CLOSE).replace(days.where("close IS NULL").select("underlying", "date"), date=dates)
+        wanted = options.wanted_hourly(_contract_bars(market, calendar.first, calendar.last), days)
+        return store.table(HOURLY_SNAPSHOTS).replace(options.hourly_snapshots(wanted), date=dates).read(date=dates)
 
 
 def backfill_daily(
@@ -60,13 +59,19 @@ def backfill_daily(
     calendar, table = market.calendar(first, last), store.table(DAILY_SNAPSHOTS)
     expected = calendar.on_each_date(options.underlyings(market.table("universes"), universe))
     closes = _closes(market, calendar.first - _WEEK, calendar.last + _WEEK)
-    gaps = options.anchored_days(table.lacking(expected, "date", "underlying"), calendar, closes)
+    lacking = table.lacking(expected, "date", "underlying", date=Span(calendar.first, calendar.last))
+    gaps = options.anchored_days(lacking, calendar, closes)
     snapshots = options.daily_snapshots(_contract_bars(market, calendar.first, calendar.last))
-    return table.append(options.wanted_daily(snapshots, gaps), "date", "underlying").read()
+    return table.append(options.wanted_daily(snapshots, gaps)).read()
 
 
 def backfill_weekly(
-    market: Market, store: Store, *, first_week: date | None = None, last_week: date | None = None, universe: str = UNIVERSE
+    market: Market,
+    store: Store,
+    *,
+    first_week: date | None = None,
+    last_week: date | None = None,
+    universe: str = UNIVERSE,
 ) -> DataFrame:
     """Hourly snapshots for whole weeks, named by their Mondays, of the contracts fixed by each week's first close."""
     for monday in (first_week, last_week):
@@ -114,7 +119,7 @@ def add_pcr_to_alerts(
 ) -> DataFrame:
     """Write a copy of the gainer and loser alerts with the market-wide put/call features of their hour."""
     dates = Span(first, last)
-    alerts = market.alerts(first, last).where(F.col("strategy").isin(*PCR_STRATEGIES))
-    index_snapshots = _snapshots(market, store, dates, backfilled).where(F.col("underlying") == market.index)
+    alerts = within(market.alerts(first, last), strategy=PCR_STRATEGIES)
+    index_snapshots = within(_snapshots(market, store, dates, backfilled), underlying=market.index)
     rows = put_call.with_market_features(alerts, put_call.features(put_call.ratios(index_snapshots)))
     return store.table(PCR_ALERTS).replace(rows, date=dates).read(date=dates)

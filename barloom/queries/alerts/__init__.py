@@ -14,6 +14,11 @@ from barloom.sources.store import Store
 _ALERT = ("alert_id", "symbol", "cutoff")
 
 
+def closing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that moved unusually far, for their recent volatility, by each day's close."""
+    return alerts.closing_alerts(bars.daily_bars(Market(spark, data_dir).session()))
+
+
 def mover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols more than 2.5 percent above or below their previous close, at each full hour."""
     return alerts.mover_alerts(intraday.partial_days(Market(spark, data_dir).session()))
@@ -41,6 +46,12 @@ def forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr(*_ALERT, *LABELS, "label_complete")
 
 
+def causal_forward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward labels whose path starts at the alert's own half hour, so that none sees a bar from before the alert."""
+    labelled = alert_history.label_alerts(Market(spark, data_dir), Store.scratch(spark), anchor="cutoff")
+    return labelled.selectExpr(*_ALERT, *LABELS, "label_complete")
+
+
 def return_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with its symbol's long-run return dispersion and average daily range."""
     widened = alert_history.add_dispersion(Market(spark, data_dir), Store.scratch(spark))

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.market import Market
 from barloom.operators import profiles
 from barloom.plans import archive
-from barloom.sources.archive import VALUE_COLUMNS, scan
+from barloom.sources import archive as csv
 from barloom.sources.store import Store
 
 
+def _trend_rows(market: Market) -> DataFrame:
+    return csv.dataset_rows(csv.snapshot_files(market.table("snapshot_files")), "trend")
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole archive, in all its header versions, as one typed table."""
     return archive.scan(Market(spark, data_dir), Store.scratch(spark))
@@ -18,13 +22,16 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damaged datasets without leaked indexes and merge duplicates, and with their labels swapped back."""
-    return archive.repair(Market(spark, data_dir), Store.scratch(spark)).drop("desk")
+    return archive.repair(Market(spark, data_dir), Store.scratch(spark)).selectExpr(
+        "file_path", "line", "dataset", "cutoff", "symbol", *csv.CORE_COLUMNS, *csv.LABEL_COLUMNS
+    )
 
 
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gainer, loser and volume alerts for each ticker list, from all archived trend snapshots."""
     return archive.backfill_alerts(Market(spark, data_dir), Store.scratch(spark)).selectExpr(
-        "universe", "file_path", "line", "alert_type", "symbol", "cutoff", "alert_price", "cd_vol", "volume_14_56MA_diff"
+        "universe", "file_path", "line", "alert_type", "symbol", "cutoff",
+        "alert_price", "cd_vol", "volume_14_56MA_diff",
     )
 
 
@@ -41,12 +48,12 @@ def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distributions of the archived alert features, overall and by hour, weekday, year and ticker list."""
     market = Market(spark, data_dir)
-    return profiles.feature_profile(scan(market.table("snapshot_files"), "trend"), market.table("universes"))
+    return profiles.feature_profile(_trend_rows(market), market.table("universes"))
 
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each archived column is filled, month by month."""
-    return profiles.coverage(scan(Market(spark, data_dir).table("snapshot_files"), "trend"), VALUE_COLUMNS)
+    return profiles.coverage(_trend_rows(Market(spark, data_dir)), csv.VALUE_COLUMNS)
 
 
 def universe_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 -- The lines of the archive's files that have as many cells as their header.
 WITH files AS (
-    SELECT file_path, split(file_path, '/') AS parts, split(replace(body, chr(13) || chr(10), chr(10)), chr(10)) AS lines,
+    SELECT file_path, split(file_path, '/') AS parts,
+        split(replace(body, chr(13) || chr(10), chr(10)), chr(10)) AS lines,
         try_strptime(array_to_string(parts[3:5], '-') || ' ' || parts[6][1:2], '%Y-%m-%d %H')
             + if(ends_with(file_path, '-30.csv'), 30, 0) * INTERVAL 1 MINUTE AS cutoff
     FROM snapshot_files

@@ -20,7 +20,8 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unusable vendor page with its reason, and whether its symbol was lost altogether."""
-    return responses.rejected_pages(responses.parse_pages(Market(spark, data_dir).table("bar_responses"))).drop("fetched_at")
+    pages = responses.parse_pages(Market(spark, data_dir).table("bar_responses"))
+    return responses.rejected_pages(pages).drop("fetched_at")
 
 
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +41,16 @@ def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market(spark, data_dir).session()
 
 
+def latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's last session bar."""
+    return bars.latest_bars(Market(spark, data_dir).session())
+
+
 def ohlcv_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session bars rolled up to hours and to days."""
     buckets = bars.clock_aligned_bars(Market(spark, data_dir).session(), widths=(60, 24 * 60))
-    return buckets.selectExpr("symbol", "if(width_minutes = 60, 'hour', 'day') AS grain", "ts", *bars.OHLCV, "bar_count")
+    grain = "if(width_minutes = 60, 'hour', 'day') AS grain"
+    return buckets.selectExpr("symbol", grain, "ts", *bars.OHLCV, "bar_count")
 
 
 def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

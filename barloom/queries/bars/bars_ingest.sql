@@ -20,5 +20,6 @@ WITH elements AS (
     WHERE t = floor(t) AND t BETWEEN 0 AND 253402300799999
     QUALIFY row_number() OVER (PARTITION BY symbol, t ORDER BY response_id DESC, place DESC) = 1
 )
-SELECT symbol, t, epoch_ms(t) AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York' AS ts, o, h, l, c, v, vw, n, response_id
+SELECT symbol, t, epoch_ms(t) AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York' AS ts,
+    o, h, l, c, v, vw, n, response_id
 FROM standing

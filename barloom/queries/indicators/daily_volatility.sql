@@ -12,9 +12,11 @@ WITH moves AS (
         CASE WHEN count(abs(r)) OVER w5 = 5 THEN avg(abs(r)) OVER w5 END AS return_vol_5D,
         CASE WHEN count(abs(r)) OVER w10 = 10 THEN avg(abs(r)) OVER w10 END AS return_vol_10D,
         CASE WHEN count(abs(r)) OVER w20 = 20
-            THEN if(min(abs(r)) OVER w20 = max(abs(r)) OVER w20, 0, stddev_samp(abs(r)) OVER w20) END AS ret_vol_stddev20D,
+            THEN if(min(abs(r)) OVER w20 = max(abs(r)) OVER w20, 0, stddev_samp(abs(r)) OVER w20)
+        END AS ret_vol_stddev20D,
         CASE WHEN count(span) OVER w20 = 20
-            THEN if(min(span) OVER w20 = max(span) OVER w20, 0, stddev_samp(span) OVER w20) END AS range_vol_stddev20D
+            THEN if(min(span) OVER w20 = max(span) OVER w20, 0, stddev_samp(span) OVER w20)
+        END AS range_vol_stddev20D
     FROM moves
     WINDOW w AS (PARTITION BY symbol ORDER BY date),
         w5 AS (w ROWS 4 PRECEDING),

@@ -12,11 +12,14 @@ WITH moves AS (
         CASE WHEN count(span) OVER w8 = 8 THEN avg(span) OVER w8 END AS price_range_8MA,
         CASE WHEN count(abs(r)) OVER w8 = 8 THEN avg(abs(r)) OVER w8 END AS return_vol_8H,
         CASE WHEN count(abs(r)) OVER w40 = 40
-            THEN if(min(abs(r)) OVER w40 = max(abs(r)) OVER w40, 0, stddev_samp(abs(r)) OVER w40) END AS ret_vol_stddev40H,
+            THEN if(min(abs(r)) OVER w40 = max(abs(r)) OVER w40, 0, stddev_samp(abs(r)) OVER w40)
+        END AS ret_vol_stddev40H,
         CASE WHEN count(abs(u)) OVER w40 = 40
-            THEN if(min(abs(u)) OVER w40 = max(abs(u)) OVER w40, 0, stddev_samp(abs(u)) OVER w40) END AS volume_vol_stddev40H,
+            THEN if(min(abs(u)) OVER w40 = max(abs(u)) OVER w40, 0, stddev_samp(abs(u)) OVER w40)
+        END AS volume_vol_stddev40H,
         CASE WHEN count(span) OVER w40 = 40
-            THEN if(min(span) OVER w40 = max(span) OVER w40, 0, stddev_samp(span) OVER w40) END AS range_vol_stddev40H
+            THEN if(min(span) OVER w40 = max(span) OVER w40, 0, stddev_samp(span) OVER w40)
+        END AS range_vol_stddev40H
     FROM moves
     WINDOW w AS (PARTITION BY symbol ORDER BY ts),
         w8 AS (w ROWS 7 PRECEDING),

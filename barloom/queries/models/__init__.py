@@ -20,7 +20,8 @@ def live_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gainer, loser and volume alerts of the live list at the last cutoff."""
     return live.publish_alerts(Market(spark, data_dir), Store.scratch(spark)).selectExpr(
-        "symbol", "alert_type", "cutoff", "alert_price", "cd_vol", *alerts.TREND_INPUTS, "year", "day_of_month", "day_of_week"
+        "symbol", "alert_type", "cutoff", "alert_price", "cd_vol", *alerts.TREND_INPUTS,
+        "year", "day_of_month", "day_of_week",
     )
 
 
@@ -71,7 +72,8 @@ def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the two alert measures across the training table, by hour."""
     market = Market(spark, data_dir)
-    return profiles.threshold_percentiles(training.training_rows(market, market.calendar(), columns=alerts.TREND_INPUTS))
+    rows = training.training_rows(market, market.calendar(), columns=alerts.TREND_INPUTS)
+    return profiles.threshold_percentiles(rows)
 
 
 def train_strategy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,12 @@ def put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return put_call.ratios(_snapshots(Market(spark, data_dir)))
 
 
+def causal_put_call_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put/call ratios from the bars that had closed by each hour, with every trade counted once."""
+    contract_bars = options.contract_bars(Market(spark, data_dir).table("option_bars"))
+    return put_call.ratios(options.hourly_snapshots(contract_bars, include_current_hour=False), count_trades_once=True)
+
+
 def pcr_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 23 put/call and option-volume features of every underlying, as known at each snapshot."""
     return option_history.build_pcr_features(Market(spark, data_dir), Store.scratch(spark))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.market import Market
-from barloom.operators import bars, cycles, experiments, projection, spectral
+from barloom.operators import cycles, experiments, projection, spectral
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,12 @@ def lowpass_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wavelet_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and range split into one smooth and four detail bands."""
-    split = spectral.wavelets(_session(spark, data_dir))
-    return split.selectExpr("symbol", "ts", "measure", "x", *spectral.band_names())
+    return spectral.wavelet_bands(_session(spark, data_dir))
 
 
 def wavelet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, volatility, anomaly score and energy share of each wavelet band."""
-    return spectral.wavelet_features(spectral.wavelets(_session(spark, data_dir)))
+    return spectral.wavelet_features(_session(spark, data_dir))
 
 
 def abnormal_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

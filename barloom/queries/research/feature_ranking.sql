@@ -5,7 +5,8 @@ WITH named AS (
     FROM composite_rank JOIN (SELECT DISTINCT * FROM experiments) USING (run_id, strategy)
     WHERE regexp_full_match(features, $$\s*\[\s*('[^']*'|"[^"]*")(\s*,\s*('[^']*'|"[^"]*"))*\s*\]\s*$$)
 )
-SELECT strategy, feature, row_number() OVER (PARTITION BY strategy ORDER BY avg(weighted_rank), feature)::INT AS position,
+SELECT strategy, feature,
+    row_number() OVER (PARTITION BY strategy ORDER BY avg(weighted_rank), feature)::INT AS position,
     count(*) AS mentions, avg(weighted_rank) AS mean_rank
 FROM named
 GROUP BY strategy, feature

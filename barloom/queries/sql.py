@@ -13,6 +13,11 @@ from pathlib import Path
 _FILES = {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the named result."""
+    return name in _FILES
+
+
 def statement(name: str, given: Collection[str] = ()) -> str:
     """A statement with all that it uses put in front as common table expressions, except the tables ``given``."""
     parts: dict[str, str] = {}

@@ -6,17 +6,15 @@ taken whole, as one row, and its columns are bound by name, file by file, in a s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.functions.frames import derive, listed, spread
 from barloom.functions.numeric import finite
 from barloom.sources.files import SharedPath
 from barloom.sources.schemas import TABLES
-from barloom.sources.store import Span, within
+from barloom.sources.scopes import Span, within
 
 CORE_COLUMNS = ("alert_price", "price_change_D", "return_vol_5D", "return_vol_10D")
 LABEL_COLUMNS = ("one_max", "one_min", "one_pct", "three_max", "three_min", "three_pct")
@@ -26,7 +24,7 @@ VALUE_COLUMNS = (
 )
 ORIGIN_COLUMNS = ("file_path", "line", "dataset", "desk", "cutoff")
 
-_HEADER_NAMES = {"H_L": "H-L"}
+_TITLES = {name: "H-L" if name == "H_L" else name for name in ("symbol", *VALUE_COLUMNS)}
 _PATH = r"^[^/]+/[^/]+/(?!0000)\d{4}/\d{2}/\d{2}/\d{2}(-30)?\.csv\z"
 _PATH_DEPTH = 6
 _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
@@ -56,24 +54,21 @@ def read_folder(
         "modificationTime AS modified_at",
         "string(content) AS body",
     )
-    return snapshot_files(files, first=first, last=last).select(*files.columns)
+    return snapshot_files(files, first, last).select(*files.columns)
 
 
-def snapshot_files(
-    files: DataFrame, datasets: Sequence[str] = (), first: date | None = None, last: date | None = None
-) -> DataFrame:
-    """The files with a valid path, optionally of some datasets and dates, with ``dataset``, ``desk`` and ``cutoff``."""
-    parts = "split(file_path, '/')"
-    year, month, day, hour = (f"try_cast(left(get({parts}, {k}), {n}) AS INT)" for k, n in ((2, 4), (3, 2), (4, 2), (5, 2)))
+def snapshot_files(files: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The files with a valid path, optionally of some dates, with the ``dataset``, ``desk`` and ``cutoff`` in it."""
+    year, month, day = (f"try_cast(split_part(file_path, '/', {k}) AS INT)" for k in (3, 4, 5))
+    hour = "try_cast(left(split_part(file_path, '/', 6), 2) AS INT)"
     named = derive(
         files.where(f"file_path RLIKE r'{_PATH}'"),
         dataset="split_part(file_path, '/', 1)",
         desk="split_part(file_path, '/', 2)",
         cutoff=f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, if(endswith(file_path, '-30.csv'), 30, 0), 0)",
     )
-    if datasets:
-        named = named.where(F.col("dataset").isin(*datasets))
-    return within(derive(named.where("cutoff IS NOT NULL"), date="to_date(cutoff)"), date=Span(first, last)).drop("date")
+    dated = derive(named.where("cutoff IS NOT NULL"), date="to_date(cutoff)")
+    return within(dated, date=Span(first, last)).drop("date")
 
 
 def split_lines(files: DataFrame, header: str = "header") -> DataFrame:
@@ -83,8 +78,9 @@ def split_lines(files: DataFrame, header: str = "header") -> DataFrame:
     """
     split = derive(spread(files), lines=r"split(body, r'\r?\n|\r\z')").drop("body")
     renamed = derive(derive(split, header="split(lines[0], ',')"), header=header)
-    places = {f"_at_{name}": f"int(array_position(header, '{_HEADER_NAMES.get(name, name)}')) - 1" for name in ("symbol", *VALUE_COLUMNS)}
-    lines = derive(renamed, **places).selectExpr("*", "posexplode(transform(lines, x -> split(x, ','))) AS (line, cells)")
+    places = {f"_at_{name}": f"int(array_position(header, '{title}')) - 1" for name, title in _TITLES.items()}
+    cells = "posexplode(transform(lines, text -> split(text, ','))) AS (line, cells)"
+    lines = derive(renamed, **places).selectExpr("*", cells)
     return derive(
         lines.where("line > 0").drop("lines"),
         symbol="get(cells, _at_symbol)",
@@ -102,7 +98,7 @@ def typed_rows(lines: DataFrame, keep_other_cells: bool = False) -> DataFrame:
     """
     columns = [f"{_typed_cell(name)} AS {name}" for name in VALUE_COLUMNS]
     if keep_other_cells:
-        known = listed(f"'{_HEADER_NAMES.get(name, name)}'" for name in ("", "symbol", *VALUE_COLUMNS))
+        known = listed(map(repr, ["", *_TITLES.values()]))
         others = f"(x, k) -> x.header NOT IN ({known}) AND array_position(header, x.header) = k + 1"
         columns.append(f"map_from_entries(filter(arrays_zip(header, cells), {others})) AS other_cells")
     return lines.where("problem IS NULL").selectExpr(*ORIGIN_COLUMNS, "symbol", *columns)
@@ -114,12 +110,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.selectExpr(*ORIGIN_COLUMNS, "problem", "array_join(cells, ',') AS text")
 
 
-def scan(files: DataFrame, *datasets: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The typed rows of the given datasets, or of all."""
-    return typed_rows(split_lines(snapshot_files(files, datasets, first, last)))
+def dataset_rows(files: DataFrame, *datasets: str) -> DataFrame:
+    """The typed rows of some datasets among ``snapshot_files``."""
+    return typed_rows(split_lines(within(files, dataset=datasets)))
 
 
-def repaired_lines(files: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+def repaired_lines(files: DataFrame) -> DataFrame:
     """The lines of the two damaged datasets, bound to a repaired header. No cell is altered.
 
     ``merged`` files hold leaked indexes and most columns twice, ending ``_x`` and ``_y``; the ``_x`` copy counts.
@@ -134,7 +130,7 @@ def repaired_lines(files: DataFrame, first: date | None = None, last: date | Non
         {swaps}
         ELSE name
     END)"""
-    return split_lines(snapshot_files(files, ("merged", "swapped"), first, last), header)
+    return split_lines(within(files, dataset=("merged", "swapped")), header)
 
 
 def _typed_cell(name: str) -> str:

@@ -12,41 +12,40 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
-from functools import reduce
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.functions import clock
-from barloom.functions.frames import listed
-from barloom.session import cached, scoped_defaults, scratch_folder
+from barloom.functions.frames import aggregate, derive, select
+from barloom.session import scoped_defaults, scratch_folder
 from barloom.sources.files import SharedPath
+from barloom.sources.scopes import PERIODS, in_scope, listed_values, periods_of
+
+LOAD = "load"
 
 _FORMAT_OPTIONS = {
-    # Dictionaries pay for text, not for the many distinct doubles that most of these tables hold.
+    # Dictionaries pay for text, which asks for them column by column, and not for the doubles that fill most tables.
     "parquet": {"parquet.enable.dictionary": "false"},
     "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 
 
 @dataclass(frozen=True)
-class Span:
-    """Dates or cutoffs from ``first`` to ``last``, both included. A missing bound is open."""
-
-    first: date | None = None
-    last: date | None = None
-
+class Layout:
+    """A table's name, the keys it is written ``by``, and its ``folders``: all the keys, unless given.
 
-@dataclass(frozen=True)
-class Prefix:
-    """Every text that starts with ``text``."""
+    Besides keys, a folder level may be ``week_start``, ``month_start`` or ``year_start``, which follow from ``date``
+    and suit tables with few rows a day, or ``LOAD``, which lets a table be appended to. Readers see none of these.
+    """
 
-    text: str
+    name: str
+    by: tuple[str, ...]
+    folders: tuple[str, ...] = ()
+    format: str = "parquet"
 
 
 class Store:
@@ -63,8 +62,9 @@ class Store:
         return cls(spark, scratch_folder(spark, "store"))
 
     def table(self, layout: Layout) -> Table:
-        folders = layout.by if self.folder_per_key or layout.folders is None else layout.folders
-        return Table(self.root / layout.name, layout.by, folders, layout.format)
+        if self.folder_per_key or not layout.folders:
+            layout = replace(layout, folders=layout.by + ((LOAD,) if LOAD in layout.folders else ()))
+        return Table(self.root / layout.name, layout)
 
     def read_note(self, name: str) -> dict:
         """What ``write_note`` last stored under a name; empty at first."""
@@ -75,25 +75,14 @@ class Store:
         (self.root / f"_notes/{name}.json").write_text(json.dumps(values, default=str))
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's name, the keys it is written ``by``, and those of them that are ``folders`` (all, unless given)."""
-
-    name: str
-    by: tuple[str, ...]
-    folders: tuple[str, ...] | None = None
-    format: str = "parquet"
-
-
 class Table:
-    """One table of a store."""
+    """One table of a store. The writing methods return the table, so that a ``read`` can follow."""
 
-    def __init__(self, path: SharedPath, by: Sequence[str], folders: Sequence[str], format: str):
+    def __init__(self, path: SharedPath, layout: Layout):
         self.spark = path.spark
         self.path = path
-        self.folders = tuple(folders)
-        self._order = (*folders, *(key for key in by if key not in folders))
-        self._format = format
+        self.layout = layout
+        self._hidden = [name for name in layout.folders if name not in layout.by]
         self._schema_file = path / "_schema.json"
 
     def exists(self) -> bool:
@@ -101,109 +90,99 @@ class Table:
 
     def read(self, **scope: object) -> DataFrame:
         """The stored rows of a scope, with the schema they were written with."""
-        reader = self.spark.read.schema(self._schema()).format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        one_task_per_core = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism
-        }
-        with scoped_defaults(self.spark, one_task_per_core):
-            rows = reader.load(str(self.path))
-        return rows.where(_in_scope(scope)).selectExpr(*[f"`{name}`" for name in self._schema().names])
+        columns = [f"`{name}`" for name in self._schema().names if name not in self._hidden]
+        return self.read_folders(**scope).where(in_scope(scope)).selectExpr(*columns)
+
+    def read_folders(self, **scope: object) -> DataFrame:
+        """All rows of the folders that a scope reaches into, with their folder columns."""
+        reached = {key: wanted for key, wanted in scope.items() if key in self.layout.folders}
+        if "date" in scope:
+            reached |= {name: periods_of(scope["date"], name) for name in self._hidden if name in PERIODS}
+        reader = self.spark.read.schema(self._schema()).options(**_FORMAT_OPTIONS[self.layout.format])
+        listing_tasks = self.spark.sparkContext.defaultParallelism
+        with scoped_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return reader.load(str(self.path), self.layout.format).where(in_scope(reached))
 
     def replace(self, rows: DataFrame, **scope: object) -> Table:
         """Make ``rows`` the whole content of a scope, and leave everything outside it as it is."""
         if not self.exists():
-            return self._write(rows)
+            return self.replace_folders(rows)
         self._finish_interrupted_rewrites()
-        of_folders = {key: wanted for key, wanted in scope.items() if key in self.folders}
-        stored = self.read(**of_folders)
-        witnesses = stored.groupBy(*self.folders).agg(F.expr("min(_metadata.file_path) AS file")).collect()
-        if witnesses and of_folders != scope:
-            outside = stored.where(~_in_scope(scope).eqNullSafe(True))
+        stored = self.read_folders(**scope)
+        witnesses = aggregate(stored, self.layout.folders, file="min(_metadata.file_path)").collect()
+        if witnesses and not set(scope) <= set(self.layout.folders):
+            outside = stored.where(~in_scope(scope).eqNullSafe(True))
             self._rewrite(rows.unionByName(outside, allowMissingColumns=True))
         else:
-            self._write(rows)
+            self.replace_folders(rows)
         # A folder that still has its old file received no rows this time, and must now be empty.
         for file in (SharedPath(self.spark, unquote(witness.file)) for witness in witnesses):
             if file.exists():
-                self._write_empty(str(file.parent))
+                self._write_empty(file.parent)
+        return self
+
+    def replace_folders(self, rows: DataFrame) -> Table:
+        """Overwrite just the folders that ``rows`` fall in. A large folder is split over many tasks."""
+        folders = self.layout.folders
+        if periods := {name: f"trunc(date, '{unit}')" for name, unit in PERIODS.items() if name in self._hidden}:
+            rows = derive(rows, **periods)
+        self._record_schema(rows.schema)
+        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys(folders + self.layout.by))
+        writer = self._overwriter(arranged).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        # Opening a file costs more than a small partition's bytes suggest, so small ones stay on separate cores.
+        with scoped_defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            writer.save(str(self.path))
         return self
 
     def update(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> Table:
         """Rewrite the folders of a scope from their own rows. ``change`` must leave no folder without rows."""
-        if not set(scope) <= set(self.folders):
-            raise ValueError(f"{self.path} can only be updated by {self.folders}")
         self._finish_interrupted_rewrites()
-        return self._rewrite(change(self.read(**scope)))
-
-    def replace_units(self, rows: DataFrame, *unit: str) -> Table:
-        """Replace each ``unit``, such as a date and hour, that occurs in ``rows``, and no other."""
-        if not self.exists() or set(unit) <= set(self.folders):
-            return self._write(rows)
-        units = rows.select(*unit).distinct()
-        return self._combine(rows, lambda stored: stored.join(units, list(unit), "left_anti"))
+        return self._rewrite(change(self.read_folders(**scope)))
 
-    def insert(self, rows: DataFrame) -> Table:
-        """Add rows so that, even after a crash, a folder has either all of its new rows or none."""
-        return self._combine(rows, lambda stored: stored) if self.exists() else self._write(rows)
+    def append(self, rows: DataFrame) -> Table:
+        """Add rows without touching a stored file. They go into new folders, each of which appears all at once."""
+        if LOAD not in self.layout.folders:
+            raise ValueError(f"{self.layout.name} is not laid out for appending")
+        return self.replace_folders(derive(rows, **{LOAD: f"'{uuid.uuid4().hex}'"}))
 
-    def append(self, rows: DataFrame, *unit: str) -> Table:
-        """Add rows without touching a stored file.
-
-        Each ``unit`` goes into a single file, so a run that stops while committing leaves it whole or absent.
-        """
-        return self._save(rows.repartitionByRange(*unit), mode="append")
-
-    def lacking(self, rows: DataFrame, *unit: str) -> DataFrame:
-        """The rows whose ``unit`` has nothing stored yet."""
+    def lacking(self, rows: DataFrame, *unit: str, **scope: object) -> DataFrame:
+        """The rows for whose ``unit`` nothing is stored yet. A scope spares reading the rest of the table."""
         if not self.exists():
             return rows
         self._finish_interrupted_rewrites()
-        return rows.join(self.read().select(*unit).distinct(), list(unit), "left_anti").select(*rows.columns)
+        stored = self.read(**scope).select(*unit).distinct()
+        return rows.join(stored, list(unit), "left_anti").select(*rows.columns)
 
     def ensure_folders(self, **scope: object) -> Table:
         """Give each folder that a scope lists an empty file if it has none, to show that the run took place."""
-        levels = [[f"{key}={quote(str(value), safe='')}" for value in _values(scope[key])] for key in self.folders]
-        for names in itertools.product(*levels):
-            folder = self.path / "/".join(names)
+        levels = [
+            [f"{key}={quote(str(value), safe='')}" for value in listed_values(scope[key])]
+            for key in self.layout.folders
+        ]
+        for folder in (self.path / "/".join(names) for names in itertools.product(*levels)):
             if not folder.exists():
-                self._write_empty(str(folder))
+                self._write_empty(folder)
         return self
 
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._schema_file.read_text()))
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        texts = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
-        return rows.write.mode(mode).format(self._format).options(**_FORMAT_OPTIONS[self._format], **texts)
-
-    def _write(self, rows: DataFrame) -> Table:
-        """Overwrite the folders that ``rows`` fall in. Rebalancing splits a large folder over many tasks."""
-        return self._save(rows.hint("rebalance", *self.folders), mode="overwrite")
-
-    def _save(self, rows: DataFrame, mode: str) -> Table:
-        writer = self._writer(rows.sortWithinPartitions(*self._order), mode).partitionBy(*self.folders)
-        self._record_schema(rows.schema)
-        # Opening a file costs more than a small partition's bytes suggest, so keep small ones on separate cores.
-        with scoped_defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            writer.option("partitionOverwriteMode", "dynamic").save(str(self.path))
-        return self
-
     def _record_schema(self, schema: StructType) -> None:
         """Store the schema first, so that even an empty or half-written table can be read. Columns only accrue."""
         stored = self._schema() if self.exists() else StructType()
-        merged = StructType([*schema, *(field for field in stored if field.name not in schema.names)]).toNullable()
+        merged = StructType([*stored, *(field for field in schema.toNullable() if field.name not in stored.names)])
         if merged != stored:
             self._schema_file.write_text(merged.json())
 
-    def _write_empty(self, folder: str) -> None:
-        columns = [field for field in self._schema() if field.name not in self.folders]
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in columns]
-        self._writer(self.spark.range(0, numPartitions=1).selectExpr(*nulls), "overwrite").save(folder)
+    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+        texts = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
+        options = _FORMAT_OPTIONS[self.layout.format] | texts
+        return rows.write.mode("overwrite").format(self.layout.format).options(**options)
 
-    def _combine(self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> Table:
-        with cached(rows):
-            touched = distinct_values(rows, self.folders[0])
-            return self.update(lambda stored: rows.unionByName(keep(stored), allowMissingColumns=True), **touched)
+    def _write_empty(self, folder: SharedPath) -> None:
+        nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in self._schema()}
+        no_rows = select(self.spark.range(0, numPartitions=1), **nulls).drop(*self.layout.folders)
+        self._overwriter(no_rows).save(str(folder))
 
     def _rewrite(self, rows: DataFrame) -> Table:
         """Overwrite folders with rows that were read from them, by way of a copy that outlives a crash."""
@@ -221,36 +200,5 @@ class Table:
                 self._publish(copy, self.spark.read.parquet(str(copy)))
 
     def _publish(self, copy: SharedPath, rows: DataFrame) -> None:
-        self._write(rows)
+        self.replace_folders(rows)
         (copy / "_PUBLISHED").write_text("")
-
-
-def distinct_values(rows: DataFrame, *keys: str) -> dict[str, list]:
-    """The scope that ``rows`` touch. Meant for calendar keys, whose number does not grow with the data."""
-    found = rows.agg(*[F.expr(f"sort_array(collect_set({key})) AS {key}") for key in keys]).first()
-    return found.asDict()
-
-
-def _values(wanted: object) -> list:
-    return list(wanted) if isinstance(wanted, (list, tuple, set, frozenset)) else [wanted]
-
-
-def _in_scope(scope: Mapping[str, object]) -> Column:
-    return reduce(lambda left, right: left & right, (_matches(*item) for item in scope.items()), F.lit(True))
-
-
-def _matches(key: str, wanted: object) -> Column:
-    if isinstance(wanted, Span):
-        bounds = ((">=", wanted.first), ("<=", wanted.last))
-        return F.expr(" AND ".join(f"{key} {sign} {clock.literal(at)}" for sign, at in bounds if at) or "true")
-    if isinstance(wanted, Prefix):
-        return F.col(key).startswith(wanted.text)
-    values = _values(wanted)
-    if values and isinstance(values[0], date):
-        return F.expr(f"{key} IN ({listed(map(clock.literal, values))})")
-    return F.col(key).isin(values)
-
-
-def within(rows: DataFrame, **scope: object) -> DataFrame:
-    """The rows that lie in a scope."""
-    return rows.where(_in_scope(scope))

@@ -15,14 +15,15 @@ from barloom.functions import clock
 from barloom.functions.frames import derive
 from barloom.operators import bars, options, put_call, validation
 from barloom.sources import responses
-from barloom.sources.store import Layout, distinct_values
+from barloom.sources.scopes import touched
+from barloom.sources.store import Layout
 from barloom.streaming.feeds import StreamJob
 
 log = logging.getLogger(__name__)
 
 
 class SessionBars(StreamJob):
-    """Half-hour and hourly session bars from a feed of ``minute_bars``."""
+    """Half-hour and hourly session bars from a feed of one-minute bars."""
 
     name = "session_bars"
     tables = ("minute_bars",)
@@ -35,17 +36,17 @@ class SessionBars(StreamJob):
         return derive(counted, date=clock.exchange_date("t"), hour=clock.exchange_hour("t"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.remember(self.LOG, batch, batch_id)
-        touched = self.store.table(self.LOG).read(**distinct_values(batch, "date", "hour"))
-        buckets = bars.clock_aligned_bars(bars.session_bars(touched), self.WIDTHS)
-        self.store.table(self.RESULT).replace_units(derive(buckets, hour="hour(ts)"), "date", "hour")
+        minutes = self.remember(self.LOG, batch, batch_id).read(**touched(batch, "date", "hour"))
+        buckets = bars.clock_aligned_bars(bars.session_bars(minutes), self.WIDTHS)
+        self.store.table(self.RESULT).replace_folders(derive(buckets, hour="hour(ts)"))
 
     def result(self) -> DataFrame:
-        return self.store.table(self.RESULT).read().selectExpr("symbol", "width_minutes", "ts", *bars.OHLCV, "bar_count")
+        stored = self.store.table(self.RESULT).read()
+        return stored.selectExpr("symbol", "width_minutes", "ts", *bars.OHLCV, "bar_count")
 
 
 class PutCallRatios(StreamJob):
-    """Each underlying's hourly put/call ratio from a feed of ``chain_responses``. Failed responses are skipped."""
+    """Each underlying's hourly put/call ratio from a feed of option chains. Failed responses are skipped."""
 
     name = "put_call"
     tables = ("chain_responses",)
@@ -57,9 +58,8 @@ class PutCallRatios(StreamJob):
         return responses.chain_contracts(chain_responses, self.market.universe(options.INDEX_UNIVERSE)).drop(*unused)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.remember(self.LOG, batch, batch_id)
-        hours = distinct_values(batch, "date", "hour")
-        standing = responses.standing_contracts(self.store.table(self.LOG).read(**hours))
+        hours = touched(batch, "date", "hour")
+        standing = responses.standing_contracts(self.remember(self.LOG, batch, batch_id).read(**hours))
         self.store.table(self.RESULT).replace(put_call.chain_ratios(standing), **hours)
 
     def result(self) -> DataFrame:
@@ -67,35 +67,35 @@ class PutCallRatios(StreamJob):
 
 
 class PriceValidation(StreamJob):
-    """A pass-or-fail status per slot, from feeds of ``alert_log`` and ``minute_bars`` that may arrive in any order.
+    """A pass-or-fail status per slot, from feeds of alerts and of five-minute bars that may arrive in any order.
 
     An alert fails until its bar has come. Failing slots are flagged and logged; the stream goes on.
     """
 
     name = "price_validation"
     tables = ("alert_log", "minute_bars")
-    LOG = Layout("streams/price_validation/events", by=("week_start", "batch"))
-    REPORT = Layout("streams/price_validation/report", by=("week_start", "date", "slot"), folders=("week_start",))
-    RESULT = Layout("streams/price_validation/slots", by=("week_start",))
+    LOG = Layout("streams/price_validation/events", by=("date", "batch"), folders=("week_start", "batch"))
+    REPORT = Layout("streams/price_validation/report", by=("date", "slot"), folders=("week_start",))
+    RESULT = Layout("streams/price_validation/slots", by=("date",), folders=("week_start",))
 
     def events(self, alerts: DataFrame, minute_bars: DataFrame) -> DataFrame:
         """Both streams as one, so that one checkpoint covers them."""
-        events = alerts.select("alert_id", "symbol", "cutoff", "alert_price").unionByName(
-            validation.five_minute_opens(minute_bars), allowMissingColumns=True
-        )
-        return derive(events.where("cutoff IS NOT NULL"), week_start=clock.week_start("to_date(cutoff)"))
+        prices = alerts.select("alert_id", "symbol", "cutoff", "alert_price")
+        both = prices.unionByName(validation.five_minute_opens(minute_bars), allowMissingColumns=True)
+        return derive(both.where("cutoff IS NOT NULL"), date="to_date(cutoff)")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.remember(self.LOG, batch, batch_id)
-        weeks = distinct_values(batch, "week_start")
-        events = self.store.table(self.LOG).read(**weeks)
-        alerts = events.where("alert_id IS NOT NULL").select("alert_id", "symbol", "cutoff", "alert_price", "week_start")
+        dates = touched(batch, "date")
+        events = self.remember(self.LOG, batch, batch_id).read_folders(**dates)
+        alerts = events.where("alert_id IS NOT NULL").select("alert_id", "symbol", "cutoff", "alert_price").distinct()
         opens = events.where("alert_id IS NULL").select("symbol", "cutoff", "bar_id", "validation_price")
-        checked = validation.validate_prices(alerts.dropDuplicates(["alert_id"]), opens)
-        report = self.store.table(self.REPORT).replace_units(clock.with_slot(checked), "week_start").read(**weeks)
-        status = derive(validation.slot_status(report), week_start=clock.week_start("to_date(cutoff)"))
-        if failing := self.store.table(self.RESULT).replace_units(status, "week_start").read(**weeks).where("NOT slot_ok").count():
+        checked = clock.with_slot(validation.validate_prices(alerts, opens))
+        report = self.store.table(self.REPORT).replace_folders(checked).read_folders(**dates)
+
+        status = derive(validation.slot_status(report), date="to_date(cutoff)")
+        stored = self.store.table(self.RESULT).replace_folders(status).read(**dates)
+        if failing := stored.where("NOT slot_ok").count():
             log.warning("batch %d leaves %d slots with failing alert prices", batch_id, failing)
 
     def result(self) -> DataFrame:
-        return self.store.table(self.RESULT).read().drop("week_start")
+        return self.store.table(self.RESULT).read().drop("date")

@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from duckdb import DuckDBPyConnection as Database
 
 from barloom.operators.features import FAMILIES, MODEL_INPUTS
 from barloom.queries.sql import statement
@@ -25,7 +25,7 @@ _CALENDAR_CUTOFFS = "SELECT symbol, unnest((SELECT list(cutoff) FROM calendar))
 BAR_CLOSES = "SELECT symbol, ts + INTERVAL 30 MINUTE AS cutoff, ts AS through FROM clean WHERE ts::TIME <= TIME '15:00'"
 
 
-def replayed_features(db: duckdb.DuckDBPyConnection, days: int, min_bars: int, cutoffs: str | None = None) -> pd.DataFrame:
+def replayed_features(db: Database, days: int, min_bars: int, cutoffs: str | None = None) -> pd.DataFrame:
     """Every unrounded feature of every symbol at every cutoff, benchmark columns included."""
     db.sql(f"CREATE OR REPLACE TABLE clean AS {statement('session_bars')}")
     db.sql(f"CREATE OR REPLACE TABLE calendar AS {statement('trading_calendar')}")
@@ -57,17 +57,20 @@ def replayed_features(db: duckdb.DuckDBPyConnection, days: int, min_bars: int, c
                           ("5d_diff", "price_5Ddiff"), ("20d_diff", "price_20Ddiff")):
         rows[f"bench_{name}"] = (rows[feature] - market[feature]) / rows[feature].replace(0, np.nan)
     return rows.drop(columns="copy").assign(
-        date=rows.cutoff.dt.date, bench_5d=market.price_5Ddiff, bench_20d=market.price_20Ddiff, bench_range_vol=market.price_range_D
+        date=rows.cutoff.dt.date,
+        bench_5d=market.price_5Ddiff,
+        bench_20d=market.price_20Ddiff,
+        bench_range_vol=market.price_range_D,
     )
 
 
-def members(db: duckdb.DuckDBPyConnection, rows: pd.DataFrame, universe: str) -> pd.DataFrame:
+def members(db: Database, rows: pd.DataFrame, universe: str) -> pd.DataFrame:
     """The rows of a ticker list's symbols."""
     return rows[rows.symbol.isin(db.sql(f"SELECT symbol FROM universes WHERE universe = '{universe}'").df().symbol)]
 
 
-def live_snapshots(db: duckdb.DuckDBPyConnection) -> pd.DataFrame:
-    """The live list's rounded snapshot at every cutoff, with ``bar_ts`` and the model inputs that are derived from it."""
+def live_snapshots(db: Database) -> pd.DataFrame:
+    """The live list's rounded snapshot at every cutoff, with ``bar_ts`` and the derived model inputs."""
     return with_derived_inputs(members(db, replayed_features(db, 70, 1), "live").round(6))
 
 
@@ -80,11 +83,14 @@ def with_derived_inputs(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def training_set(db: duckdb.DuckDBPyConnection) -> pd.DataFrame:
+def training_set(db: Database) -> pd.DataFrame:
     """The training table with one column per feature."""
     rows = members(db, replayed_features(db, 112, 100), "trend").drop(columns="bar_ts")
     db.register("unlabelled", rows[["symbol", "cutoff", "alert_price"]])
-    db.sql("CREATE OR REPLACE TABLE logged_alerts AS SELECT row_number() OVER () AS alert_id, *, cutoff::DATE AS date FROM unlabelled")
+    db.sql("""
+        CREATE OR REPLACE TABLE logged_alerts AS
+        SELECT row_number() OVER () AS alert_id, *, cutoff::DATE AS date FROM unlabelled
+    """)
     labels = db.sql(statement("forward_labels", given=["logged_alerts"])).df().drop(columns="alert_id")
     return rows.merge(labels, on=["symbol", "cutoff"]).round(6)
 
@@ -93,7 +99,7 @@ def flat(packed: pa.Table) -> pa.Table:
     """Unpack the family arrays of a snapshot into one column per feature."""
     for field in packed.schema:
         if pa.types.is_list(field.type):
-            names = MODEL_INPUTS if field.name == "inputs" else [n for n in FAMILIES[field.name] if n not in packed.column_names]
+            names = [name for name in FAMILIES.get(field.name, MODEL_INPUTS) if name not in packed.column_names]
             values = packed[field.name].combine_chunks().flatten()
             assert len(values) == len(names) * packed.num_rows
             for place, name in enumerate(names):
@@ -129,7 +135,7 @@ def walk(tree: list | None, inputs: dict) -> float:
     return 0.0
 
 
-def scores(db: duckdb.DuckDBPyConnection, inputs: pa.Table) -> pa.Table:
+def scores(db: Database, inputs: pa.Table) -> pa.Table:
     """Every routed strategy's prediction for rows of model inputs, one tree and one row at a time."""
     weeks: dict = {}
     for config in db.sql("SELECT * FROM model_configs ORDER BY config_id").to_arrow_table().to_pylist():

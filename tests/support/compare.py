@@ -35,7 +35,7 @@ def as_table(rows: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
 
 
 def assert_same(actual, expected, key: Sequence[str] = (), atol: float = 1e-9, rtol: float = 1e-9) -> None:
-    """Both hold the same rows. Without a ``key``, rows are matched on all columns that are neither doubles nor lists."""
+    """Both hold the same rows. Without a ``key``, rows are matched on all columns but doubles and lists."""
     actual, expected = as_table(actual), as_table(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
