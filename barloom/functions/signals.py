@@ -126,19 +126,26 @@ def natural_spline(knots: np.ndarray, values: np.ndarray, at: np.ndarray, sweeps
     return values[k] + slope[k] * left - left * right * curve / (6 * width[k])
 
 
+def _upper_envelope(x: np.ndarray, maxima: np.ndarray) -> np.ndarray:
+    """The spline through the maxima. At each end it continues their line, staying above ``x`` (Wu and Huang, 2009)."""
+
+    def at_end(end: int, nearest: np.ndarray) -> float:
+        slope = (x[nearest[1]] - x[nearest[0]]) / (nearest[1] - nearest[0]) if len(nearest) > 1 else 0.0
+        return max(x[end], x[nearest[0]] + slope * (end - nearest[0]))
+
+    last = len(x) - 1
+    values = np.concatenate([[at_end(0, maxima)], x[maxima], [at_end(last, maxima[::-1])]])
+    return natural_spline(np.concatenate([[0], maxima, [last]]), values, np.arange(len(x)))
+
+
 def _envelope_mean(x: np.ndarray) -> np.ndarray | None:
-    """The mean of the splines through the maxima and the minima, or None if ``x`` no longer oscillates."""
+    """The mean of the upper and the lower envelope, or None if ``x`` no longer oscillates."""
     moves = np.flatnonzero(np.diff(x))
     turns = np.diff(np.sign(np.diff(x)[moves]))
     if np.count_nonzero(turns) < 3:
         return None
     places = (moves[:-1] + 1 + moves[1:]) // 2
-    envelopes = []
-    for extrema in (places[turns < 0], places[turns > 0]):
-        first, last = extrema[1::-1], extrema[:-3:-1]
-        mirrored = np.concatenate([-first, extrema, 2 * (len(x) - 1) - last])
-        envelopes.append(natural_spline(mirrored, x[np.concatenate([first, extrema, last])], np.arange(len(x))))
-    return (envelopes[0] + envelopes[1]) / 2
+    return (_upper_envelope(x, places[turns < 0]) - _upper_envelope(-x, places[turns > 0])) / 2
 
 
 def empirical_modes(x: np.ndarray, max_modes: int, tolerance: float = 0.02, max_sifts: int = 20) -> list[np.ndarray]:

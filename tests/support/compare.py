@@ -55,5 +55,5 @@ def assert_same(actual, expected, key: Sequence[str] = (), atol: float = 1e-9, r
         if not same.all():
             row = int(np.flatnonzero(~same)[0])
             where = actual.select(key).slice(row, 1).to_pylist()[0]
-            problems.append(f"{field.name} differs in {(~same).sum()} rows, first {got[row]} != {wanted[row]} at {where}")
+            problems.append(f"{field.name}: {(~same).sum()} rows differ, as {got[row]} != {wanted[row]} at {where}")
     assert not problems, "\n".join(problems)

@@ -72,7 +72,9 @@ def awkward_bars() -> list[dict]:
     random = np.random.default_rng(7)
     grid = [start for start in half_hours(1600, FIRST_DAY) if start.date() <= LAST_DAY]
     thin_days = {day for day in weekdays(120, FIRST_DAY) if random.random() < 0.45}
-    off_grid = {start + timedelta(minutes=int(m)) for start in grid for m in random.integers(0, 30, random.poisson(0.3))}
+    off_grid = {
+        start + timedelta(minutes=int(m)) for start in grid for m in random.integers(0, 30, random.poisson(0.3))
+    }
     rows = [
         *_walk(random, "ZMKT", [start for start in grid[60:] if random.random() < 0.5]),
         *_walk(random, "THIN", [start for start in grid if start.date() in thin_days and random.random() < 0.4]),
