@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import derive
+from barloom.functions.frames import derive, listed
 
 EXCHANGE_ZONE = "America/New_York"
 OPEN_MINUTE = 9 * 60 + 30
@@ -32,6 +32,13 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _EPOCH_WEEKDAY = 3  # 1970-01-01 was a Thursday
 
+# The session's half hours, numbered within a week that starts on a Thursday. Testing for them converts a time once.
+_SESSION_HALF_HOURS = [
+    ((weekday - _EPOCH_WEEKDAY) % 7 * 24 * 60 + minute) // SLOT_MINUTES
+    for weekday in range(5)
+    for minute in range(OPEN_MINUTE, CLOSE_MINUTE, SLOT_MINUTES)
+]
+
 
 def literal(moment: date | datetime) -> str:
     """A date or wall-time literal."""
@@ -80,8 +87,8 @@ def exchange_hour(epoch_millis: str) -> str:
 
 def in_session(epoch_millis: str) -> str:
     """Whether an instant falls on a weekday from 09:30 until before 16:00."""
-    since_open = f"pmod({exchange_minute(epoch_millis)} - {OPEN_MINUTE}, {24 * 60})"
-    return f"(weekday({exchange_date(epoch_millis)}) < 5 AND {since_open} < {CLOSE_MINUTE - OPEN_MINUTE})"
+    half_hour = f"int(pmod({_wall_millis(epoch_millis)}, {7 * DAY_MILLIS}) div {SLOT_MINUTES * MINUTE_MILLIS})"
+    return f"({half_hour} IN ({listed(_SESSION_HALF_HOURS)}))"
 
 
 def exchange_clock(epoch_millis: str) -> dict[str, str]:

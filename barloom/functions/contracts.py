@@ -22,9 +22,7 @@ CONTRACT_PARTS = {
     "option_type": "if(substring(contract, -9, 1) = 'C', 'call', 'put')",
     "strike": "try_cast(right(contract, 8) AS INT) / 1000D",
 }
-IS_VALID_CONTRACT = (
-    rf"(contract RLIKE r'^O:[A-Z0-9]+\d{{6}}[CP]\d{{8}}\z' AND {CONTRACT_PARTS['expiration_date']} IS NOT NULL)"
-)
+IS_WELL_FORMED = r"contract RLIKE r'^O:[A-Z0-9]+\d{6}[CP]\d{8}\z'"
 
 
 def contract_stem(root: str, expiry: str, option_type: str) -> str:

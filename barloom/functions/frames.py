@@ -58,6 +58,11 @@ def inline(rows: DataFrame, structs: str) -> DataFrame:
     return rows.selectExpr("*", f"inline({structs})")
 
 
+def derive_once(rows: DataFrame, /, **named: str) -> DataFrame:
+    """Add costly columns. Spark would copy a plain expression into every later filter that reads it."""
+    return inline(rows.drop(*named), array([struct(**named)]))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], *version: str) -> DataFrame:
     """Keep, per key, the whole row with the greatest ``version``. Rows of equal version must be copies.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import features
 from barloom.operators.bars import regular_session, session_bars
-from barloom.operators.calendar import Calendar, holiday_dates, session_span
+from barloom.operators.calendar import Calendar, Dates, holiday_dates, session_span, within_dates
 from barloom.operators.point_in_time import History
 from barloom.sources.schemas import TABLES
 
@@ -42,6 +42,7 @@ class Market:
         self.index = index
         self._tables = tables
         self._bars_are_standing = False
+        self._span: Dates | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table, as it was landed."""
@@ -59,11 +60,11 @@ class Market:
         """Cleaned one-minute bars of the regular session."""
         return session_bars(self.table("minute_bars").where("multiplier = 1"))
 
-    def with_standing_bars(self, bars: DataFrame) -> Market:
-        """This market with its fetched bars replaced by a table that holds one usable bar per symbol and time."""
+    def with_standing_bars(self, bars: DataFrame, span: Dates) -> Market:
+        """This market on stored bars, which are usable and unique already and whose ``span`` is known."""
         tables = {**self._tables, "bars": bars}
         market = Market(self.spark, self.folder, benchmark=self.benchmark, index=self.index, **tables)
-        market._bars_are_standing = True
+        market._bars_are_standing, market._span = True, span
         return market
 
     def alerts(self, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -88,10 +89,17 @@ class Market:
     def holidays(self) -> frozenset[date]:
         return holiday_dates(self.table("holidays"))
 
-    @cached_property
-    def span(self) -> tuple[date, date]:
+    @property
+    def span(self) -> Dates:
         """The first and last date with a session bar of any symbol."""
-        return session_span(self.table("bars"))
+        self._span = self._span or session_span(self.table("bars"))
+        return self._span
+
+    def data_end(self, since: date | None) -> date:
+        """The last date with a session bar, if that is ``since`` or later. Older bars are not read to find it."""
+        if since is None or self._span:
+            return self.span[1]
+        return session_span(within_dates(self.table("bars"), since, None))[1]
 
     def calendar(self, first: date | None = None, last: date | None = None) -> Calendar:
         """The trading calendar between two dates or cutoffs. A missing bound is taken from the bars."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -11,6 +12,7 @@ from barloom.functions import clock
 from barloom.functions.frames import listed
 from barloom.operators.bars import usable_session_rows
 
+Dates = tuple[date, date]
 _NO_DATES = (date(1970, 1, 4), date(1970, 1, 3))
 
 
@@ -79,12 +81,18 @@ class Calendar:
         )
 
 
-def session_span(bars: DataFrame) -> tuple[date, date]:
+def session_span(bars: DataFrame) -> Dates:
     """The first and last date with a session bar; an empty span if there is none."""
     first, last = usable_session_rows(bars).selectExpr("min(t)", "max(t)").first()
     return _NO_DATES if first is None else (clock.to_wall_time(first).date(), clock.to_wall_time(last).date())
 
 
+def widened(span: Dates, dates: Sequence[date]) -> Dates:
+    """A span stretched to hold further dates."""
+    known = [*dates, *(() if span == _NO_DATES else span)]
+    return (min(known), max(known)) if known else span
+
+
 def holiday_dates(holidays: DataFrame) -> frozenset[date]:
     """The holiday table as a set. It has at most one row per calendar day, however large the market data is."""
     return frozenset(row.holiday_date for row in holidays.select("holiday_date").collect())

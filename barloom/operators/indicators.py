@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.functions.numeric import growth, price_range, ratio
+from barloom.functions.numeric import gap, growth, price_range, ratio
 from barloom.functions.rolling import Formulas
 
 SMOOTHING_ROWS = 15
@@ -157,7 +157,7 @@ def half_hour_formulas() -> Formulas:
     for rows in (14, 28, 56, 84):
         bars.define(f"volume_{rows}MA", f"{bars.sum_of_sums(sum14, 14, rows // 14)} / {rows}")
     for fast, slow in ((14, 56), (14, 84), (28, 84)):
-        bars.define(f"volume_{fast}_{slow}MA_diff", growth(f"volume_{fast}MA", f"volume_{slow}MA"))
+        bars.define(f"volume_{fast}_{slow}MA_diff", gap(f"volume_{fast}MA", f"volume_{slow}MA"))
     bars.define("volume_sum15", bars.sum_of_sums(sum5, 5, 3))
     # Despite their names, these two average plain volume over bars.
     for rows in (5, 10):

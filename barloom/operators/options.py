@@ -17,13 +17,24 @@ from barloom.functions.contracts import (
     EXPIRY_POLICIES,
     EXPIRY_REACH,
     HOURLY_BAND,
-    IS_VALID_CONTRACT,
+    IS_WELL_FORMED,
     WEEKLY_BAND,
     StrikeBand,
     contract_stem,
     strike_digits,
 )
-from barloom.functions.frames import aggregate, array, derive, distribute, explode, inline, latest, listed, struct
+from barloom.functions.frames import (
+    aggregate,
+    array,
+    derive,
+    derive_once,
+    distribute,
+    explode,
+    inline,
+    latest,
+    listed,
+    struct,
+)
 from barloom.functions.numeric import finite
 from barloom.operators.bars import IS_USABLE
 from barloom.operators.calendar import Calendar
@@ -36,26 +47,32 @@ INDEX_UNIVERSE, MON_WED_FRI_UNIVERSE = "index", "index_mwf"
 _WEEKLY_EXPIRIES = (4, 11, 18)  # three Fridays, in days from a Monday
 _SNAPSHOT_MEASURES = {"high": "max(h)", "low": "min(l)", "volume": "sum(v)"}
 _IN_SNAPSHOT_HOURS = f"hour BETWEEN {clock.OPEN_HOUR} AND {clock.FULL_HOURS[-1]}"
-_COUNTS = f"{IS_USABLE} AND {IS_VALID_CONTRACT} AND weekday({clock.exchange_date('t')}) < 5"
-
-
-def _with_clock(bars: DataFrame) -> DataFrame:
-    return derive(bars, date=clock.exchange_date("t"), hour=clock.exchange_hour("t"))
 
 
 def with_contract_parts(rows: DataFrame) -> DataFrame:
     """Add the ``root``, ``expiration_date``, ``option_type``, ``strike`` and ``days_to_expiration`` of ``contract``."""
-    return derive(derive(rows, **CONTRACT_PARTS), days_to_expiration="datediff(expiration_date, date)")
+    if "expiration_date" not in rows.columns:
+        rows = derive_once(rows, expiration_date=CONTRACT_PARTS["expiration_date"])
+    others = {name: sql for name, sql in CONTRACT_PARTS.items() if name not in rows.columns}
+    return derive(rows, **others, days_to_expiration="datediff(expiration_date, date)")
+
+
+def _valid_weekday_bars(bars: DataFrame) -> DataFrame:
+    """The weekday bars of valid contracts, with their exchange ``date`` and ``hour`` and their ``expiration_date``."""
+    expiry = f"if({IS_WELL_FORMED}, {CONTRACT_PARTS['expiration_date']}, NULL)"
+    parsed = derive_once(bars, date=clock.exchange_date("t"), hour=clock.exchange_hour("t"), expiration_date=expiry)
+    return parsed.where("expiration_date IS NOT NULL AND weekday(date) < 5")
 
 
 def usable_rows(option_bars: DataFrame) -> DataFrame:
-    """Usable weekday bars of valid contracts, repeats and all, with their exchange ``date`` and ``hour``."""
-    return _with_clock(option_bars.where(_COUNTS))
+    """Usable weekday bars of valid contracts, repeats and all, for questions that repeats do not affect."""
+    return _valid_weekday_bars(option_bars.where(IS_USABLE))
 
 
 def invalid_contracts(option_bars: DataFrame) -> DataFrame:
     """The bars whose contract id cannot be read, each once."""
-    return option_bars.where(f"NOT {IS_VALID_CONTRACT}").dropDuplicates(["bar_id"])
+    unreadable = f"NOT {IS_WELL_FORMED} OR {CONTRACT_PARTS['expiration_date']} IS NULL"
+    return option_bars.where(unreadable).dropDuplicates(["bar_id"])
 
 
 def contract_bars(option_bars: DataFrame) -> DataFrame:
@@ -64,8 +81,8 @@ def contract_bars(option_bars: DataFrame) -> DataFrame:
     A bar is ``active`` if it traded and its contract outlives the day.
     """
     key = ["underlying", "contract", "t"]
-    standing = latest(option_bars.where(_COUNTS).selectExpr(*key, "bar_id", "h", "l", "v"), key, "bar_id")
-    described = derive(with_contract_parts(_with_clock(standing)), active="v > 0 AND days_to_expiration > 0")
+    standing = latest(option_bars.where(IS_USABLE).selectExpr(*key, "bar_id", "h", "l", "v"), key, "bar_id")
+    described = derive(with_contract_parts(_valid_weekday_bars(standing)), active="v > 0 AND days_to_expiration > 0")
     return described.selectExpr(*key, "date", "hour", *CONTRACT_PARTS, "days_to_expiration", "active", "h", "l", "v")
 
 

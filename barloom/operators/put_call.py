@@ -136,15 +136,15 @@ def pooled(snapshots: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFram
     earlier_days = f"OVER ({_BY_DATE} RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING)"
     today = "OVER (PARTITION BY underlying, date ORDER BY hour)"
     volumes = select(side_volumes(snapshots), *KEY, calls="coalesce(call_volume, 0D)", puts="coalesce(put_volume, 0D)")
-    volumes = derive(
-        distribute(volumes, "underlying"),
-        lookback_calls=f"coalesce(sum(calls) {earlier_days}, 0D) + sum(calls) {today}",
-        lookback_puts=f"coalesce(sum(puts) {earlier_days}, 0D) + sum(puts) {today}",
-    )
+    in_lookback = {
+        f"lookback_{name}": f"coalesce(sum({term}) {earlier_days}, 0) + sum({term}) {today}"
+        for name, term in (("calls", "calls"), ("puts", "puts"), ("rows", "1"))
+    }
+    volumes = derive(distribute(volumes, "underlying"), **in_lookback)
 
     def pool(side: str, count: int) -> str:
-        reaches_too_far = f"lag(date, {count - 1}) OVER ({_BY_HOUR}) < date - {lookback_days}"
-        return f"if({reaches_too_far}, lookback_{side}, sum({side}) OVER ({_BY_HOUR} ROWS {count - 1} PRECEDING))"
+        last_rows = f"sum({side}) OVER ({_BY_HOUR} ROWS {count - 1} PRECEDING)"
+        return f"if(lookback_rows < {count}, lookback_{side}, {last_rows})"
 
     pools = {name: ratio(pool("puts", count), pool("calls", count)) for name, count in POOLS.items()}
     return derive(

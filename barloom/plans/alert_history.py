@@ -51,7 +51,8 @@ def label_alerts(
     """Write the alerts of some dates with their forward returns. Those without later bars are listed separately."""
     dates = Span(first, last)
     ahead = within_dates(market.session(), first, last and last + timedelta(labels.PATH_DAYS))
-    with cached(labels.with_labels(clock.with_hour(market.alerts(first, last)), ahead, market.span[1], anchor)) as rows:
+    logged = clock.with_hour(market.alerts(first, last))
+    with cached(labels.with_labels(logged, ahead, market.data_end(first), anchor)) as rows:
         store.table(LABELLED_ALERTS).replace(labels.labelled(rows), date=dates)
         store.table(UNLABELLED_ALERTS).replace(labels.unlabelled(rows), date=dates)
     return store.table(LABELLED_ALERTS).read(date=dates)

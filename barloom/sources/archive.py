@@ -36,7 +36,7 @@ def read_folder(
     """Read an archive folder as one row per file, like the ``snapshot_files`` table.
 
     ``prefix`` gives leading folders, such as ``trend/desk1``. With both dates given, only their months are listed.
-    Files that are missing, or vanish during the run, are skipped.
+    Files that are missing or cannot be read are skipped.
     """
     levels = ["*"] * (_PATH_DEPTH - 1) + ["*.csv"]
     if first and last:
@@ -48,8 +48,8 @@ def read_folder(
     folders = SharedPath(spark, folder).glob("/".join(levels[: max(len(given), 4 if first and last else 1)]))
     if not folders:
         return spark.createDataFrame([], TABLES["snapshot_files"])
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": levels[-1], "ignoreMissingFiles": "true"}
-    files = spark.read.format("binaryFile").options(**options).load(folders).selectExpr(
+    reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    files = reader.load(folders, recursiveFileLookup=True, pathGlobFilter=levels[-1]).selectExpr(
         f"substring_index(path, '/', -{_PATH_DEPTH}) AS file_path",
         "modificationTime AS modified_at",
         "string(content) AS body",

@@ -146,6 +146,16 @@ def test_snapshots_are_cumulative_and_the_day_sums_them(spark):
     assert (last.call_volume_D, last.put_volume_D, last.PCR_D) == (65, None, None)
 
 
+def test_pools_and_changes_stop_at_the_lookback(spark):
+    puts = {"2024-05-06": 900.0, "2024-06-03": 100.0, "2024-06-04": 300.0}
+    trades = [option(f"{day} 15:00", "O:AAA240607P00010000", v=volume) for day, volume in puts.items()]
+    trades += [option(f"{day} 15:00", "O:AAA240607C00010000", v=100.0) for day in puts]
+    snapshots = options.hourly_snapshots(options.contract_bars(table(spark, "option_bars", trades)))
+    assert column(put_call.pooled(snapshots), "ten_day_pcr", "date") == [9, 5, 2]
+    features = put_call.features(put_call.ratios(snapshots), lookback_days=27)
+    assert column(features, "PCR_D_change", "date") == column(features, "PCR_H_change", "date") == [None, None, 2]
+
+
 def test_strike_grids_multiply_in_doubles(spark):
     assert value(spark, WEEKLY_BAND.half_units("10D")) == list(range(14, 26))
     assert value(spark, HOURLY_BAND.half_units("170D"))[0] == 2 * 118
