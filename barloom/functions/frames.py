@@ -13,6 +13,8 @@ from barloom.session import shuffle_partitions
 SO_FAR = "ROWS UNBOUNDED PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_SALTS_PER_PARTITION = 4
+
 
 def listed(items: Iterable[object]) -> str:
     """SQL: expressions joined with commas."""
@@ -84,6 +86,17 @@ def top(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFra
     return numbered.where(f"position <= {count:d}")
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` that has one row per key, even if one key holds most of the rows.
+
+    The rows are salted, and a table row is copied only to the salts that ask for it. Adaptive execution cannot be left
+    to do this: it does not split a join whose other side was just aggregated on the same keys.
+    """
+    salted = derive(rows, _salt=f"pmod(xxhash64(*), {_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)})")
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def round_doubles(rows: DataFrame, places: int, but: Iterable[str] = ()) -> DataFrame:
     """Round every double column half to even, ``but`` the named ones."""
     doubles = [name for name, kind in rows.dtypes if kind == "double" and name not in but]

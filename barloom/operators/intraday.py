@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, array, derive, inline, select, struct, top
+from barloom.functions.frames import aggregate, array, derive, inline, lookup, select, struct, top
 from barloom.functions.numeric import gap, growth, round_even
 from barloom.operators.bars import ohlcv
 
@@ -82,7 +82,7 @@ def with_market_prices(alerts: DataFrame, session: DataFrame) -> DataFrame:
         day_close="max_by(c, t)",
     )
     return select(
-        derive(alerts, _date="to_date(cutoff)").join(days, ["symbol", "_date"], "left"),
+        lookup(derive(alerts, _date="to_date(cutoff)"), days, ["symbol", "_date"]),
         *alerts.columns,
         hour_open=f"get(opens, hour(cutoff) - {clock.OPEN_HOUR})",
         prior_hour_close=f"get(closes, hour(cutoff) - {clock.OPEN_HOUR + 1})",

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive, explode, select, struct
+from barloom.functions.frames import aggregate, derive, explode, lookup, select, struct
 from barloom.functions.numeric import finite, gap
 from barloom.operators.bars import resample
 
@@ -117,7 +117,7 @@ def with_labels(alerts: DataFrame, session: DataFrame, data_end: date, anchor: s
     wanted = sent.join(keyed.select(*day).distinct(), day, "left_semi")
     weeks = aggregate(wanted, day, steps="sort_array(flatten(collect_list(steps)))")
 
-    rows = keyed.join(paths.with_path(weeks, "steps", "_weekday").select(*day, "path"), day, "left")
+    rows = lookup(keyed, paths.with_path(weeks, "steps", "_weekday").select(*day, "path"), day)
     return select(paths.with_horizons(rows), *alerts.columns, **label_columns(finite("alert_price"), data_end))
 
 

@@ -1,8 +1,7 @@
 """Option bars, their hourly and daily snapshots, and the choice of contracts to keep.
 
-One index fund can account for much of all option trading, so the large shuffles are keyed by contract. Rows meet
-their underlying's close in an equi-join against one row per underlying and day, which adaptive execution
-broadcasts when it is small and splits when it is skewed.
+One index fund can account for much of all option trading, so the large shuffles are keyed by contract. Only cleaned
+rows meet their underlying's close, in an equi-join by underlying *and* date, where a key holds one day of one chain.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ from barloom.functions.frames import (
     inline,
     latest,
     listed,
+    lookup,
     struct,
 )
 from barloom.functions.numeric import finite
@@ -245,7 +245,7 @@ def with_otm_contracts(alerts: DataFrame, rows: DataFrame) -> DataFrame:
     )
     is_kept = f"r -> r.level > {outwards} * {finite('alert_price')} AND r.since <= to_date(cutoff)"
     kept = derive(
-        asked.join(ladders, chain, "left"),
+        lookup(asked, ladders, chain),
         digits=f"coalesce(filter(ladder, {is_kept}).digits, array())",
         far=contract_stem("symbol", "expiry_2wk", "option_type"),
         near=contract_stem("symbol", "expiry_1wk", "option_type"),

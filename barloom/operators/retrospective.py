@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive, select, struct
+from barloom.functions.frames import aggregate, derive, lookup, select, struct
 from barloom.functions.numeric import gap, growth, price_range
 from barloom.functions.rolling import Formulas
 from barloom.operators import indicators
@@ -100,7 +100,7 @@ def with_dispersion(alerts: DataFrame, daily: DataFrame, lookback_days: int = DI
     alerts = alerts.drop(*DISPERSIONS, *RANGE_MEANS)
     keyed = derive(alerts, _date="to_date(cutoff)")
     statistics = _dispersion(daily, keyed.selectExpr("symbol", "_date AS date").distinct(), lookback_days)
-    joined = keyed.join(statistics.withColumnRenamed("date", "_date"), ["symbol", "_date"], "left")
+    joined = lookup(keyed, statistics.withColumnRenamed("date", "_date"), ["symbol", "_date"])
     return joined.selectExpr(*alerts.columns, *DISPERSIONS, *RANGE_MEANS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import SO_FAR, derive, explode, select, struct
+from barloom.functions.frames import SO_FAR, derive, explode, lookup, select, struct
 from barloom.functions.numeric import ratio
 from barloom.functions.rolling import Formulas
 from barloom.operators.bars import resample
@@ -94,10 +94,10 @@ def _hour_and_day_terms(session: DataFrame) -> DataFrame:
 def merge_with_alerts(alerts: DataFrame, terms: DataFrame) -> DataFrame:
     """Alerts and term-structure rows side by side; ``found_in`` says 'both', 'alerts' or 'features'.
 
-    This is a full outer join in two halves, because Spark can split a crowded slot only in a one-sided join.
+    This is a full outer join in two halves, because a crowded slot can be split only in a one-sided join.
     """
     slot = ["symbol", "cutoff"]
-    matched = alerts.select(*slot, "alert_id", "strategy").join(derive(terms, found_in="'both'"), slot, "left")
+    matched = lookup(alerts.select(*slot, "alert_id", "strategy"), derive(terms, found_in="'both'"), slot)
     unmatched = derive(terms.join(alerts.select(*slot).distinct(), slot, "left_anti"), found_in="'features'")
     merged = derive(matched, found_in="coalesce(found_in, 'alerts')").unionByName(unmatched, allowMissingColumns=True)
     return merged.selectExpr(*slot, "alert_id", "strategy", "found_in", *TERM_COLUMNS)

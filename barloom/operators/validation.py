@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive, latest
+from barloom.functions.frames import aggregate, derive, latest, lookup
 from barloom.functions.numeric import double, finite, gap
 from barloom.operators.bars import IS_USABLE
 
@@ -28,7 +28,7 @@ def five_minute_opens(minute_bars: DataFrame) -> DataFrame:
 
 def validate_prices(alerts: DataFrame, opens: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Add the ``REPORT_COLUMNS``. An alert passes only if both prices exist and differ by less than ``tolerance``."""
-    priced = alerts.join(latest(opens, ["symbol", "cutoff"], "bar_id"), ["symbol", "cutoff"], "left")
+    priced = lookup(alerts, latest(opens, ["symbol", "cutoff"], "bar_id"), ["symbol", "cutoff"])
     miss = f"abs({gap('validation_price', finite('alert_price'))})"
     return derive(
         priced,

@@ -77,9 +77,9 @@ def merge_term_structure(
         return table.lacking(within(clock.with_hour(rows), date=dates), "date", "hour", date=dates)
 
     minutes, session = (within_dates(series, None, last) for series in (market.minutes(), market.session()))
-    terms = term_structure.term_structure(minutes, session)
-    merged = term_structure.merge_with_alerts(unwritten(market.alerts(first, last)), unwritten(terms))
-    return table.append(clock.with_hour(merged)).read(date=dates)
+    with cached(unwritten(term_structure.term_structure(minutes, session))) as terms:
+        merged = term_structure.merge_with_alerts(unwritten(market.alerts(first, last)), terms)
+        return table.append(clock.with_hour(merged)).read(date=dates)
 
 
 def list_contracts(market: Market, store: Store, *, first: date | None = None, last: date | None = None) -> DataFrame:
