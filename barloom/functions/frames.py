@@ -92,7 +92,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     The rows are salted, and a table row is copied only to the salts that ask for it. Adaptive execution cannot be left
     to do this: it does not split a join whose other side was just aggregated on the same keys.
     """
-    salted = derive(rows, _salt=f"pmod(xxhash64(*), {_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)})")
+    exact = [f"`{name}`" for name, kind in rows.dtypes if kind in ("bigint", "int", "string", "date", "timestamp_ntz")]
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salted = derive(rows, _salt=f"pmod(xxhash64({listed(exact)}), {salts})")
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
