@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import round_even
-from barloom.session import shuffle_partitions
+from barloom.session import cores, shuffle_partitions, underfills_cores
 
 SO_FAR = "ROWS UNBOUNDED PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -106,16 +106,15 @@ def round_doubles(rows: DataFrame, places: int, but: Iterable[str] = ()) -> Data
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to unpack when they come from fewer files than there are cores."""
-    spark = documents.sparkSession
-    if documents.isStreaming or not 0 < len(documents.inputFiles()) < spark.sparkContext.defaultParallelism:
+    """Deal out rows that are costly to unpack over all cores. A large input has enough partitions, and stays put."""
+    if documents.isStreaming or not underfills_cores(documents):
         return documents
-    return documents.repartition(shuffle_partitions(spark))
+    return documents.repartition(cores(documents.sparkSession))
 
 
 def distribute(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` ahead of work that is heavy for its bytes, such as many windows or a large explode.
 
-    The partition count is pinned, since adaptive execution would merge the partitions and leave most cores idle.
+    Adaptive execution sizes the partitions of a large input. It would merge those of a small one onto a core or two.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(cores(rows.sparkSession), *keys) if underfills_cores(rows) else rows.repartition(*keys)

@@ -127,9 +127,9 @@ def _benchmark(own_bars: DataFrame, calendar: Calendar, history: History, names:
 
 
 def snapshot_columns_for(inputs: Iterable[str]) -> list[str]:
-    """The snapshot columns from which the given model inputs are made."""
-    sources = (CD_VOL_INPUTS if name == "cd_vol" else () if name in _DERIVED_INPUTS else (name,) for name in inputs)
-    return list(dict.fromkeys(name for names in sources for name in names))
+    """The snapshot columns from which the given model inputs, and ``cd_vol``, are made."""
+    copied = [name for name in inputs if name not in _DERIVED_INPUTS]
+    return list(dict.fromkeys([*copied, *CD_VOL_INPUTS]))
 
 
 def model_input(name: str) -> str:

@@ -38,6 +38,7 @@ from barloom.functions.frames import (
 from barloom.functions.numeric import finite
 from barloom.operators.bars import IS_USABLE
 from barloom.operators.calendar import Calendar
+from barloom.session import shuffle_partitions
 
 SNAPSHOT_VALUES = ("contract", "option_type", "high", "low", "volume")
 HOURLY_SNAPSHOT = ("underlying", "date", "hour", *SNAPSHOT_VALUES)
@@ -201,7 +202,9 @@ def weekly_contracts(weeks: DataFrame, band: StrikeBand = WEEKLY_BAND) -> DataFr
     """Every contract to request in each of the ``priced_weeks``, whether or not it trades."""
     expiries = explode(weeks, "expiration_date", array(f"date_add(week_start, {days})" for days in _WEEKLY_EXPIRIES))
     chains = explode(expiries, "option_type", "array('call', 'put')")
-    chains = distribute(derive(chains, stem=contract_stem("underlying", "expiration_date", "option_type")), "stem")
+    chains = derive(chains, stem=contract_stem("underlying", "expiration_date", "option_type"))
+    # One short row becomes hundreds, so these partitions must not be merged for being small.
+    chains = chains.repartition(shuffle_partitions(weeks.sparkSession), "stem")
     strikes = derive(explode(chains, "halves", band.half_units("close")), strike="halves / 2")
     contracts = derive(strikes, contract=f"concat('O:', stem, {strike_digits('strike')})")
     return contracts.select("underlying", "week_start", "contract", "expiration_date", "option_type", "strike")

@@ -14,6 +14,7 @@ _SETTINGS = {
     # A full feature plan compiles about 300 classes. Spark keeps 100, and would compile them again for every task.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_PARTITION_BYTES = 64 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,6 +28,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def underfills_cores(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so small, by Spark's estimate, that partitions of the usual size would leave cores idle."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) < cores(rows.sparkSession) * _PARTITION_BYTES
+
+
 @contextmanager
 def scoped_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the user has set already."""

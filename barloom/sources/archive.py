@@ -6,7 +6,7 @@ taken whole, as one row, and its columns are bound by name, file by file, in a s
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,8 @@ from barloom.sources.schemas import TABLES
 from barloom.sources.scopes import Span, within
 
 CORE_COLUMNS = ("alert_price", "price_change_D", "return_vol_5D", "return_vol_10D")
-LABEL_COLUMNS = ("one_max", "one_min", "one_pct", "three_max", "three_min", "three_pct")
+_ONE_DAY, _THREE_DAYS = ("one_max", "one_min", "one_pct"), ("three_max", "three_min", "three_pct")
+LABEL_COLUMNS = _ONE_DAY + _THREE_DAYS
 VALUE_COLUMNS = (
     *CORE_COLUMNS, "range_volatility", "volume_14_56MA_diff", "volume_cycle_z_scores", "price_change_absolute_H",
     "return_vol_8H", "rsi", "H_L", "DMplus", *LABEL_COLUMNS,
@@ -38,18 +39,11 @@ def read_folder(
     ``prefix`` gives leading folders, such as ``trend/desk1``. With both dates given, only their months are listed.
     Files that are missing or cannot be read are skipped.
     """
-    levels = ["*"] * (_PATH_DEPTH - 1) + ["*.csv"]
-    if first and last:
-        months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-        levels[2] = "{" + ",".join(sorted({f"{month // 12:04d}" for month in months})) + "}"
-        levels[3] = "{" + ",".join(sorted({f"{month % 12 + 1:02d}" for month in months})) + "}"
-    given = [name for name in prefix.split("/") if name]
-    levels[: len(given)] = given
-    folders = SharedPath(spark, folder).glob("/".join(levels[: max(len(given), 4 if first and last else 1)]))
+    folders = SharedPath(spark, folder).glob(_folder_pattern(prefix, first, last))
     if not folders:
         return spark.createDataFrame([], TABLES["snapshot_files"])
     reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
-    files = reader.load(folders, recursiveFileLookup=True, pathGlobFilter=levels[-1]).selectExpr(
+    files = reader.load(folders, recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
         f"substring_index(path, '/', -{_PATH_DEPTH}) AS file_path",
         "modificationTime AS modified_at",
         "string(content) AS body",
@@ -57,6 +51,16 @@ def read_folder(
     return snapshot_files(files, first, last).select(*files.columns)
 
 
+def _folder_pattern(prefix: str, first: date | None, last: date | None) -> str:
+    """A pattern for the folders that can hold the wanted files."""
+    given = [name for name in prefix.split("/") if name]
+    if not (first and last and first <= last) or len(given) > 2:
+        return "/".join(given) or "*"
+    dataset, desk = [*given, "*", "*"][:2]
+    months = {f"{first + timedelta(days):%Y/%m}" for days in range((last - first).days + 1)}
+    return f"{dataset}/{desk}/{{{','.join(sorted(months))}}}"
+
+
 def snapshot_files(files: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
     """The files with a valid path, optionally of some dates, with the ``dataset``, ``desk`` and ``cutoff`` in it."""
     year, month, day = (f"try_cast(split_part(file_path, '/', {k}) AS INT)" for k in (3, 4, 5))
@@ -121,7 +125,7 @@ def repaired_lines(files: DataFrame) -> DataFrame:
     ``merged`` files hold leaked indexes and most columns twice, ending ``_x`` and ``_y``; the ``_x`` copy counts.
     ``swapped`` files have the one-day and three-day labels under each other's names.
     """
-    exchanged = {name: LABEL_COLUMNS[(k + 3) % 6] for k, name in enumerate(LABEL_COLUMNS)}
+    exchanged = dict(zip(_ONE_DAY + _THREE_DAYS, _THREE_DAYS + _ONE_DAY))
     swaps = " ".join(f"WHEN dataset = 'swapped' AND name = '{old}' THEN '{new}'" for old, new in exchanged.items())
     header = f"""transform(header, name -> CASE
         WHEN name = '' OR startswith(name, 'Unnamed:') THEN NULL

@@ -56,6 +56,10 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            self._rename_over(draft)
+
+    def _rename_over(self, draft) -> None:
         rename = self._java("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.functions.frames import aggregate, derive, select
-from barloom.session import scoped_defaults, scratch_folder
+from barloom.session import cores, scoped_defaults, scratch_folder
 from barloom.sources.files import SharedPath
 from barloom.sources.scopes import PERIODS, in_scope, listed_values, periods_of
 
@@ -99,8 +99,8 @@ class Table:
         if "date" in scope:
             reached |= {name: periods_of(scope["date"], name) for name in self._hidden if name in PERIODS}
         reader = self.spark.read.schema(self._schema()).options(**_FORMAT_OPTIONS[self.layout.format])
-        listing_tasks = self.spark.sparkContext.defaultParallelism
-        with scoped_defaults(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        listing_task_per_core = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
+        with scoped_defaults(self.spark, listing_task_per_core):
             return reader.load(str(self.path), self.layout.format).where(in_scope(reached))
 
     def replace(self, rows: DataFrame, **scope: object) -> Table:
