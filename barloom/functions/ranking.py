@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import SO_FAR, aggregate, derive, listed, select
+from barloom.functions.frames import SO_FAR, aggregate, array, derive, listed, select
 from barloom.functions.numeric import double, ratio
 from barloom.session import materialize
 
@@ -37,6 +37,21 @@ def with_positions(ranges: DataFrame, keys: Sequence[str], order: Sequence[str],
     return derive(ranges.join(offsets, [*keys, "_range"]), position=f"_offset + {in_range}").drop("_range", "_offset")
 
 
+def describe_small(values: DataFrame, keys: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
+    """What ``describe`` gives, in one aggregation, for groups that are known to fit in a task."""
+    found = f"percentile(value, {array(double(percent / 100) for percent in percentiles)})"
+    return aggregate(
+        values.where("value IS NOT NULL"),
+        keys,
+        n="count(*)",
+        mean="avg(value)",
+        std="stddev_samp(value)",
+        minimum="min(value)",
+        **{f"p{percent}": f"{found}[{k}]" for k, percent in enumerate(percentiles)},
+        maximum="max(value)",
+    )
+
+
 def describe(values: DataFrame, keys: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """Per group of non-null ``value``: count, mean, sample deviation, extremes and exact interpolated percentiles."""
     counts = aggregate(values.where("value IS NOT NULL"), [*keys, "value"], copies="count(*)")

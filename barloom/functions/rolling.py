@@ -169,6 +169,10 @@ class Formulas:
         """The inputs that a forming bar must have in order to compute ``names``."""
         return [name for name in self._behind(names, through_carried=False) if name in self.inputs]
 
+    def reach(self, names: Iterable[str]) -> int:
+        """How many earlier rows ``names`` read."""
+        return self._warmup(*self._behind(names, through_carried=True)) - 1
+
     def _reads(self, sql: str) -> tuple[str, ...]:
         return tuple(word for word in _WORD.findall(sql) if word in self or word in self.inputs)
 

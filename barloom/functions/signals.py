@@ -1,62 +1,26 @@
-"""The few signal transforms that Spark has no expression for, and the way they are applied to each symbol's series."""
+"""The few signal transforms that Spark has no expression for. Each works on one segment of one series."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping, Sequence
 from math import comb
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 # These functions travel inside the tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Transform = Callable[[np.ndarray], Mapping[str, np.ndarray]]
-
-
-def per_series(rows: DataFrame, value: str, transform: Transform, added: str, by: Sequence[str] = ()) -> DataFrame:
-    """Run ``transform`` on each symbol's ``value`` in ``ts`` order, and append the columns declared in ``added``.
-
-    ``by`` splits a symbol into several series. NaN results become null.
-    """
-
-    def apply(series: pa.Table) -> pa.Table:
-        series = series.sort_by("ts")
-        for name, column in transform(series[value].to_numpy()).items():
-            series = series.append_column(name, pa.array(column, mask=np.isnan(column)))
-        return series
-
-    return rows.groupBy("symbol", *by).applyInArrow(apply, StructType([*rows.schema, *StructType.fromDDL(added)]))
-
-
-def summarize_series(rows: DataFrame, value: str, transform: Transform, columns: str) -> DataFrame:
-    """Reduce each symbol's ``value``, in ``ts`` order, to new rows with the declared ``columns``."""
-
-    def apply(series: pa.Table) -> pa.Table:
-        summary = pa.table(transform(series.sort_by("ts")[value].to_numpy()))
-        return summary.add_column(0, "symbol", pa.repeat(series["symbol"][0], len(summary)))
-
-    return rows.groupBy("symbol").applyInArrow(apply, f"symbol string, {columns}")
-
-
-def lag_products(x: np.ndarray, lags: int) -> np.ndarray:
-    """Along the last axis, the sums of centred ``x[i] * x[i + k]`` for ``k`` below ``lags``; all 0 if ``x`` is flat."""
-    shifted, size = x - x[..., :1], x.shape[-1]
-    centred = shifted - shifted.mean(axis=-1, keepdims=True)
-    sums = [np.einsum("...i,...i", centred[..., : size - k], centred[..., k:]) for k in range(min(lags, size))]
-    return np.stack(sums, axis=-1)
-
 
 def tallest_peak_lags(x: np.ndarray, window: int, batch: int = 4096) -> np.ndarray:
     """For the window starting at each row, the lag of its tallest autocorrelation peak; 0 without one."""
     lags = np.zeros(len(x), dtype=np.int32)
     for start in range(0, len(x) - window + 1, batch):
-        r = lag_products(sliding_window_view(x[start : start + batch + window - 1], window), window)
+        windows = sliding_window_view(x[start : start + batch + window - 1], window)
+        shifted = windows - windows[:, :1]  # makes a flat window exactly 0
+        centred = shifted - shifted.mean(axis=1, keepdims=True)
+        r = np.column_stack([np.einsum("wi,wi->w", centred[:, : window - k], centred[:, k:]) for k in range(window)])
         is_peak = (r[:, 1:-1] > r[:, :-2]) & (r[:, 1:-1] > r[:, 2:])
         tallest = np.where(is_peak, r[:, 1:-1], -np.inf).argmax(axis=1) + 1
         lags[start : start + len(r)] = np.where(is_peak.any(axis=1), tallest, 0)
@@ -67,7 +31,7 @@ def rolling_stddev(x: np.ndarray, rows: int) -> np.ndarray:
     """The sample standard deviation of the last ``rows`` values; NaN until there are so many."""
     result = np.full(len(x), np.nan)
     if len(x) >= rows:
-        result[rows - 1 :] = sliding_window_view(x, rows).std(axis=1, ddof=1)
+        result[rows - 1 :] = sliding_window_view(x - x[0], rows).std(axis=1, ddof=1)
     return result
 
 
@@ -84,13 +48,13 @@ def daubechies(moments: int) -> np.ndarray:
     return taps * np.sqrt(2) / taps.sum()
 
 
-def wavelet_split(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list[np.ndarray], list[float]]:
-    """Split ``x`` into a smooth band and detail bands, coarsest first, with the energy of each band's coefficients.
+def wavelet_split(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Split ``x``, mirrored at both ends, into a smooth band and detail bands that sum to it, coarsest first.
 
-    The series is mirrored at both ends, and the bands sum to it.
+    Each band comes with its energy by row: the square of every coefficient, credited to the row where it stands.
     """
     if levels == 0:
-        return [x], [x @ x]
+        return [x], [x**2]
     wavelet = scaling[::-1] * (-1) ** np.arange(len(scaling))
     lead = len(scaling) - 2
 
@@ -108,7 +72,8 @@ def wavelet_split(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list
         bands = [x, *[np.zeros(len(x))] * levels]
     else:
         bands = [*(rebuild(band, scaling) for band in coarser), rebuild(detail, wavelet)]
-    return bands, [*energies, detail @ detail]
+    rows = np.minimum(2 * np.arange(len(detail)), len(x) - 1)
+    return bands, [np.bincount(rows, energy, len(x)) for energy in (*energies, detail**2)]
 
 
 def natural_spline(knots: np.ndarray, values: np.ndarray, at: np.ndarray, sweeps: int = 24) -> np.ndarray:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.series import Series
 from barloom.operators import features
 from barloom.operators.bars import regular_session, session_bars
 from barloom.operators.calendar import Calendar, Dates, holiday_dates, session_span, within_dates
@@ -56,9 +57,14 @@ class Market:
         """Cleaned half-hour bars of the regular session."""
         return regular_session(self.table("bars")) if self._bars_are_standing else session_bars(self.table("bars"))
 
-    def minutes(self) -> DataFrame:
-        """Cleaned one-minute bars of the regular session."""
-        return session_bars(self.table("minute_bars").where("multiplier = 1"))
+    def half_hours(self) -> Series:
+        """The session bars as one series per symbol."""
+        return Series.of(self.session(), source=self.table("bars"))
+
+    def minutes(self, last: date | None = None) -> Series:
+        """Cleaned one-minute bars of the regular session, optionally up to a date, as one series per symbol."""
+        fetched = within_dates(self.table("minute_bars").where("multiplier = 1"), None, last)
+        return Series.of(session_bars(fetched), source=fetched)
 
     def with_standing_bars(self, bars: DataFrame, span: Dates) -> Market:
         """This market on stored bars, which are usable and unique already and whose ``span`` is known."""

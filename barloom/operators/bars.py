@@ -1,8 +1,8 @@
 """Cleaning, resampling and merging of OHLCV bars.
 
 Repeats and refetches are reduced inside each task and shuffled by symbol *and* time, so a symbol that floods the
-feed is spread over the cluster. What remains of it is limited by the clock: 13 half hours, 7 hours and one day
-per trading day. Per-symbol windows elsewhere in the library run on these reduced series only.
+feed is spread over the cluster. Resampling reduces it further, to at most 7 hourly rows and one daily row per
+trading day, before any window sees its hourly or daily history.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.numeric import gap, growth, price_range, ratio
 from barloom.functions.rolling import Formulas
+from barloom.functions.series import Series
 
 SMOOTHING_ROWS = 15
 
@@ -223,9 +224,10 @@ def with_grain_names(bars: DataFrame, grain: str) -> DataFrame:
     return bars.withColumnsRenamed({name: f"{grain}_{name}" for name in "hlv"})
 
 
-def half_hour_indicators(session: DataFrame, names: Sequence[str]) -> DataFrame:
+def half_hour_indicators(series: Series, names: Sequence[str]) -> DataFrame:
     """The named indicators for every session bar, over each symbol's whole history."""
-    return HALF_HOURLY.over_series(session, names, "PARTITION BY symbol ORDER BY t").selectExpr("symbol", "ts", *names)
+    bars = series.segments(*HALF_HOURLY.inputs, before=HALF_HOURLY.reach(names))
+    return HALF_HOURLY.over_series(bars, names, series.order).where("owned").selectExpr("symbol", "ts", *names)
 
 
 def hourly_indicators(hourly: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -7,28 +7,29 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import aggregate
+from barloom.functions.frames import select
 from barloom.functions.numeric import double, ratio
+from barloom.functions.series import Series
 from barloom.session import materialize
 
 FEATURES = ("o", "h", "l", "c", "v", "hour", "t")
 _NO_VARIANCE = 1e-12
 
 
-def standardize(session: DataFrame) -> DataFrame:
+def standardize(series: Series) -> DataFrame:
     """Each of the ``FEATURES`` as a z-score within its symbol; a constant one becomes 0."""
     moments = {f"{name}_{kind}": f"{kind}({name})" for name in FEATURES for kind in ("avg", "stddev_pop")}
-    scores = [f"coalesce({ratio(f'{name} - {name}_avg', f'{name}_stddev_pop')}, 0D) AS {name}" for name in FEATURES]
-    return session.join(aggregate(session, ["symbol"], **moments), "symbol").selectExpr("symbol", "ts", *scores)
+    scores = {name: f"coalesce({ratio(f'{name} - {name}_avg', f'{name}_stddev_pop')}, 0D)" for name in FEATURES}
+    return select(series.with_totals(series.bars, **moments), "symbol", "ts", **scores)
 
 
-def project(session: DataFrame, components: int = 3) -> DataFrame:
+def project(series: Series, components: int = 3) -> DataFrame:
     """Each bar's coordinates ``pc1``, ``pc2``, ... on axes learned from all symbols together.
 
     ``time_component`` is the axis that follows time most closely and ``time_correlation`` its correlation with it.
     Spark sums the covariance matrix; only its 7 x 7 eigenproblem is solved outside.
     """
-    scores = materialize(standardize(session), "standardized")
+    scores = materialize(standardize(series), "standardized")
     pairs = list(combinations_with_replacement(range(len(FEATURES)), 2))
     products = scores.selectExpr(*[f"coalesce(avg({FEATURES[i]} * {FEATURES[j]}), 0D)" for i, j in pairs]).first()
     covariance = np.zeros((len(FEATURES), len(FEATURES)))

@@ -1,94 +1,119 @@
 """Frequency views of half-hour volume and range: low-pass trend, wavelet bands and empirical modes.
 
-These transforms are defined on a whole series and have no SQL form. Spark cleans and partitions the bars, and NumPy
-gets one column of one symbol at a time, about 3,300 values per year of history.
+Spark partitions the series and does the statistics. Only the transforms, which have no SQL form, run in NumPy.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.functions.frames import ALL_ROWS, array, derive, distribute, listed, select, struct
+from barloom.functions.fourier import with_lowpass
+from barloom.functions.frames import array, derive, inline, listed, select, struct
 from barloom.functions.numeric import double, price_range, ratio
-from barloom.functions.signals import daubechies, empirical_modes, lowpass, per_series, rolling_stddev, wavelet_split
+from barloom.functions.series import Series
+from barloom.functions.signals import daubechies, empirical_modes, lowpass, rolling_stddev, wavelet_split
 
 MEASURES = {"v": "v", "range_volatility": price_range("h", "l", "c")}
-_SERIES = "PARTITION BY symbol ORDER BY ts"
-_WHOLE = f"OVER ({_SERIES} {ALL_ROWS})"
 
+_MODE_OVERLAP = 2048  # many cycles of the slowest mode
 
-def lowpass_trend(session: DataFrame, shortest_cycle: int = 10) -> DataFrame:
+
+def lowpass_trend(series: Series, shortest_cycle: int = 10) -> DataFrame:
     """Volume without its straight-line trend (``detrended``), and that without its fast cycles (``smoothed``)."""
-    rows = derive(distribute(session, "symbol"), row=f"row_number() OVER ({_SERIES})")
-    line = f"avg(v) {_WHOLE} + coalesce(regr_slope(v, row) {_WHOLE}, 0D) * (row - avg(row) {_WHOLE})"
-    detrended = select(rows, "symbol", "ts", "v", detrended=f"v - ({line})")
-    return per_series(detrended, "detrended", lambda x: {"smoothed": lowpass(x, shortest_cycle)}, "smoothed double")
+    rows = series.with_totals(series.segments("v"), level="avg(v)", slope="regr_slope(v, row)")
+    rows = derive(rows, detrended="v - level - coalesce(slope, 0D) * (row - (length - 1) / 2)").drop("level", "slope")
+    if series.segment_rows:
+        smoothed = with_lowpass(rows, "detrended", shortest_cycle)
+    else:
+        smoothed = series.transform(
+            rows, "detrended", lambda x: {"smoothed": lowpass(x, shortest_cycle)}, "smoothed double"
+        )
+    return smoothed.select("symbol", "ts", "v", "detrended", "smoothed")
 
 
 def _band_names(levels: int) -> list[str]:
     return ["smooth", *(f"detail_{level}" for level in range(1, levels + 1))]
 
 
-def _measures(session: DataFrame) -> DataFrame:
-    """One row per bar and ``measure``, with its value ``x``."""
-    measures = array(struct(measure=repr(name), x=sql) for name, sql in MEASURES.items())
-    return distribute(session, "symbol").selectExpr("symbol", "ts", f"inline({measures})")
+def _wavelet_segments(series: Series, levels: int, moments: int, further_rows: int = 0) -> DataFrame:
+    """One row per bar and ``measure`` with its value ``x``, in segments that start on the coarsest band's grid."""
+    grid = 2**levels
+    if series.segment_rows and series.segment_rows % grid:
+        raise ValueError(f"segments must be a multiple of {grid} rows long")
+    overlap = grid * (2 * moments + math.ceil(further_rows / grid))
+    rows = series.segments("h", "l", "c", "v", before=overlap, after=overlap)
+    measures = inline(rows, array(struct(measure=repr(name), x=sql) for name, sql in MEASURES.items()))
+    return measures.select(*series.keys, "ts", "owned", "measure", "x")
 
 
-def wavelet_bands(session: DataFrame, levels: int = 4, moments: int = 8) -> DataFrame:
+def wavelet_bands(series: Series, levels: int = 4, moments: int = 8) -> DataFrame:
     """Split each of the ``MEASURES`` into Daubechies bands that sum to it: ``smooth``, then details, coarsest first."""
     names, scaling = _band_names(levels), daubechies(moments)
 
     def split(x: np.ndarray) -> dict[str, np.ndarray]:
         return dict(zip(names, wavelet_split(x, scaling, levels)[0]))
 
-    return per_series(_measures(session), "x", split, listed(f"{name} double" for name in names), by=["measure"])
-
+    schema = listed(f"{name} double" for name in names)
+    bands = series.transform(_wavelet_segments(series, levels, moments), "x", split, schema, "measure")
+    return bands.where("owned").select("symbol", "ts", "measure", "x", *names)
 
-def wavelet_features(session: DataFrame, levels: int = 4, moments: int = 8, rows: int = 20) -> DataFrame:
-    """Trend, volatility, anomaly score and energy share of each wavelet band, and ratios between detail bands.
 
-    The statistics are taken while the bands are at hand. As windows they would need a second, five times wider shuffle.
-    """
+def wavelet_features(series: Series, levels: int = 4, moments: int = 8, rows: int = 20) -> DataFrame:
+    """Trend, volatility, anomaly score and energy share of each wavelet band, and ratios between detail bands."""
     names, scaling = _band_names(levels), daubechies(moments)
-    columns = [f"{name}_{kind}" for name in names for kind in ("trend", "volatility", "anomaly", "relative_strength")]
+    added = [f"{name}{kind}" for name in names for kind in ("", "_energy", "_trend", "_volatility")]
 
-    def describe(x: np.ndarray) -> dict[str, np.ndarray]:
-        bands, energies = wavelet_split(x, scaling, levels)
+    def split(x: np.ndarray) -> dict[str, np.ndarray]:
         values = []
-        with np.errstate(invalid="ignore"):
-            for band, strength in zip(bands, np.divide(energies, sum(energies))):
-                shifted = band - band[0]
-                anomaly = (shifted - shifted.mean()) / shifted.std()
-                trend = np.diff(band, prepend=np.nan)
-                values += [trend, rolling_stddev(shifted, rows), anomaly, np.full(len(x), strength)]
-        return dict(zip(columns, values))
-
-    schema = listed(f"{column} double" for column in columns)
-    described = per_series(_measures(session), "x", describe, schema, by=["measure"])
-    ratios = {
-        f"detail_{i}_to_{j}_ratio": ratio(f"detail_{i}_volatility", f"detail_{j}_volatility")
-        for i, j in combinations(range(1, levels + 1), 2)
-    }
-    return select(described, "symbol", "ts", "measure", *columns, **ratios)
-
-
-def abnormal_volatility(session: DataFrame, max_modes: int = 5, rows: int = 20, deviations: float = 2.0) -> DataFrame:
+        for band, energy in zip(*wavelet_split(x, scaling, levels)):
+            values += [band, energy, np.diff(band, prepend=np.nan), rolling_stddev(band, rows)]
+        return dict(zip(added, values))
+
+    segments = _wavelet_segments(series, levels, moments, rows)
+    bands = series.transform(segments, "x", split, listed(f"{name} double" for name in added), "measure").where("owned")
+    totals, columns = {}, {}
+    for name in names:
+        totals |= {f"{name}_mean": f"avg({name})", f"{name}_spread": f"stddev_pop({name})"}
+        totals |= {f"{name}_power": f"sum({name}_energy)"}
+        columns |= {
+            f"{name}_trend": f"{name}_trend",
+            f"{name}_volatility": f"{name}_volatility",
+            f"{name}_anomaly": ratio(f"{name} - {name}_mean", f"{name}_spread"),
+            f"{name}_relative_strength": ratio(f"{name}_power", " + ".join(f"{band}_power" for band in names)),
+        }
+    for i, j in combinations(range(1, levels + 1), 2):
+        columns[f"detail_{i}_to_{j}_ratio"] = ratio(f"detail_{i}_volatility", f"detail_{j}_volatility")
+    return select(series.with_totals(bands, ["measure"], **totals), "symbol", "ts", "measure", **columns)
+
+
+def abnormal_volatility(series: Series, max_modes: int = 5, rows: int = 20, deviations: float = 2.0) -> DataFrame:
     """Flag the bars at which a symbol's half-hour range is unusually unsteady.
 
     ``detrended`` is the sum of the range's empirical modes, which leaves out its slow trend. A bar is ``abnormal`` if
-    the ``rolling_std`` of that exceeds ``threshold``: its own mean plus so many of its standard deviations.
+    the ``rolling_std`` of that exceeds ``threshold``: its own mean plus so many of its standard deviations. A series
+    that is split is decomposed segment by segment, with a wide overlap.
     """
 
     def detrend(x: np.ndarray) -> dict[str, np.ndarray]:
-        return {"detrended": sum(empirical_modes(x, max_modes), np.zeros(len(x)))}
-
-    ranges = select(session, "symbol", "ts", range_volatility=MEASURES["range_volatility"])
-    bars = per_series(distribute(ranges, "symbol"), "range_volatility", detrend, "detrended double")
-    deviation = f"stddev_samp(detrended) OVER ({_SERIES} ROWS {rows - 1} PRECEDING)"
-    bars = derive(bars, rolling_std=f"if(row_number() OVER ({_SERIES}) >= {rows}, {deviation}, NULL)")
-    threshold = f"avg(rolling_std) {_WHOLE} + {double(deviations)} * stddev_samp(rolling_std) {_WHOLE}"
-    return derive(derive(bars, threshold=threshold), abnormal="coalesce(rolling_std > threshold, false)")
+        detrended = sum(empirical_modes(x, max_modes), np.zeros(len(x)))
+        return {"detrended": detrended, "rolling_std": rolling_stddev(detrended, rows)}
+
+    span = f"{MEASURES['range_volatility']} AS range_volatility"
+    ranges = series.segments(span, before=_MODE_OVERLAP, after=_MODE_OVERLAP).drop("row", "length")
+    bars = series.transform(ranges, "range_volatility", detrend, "detrended double, rolling_std double")
+    bars = series.with_totals(bars.where("owned"), usual="avg(rolling_std)", spread="stddev_samp(rolling_std)")
+    threshold = f"usual + {double(deviations)} * spread"
+    return select(
+        bars,
+        "symbol",
+        "ts",
+        "range_volatility",
+        "detrended",
+        "rolling_std",
+        threshold=threshold,
+        abnormal=f"coalesce(rolling_std > {threshold}, false)",
+    )

@@ -8,6 +8,7 @@ from barloom.functions import clock
 from barloom.functions.frames import SO_FAR, derive, explode, lookup, select, struct
 from barloom.functions.numeric import ratio
 from barloom.functions.rolling import Formulas
+from barloom.functions.series import Series
 from barloom.operators.bars import resample
 
 # The column behind each measure, and the terms in minutes, hours and days.
@@ -51,7 +52,7 @@ def _spreads() -> dict[str, str]:
 TERM_COLUMNS = (*_names(*TERMS), *_spreads())
 
 
-def term_structure(minutes: DataFrame, session: DataFrame) -> DataFrame:
+def term_structure(minutes: Series, session: DataFrame) -> DataFrame:
     """``TERM_COLUMNS`` for every symbol and full-hour cutoff with an earlier one-minute bar that day.
 
     ``minutes`` are cleaned one-minute bars; hours and days come from the half-hour ``session`` bars. Only bars before
@@ -65,12 +66,13 @@ def term_structure(minutes: DataFrame, session: DataFrame) -> DataFrame:
     return select(terms, "symbol", "cutoff", *_names(*TERMS), **_spreads())
 
 
-def _minute_terms(minutes: DataFrame) -> DataFrame:
+def _minute_terms(minutes: Series) -> DataFrame:
     """The ``fine`` terms at each cutoff, taken from the last minute before it."""
-    series = "PARTITION BY symbol ORDER BY t"
-    until = f"if(lead(date) OVER ({series}) = date, lead(hour) OVER ({series}), {clock.FULL_HOURS[-1]})"
-    rows = _formulas("minute", "M").over_series(derive(minutes, until=until), _names("M"), series)
-    cutoffs = explode(rows.where("hour < until"), "cutoff_hour", "sequence(hour + 1, until)")
+    formulas, order = _formulas("minute", "M"), minutes.order
+    bars = minutes.segments("date", "hour", *formulas.inputs, before=formulas.reach(_names("M")), after=1)
+    until = f"if(lead(date) OVER ({order}) = date, lead(hour) OVER ({order}), {clock.FULL_HOURS[-1]})"
+    rows = formulas.over_series(derive(bars, until=until), _names("M"), order)
+    cutoffs = explode(rows.where("owned AND hour < until"), "cutoff_hour", "sequence(hour + 1, until)")
     return select(cutoffs, "symbol", cutoff=clock.at_hour("date", "cutoff_hour"), fine=struct(*_names("M")))
 
 

@@ -76,7 +76,7 @@ def merge_term_structure(
     def unwritten(rows: DataFrame) -> DataFrame:
         return table.lacking(within(clock.with_hour(rows), date=dates), "date", "hour", date=dates)
 
-    minutes, session = (within_dates(series, None, last) for series in (market.minutes(), market.session()))
+    minutes, session = market.minutes(last), within_dates(market.session(), None, last)
     with cached(unwritten(term_structure.term_structure(minutes, session))) as terms:
         merged = term_structure.merge_with_alerts(unwritten(market.alerts(first, last)), terms)
         return table.append(clock.with_hour(merged)).read(date=dates)

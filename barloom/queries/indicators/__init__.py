@@ -23,7 +23,7 @@ def _daily(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFram
 
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour return and range, and fast against slow volume averages."""
-    return indicators.half_hour_indicators(Market(spark, data_dir).session(), indicators.VOLUME_TREND)
+    return indicators.half_hour_indicators(Market(spark, data_dir).half_hours(), indicators.VOLUME_TREND)
 
 
 def hourly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

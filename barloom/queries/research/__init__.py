@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.series import Series
 from barloom.market import Market
 from barloom.operators import cycles, experiments, projection, spectral
 
@@ -12,8 +13,8 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Market(spark, data_dir).table("experiments")
 
 
-def _session(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Market(spark, data_dir).session()
+def _series(spark: SparkSession, data_dir: str) -> Series:
+    return Market(spark, data_dir).half_hours()
 
 
 def composite_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,54 +39,54 @@ def feature_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily volume cycle against its weekly one."""
-    return cycles.volume_cycle(_session(spark, data_dir))
+    return cycles.volume_cycle(_series(spark, data_dir))
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autocorrelation of each symbol's half-hour volume at lags 0 to 98."""
-    return cycles.autocorrelation(_session(spark, data_dir))
+    return cycles.autocorrelation(_series(spark, data_dir))
 
 
 def periodicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume period in days, from its autocorrelation peaks."""
-    return cycles.periodicity(cycles.autocorrelation(_session(spark, data_dir)))
+    return cycles.periodicity(cycles.autocorrelation(_series(spark, data_dir)))
 
 
 def periodicity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five-day stretch of volume, flagged if it has lost its daily rhythm."""
-    return cycles.periodicity_anomalies(_session(spark, data_dir))
+    return cycles.periodicity_anomalies(_series(spark, data_dir))
 
 
 def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half-hour volume split into trend, repeating pattern and remainder."""
-    return cycles.seasonal_decompose(_session(spark, data_dir))
+    return cycles.seasonal_decompose(_series(spark, data_dir))
 
 
 def trend_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the daily volume trend changes from bar to bar, by symbol and hour."""
-    return cycles.trend_change_profile(cycles.seasonal_decompose(_session(spark, data_dir), [cycles.BARS_PER_DAY]))
+    return cycles.trend_change_profile(_series(spark, data_dir))
 
 
 def lowpass_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume without its linear trend and without cycles shorter than ten bars."""
-    return spectral.lowpass_trend(_session(spark, data_dir))
+    return spectral.lowpass_trend(_series(spark, data_dir))
 
 
 def wavelet_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and range split into one smooth and four detail bands."""
-    return spectral.wavelet_bands(_session(spark, data_dir))
+    return spectral.wavelet_bands(_series(spark, data_dir))
 
 
 def wavelet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, volatility, anomaly score and energy share of each wavelet band."""
-    return spectral.wavelet_features(_session(spark, data_dir))
+    return spectral.wavelet_features(_series(spark, data_dir))
 
 
 def abnormal_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session bar, flagged if its detrended range is unusually unsteady."""
-    return spectral.abnormal_volatility(_session(spark, data_dir))
+    return spectral.abnormal_volatility(_series(spark, data_dir))
 
 
 def feature_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bars on three principal axes, and the axis that follows time most closely."""
-    return projection.project(_session(spark, data_dir))
+    return projection.project(_series(spark, data_dir))

@@ -33,10 +33,14 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a DataFrame's size. Nothing is read for it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def underfills_cores(rows: DataFrame) -> bool:
-    """Whether ``rows`` are so small, by Spark's estimate, that partitions of the usual size would leave cores idle."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < cores(rows.sparkSession) * _PARTITION_BYTES
+    """Whether ``rows`` are so small that partitions of the usual size would leave cores idle."""
+    return estimated_bytes(rows) < cores(rows.sparkSession) * _PARTITION_BYTES
 
 
 @contextmanager
@@ -55,7 +59,8 @@ def scoped_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several actions read them. The lineage stays, so a lost executor costs only time."""
-    rows.persist()
+    with scoped_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -7,15 +7,16 @@ import pandas as pd
 import pytest
 
 from barloom.functions import ranking, signals
+from barloom.functions.series import Series
 from barloom.operators import bars, cycles, experiments, projection, spectral
 from barloom.session import scoped_defaults
 from tests.support import brute_force
 from tests.support.made_up import bar, half_hours, table
 
 RANDOM = np.random.default_rng(11)
-DAILY_SHAPE = 1000 + 800 * np.cos(np.arange(403) * 2 * np.pi / 13)
+DAILY_SHAPE = 1000 + 800 * np.cos(np.arange(803) * 2 * np.pi / 13)
 VOLUMES = {
-    "DAILY": np.rint(DAILY_SHAPE + RANDOM.uniform(0, 150, 403)),
+    "DAILY": np.rint(DAILY_SHAPE + RANDOM.uniform(0, 150, 803)),
     "NOISE": np.rint(RANDOM.uniform(0, 5000, 150)),
     "FLAT": np.full(80, 0.1),
     "ZERO": np.zeros(30),
@@ -35,6 +36,11 @@ def session(spark):
     return bars.session_bars(table(spark, "bars", rows[::-1]))
 
 
+@pytest.fixture(params=[None, 48], ids=["whole", "split"])
+def series(request, session) -> Series:
+    return Series(session, segment_rows=request.param)
+
+
 def by_symbol(rows, order: str = "ts") -> dict[str, pd.DataFrame]:
     return dict(list(rows.toArrow().to_pandas().sort_values(order).groupby("symbol")))
 
@@ -43,8 +49,8 @@ def assert_close(actual, expected, atol: float = 1e-7) -> None:
     np.testing.assert_allclose(actual, expected, rtol=1e-9, atol=atol)
 
 
-def test_periodicity_keeps_the_tallest_of_close_peaks(session):
-    rows = cycles.periodicity(cycles.autocorrelation(session)).collect()
+def test_periodicity_keeps_the_tallest_of_close_peaks(series):
+    rows = cycles.periodicity(cycles.autocorrelation(series)).collect()
     assert len(rows) == 2 * len(VOLUMES)
     for row in rows:
         volume, kept = VOLUMES[row.symbol], []
@@ -57,8 +63,8 @@ def test_periodicity_keeps_the_tallest_of_close_peaks(session):
     assert {row.min_distance: row.period_days for row in rows if row.symbol == "DAILY"} == {7: 13 / 14, 13: 1}
 
 
-def test_periodicity_anomalies_score_every_window(session):
-    result = by_symbol(cycles.periodicity_anomalies(session), "start_ts")
+def test_periodicity_anomalies_score_every_window(series):
+    result = by_symbol(cycles.periodicity_anomalies(series), "start_ts")
     assert set(result) == {"DAILY", "NOISE", "FLAT"}
     for symbol, rows in result.items():
         windows = np.lib.stride_tricks.sliding_window_view(VOLUMES[symbol], 65)
@@ -67,8 +73,8 @@ def test_periodicity_anomalies_score_every_window(session):
     assert not result["DAILY"].anomalous.any() and result["NOISE"].anomalous.mean() > 0.7
 
 
-def test_lowpass_trend_equals_a_literal_fourier_sum(session):
-    result = by_symbol(spectral.lowpass_trend(session))
+def test_lowpass_trend_equals_a_literal_fourier_sum(series):
+    result = by_symbol(spectral.lowpass_trend(series))
     for symbol, volume in VOLUMES.items():
         n, k = len(volume), np.arange(len(volume))
         detrended = volume - np.polyval(np.polyfit(k, volume, 1), k) if n > 1 else np.zeros(1)
@@ -110,8 +116,8 @@ def literal_wavelets(x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     return bands, np.array(energies) / (sum(energies) or np.nan)
 
 
-def test_wavelet_bands_equal_the_literal_transform_and_sum_to_the_series(session):
-    bands = spectral.wavelet_bands(session)
+def test_wavelet_bands_equal_the_literal_transform_and_sum_to_the_series(series):
+    bands = spectral.wavelet_bands(series)
     everything = bands.toArrow().to_pandas()
     assert_close(everything[BANDS].sum(axis=1), everything.x)
     result = by_symbol(bands.where("measure = 'v'"))
@@ -119,8 +125,8 @@ def test_wavelet_bands_equal_the_literal_transform_and_sum_to_the_series(session
         assert_close(result[symbol][BANDS].T, literal_wavelets(volume)[0])
 
 
-def test_wavelet_features(session):
-    result = by_symbol(spectral.wavelet_features(session).where("measure = 'v'"))
+def test_wavelet_features(series):
+    result = by_symbol(spectral.wavelet_features(series).where("measure = 'v'"))
     for symbol in ("DAILY", "SHORT"):
         rows = result[symbol]
         for name, band, share in zip(BANDS, *literal_wavelets(VOLUMES[symbol])):
@@ -141,12 +147,14 @@ def test_empirical_modes_separate_two_waves_from_a_trend():
     assert signals.empirical_modes(k / 100, 5) == signals.empirical_modes(np.ones(1), 5) == []
 
 
-def test_abnormal_volatility_finds_a_planted_burst_and_ignores_the_trend(spark):
+@pytest.mark.parametrize("segment_rows", [None, 256])
+def test_abnormal_volatility_finds_a_planted_burst_and_ignores_the_trend(spark, segment_rows):
     k = np.arange(900)
     ranges = 0.05 + k / 5000 + np.random.default_rng(5).uniform(-1, 1, 900) * np.where(abs(k - 500) < 15, 0.04, 0.004)
     rows = [bar(start, h=10 + 10 * float(span)) for start, span in zip(half_hours(900), ranges)]
     rows += [bar(start, symbol="FLAT") for start in half_hours(40)] + [bar("2024-01-02 10:00", symbol="ONE")]
-    result = by_symbol(spectral.abnormal_volatility(bars.session_bars(table(spark, "bars", rows))))
+    series = Series(bars.session_bars(table(spark, "bars", rows)), segment_rows)
+    result = by_symbol(spectral.abnormal_volatility(series))
     flagged = np.flatnonzero(result["AAA"].abnormal)
     assert len(flagged) >= 25 and 485 <= flagged.min() and flagged.max() < 535
     assert abs(np.corrcoef(result["AAA"].detrended, k)[0, 1]) < 0.2
@@ -154,8 +162,8 @@ def test_abnormal_volatility_finds_a_planted_burst_and_ignores_the_trend(spark):
     assert not result["FLAT"].abnormal.any() and not result["ONE"].abnormal.any()
 
 
-def test_projection_equals_a_singular_value_decomposition(session):
-    rows = session.toArrow().to_pandas().sort_values(["symbol", "ts"])
+def test_projection_equals_a_singular_value_decomposition(series):
+    rows = series.bars.toArrow().to_pandas().sort_values(["symbol", "ts"])
 
     def standardize(x: pd.Series) -> pd.Series:
         return (x - x.mean()) / x.std(ddof=0) if np.ptp(x) else 0.0 * x
@@ -165,7 +173,7 @@ def test_projection_equals_a_singular_value_decomposition(session):
     expected = np.column_stack([scores @ axis * np.sign(axis[abs(axis).argmax()]) for axis in axes])
     correlations = np.corrcoef(expected.T, scores[:, -1])[3, :3]
 
-    result = projection.project(session).toArrow().to_pandas().sort_values(["symbol", "ts"])
+    result = projection.project(series).toArrow().to_pandas().sort_values(["symbol", "ts"])
     assert_close(result[["pc1", "pc2", "pc3"]], expected)
     assert set(result.time_component) == {abs(correlations).argmax() + 1}
     assert_close(result.time_correlation, max(correlations, key=abs))
