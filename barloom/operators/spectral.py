@@ -26,13 +26,16 @@ def lowpass_trend(series: Series, shortest_cycle: int = 10) -> DataFrame:
     """Volume without its straight-line trend (``detrended``), and that without its fast cycles (``smoothed``)."""
     rows = series.with_totals(series.segments("v"), level="avg(v)", slope="regr_slope(v, row)")
     rows = derive(rows, detrended="v - level - coalesce(slope, 0D) * (row - (length - 1) / 2)").drop("level", "slope")
+    columns = ("symbol", "ts", "v", "detrended", "smoothed")
+
+    def smooth(x: np.ndarray) -> dict[str, np.ndarray]:
+        return {"smoothed": lowpass(x, shortest_cycle)}
+
+    is_whole = f"length <= {series.segment_rows}" if series.segment_rows else "true"
+    result = series.transform(rows.where(is_whole), "detrended", smooth, "smoothed double").select(*columns)
     if series.segment_rows:
-        smoothed = with_lowpass(rows, "detrended", shortest_cycle)
-    else:
-        smoothed = series.transform(
-            rows, "detrended", lambda x: {"smoothed": lowpass(x, shortest_cycle)}, "smoothed double"
-        )
-    return smoothed.select("symbol", "ts", "v", "detrended", "smoothed")
+        result = result.union(with_lowpass(rows.where(f"NOT {is_whole}"), "detrended", shortest_cycle).select(*columns))
+    return result
 
 
 def _band_names(levels: int) -> list[str]:
