@@ -52,7 +52,7 @@ FAMILIES = {
     "money_flow": ind.MONEY_FLOW,
 }
 _NOT_DOUBLES = {
-    *CUTOFF_COLUMNS, "day", "month", "n", "bar_ts", "history_bars", "DMplus", "DMminus", "bb_category",
+    *CUTOFF_COLUMNS, "day", "month", "n", "bar_ts", "aligned_ts", "history_bars", "DMplus", "DMminus", "bb_category",
     "label_complete",
 }
 _NOT_IN_ARRAYS = {*_NOT_DOUBLES, *ind.MACD}

@@ -33,16 +33,20 @@ _FIRST_MINUTE = clock.FULL_HOURS[0] * 60
 
 @dataclass(frozen=True)
 class Paths:
-    """Paths made of bars ``minutes`` long. Every bar that could trade has a consecutive *place* number."""
+    """Paths made of bars ``minutes`` long. Every bar that could trade has a consecutive *place* number.
+
+    A path starts with the bar that holds the cutoff or, if ``causal``, with the first that does not begin before it.
+    """
 
     minutes: int
+    causal: bool = False
 
     @property
     def _per_day(self) -> int:
         return (clock.CLOSE_MINUTE - _FIRST_MINUTE) // self.minutes
 
-    def _place_in_day(self, minute: str) -> str:
-        return f"int(floor(({minute} - {_FIRST_MINUTE}) / {self.minutes}))"
+    def _place_in_day(self, minute: str, direction: str = "floor") -> str:
+        return f"int({direction}(({minute} - {_FIRST_MINUTE}) / {self.minutes}))"
 
     def step(self, day: str, minute: str, **prices: str) -> str:
         """SQL: a bar with the prices ``o``, ``h``, ``l`` and ``c`` as a step of a path; null before 10:00."""
@@ -69,7 +73,8 @@ class Paths:
         def steps_before(place: object) -> str:
             return f"bit_count(path.traded & (shiftleft(1L, {place}) - 1))"
 
-        today = f"least(greatest({self._place_in_day('hour(cutoff) * 60 + minute(cutoff)')}, 0), {self._per_day})"
+        minute = "hour(cutoff) * 60 + minute(cutoff) + second(cutoff) / 60"
+        today = f"least(greatest({self._place_in_day(minute, 'ceil' if self.causal else 'floor')}, 0), {self._per_day})"
         rows = derive(
             rows,
             path_start=steps_before(f"if(weekday(cutoff) < 5, {today}, {self._per_day})"),
@@ -87,8 +92,8 @@ class Paths:
 
 
 # With the anchor "hour" a path starts at the alert's clock hour, so a half-past alert sees the half hour before it;
-# the deployed models were trained that way. The anchor "cutoff" starts at the alert's own half hour.
-ANCHORS = {"hour": Paths(60), "cutoff": Paths(clock.SLOT_MINUTES)}
+# the deployed models were trained that way. The anchor "cutoff" sees nothing from before the alert.
+ANCHORS = {"hour": Paths(60), "cutoff": Paths(clock.SLOT_MINUTES, causal=True)}
 HOURLY_PATHS = ANCHORS["hour"]
 
 

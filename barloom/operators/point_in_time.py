@@ -28,7 +28,18 @@ from barloom.operators.indicators import DAILY, HALF_HOURLY, HOURLY
 from barloom.operators.labels import HOURLY_PATHS, PATH_DAYS, PATH_WEEKDAYS
 
 _GRAINS = (HALF_HOURLY, HOURLY, DAILY)
-_LAST_BAR = {"bar_ts": "ts", "alert_price": "c", "vw": "vw", "n": "n", "day": "day(date)", "month": "month(date)"}
+
+# Columns that describe the latest bar before a cutoff. `aligned_ts` is the last start, within that bar's clock hour,
+# that lies exactly on a half hour.
+_LAST_BAR = {
+    "bar_ts": "ts",
+    "aligned_ts": "aligned_ts",
+    "alert_price": "c",
+    "vw": "vw",
+    "n": "n",
+    "day": "day(date)",
+    "month": "month(date)",
+}
 _FORMING = {"o": "first(o)", "h": "max(h)", "l": "min(l)", "v": "sum(v)"}
 FORMING_BARS = tuple(f"{grain}_{value}" for grain in ("hour", "day") for value in _FORMING)
 
@@ -157,6 +168,7 @@ class CutoffStates:
             ends_hour="NOT (next_date <=> date AND next_hour = hour)",
             **self._served_slots(),
             **{f"{grain}_{name}": f"{sql} {over}" for grain, over in frames.items() for name, sql in _FORMING.items()},
+            aligned_ts=f"max(if(t % {clock.SLOT_MINUTES * clock.MINUTE_MILLIS} = 0, ts, NULL)) {frames['hour']}",
             bars_before=f"first(bar_rows) {frames['day']} - 1",
         )
 

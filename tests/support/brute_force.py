@@ -39,7 +39,7 @@ def replayed_features(db: Database, days: int, min_bars: int, cutoffs: str | Non
     """)
     rows = db.sql("""
         SELECT copy, k.symbol, cutoff, hour(cutoff) AS hour, minute(cutoff) AS minute,
-            day(ts) AS day, month(ts) AS month, c AS alert_price, vw, n, ts AS bar_ts
+            day(ts) AS day, month(ts) AS month, c AS alert_price, vw, n
         FROM copies k JOIN session_bars b ON b.symbol = copy
         QUALIFY row_number() OVER (PARTITION BY copy ORDER BY ts DESC) = 1
     """).df()
@@ -70,7 +70,7 @@ def members(db: Database, rows: pd.DataFrame, universe: str) -> pd.DataFrame:
 
 
 def live_snapshots(db: Database) -> pd.DataFrame:
-    """The live list's rounded snapshot at every cutoff, with ``bar_ts`` and the derived model inputs."""
+    """The live list's rounded snapshot at every cutoff, with the derived model inputs."""
     return with_derived_inputs(members(db, replayed_features(db, 70, 1), "live").round(6))
 
 
@@ -85,7 +85,7 @@ def with_derived_inputs(rows: pd.DataFrame) -> pd.DataFrame:
 
 def training_set(db: Database) -> pd.DataFrame:
     """The training table with one column per feature."""
-    rows = members(db, replayed_features(db, 112, 100), "trend").drop(columns="bar_ts")
+    rows = members(db, replayed_features(db, 112, 100), "trend")
     db.register("unlabelled", rows[["symbol", "cutoff", "alert_price"]])
     db.sql("""
         CREATE OR REPLACE TABLE logged_alerts AS

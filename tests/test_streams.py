@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,8 +93,7 @@ def test_slot_waits_for_a_correction_and_is_then_published_once(spark, store):
 
 def test_scores_equal_the_batch_scores_of_the_bars_that_count(spark, store, awkward_dir):
     db = without_late_bars(awkward_dir)
-    live = brute_force.live_snapshots(db)
-    fresh = live[live.cutoff - live.bar_ts == pd.Timedelta(minutes=30)]
+    fresh = brute_force.live_snapshots(db).merge(db.sql(brute_force.BAR_CLOSES).df(), on=["symbol", "cutoff"])
     expected = brute_force.scores(db, as_table(brute_force.model_inputs(fresh))).to_pandas()
     stored = streams.follow_scores(Market(spark, awkward_dir), store)
     assert_same(stored, expected[~expected.strategy.str.startswith("all_")], atol=SIX_PLACES)

@@ -106,7 +106,7 @@ def test_alert_thresholds_are_strict_and_null_matches_nothing(spark):
 
 def test_labels_continue_over_the_weekend(spark):
     prices = {start: 100.0 + k for k, start in enumerate(half_hours(13 * 5, date(2024, 1, 5)))}
-    cutoffs = ["2024-01-05 15:30", "2024-01-06 11:00", "2024-01-03 12:00", "2024-01-11 15:00"]
+    cutoffs = ["2024-01-05 15:30", "2024-01-06 11:00", "2024-01-03 12:00", "2024-01-11 15:00:20"]
     logged = [{"symbol": "AAA", "cutoff": at(cutoff), "alert_price": 100.0} for cutoff in cutoffs]
     market_bars = session(spark, [bar(start, price) for start, price in prices.items()])
 
@@ -123,7 +123,10 @@ def test_labels_continue_over_the_weekend(spark):
     assert (saturday.twoH_pct, saturday.one_pct) == (gain("2024-01-08 11:30"), gain("2024-01-08 15:30"))
     assert all(too_early[name] is None for name in labels.LABELS)
     assert friday.label_complete and not last.label_complete
-    assert label("cutoff")[0].twoH_max == gain("2024-01-08 11:00", base=prices[at("2024-01-05 15:30")])
+
+    friday, _, _, last = label("cutoff")
+    assert friday.twoH_max == gain("2024-01-08 11:00", base=prices[at("2024-01-05 15:30")])
+    assert last.twoH_max == 0
 
 
 def test_contract_ids_are_read_from_the_right(spark):
