@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -27,6 +28,7 @@ from barloom.sources.scopes import PERIODS, in_scope, listed_values, periods_of
 
 LOAD = "load"
 
+_PLAIN_NAME = re.compile(r"[\w-]+", re.ASCII)
 _FORMAT_OPTIONS = {
     # Dictionaries pay for text, which asks for them column by column, and not for the doubles that fill most tables.
     "parquet": {"parquet.enable.dictionary": "false"},
@@ -101,7 +103,8 @@ class Table:
         reader = self.spark.read.schema(self._schema()).options(**_FORMAT_OPTIONS[self.layout.format])
         listing_task_per_core = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
         with scoped_defaults(self.spark, listing_task_per_core):
-            return reader.load(str(self.path), self.layout.format).where(in_scope(reached))
+            rows = reader.load(self._narrowest(reached), self.layout.format, basePath=str(self.path))
+        return rows.where(in_scope(reached))
 
     def replace(self, rows: DataFrame, **scope: object) -> Table:
         """Make ``rows`` the whole content of a scope, and leave everything outside it as it is."""
@@ -164,6 +167,17 @@ class Table:
                 self._write_empty(folder)
         return self
 
+    def _narrowest(self, reached: dict[str, object]) -> list[str]:
+        """Descend through the leading folder levels whose values are listed, so that the others are never visited."""
+        pattern, paths = "", [str(self.path)]
+        for key in self.layout.folders:
+            names = [str(value) for value in listed_values(reached.get(key, []))]
+            pattern += f"{key}={{{','.join(names)}}}/"
+            if not (names and all(map(_PLAIN_NAME.fullmatch, names)) and (found := self.path.glob(pattern))):
+                break
+            paths = found
+        return paths
+
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._schema_file.read_text()))
 
