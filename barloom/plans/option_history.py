@@ -61,8 +61,8 @@ def backfill_daily(
     closes = _closes(market, calendar.first - _WEEK, calendar.last + _WEEK)
     lacking = table.lacking(expected, "date", "underlying", date=Span(calendar.first, calendar.last))
     gaps = options.anchored_days(lacking, calendar, closes)
-    snapshots = options.daily_snapshots(_contract_bars(market, calendar.first, calendar.last))
-    return table.append(options.wanted_daily(snapshots, gaps)).read()
+    wanted = options.wanted_daily(_contract_bars(market, calendar.first, calendar.last), gaps)
+    return table.append(options.daily_snapshots(wanted)).read()
 
 
 def backfill_weekly(
