@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.market import Market
 from barloom.operators import profiles
 from barloom.plans import archive
+from barloom.session import materialize
 from barloom.sources import archive as csv
 from barloom.sources.store import Store
 
@@ -53,7 +54,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each archived column is filled, month by month."""
-    return profiles.coverage(_trend_rows(Market(spark, data_dir)), csv.VALUE_COLUMNS)
+    return materialize(profiles.coverage(_trend_rows(Market(spark, data_dir)), csv.VALUE_COLUMNS), "coverage")
 
 
 def universe_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from barloom.operators import alerts, features, profiles
 from barloom.operators.point_in_time import LIVE_HISTORY, TRAINING_HISTORY
 from barloom.operators.scoring import PREDICTION_COLUMNS
 from barloom.plans import live, training
+from barloom.session import materialize
 from barloom.sources.store import Store
 
 
@@ -66,7 +67,8 @@ def training_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What followed each kind of alert across the training table, by hour."""
     market = Market(spark, data_dir)
-    return alerts.outcomes(training.training_rows(market, market.calendar(), columns=alerts.TREND_INPUTS))
+    rows = training.training_rows(market, market.calendar(), columns=alerts.TREND_INPUTS)
+    return materialize(alerts.outcomes(rows), "alert-outcomes")
 
 
 def threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The JVM never compiles a method of over 8000 bytes. Spark would fuse a wide step into one all the same, and run it
+# several times slower than unfused.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     # A full feature plan compiles about 300 classes. Spark keeps 100, and would compile them again for every task.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -59,7 +64,8 @@ def scoped_defaults(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` while several actions read them. The lineage stays, so a lost executor costs only time."""
-    with scoped_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with scoped_defaults(rows.sparkSession, COMPILABLE_CODE | adaptive):
         rows.persist()
     try:
         yield rows
@@ -85,5 +91,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to shared scratch space and reading them back."""
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    with scoped_defaults(rows.sparkSession, COMPILABLE_CODE):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -22,13 +22,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.functions.frames import aggregate, derive, select
-from barloom.session import cores, scoped_defaults, scratch_folder
+from barloom.session import COMPILABLE_CODE, cores, scoped_defaults, scratch_folder
 from barloom.sources.files import SharedPath
 from barloom.sources.scopes import PERIODS, in_scope, listed_values, periods_of
 
 LOAD = "load"
 
 _PLAIN_NAME = re.compile(r"[\w-]+", re.ASCII)
+
+# Opening a file costs more than a small partition's bytes suggest, so small ones stay on separate cores.
+_WRITE_SETTINGS = COMPILABLE_CODE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 _FORMAT_OPTIONS = {
     # Dictionaries pay for text, which asks for them column by column, and not for the doubles that fill most tables.
     "parquet": {"parquet.enable.dictionary": "false"},
@@ -132,8 +136,7 @@ class Table:
         self._record_schema(rows.schema)
         arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys(folders + self.layout.by))
         writer = self._overwriter(arranged).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-        # Opening a file costs more than a small partition's bytes suggest, so small ones stay on separate cores.
-        with scoped_defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        with scoped_defaults(self.spark, _WRITE_SETTINGS):
             writer.save(str(self.path))
         return self
 
@@ -201,7 +204,8 @@ class Table:
     def _rewrite(self, rows: DataFrame) -> Table:
         """Overwrite folders with rows that were read from them, by way of a copy that outlives a crash."""
         copy = (self.path / "_pending").new_temporary_folder()
-        rows.write.parquet(str(copy))
+        with scoped_defaults(self.spark, COMPILABLE_CODE):
+            rows.write.parquet(str(copy))
         (copy / "_READY").write_text("")
         self._publish(copy, self.spark.read.schema(rows.schema).parquet(str(copy)))
         copy.discard()

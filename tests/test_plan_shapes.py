@@ -8,12 +8,16 @@ from datetime import date
 import pytest
 
 from barloom.operators import labels, options, put_call, retrospective, term_structure
+from barloom.operators.alerts import TREND_INPUTS, outcomes
 from barloom.operators.bars import daily_bars
 from barloom.operators.features import FAMILIES
 from barloom.operators.point_in_time import TRAINING_HISTORY
-from barloom.queries import alerts, archive, bars, indicators, models, research
+from barloom.operators.profiles import coverage
+from barloom.plans.training import training_rows
+from barloom.queries import alerts, bars, indicators, models, research
 from barloom.queries import options as option_queries
 from barloom.session import scoped_defaults
+from barloom.sources import archive
 
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InArrow", "SinglePartition")
 
@@ -37,8 +41,8 @@ def plan(spark, capsys):
         bars.ohlcv_resample, bars.timeframe_asof, bars.ingest_rejects, indicators.macd_histogram,
         indicators.benchmark_excess, indicators.volatility_term_structure, alerts.leaderboards, alerts.price_lookup,
         option_queries.expiry_schedule, option_queries.contract_universe, option_queries.missing_snapshots,
-        option_queries.moneyness, archive.coverage_counts, research.volume_cycle, research.composite_rank,
-        models.alert_outcomes,
+        option_queries.moneyness, research.volume_cycle, research.composite_rank,
+        models.threshold_percentiles,
     ],
     ids=lambda query: query.__name__,
 )
@@ -47,6 +51,14 @@ def test_no_cross_join_python_single_task_or_forced_broadcast(spark, small_dir,
     assert not [word for word in (*NEVER, "BroadcastExchange") if word in text]
 
 
+def test_summaries_are_plain_aggregations(market, plan):
+    trend_rows = archive.dataset_rows(archive.snapshot_files(market.table("snapshot_files")), "trend")
+    examples = training_rows(market, market.calendar(), columns=TREND_INPUTS)
+    for rows in (coverage(trend_rows, archive.VALUE_COLUMNS), outcomes(examples)):
+        text = plan(rows)
+        assert not [word for word in (*NEVER, "BroadcastExchange") if word in text]
+
+
 def test_alert_joins_are_all_one_sided_equi_joins(market, plan):
     logged, session, option_bars = market.alerts(), market.session(), market.table("option_bars")
     ratios = put_call.ratios(options.hourly_snapshots(options.contract_bars(option_bars)))
