@@ -4,9 +4,14 @@ WITH alerts AS (
     SELECT *, if(isfinite(alert_price), nullif(alert_price, 0), NULL) AS price,
         [date + k::INT FOR k IN range(1, 8) IF isodow(date + k::INT) <= 5] AS weekdays
     FROM logged_alerts
+), half_hours AS (
+    SELECT symbol, time_bucket(INTERVAL 30 MINUTE, ts) AS ts,
+        arg_min(o, t) AS o, max(h) AS h, min(l) AS l, arg_max(c, t) AS c
+    FROM session_bars
+    GROUP BY ALL
 ), paths AS (
     SELECT a.*, ts, h, l, c, row_number() OVER w AS k, first(o) OVER w AS base
-    FROM alerts a JOIN session_bars b
+    FROM alerts a JOIN half_hours b
         ON b.symbol = a.symbol AND ts >= cutoff AND ts::DATE <= weekdays[4] AND hour(ts) >= 10
     WINDOW w AS (PARTITION BY alert_id ORDER BY ts)
 )
