@@ -112,6 +112,11 @@ def at_hour(day: str, hour: str) -> str:
     return f"timestampadd(HOUR, {hour}, CAST({day} AS TIMESTAMP_NTZ))"
 
 
+def hour_start(moment: datetime) -> datetime:
+    """The start of a moment's clock hour."""
+    return moment.replace(minute=0, second=0, microsecond=0)
+
+
 def week_start(day: str) -> str:
     """The Monday on or before a date."""
     return f"date_sub({day}, weekday({day}))"

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import round_even
-from barloom.session import cores, shuffle_partitions, underfills_cores
+from barloom.session import cores, estimated_bytes, shuffle_partitions, underfills_cores
 
 SO_FAR = "ROWS UNBOUNDED PRECEDING"
+BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 _SALTS_PER_PARTITION = 4
+_BROADCAST_BYTES = 8 * 2**20
 
 
 def listed(items: Iterable[object]) -> str:
@@ -99,6 +101,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, salts: int = 32) -> DataFrame:
+    """An inner join that spreads each key's ``rows`` by the column ``by``, for a far smaller ``table``."""
+    copies = explode(table, "_salt", f"sequence(0, {salts - 1})")
+    return derive(rows, _salt=f"pmod(hash({by}), {salts})").join(copies, [*keys, "_salt"]).drop("_salt")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Ask for a broadcast only if the files behind ``rows`` are small. Otherwise the join shuffles as usual."""
+    return F.broadcast(rows) if estimated_bytes(rows) <= _BROADCAST_BYTES else rows
+
+
 def round_doubles(rows: DataFrame, places: int, but: Iterable[str] = ()) -> DataFrame:
     """Round every double column half to even, ``but`` the named ones."""
     doubles = [name for name, kind in rows.dtypes if kind == "double" and name not in but]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -68,11 +69,20 @@ class Market:
 
     def with_standing_bars(self, bars: DataFrame, span: Dates) -> Market:
         """This market on stored bars, which are usable and unique already and whose ``span`` is known."""
-        tables = {**self._tables, "bars": bars}
-        market = Market(self.spark, self.folder, benchmark=self.benchmark, index=self.index, **tables)
+        market = self._with(bars=bars)
         market._bars_are_standing, market._span = True, span
         return market
 
+    def only(self, symbols: DataFrame) -> Market:
+        """This market with the half-hour and minute bars of just some ``symbols``."""
+        names = ("bars", "minute_bars")
+        return self._with(**{name: self.table(name).join(symbols, "symbol", "left_semi") for name in names})
+
+    def _with(self, **tables: DataFrame) -> Market:
+        market = copy(self)
+        market._tables = self._tables | tables
+        return market
+
     def alerts(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The logged alerts, each once, optionally of a range of dates."""
         alerts = self.table("alert_log")

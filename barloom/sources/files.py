@@ -6,6 +6,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from barloom.session import cores
+
+# The schema of Spark's "binaryFile" source. As long as nobody asks for the content, it only lists files.
+FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings under which many folders are listed with one task per core, and not one per folder."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
+
 
 class SharedPath:
     """A small ``pathlib``-like view of a Hadoop path."""
@@ -33,6 +43,10 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._text.rpartition("/")[0])
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same in every process."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

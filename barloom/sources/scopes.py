@@ -5,9 +5,10 @@ A condition is a single value, a list of values, a ``Span`` or a ``Prefix``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import and_
 
@@ -20,6 +21,9 @@ from barloom.functions.frames import aggregate, listed
 # Columns that hold the first day of a date's period, and that period's name in Spark's `trunc`.
 PERIODS = {"week_start": "WEEK", "month_start": "MONTH", "year_start": "YEAR"}
 
+# A value that Spark writes into a folder's name unchanged.
+_PLAIN_NAME = re.compile(r"[\w-]+", re.ASCII)
+
 
 @dataclass(frozen=True)
 class Span:
@@ -51,6 +55,31 @@ def touched(rows: DataFrame, *keys: str) -> dict[str, list]:
     return aggregate(rows, [], **{key: f"sort_array(collect_set({key}))" for key in keys}).first().asDict()
 
 
+def whole_weeks(first_week: date | None, last_week: date | None) -> Span:
+    """The dates of the weeks that start on two Mondays, and of those between."""
+    for monday in (first_week, last_week):
+        if monday and monday.weekday():
+            raise ValueError(f"a week must start on a Monday, not on {monday:%A %Y-%m-%d}")
+    return Span(first_week, last_week and last_week + timedelta(6))
+
+
+def whole_hours(first: datetime, last: datetime) -> dict[str, object]:
+    """The scope of the rows whose ``date`` and ``hour`` lie from the clock hour of ``first`` to that of ``last``."""
+    if first.date() == last.date():
+        return {"date": first.date(), "hour": list(range(first.hour, last.hour + 1))}
+    return {"date": Span(first.date(), last.date()), clock.at_hour("date", "hour"): Span(clock.hour_start(first), last)}
+
+
+def name_test(wanted: object) -> Callable[[str], bool] | None:
+    """A condition as a test of the value in a folder's name; None if it cannot be one, or would pass them all."""
+    if isinstance(wanted, Span):
+        if wanted == Span() or isinstance(wanted.first or wanted.last, datetime):
+            return None
+        return lambda name: str(wanted.first or date.min) <= name <= str(wanted.last or date.max)
+    names = {str(value) for value in listed_values(wanted)}
+    return names.__contains__ if all(map(_PLAIN_NAME.fullmatch, names)) else None
+
+
 def listed_values(wanted: object) -> list:
     """The values that a condition lists."""
     return list(wanted) if isinstance(wanted, (list, tuple, set)) else [wanted]

@@ -12,24 +12,21 @@ from __future__ import annotations
 
 import itertools
 import json
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.functions.frames import aggregate, derive, select
-from barloom.session import COMPILABLE_CODE, cores, scoped_defaults, scratch_folder
-from barloom.sources.files import SharedPath
-from barloom.sources.scopes import PERIODS, in_scope, listed_values, periods_of
+from barloom.functions.frames import derive, select
+from barloom.session import COMPILABLE_CODE, scoped_defaults, scratch_folder
+from barloom.sources.files import FILE_LISTING, SharedPath, listing_settings
+from barloom.sources.scopes import PERIODS, in_scope, listed_values, name_test, periods_of
 
 LOAD = "load"
 
-_PLAIN_NAME = re.compile(r"[\w-]+", re.ASCII)
-
 # Opening a file costs more than a small partition's bytes suggest, so small ones stay on separate cores.
 _WRITE_SETTINGS = COMPILABLE_CODE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -101,32 +98,26 @@ class Table:
 
     def read_folders(self, **scope: object) -> DataFrame:
         """All rows of the folders that a scope reaches into, with their folder columns."""
-        reached = {key: wanted for key, wanted in scope.items() if key in self.layout.folders}
-        if "date" in scope:
-            reached |= {name: periods_of(scope["date"], name) for name in self._hidden if name in PERIODS}
         reader = self.spark.read.schema(self._schema()).options(**_FORMAT_OPTIONS[self.layout.format])
-        listing_task_per_core = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(self.spark)}
-        with scoped_defaults(self.spark, listing_task_per_core):
-            rows = reader.load(self._narrowest(reached), self.layout.format, basePath=str(self.path))
-        return rows.where(in_scope(reached))
+        return self._load(reader.format(self.layout.format), scope)
 
     def replace(self, rows: DataFrame, **scope: object) -> Table:
         """Make ``rows`` the whole content of a scope, and leave everything outside it as it is."""
-        if not self.exists():
-            return self.replace_folders(rows)
-        self._finish_interrupted_rewrites()
-        stored = self.read_folders(**scope)
-        witnesses = aggregate(stored, self.layout.folders, file="min(_metadata.file_path)").collect()
-        if witnesses and not set(scope) <= set(self.layout.folders):
-            outside = stored.where(~in_scope(scope).eqNullSafe(True))
-            self._rewrite(rows.unionByName(outside, allowMissingColumns=True))
-        else:
-            self.replace_folders(rows)
-        # A folder that still has its old file received no rows this time, and must now be empty.
-        for file in (SharedPath(self.spark, unquote(witness.file)) for witness in witnesses):
-            if file.exists():
-                self._write_empty(file.parent)
-        return self
+        if set(scope) <= set(self.layout.folders):
+            return self._replace(rows, scope)
+        return self._replace(rows, scope, spare=lambda stored: stored.where(~in_scope(scope).eqNullSafe(True)))
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, **scope: object) -> Table:
+        """Make ``rows`` all that is stored for ``keys``, however many they are. The scope must cover them."""
+        return self._replace(rows, scope, spare=lambda stored: stored.join(keys, keys.columns, "left_anti"))
+
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], **scope: object) -> Table:
+        """Store what ``reduce`` makes of ``rows`` and the rows of their folders, which the scope must cover."""
+        if self.exists():
+            self._finish_interrupted_rewrites()
+            if self._files(scope).inputFiles():
+                return self._rewrite(reduce(rows.unionByName(self.read_folders(**scope).select(*rows.columns))))
+        return self.replace_folders(reduce(rows))
 
     def replace_folders(self, rows: DataFrame) -> Table:
         """Overwrite just the folders that ``rows`` fall in. A large folder is split over many tasks."""
@@ -170,15 +161,45 @@ class Table:
                 self._write_empty(folder)
         return self
 
+    def _replace(self, rows: DataFrame, scope: dict, spare: Callable[[DataFrame], DataFrame] | None = None) -> Table:
+        """Fill the folders that a scope reaches with ``rows`` and with those of their own that ``spare`` picks."""
+        if not self.exists():
+            return self.replace_folders(rows)
+        self._finish_interrupted_rewrites()
+        old_files = self._files(scope)
+        if not old_files.inputFiles():
+            return self.replace_folders(rows)
+        if spare:
+            self._rewrite(rows.unionByName(spare(self.read_folders(**scope)), allowMissingColumns=True))
+        else:
+            self.replace_folders(rows)
+        # A folder that still has an old file received no rows this time, and must now be empty.
+        for (folder,) in old_files.selectExpr("regexp_replace(path, '/[^/]*$', '')").distinct().collect():
+            self._write_empty(SharedPath(self.spark, folder))
+        return self
+
+    def _files(self, scope: dict) -> DataFrame:
+        """The files that a scope reaches now. An action later gives those of them that still exist, and opens none."""
+        folders = [self._schema()[name] for name in self.layout.folders]
+        reader = self.spark.read.schema(StructType([*StructType.fromDDL(FILE_LISTING), *folders]))
+        return self._load(reader.format("binaryFile").option("ignoreMissingFiles", "true"), scope)
+
+    def _load(self, reader: DataFrameReader, scope: dict) -> DataFrame:
+        reached = {key: wanted for key, wanted in scope.items() if key in self.layout.folders}
+        if "date" in scope:
+            reached |= {name: periods_of(scope["date"], name) for name in self._hidden if name in PERIODS}
+        with scoped_defaults(self.spark, listing_settings(self.spark)):
+            return reader.load(self._narrowest(reached), basePath=str(self.path)).where(in_scope(reached))
+
     def _narrowest(self, reached: dict[str, object]) -> list[str]:
-        """Descend through the leading folder levels whose values are listed, so that the others are never visited."""
-        pattern, paths = "", [str(self.path)]
-        for key in self.layout.folders:
-            names = [str(value) for value in listed_values(reached.get(key, []))]
-            pattern += f"{key}={{{','.join(names)}}}/"
-            if not (names and all(map(_PLAIN_NAME.fullmatch, names)) and (found := self.path.glob(pattern))):
+        """Descend through the leading folder levels that can be chosen by name; the others are never visited."""
+        paths = [str(self.path)]
+        for key in itertools.takewhile(reached.__contains__, self.layout.folders):
+            is_wanted = name_test(reached[key])
+            if not is_wanted:
                 break
-            paths = found
+            below = (path for parent in paths for path in SharedPath(self.spark, parent).glob(f"{key}=*"))
+            paths = [path for path in below if is_wanted(path.rpartition("=")[2])]
         return paths
 
     def _schema(self) -> StructType:
