@@ -34,12 +34,14 @@ class Series:
 
     @classmethod
     def of(cls, bars: DataFrame, source: DataFrame | None = None) -> Series:
-        """Split only if some symbol is long. ``source``, the rows before cleaning, is cheaper to count."""
-        source = bars if source is None else source
-        if estimated_bytes(source) < _SURELY_SHORT_BYTES:
-            return cls(bars)
-        longest = aggregate(source, ["symbol"], rows="count(*)").selectExpr("coalesce(max(rows), 0)").first()[0]
-        return cls(bars, SEGMENT_ROWS if longest > SEGMENT_ROWS else None)
+        """Split only if some symbol is long. ``source``, the rows before cleaning, can rule that out cheaply."""
+
+        def has_long_symbol(rows: DataFrame) -> bool:
+            return not aggregate(rows, ["symbol"], rows="count(*)").where(f"rows > {SEGMENT_ROWS}").isEmpty()
+
+        evidence = [bars] if source is None else [source, bars]
+        is_long = estimated_bytes(evidence[0]) >= _SURELY_SHORT_BYTES and all(map(has_long_symbol, evidence))
+        return cls(bars, SEGMENT_ROWS if is_long else None)
 
     @property
     def keys(self) -> list[str]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from math import comb
+from dataclasses import dataclass
+from math import comb, nan, sqrt
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -48,6 +49,28 @@ def daubechies(moments: int) -> np.ndarray:
     return taps * np.sqrt(2) / taps.sum()
 
 
+def _wavelet(scaling: np.ndarray) -> np.ndarray:
+    return scaling[::-1] * (-1) ** np.arange(len(scaling))
+
+
+def _analyse(x: np.ndarray, taps: np.ndarray) -> np.ndarray:
+    """Filter ``x``, mirrored at both ends, and keep every second value. Even and odd taps are applied apart."""
+    lead = len(taps) - 2
+    after = lead + len(x) % 2
+    if len(x) > after:
+        padded = np.concatenate([x[:lead][::-1], x, x[::-1][:after]])
+    else:
+        padded = np.pad(x, (lead, after), mode="symmetric")
+    return np.correlate(padded[::2], taps[::2]) + np.correlate(padded[1::2], taps[1::2])
+
+
+def _rebuild(coefficients: np.ndarray, taps: np.ndarray, length: int) -> np.ndarray:
+    """What the coefficients of ``_analyse`` contribute to a series of ``length`` values."""
+    x = np.empty(length + length % 2)
+    x[::2], x[1::2] = np.correlate(coefficients, taps[-2::-2]), np.correlate(coefficients, taps[::-2])
+    return x[:length]
+
+
 def wavelet_split(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Split ``x``, mirrored at both ends, into a smooth band and detail bands that sum to it, coarsest first.
 
@@ -55,27 +78,55 @@ def wavelet_split(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list
     """
     if levels == 0:
         return [x], [x**2]
-    wavelet = scaling[::-1] * (-1) ** np.arange(len(scaling))
-    lead = len(scaling) - 2
-
-    def analyse(taps: np.ndarray) -> np.ndarray:
-        return np.correlate(np.pad(x, (lead, lead + 1), mode="symmetric"), taps)[::2]
-
-    def rebuild(coefficients: np.ndarray, taps: np.ndarray) -> np.ndarray:
-        spaced = np.zeros(2 * len(coefficients))
-        spaced[::2] = coefficients
-        return np.convolve(spaced, taps)[lead : lead + len(x)]
-
-    detail = analyse(wavelet)
-    coarser, energies = wavelet_split(analyse(scaling), scaling, levels - 1)
+    wavelet = _wavelet(scaling)
+    detail = _analyse(x, wavelet)
+    coarser, energies = wavelet_split(_analyse(x, scaling), scaling, levels - 1)
     if np.ptp(x) == 0:
         bands = [x, *[np.zeros(len(x))] * levels]
     else:
-        bands = [*(rebuild(band, scaling) for band in coarser), rebuild(detail, wavelet)]
+        bands = [*(_rebuild(band, scaling, len(x)) for band in coarser), _rebuild(detail, wavelet, len(x))]
     rows = np.minimum(2 * np.arange(len(detail)), len(x) - 1)
     return bands, [np.bincount(rows, energy, len(x)) for energy in (*energies, detail**2)]
 
 
+def _last_and_spread(x: np.ndarray, ddof: int) -> tuple[float, float]:
+    """The last value less the mean, and the standard deviation."""
+    centred = x - x.sum() / len(x)
+    return centred[-1], sqrt(centred @ centred / (len(x) - ddof))
+
+
+def closing_details(x: np.ndarray, scaling: np.ndarray, levels: int = 4, rows: int = 20) -> list[float]:
+    """At the last row: the z-scores of the coarsest and the finest detail band, and the ratio of their recent spreads.
+
+    Each is NaN where its divisor is at most a millionth of the largest value, and so might be rounding alone.
+    """
+    wavelet, smoothed = _wavelet(scaling), [x]
+    while len(smoothed) < levels:
+        smoothed.append(_analyse(smoothed[-1], scaling))
+    coarse, fine = (_rebuild(_analyse(y, wavelet), wavelet, len(y)) for y in (smoothed[-1], x))
+    for finer in reversed(smoothed[:-1]):
+        coarse = _rebuild(coarse, scaling, len(finer))
+    recent = [_last_and_spread(band[-rows:], ddof=1)[1] for band in (coarse, fine)]
+    quotients, least = [_last_and_spread(coarse, ddof=0), _last_and_spread(fine, ddof=0), recent], 1e-6 * abs(x).max()
+    return [dividend / divisor if divisor > least else nan for dividend, divisor in quotients]
+
+
+def closing_cycles(volumes: np.ndarray, day_bars: int = 14, week_bars: int = 70, epsilon: float = 1e-8) -> list[float]:
+    """At the last row: the centred daily and weekly means, their difference, its z-score, and the two strengths.
+
+    Rows beyond the end count 0. The score is taken over the last tenth of the series.
+    """
+    span = len(volumes) // 10
+    daily, weekly = (
+        np.correlate(volumes[-span - bars :], np.ones(bars), "full")[: -(bars // 2)][-span:] / bars
+        for bars in (day_bars, week_bars)
+    )
+    excess, spread = _last_and_spread(daily - weekly, ddof=1)
+    deviation = _last_and_spread(volumes - volumes[0], ddof=0)[1] or nan
+    levels = [daily[-1], weekly[-1]]
+    return [*levels, daily[-1] - weekly[-1], excess / (spread + epsilon), *(level / deviation for level in levels)]
+
+
 def natural_spline(knots: np.ndarray, values: np.ndarray, at: np.ndarray, sweeps: int = 24) -> np.ndarray:
     """Evaluate the natural cubic spline through the knots. Each sweep at least halves the error in its curvature."""
     width = np.diff(knots)
@@ -113,16 +164,27 @@ def _envelope_mean(x: np.ndarray) -> np.ndarray | None:
     return (_upper_envelope(x, places[turns < 0]) - _upper_envelope(-x, places[turns > 0])) / 2
 
 
-def empirical_modes(x: np.ndarray, max_modes: int, tolerance: float = 0.02, max_sifts: int = 20) -> list[np.ndarray]:
-    """The intrinsic modes of ``x``, fastest first (Huang et al., 1998).
+@dataclass(frozen=True)
+class Sifting:
+    """The rule by which up to ``max_modes`` modes are taken from a series, each from what the earlier ones left.
 
-    A mode is sifted until a step removes less than ``tolerance`` of its energy.
+    A sift subtracts the mean of the two envelopes. A mode is finished by the first of three things: a sift that removes
+    less than ``tolerance`` of its energy, fewer than three turning points, or ``max_sifts`` sifts, beyond which sifting
+    only flattens a mode's amplitude (Wu and Huang, 2009).
     """
+
+    max_modes: int = 5
+    tolerance: float = 0.02
+    max_sifts: int = 20
+
+
+def empirical_modes(x: np.ndarray, sifting: Sifting) -> list[np.ndarray]:
+    """The intrinsic modes of ``x``, fastest first (Huang et al., 1998)."""
     modes, rest = [], x
-    while len(modes) < max_modes and (mean := _envelope_mean(rest)) is not None:
+    while len(modes) < sifting.max_modes and (mean := _envelope_mean(rest)) is not None:
         mode = rest - mean
-        for _ in range(max_sifts - 1):
-            if mean @ mean < tolerance * (mode @ mode) or (mean := _envelope_mean(mode)) is None:
+        for _ in range(sifting.max_sifts - 1):
+            if mean @ mean < sifting.tolerance * (mode @ mode) or (mean := _envelope_mean(mode)) is None:
                 break
             mode = mode - mean
         modes.append(mode)

@@ -103,17 +103,17 @@ def snapshots(
     members = session if symbols is None else session.join(symbols, "symbol", "left_semi")
     rows = CutoffStates(calendar, history, needed, paths=labels_through is not None).of(members)
 
-    sql = {**CUTOFF_COLUMNS, **{name: feature_sql(name) for name in own}}
+    sql = {**CUTOFF_COLUMNS, **{name: feature_sql(name, history) for name in own}}
     if compared:
         market = _benchmark(session.where(F.col("symbol") == benchmark), calendar, history, compared.values())
         rows = rows.join(market, "cutoff", "left")
         for name, feature in compared.items():
-            mine = feature_sql(feature)
+            mine = feature_sql(feature, history)
             sql[name] = ratio(f"{mine} - market.{feature}", mine) if "diff" in name else f"market.{feature}"
     selected = {name: sql[name] for name in columns}
     if labels_through:
         rows = HOURLY_PATHS.with_horizons(rows).where("path_start IS NOT NULL")
-        selected |= label_columns(feature_sql("alert_price"), labels_through)
+        selected |= label_columns(feature_sql("alert_price", history), labels_through)
     if places is not None:
         selected |= {name: round_even(value, places) for name, value in selected.items() if name not in _NOT_DOUBLES}
     return select(rows, "symbol", "cutoff", **selected)

@@ -8,15 +8,21 @@ unbounded. Windows count rows, not time, and need every value in them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from barloom.functions.numeric import gap, growth, price_range, ratio
+from barloom.functions.frames import BEFORE, SO_FAR, derive
+from barloom.functions.numeric import double, gap, growth, price_range, ratio
 from barloom.functions.rolling import Formulas
 from barloom.functions.series import Series
 
 SMOOTHING_ROWS = 15
+MACD_SPANS = (12, 26, 9)  # of the fast average, the slow one and the signal line
+
+_BY_DATE = "PARTITION BY symbol ORDER BY date"
+_DECAY_BLOCK_ROWS = 1024  # few enough that the inverse of the fastest decay over them is far from overflowing
 
 VOLUME_TREND = (
     "std_volatility", "range_volatility", "volume_5MA", "volume_14MA", "volume_28MA", "volume_56MA", "volume_84MA",
@@ -125,21 +131,22 @@ def define_bollinger_bands(days: Formulas, rows: int = 20, deviations: int = 2)
     days.define("bb_category", f"CASE WHEN {width} = 0 THEN 0 WHEN c > bbu THEN 1 WHEN c < bbl THEN -1 ELSE 0 END")
 
 
-def define_macd(days: Formulas, fast: int = 12, slow: int = 26, signal: int = 9) -> None:
-    """The MACD line, its signal line and their difference ``macd``, with averages seeded at the first close.
+def _decay(span: int) -> float:
+    """The share of an exponential average that the next row keeps."""
+    return 1 - 2 / (span + 1)
+
+
+def define_macd(days: Formulas, history_rows: int) -> None:
+    """The MACD line, its signal line and their difference ``macd``, for histories of up to ``history_rows`` rows.
 
     Exponential averages are linear, so each result is a weighted sum of the close's moves: the weight at an age
     is the result that many rows after a single step of 1. That needs no recursion, restarts wherever a history
-    does, and is exactly 0 until the price first moves. After twenty slow spans the weights are below the
-    precision of a double.
+    does, and is exactly 0 until the price first moves.
     """
-    age = np.arange(20 * slow)
-
-    def decay(span: int) -> np.ndarray:
-        return (1 - 2 / (span + 1)) ** (age + 1)
-
-    line = decay(slow) - decay(fast)
-    signal_line = np.convolve(line, decay(signal) * 2 / (signal - 1))[: len(age)]
+    age = np.arange(max(history_rows, 2))
+    fast, slow, signal = (_decay(span) ** (age + 1) for span in MACD_SPANS)
+    line = slow - fast
+    signal_line = np.convolve(line, signal * (1 / signal[0] - 1))[: len(age)]
     smoothed = np.convolve(line - signal_line, np.ones(SMOOTHING_ROWS) / SMOOTHING_ROWS)[: len(age)]
     move = _define_move(days)
     for name, weights in (("macd_line", line), ("signal_line", signal_line), ("macd", line - signal_line)):
@@ -148,11 +155,45 @@ def define_macd(days: Formulas, fast: int = 12, slow: int = 26, signal: int = 9)
     days.define_with_gap("macd_15MA", f"if({days.rows} >= {SMOOTHING_ROWS}, {average}, NULL)", "macd")
 
 
-def half_hour_formulas() -> Formulas:
-    """Return, range and volume averages of half-hour bars."""
-    bars = Formulas("bar", ["h", "l", "c", "v"])
+def with_macd(daily: DataFrame) -> DataFrame:
+    """Add ``macd_line``, ``signal_line`` and the ``MACD`` columns to daily bars, over each symbol's whole history.
+
+    An exponential average seeded at the first close is the close less a decayed sum of its moves.
+    """
+    fast, slow, signal = map(_decay, MACD_SPANS)
+    move = f"coalesce(c - lag(c) OVER ({_BY_DATE}), 0D)"
+    rows = derive(daily, _row=f"row_number() OVER ({_BY_DATE}) - 1", _move=move)
+    rows = _with_decayed_sums(rows, "_move", _fast=fast, _slow=slow)
+    rows = derive(rows, macd_line=f"{double(slow)} * _slow - {double(fast)} * _fast")
+    rows = _with_decayed_sums(rows, f"{double(1 - signal)} * macd_line", signal_line=signal)
+    smoothing = Formulas("macd", ["macd"])
+    _smooth(smoothing, "macd")
+    rows = smoothing.over_series(derive(rows, macd="macd_line - signal_line"), MACD[1:], _BY_DATE)
+    return rows.select(*daily.columns, "macd_line", "signal_line", *MACD)
+
+
+def _with_decayed_sums(rows: DataFrame, value: str, **decays: float) -> DataFrame:
+    """Add, for each decay, the sum of ``value`` over all of a symbol's rows so far, each decayed by its age.
+
+    Within a block that is one running sum. All earlier blocks come in through their closing sums.
+    """
+    size = _DECAY_BLOCK_ROWS
+    place, in_block = f"_row % {size}", f"OVER (PARTITION BY symbol, _block ORDER BY date {SO_FAR})"
+    own, earlier, whole = {}, {}, {}
+    for name, decay in decays.items():
+        own[name] = f"pow({double(decay)}, {place}) * sum({value} / pow({double(decay)}, {place})) {in_block}"
+        closing = f"if({place} = {size - 1}, {name}, NULL)"
+        earlier[f"{name}_ends"] = f"collect_list({closing}) OVER ({_BY_DATE} {BEFORE})"
+        carried = f"aggregate({name}_ends, 0D, (total, closing) -> total * {double(decay**size)} + closing)"
+        whole[name] = f"{name} + pow({double(decay)}, {place} + 1) * {carried}"
+    return derive(derive(derive(derive(rows, _block=f"_row div {size}"), **own), **earlier), **whole)
+
+
+def half_hour_formulas(open_to_close: bool = False) -> Formulas:
+    """Return, range and volume averages of half-hour bars. The range is high to low, or ``open_to_close``."""
+    bars = Formulas("bar", [*("o" if open_to_close else "hl"), "c", "v"])
     bars.define("std_volatility", bars.change("c"))
-    bars.define("range_volatility", price_range("h", "l", "c"))
+    bars.define("range_volatility", ratio("o - c", "o") if open_to_close else price_range("h", "l", "c"))
     sum5, sum14 = (bars.define(f"_volume_sum{rows}", bars.sum("v", rows)) for rows in (5, 14))
     bars.define("volume_5MA", f"{sum5} / 5")
     for rows in (14, 28, 56, 84):
@@ -211,11 +252,18 @@ def daily_formulas() -> Formulas:
         define_rate_of_change(days, f"roc_vol{suffix}", span, rows)
     define_money_flow(days)
     define_directional_index(days)
-    define_macd(days)
     define_bollinger_bands(days)
     return days
 
 
+@cache
+def lookback_formulas(lookback_days: int) -> Formulas:
+    """The daily formulas with the MACD of a history that reaches back so many days."""
+    days = daily_formulas()
+    define_macd(days, history_rows=lookback_days + 1)
+    return days
+
+
 HALF_HOURLY, HOURLY, DAILY = half_hour_formulas(), hourly_formulas(), daily_formulas()
 
 
@@ -224,10 +272,10 @@ def with_grain_names(bars: DataFrame, grain: str) -> DataFrame:
     return bars.withColumnsRenamed({name: f"{grain}_{name}" for name in "hlv"})
 
 
-def half_hour_indicators(series: Series, names: Sequence[str]) -> DataFrame:
+def half_hour_indicators(series: Series, names: Sequence[str], formulas: Formulas = HALF_HOURLY) -> DataFrame:
     """The named indicators for every session bar, over each symbol's whole history."""
-    bars = series.segments(*HALF_HOURLY.inputs, before=HALF_HOURLY.reach(names))
-    return HALF_HOURLY.over_series(bars, names, series.order).where("owned").selectExpr("symbol", "ts", *names)
+    bars = series.segments(*formulas.inputs, before=formulas.reach(names))
+    return formulas.over_series(bars, names, series.order).where("owned").selectExpr("symbol", "ts", *names)
 
 
 def hourly_indicators(hourly: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -238,5 +286,6 @@ def hourly_indicators(hourly: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def daily_indicators(daily: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named indicators for every daily bar, over each symbol's whole history."""
-    rows = DAILY.over_series(with_grain_names(daily, "day"), names, "PARTITION BY symbol ORDER BY date")
-    return rows.selectExpr("symbol", "date", *names)
+    windowed = [name for name in names if name in DAILY]
+    rows = DAILY.over_series(with_grain_names(daily, "day"), windowed, _BY_DATE)
+    return (rows if len(windowed) == len(names) else with_macd(rows)).selectExpr("symbol", "date", *names)

@@ -23,12 +23,13 @@ BOARDS = {
 }
 
 
-def partial_days(session: DataFrame) -> DataFrame:
+def partial_days(session: DataFrame, count_current_hour: bool = False) -> DataFrame:
     """The bar of the day so far, for every symbol and full-hour cutoff with an earlier bar that day.
 
     Also there: ``close_1``, ``close_3`` and ``close_5`` from so many trading days earlier; ``close_diff``, the change
     since ``close_1`` to four places; and the volume pace. That is ``adjusted_volume``, the volume so far projected to
     a whole day, and ``v_diff_pct``, the pace against the previous day's. Both are null on a symbol's first two days.
+    The pace is per clock hour since 09:00; with ``count_current_hour``, the hour that starts at the cutoff counts too.
     """
     so_far = array(struct(hour=hour, **ohlcv(f"hour < {hour}")) for hour in clock.FULL_HOURS)
     days = aggregate(session, ["symbol", "date"], close="max_by(c, t)", volume="sum(v)", hours=so_far)
@@ -38,7 +39,7 @@ def partial_days(session: DataFrame) -> DataFrame:
         **{f"close_{lag}": f"lag(close, {lag}) {series}" for lag in _CLOSE_LAGS},
         previous_volume=f"if(row_number() {series} > 2, lag(volume) {series}, NULL)",
     )
-    per_hour = f"v / (hour - {clock.OPEN_HOUR})"
+    per_hour = f"v / (hour - {clock.OPEN_HOUR - count_current_hour})"
     return derive(
         inline(days, "hours").where("o IS NOT NULL").drop("hours", "close", "volume"),
         cutoff=clock.at_hour("date", "hour"),

@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame
 from barloom.functions import clock
 from barloom.functions.clock import SLOTS_PER_DAY
 from barloom.functions.frames import SO_FAR, derive, distribute, explode, inline, listed, select, struct
+from barloom.functions.rolling import Formulas
 from barloom.operators.calendar import Calendar, within_dates
-from barloom.operators.indicators import DAILY, HALF_HOURLY, HOURLY
+from barloom.operators.indicators import HALF_HOURLY, HOURLY, lookback_formulas
 from barloom.operators.labels import HOURLY_PATHS, PATH_DAYS, PATH_WEEKDAYS
 
-_GRAINS = (HALF_HOURLY, HOURLY, DAILY)
-
 # Columns that describe the latest bar before a cutoff. `aligned_ts` is the last start, within that bar's clock hour,
 # that lies exactly on a half hour.
 _LAST_BAR = {
@@ -55,6 +54,16 @@ class History:
     min_bars: int = 1
     block_days: int = 730
 
+    @property
+    def daily(self) -> Formulas:
+        """The daily formulas, with room for every row of such a history."""
+        return lookback_formulas(self.days)
+
+    @property
+    def grains(self) -> tuple[Formulas, ...]:
+        """The formulas of half hours, hours and days."""
+        return HALF_HOURLY, HOURLY, self.daily
+
 
 LIVE_HISTORY = History(days=70)
 TRAINING_HISTORY = History(days=112, min_bars=100)
@@ -68,7 +77,7 @@ def features_at_cutoffs(session: DataFrame, calendar: Calendar, history: History
     bar may be old, so a halted symbol keeps its rows until its history thins out.
     """
     states = CutoffStates(calendar, history, names).of(session)
-    return select(states, "symbol", "cutoff", **{name: feature_sql(name) for name in names})
+    return select(states, "symbol", "cutoff", **{name: feature_sql(name, history) for name in names})
 
 
 def features_at_bar_close(session: DataFrame, calendar: Calendar, history: History, names: Sequence[str]) -> DataFrame:
@@ -76,15 +85,15 @@ def features_at_bar_close(session: DataFrame, calendar: Calendar, history: Histo
     slots = replace(calendar, start=calendar.start - timedelta(minutes=clock.SLOT_MINUTES))
     states = CutoffStates(slots, history, ["bar_ts", *names], until_next_bar=False).of(session)
     close = f"bar.bar_ts + INTERVAL {clock.SLOT_MINUTES} MINUTES"
-    closes = select(states, "symbol", cutoff=close, **{name: feature_sql(name) for name in names})
+    closes = select(states, "symbol", cutoff=close, **{name: feature_sql(name, history) for name in names})
     day_end = clock.slot_cutoff(f"((unix_date(to_date(cutoff)) + 1) * {SLOTS_PER_DAY} - 1)")
     start, end = clock.literal(calendar.start), clock.literal(calendar.end)
     return closes.where(f"cutoff >= {start} AND cutoff <= least({end}, {day_end})")
 
 
-def feature_sql(name: str) -> str:
+def feature_sql(name: str, history: History) -> str:
     """SQL: a named column, on the rows of ``CutoffStates``."""
-    for formulas in _GRAINS:
+    for formulas in history.grains:
         if name in formulas:
             return formulas.forming(name, source="bar.")
     if name == "history_bars":
@@ -175,7 +184,7 @@ class CutoffStates:
     def _finished_hours(self, bars: DataFrame) -> DataFrame:
         """Keep each hour's last bar, which holds the finished hour, with the ``bars`` that serve a slot inside it."""
         fields = [name for name in self.names if name in _LAST_BAR or name in FORMING_BARS]
-        fields += [name for formulas in _GRAINS for name in formulas.forming_inputs(self.names)]
+        fields += [name for formulas in self.history.grains for name in formulas.forming_inputs(self.names)]
         values = struct(**{name: _LAST_BAR.get(name, name) for name in ["c", *fields]})
         bar = struct("from_slot", "to_slot", "bar_rows", "bar_state", bar=values)
         serving = f"collect_list(if(from_slot <= to_slot, {bar}, NULL)) {self._so_far('t', 'date', 'hour')}"
@@ -195,8 +204,9 @@ class CutoffStates:
         if self.paths:
             step = HOURLY_PATHS.step("date", "hour * 60", o="hour_o", h="hour_h", l="hour_l", c="c")
             parts["steps"] = f"collect_list({step}) {so_far}"
-        days = select(hours, *self._keys, "date", "ends_day", "bars_before", *DAILY.inputs, **parts).where("ends_day")
-        return DAILY.with_state(days, self.names, self._series("date"))
+        daily = self.history.daily
+        days = select(hours, *self._keys, "date", "ends_day", "bars_before", *daily.inputs, **parts).where("ends_day")
+        return daily.with_state(days, self.names, self._series("date"))
 
     def _per_cutoff_date(self, days: DataFrame) -> DataFrame:
         """Repeat a day for each trading date whose cutoffs it serves, with the rows ``skipped`` before that history."""
@@ -219,7 +229,7 @@ class CutoffStates:
 
     def _unroll(self, dates: DataFrame) -> DataFrame:
         """Open days into hours, bars and slots, trimming each state to the history on the way."""
-        hours = inline(self._trim(dates, DAILY, "skipped.days"), "hours")
+        hours = inline(self._trim(dates, self.history.daily, "skipped.days"), "hours")
         bars = inline(self._trim(hours, HOURLY, "skipped.hours"), "bars")
         bars = self._trim(bars, HALF_HOURLY, "skipped.bars")
         first = f"greatest(from_slot, cutoff_day * {SLOTS_PER_DAY})"

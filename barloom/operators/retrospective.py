@@ -58,6 +58,7 @@ def daily_table(daily: DataFrame, hour: int = 15) -> DataFrame:
         raise ValueError(f"hour must be one of {list(clock.FULL_HOURS)}")
     days = _daily_table_formulas(hour)
     numbered = derive(indicators.with_grain_names(daily, "day"), day_rows=f"row_number() OVER ({_BY_DATE})")
+    numbered = indicators.with_macd(numbered)
     rows = days.over_series(numbered, [name for name in DAILY_TABLE if name in days], _BY_DATE)
     return derive(
         rows,

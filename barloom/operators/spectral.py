@@ -12,15 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from barloom.functions.fourier import with_lowpass
-from barloom.functions.frames import array, derive, inline, listed, select, struct
+from barloom.functions.frames import array, derive, distribute, inline, listed, select, struct
 from barloom.functions.numeric import double, price_range, ratio
 from barloom.functions.series import Series
-from barloom.functions.signals import daubechies, empirical_modes, lowpass, rolling_stddev, wavelet_split
+from barloom.functions.signals import Sifting, daubechies, empirical_modes, lowpass, rolling_stddev, wavelet_split
 
 MEASURES = {"v": "v", "range_volatility": price_range("h", "l", "c")}
 
-_MODE_OVERLAP = 2048  # many cycles of the slowest mode
-
 
 def lowpass_trend(series: Series, shortest_cycle: int = 10) -> DataFrame:
     """Volume without its straight-line trend (``detrended``), and that without its fast cycles (``smoothed``)."""
@@ -93,22 +91,24 @@ def wavelet_features(series: Series, levels: int = 4, moments: int = 8, rows: in
     return select(series.with_totals(bands, ["measure"], **totals), "symbol", "ts", "measure", **columns)
 
 
-def abnormal_volatility(series: Series, max_modes: int = 5, rows: int = 20, deviations: float = 2.0) -> DataFrame:
+def abnormal_volatility(
+    series: Series, sifting: Sifting = Sifting(), rows: int = 20, deviations: float = 2.0
+) -> DataFrame:
     """Flag the bars at which a symbol's half-hour range is unusually unsteady.
 
     ``detrended`` is the sum of the range's empirical modes, which leaves out its slow trend. A bar is ``abnormal`` if
-    the ``rolling_std`` of that exceeds ``threshold``: its own mean plus so many of its standard deviations. A series
-    that is split is decomposed segment by segment, with a wide overlap.
+    the ``rolling_std`` of that exceeds ``threshold``: its own mean plus so many of its standard deviations. Sifting
+    stops on a measure of the whole series, so a symbol is always decomposed in one piece: 3,300 values a year.
     """
 
     def detrend(x: np.ndarray) -> dict[str, np.ndarray]:
-        detrended = sum(empirical_modes(x, max_modes), np.zeros(len(x)))
+        detrended = sum(empirical_modes(x, sifting), np.zeros(len(x)))
         return {"detrended": detrended, "rolling_std": rolling_stddev(detrended, rows)}
 
-    span = f"{MEASURES['range_volatility']} AS range_volatility"
-    ranges = series.segments(span, before=_MODE_OVERLAP, after=_MODE_OVERLAP).drop("row", "length")
-    bars = series.transform(ranges, "range_volatility", detrend, "detrended double, rolling_std double")
-    bars = series.with_totals(bars.where("owned"), usual="avg(rolling_std)", spread="stddev_samp(rolling_std)")
+    whole = Series(series.bars)
+    ranges = distribute(select(series.bars, "symbol", "ts", range_volatility=MEASURES["range_volatility"]), "symbol")
+    bars = whole.transform(ranges, "range_volatility", detrend, "detrended double, rolling_std double")
+    bars = whole.with_totals(bars, usual="avg(rolling_std)", spread="stddev_samp(rolling_std)")
     threshold = f"usual + {double(deviations)} * spread"
     return select(
         bars,

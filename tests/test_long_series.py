@@ -10,6 +10,7 @@ from barloom.functions.series import Series
 from barloom.operators import cycles, indicators
 from barloom.operators.term_structure import term_structure
 from tests.support.compare import assert_same, by_sql
+from tests.support.made_up import bar, table
 
 OPERATORS = {
     "volume_trend": lambda series: indicators.half_hour_indicators(series, indicators.VOLUME_TREND),
@@ -42,3 +43,5 @@ def test_only_long_series_are_split(market, monkeypatch):
     assert market.half_hours().segment_rows is None
     monkeypatch.setattr(series_module, "SEGMENT_ROWS", 256)
     assert market.half_hours().segment_rows == 256
+    repeats = table(market.spark, "bars", [bar("2024-01-02 10:00")] * 300)
+    assert Market(market.spark, bars=repeats).half_hours().segment_rows is None
