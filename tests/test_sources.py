@@ -18,6 +18,14 @@ REASONS = {
     '{"results":[{"t":1}': "malformed",
     '{"results":[{"t":1}]} and more': "malformed",
     '{"results":[{"t":1}]}{"results":[]}': "malformed",
+    '{"results":[{"t":1,"o":1}]},"x":{}': "malformed",
+    '{"results":[{"t":7}]},"complete":true} junk': "malformed",
+    '{"results":[{"t":7}]},{"_seal":"0"}] junk': "malformed",
+    '{"results":[{"t":7}]},{}': "malformed",
+    '{"results":[{"t":7}]}],"parts":[{}': "malformed",
+    '{"results":[{"t":7,}]}': "malformed",
+    '{"results":[{"t":07}]}': "malformed",
+    '{"results":[{"t":7}],"note":"\\x"}': "malformed",
     '[{"results":[{"t":1}]}]': "malformed",
     "{'results':[{'t':1}]}": "malformed",
     '{"results":[{"t":NaN}]}': "malformed",
@@ -29,6 +37,8 @@ REASONS = {
     '{"results":{"t":1}}': "no_results",
     '{"Results":[{"t":1}]}': "no_results",
     ' {"results":[null]}\n': None,
+    '{"results":[{"t":1,"z":1,"z":2}]}': None,
+    '{"_seal":[1],"_corrupt_record":1,"note":"\\\\\\"\\\\","results":[1]}': None,
 }
 
 
@@ -51,6 +61,15 @@ def test_symbol_is_lost_only_without_any_accepted_page(spark):
     assert not responses.rejected_pages(pages(spark, "{}", '{"results":[1]}')).first().symbol_lost
 
 
+def test_repeated_keys_cost_no_bar_and_a_text_is_never_a_bar(spark):
+    body = r"""{"results":[
+        {"t":1,"z":1,"z":{"y":1,"y":2},"o":3}, {"t":2,"h":{"y":1,"y":2},"l":"NaN","o":4,"n":9007199254740993},
+        "{\"t\":3}", "{\u0022t\u0022:4}"
+    ]}"""
+    rows = responses.page_bars(pages(spark, body)).orderBy("t").select("t", "o", "h", "l", "n").collect()
+    assert list(map(tuple, rows)) == [(1, 3.0, None, None, None), (2, 4.0, None, None, 9007199254740993)]
+
+
 def test_only_json_numbers_count_and_the_last_copy_wins_whole(spark):
     first = '{"results":[{"t":1000,"o":1,"n":1},{"t":2000,"o":1,"n":1}]}'
     second = """{"results":[
@@ -125,4 +144,8 @@ def test_folder_of_files_reads_like_the_table(spark, medium_dir, tmp_path, prefi
         (tmp_path / file["file_path"]).write_bytes(file["body"].encode())
     from_folder = archive.snapshot_files(archive.read_folder(spark, str(tmp_path), prefix, first, last))
     from_table = archive.snapshot_files(spark.read.parquet(path).where(f"file_path LIKE '{prefix}%'"), first, last)
-    assert_same(*(archive.typed_rows(archive.split_lines(rows)) for rows in (from_folder, from_table)))
+    typed = [archive.typed_rows(archive.split_lines(rows)) for rows in (from_folder, from_table)]
+    if prefix == "absent":
+        assert all(rows.isEmpty() for rows in typed)
+    else:
+        assert_same(*typed)
