@@ -80,19 +80,21 @@ def latest_bars(session: DataFrame) -> DataFrame:
 
 
 def merge_bars(stored: DataFrame, incoming: DataFrame, revision: int) -> DataFrame:
-    """Let incoming bars replace stored ones by symbol and start time.
+    """Let incoming bars replace stored ones by symbol and start time. A bar ``from_page`` yields only to another.
 
     Each side holds one row per key. A bar that is new or differs is stamped with ``revision`` and the ``action``
     'inserted' or 'updated'; every other bar keeps the stamps it has.
     """
-    old = select(stored, "symbol", "t", "action", "revision", old=struct(*BAR_VALUES))
-    new = select(incoming, "symbol", "t", new=struct(*BAR_VALUES))
+    old = select(stored, "symbol", "t", "action", "revision", was_page="from_page", old=struct(*BAR_VALUES))
+    new = select(incoming, "symbol", "t", is_page="from_page", new=struct(*BAR_VALUES))
+    both = derive(old.join(new, ["symbol", "t"], "full"), new="if(was_page AND NOT is_page, NULL, new)")
     untouched = "new IS NULL OR new <=> old"
     return select(
-        old.join(new, ["symbol", "t"], "full"),
+        both,
         "symbol",
         "t",
         **{name: f"coalesce(new, old).{name}" for name in BAR_VALUES},
+        from_page="greatest(was_page, is_page)",
         action=f"CASE WHEN {untouched} THEN action WHEN old IS NULL THEN 'inserted' ELSE 'updated' END",
         revision=f"if({untouched}, revision, {revision:d})",
     )
