@@ -1,7 +1,7 @@
 """Option bars, their hourly and daily snapshots, and the choice of contracts to keep.
 
-One index fund can account for much of all option trading, so the large shuffles are keyed by contract. Only cleaned
-rows meet their underlying's close, in an equi-join by underlying *and* date, where a key holds one day of one chain.
+One index fund can account for much of all option trading, so the large shuffles are keyed or salted by contract.
+Whether a bar is wanted depends only on its contract and time, so the backfills choose first and clean what is left.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from barloom.functions.contracts import (
 from barloom.functions.frames import (
     aggregate,
     array,
+    broadcast_if_small,
     derive,
     derive_once,
     distribute,
@@ -33,6 +34,7 @@ from barloom.functions.frames import (
     latest,
     listed,
     lookup,
+    salted_join,
     struct,
 )
 from barloom.functions.numeric import finite
@@ -70,6 +72,18 @@ def usable_rows(option_bars: DataFrame) -> DataFrame:
     return _valid_weekday_bars(option_bars.where(IS_USABLE))
 
 
+def member_rows(option_bars: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``usable_rows`` of some underlyings' plain contracts, which are those whose root is the underlying."""
+    plain = usable_rows(option_bars.where(f"{CONTRACT_PARTS['root']} = underlying"))
+    return plain.join(broadcast_if_small(members.select("underlying")), "underlying", "left_semi")
+
+
+def standing_rows(rows: DataFrame) -> DataFrame:
+    """Of ``usable_rows``, the one with the highest id for each contract and time, with what snapshots need."""
+    key = ["underlying", "contract", "date", "hour", "t"]
+    return latest(rows.select(*key, "bar_id", "h", "l", "v"), key, "bar_id")
+
+
 def invalid_contracts(option_bars: DataFrame) -> DataFrame:
     """The bars whose contract id cannot be read, each once."""
     unreadable = f"NOT {IS_WELL_FORMED} OR {CONTRACT_PARTS['expiration_date']} IS NULL"
@@ -110,6 +124,13 @@ def daily_snapshots(bars: DataFrame) -> DataFrame:
     return derive(days, option_type=CONTRACT_PARTS["option_type"]).selectExpr(*DAILY_SNAPSHOT)
 
 
+def captured_first(snapshots: DataFrame) -> DataFrame:
+    """Of the snapshots of one underlying, date and hour, the one that was ``captured`` if there is one, as a whole."""
+    key = ["underlying", "date", "hour"]
+    captures = derive(snapshots.where("captured").select(*key).distinct(), has_capture="true")
+    return lookup(snapshots, captures, key).where("captured OR has_capture IS NULL").drop("has_capture")
+
+
 def active(snapshots: DataFrame) -> DataFrame:
     """The snapshot rows that have traded and do not expire that day, with their contract's parts."""
     return with_contract_parts(snapshots).where("volume > 0 AND days_to_expiration > 0")
@@ -118,7 +139,7 @@ def active(snapshots: DataFrame) -> DataFrame:
 def not_in_the_money(snapshots: DataFrame, hourly: DataFrame) -> DataFrame:
     """Active contracts at or out of the money, with their ``distance`` from the underlying's open of that hour."""
     prices = hourly.selectExpr("symbol AS underlying", "date", "hour", "o AS underlying_price")
-    priced = active(snapshots).join(prices, ["underlying", "date", "hour"])
+    priced = lookup(active(snapshots), prices, ["underlying", "date", "hour"])
     return priced.where("if(option_type = 'call', strike >= underlying_price, strike <= underlying_price)").selectExpr(
         "underlying", "date", "hour", "contract", "option_type", "strike", "days_to_expiration", "underlying_price",
         "abs(strike - underlying_price) AS distance", "volume",
@@ -176,26 +197,28 @@ def anchored_days(days: DataFrame, calendar: Calendar, day_closes: DataFrame) ->
     return priced.join(day_closes.withColumnRenamed("date", "pricing_day"), ["underlying", "pricing_day"])
 
 
-def _wanted(rows: DataFrame, prices: DataFrame, period: str, band: StrikeBand, expiry: str) -> DataFrame:
-    priced = with_contract_parts(rows).where("root = underlying").join(prices, ["underlying", period])
-    return priced.where(f"{band.contains('strike', 'close')} AND {expiry}").select(*rows.columns)
+def _wanted(priced: DataFrame, band: StrikeBand, expiry: str) -> DataFrame:
+    return standing_rows(with_contract_parts(priced).where(f"{band.contains('strike', 'close')} AND {expiry}"))
 
 
 def wanted_hourly(rows: DataFrame, days: DataFrame, band: StrikeBand = HOURLY_BAND) -> DataFrame:
-    """Contract rows near the close of ``priced_days``, expiring on a Monday, Wednesday or Friday within three weeks."""
-    return _wanted(rows, days, "date", band, EXPIRY_POLICIES["mon_wed_fri"])
+    """Standing ``member_rows`` near the close of ``priced_days``, due soon on a Monday, Wednesday or Friday."""
+    priced = salted_join(rows, days.select("underlying", "date", "close"), ["underlying", "date"], by="contract")
+    return _wanted(priced, band, EXPIRY_POLICIES["mon_wed_fri"])
 
 
 def wanted_daily(rows: DataFrame, days: DataFrame, band: StrikeBand = DAILY_BAND) -> DataFrame:
-    """Contract rows near the close of ``anchored_days``: daily expiries for index funds, three Fridays for stocks."""
-    expiry = f"if(is_index, {EXPIRY_POLICIES['index_daily']}, {EXPIRY_POLICIES['three_fridays']})"
-    return _wanted(rows, days, "date", band, expiry)
+    """Standing ``member_rows`` near the close of ``anchored_days``: daily expiries of funds, Fridays of stocks."""
+    of_funds, of_stocks = EXPIRY_POLICIES["index_daily"], EXPIRY_POLICIES["three_fridays"]
+    in_reach = f"datediff(expiration_date, date) BETWEEN {EXPIRY_REACH[0]} AND {EXPIRY_REACH[-1]}"
+    priced = rows.where(in_reach).join(days, ["underlying", "date"])
+    return _wanted(priced, band, f"if(is_index, {of_funds}, {of_stocks})")
 
 
 def wanted_weekly(rows: DataFrame, weeks: DataFrame, band: StrikeBand = WEEKLY_BAND) -> DataFrame:
-    """Contract rows that ``weekly_contracts`` would list for the week of their date."""
-    expiry = f"datediff(expiration_date, week_start) IN ({listed(_WEEKLY_EXPIRIES)})"
-    return _wanted(derive(rows, week_start=clock.week_start("date")), weeks, "week_start", band, expiry)
+    """Standing ``member_rows`` of the contracts that ``weekly_contracts`` would list for the week of their date."""
+    priced = derive(rows, week_start=clock.week_start("date")).join(weeks, ["underlying", "week_start"])
+    return _wanted(priced, band, f"datediff(expiration_date, week_start) IN ({listed(_WEEKLY_EXPIRIES)})")
 
 
 def weekly_contracts(weeks: DataFrame, band: StrikeBand = WEEKLY_BAND) -> DataFrame:
@@ -225,15 +248,20 @@ def missing_snapshots(members: DataFrame, calendar: Calendar, snapshots: DataFra
     return days.selectExpr("underlying", "date", f"explode({missing}) AS hour", "hours IS NULL AS whole_day")
 
 
-def with_otm_contracts(alerts: DataFrame, rows: DataFrame) -> DataFrame:
+def friday_listings(rows: DataFrame) -> DataFrame:
+    """The first ``date`` of each plain contract that expires on a Friday, from ``usable_rows`` or listings."""
+    fridays = rows.where(f"{CONTRACT_PARTS['root']} = underlying AND weekday(expiration_date) = 4")
+    return aggregate(fridays, ["underlying", "contract", "expiration_date"], date="min(date)")
+
+
+def with_otm_contracts(alerts: DataFrame, listings: DataFrame) -> DataFrame:
     """Add to each alert the out-of-the-money ``contracts`` on its strategy's side, nearest strike first.
 
-    The strikes are those that ``usable_rows`` show for the coming Friday by the alert's date. They are listed once for
-    the Friday after it, then once for the coming one. Bars are reduced to one short ladder of strikes per chain
+    The strikes are those that ``friday_listings`` show for the coming Friday by the alert's date. They are listed once
+    for the Friday after it, then once for the coming one. Listings are reduced to one short ladder of strikes per chain
     before they meet the alerts.
     """
-    contracts = with_contract_parts(aggregate(rows, ["underlying", "contract"], date="min(date)"))
-    fridays = contracts.where("root = underlying AND weekday(expiration_date) = 4")
+    fridays = with_contract_parts(listings)
     outwards = "if(option_type = 'call', 1, -1)"
     rung = struct(level=f"{outwards} * strike", since="date", digits=strike_digits("strike"))
     chain = ["symbol", "option_type", "expiry_1wk"]

@@ -2,36 +2,53 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
+from barloom.functions.contracts import CONTRACT_PARTS
+from barloom.functions.frames import derive
 from barloom.market import Market
 from barloom.operators import options, put_call
 from barloom.operators.calendar import within_dates
+from barloom.plans.ingest import capture_chains
 from barloom.session import cached
-from barloom.sources.scopes import Span, within
+from barloom.sources.scopes import Span, whole_hours, whole_weeks, within
 from barloom.sources.store import LOAD, Layout, Store
 
 UNIVERSE = "options"
 PCR_STRATEGIES = ("gainers_call", "losers_put")
 
-HOURLY_SNAPSHOTS = Layout("option_snapshots/hourly", by=("date", "hour", "underlying"), folders=("date",))
+# Backfilled and captured snapshots lie side by side, so that neither job can erase the other's.
+HOURLY_SNAPSHOTS = Layout("option_snapshots/hourly", ("source", "date", "hour", "underlying"), ("source", "date"))
 WEEKLY_SNAPSHOTS = Layout("option_snapshots/weekly", by=("date", "hour", "underlying"), folders=("date",))
 DAILY_SNAPSHOTS = Layout("option_snapshots/daily", by=("date", "underlying"), folders=("date", LOAD))
 DAYS_WITHOUT_CLOSE = Layout("option_snapshots/days_without_close", by=("date",), folders=("year_start",))
 PCR_FEATURES = Layout("pcr_features", by=("date", "hour"), folders=("date",))
+LIVE_PCR_FEATURES = Layout("live/pcr_features", by=("date", "hour"))
 POOLED_RATIOS = Layout("pcr_pooled", by=("date", "hour"), folders=("date",))
 PCR_ALERTS = Layout("alerts_with_pcr", by=("date", "strategy", "hour"), folders=("date",))
 
 _WEEK = timedelta(7)
+_NO_HOUR = datetime(1970, 1, 3)
 
 
 def _contract_bars(market: Market, first: date | None, last: date | None) -> DataFrame:
     return options.contract_bars(within_dates(market.table("option_bars"), first, last))
 
 
+def _member_rows(market: Market, members: DataFrame, first: date, last: date) -> DataFrame:
+    return options.member_rows(within_dates(market.table("option_bars"), first, last), members)
+
+
+def _store_hourly(store: Store, snapshots: DataFrame, source: str, **scope: object) -> DataFrame:
+    """Replace a scope of one source's hourly snapshots, and return it as stored."""
+    rows = snapshots.select(*options.HOURLY_SNAPSHOT, "expiration_date")
+    rows, scope = derive(rows, volume="double(volume)", source=repr(source)), {**scope, "source": source}
+    return store.table(HOURLY_SNAPSHOTS).replace(rows, **scope).read(**scope).select(*options.HOURLY_SNAPSHOT)
+
+
 def _closes(market: Market, first: date, last: date) -> DataFrame:
     return options.closes(within_dates(market.session(), first, last))
 
@@ -48,8 +65,9 @@ def backfill_hourly(
     members = options.underlyings(market.table("universes"), universe)
     with cached(options.priced_days(members, calendar, _closes(market, calendar.first, calendar.last))) as days:
         store.table(DAYS_WITHOUT_CLOSE).replace(days.where("close IS NULL").select("underlying", "date"), date=dates)
-        wanted = options.wanted_hourly(_contract_bars(market, calendar.first, calendar.last), days)
-        return store.table(HOURLY_SNAPSHOTS).replace(options.hourly_snapshots(wanted), date=dates).read(date=dates)
+        wanted = options.wanted_hourly(_member_rows(market, members, calendar.first, calendar.last), days)
+        snapshots = derive(options.hourly_snapshots(wanted), expiration_date=CONTRACT_PARTS["expiration_date"])
+        return _store_hourly(store, snapshots, "backfill", date=dates)
 
 
 def backfill_daily(
@@ -57,11 +75,12 @@ def backfill_daily(
 ) -> DataFrame:
     """Build the daily snapshots of just the underlying-days that the store lacks, and return the whole store."""
     calendar, table = market.calendar(first, last), store.table(DAILY_SNAPSHOTS)
-    expected = calendar.on_each_date(options.underlyings(market.table("universes"), universe))
+    members = options.underlyings(market.table("universes"), universe)
+    expected = calendar.on_each_date(members)
     closes = _closes(market, calendar.first - _WEEK, calendar.last + _WEEK)
     lacking = table.lacking(expected, "date", "underlying", date=Span(calendar.first, calendar.last))
     gaps = options.anchored_days(lacking, calendar, closes)
-    wanted = options.wanted_daily(_contract_bars(market, calendar.first, calendar.last), gaps)
+    wanted = options.wanted_daily(_member_rows(market, members, calendar.first, calendar.last), gaps)
     return table.append(options.daily_snapshots(wanted)).read()
 
 
@@ -74,25 +93,24 @@ def backfill_weekly(
     universe: str = UNIVERSE,
 ) -> DataFrame:
     """Hourly snapshots for whole weeks, named by their Mondays, of the contracts fixed by each week's first close."""
-    for monday in (first_week, last_week):
-        if monday and monday.weekday():
-            raise ValueError(f"a week must start on a Monday, not on {monday:%A %Y-%m-%d}")
-    calendar = market.calendar(first_week, last_week and last_week + timedelta(4))
+    asked = whole_weeks(first_week, last_week)
+    calendar = market.calendar(asked.first, asked.last)
     first = calendar.first - timedelta(calendar.first.weekday())
     last = calendar.last + timedelta(6 - calendar.last.weekday())
     members = options.underlyings(market.table("universes"), universe)
     weeks = options.priced_weeks(members, calendar, _closes(market, first, last))
-    traded = _contract_bars(market, first, last).where(f"NOT {calendar.is_holiday('date')}")
+    traded = _member_rows(market, members, first, last).where(f"NOT {calendar.is_holiday('date')}")
     snapshots = options.hourly_snapshots(options.wanted_weekly(traded, weeks))
     rows = snapshots.selectExpr(f"{clock.week_start('date')} AS week_start", "*")
     return store.table(WEEKLY_SNAPSHOTS).replace(rows, date=Span(first, last)).read(date=Span(first, last))
 
 
 def _snapshots(market: Market, store: Store, dates: Span, backfilled: bool) -> DataFrame:
-    """Hourly snapshots of a range and its lookback: those that ``backfill_hourly`` stored, or of all option bars."""
+    """Hourly snapshots of a range and its lookback: the stored ones, captures first, or those of all option bars."""
     first = dates.first and dates.first - timedelta(put_call.LOOKBACK_DAYS)
     if backfilled:
-        return store.table(HOURLY_SNAPSHOTS).read(date=Span(first, dates.last))
+        stored = store.table(HOURLY_SNAPSHOTS).read(source=["backfill", "capture"], date=Span(first, dates.last))
+        return options.captured_first(derive(stored, captured="source = 'capture'"))
     return options.hourly_snapshots(_contract_bars(market, first, dates.last))
 
 
@@ -105,6 +123,27 @@ def build_pcr_features(
     return store.table(PCR_FEATURES).replace(within(rows, date=dates), date=dates).read(date=dates)
 
 
+def live_pcr_features(
+    market: Market, store: Store, *, first_slot: datetime | None = None, last_slot: datetime | None = None
+) -> DataFrame:
+    """Store the chains captured in some hours among the hourly snapshots, and write their 23 put/call features.
+
+    The history is whatever the store holds: earlier captures and, where there are none, backfilled snapshots.
+    """
+    if not (first_slot and last_slot):
+        captured_at = clock.exchange_time("unix_millis(captured_at)")
+        landed = market.table("chain_responses").selectExpr(f"min({captured_at})", f"max({captured_at})").first()
+        first_slot, last_slot = (first_slot or landed[0] or _NO_HOUR), (last_slot or landed[1] or _NO_HOUR)
+    hours = whole_hours(first_slot, last_slot)
+    chains = capture_chains(market, store, cutoff=first_slot, last_slot=last_slot).where("weekday(date) < 5")
+    captured = _store_hourly(store, within(chains, hour=list(clock.FULL_HOURS)), "capture", **hours)
+
+    snapshots = _snapshots(market, store, Span(first_slot.date(), last_slot.date()), backfilled=True)
+    key = list(put_call.KEY)
+    rows = put_call.features(put_call.ratios(snapshots)).join(captured.select(*key).distinct(), key, "left_semi")
+    return store.table(LIVE_PCR_FEATURES).replace(rows, **hours).read(**hours)
+
+
 def build_pooled_ratios(
     market: Market, store: Store, *, first: date | None = None, last: date | None = None, backfilled: bool = False
 ) -> DataFrame:

@@ -95,6 +95,13 @@ def pcr_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return option_history.build_pcr_features(Market(spark, data_dir), Store.scratch(spark))
 
 
+def live_pcr_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 23 put/call features of every captured option chain, with the backfilled snapshots as earlier history."""
+    market, store = Market(spark, data_dir), Store.scratch(spark)
+    option_history.backfill_hourly(market, store)
+    return option_history.live_pcr_features(market, store)
+
+
 def pcr_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put/call ratios pooled over the last snapshot, day and ten days."""
     return option_history.build_pooled_ratios(Market(spark, data_dir), Store.scratch(spark))

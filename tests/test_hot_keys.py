@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom import Market
 from barloom.functions.frames import derive, explode, lookup
-from barloom.operators import experiments
+from barloom.operators import experiments, options
 from barloom.operators.point_in_time import LIVE_HISTORY
 from barloom.session import scoped_defaults
 from tests.support.compare import assert_same
@@ -30,6 +30,22 @@ def test_lookup_spreads_a_hot_key_and_equals_a_plain_join(spark, as_on_a_cluster
     assert per_task.max() < 8000 / 3
 
 
+def test_one_hot_option_chain_is_spread_over_tasks(spark, as_on_a_cluster, monkeypatch):
+    day = spark.range(1).selectExpr("'AAA' AS underlying", "DATE '2024-04-08' AS date", "10 AS hour")
+    chain = derive(
+        explode(day, "step", "sequence(0, 7999)"),
+        contract="format_string('O:AAA240412C%08d', 10000000 + 500 * step)",
+        volume="1D",
+    )
+    monkeypatch.setattr(options, "standing_rows", lambda joined: joined)
+    for joined in (
+        options.not_in_the_money(chain, derive(day, symbol="underlying", o="10000D").drop("underlying")),
+        options.wanted_hourly(chain, derive(day, close="12000D")),
+    ):
+        per_task = joined.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+        assert per_task.sum() == 8000 and per_task.max() < 8000 / 3
+
+
 def test_flood_of_refetches_row_order_and_other_symbols_change_no_feature(spark, market, small_dir):
     bars, columns = market.table("bars"), ["volume_56MA", "rsiH", "macd", "bench_diff_D"]
     superseded = derive(

@@ -65,7 +65,7 @@ def test_alert_joins_are_all_one_sided_equi_joins(market, plan):
     for rows in (
         labels.with_labels(logged, session, date(2024, 4, 12)),
         retrospective.with_dispersion(logged, daily_bars(session)),
-        options.with_otm_contracts(logged, options.usable_rows(option_bars)),
+        options.with_otm_contracts(logged, options.friday_listings(options.usable_rows(option_bars))),
         put_call.with_market_features(logged, put_call.features(ratios)),
         term_structure.merge_with_alerts(logged, term_structure.term_structure(market.minutes(), session)),
     ):
@@ -87,5 +87,13 @@ def test_copies_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(m
     assert "struct<bar_id:bigint,symbol:string,t:bigint,o:double,h:double,l:double,c:double,v:double>" in text
 
 
+def test_option_bars_are_filtered_by_universe_and_expiry_before_any_shuffle(market, plan):
+    members = options.underlyings(market.table("universes"), "options")
+    days = options.priced_days(members, market.calendar(), options.closes(market.session()))
+    text = plan(options.wanted_hourly(options.member_rows(market.table("option_bars"), members), days))
+    unshuffled = text[: text.index("option_bars.parquet")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", unshuffled) and "weekday(expiration_date" in unshuffled
+
+
 def test_leaderboards_are_cut_before_the_shuffle(spark, small_dir, plan):
     assert re.search(r"WindowGroupLimit .* 50, Partial", plan(alerts.leaderboards(spark, small_dir)))
