@@ -114,7 +114,8 @@ def with_labels(alerts: DataFrame, session: DataFrame, data_end: date, anchor: s
     paths, day = ANCHORS[anchor], ["symbol", "_weekday"]
     keyed = derive(alerts, _weekday=clock.weekday_number("to_date(cutoff)"))
 
-    bars = resample(derive(session, start=clock.bucket_start(paths.minutes)), "date", "start")
+    alerted = session.join(alerts.select("symbol").distinct(), "symbol", "left_semi")
+    bars = resample(derive(alerted, start=clock.bucket_start(paths.minutes)), "date", "start")
     step = paths.step("date", "start", o="o", h="h", l="l", c="c")
     days = aggregate(bars, ["symbol", "date"], steps=f"collect_list({step})")
     own = clock.weekday_number("date")

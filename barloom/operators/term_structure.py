@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import SO_FAR, derive, explode, lookup, select, struct
+from barloom.functions.frames import SO_FAR, aggregate, array, derive, explode, lookup, select, struct
 from barloom.functions.numeric import ratio
 from barloom.functions.rolling import Formulas
 from barloom.functions.series import Series
-from barloom.operators.bars import resample
+from barloom.operators.bars import resample, usable_session_rows
 
 # The column behind each measure, and the terms in minutes, hours and days.
 MEASURES = {"return": "c", "volume": "v"}
@@ -66,6 +66,14 @@ def term_structure(minutes: Series, session: DataFrame) -> DataFrame:
     return select(terms, "symbol", "cutoff", *_names(*TERMS), **_spreads())
 
 
+def cutoffs_of(minute_bars: DataFrame) -> DataFrame:
+    """The ``symbol`` and ``cutoff`` of each row that ``term_structure`` gives, found without computing any."""
+    minutes = usable_session_rows(minute_bars.where("multiplier = 1"))
+    days = aggregate(derive(minutes, date=clock.exchange_date("t")), ["symbol", "date"], t="min(t)")
+    hours = explode(days, "hour", array(clock.FULL_HOURS)).where(f"hour > {clock.exchange_hour('t')}")
+    return select(hours, "symbol", cutoff=clock.at_hour("date", "hour"))
+
+
 def _minute_terms(minutes: Series) -> DataFrame:
     """The ``fine`` terms at each cutoff, taken from the last minute before it."""
     formulas, order = _formulas("minute", "M"), minutes.order

@@ -12,8 +12,9 @@ from barloom.functions.frames import derive
 from barloom.market import Market
 from barloom.operators import alerts, bars, labels, options, retrospective, term_structure, validation
 from barloom.operators.calendar import within_dates
-from barloom.session import cached
-from barloom.sources.scopes import Span, within
+from barloom.session import cached, materialize
+from barloom.sources.arrivals import Arrivals
+from barloom.sources.scopes import Span, touched
 from barloom.sources.store import LOAD, Layout, Store
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,8 @@ VALIDATIONS = Layout("alert_validations", by=("date", "slot"), folders=("date",)
 LABELLED_ALERTS = Layout("labelled_alerts", by=("date", "hour"), folders=("date",))
 UNLABELLED_ALERTS = Layout("unlabelled_alerts", by=("date", "hour"), folders=("year_start",))
 STORED_ALERTS = Layout("alerts", by=("date", "hour"), folders=("date", LOAD))
-ALERTS_WITH_TERMS = Layout("alerts_with_term_structure", by=("date", "hour"), folders=("date", LOAD))
+ALERTS_WITH_TERMS = Layout("alerts_with_term_structure", by=("date", "hour"), folders=("date",))
+CONTRACT_LISTINGS = Layout("contract_listings", by=("expiration_date", "underlying"), folders=("expiration_date",))
 ALERT_CONTRACTS = Layout("alert_contracts", by=("strategy", "date"), folders=("strategy", "week_start"))
 COMBINED_PREDICTIONS = Layout("combined_predictions", by=("date", "slot"))
 
@@ -52,7 +54,7 @@ def label_alerts(
     dates = Span(first, last)
     ahead = within_dates(market.session(), first, last and last + timedelta(labels.PATH_DAYS))
     logged = clock.with_hour(market.alerts(first, last))
-    with cached(labels.with_labels(logged, ahead, market.data_end(first), anchor)) as rows:
+    with cached(logged), cached(labels.with_labels(logged, ahead, market.data_end(first), anchor)) as rows:
         store.table(LABELLED_ALERTS).replace(labels.labelled(rows), date=dates)
         store.table(UNLABELLED_ALERTS).replace(labels.unlabelled(rows), date=dates)
     return store.table(LABELLED_ALERTS).read(date=dates)
@@ -70,23 +72,39 @@ def add_dispersion(market: Market, store: Store, *, first: date | None = None, l
 def merge_term_structure(
     market: Market, store: Store, *, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """Write alerts beside the volatility term structure, for the hours that are not written yet."""
-    dates, table = Span(first, last), store.table(ALERTS_WITH_TERMS)
-
-    def unwritten(rows: DataFrame) -> DataFrame:
-        return table.lacking(within(clock.with_hour(rows), date=dates), "date", "hour", date=dates)
-
-    minutes, session = market.minutes(last), within_dates(market.session(), None, last)
-    with cached(unwritten(term_structure.term_structure(minutes, session))) as terms:
-        merged = term_structure.merge_with_alerts(unwritten(market.alerts(first, last)), terms)
-        return table.append(clock.with_hour(merged)).read(date=dates)
+    """Write alerts beside the volatility term structure, for the slots that are unwritten or have gained rows.
+
+    What is missing is found from keys alone. The terms are then computed for just those symbols, up to the last gap.
+    """
+    dates, table, key = Span(first, last), store.table(ALERTS_WITH_TERMS), ["symbol", "cutoff"]
+    logged = market.alerts(first, last)
+    term_keys = term_structure.cutoffs_of(within_dates(market.table("minute_bars"), first, last))
+    new_alerts = table.lacking(logged, "alert_id", date=dates)
+    new_terms = table.lacking(term_keys, *key, date=dates, found_in=["both", "features"])
+    gaps = materialize(new_alerts.select(*key).union(new_terms).distinct(), "unwritten-slots")
+    gap_dates = touched(clock.with_hour(gaps), "date")
+    if gap_dates["date"] or not table.exists():
+        needy, until = market.only(gaps.select("symbol").distinct()), max(gap_dates["date"], default=last)
+        terms = term_structure.term_structure(needy.minutes(until), within_dates(needy.session(), None, until))
+        with cached(terms.join(gaps, key, "left_semi")) as terms:
+            merged = term_structure.merge_with_alerts(logged.join(gaps, key, "left_semi"), terms)
+            table.replace_keys(clock.with_hour(merged), gaps, **gap_dates)
+    return table.read(date=dates)
 
 
 def list_contracts(market: Market, store: Store, *, first: date | None = None, last: date | None = None) -> DataFrame:
-    """Write each alert with the out-of-the-money contracts that its strategy could trade."""
-    dates = Span(first, last)
-    traded = options.usable_rows(within_dates(market.table("option_bars"), None, last))
-    listed = clock.with_hour(options.with_otm_contracts(market.alerts(first, last), traded))
+    """Write each alert with the out-of-the-money contracts that its strategy could trade.
+
+    The date on which each contract was first seen is kept in a table, which takes in only the dates with new bars.
+    """
+    dates, listings = Span(first, last), store.table(CONTRACT_LISTINGS)
+    arrivals = Arrivals.since(market.table("option_bars"), store.read_note(CONTRACT_LISTINGS.name))
+    if arrivals.dates or not listings.exists():
+        with cached(options.friday_listings(options.usable_rows(arrivals.rows))) as seen:
+            listings.merge(seen, options.friday_listings, **touched(seen, "expiration_date"))
+        store.write_note(CONTRACT_LISTINGS.name, **arrivals.digests)
+    coming = listings.read(expiration_date=Span(first, last and last + timedelta(6)))
+    listed = clock.with_hour(options.with_otm_contracts(market.alerts(first, last), coming))
     return store.table(ALERT_CONTRACTS).replace(listed, date=dates).read(date=dates)
 
 
