@@ -29,6 +29,13 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.follow_alerts(Market(spark, data_dir), Store.scratch(spark))
 
 
+def late_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed alerts once the bars set aside as late are merged: what they would be had none been late."""
+    market, store = Market(spark, data_dir), Store.scratch(spark)
+    streams.follow_alerts(market, store)
+    return streams.repair_alerts(market, store)
+
+
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the gainer and loser strategies, published once per slot from a feed of bars."""
     return streams.follow_scores(Market(spark, data_dir), Store.scratch(spark))

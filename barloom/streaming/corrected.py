@@ -1,8 +1,8 @@
 """Streams whose rows may be corrected at any time, however late.
 
 No watermark could ever release their state, so it is kept in tables and not in the state store. Each batch is added
-to a log that is partitioned by time; the periods that it touches are then rebuilt from the log and replaced in the
-result. The work of a batch depends on those periods only, not on how long the stream has run.
+to a log that is partitioned by time; what it touches within those periods is then rebuilt from the log and replaced in
+the result. The work of a batch depends on those periods only, not on how long the stream has run.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from barloom.streaming.feeds import StreamJob
 
 log = logging.getLogger(__name__)
 
+# Names a date and an hour at once. Listed apart, they would reach every touched hour on every touched date.
+_PERIOD = "format_string('%sT%02d', string(date), hour)"
+
 
 class SessionBars(StreamJob):
     """Half-hour and hourly session bars from a feed of one-minute bars."""
@@ -28,17 +31,18 @@ class SessionBars(StreamJob):
     name = "session_bars"
     tables = ("minute_bars",)
     WIDTHS = (30, 60)
-    LOG = Layout("streams/session_bars/minutes", by=("date", "hour", "batch"))
-    RESULT = Layout("streams/session_bars/bars", by=("date", "hour"))
+    LOG = Layout("streams/session_bars/minutes", by=("date", "period", "batch"))
+    RESULT = Layout("streams/session_bars/bars", by=("date", "period"))
 
     def events(self, minute_bars: DataFrame) -> DataFrame:
         counted = bars.usable_session_rows(minute_bars.where("multiplier = 1"))
-        return derive(counted, date=clock.exchange_date("t"), hour=clock.exchange_hour("t"))
+        return derive(derive(counted, date=clock.exchange_date("t"), hour=clock.exchange_hour("t")), period=_PERIOD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        minutes = self.remember(self.LOG, batch, batch_id).read(**touched(batch, "date", "hour"))
-        buckets = bars.clock_aligned_bars(bars.session_bars(minutes), self.WIDTHS)
-        self.store.table(self.RESULT).replace_folders(derive(buckets, hour="hour(ts)"))
+        periods, keys = touched(batch, "date", "period"), batch.select("period", "symbol").distinct()
+        minutes = self.remember(self.LOG, batch, batch_id).read(**periods).join(keys, keys.columns, "left_semi")
+        buckets = derive(bars.clock_aligned_bars(bars.session_bars(minutes), self.WIDTHS), hour="hour(ts)")
+        self.store.table(self.RESULT).replace_keys(derive(buckets, period=_PERIOD), keys, **periods)
 
     def result(self) -> DataFrame:
         stored = self.store.table(self.RESULT).read()
@@ -50,20 +54,21 @@ class PutCallRatios(StreamJob):
 
     name = "put_call"
     tables = ("chain_responses",)
-    LOG = Layout("streams/put_call/captures", by=("date", "hour", "batch"))
-    RESULT = Layout("streams/put_call/ratios", by=("date", "hour", "underlying"), folders=("date", "hour"))
+    LOG = Layout("streams/put_call/captures", by=("date", "period", "batch"))
+    RESULT = Layout("streams/put_call/ratios", by=("date", "period", "underlying"), folders=("date", "period"))
 
     def events(self, chain_responses: DataFrame) -> DataFrame:
         unused = [name for name in (*responses.CHAIN_DAY_FIELDS, "strike_price") if name != "volume"]
-        return responses.chain_contracts(chain_responses, self.market.universe(options.INDEX_UNIVERSE)).drop(*unused)
+        contracts = responses.chain_contracts(chain_responses, self.market.universe(options.INDEX_UNIVERSE))
+        return derive(contracts.drop(*unused), period=_PERIOD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = touched(batch, "date", "hour")
+        hours = touched(batch, "date", "period")
         standing = responses.standing_contracts(self.remember(self.LOG, batch, batch_id).read(**hours))
-        self.store.table(self.RESULT).replace(put_call.chain_ratios(standing), **hours)
+        self.store.table(self.RESULT).replace(derive(put_call.chain_ratios(standing), period=_PERIOD), **hours)
 
     def result(self) -> DataFrame:
-        return self.store.table(self.RESULT).read()
+        return self.store.table(self.RESULT).read().drop("period")
 
 
 class PriceValidation(StreamJob):
@@ -74,8 +79,8 @@ class PriceValidation(StreamJob):
 
     name = "price_validation"
     tables = ("alert_log", "minute_bars")
-    LOG = Layout("streams/price_validation/events", by=("date", "batch"), folders=("week_start", "batch"))
-    REPORT = Layout("streams/price_validation/report", by=("date", "slot"), folders=("week_start",))
+    LOG = Layout("streams/price_validation/events", by=("date", "batch"))
+    REPORT = Layout("streams/price_validation/report", by=("date", "slot"), folders=("date",))
     RESULT = Layout("streams/price_validation/slots", by=("date",), folders=("week_start",))
 
     def events(self, alerts: DataFrame, minute_bars: DataFrame) -> DataFrame:
@@ -85,15 +90,15 @@ class PriceValidation(StreamJob):
         return derive(both.where("cutoff IS NOT NULL"), date="to_date(cutoff)")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        dates = touched(batch, "date")
-        events = self.remember(self.LOG, batch, batch_id).read_folders(**dates)
+        dates, slots = touched(batch, "date"), batch.select("cutoff").distinct()
+        events = self.remember(self.LOG, batch, batch_id).read(**dates).join(slots, "cutoff", "left_semi")
         alerts = events.where("alert_id IS NOT NULL").select("alert_id", "symbol", "cutoff", "alert_price").distinct()
         opens = events.where("alert_id IS NULL").select("symbol", "cutoff", "bar_id", "validation_price")
         checked = clock.with_slot(validation.validate_prices(alerts, opens))
-        report = self.store.table(self.REPORT).replace_folders(checked).read_folders(**dates)
+        report = self.store.table(self.REPORT).replace_keys(checked, slots, **dates).read(**dates)
 
-        status = derive(validation.slot_status(report), date="to_date(cutoff)")
-        stored = self.store.table(self.RESULT).replace_folders(status).read(**dates)
+        status = derive(validation.slot_status(report.join(slots, "cutoff", "left_semi")), date="to_date(cutoff)")
+        stored = self.store.table(self.RESULT).replace_keys(status, slots, **dates).read(**dates)
         if failing := stored.where("NOT slot_ok").count():
             log.warning("batch %d leaves %d slots with failing alert prices", batch_id, failing)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +17,7 @@ from barloom.streaming.slots import TrendAlerts
 from tests.support import brute_force
 from tests.support.brute_force import SIX_PLACES
 from tests.support.compare import as_table, assert_same, by_sql, connect
-from tests.support.made_up import bar, half_hours, table
+from tests.support.made_up import at, bar, half_hours, table
 
 
 def without_late_bars(data_dir: str):
@@ -23,6 +26,15 @@ def without_late_bars(data_dir: str):
     return db
 
 
+def batch_alerts(db):
+    closes = brute_force.replayed_features(db, 70, 1, brute_force.BAR_CLOSES)
+    return brute_force.alerts(brute_force.with_derived_inputs(closes.round(6)))
+
+
+def files(store, layout) -> set[Path]:
+    return set(Path(str(store.table(layout).path)).rglob("part-*"))
+
+
 def crash_on_second_call(patch, owner, name: str, after: bool) -> None:
     """Make a method fail the second time, before or ``after`` it has done its work."""
     method, calls = getattr(owner, name), []
@@ -64,30 +76,81 @@ def test_any_arrival_order_and_a_repeated_batch(market, store, small_dir, tmp_pa
     assert_same(follow(market, store, feeds=str(tmp_path)), by_sql(small_dir, name))
 
 
-def test_alerts_survive_a_crash_between_publishing_and_noting_it(spark, store, awkward_dir, monkeypatch):
+def test_a_late_minute_rewrites_only_its_own_hour(spark, store):
+    def minutes(*rows: dict):
+        return job.events(table(spark, "minute_bars", [{**row, "multiplier": 1} for row in rows]))
+
+    job = SessionBars(Market(spark), store)
+    starts = [f"2024-01-0{day} {hour}:05" for day in (2, 3) for hour in (10, 11)]
+    job.process(minutes(*(bar(start, symbol=symbol) for start in starts for symbol in "AB")), 0)
+    before = files(store, job.RESULT)
+    job.process(minutes(*(bar(start, 11.0, symbol="A", bar_id=99) for start in starts[::3])), 1)
+    rewritten = {file.parent.name for file in files(store, job.RESULT) - before}
+    assert rewritten == {"period=2024-01-02T10", "period=2024-01-03T11"}
+    assert sorted(row.c for row in job.result().collect()) == [10] * 12 + [11] * 4
+
+
+def test_a_late_price_rewrites_only_its_own_date(spark, store):
+    job, cutoffs = PriceValidation(Market(spark), store), [at(f"2024-01-0{day} 10:00") for day in (2, 3)]
+    alerts = table(spark, "alert_log", [{"symbol": "AAA", "cutoff": cutoff, "alert_price": 10.0} for cutoff in cutoffs])
+    price = table(spark, "minute_bars", [bar(cutoffs[0], multiplier=5)])
+    job.process(job.events(alerts, price.limit(0)), 0)
+    before = files(store, job.REPORT)
+    job.process(job.events(alerts.limit(0), price), 1)
+    assert {file.parent.name for file in files(store, job.REPORT) - before} == {"date=2024-01-02"}
+    assert [row.slot_ok for row in job.result().orderBy("cutoff").collect()] == [True, False]
+
+
+def test_alerts_and_repair_survive_a_crash_between_publishing_and_noting_it(spark, store, awkward_dir, monkeypatch):
     market = Market(spark, awkward_dir)
     crash_on_second_call(monkeypatch, store, "write_note", after=False)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         streams.follow_alerts(market, store)
     stored = streams.follow_alerts(market, store)
 
-    closes = brute_force.replayed_features(without_late_bars(awkward_dir), 70, 1, brute_force.BAR_CLOSES)
-    expected = brute_force.alerts(brute_force.with_derived_inputs(closes.round(6)))
-    assert_same(stored, expected[stored.columns], atol=SIX_PLACES)
+    assert_same(stored, batch_alerts(without_late_bars(awkward_dir))[stored.columns], atol=SIX_PLACES)
     late = connect(awkward_dir).sql(f"SELECT bar_id FROM bars WHERE NOT ({brute_force.ON_TIME})").to_arrow_table()
     assert late.num_rows
     assert_same(store.table(TrendAlerts(market, store).late_bars).read().select("bar_id"), late)
 
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "write_note", lambda *_name, **_values: None)
+        streams.repair_alerts(market, store)
+    expected = batch_alerts(connect(awkward_dir))[stored.columns]
+    for _ in range(2):
+        assert_same(streams.repair_alerts(market, store), expected, atol=SIX_PLACES)
+
+
+def test_junk_moves_no_clock_and_overtaken_bars_are_repaired_in_instalments(spark, store):
+    def alerted() -> set[str]:
+        return {row.symbol for row in job.result().collect()}
+
+    *history, last, _, later = half_hours(58)
+    job = TrendAlerts(Market(spark), store)
+    junk = [bar(last, delay=10**6, symbol="JUNK"), bar(half_hours(1, date(2030, 1, 1))[0], symbol="JUNK", c=None)]
+    surges = {symbol: bar(last, symbol=symbol, v=9000.0, bar_id=500) for symbol in "ABC"}
+    job.process(table(spark, "bars", [bar(start, symbol=symbol) for start in history for symbol in "ABC"]), 0)
+    job.process(table(spark, "bars", [*junk, surges["A"]]), 1)
+    job.process(table(spark, "bars", [surges["B"], bar(later, symbol="CLOCK")]), 2)
+    job.process(table(spark, "bars", [surges["C"]]), 3)
+    assert alerted() == {"A", "B"}
+    job.repair()
+    assert alerted() == {"A", "B", "C"}
+
+    job.process(table(spark, "bars", [bar(last, symbol=symbol, delay=900, bar_id=501) for symbol in "ABC"]), 4)
+    job.repair()
+    assert alerted() == set()
+
 
 def test_slot_waits_for_a_correction_and_is_then_published_once(spark, store):
-    *history, last = half_hours(56)
+    *history, last, following = half_hours(57)
     job = TrendAlerts(Market(spark), store)
     job.process(table(spark, "bars", [*map(bar, history), bar(last, v=9000.0)]), 0)
     assert job.result().count() == 0
     job.process(table(spark, "bars", [bar(last, 11.0, delay=60, bar_id=100, v=5000.0)]), 1)
     assert job.result().count() == 0
     for _ in range(2):
-        job.process(table(spark, "bars", [bar(last, 12.0, delay=61, bar_id=101)]), 2)
+        job.process(table(spark, "bars", [bar(last, 12.0, delay=61, bar_id=101), bar(following, symbol="BBB")]), 2)
         assert [(row.alert_type, row.alert_price) for row in job.result().collect()] == [("volume_diff", 11.0)]
 
 
