@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from barloom.market import Market
 from barloom.operators.validation import ValidationFailed
-from barloom.plans import alert_history, archive, daily, ingest, live, option_history, streams, training
+from barloom.plans import alert_history, archive, daily, ingest, live, option_history, publishing, streams, training
 from barloom.session import build_session
 from barloom.sources.store import Store
 
@@ -27,14 +27,18 @@ JOBS: dict[str, Callable] = {
     "hourly-cycle": live.hourly_cycle,
     "hourly-gate": live.hourly_gate,
     "score": live.score_slots,
+    "export-slots": publishing.export_slots,
+    "scorecard": publishing.judge_predictions,
     "training-set": training.backfill,
     "refresh-training-set": training.refresh,
+    "training-signals": training.backfill_signals,
     "train-classifiers": training.train_classifiers,
     "daily-table": daily.build_daily_table,
     "options-hourly": option_history.backfill_hourly,
     "options-daily": option_history.backfill_daily,
     "options-weekly": option_history.backfill_weekly,
     "pcr-features": option_history.build_pcr_features,
+    "live-pcr-features": option_history.live_pcr_features,
     "pcr-pooled": option_history.build_pooled_ratios,
     "pcr-alerts": option_history.add_pcr_to_alerts,
     "validate-prices": alert_history.validate_prices,
@@ -53,6 +57,7 @@ JOBS: dict[str, Callable] = {
     "stream-put-call": streams.follow_chains,
     "stream-price-validation": streams.follow_alert_prices,
     "stream-alerts": streams.follow_alerts,
+    "repair-alerts": streams.repair_alerts,
     "stream-scores": streams.follow_scores,
 }
 
@@ -78,7 +83,9 @@ OPTIONS = {
     "archive": {"metavar": "FOLDER", "help": "a folder of CSV snapshots (default: the snapshot_files table)"},
     "prefix": {"help": "leading folders within the archive, such as trend/desk1"},
     "csv": {**_FLAG, "help": "also export a CSV folder per cutoff"},
-    "backfilled": {**_FLAG, "help": "read the snapshots that options-hourly stored"},
+    "skip_empty": {**_FLAG, "help": "write no file for an empty alert set"},
+    "threshold": {"type": float, "help": "the prediction above which it counts as positive"},
+    "backfilled": {**_FLAG, "help": "read the snapshots that options-hourly and live-pcr-features stored"},
     "feeds": {"metavar": "FOLDER", "help": "where files land, in a folder per table (default: replay the tables)"},
     "interval": {"help": "keep following the feed at this interval, such as '1 minute' (default: catch up and stop)"},
 }

@@ -8,8 +8,7 @@ from barloom.market import Market
 from barloom.operators import alerts, features, profiles
 from barloom.operators.point_in_time import LIVE_HISTORY, TRAINING_HISTORY
 from barloom.operators.scoring import PREDICTION_COLUMNS
-from barloom.plans import live, training
-from barloom.session import materialize
+from barloom.plans import live, publishing, training
 from barloom.sources.store import Store
 
 
@@ -54,6 +53,21 @@ def score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.selectExpr("strategy", "symbol", "cutoff", *PREDICTION_COLUMNS)
 
 
+def slot_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slot's alerts and predictions, published as CSV files and read back from them."""
+    return publishing.export_slots(Market(spark, data_dir), Store.scratch(spark), environment="dev").selectExpr(
+        "file_path", "symbol", "cutoff", "alert_price", "cd_vol", "volume_14_56MA_diff", "classifier_prediction",
+        "recent_date", "target_pct", "return_vol_5D", "return_vol_10D",
+    )
+
+
+def prediction_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's weekly hits, misses and accuracy, from its stored predictions and what the prices did next."""
+    market, store = Market(spark, data_dir), Store.scratch(spark)
+    live.score_slots(market, store)
+    return publishing.judge_predictions(market, store)
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled training table: features without look-ahead and forward returns, at every half-hour cutoff."""
     return features.with_family_arrays(training.backfill(Market(spark, data_dir), Store.scratch(spark)))
@@ -64,11 +78,16 @@ def training_set_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_family_arrays(training.refresh(Market(spark, data_dir), Store.scratch(spark)))
 
 
+def training_signal_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen wavelet and volume-cycle columns for the training table's symbols and cutoffs, without look-ahead."""
+    return training.backfill_signals(Market(spark, data_dir), Store.scratch(spark))
+
+
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What followed each kind of alert across the training table, by hour."""
     market = Market(spark, data_dir)
     rows = training.training_rows(market, market.calendar(), columns=alerts.TREND_INPUTS)
-    return materialize(alerts.outcomes(rows), "alert-outcomes")
+    return alerts.outcomes(rows)
 
 
 def threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
