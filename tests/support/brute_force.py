@@ -14,8 +14,8 @@ import pandas as pd
 import pyarrow as pa
 from duckdb import DuckDBPyConnection as Database
 
-from barloom.operators.features import FAMILIES, MODEL_INPUTS
 from barloom.queries.sql import statement
+from tests.support.columns import FAMILIES, MODEL_INPUTS
 
 SIX_PLACES = 1.01e-6  # near a tie, rounding to six places may land on either neighbour
 ON_TIME = "epoch_us(fetched_at) <= (t + 3600000) * 1000"

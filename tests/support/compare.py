@@ -34,13 +34,20 @@ def as_table(rows: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     return pa.Table.from_pandas(rows, preserve_index=False) if isinstance(rows, pd.DataFrame) else rows
 
 
+def assert_same_columns(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns in the same order, with the same types."""
+
+    def columns(table: pa.Table) -> list[tuple]:
+        return [(field.name, field.type.id, getattr(field.type, "value_type", field.type)) for field in table.schema]
+
+    assert columns(actual) == columns(expected)
+
+
 def assert_same(actual, expected, key: Sequence[str] = (), atol: float = 1e-9, rtol: float = 1e-9) -> None:
-    """Both hold the same rows. Without a ``key``, rows are matched on all columns but doubles and lists."""
+    """Both hold the same rows, and some. Without a ``key``, rows are matched on all columns but doubles and lists."""
     actual, expected = as_table(actual), as_table(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)
-    assert actual.num_rows == expected.num_rows
-    if not actual.num_rows:
-        return
+    assert actual.num_rows == expected.num_rows > 0
     key = key or [f.name for f in actual.schema if not pa.types.is_floating(f.type) and not pa.types.is_nested(f.type)]
     actual, expected = (table.sort_by([(name, "ascending") for name in key]) for table in (actual, expected))
     problems = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from barloom.plans import alert_history, archive, daily, ingest, live, option_hi
 from barloom.queries.sql import statement
 from tests.support import brute_force
 from tests.support.compare import assert_same, by_sql, connect
-from tests.support.made_up import at
+from tests.support.made_up import at, bar, table
 
 CUTOFF = at("2024-04-11 15:00")
 THURSDAY, FRIDAY = date(2024, 4, 4), date(2024, 4, 5)
@@ -24,6 +25,12 @@ def stop(*_arguments, **_options):
     raise KeyboardInterrupt
 
 
+def page(restated: dict) -> dict:
+    """A made-up vendor response that holds one bar."""
+    fields = {name: restated[name] for name in ("t", "o", "h", "l", "c", "v", "vw", "n")}
+    return {"symbol": restated["symbol"], "body": json.dumps({"results": [fields]})}
+
+
 def assert_stored(rows, data_dir: str, name: str) -> None:
     expected = by_sql(data_dir, name)
     assert expected.num_rows
@@ -69,19 +76,94 @@ def test_chain_capture_of_one_hour_leaves_the_others(market, store, small_dir):
 
 
 def test_merging_the_same_pages_again_changes_no_bar(market, store, small_dir, monkeypatch):
-    ingest.standing_bar_table(market, store)
+    ingest.load_fetched_bars(market, store)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(store, "write_note", stop)
         ingest.upsert_bars(market, store)
     assert_stored(ingest.upsert_bars(market, store), small_dir, "bars_upsert")
-    again = ingest.upsert_bars(market, store).where("action = 'unchanged'").drop("action", "revision", "date")
+    again = ingest.upsert_bars(market, store).where("action = 'unchanged'")
+    again = again.drop("action", "revision", "date", "from_page")
     assert_same(again, by_sql(small_dir, "bars_upsert").drop_columns("action"))
 
 
+def test_bars_fetched_between_two_merges_are_stored_below_the_vendor_pages(spark, store):
+    starts = ["2024-01-02 10:00", "2024-01-02 10:30", "2024-01-03 10:00", "2024-01-04 10:00"]
+    pages = table(spark, "bar_responses", [page(bar(starts[0], 20.0))])
+    first = [bar(starts[0]), bar(starts[1]), bar(starts[3])]
+    ingest.upsert_bars(Market(spark, bars=table(spark, "bars", first), bar_responses=pages), store)
+    untouched = set(Path(f"{store.root}/bars/date=2024-01-04").iterdir())
+
+    later = table(spark, "bars", [*first, *(bar(start, 11.0) for start in starts[:3])])
+    merged = ingest.upsert_bars(Market(spark, bars=later, bar_responses=pages.limit(0)), store)
+    assert [(row.c, row.revision) for row in merged.orderBy("t").collect()] == [(20, 1), (11, 2), (11, 2), (10, 0)]
+    assert set(Path(f"{store.root}/bars/date=2024-01-04").iterdir()) == untouched
+
+
+def test_half_past_and_late_alerts_are_merged_on_a_restart(spark, market, store, small_dir, monkeypatch):
+    early = market.table("alert_log").where("minute(cutoff) = 0 AND alert_id % 2 = 0")
+    alert_history.merge_term_structure(Market(spark, small_dir, alert_log=early), store)
+    assert_stored(alert_history.merge_term_structure(market, store), small_dir, "merge_features")
+    monkeypatch.setattr(alert_history.term_structure, "term_structure", stop)
+    assert_stored(alert_history.merge_term_structure(market, store), small_dir, "merge_features")
+
+
+def test_option_bars_that_land_late_reach_the_contract_lists(spark, market, store, small_dir):
+    early = market.table("option_bars").where("bar_id % 3 = 0")
+    alert_history.list_contracts(Market(spark, small_dir, option_bars=early), store, first=FRIDAY, last=FRIDAY)
+    assert_stored(alert_history.list_contracts(market, store), small_dir, "otm_contracts")
+
+
+def test_captured_chains_replace_backfilled_snapshots_in_the_features(market, store, small_dir):
+    db = connect(small_dir)
+    db.sql(f"""
+        CREATE TABLE captured AS
+        SELECT underlying, date, hour, option_type, volume::DOUBLE AS volume, expiration_date
+        FROM ({statement("chain_capture")})
+        WHERE isodow(date) <= 5 AND hour BETWEEN 10 AND 15;
+
+        CREATE TABLE described_snapshots AS
+        SELECT underlying, date, hour, option_type, volume,
+            strptime(contract[-15:-10], '%y%m%d')::DATE AS expiration_date
+        FROM ({statement("option_backfill_hourly")}) ANTI JOIN captured USING (underlying, date, hour)
+        UNION ALL FROM captured
+    """)
+    features = statement("pcr_features", given=["described_snapshots"])
+    expected = db.sql(f"FROM ({features}) SEMI JOIN captured USING (underlying, date, hour)").to_arrow_table()
+
+    option_history.backfill_hourly(market, store)
+    option_history.live_pcr_features(market, store, last_slot=at("2024-04-11 13:00"))
+    option_history.backfill_hourly(market, store, first=date(2024, 4, 10))
+    option_history.live_pcr_features(market, store, first_slot=at("2024-04-11 12:00"))
+    assert_same(store.table(option_history.LIVE_PCR_FEATURES).read(), expected)
+
+
+def test_restating_a_symbol_recomputes_only_it_and_the_benchmark_all(spark, store, awkward_dir, monkeypatch):
+    def refreshed(*restated: dict):
+        landed = table(spark, "bar_responses", list(map(page, restated)))
+        return training.refresh(Market(spark, awkward_dir, bar_responses=landed), store)
+
+    def watched(market, *arguments):
+        computed.append({row.symbol for row in market.session().select("symbol").distinct().collect()})
+        return compute(market, *arguments)
+
+    refreshed()
+    computed, compute = [], training.training_rows
+    monkeypatch.setattr(training, "training_rows", watched)
+    restated = [bar("2023-12-05 11:00", 70.0, symbol="GONE"), bar("2024-04-09 11:00", 70.0, symbol="ZMKT")]
+    refreshed(restated[0])
+    stored = refreshed(*restated)
+    assert computed[0] == {"GONE", "ZMKT"} and computed[1] > {"THIN", "HALT", "FLAT", "SKEW"} and len(computed) == 2
+
+    db = connect(awkward_dir)
+    db.register("restated", table(spark, "bars", [{**row, "bar_id": 10**9} for row in restated]).toArrow())
+    db.sql(f"CREATE OR REPLACE VIEW bars AS FROM '{awkward_dir}/bars.parquet' UNION ALL FROM restated")
+    assert_same(stored, brute_force.training_set(db), ["symbol", "cutoff"], atol=brute_force.SIX_PLACES)
+
+
 def test_refresh_that_stops_after_the_merge_still_equals_a_rebuild(market, store, small_dir, monkeypatch):
-    merge = ingest.upsert_bars
+    merge = ingest.merge_pages
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(ingest, "upsert_bars", lambda *arguments: stop(merge(*arguments)))
+        patch.setattr(ingest, "merge_pages", lambda *arguments: stop(merge(*arguments)))
         training.refresh(market, store)
     db = connect(small_dir)
     db.sql(f"CREATE TABLE merged AS SELECT *, 1 AS bar_id FROM ({statement('bars_upsert')})")

@@ -6,11 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barloom import Market
 from barloom.functions import ranking, signals
 from barloom.functions.series import Series
+from barloom.functions.signals import Sifting
 from barloom.operators import bars, cycles, experiments, projection, spectral
+from barloom.operators.causal_signals import signals_at_cutoffs
+from barloom.operators.point_in_time import History
+from barloom.queries import models
 from barloom.session import scoped_defaults
 from tests.support import brute_force
+from tests.support.compare import assert_same, by_sql
 from tests.support.made_up import bar, half_hours, table
 
 RANDOM = np.random.default_rng(11)
@@ -142,9 +148,47 @@ def test_wavelet_features(series):
 def test_empirical_modes_separate_two_waves_from_a_trend():
     k = np.arange(1200)
     fast, slow = np.sin(k * 2 * np.pi / 10), 2 * np.sin(k * 2 * np.pi / 110)
-    modes = signals.empirical_modes(fast + slow + k / 100, max_modes=2)
+    modes = signals.empirical_modes(fast + slow + k / 100, Sifting(max_modes=2))
     assert_close(np.array(modes)[:, 200:-200], np.array([fast, slow])[:, 200:-200], atol=0.15)
-    assert signals.empirical_modes(k / 100, 5) == signals.empirical_modes(np.ones(1), 5) == []
+    assert signals.empirical_modes(k / 100, Sifting()) == signals.empirical_modes(np.ones(1), Sifting()) == []
+
+
+def test_abnormal_volatility_of_a_long_series_does_not_depend_on_segments(spark):
+    ts = "timestampadd(MINUTE, 30 * id, TIMESTAMP_NTZ '2000-01-03') AS ts"
+    long = spark.range(20_000).selectExpr("'AAA' AS symbol", ts, "11 + sin(hash(id)) AS h", "10D AS l", "10D AS c")
+    assert_same(*(spectral.abnormal_volatility(Series(long, rows)) for rows in (None, 4096)), key=["ts"])
+
+
+def literal_signals(history: pd.DataFrame) -> list:
+    volume = history.v.to_numpy()
+    daily, weekly = (
+        np.array([volume[max(row - rows // 2, 0) : row + rows // 2].sum() / rows for row in range(len(volume))])
+        for rows in (14, 70)
+    )
+    recent, deviation = (daily - weekly)[-(len(volume) // 10) :], volume.std() or np.nan
+    values = [daily[-1], weekly[-1], recent[-1], (recent[-1] - recent.mean()) / (recent.std(ddof=1) + 1e-8)]
+    values += [daily[-1] / deviation, weekly[-1] / deviation]
+    for x in (history.v, (history.h - history.l) / history.c, history.c.pct_change().iloc[1:]):
+        _, coarse, _, _, fine = literal_wavelets(x.to_numpy())[0]
+        quotients = [(band[-1] - band.mean(), band.std()) for band in (coarse, fine)]
+        quotients.append((coarse[-20:].std(ddof=1), fine[-20:].std(ddof=1)))
+        values += [top / bottom if bottom > 1e-6 * x.abs().max() else np.nan for top, bottom in quotients]
+    return values
+
+
+def test_signals_come_from_each_cutoffs_own_history(spark, awkward_dir):
+    rows = models.training_signal_backfill(spark, awkward_dir).toArrow()
+    known = by_sql(awkward_dir, "timeframe_asof").to_pandas().query("symbol != 'ZMKT'")
+    assert_same(rows.select(["symbol", "cutoff"]), known[["symbol", "cutoff"]])
+    session = by_sql(awkward_dir, "session_bars").to_pandas().sort_values("ts")
+    ordered = rows.to_pandas().sort_values(["symbol", "cutoff"])
+    for symbol, cutoff, *values in ordered.groupby("symbol").sample(5, random_state=0).itertuples(index=False):
+        visible = session.ts.between(cutoff.normalize() - pd.Timedelta(days=112), cutoff, inclusive="left")
+        assert_close(values, literal_signals(session[visible & (session.symbol == symbol)]), atol=1e-7)
+
+    market = Market(spark, awkward_dir)
+    members, short_blocks = market.session().where("symbol != 'ZMKT'"), History(112, 100, block_days=20)
+    assert_same(signals_at_cutoffs(members, market.calendar(), short_blocks), rows)
 
 
 @pytest.mark.parametrize("segment_rows", [None, 256])

@@ -10,8 +10,22 @@ from barloom import Market
 from barloom.functions import clock
 from barloom.functions.contracts import HOURLY_BAND, WEEKLY_BAND
 from barloom.functions.numeric import round_even
-from barloom.operators import alerts, bars, indicators, labels, options, put_call, retrospective, validation
+from barloom.functions.series import Series
+from barloom.operators import (
+    alerts,
+    bars,
+    indicators,
+    intraday,
+    labels,
+    options,
+    profiles,
+    put_call,
+    retrospective,
+    validation,
+)
 from barloom.operators.calendar import Calendar
+from barloom.operators.term_structure import term_structure
+from barloom.plans import option_history
 from tests.support.made_up import at, bar, daily_closes, half_hours, table
 
 NAN, INF = float("nan"), float("inf")
@@ -87,13 +101,17 @@ def test_flat_prices_give_exact_zeros_and_no_breakout(spark):
 
 
 def test_macd_follows_the_recursion_over_years(spark):
-    closes = [100 + (k * 37 % 23) + k / 50 for k in range(900)]
-    fast, slow, signal = closes[0], closes[0], 0.0
+    closes = [100 + (k * 37 % 23) + k / 50 for k in range(2500)] + [150.0] * 700
+    fast, slow, signal, expected = closes[0], closes[0], 0.0, []
     for close in closes:
         fast, slow = fast + 2 / 13 * (close - fast), slow + 2 / 27 * (close - slow)
         signal += 0.2 * (fast - slow - signal)
-    result = indicators.daily_indicators(bars.daily_bars(session(spark, daily_closes(closes))), ["macd"])
-    assert column(result, "macd", "date")[-1] == pytest.approx(fast - slow - signal, abs=1e-12)
+        expected.append(fast - slow - signal)
+    result = indicators.daily_indicators(bars.daily_bars(session(spark, daily_closes(closes))), indicators.MACD)
+    assert column(result, "macd", "date") == pytest.approx(expected, abs=1e-12)
+    # After 700 flat rows only the slow average still moves, by 25 / 27 a row.
+    fading = 15 / sum((27 / 25) ** age for age in range(15)) - 1
+    assert column(result, "macd_15MA_diff", "date")[-1] == pytest.approx(fading)
 
 
 def test_alert_thresholds_are_strict_and_null_matches_nothing(spark):
@@ -181,3 +199,111 @@ def test_market_refuses_unknown_and_missing_tables(spark):
         Market(spark, ticks=spark.range(1))
     with pytest.raises(ValueError, match="bars"):
         Market(spark).session()
+
+
+def test_expiries_of_a_wednesday_under_each_policy(spark):
+    lists = [{"universe": name, "symbol": "FUND"} for name in ("options", "index", "index_mwf")]
+    members = options.underlyings(table(spark, "universes", lists), "options")
+    schedule = options.expiry_schedule(members, Calendar.between(date(2024, 4, 3), date(2024, 4, 3))).collect()
+    days = {row.policy: [] for row in schedule}
+    for row in sorted(schedule):
+        days[row.policy].append(row.expiration_date.day)
+    assert days == {
+        "three_fridays": [5, 12, 19],
+        "mon_wed_fri": [3, 5, 8, 10, 12, 15, 17, 19, 22, 24],
+        "two_weeks": [1, 3, 5, 8, 10, 12],
+        "index_daily": [3, 5, 10, 12, 15, 17],
+        "live_chain": [3, 4, 5, 8, 9, 10, 11, 12, 15, 16, 17, 18, 19, 22, 23],
+        "alert_pair": [5, 12],
+    }
+
+
+def test_otm_contracts_are_strictly_outside_nearest_first_and_listed_by_then(spark):
+    seen = {9: "2024-01-02", 8: "2024-04-03", 10: "2024-04-02", 7: "2024-04-04"}
+    rows = table(spark, "option_bars", [option(f"{day} 10:00", f"O:AAA240405P{k:05d}000") for k, day in seen.items()])
+    alert = {"symbol": "AAA", "cutoff": at("2024-04-03 11:00"), "alert_price": 10.0}
+    logged = table(spark, "alert_log", [{**alert, "strategy": name} for name in ("losers_put", "gainers_call")])
+    listed = options.with_otm_contracts(logged, options.friday_listings(options.usable_rows(rows)))
+    puts = ["AAA240412P00009000", "AAA240412P00008000", "AAA240405P00009000", "AAA240405P00008000"]
+    assert column(listed, "contracts", "alert_id") == [puts, []]
+
+
+def test_moneyness_keeps_a_strike_at_the_price_on_both_sides(spark):
+    chain = [option("2024-04-03 15:00", f"O:AAA240405{side}{k:05d}000") for side in "CP" for k in (9, 10, 12)]
+    snapshots = options.hourly_snapshots(options.contract_bars(table(spark, "option_bars", chain)))
+    kept = options.not_in_the_money(snapshots, bars.hourly_bars(session(spark, [bar("2024-04-03 15:00")]))).collect()
+    distances = sorted((row.option_type, row.strike, row.distance) for row in kept)
+    assert distances == [("call", 10, 0), ("call", 12, 2), ("put", 9, 1), ("put", 10, 0)]
+
+
+@pytest.mark.parametrize(
+    ("backfill", "strikes"),
+    [
+        (option_history.backfill_hourly, [76.5, 77, 84.5, 85, 114.5, 115, 124.5, 125, 142.5]),
+        (option_history.backfill_daily, [85, 114.5]),
+        (option_history.backfill_weekly, [75, 76.5, 77, 84.5, 85, 114.5, 115, 124.5]),
+    ],
+)
+def test_backfills_centre_on_the_days_or_the_mondays_close(spark, store, backfill, strikes):
+    offered = [74.5, 75, 76.5, 77, 84.5, 85, 100.25, 114.5, 115, 124.5, 125, 142.5, 143]
+    ids = [f"O:AAA240405C{int(strike * 1000):08d}" for strike in offered]
+    ids += ["O:AAA240404C00100000", "O:AAA240503C00100000", "O:AAA1240405C00100000"]
+    market = Market(
+        spark,
+        bars=table(spark, "bars", [bar("2024-04-01 15:30", 100.0), bar("2024-04-03 15:30", 109.999)]),
+        option_bars=table(spark, "option_bars", [option("2024-04-03 15:00", contract) for contract in ids]),
+        universes=table(spark, "universes", [{"universe": "options", "symbol": "AAA"}]),
+        holidays=table(spark, "holidays", []),
+    )
+    kept = column(backfill(market, store), "contract", "contract")
+    assert [int(contract[-8:]) / 1000 for contract in kept] == strikes
+
+
+def test_volume_pace_and_excess_over_the_index(spark):
+    days = [*daily_closes([10, 10, 11]), *daily_closes([50, 50, 51], symbol="IDX")]
+    noon = "symbol = 'AAA' AND cutoff = TIMESTAMP_NTZ '2024-01-03 12:00'"
+    for counted, hours in ((False, 3), (True, 4)):
+        pace = intraday.partial_days(session(spark, days), count_current_hour=counted).where(noon).first()
+        assert (pace.adjusted_volume, pace.v_diff_pct) == pytest.approx((700 / hours, 7 / hours - 1))
+    excess = intraday.index_excess(session(spark, days), "IDX").where(noon).first()
+    assert (excess.close_diff, excess.index_1D, excess.index_diff) == pytest.approx((0.1, 0.02, -0.95))
+    assert excess.index_3D is excess.index_diff3 is None
+
+
+def test_range_is_high_less_low_or_open_less_close(spark):
+    series = Series(session(spark, [bar("2024-01-02 10:00", o=10.0, h=12.0, l=6.0, c=8.0)]))
+    for open_to_close, expected in ((False, 0.75), (True, 0.2)):
+        formulas = indicators.half_hour_formulas(open_to_close)
+        assert indicators.half_hour_indicators(series, ["range_volatility"], formulas).first()[-1] == expected
+
+
+def test_garman_klass_of_one_doubling_and_one_flat_day(spark):
+    days = [bar("2024-01-02 10:00", o=10.0, h=20.0, l=10.0, c=20.0), bar("2024-01-03 10:00")]
+    # (0.5 - 0.386294) * ln(2) ** 2 = 0.054630 on the first day and 0 on the second, so the root of 126 * 0.054630.
+    row = retrospective.garman_klass(bars.daily_bars(session(spark, days))).first()
+    assert (row.day_count, row.volatility) == (2, pytest.approx(2.62363, abs=1e-5))
+
+
+def test_dispersion_is_of_the_population_and_ignores_later_days(spark):
+    alert = table(spark, "alert_log", [{"symbol": "AAA", "cutoff": at("2024-01-04 10:00")}])
+    daily = bars.daily_bars(session(spark, daily_closes([100, 110, 99, 99, 500])))
+    row = retrospective.with_dispersion(alert, daily).first()
+    assert (row.oneD_stddev50, row.threeD_stddev50, row.fiveD_stddev50) == (pytest.approx((0.02 / 3) ** 0.5), 0, None)
+
+
+def test_terms_need_all_their_changes_and_end_before_the_cutoff(spark):
+    closes = [10.0] * 16 + [20.0] * 15
+    minutes = [bar(f"2024-01-02 14:{29 + k}", close, multiplier=1) for k, close in enumerate(closes)]
+    minutes.append(bar("2024-01-02 15:00", 99.0, multiplier=1))
+    market = Market(spark, minute_bars=table(spark, "minute_bars", minutes), bars=table(spark, "bars", []))
+    (row,) = term_structure(market.minutes(), market.session()).collect()
+    assert (row.cutoff, row.return_vol_60M, row.volume_vol_30M) == (at("2024-01-02 15:00"), None, 0)
+    assert (row.return_vol_15M, row.return_vol_30M) == pytest.approx((1 / 15, 1 / 30))
+
+
+def test_lists_differ_in_both_directions_and_by_case(spark):
+    lists = {"one": ["A", "A", "B"], "two": ["B", "a"], "same": ["B", "a"]}
+    rows = table(spark, "universes", [{"universe": name, "symbol": s} for name, held in lists.items() for s in held])
+    assert sorted(map(tuple, profiles.universe_diff(rows).collect())) == [
+        ("one", "same", "A"), ("one", "two", "A"), ("same", "one", "a"), ("two", "one", "a"),
+    ]
