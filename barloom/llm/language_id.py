@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import aggregate
+from barloom.functions.frames import aggregate, derive
 from barloom.llm.batches import SPACE, Batches, Texts, offsets_of, segment_sums, slices
 from barloom.llm.expressions import let
 from barloom.llm.tables import beside_documents, join_side, texts_of
@@ -146,10 +146,15 @@ def keep_identified(docs: DataFrame, model: TextModel, label: str = "lang", **ev
 
     Rows that share an id, or have none, are kept if any of them is, and take the language of the most confident.
     """
-    kept = identify_languages(docs, model, **evidence).where("kept")
-    languages = aggregate(kept, ["doc_id"], language="max(struct(confidence, language)).language")
-    joined = beside_documents(docs, join_side(languages, "languages"), "doc_id").where("language IS NOT NULL")
-    return joined.select(F.col("doc").withField(label, F.col("language")).alias("doc")).select("doc.*")
+    verdicts = identify_languages(docs, model, **evidence)
+    languages = aggregate(verdicts, ["doc_id"], language="max(if(kept, struct(confidence, language), NULL)).language")
+    # Only the exceptions meet the texts, and those are usually few enough to be broadcast.
+    labels = docs.select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+    exceptions = languages.join(labels, F.expr("doc_id <=> id AND (language = label) IS NOT TRUE"), "left_semi")
+    exceptions = join_side(derive(exceptions, rejected="language IS NULL"), "languages")
+    kept = beside_documents(docs, exceptions, "doc_id").where("rejected IS NOT TRUE")
+    relabelled = F.col("doc").withField(label, F.coalesce("language", F.col("doc")[label]))
+    return kept.select(relabelled.alias("doc")).select("doc.*")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
