@@ -9,7 +9,6 @@ has committed the index, so a retried task or a lost executor cannot damage an a
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,7 +17,6 @@ from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +25,8 @@ from barloom.llm.batches import Batches, slices
 from barloom.llm.seekable import SeekableReader, SeekableWriter
 from barloom.llm.tables import join_side
 from barloom.session import shuffle_partitions
+from barloom.sources.files import SharedPath
+from barloom.sources.task_files import TaskFolder
 
 MIN_REVISIT_BYTES = 100
 
@@ -84,7 +84,7 @@ class Archive:
         large = pages.where(f"length(payload) >= {MIN_REVISIT_BYTES}")
         shared = aggregate(large, ["digest"], original="min(page_id)", last="max(page_id)").where("original < last")
         pages = pages.join(join_side(shared.drop("last"), "shared-payloads"), "digest", "left")
-        folder, date = self.folder, f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+        folder, date = self._absolute_folder(), f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
         def write_bundles(batches: Batches) -> Batches:
             rows = (page for some in slices(batches, "payload") for page in some.to_pylist())
@@ -100,11 +100,11 @@ class Archive:
 
     def records(self) -> DataFrame:
         """All records, found by walking each bundle's seek table."""
-        folder = self.folder
+        folder = self._absolute_folder()
 
         def scan(batches: Batches) -> Batches:
             for bundle in (name for batch in batches for name in batch["bundle"].to_pylist()):
-                with _open_bundle(folder, bundle) as file:
+                with TaskFolder(folder).open(bundle) as file:
                     reader = SeekableReader(file)
                     for number in range(len(reader)):
                         yield pa.RecordBatch.from_pylist(list(_parse(reader.frame(number))), _RECORDS)
@@ -114,12 +114,12 @@ class Archive:
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The records whose ``record_id`` is ``wanted``, from their frames alone. Unknown and null ids find nothing."""
-        folder = self.folder
+        folder = self._absolute_folder()
 
         def read(batches: Batches) -> Batches:
             entries = (entry for batch in batches for entry in batch.to_pylist())
             for bundle, in_bundle in groupby(entries, key=lambda entry: entry["bundle"]):
-                with _open_bundle(folder, bundle) as file:
+                with TaskFolder(folder).open(bundle) as file:
                     reader = SeekableReader(file)
                     for number, in_frame in groupby(in_bundle, key=lambda entry: entry["frame"]):
                         frame = reader.frame(number)
@@ -130,17 +130,8 @@ class Archive:
         by_frame = entries.repartition("bundle").sortWithinPartitions("bundle", "frame")
         return by_frame.mapInArrow(read, from_arrow_schema(_RECORDS))
 
-
-def _bundle_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's name for what Hadoop calls ``folder``, whose paths are not percent-encoded."""
-    if folder.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", folder) + "/bundles"
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@") + "/bundles")
-
-
-def _open_bundle(folder: str, name: str) -> pa.NativeFile:
-    system, path = _bundle_folder(folder)
-    return system.open_input_file(f"{path}/{name}")
+    def _absolute_folder(self) -> str:
+        return SharedPath(self.spark, self.folder).qualified()
 
 
 def _write_bundle(pages: Iterable[dict], folder: str, date: str, layout: Layout) -> list[dict]:
@@ -154,12 +145,9 @@ def _write_bundle(pages: Iterable[dict], folder: str, date: str, layout: Layout)
             break
     if not index:
         return []
-    content, (system, path) = writer.finish(), _bundle_folder(folder)
-    name, unfinished = f"{hashlib.sha256(content).hexdigest()[:32]}.warc.zst", f"{path}/.{uuid.uuid4().hex}"
-    system.create_dir(path)
-    with system.open_output_stream(unfinished, compression=None) as file:
-        file.write(content)
-    system.move(unfinished, f"{path}/{name}")
+    content = writer.finish()
+    name = f"bundles/{hashlib.sha256(content).hexdigest()[:32]}.warc.zst"
+    TaskFolder(folder).write(name, [content])
     return [{**entry, "bundle": name} for entry in index]
 
 
