@@ -62,7 +62,10 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
         return [math.log2(count / totals[transition // _STATES]) for transition, count in enumerate(table)]
 
     pairs = zip(log_probabilities(counts[True]), log_probabilities(counts[False]))
-    return RandomnessModel(tuple(round(random - ordinary, 4) for random, ordinary in pairs))
+    log_ratios = [round(random - ordinary, 4) for random, ordinary in pairs]
+    # A repeated character is never evidence of a key, or placeholders and rulers would pass for one by their length.
+    log_ratios[:: _STATES + 1] = [min(log_ratio, 0.0) for log_ratio in log_ratios[:: _STATES + 1]]
+    return RandomnessModel(tuple(log_ratios))
 
 
 def labelled_samples(

@@ -34,8 +34,8 @@ def test_sample_measures_are_exact_and_verdicts_agree_with_labels_never_shown(sp
     verdicts = by_id(queries.quality_verdicts(spark, medium_dir))
     for doc, row in by_id(sample_docs).items():
         assert basics(row["text"]).items() <= verdicts[doc].items()
-    labels = by_id(read_table(spark, medium_dir, "labels"))
-    judged = [(verdicts[doc]["kept"], row["quality"]) for doc, row in labels.items() if not verdicts[doc]["base_failed"]]
+    labels = read_table(spark, medium_dir, "labels").select("doc_id", "quality").collect()
+    judged = [(verdicts[doc]["kept"], good) for doc, good in labels if not verdicts[doc]["base_failed"]]
     assert np.mean([kept for kept, good in judged if good]) > 0.98
     assert np.mean([kept for kept, good in judged if not good]) < 0.1
 
