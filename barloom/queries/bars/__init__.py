@@ -26,7 +26,7 @@ def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing bars after the landed pages are merged in, each marked inserted, updated or unchanged."""
-    return ingest.upsert_bars(Market(spark, data_dir), Store.scratch(spark)).drop("revision", "date")
+    return ingest.upsert_bars(Market(spark, data_dir), Store.scratch(spark)).drop("revision", "date", "from_page")
 
 
 def vendor_pcr_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,12 @@ def read_folder(
     """Read an archive folder as one row per file, like the ``snapshot_files`` table.
 
     ``prefix`` gives leading folders, such as ``trend/desk1``. With both dates given, only their months are listed.
-    Files that are missing or cannot be read are skipped.
+    Missing files are skipped. One that cannot be read fails the run, which would otherwise erase its stored rows.
     """
     folders = SharedPath(spark, folder).glob(_folder_pattern(prefix, first, last))
     if not folders:
         return spark.createDataFrame([], TABLES["snapshot_files"])
-    reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    reader = spark.read.format("binaryFile").option("ignoreMissingFiles", "true")
     files = reader.load(folders, recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
         f"substring_index(path, '/', -{_PATH_DEPTH}) AS file_path",
         "modificationTime AS modified_at",
