@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding, by an Aho-Corasick automaton and a single Viterbi pass.
 
-The automaton reads a word once. At each position its output links list the pieces that end there, and each relaxes the
+The automaton reads a text once. At each position its output links list the pieces that end there, and each relaxes the
 best score of that position. A unigram model scores a path by its pieces. A BPE model's scores are merge ranks, whose
 sum means nothing; its paths are scored by their transitions instead. A sequence of pieces is the one that BPE gives
 exactly if BPE would leave each adjacent pair apart, so only such transitions are allowed, and one path survives.
@@ -11,25 +11,23 @@ library takes it for a space. With byte fallback, every text therefore decodes t
 
 from __future__ import annotations
 
-import math
-import re
 from array import array
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from barloom.llm.batches import Batches, offsets_of, slices
+from barloom.llm.batches import Batches, offsets_of, places, segment_sums, slices
 from barloom.llm.tables import texts_of
 
 _SPACE_MARK = "▁"
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _REMEMBERED = 2**19
 _LONGEST_REMEMBERED = 64
 _DECODE_ROWS = 256
@@ -52,8 +50,8 @@ class Vocabulary:
 
     def __post_init__(self) -> None:
         characters = {piece for piece in self.pieces if len(piece) == 1}
-        if " " not in characters or any(" " in piece.lstrip(" ") or set(piece) - characters for piece in self.pieces):
-            raise ValueError("pieces must consist of one-character pieces, and have spaces only in front")
+        if not characters.issuperset("".join(self.pieces)):
+            raise ValueError("every character of a piece must be a piece itself")
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -94,10 +92,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_all(batches: Batches) -> Batches:
         encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
         for rows in slices(batches):
-            texts = rows["text"].cast(pa.large_binary()).to_pylist()
-            packed = [encoder.encode(text.decode(errors="replace")) for text in texts]
-            lengths = np.array([len(ids) // 4 for ids in packed])
-            ids = pa.ListArray.from_arrays(offsets_of(lengths), np.frombuffer(b"".join(packed), np.int32))
+            ids = encoder.encode(rows["text"])
+            lengths = ids.value_lengths().cast(pa.int64())
             same = pc.equal(decoder.decode(ids), rows["text"])
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "n_tokens": lengths, "round_trips": same})
 
@@ -122,64 +118,122 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(decode_all, "doc_id long, text string")
 
 
+class _Piece(dict):
+    """A piece. As a mapping, it says whether it may follow the piece with a given text, and remembers the answer."""
+
+    __slots__ = ("text", "packed", "score", "_ranks")
+
+    def __init__(self, text: str, ids: Sequence[int], score: float = 0.0, ranks: Mapping | None = None) -> None:
+        self.text, self.packed, self.score, self._ranks = text, array("i", ids).tobytes(), score, ranks
+
+    def __missing__(self, left: str) -> bool:
+        self[left] = self._ranks is None or _merged(left + self.text, self._ranks) == [*filter(None, [left]), self.text]
+        return self[left]
+
+
+def _merged(text: str, ranks: Mapping[str, tuple[int, float]]) -> list[str]:
+    """What merging by rank, the leftmost of equals first, makes of a pair of pieces."""
+    symbols = list(text)
+    while merges := [(-ranks[a + b][1], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]:
+        at = min(merges)[1]
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
+
+
+class _State:
+    """A prefix of some piece. Its ``outputs`` are the pieces that end here, longest first, each with its length."""
+
+    __slots__ = ("moves", "failure", "outputs")
+
+    def __init__(self, failure: _State | None, piece: _Piece | None) -> None:
+        self.moves: dict[str, _State] = {}
+        self.failure = failure
+        self.outputs = (() if piece is None else ((piece, len(piece.text)),)) + (failure.outputs if failure else ())
+
+
 class _Encoder:
-    """Encodes texts word by word, since no piece reaches across a word's start, and remembers recent words."""
+    """Cuts texts wherever no piece could reach across, and runs the automaton once over each distinct stretch."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary, self._automaton = vocabulary, ahocorasick.Automaton()
-        for piece, (_, score) in vocabulary.pieces.items():
-            self._automaton.add_word(piece, (piece, len(piece), 0.0 if vocabulary.is_bpe else score))
-        self._automaton.make_automaton()
-        known = re.escape("".join(piece for piece in vocabulary.pieces if len(piece) == 1 and piece != " "))
-        self._words = re.compile(f" *+[{known}]+| +|[^ {known}]+").findall
-        self._stay_apart = lru_cache(_REMEMBERED)(self._stay_apart)
-        self._known_words: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as packed 32-bit integers."""
-        if self._vocabulary.trims_spaces:
-            text = re.sub("  +", " ", text.strip(" "))
-        if self._vocabulary.adds_space and text:
-            text = " " + text
-        known = self._known_words.get
-        return b"".join([known(word) or self._encode_word(word) for word in self._words(text)])
-
-    def _encode_word(self, word: str) -> bytes:
+        self._vocabulary, self._root, self._empty_path = vocabulary, _State(None, None), (0.0, _Piece("", []))
+        self._joinable, self._known = np.zeros(2**16, bool), {}
+        self._joinable.reshape(256, 256)[:, _CONTINUATION_BYTES] = True
+        states = {"": self._root}
+        for prefix in sorted({text[: end + 1] for text in vocabulary.pieces for end in range(len(text))}, key=len):
+            failure = next(states[prefix[cut:]] for cut in range(1, len(prefix) + 1) if prefix[cut:] in states)
+            states[prefix] = states[prefix[:-1]].moves[prefix[-1]] = _State(failure, self._piece(prefix))
+            if len(prefix) > 1:
+                self._joinable[prefix[-2].encode()[-1] << 8 | prefix[-1].encode()[0]] = True
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         vocabulary = self._vocabulary
-        if word[0] in vocabulary.pieces:
-            ids = self._viterbi(word)
-        elif vocabulary.byte_ids:
-            ids = [vocabulary.byte_ids[byte] for byte in word.encode()]
-        else:
-            ids = [vocabulary.unknown_id]
-        packed = array("i", ids).tobytes()
-        if len(self._known_words) >= _REMEMBERED:
-            self._known_words.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self._known_words[word] = packed
+        if vocabulary.trims_spaces:
+            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), "  +", " ")
+        lead = b" " if vocabulary.adds_space else b""
+        texts = [text and lead + text for text in texts.cast(pa.large_binary()).to_pylist()]
+        data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of([len(text) for text in texts])
+
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        packed = [self._known.get(stretch) or self._learn(stretch) for stretch in stretches.dictionary.to_pylist()]
+        packed = pa.array(packed, pa.large_binary()).take(stretches.indices)
+
+        offsets = offsets_of(pc.binary_length(packed).to_numpy() // 4)[np.searchsorted(cuts, offsets)]
+        ids = np.frombuffer(packed.buffers()[2], np.int32, offsets[-1])
+        if not vocabulary.byte_ids:
+            kept = (ids != vocabulary.unknown_id) | (ids != np.roll(ids, 1)) | (places(np.diff(offsets)) == 0)
+            ids, offsets = ids[kept], offsets_of(segment_sums(kept, offsets))
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    def _piece(self, text: str) -> _Piece | None:
+        pieces = self._vocabulary.pieces
+        if text not in pieces:
+            return None
+        number, score = pieces[text]
+        return _Piece(text, [number], ranks=pieces) if self._vocabulary.is_bpe else _Piece(text, [number], score)
+
+    def _add_unknown(self, character: str) -> None:
+        """Let the automaton accept a character that is no piece, as its bytes or as the unknown id."""
+        byte_ids = self._vocabulary.byte_ids
+        ids = [byte_ids[byte] for byte in character.encode()] if byte_ids else [self._vocabulary.unknown_id]
+        self._root.moves[character] = _State(self._root, _Piece(character, ids))
+
+    def _learn(self, stretch: bytes) -> bytes:
+        packed = self._viterbi(stretch.decode(errors="replace"))
+        if len(self._known) >= _REMEMBERED:
+            self._known.clear()
+        if len(stretch) <= _LONGEST_REMEMBERED:
+            self._known[stretch] = packed
         return packed
 
-    def _viterbi(self, word: str) -> list[int]:
-        is_free, stay_apart = not self._vocabulary.is_bpe, self._stay_apart
-        # Both are indexed by the position of a path's last character, so that -1 is the empty path.
-        best, last = [-math.inf] * len(word) + [0.0], [""] * (len(word) + 1)
-        for end, (piece, length, score) in self._automaton.iter(word):
-            score += best[end - length]
-            if score > best[end] and (is_free or stay_apart(last[end - length], piece)):
-                best[end], last[end] = score, piece
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            ids.append(self._vocabulary.pieces[last[end]][0])
-            end -= len(last[end])
-        return ids[::-1]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging by rank, the leftmost of equals first, builds both pieces and joins nothing across them."""
-        pieces, symbols = self._vocabulary.pieces, list(left + right)
-        while merges := [(-pieces[a + b][1], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in pieces]:
-            at = min(merges)[1]
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([left, right] if left else [right])
+    def _viterbi(self, stretch: str) -> bytes:
+        """The packed ids of the best path. ``paths`` has the best score and last piece for each prefix."""
+        state, has_one_path, paths = self._root, self._vocabulary.is_bpe, [self._empty_path]
+        for character in stretch:
+            while character not in state.moves:
+                if state.failure:
+                    state = state.failure
+                else:
+                    self._add_unknown(character)
+            state, best = state.moves[character], None
+            for piece, length in state.outputs:
+                score, previous = paths[-length]
+                if piece[previous.text] and (best is None or score + piece.score > best[0]):
+                    best = score + piece.score, piece
+                    if has_one_path:
+                        break
+            paths.append(best)
+        parts, end = [], len(stretch)
+        while end:
+            piece = paths[end][1]
+            parts.append(piece.packed)
+            end -= len(piece.text)
+        return b"".join(reversed(parts))
 
 
 class _Decoder:
