@@ -14,18 +14,24 @@ from barloom.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """From links between the ids ``left`` and ``right``, each ``node``'s ``component``: the smallest id it reaches.
 
-    A node that is itself the smallest has no row. Every pass contracts the links within each partition and then lets
-    each node skip to its grandparent. Links are dealt out by their larger end, so the many links to the centre of a
-    giant component stay spread over all tasks. Each pass is written to shared storage, which survives lost executors.
+    A node that is itself the smallest has no row. Every pass contracts the links within each partition, before and
+    after a shuffle, and then lets each node skip to its grandparent. Links are dealt out by their larger end, so the
+    many links to the centre of a giant component stay spread over all tasks. Each pass is written to shared storage,
+    which survives lost executors.
     """
     edges = links.where("left <> right").selectExpr("greatest(left, right) AS node", "least(left, right) AS parent")
+    edges = _contracted(edges)
     while True:
-        contracted = edges.repartition("node").mapInArrow(_contract, "node long, parent long, at_home boolean")
-        edges = materialize(contracted, "components")
+        edges = materialize(_contracted(edges.repartition("node")), "components")
         if _are_stars(edges):
             return edges.selectExpr("node", "parent AS component")
         parents = edges.where("at_home").selectExpr("node AS parent", "parent AS grandparent")
-        edges = edges.join(parents, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+        jumped = _contracted(edges).join(parents, "parent", "left")
+        edges = jumped.selectExpr("node", "coalesce(grandparent, parent) AS parent")
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    return edges.mapInArrow(_contract, "node long, parent long, at_home boolean")
 
 
 def _are_stars(edges: DataFrame) -> bool:
