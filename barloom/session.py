@@ -43,6 +43,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a DataFrame reads. Unlike the estimate of its result, a join does not multiply it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(number).computeStats().sizeInBytes())) for number in range(leaves.size()))
+
+
 def underfills_cores(rows: DataFrame) -> bool:
     """Whether ``rows`` are so small that partitions of the usual size would leave cores idle."""
     return estimated_bytes(rows) < cores(rows.sparkSession) * _PARTITION_BYTES
