@@ -43,13 +43,14 @@ def fit_word_model(docs: DataFrame) -> WordModel:
     return WordModel(counts, texts, words + texts, distinct + min(texts, 1))
 
 
-def score_words(docs: DataFrame, model: WordModel, frequent_words: int = 2**20) -> DataFrame:
+def score_words(docs: DataFrame, model: WordModel, frequent_share: float = 1e-6) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, how many of them are known (``n_known``) and their ``log10_probability``.
 
-    The ``frequent_words`` commonest words are broadcast and looked up in place; only the others, among which there is
-    no hot key, go through a join. The split changes no result. Rows that share an id are summed.
+    Words that make up at least ``frequent_share`` of the training tokens, of which there can only be its inverse, are
+    broadcast and looked up in place. The others, among which there is no hot key, go through a join. The split changes
+    no result, and is much the same for a corpus of any size. Rows that share an id are summed.
     """
-    commonest = model.counts.orderBy(F.desc("count"), "key").limit(frequent_words).toArrow()
+    commonest = model.counts.where(F.col("count") >= frequent_share * model.tokens).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in commonest.columns])
 
     def look_up(batches: Batches) -> Batches:

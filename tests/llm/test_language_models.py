@@ -49,7 +49,7 @@ def test_rare_words_odd_texts_and_no_training(spark, trained_on):
     texts = ODD_TEXTS + [" ".join(prose(doc, 80)) for doc in range(12)]
     counts = Counter(token for text in texts[:trained_on] for token in tokens(text))
     word_model = fit_word_model(documents(spark, texts[:trained_on]))
-    for doc, row in by_id(score_words(documents(spark, texts), word_model, frequent_words=5)).items():
+    for doc, row in by_id(score_words(documents(spark, texts), word_model, frequent_share=1e-4)).items():
         expected = add_one_score(texts[doc], counts, counts.total())
         assert (row["n_tokens"], row["n_known"], row["log10_probability"]) == expected
 
