@@ -73,11 +73,13 @@ def labelled_samples(
 ) -> DataFrame:
     """Training rows for a corpus that comes without any, of a size bounded by the three parameters.
 
-    Ordinary are up to ``words_per_doc`` words from each of ``sample_docs`` documents chosen by a hash of their ids,
-    also in capitals, and ``generated`` identifiers and numbers in each of several styles. Random are as many digests in
-    each of the encodings that keys are written in.
+    Ordinary are up to ``words_per_doc`` words from each of up to ``sample_docs`` documents chosen by a hash of their
+    ids, also in capitals, and ``generated`` identifiers and numbers in each of several styles. Random are as many
+    digests in each of the encodings that keys are written in.
     """
-    sample = texts_of(docs).orderBy(F.xxhash64("doc_id"), "text").limit(sample_docs)
+    # Thinning comes first, or every partition would send its own sample_docs texts to one task.
+    thinned = texts_of(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < sample_docs)
+    sample = thinned.orderBy(F.hash("doc_id"), "text").limit(sample_docs)
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<![\w+/])[A-Za-z][a-z]{4,}(?![\w+/])"), 0))
     words = sample.select(F.explode(F.slice(words, 1, words_per_doc)).alias("word"))
     seeds = docs.sparkSession.range(generated, numPartitions=1)
