@@ -66,7 +66,11 @@ def as_string(hashes: Column) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """For every row, repeated or not: its ``doc_id`` and the ``sketch`` of its whole text."""
+    """For every row, repeated or not: its ``doc_id`` and the ``sketch`` of its whole text, however long.
+
+    Equal texts have equal sketches, and a null text has the empty one. Further columns are ignored, and an empty table
+    gives no rows.
+    """
     hashes = sketch(F.col("text"), scale, shingle_words)
     # A generator keeps Spark from copying the sketch into each expression that reads it.
     return texts_of(docs).select("doc_id", F.explode(F.array(hashes)).alias("sketch"))

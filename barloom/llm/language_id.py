@@ -104,7 +104,8 @@ def identify_languages(
     ``host`` and ``declared`` name the columns with that evidence, if there are any. Rows with a null host share one;
     a null declaration says nothing. ``smoothing`` is how many documents the prior from one level up is worth. A text is
     ``und`` if it has no letters, as when null, or fits none of the model's languages; ties go to the first language by
-    name. A row is kept if its language is determined with at least ``min_confidence``.
+    name. A row is kept if its language is determined with at least ``min_confidence``. Texts count whole, further
+    columns are ignored, and an empty table gives no rows.
     """
     names = _strings([*model.languages, UNDETERMINED])
     host_name, claim = (F.lower(F.col(name) if name else F.lit(None).cast("string")) for name in (host, declared))

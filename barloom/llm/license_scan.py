@@ -45,7 +45,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     A match has the ``license``, its ``category``, the aligned ``words``, the ``coverage`` (their share of the template)
     and its ``start`` and ``end`` in code points. Of overlapping matches, the one with the most aligned less missing
     words stays. The best has the most aligned words; ties go to the first. Null and empty texts have no match, and null
-    for the best. The templates travel with the tasks, and nothing is shuffled.
+    for the best. Further columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     aligners = [_Aligner(template, min_coverage) for template in templates]
     seeds = "|".join(sorted({re.escape(aligner.seed) for aligner in aligners}))
@@ -118,6 +118,8 @@ class _Aligner:
         fences = [-1, *seeds, *[len(words)] * repeats]
         for number, seed in enumerate(seeds):
             start, end = max(seed - before, fences[number] + 1), min(seed + after, fences[number + 1 + repeats])
+            if not set(words[start:end]).issuperset(self.key_words):
+                continue
             aligned = [start + at for at, _ in patience_align(words[start:end], self.words)]
             has_key_words = {words[at] for at in aligned}.issuperset(self.key_words)
             if has_key_words and len(aligned) >= self.min_coverage * len(self.words):

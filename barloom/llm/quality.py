@@ -100,7 +100,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     """For every row, repeated or not: its measures, the rules' ``votes``, ``quality`` (the posterior) and ``kept``.
 
     A document is kept if its quality reaches ``min_probability``, unless it is ``base_failed``, as null and empty texts
-    are. The texts are read once and never shuffled.
+    are. Further columns are ignored, and an empty table gives no rows. The texts are read whole, and only once.
     """
     measures = materialize(measure_texts(docs), "text-measures")
     model = fit_label_model(measures, rules)

@@ -58,7 +58,10 @@ class SecretScanner:
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
-    """For every row, repeated or not: its ``doc_id`` and the ``spans`` of its whole text, none if that is null."""
+    """For every row, repeated or not: its ``doc_id`` and the ``spans`` of its whole text, however long.
+
+    A null or empty text has none. Further columns are ignored, and an empty table gives no rows.
+    """
     texts = texts_of(docs)
     # A generator keeps Spark from copying the scan into each expression that reads its result.
     return texts.select("doc_id", F.explode(F.array(scanner.spans(texts["text"]))).alias("spans"))

@@ -86,7 +86,8 @@ def load_vocabulary(path: str) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For every row, repeated or not: the ``ids`` of its whole text, ``n_tokens``, and whether they decode to it.
 
-    A null or empty text has no ids. Nothing is shuffled, and the vocabulary travels with the tasks.
+    A null or empty text has no ids. Of two paths with equal scores, the one whose last piece is longer wins. Further
+    columns are ignored, and an empty table gives no rows. Nothing is shuffled; the vocabulary travels with the tasks.
     """
 
     def encode_all(batches: Batches) -> Batches:

@@ -50,7 +50,7 @@ def plan_mix(
     No source gives more than ``max_copies`` times its size, and the others make up for it by weight. Each row has
     ``doc_id``, ``source``, ``size`` in words (0 for a null text), ``source_size``, the source's ``target``, ``copies``
     and the words ``taken``. Rows that share an id and a source are one document. The same ``seed`` gives the same plan
-    however the input is partitioned.
+    however the input is partitioned. Further columns are ignored, and an empty table gives an empty plan.
     """
     if block_docs < 4 * LANDING_UNITS:
         raise ValueError(f"block_docs must be at least {4 * LANDING_UNITS}")

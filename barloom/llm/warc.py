@@ -77,6 +77,7 @@ class Archive:
         The payload is the html in UTF-8, empty for null. Of equal payloads of at least 100 bytes, only the smallest
         ``page_id`` is a response and the others revisit it. Repeated rows give equal records, and a row without an id
         is always a response. Addresses are percent-encoded where they must be; a null one becomes ``about:blank``.
+        A record longer than a frame stays whole. Further columns are ignored, and no rows make an empty archive.
         """
         payload = "binary(coalesce(string(html), ''))"
         pages = select(pages, page_id="bigint(page_id)", url="string(url)", payload=payload)
