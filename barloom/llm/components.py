@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import Batches
-from barloom.session import materialize
+from barloom.llm.tables import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where("left <> right").selectExpr("greatest(left, right) AS node", "least(left, right) AS parent")
     edges = _contracted(edges)
     while True:
-        edges = materialize(_contracted(edges.repartition("node")), "components")
+        edges = written(_contracted(edges.repartition("node")), "components")
         if _are_stars(edges):
             return edges.selectExpr("node", "parent AS component")
         parents = edges.where("at_home").selectExpr("node AS parent", "parent AS grandparent")

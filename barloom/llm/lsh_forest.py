@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import Batches
-from barloom.session import materialize
+from barloom.llm.tables import written
 
 # A row is either a pair of neighbours, or a row from the edge of a partition with its path.
 _FOUND = "left long, right long, same_leaf boolean, path binary"
@@ -63,7 +63,7 @@ def neighbours(signatures: DataFrame, forest: Forest) -> DataFrame:
         f"concat(unhex(hex(col)), substring(cycle, col * {forest.min_depth} + 1, {forest.max_depth})) AS path",
     )
     ordered = paths.repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id")
-    found = materialize(ordered.mapInArrow(partial(_walk, forest=forest), _FOUND), "neighbours")
+    found = written(ordered.mapInArrow(partial(_walk, forest=forest), _FOUND), "neighbours")
     edge_rows = found.where("path IS NOT NULL").selectExpr("left AS doc_id", "path")
     by_tree = edge_rows.repartition(F.substring("path", 1, 1)).sortWithinPartitions("path", "doc_id")
     pairs = found.union(by_tree.mapInArrow(partial(_walk, forest=forest), _FOUND)).where("path IS NULL")

@@ -24,8 +24,7 @@ from barloom.llm.batches import Batches, slices, sorted_groups
 from barloom.llm.components import connected_components
 from barloom.llm.lsh_forest import Forest, neighbours, with_agreement
 from barloom.llm.shingles import ShingleSets
-from barloom.llm.tables import beside_documents, join_side, texts_of
-from barloom.session import materialize
+from barloom.llm.tables import beside_documents, join_side, texts_of, written
 
 _BLOCK_SHINGLES = 500_000
 # Four standard errors of the agreement of two default signatures.
@@ -56,16 +55,16 @@ def near_duplicates(
     the text with the most shingles; rows without one give none. ``block_docs`` sizes tasks and changes no result.
     """
     texts = derive(texts_of(docs).where("doc_id IS NOT NULL"), version="xxhash64(text)")
-    sketches = materialize(_sketches(texts, likeness, forest), "sketches")
+    sketches = written(_sketches(texts, likeness, forest), "sketches")
     by_set = aggregate(
         sketches.where("n_shingles > 0"), ["digest"], first="min(struct(doc_id, version, n_shingles, signature))"
     )
-    sets = materialize(by_set.select("digest", "first.*"), "shingle-sets")
+    sets = written(by_set.select("digest", "first.*"), "shingle-sets")
 
     members = join_side(_families(sets, likeness, forest, block_docs), "families")
     components = _confirm(texts.join(members, ["doc_id", "version"]), likeness)
     of_sets = sets.join(components, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS component")
-    return sketches.join(materialize(of_sets, "set-components"), "digest", "left").selectExpr(
+    return sketches.join(written(of_sets, "set-components"), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "doc_id = component_id AS kept"
     )
 
@@ -94,7 +93,7 @@ def _sketches(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame
 def _families(sets: DataFrame, likeness: Likeness, forest: Forest, block_docs: int) -> DataFrame:
     """The sets that have a family, with its ``pivot``, its number of ``blocks`` and their own ``load`` on a block."""
     candidates = with_agreement(neighbours(sets, forest), sets)
-    ties = materialize(candidates.where(f"same_leaf OR agreement >= {likeness.family_agreement}"), "family-ties")
+    ties = written(candidates.where(f"same_leaf OR agreement >= {likeness.family_agreement}"), "family-ties")
     ends = ties.selectExpr("explode(array(left, right)) AS doc_id", "agreement")
     members = (
         aggregate(ends, ["doc_id"], centrality=f"sum(agreement - {likeness.percent / 100})")
@@ -108,9 +107,9 @@ def _families(sets: DataFrame, likeness: Likeness, forest: Forest, block_docs: i
             f"least(0.5D, greatest(1 / {block_docs}, n_shingles / {_BLOCK_SHINGLES})) AS load",
         )
     )
-    members = materialize(members, "family-members")
+    members = written(members, "family-members")
     families = aggregate(members, ["family"], pivot="max_by(doc_id, centrality)", blocks="ceil(sum(load))")
-    return members.drop("centrality").join(materialize(families, "family-sizes"), "family")
+    return members.drop("centrality").join(written(families, "family-sizes"), "family")
 
 
 def _confirm(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -118,7 +117,7 @@ def _confirm(members: DataFrame, likeness: Likeness) -> DataFrame:
     members = derive(members, home="pmod(xxhash64(doc_id), blocks)")
     dealt = explode(members, "block", "if(doc_id = pivot, sequence(0L, blocks - 1), array(home))")
     resolved = _in_blocks(dealt, ["family", "block"], partial(_resolve_block, likeness=likeness))
-    resolved = materialize(derive(resolved, text="if(blocks > 1, text, NULL)"), "family-blocks")
+    resolved = written(derive(resolved, text="if(blocks > 1, text, NULL)"), "family-blocks")
 
     components = resolved.where("blocks = 1 AND label < doc_id").selectExpr("doc_id", "label AS component")
     split = resolved.where("blocks > 1")
@@ -131,8 +130,8 @@ def _confirm(members: DataFrame, likeness: Likeness) -> DataFrame:
 def _stray_links(split: DataFrame, likeness: Likeness) -> DataFrame:
     """Compare the members that the pivot did not reach, a block of them at a time, with every block of their family."""
     split = derive(split.where("block = home"), start="if(stray, label, pivot)").drop("label")
-    rounds = aggregate(split.where("stray"), ["family"], stray_blocks="ceil(sum(load))")
-    split = split.join(materialize(rounds, "strays"), "family")
+    loads = aggregate(split.where("stray"), ["family"], stray_blocks="ceil(sum(load))")
+    split = split.join(written(loads, "strays"), "family")
     probes = derive(split.where("stray"), stray_block="pmod(xxhash64(doc_id, family), stray_blocks)")
     probes = explode(probes.drop("block"), "block", "sequence(0L, blocks - 1)").where("block <> home")
     targets = explode(split, "stray_block", "sequence(0L, stray_blocks - 1)")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.session import estimated_bytes, materialize
+from barloom.session import cores, estimated_bytes, input_bytes, materialize, shuffle_partitions
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 * 2**20
 
+_FILE_BYTES = 16 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
@@ -22,6 +24,16 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write down a narrow table that comes out of a shuffle, in no more files than the size of its inputs warrants.
+
+    Shuffle partitions are sized for the texts. A table of ids would otherwise leave a tiny file for each of them.
+    """
+    spark = rows.sparkSession
+    files = max(input_bytes(rows) // _FILE_BYTES, cores(spark))
+    return materialize(rows.repartition(files) if 10 * files < shuffle_partitions(spark) else rows, purpose)
+
+
 def join_side(rows: DataFrame, purpose: str) -> DataFrame:
     """Write down a narrow table that is about to meet the corpus in a join.
 
