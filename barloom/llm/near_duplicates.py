@@ -5,13 +5,15 @@
    hold every link, also where many copies resemble one original more than they resemble each other.
 3. Only the texts of family members are read again, and links are confirmed on their full sets. A large family is dealt
    into blocks that all receive its most central member, the *pivot*. What the pivot reaches is one component and needs
-   no further comparison; the *strays* that remain are then compared with every block.
+   no further comparison; the *strays* that remain are looked up in an index of each member's few differences from it.
 
-Work is linear in the corpus, plus strays times members in each family that exceeds a block.
+Work is linear in the corpus, but for that last step, which keeps every link of a large family at the price of a few
+array operations per stray and member.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,15 +22,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barloom.functions.frames import aggregate, derive, explode
-from barloom.llm.batches import Batches, slices, sorted_groups
+from barloom.llm.batches import Batches, offsets_of, slices, sorted_groups
 from barloom.llm.components import connected_components
 from barloom.llm.lsh_forest import Forest, neighbours, with_agreement
-from barloom.llm.shingles import ShingleSets
+from barloom.llm.shingles import Differences, ShingleSets
 from barloom.llm.tables import beside_documents, join_side, texts_of, written
 
 _BLOCK_SHINGLES = 500_000
+# A grid grows to this side for the sake of parallelism, and further only as far as its tiles must to stay bounded.
+_GRID_SIDE = 16
 # Four standard errors of the agreement of two default signatures.
 _ESTIMATE_MARGIN = 0.13
+_RESOLVED = """
+    doc_id long, family long, pivot long, blocks long, label long, stray boolean, size long, pivot_size long,
+    differences array<long>
+"""
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,8 @@ def near_duplicates(
 
     Words are runs of anything but ASCII white space, with A-Z lowered. A text shorter than a shingle is one shingle.
     A null text, or one without words, has no shingles and no links. Rows that share a ``doc_id`` give one result, from
-    the text with the most shingles; rows without one give none. ``block_docs`` sizes tasks and changes no result.
+    the text with the most shingles; rows without one give none. Further columns are ignored, and an empty table gives
+    no rows. ``block_docs`` sizes tasks and changes no result.
     """
     texts = derive(texts_of(docs).where("doc_id IS NOT NULL"), version="xxhash64(text)")
     sketches = written(_sketches(texts, likeness, forest), "sketches")
@@ -62,7 +71,7 @@ def near_duplicates(
     sets = written(by_set.select("digest", "first.*"), "shingle-sets")
 
     members = join_side(_families(sets, likeness, forest, block_docs), "families")
-    components = _confirm(texts.join(members, ["doc_id", "version"]), likeness)
+    components = _confirm(texts.join(members, ["doc_id", "version"]), likeness, block_docs)
     of_sets = sets.join(components, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS component")
     return sketches.join(written(of_sets, "set-components"), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "doc_id = component_id AS kept"
@@ -109,62 +118,75 @@ def _families(sets: DataFrame, likeness: Likeness, forest: Forest, block_docs: i
     )
     members = written(members, "family-members")
     families = aggregate(members, ["family"], pivot="max_by(doc_id, centrality)", blocks="ceil(sum(load))")
-    return members.drop("centrality").join(written(families, "family-sizes"), "family")
+    return members.drop("centrality", "load").join(written(families, "family-sizes"), "family")
 
 
-def _confirm(members: DataFrame, likeness: Likeness) -> DataFrame:
+def _confirm(members: DataFrame, likeness: Likeness, block_docs: int) -> DataFrame:
     """The exact ``component`` of each member ``doc_id`` that has a smaller one."""
-    members = derive(members, home="pmod(xxhash64(doc_id), blocks)")
-    dealt = explode(members, "block", "if(doc_id = pivot, sequence(0L, blocks - 1), array(home))")
-    resolved = _in_blocks(dealt, ["family", "block"], partial(_resolve_block, likeness=likeness))
-    resolved = written(derive(resolved, text="if(blocks > 1, text, NULL)"), "family-blocks")
+    its_blocks = "if(doc_id = pivot, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
+    resolve = partial(_resolve_block, likeness=likeness)
+    resolved = _in_groups(explode(members, "block", its_blocks), ["family", "block"], resolve, _RESOLVED)
+    resolved = written(derive(resolved, differences="if(blocks > 1, differences, NULL)"), "family-blocks")
 
     components = resolved.where("blocks = 1 AND label < doc_id").selectExpr("doc_id", "label AS component")
     split = resolved.where("blocks > 1")
     if split.isEmpty():
         return components
-    links = split.selectExpr("doc_id AS left", "label AS right").union(_stray_links(split, likeness))
+    links = split.selectExpr("doc_id AS left", "label AS right").union(_stray_links(split, likeness, block_docs))
     return components.union(connected_components(links))
 
 
-def _stray_links(split: DataFrame, likeness: Likeness) -> DataFrame:
-    """Compare the members that the pivot did not reach, a block of them at a time, with every block of their family."""
-    split = derive(split.where("block = home"), start="if(stray, label, pivot)").drop("label")
-    loads = aggregate(split.where("stray"), ["family"], stray_blocks="ceil(sum(load))")
-    split = split.join(written(loads, "strays"), "family")
-    probes = derive(split.where("stray"), stray_block="pmod(xxhash64(doc_id, family), stray_blocks)")
-    probes = explode(probes.drop("block"), "block", "sequence(0L, blocks - 1)").where("block <> home")
-    targets = explode(split, "stray_block", "sequence(0L, stray_blocks - 1)")
-    tiles = derive(probes, probe="true").unionByName(derive(targets, probe="false"))
-    keys = ["family", "block", "stray_block"]
-    tiles = _in_blocks(tiles.select(*keys, "start", "probe", "text"), keys, partial(_resolve_tile, likeness=likeness))
-    return tiles.where("label <> start").selectExpr("start AS left", "label AS right").distinct()
+def _stray_links(split: DataFrame, likeness: Likeness, block_docs: int) -> DataFrame:
+    """Compare the members that the pivot did not reach with their whole family, on a grid of bounded tiles."""
+
+    def side(counted: str) -> str:
+        by_memory = f"ceil(sum(size(differences) + 1) FILTER (WHERE {counted}) / {_BLOCK_SHINGLES})"
+        return f"greatest({by_memory}, least(ceil(count_if({counted}) / {block_docs}), {_GRID_SIDE}))"
 
+    grids = aggregate(split, ["family"], grid_rows=side("stray"), grid_columns=side("true")).where("grid_rows > 0")
+    split = derive(split, label="if(stray, label, pivot)").join(written(grids, "grids"), "family")
+    probes = derive(split.where("stray"), row="pmod(xxhash64(doc_id), grid_rows)")
+    targets = derive(split, column="pmod(xxhash64(doc_id), grid_columns)", stray="false")
+    tiles = explode(probes, "column", "sequence(0L, grid_columns - 1)")
+    tiles = tiles.unionByName(explode(targets, "row", "sequence(0L, grid_rows - 1)"))
+    resolve = partial(_resolve_tile, percent=likeness.percent)
+    return _in_groups(tiles, ["family", "row", "column"], resolve, "left long, right long")
 
-def _in_blocks(rows: DataFrame, keys: list[str], resolve) -> DataFrame:
-    """Add the ``label`` and ``stray`` that ``resolve`` gives to each bounded group of rows."""
+
+def _in_groups(rows: DataFrame, keys: list[str], resolve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``resolve`` makes of each bounded group of rows."""
 
     def resolve_all(batches: Batches) -> Batches:
-        for block in sorted_groups(batches, keys):
-            labels, strays = resolve(block)
-            yield from block.append_column("label", [labels]).append_column("stray", [strays]).to_batches()
+        for group in sorted_groups(batches, keys):
+            yield from resolve(group).to_batches()
 
-    schema = derive(rows, label="0L", stray="true").schema
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(resolve_all, schema)
 
 
-def _resolve_block(block: pa.Table, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest id that each member reaches within its block, and whether it is cut off from the pivot."""
-    sets = ShingleSets.of(block["text"].combine_chunks(), likeness.shingle_words)
+def _resolve_block(block: pa.Table, likeness: Likeness) -> pa.Table:
+    """Each member's ``label``, the smallest id that it reaches in its block, and whether it is a ``stray``."""
     ids = block["doc_id"].to_numpy()
     pivot = np.flatnonzero(ids == block["pivot"][0].as_py())[:1]
+    sets = ShingleSets.of(block["text"].combine_chunks(), likeness.shingle_words).against(pivot[0])
     labels = sets.connect(ids, pivot, likeness.percent)
     labels = sets.connect(labels, np.flatnonzero(labels != labels[pivot]), likeness.percent)
-    return labels, labels != labels[pivot]
+    return pa.table(
+        {
+            **{name: block[name] for name in ("doc_id", "family", "pivot", "blocks")},
+            "label": labels,
+            "stray": labels != labels[pivot],
+            "size": sets.sizes,
+            "pivot_size": np.full(len(ids), sets.pivot_size),
+            "differences": pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64)),
+        }
+    )
 
 
-def _resolve_tile(tile: pa.Table, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """The labels of a block and of some strays, once those have been compared with all of them."""
-    sets = ShingleSets.of(tile["text"].combine_chunks(), likeness.shingle_words)
-    strays = tile["probe"].to_numpy()
-    return sets.connect(tile["start"].to_numpy(), np.flatnonzero(strays), likeness.percent), strays
+def _resolve_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """The links between labels that comparing a tile's strays with all its rows brings to light."""
+    differences, before = tile["differences"].combine_chunks(), tile["label"].to_numpy()
+    hashes, offsets = differences.flatten().to_numpy(), offsets_of(differences.value_lengths().to_numpy())
+    sets = Differences(hashes, offsets, tile["size"].to_numpy(), tile["pivot_size"][0].as_py())
+    after = sets.connect(before, np.flatnonzero(tile["stray"].to_numpy()), percent)
+    left, right = np.unique([before[before != after], after[before != after]], axis=1)
+    return pa.table({"left": left, "right": right})

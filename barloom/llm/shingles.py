@@ -1,4 +1,4 @@
-"""Sets of word shingles, and the MinHash signatures that stand in for them."""
+"""Sets of word shingles, the MinHash signatures that stand in for them, and their exact comparison."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from barloom.llm.batches import GOLDEN, Texts, mix, offsets_of, segment_sums
+from barloom.llm.batches import GOLDEN, Texts, mix, offsets_of, owners, places, segment_sums
 
 
 @dataclass(frozen=True)
@@ -52,23 +52,39 @@ class ShingleSets:
             minima[filled, column] = np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts)
         return pa.array([row.tobytes() for row in mix(minima).astype(np.uint8)], pa.binary())
 
+    def against(self, pivot: int) -> Differences:
+        """The same sets, written as their differences from one of them."""
+        sets = np.split(self.hashes, self.offsets[1:-1])
+        parts = [np.setxor1d(hashes, sets[pivot], assume_unique=True) for hashes in sets]
+        return Differences(np.concatenate(parts), offsets_of(list(map(len, parts))), self.sizes, len(sets[pivot]))
+
+
+@dataclass(frozen=True)
+class Differences:
+    """Sets as the shingles in which each differs from a common pivot. That is short for near copies, and loses nothing.
+
+    Two sets share the pivot's shingles, less those that each lacks, plus the differences that they have in common.
+    """
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+    sizes: np.ndarray
+    pivot_size: int
+
     def connect(self, labels: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
         """Merge the label of each probe with those of all sets whose Jaccard similarity to it is ``percent`` or more.
 
         The smallest label survives a merge.
         """
-        if not len(probes):
-            return labels
-        labels, sizes = labels.copy(), self.sizes
-        codes = pa.array(self.hashes).dictionary_encode().indices.to_numpy().astype(np.intp)
-        in_probe = np.zeros(len(codes), bool)
+        labels, order = labels.copy(), np.argsort(self.hashes)
+        index, holders = self.hashes[order], owners(self.offsets)[order]
+        lacking = (np.diff(self.offsets) + self.pivot_size - self.sizes) // 2
         for probe in probes:
-            if (labels == labels[probe]).all():
-                break
-            own = codes[self.offsets[probe] : self.offsets[probe + 1]]
-            in_probe[own] = True
-            shared = segment_sums(in_probe[codes], self.offsets)
-            in_probe[own] = False
-            merged = labels[100 * shared >= percent * (sizes + sizes[probe] - shared)]
-            labels[np.isin(labels, merged)] = merged.min()
+            own = self.hashes[self.offsets[probe] : self.offsets[probe + 1]]
+            starts, ends = np.searchsorted(index, own), np.searchsorted(index, own, "right")
+            alike = holders[np.repeat(starts, ends - starts) + places(ends - starts)]
+            shared = self.pivot_size - lacking[probe] - lacking + np.bincount(alike, minlength=len(labels))
+            merged = labels[100 * shared >= percent * (self.sizes + self.sizes[probe] - shared)]
+            if merged.min() < merged.max():
+                labels[np.isin(labels, merged)] = merged.min()
         return labels
