@@ -41,7 +41,7 @@ from barloom.llm.batches import (
 from barloom.llm.tables import texts_of
 from barloom.session import materialize
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 3 * 2**20
 _PRIOR_COUNT = np.float32(0.2)
 _EVIDENCE_LEVELS = 8
 _MAP_BUCKETS = 24
@@ -129,11 +129,7 @@ def score_texts(docs: DataFrame, model: ContextModel, adaptation: float = 0.002)
 
     def score(batches: Batches) -> Batches:
         for rows in slices(batches, size=_SLICE_BYTES):
-            grams, offsets = contexts.grams(rows["text"])
-            coded = pa.array(grams).dictionary_encode()
-            support = _support(coded.dictionary.to_numpy(), contexts, counts.value, mixer)
-            bits = _adaptive_bits(support, coded.indices.to_numpy(), offsets, adaptation)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": np.diff(offsets), "bits": bits})
+            yield _code_lengths(rows, contexts, counts.value, mixer, adaptation)
 
     scores = texts_of(docs).mapInArrow(score, "doc_id long, n_bytes long, bits double")
     return derive(scores, bits_per_byte="bits / n_bytes")
@@ -215,6 +211,17 @@ def _train(batches: Batches, contexts: Contexts, counts: Broadcast) -> Batches:
         yield pa.record_batch({"place": np.arange(len(learnt)), "value": learnt})
 
 
+def _code_lengths(
+    rows: pa.RecordBatch, contexts: Contexts, counts: np.ndarray, mixer: Mixer, rate: float
+) -> pa.RecordBatch:
+    """Score one slice. The fixed part of the model is evaluated once for each distinct gram."""
+    grams, offsets = contexts.grams(rows["text"])
+    grams = pa.array(grams).dictionary_encode()
+    support = _support(grams.dictionary.to_numpy(), contexts, counts, mixer)
+    bits = _adaptive_bits(support, grams.indices.to_numpy(), offsets, rate)
+    return pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": np.diff(offsets), "bits": bits})
+
+
 def _support(grams: np.ndarray, contexts: Contexts, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
     """By input, gram and bit, the logit that the input gives the true bit. A last gram of zeros serves as padding."""
     support = np.zeros((len(contexts.orders) + 1, len(grams) + 1, 8), np.float32)
