@@ -10,7 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import derive, listed, spread
+from barloom.functions.frames import derive, derive_once, listed, spread
 from barloom.functions.numeric import finite
 from barloom.sources.files import SharedPath
 from barloom.sources.schemas import TABLES
@@ -83,10 +83,9 @@ def split_lines(files: DataFrame, header: str = "header") -> DataFrame:
     split = derive(spread(files), lines=r"split(body, r'\r?\n|\r\z')").drop("body")
     renamed = derive(derive(split, header="split(lines[0], ',')"), header=header)
     places = {f"_at_{name}": f"int(array_position(header, '{title}')) - 1" for name, title in _TITLES.items()}
-    cells = "posexplode(transform(lines, text -> split(text, ','))) AS (line, cells)"
-    lines = derive(renamed, **places).selectExpr("*", cells)
+    lines = derive(renamed, **places).selectExpr("*", "posexplode(lines) AS (line, _text)").drop("lines")
     return derive(
-        lines.where("line > 0").drop("lines"),
+        derive_once(lines.where("line > 0"), cells="split(_text, ',')").drop("_text"),
         symbol="get(cells, _at_symbol)",
         problem="""CASE
             WHEN size(cells) != size(header) THEN 'cell_count'
