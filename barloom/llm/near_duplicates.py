@@ -150,7 +150,8 @@ def _stray_links(split: DataFrame, likeness: Likeness, block_docs: int) -> DataF
     tiles = explode(probes, "column", "sequence(0L, grid_columns - 1)")
     tiles = tiles.unionByName(explode(targets, "row", "sequence(0L, grid_rows - 1)"))
     resolve = partial(_resolve_tile, percent=likeness.percent)
-    return _in_groups(tiles, ["family", "row", "column"], resolve, "left long, right long")
+    # The shuffle of distinct also keeps the component search from needing a second Python worker in these tasks.
+    return _in_groups(tiles, ["family", "row", "column"], resolve, "left long, right long").distinct()
 
 
 def _in_groups(rows: DataFrame, keys: list[str], resolve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

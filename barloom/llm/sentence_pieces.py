@@ -11,6 +11,7 @@ library takes it for a space. With byte fallback, every text therefore decodes t
 
 from __future__ import annotations
 
+import gc
 from array import array
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -97,6 +98,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             lengths = ids.value_lengths().cast(pa.int64())
             same = pc.equal(decoder.decode(ids), rows["text"])
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "n_tokens": lengths, "round_trips": same})
+        # The automaton is full of cycles, and the worker lives on to serve other tasks.
+        del encoder
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return texts_of(docs).mapInArrow(encode_all, "doc_id long, ids array<int>, n_tokens long, round_trips boolean")
 
