@@ -16,18 +16,31 @@ from barloom.llm.source_mix import apply_mix
 from barloom.llm.tables import read_table
 from barloom.session import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the user chose otherwise; an executor holds each batch several times.
+
+    A stage's plan runs only after it has returned, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents in a language of the folder's labelled documents, and set ``lang`` to what was identified.
 
     Texts without letters go, null and empty ones among them. A document's source stands in for its host.
     """
+    _use_small_batches(spark)
     model = language_id.fit_text_model(read_table(spark, data_dir, "documents"))
     return language_id.keep_identified(docs, model, host="source")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents whose five-word shingles are 80 percent alike, directly or through others, keep the smallest id."""
+    _use_small_batches(spark)
     return deduplicate(docs)
 
 
@@ -44,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every row as SentencePiece ids, none for a null text, and check that they decode to the text."""
+    _use_small_batches(spark)
     return sentence_pieces.encode(docs, queries.piece_vocabulary())
 
 
