@@ -1,4 +1,4 @@
-"""Finding what is new in a landed table of bars, whose ids and arrival times promise no order."""
+"""Finding what is new in a landed table of bars or vendor pages, whose ids and arrival times promise no order."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions import clock
 from barloom.functions.frames import aggregate, derive
 from barloom.operators.calendar import within_dates
+from barloom.session import materialize
 from barloom.sources.scopes import within
 
+PAGE_KEY = ("symbol", "response_id")
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -32,3 +36,22 @@ class Arrivals:
         if seen:
             bars = within(within_dates(bars, min(dates, default=None), None), date=dates)
         return cls(dates, bars, digests)
+
+
+def pages_to_merge(responses: DataFrame, merged: DataFrame) -> DataFrame:
+    """The responses whose ``PAGE_KEY`` is not among the ``merged``, and those of their symbols that outrank them.
+
+    A higher id wins a bar even if it landed first, so it is read again beside a straggler. Of all other responses only
+    the key is read. One without an id cannot be recognised, and is new every time.
+    """
+    keys = responses.select(*PAGE_KEY)
+    is_merged = [keys.symbol.eqNullSafe(merged.symbol), keys.response_id == merged.response_id]
+    new = keys.join(merged, is_merged, "left_anti").withColumnRenamed("symbol", "new_symbol")
+    floors = materialize(aggregate(new, ["new_symbol"], floor="min(struct(response_id)).response_id"), "new-pages")
+    (lowest,) = floors.selectExpr("min(struct(floor))").first()
+    if lowest is None:
+        return responses.limit(0)
+    if lowest.floor is not None:
+        # The join implies this bound, but only a filter lets the scan skip the files of older responses.
+        responses = responses.where(F.col("response_id") >= lowest.floor)
+    return responses.join(floors, F.expr("symbol <=> new_symbol AND (floor IS NULL OR response_id >= floor)"), "semi")

@@ -13,6 +13,7 @@ from barloom import Market, cli
 from barloom.operators.validation import ValidationFailed
 from barloom.plans import alert_history, archive, daily, ingest, live, option_history, training
 from barloom.queries.sql import statement
+from barloom.sources.arrivals import PAGE_KEY, pages_to_merge
 from tests.support import brute_force
 from tests.support.compare import assert_same, by_sql, connect
 from tests.support.made_up import at, bar, table
@@ -99,6 +100,36 @@ def test_bars_fetched_between_two_merges_are_stored_below_the_vendor_pages(spark
     assert set(Path(f"{store.root}/bars/date=2024-01-04").iterdir()) == untouched
 
 
+def test_a_merge_reads_new_pages_and_only_the_old_ones_that_outrank_them(spark, store):
+    def merge(*response_ids: int) -> tuple[list[float], set[int]]:
+        landed = [{**page(restated[number]), "response_id": number} for number in response_ids]
+        market = Market(spark, bars=table(spark, "bars", []), bar_responses=table(spark, "bar_responses", landed))
+        closes = [row.c for row in ingest.upsert_bars(market, store).orderBy("symbol", "t").collect()]
+        parsed = store.table(ingest.MERGED_RESPONSES).read(revision=ingest.bar_revision(store))
+        return closes, {row.response_id for row in parsed.collect()}
+
+    restated = {
+        1: bar("2024-01-02 10:00", 11.0),
+        2: bar("2024-01-03 10:00", 12.0),
+        3: bar("2024-01-03 10:00", 13.0),
+        4: bar("2024-01-02 10:00", 14.0, symbol="BBB"),
+        5: bar("2024-01-04 10:00", 15.0, symbol="BBB"),
+    }
+    assert merge(1, 3, 4) == ([11, 13, 14], {1, 3, 4})
+    untouched = set(Path(f"{store.root}/bars/date=2024-01-02").iterdir())
+    assert merge(1, 2, 3, 4, 5) == ([11, 13, 14, 15], {2, 3, 5})
+    assert merge(1, 2, 3, 4, 5) == ([11, 13, 14, 15], set())
+    assert set(Path(f"{store.root}/bars/date=2024-01-02").iterdir()) == untouched
+
+
+def test_a_page_without_an_id_is_always_new_and_one_without_a_symbol_only_once(spark):
+    def landed():
+        return table(spark, "bar_responses", [dict(zip(PAGE_KEY, key)) for key in keys])
+
+    keys = [("AAA", None), ("AAA", 1), (None, 2), ("BBB", 3)]
+    assert set(pages_to_merge(landed(), landed()).select(*PAGE_KEY).collect()) == set(keys[:2])
+
+
 def test_half_past_and_late_alerts_are_merged_on_a_restart(spark, market, store, small_dir, monkeypatch):
     early = market.table("alert_log").where("minute(cutoff) = 0 AND alert_id % 2 = 0")
     alert_history.merge_term_structure(Market(spark, small_dir, alert_log=early), store)
