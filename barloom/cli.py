@@ -59,6 +59,7 @@ JOBS: dict[str, Callable] = {
     "stream-alerts": streams.follow_alerts,
     "repair-alerts": streams.repair_alerts,
     "stream-scores": streams.follow_scores,
+    "repair-scores": streams.repair_scores,
 }
 
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}

@@ -39,3 +39,10 @@ def late_bar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the gainer and loser strategies, published once per slot from a feed of bars."""
     return streams.follow_scores(Market(spark, data_dir), Store.scratch(spark))
+
+
+def late_score_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed predictions once the bars set aside as late are merged, those of the benchmark among them."""
+    market, store = Market(spark, data_dir), Store.scratch(spark)
+    streams.follow_scores(market, store)
+    return streams.repair_scores(market, store)

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from barloom import Market
 from barloom.plans import streams
 from barloom.streaming.corrected import PriceValidation, PutCallRatios, SessionBars
-from barloom.streaming.slots import TrendAlerts
+from barloom.streaming.slots import Scores, TrendAlerts
 from tests.support import brute_force
 from tests.support.brute_force import SIX_PLACES
 from tests.support.compare import as_table, assert_same, by_sql, connect
@@ -31,6 +31,12 @@ def batch_alerts(db):
     return brute_force.alerts(brute_force.with_derived_inputs(closes.round(6)))
 
 
+def batch_scores(db):
+    fresh = brute_force.live_snapshots(db).merge(db.sql(brute_force.BAR_CLOSES).df(), on=["symbol", "cutoff"])
+    scores = brute_force.scores(db, as_table(brute_force.model_inputs(fresh))).to_pandas()
+    return scores[~scores.strategy.str.startswith("all_")]
+
+
 def files(store, layout) -> set[Path]:
     return set(Path(str(store.table(layout).path)).rglob("part-*"))
 
@@ -154,9 +160,25 @@ def test_slot_waits_for_a_correction_and_is_then_published_once(spark, store):
         assert [(row.alert_type, row.alert_price) for row in job.result().collect()] == [("volume_diff", 11.0)]
 
 
-def test_scores_equal_the_batch_scores_of_the_bars_that_count(spark, store, awkward_dir):
-    db = without_late_bars(awkward_dir)
-    fresh = brute_force.live_snapshots(db).merge(db.sql(brute_force.BAR_CLOSES).df(), on=["symbol", "cutoff"])
-    expected = brute_force.scores(db, as_table(brute_force.model_inputs(fresh))).to_pandas()
-    stored = streams.follow_scores(Market(spark, awkward_dir), store)
-    assert_same(stored, expected[~expected.strategy.str.startswith("all_")], atol=SIX_PLACES)
+def test_scores_equal_the_batch_scores_of_the_bars_that_count_and_after_a_repair_of_all(spark, store, awkward_dir):
+    market = Market(spark, awkward_dir)
+    assert_same(streams.follow_scores(market, store), batch_scores(without_late_bars(awkward_dir)), atol=SIX_PLACES)
+    assert_same(streams.repair_scores(market, store), batch_scores(connect(awkward_dir)), atol=SIX_PLACES)
+
+
+def test_a_late_bar_rescores_its_own_symbol_and_one_of_the_benchmark_all(spark, store, awkward_dir):
+    db, start = without_late_bars(awkward_dir), "2024-04-11 09:30"
+    db.sql("CREATE TABLE counted AS FROM bars; CREATE OR REPLACE VIEW bars AS FROM counted")
+    job = Scores(Market(spark, awkward_dir), store, "live")
+    job.process(spark.createDataFrame(db.sql("FROM counted").to_arrow_table()), 0)
+    job.close()
+
+    for batch, symbol in enumerate(["FLAT", Market.BENCHMARK], start=1):
+        late = table(spark, "bars", [bar(start, 500.0, delay=5000, symbol=symbol, bar_id=10**6 + batch)])
+        before = files(store, job.published)
+        job.process(late, batch)
+        job.repair()
+        db.from_arrow(late.toArrow()).insert_into("counted")
+        assert_same(job.result(), batch_scores(db), atol=SIX_PLACES)
+        rewritten = {file.parent.parent.name for file in files(store, job.published) - before}
+        assert rewritten == {"date=2024-04-11", "date=2024-04-12"}
