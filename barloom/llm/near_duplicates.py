@@ -7,8 +7,8 @@
    into blocks that all receive its most central member, the *pivot*. What the pivot reaches is one component and needs
    no further comparison; the *strays* that remain are looked up in an index of each member's few differences from it.
 
-Work is linear in the corpus, but for that last step, which keeps every link of a large family at the price of a few
-array operations per stray and member.
+Work is linear in the corpus, but for that last step. It leaves out the members whose differences are too much their own
+for a link, such as pages that share only a template, and costs a few array operations per remaining stray and member.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, derive, explode
 from barloom.llm.batches import Batches, offsets_of, slices, sorted_groups
 from barloom.llm.components import connected_components
 from barloom.llm.lsh_forest import Forest, neighbours, with_agreement
-from barloom.llm.shingles import Differences, ShingleSets
+from barloom.llm.shingles import Differences, ShingleSets, need, worth
 from barloom.llm.tables import beside_documents, join_side, texts_of, written
 
 _BLOCK_SHINGLES = 500_000
@@ -34,8 +35,7 @@ _GRID_SIDE = 16
 # Four standard errors of the agreement of two default signatures.
 _ESTIMATE_MARGIN = 0.13
 _RESOLVED = """
-    doc_id long, family long, pivot long, blocks long, label long, stray boolean, size long, pivot_size long,
-    differences array<long>
+    doc_id long, family long, pivot long, blocks long, label long, stray boolean, size long, differences array<long>
 """
 
 
@@ -137,16 +137,17 @@ def _confirm(members: DataFrame, likeness: Likeness, block_docs: int) -> DataFra
 
 
 def _stray_links(split: DataFrame, likeness: Likeness, block_docs: int) -> DataFrame:
-    """Compare the members that the pivot did not reach with their whole family, on a grid of bounded tiles."""
+    """Compare the members that the pivot did not reach with all that they might, on a grid of bounded tiles."""
 
     def side(counted: str) -> str:
         by_memory = f"ceil(sum(size(differences) + 1) FILTER (WHERE {counted}) / {_BLOCK_SHINGLES})"
         return f"greatest({by_memory}, least(ceil(count_if({counted}) / {block_docs}), {_GRID_SIDE}))"
 
-    grids = aggregate(split, ["family"], grid_rows=side("stray"), grid_columns=side("true")).where("grid_rows > 0")
-    split = derive(split, label="if(stray, label, pivot)").join(written(grids, "grids"), "family")
-    probes = derive(split.where("stray"), row="pmod(xxhash64(doc_id), grid_rows)")
-    targets = derive(split, column="pmod(xxhash64(doc_id), grid_columns)", stray="false")
+    members = written(_linkable(split, likeness.percent), "linkable-members")
+    grids = aggregate(members, ["family"], grid_rows=side("stray"), grid_columns=side("target"))
+    members = members.join(written(grids.where("grid_rows > 0 AND grid_columns > 0"), "grids"), "family")
+    probes = derive(members.where("stray"), row="pmod(xxhash64(doc_id), grid_rows)")
+    targets = derive(members.where("target"), column="pmod(xxhash64(doc_id), grid_columns)", stray="false")
     tiles = explode(probes, "column", "sequence(0L, grid_columns - 1)")
     tiles = tiles.unionByName(explode(targets, "row", "sequence(0L, grid_rows - 1)"))
     resolve = partial(_resolve_tile, percent=likeness.percent)
@@ -154,6 +155,23 @@ def _stray_links(split: DataFrame, likeness: Likeness, block_docs: int) -> DataF
     return _in_groups(tiles, ["family", "row", "column"], resolve, "left long, right long").distinct()
 
 
+def _linkable(split: DataFrame, percent: int) -> DataFrame:
+    """The members that may have a link yet unseen: as a ``stray``, or as the ``target`` of one. No link is lost.
+
+    A member is left out if even all the differences that it shares with anyone would not meet the smallest need.
+    """
+    split = derive(split.where("doc_id <> pivot"), label="if(stray, label, pivot)")
+    held = split.selectExpr("family", "doc_id", "explode(differences) AS shingle")
+    holders = aggregate(held, ["family", "shingle"], holders="count(*)", doc_id="min(doc_id)")
+    unshared = aggregate(holders.where("holders = 1"), ["doc_id"], unshared="count(*)")
+    differences = F.size("differences").cast("long")
+    members = split.withColumn("need", need(differences, F.col("size"), percent))
+    least = aggregate(members, ["family"], any_need="min(need)", stray_need="min(need) FILTER (WHERE stray)")
+    members = members.join(written(least, "least-needs"), "family").join(unshared, "doc_id", "left")
+    members = members.withColumn("offer", worth(differences - F.zeroifnull("unshared"), percent) - F.col("need"))
+    return derive(members, stray="stray AND offer >= any_need", target="offer >= stray_need").where("stray OR target")
+
+
 def _in_groups(rows: DataFrame, keys: list[str], resolve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """What ``resolve`` makes of each bounded group of rows."""
 
@@ -177,7 +195,6 @@ def _resolve_block(block: pa.Table, likeness: Likeness) -> pa.Table:
             "label": labels,
             "stray": labels != labels[pivot],
             "size": sets.sizes,
-            "pivot_size": np.full(len(ids), sets.pivot_size),
             "differences": pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64)),
         }
     )
@@ -187,7 +204,7 @@ def _resolve_tile(tile: pa.Table, percent: int) -> pa.Table:
     """The links between labels that comparing a tile's strays with all its rows brings to light."""
     differences, before = tile["differences"].combine_chunks(), tile["label"].to_numpy()
     hashes, offsets = differences.flatten().to_numpy(), offsets_of(differences.value_lengths().to_numpy())
-    sets = Differences(hashes, offsets, tile["size"].to_numpy(), tile["pivot_size"][0].as_py())
+    sets = Differences(hashes, offsets, tile["size"].to_numpy())
     after = sets.connect(before, np.flatnonzero(tile["stray"].to_numpy()), percent)
     left, right = np.unique([before[before != after], after[before != after]], axis=1)
     return pa.table({"left": left, "right": right})

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
 
 from barloom.llm.batches import GOLDEN, Texts, mix, offsets_of, owners, places, segment_sums
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -56,35 +60,66 @@ class ShingleSets:
         """The same sets, written as their differences from one of them."""
         sets = np.split(self.hashes, self.offsets[1:-1])
         parts = [np.setxor1d(hashes, sets[pivot], assume_unique=True) for hashes in sets]
-        return Differences(np.concatenate(parts), offsets_of(list(map(len, parts))), self.sizes, len(sets[pivot]))
+        return Differences(np.concatenate(parts), offsets_of(list(map(len, parts))), self.sizes)
 
 
 @dataclass(frozen=True)
 class Differences:
     """Sets as the shingles in which each differs from a common pivot. That is short for near copies, and loses nothing.
 
-    Two sets share the pivot's shingles, less those that each lacks, plus the differences that they have in common.
+    Each set has a ``need`` of differences in common, and two are linked if they have as many as their needs add up to.
+    A set can have in common only those that another holds too, and what is left of them after its own need is its
+    *offer*. So a pair in which an offer falls short of the other's need is ruled out without being compared.
     """
 
     hashes: np.ndarray
     offsets: np.ndarray
     sizes: np.ndarray
-    pivot_size: int
 
     def connect(self, labels: np.ndarray, probes: np.ndarray, percent: int) -> np.ndarray:
         """Merge the label of each probe with those of all sets whose Jaccard similarity to it is ``percent`` or more.
 
         The smallest label survives a merge.
         """
-        labels, order = labels.copy(), np.argsort(self.hashes)
-        index, holders = self.hashes[order], owners(self.offsets)[order]
-        lacking = (np.diff(self.offsets) + self.pivot_size - self.sizes) // 2
+        labels, lengths = labels.copy(), np.diff(self.offsets)
+        if not len(probes):
+            return labels
+        _, codes, holder_counts = np.unique(self.hashes, return_inverse=True, return_counts=True)
+        holders, holder_offsets = owners(self.offsets)[np.argsort(codes)], offsets_of(holder_counts)
+        needs = need(lengths, self.sizes, percent)
+        offers = worth(segment_sums(holder_counts[codes] > 1, self.offsets), percent) - needs
         for probe in probes:
-            own = self.hashes[self.offsets[probe] : self.offsets[probe + 1]]
-            starts, ends = np.searchsorted(index, own), np.searchsorted(index, own, "right")
-            alike = holders[np.repeat(starts, ends - starts) + places(ends - starts)]
-            shared = self.pivot_size - lacking[probe] - lacking + np.bincount(alike, minlength=len(labels))
-            merged = labels[100 * shared >= percent * (self.sizes + self.sizes[probe] - shared)]
-            if merged.min() < merged.max():
+            others = np.flatnonzero((labels != labels[probe]) & (needs <= offers[probe]) & (offers >= needs[probe]))
+            if not len(others):
+                continue
+            own = codes[self.offsets[probe] : self.offsets[probe + 1]]
+            # Either walk counts the same: over the others' differences, or over the holders of the probe's.
+            if lengths[others].sum() < holder_counts[own].sum():
+                is_own = np.isin(_segments(codes, self.offsets, others), own)
+                common = segment_sums(is_own, offsets_of(lengths[others]))
+            else:
+                common = np.bincount(_segments(holders, holder_offsets, own), minlength=len(labels))[others]
+            merged = labels[np.append(others[worth(common, percent) >= needs[others] + needs[probe]], probe)]
+            if len(merged) > 1:
                 labels[np.isin(labels, merged)] = merged.min()
         return labels
+
+
+def need(differences: Counts, size: Counts, percent: int) -> Counts:
+    """A set's share of the ``worth`` that a link takes, from its ``size`` and its number of ``differences``.
+
+    Similarity ``s`` allows two sets to differ in ``(1 - s) / (1 + s)`` of their summed sizes. They differ in all their
+    differences from the pivot, less twice those in common. Scaled by ``100 + percent``, all this is in whole numbers.
+    """
+    return (100 + percent) * differences - (100 - percent) * size
+
+
+def worth(common: Counts, percent: int) -> Counts:
+    """What differences in ``common`` count towards a ``need``."""
+    return 2 * (100 + percent) * common
+
+
+def _segments(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The ``chosen`` segments of ``values``, one after another."""
+    lengths = offsets[chosen + 1] - offsets[chosen]
+    return values[np.repeat(offsets[chosen], lengths) + places(lengths)]

@@ -8,8 +8,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from barloom.llm import near_duplicates as operator
 from barloom.llm import queries
+from barloom.llm.batches import offsets_of
 from barloom.llm.components import connected_components
 from barloom.llm.lsh_forest import Forest, neighbours
 from barloom.llm.near_duplicates import Likeness, deduplicate, near_duplicates
@@ -77,6 +81,33 @@ def test_stars_chains_boilerplate_and_odd_texts_match_all_pairs_across_many_bloc
     assert by_id(found) == all_pairs_result(dict(zip(ids, texts)), 85)
 
 
+def test_pages_of_one_template_are_ruled_out_unseen_and_the_copies_among_them_are_not(spark, scattered, monkeypatch):
+    def watched(*arguments):
+        members = linkable(*arguments)
+        compared.update(row.doc_id for row in members.where("stray AND target").collect())
+        return members
+
+    compared, linkable = set(), operator._linkable
+    monkeypatch.setattr(operator, "_linkable", watched)
+    pages = [prose("template", 200) + [f"own{page}-{at}" for at in range(24)] for page in range(300)]
+    texts = [" ".join(page) for page in [*pages, *(page[:-2] for page in pages[:10])]]
+    found = by_id(near_duplicates(documents(spark, texts), Likeness(85), block_docs=32))
+    assert found == all_pairs_result(dict(enumerate(texts)), 85)
+    assert sum(not row["kept"] for row in found.values()) == 10
+    assert compared and compared <= {*range(10), *range(300, 310)}
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sets(st.integers(0, 29), max_size=8), min_size=1, max_size=12), st.sampled_from([50, 80, 85, 100]))
+def test_differences_from_any_pivot_give_the_links_of_the_full_sets(changes, percent):
+    sets, ids = [set(range(20)) ^ changed for changed in changes], np.arange(len(changes))
+    hashes = np.array([shingle for shingles in sets for shingle in sorted(shingles)], np.uint64)
+    differences = ShingleSets(hashes, offsets_of(list(map(len, sets)))).against(0)
+    pairs = combinations(ids, 2)
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert dict(zip(ids, differences.connect(ids, ids, percent))) == smallest_reachable(ids, links)
+
+
 def test_deduplicate_keeps_all_columns_repeated_rows_and_rows_without_an_id(spark):
     text = " ".join(prose("kept", 50))
     docs = documents(spark, [text, text, text.upper(), text, None, None], ids=[1, 1, 2, None, 3, 4])
