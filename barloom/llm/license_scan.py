@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +22,7 @@ from barloom.llm.license_templates import TEMPLATES, Template
 from barloom.llm.tables import texts_of
 
 # A version number, or a run of letters and digits.
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_WORD = re.compile(r"[vV]?(?P<version>\d+(?:\.\d+)*)(?![^\W_])|[^\W_]+")
 # A match may be this many times as long as its template.
 _STRETCH = 1.5
 
@@ -52,7 +52,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     def scan(batches: Batches) -> Batches:
         for rows in slices(batches):
-            has_seed = pc.match_substring_regex(rows["text"], f"(^|[^a-z])({seeds})([^a-z]|$)", ignore_case=True)
+            has_seed = pc.match_substring_regex(rows["text"], f"(^|[^a-z])v?({seeds})([^a-z]|$)", ignore_case=True)
             texts = pc.if_else(has_seed, rows["text"], "").cast(pa.large_binary()).to_pylist()
             matches = [_matches(text.decode(errors="replace"), aligners) if text else [] for text in texts]
             yield pa.record_batch({"doc_id": rows["doc_id"], "matches": pa.array(matches, pa.list_(_MATCH))})
@@ -100,12 +100,17 @@ def _longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def _spelled(tokens: Iterable[re.Match]) -> list[str]:
+    """Words in lower case, and versions in their shortest form: v2, 2.0 and V2.0 are all 2."""
+    return [token["version"].removesuffix(".0") if token.lastgroup else token[0].lower() for token in tokens]
+
+
 class _Aligner:
     """Aligns one template around each occurrence of its first key word, the seed."""
 
     def __init__(self, template: Template, min_coverage: float) -> None:
         self.template, self.min_coverage = template, min_coverage
-        self.words, self.key_words = (_WORD.findall(text.lower()) for text in (template.text, template.key_words))
+        self.words, self.key_words = (_spelled(_WORD.finditer(text)) for text in (template.text, template.key_words))
         if not self.key_words or not set(self.key_words) <= set(self.words):
             raise ValueError(f"the template of {template.license} needs key words that occur in its text")
         self.seed = self.key_words[0]
@@ -128,13 +133,14 @@ class _Aligner:
 
 def _matches(text: str, aligners: list[_Aligner]) -> list[dict]:
     tokens = list(_WORD.finditer(text))
-    words = [token[0].lower() for token in tokens]
+    words = _spelled(tokens)
     seeds: dict[str, list[int]] = {aligner.seed: [] for aligner in aligners}
     for at, word in enumerate(words):
         if word in seeds:
             seeds[word].append(at)
 
-    found = [(aligner, *match) for aligner in aligners for match in aligner.matches(words, seeds[aligner.seed])]
+    seeded = [aligner for aligner in aligners if seeds[aligner.seed]]
+    found = [(aligner, *match) for aligner in seeded for match in aligner.matches(words, seeds[aligner.seed])]
     taken, matches = bytearray(len(words)), []
     for aligner, aligned, first, last in sorted(found, key=lambda match: len(match[0].words) - 2 * match[1]):
         if not any(taken[first : last + 1]):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,14 @@ _GNU_LICENSES = [
     ("LGPL-3.0", "Lesser", "3"),
     ("AGPL-3.0", "Affero", "3"),
 ]
-# The Creative Commons conditions, their combinations with the category of each, and the versions in use.
-_COMMONS_TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+# The Creative Commons conditions in each spelling, their combinations with the category of each, and the versions.
+# An alignment skips a condition whose spelling it lacks, and the notice would then pass for a freer license.
+_COMMONS_TERMS = {
+    "BY": ("Attribution",),
+    "SA": ("ShareAlike", "Share Alike"),
+    "NC": ("NonCommercial", "Non Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+}
 _COMMONS_LICENSES = {
     "BY": "permissive",
     "BY-SA": "copyleft",
@@ -69,7 +76,7 @@ _COMMONS_LICENSES = {
     "BY-NC-SA": "noncommercial",
     "BY-NC-ND": "noncommercial",
 }
-_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
 def _gnu_templates() -> list[Template]:
@@ -83,16 +90,25 @@ def _gnu_templates() -> list[Template]:
 
 def _commons_templates() -> list[Template]:
     templates = []
-    for terms, category in _COMMONS_LICENSES.items():
-        name = " ".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        for version in _COMMONS_VERSIONS:
-            identifier, short, long = f"CC-{terms}-{version}", f"CC {terms} {version}", f"Commons {name} {version}"
-            templates.append(Template(identifier, category, short, f"Licensed under {short}"))
+    for (terms, category), version in product(_COMMONS_LICENSES.items(), _COMMONS_VERSIONS):
+        identifier, short = f"CC-{terms}-{version}", f"CC {terms} {version}"
+        templates.append(Template(identifier, category, short, f"Licensed under {short}"))
+        for spelling in product(*(_COMMONS_TERMS[term] for term in terms.split("-"))):
+            long = " ".join(["Commons", *spelling, version])
             templates.append(Template(identifier, category, long, f"Licensed under a Creative {long}"))
     return templates
 
 
-TEMPLATES = (
+def _tag_templates(notices: tuple[Template, ...]) -> list[Template]:
+    """The one-line SPDX tag of each license. Reserving all rights grants none, and has no tag."""
+    categories = {notice.license: notice.category for notice in notices if notice.license != "All-Rights-Reserved"}
+    return [
+        Template(name, category, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
+        for name, category in categories.items()
+    ]
+
+
+_NOTICES = (
     Template("Apache-2.0", "permissive", "Apache 2.0", _APACHE_HEADER),
     Template("Apache-2.0", "permissive", "Apache 2.0", "Licensed under the Apache License, Version 2.0"),
     Template("MIT", "permissive", "sublicense", _MIT_GRANT),
@@ -107,3 +123,4 @@ TEMPLATES = (
     *_gnu_templates(),
     *_commons_templates(),
 )
+TEMPLATES = (*_NOTICES, *_tag_templates(_NOTICES))

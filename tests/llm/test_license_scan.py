@@ -62,6 +62,25 @@ def test_edits_repeats_near_misses_and_odd_texts(spark):
     assert all(found[doc]["license"] is None and found[doc]["matches"] == [] for doc in range(2, len(texts)))
 
 
+def test_other_spellings_of_conditions_and_versions_and_one_line_tags(spark):
+    commons = "This work is licensed under a Creative Commons"
+    notices = {
+        f"{commons} Attribution-NoDerivs 3.0 Unported License": ("CC-BY-ND-3.0", "restricted"),
+        f"{commons} Attribution-Non-Commercial 4.0 License": ("CC-BY-NC-4.0", "noncommercial"),
+        f"{commons} Attribution-Share Alike 2.5 License": ("CC-BY-SA-2.5", "copyleft"),
+        f"{commons} Attribution-Noncommercial-No Derivative Works 3.0": ("CC-BY-NC-ND-3.0", "noncommercial"),
+        "Licensed under the GNU General Public License v3.0": ("GPL-3.0", "copyleft"),
+        "Licensed under the GNU Lesser General Public License V2.1.": ("LGPL-2.1", "copyleft"),
+        "Licensed under the Apache License v2": ("Apache-2.0", "permissive"),
+        "// SPDX-License-Identifier: BSD-3-Clause": ("BSD-3-Clause", "permissive"),
+        "# SPDX-License-Identifier: AGPL-3.0-or-later": ("AGPL-3.0", "copyleft"),
+        "Licensed under the Apache License, Version 20": (None, None),
+        "SPDX-License-Identifier: LicenseRef-Own": (None, None),
+    }
+    found = by_id(scan_licenses(documents(spark, notices)))
+    assert {text: (found[doc]["license"], found[doc]["category"]) for doc, text in enumerate(notices)} == notices
+
+
 def test_template_must_contain_its_key_words(spark):
     with pytest.raises(ValueError, match="key words"):
         scan_licenses(documents(spark, []), [Template("Own", "restricted", "absent", "for our use alone")])
