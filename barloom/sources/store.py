@@ -121,15 +121,12 @@ class Table:
 
     def replace_folders(self, rows: DataFrame) -> Table:
         """Overwrite just the folders that ``rows`` fall in. A large folder is split over many tasks."""
-        folders = self.layout.folders
-        if periods := {name: f"trunc(date, '{unit}')" for name, unit in PERIODS.items() if name in self._hidden}:
-            rows = derive(rows, **periods)
-        self._record_schema(rows.schema)
-        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys(folders + self.layout.by))
-        writer = self._overwriter(arranged).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
-        with scoped_defaults(self.spark, _WRITE_SETTINGS):
-            writer.save(str(self.path))
-        return self
+        return self._write(rows, "overwrite")
+
+    def extend_folders(self, rows: DataFrame) -> Table:
+        """Add files to the folders that ``rows`` fall in. A rerun adds them again, so readers must ignore repeats."""
+        self._finish_interrupted_rewrites()
+        return self._write(rows, "append")
 
     def update(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> Table:
         """Rewrite the folders of a scope from their own rows. ``change`` must leave no folder without rows."""
@@ -212,15 +209,26 @@ class Table:
         if merged != stored:
             self._schema_file.write_text(merged.json())
 
-    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         texts = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
         options = _FORMAT_OPTIONS[self.layout.format] | texts
-        return rows.write.mode("overwrite").format(self.layout.format).options(**options)
+        return rows.write.mode(mode).format(self.layout.format).options(**options)
+
+    def _write(self, rows: DataFrame, mode: str) -> Table:
+        folders = self.layout.folders
+        if periods := {name: f"trunc(date, '{unit}')" for name, unit in PERIODS.items() if name in self._hidden}:
+            rows = derive(rows, **periods)
+        self._record_schema(rows.schema)
+        arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys(folders + self.layout.by))
+        writer = self._writer(arranged, mode).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+        with scoped_defaults(self.spark, _WRITE_SETTINGS):
+            writer.save(str(self.path))
+        return self
 
     def _write_empty(self, folder: SharedPath) -> None:
         nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in self._schema()}
         no_rows = select(self.spark.range(0, numPartitions=1), **nulls).drop(*self.layout.folders)
-        self._overwriter(no_rows).save(str(folder))
+        self._writer(no_rows, "overwrite").save(str(folder))
 
     def _rewrite(self, rows: DataFrame) -> Table:
         """Overwrite folders with rows that were read from them, by way of a copy that outlives a crash."""

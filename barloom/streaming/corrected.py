@@ -25,13 +25,31 @@ log = logging.getLogger(__name__)
 _PERIOD = "format_string('%sT%02d', string(date), hour)"
 
 
-class SessionBars(StreamJob):
+class LoggedJob(StreamJob):
+    """A job that keeps its events in a ``LOG``, and whose result is the same however often an event is in there."""
+
+    LOG: Layout
+    compact_every = 16
+
+    def remember(self, batch: DataFrame, batch_id: int, **periods: object) -> DataFrame:
+        """Add a batch to the log, and return all events of the ``periods`` that it touches.
+
+        Most batches only add files. One in ``compact_every`` rewrites its periods instead, in few files and without
+        repeats, so that a short trigger does not leave ever more of them to open.
+        """
+        table = self.store.table(self.LOG)
+        if (batch_id + 1) % self.compact_every:
+            return table.extend_folders(batch).read(**periods)
+        return table.merge(batch, DataFrame.distinct, **periods).read(**periods)
+
+
+class SessionBars(LoggedJob):
     """Half-hour and hourly session bars from a feed of one-minute bars."""
 
     name = "session_bars"
     tables = ("minute_bars",)
     WIDTHS = (30, 60)
-    LOG = Layout("streams/session_bars/minutes", by=("date", "period", "batch"))
+    LOG = Layout("streams/session_bars/minutes", by=("date", "period"))
     RESULT = Layout("streams/session_bars/bars", by=("date", "period"))
 
     def events(self, minute_bars: DataFrame) -> DataFrame:
@@ -40,7 +58,7 @@ class SessionBars(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         periods, keys = touched(batch, "date", "period"), batch.select("period", "symbol").distinct()
-        minutes = self.remember(self.LOG, batch, batch_id).read(**periods).join(keys, keys.columns, "left_semi")
+        minutes = self.remember(batch, batch_id, **periods).join(keys, keys.columns, "left_semi")
         buckets = derive(bars.clock_aligned_bars(bars.session_bars(minutes), self.WIDTHS), hour="hour(ts)")
         self.store.table(self.RESULT).replace_keys(derive(buckets, period=_PERIOD), keys, **periods)
 
@@ -49,12 +67,12 @@ class SessionBars(StreamJob):
         return stored.selectExpr("symbol", "width_minutes", "ts", *bars.OHLCV, "bar_count")
 
 
-class PutCallRatios(StreamJob):
+class PutCallRatios(LoggedJob):
     """Each underlying's hourly put/call ratio from a feed of option chains. Failed responses are skipped."""
 
     name = "put_call"
     tables = ("chain_responses",)
-    LOG = Layout("streams/put_call/captures", by=("date", "period", "batch"))
+    LOG = Layout("streams/put_call/captures", by=("date", "period"))
     RESULT = Layout("streams/put_call/ratios", by=("date", "period", "underlying"), folders=("date", "period"))
 
     def events(self, chain_responses: DataFrame) -> DataFrame:
@@ -64,14 +82,14 @@ class PutCallRatios(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hours = touched(batch, "date", "period")
-        standing = responses.standing_contracts(self.remember(self.LOG, batch, batch_id).read(**hours))
+        standing = responses.standing_contracts(self.remember(batch, batch_id, **hours))
         self.store.table(self.RESULT).replace(derive(put_call.chain_ratios(standing), period=_PERIOD), **hours)
 
     def result(self) -> DataFrame:
         return self.store.table(self.RESULT).read().drop("period")
 
 
-class PriceValidation(StreamJob):
+class PriceValidation(LoggedJob):
     """A pass-or-fail status per slot, from feeds of alerts and of five-minute bars that may arrive in any order.
 
     An alert fails until its bar has come. Failing slots are flagged and logged; the stream goes on.
@@ -79,7 +97,7 @@ class PriceValidation(StreamJob):
 
     name = "price_validation"
     tables = ("alert_log", "minute_bars")
-    LOG = Layout("streams/price_validation/events", by=("date", "batch"))
+    LOG = Layout("streams/price_validation/events", by=("date",))
     REPORT = Layout("streams/price_validation/report", by=("date", "slot"), folders=("date",))
     RESULT = Layout("streams/price_validation/slots", by=("date",), folders=("week_start",))
 
@@ -91,7 +109,7 @@ class PriceValidation(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dates, slots = touched(batch, "date"), batch.select("cutoff").distinct()
-        events = self.remember(self.LOG, batch, batch_id).read(**dates).join(slots, "cutoff", "left_semi")
+        events = self.remember(batch, batch_id, **dates).join(slots, "cutoff", "left_semi")
         alerts = events.where("alert_id IS NOT NULL").select("alert_id", "symbol", "cutoff", "alert_price").distinct()
         opens = events.where("alert_id IS NULL").select("symbol", "cutoff", "bar_id", "validation_price")
         checked = clock.with_slot(validation.validate_prices(alerts, opens))

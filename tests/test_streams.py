@@ -64,7 +64,10 @@ def crash_on_second_call(patch, owner, name: str, after: bool) -> None:
     ],
     ids=["bars", "put_call", "price_validation"],
 )
-def test_any_arrival_order_and_a_repeated_batch(market, store, small_dir, tmp_path, monkeypatch, follow, job, name):
+@pytest.mark.parametrize("compact_every", [2, 16], ids=["compacted", "appended"])
+def test_any_arrival_order_and_a_repeated_batch(
+    market, store, small_dir, tmp_path, monkeypatch, follow, job, name, compact_every
+):
     def land(part: int) -> None:
         for source in job.tables:
             rows = pq.read_table(f"{small_dir}/{source}.parquet")
@@ -72,6 +75,7 @@ def test_any_arrival_order_and_a_repeated_batch(market, store, small_dir, tmp_pa
             shuffled = np.random.default_rng(1).permutation(rows.num_rows)
             pq.write_table(rows.take(shuffled[part::3]), tmp_path / source / f"{part}.parquet")
 
+    monkeypatch.setattr(job, "compact_every", compact_every)
     crash_on_second_call(monkeypatch, job, "process", after=True)
     land(0)
     follow(market, store, feeds=str(tmp_path))
@@ -96,6 +100,23 @@ def test_a_late_minute_rewrites_only_its_own_hour(spark, store):
     assert sorted(row.c for row in job.result().collect()) == [10] * 12 + [11] * 4
 
 
+def test_compaction_folds_the_touched_hour_into_one_file_without_repeats(spark, store):
+    def land(batch_id: int, start: str) -> None:
+        job.process(job.events(table(spark, "minute_bars", [bar(start, multiplier=1)])), batch_id)
+
+    job = SessionBars(Market(spark), store)
+    job.compact_every = 3
+    land(0, "2024-01-02 11:00")
+    other_hour = files(store, job.LOG)
+    for _ in range(2):
+        land(1, "2024-01-02 10:01")
+    assert len(files(store, job.LOG) - other_hour) == 2
+    land(2, "2024-01-02 10:02")
+    assert len(files(store, job.LOG) - other_hour) == 1 and other_hour < files(store, job.LOG)
+    assert store.table(job.LOG).read().count() == 3
+    assert sorted(row.bar_count for row in job.result().collect()) == [1, 1, 2, 2]
+
+
 def test_a_late_price_rewrites_only_its_own_date(spark, store):
     job, cutoffs = PriceValidation(Market(spark), store), [at(f"2024-01-0{day} 10:00") for day in (2, 3)]
     alerts = table(spark, "alert_log", [{"symbol": "AAA", "cutoff": cutoff, "alert_price": 10.0} for cutoff in cutoffs])
