@@ -124,6 +124,7 @@ def score_texts(docs: DataFrame, model: ContextModel, adaptation: float = 0.002)
     """For every row, repeated or not: the ``n_bytes`` modelled, their ``bits`` and the ``bits_per_byte``.
 
     ``adaptation`` is the learning rate within a text; 0 freezes the model. A null or empty text is just its end.
+    Texts are scored whole, further columns are ignored, and an empty table gives no rows.
     """
     contexts, counts, mixer = model.contexts, model.counts, model.mixer
 
