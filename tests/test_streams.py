@@ -117,6 +117,15 @@ def test_compaction_folds_the_touched_hour_into_one_file_without_repeats(spark,
     assert sorted(row.bar_count for row in job.result().collect()) == [1, 1, 2, 2]
 
 
+def test_batches_without_a_session_bar_change_nothing_whether_they_compact_or_not(spark, store):
+    job = SessionBars(Market(spark), store)
+    job.compact_every = 2
+    for batch_id, hour in enumerate(["07", "08", "10", "17", "18"]):
+        job.process(job.events(table(spark, "minute_bars", [bar(f"2024-01-02 {hour}:00", multiplier=1)])), batch_id)
+    assert store.table(job.LOG).read().count() == 1
+    assert [row.bar_count for row in job.result().collect()] == [1, 1]
+
+
 def test_a_late_price_rewrites_only_its_own_date(spark, store):
     job, cutoffs = PriceValidation(Market(spark), store), [at(f"2024-01-0{day} 10:00") for day in (2, 3)]
     alerts = table(spark, "alert_log", [{"symbol": "AAA", "cutoff": cutoff, "alert_price": 10.0} for cutoff in cutoffs])
