@@ -24,7 +24,8 @@ from barloom.llm.batches import Batches
 from barloom.llm.tables import written
 
 # A row is either a pair of neighbours, or a row from the edge of a partition with its path.
-_FOUND = "left long, right long, same_leaf boolean, path binary"
+_FOUND = "left long, right long, same_leaf boolean, crowded boolean, path binary"
+_MARKS = ("same_leaf", "crowded")
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,9 @@ def neighbours(signatures: DataFrame, forest: Forest) -> DataFrame:
     A document is paired with the other rows of its region, and with the two rows beside it, which share its longest
     prefix. Rows that are equal to full depth cannot be told apart however many they are; their pairs are marked
     ``same_leaf`` and chain the whole leaf together.
+
+    A root of more than ``region_size`` rows is not paired in full. Its pairs are marked ``crowded``, and each of its
+    rows is in one of them.
     """
     paths = signatures.select(
         "doc_id", F.concat("signature", "signature").alias("cycle"), F.expr(f"explode(sequence(0, {forest.trees - 1}))")
@@ -67,7 +71,7 @@ def neighbours(signatures: DataFrame, forest: Forest) -> DataFrame:
     edge_rows = found.where("path IS NOT NULL").selectExpr("left AS doc_id", "path")
     by_tree = edge_rows.repartition(F.substring("path", 1, 1)).sortWithinPartitions("path", "doc_id")
     pairs = found.union(by_tree.mapInArrow(partial(_walk, forest=forest), _FOUND)).where("path IS NULL")
-    return pairs.groupBy("left", "right").agg(F.max("same_leaf").alias("same_leaf"))
+    return pairs.groupBy("left", "right").agg(*(F.max(mark).alias(mark) for mark in _MARKS))
 
 
 def with_agreement(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def _walk(batches: Batches, forest: Forest) -> Batches:
         recent = [rows[-reach:]]
     last = [recent[0][reach - seen :]] if seen > reach else []
     for rows in first + last:
-        unpaired = {"right": pa.nulls(len(rows), pa.int64()), "same_leaf": pa.nulls(len(rows), pa.bool_())}
+        unpaired = {"right": pa.nulls(len(rows), pa.int64()), **dict.fromkeys(_MARKS, pa.nulls(len(rows), pa.bool_()))}
         yield pa.record_batch({"left": rows["doc_id"], **unpaired, "path": rows["path"].cast(pa.binary())})
 
 
@@ -118,9 +122,10 @@ def _pairs(ids: np.ndarray, paths: np.ndarray, forest: Forest) -> pa.RecordBatch
     rows = np.flatnonzero(with_next >= forest.min_depth)
     shared, found = with_next[rows], []
     for distance in range(1, reach + 1):
-        found.append((ids[rows], ids[rows + distance], shared == forest.max_depth))
+        crowded = region_depth[rows] > forest.min_depth
+        found.append((ids[rows], ids[rows + distance], shared == forest.max_depth, crowded))
         shared = np.minimum(shared, with_next[rows + distance])
         rows, shared = (values[shared >= region_depth[rows]] for values in (rows, shared))
-    one, other, same_leaf = map(np.concatenate, zip(*found))
+    one, other, *marks = map(np.concatenate, zip(*found))
     ends = {"left": np.minimum(one, other), "right": np.maximum(one, other)}
-    return pa.record_batch({**ends, "same_leaf": same_leaf, "path": pa.nulls(len(one), pa.binary())})
+    return pa.record_batch({**ends, **dict(zip(_MARKS, marks)), "path": pa.nulls(len(one), pa.binary())})

@@ -2,8 +2,10 @@
 
 1. One pass over the texts gives each document a set digest and a MinHash signature. Equal sets collapse to one row.
 2. The forest pairs neighbours. Those whose signatures roughly agree are joined into *families*: generous groups that
-   hold every link, also where many copies resemble one original more than they resemble each other.
-3. Only the texts of family members are read again, and links are confirmed on their full sets. A large family is dealt
+   hold every link, also where many copies resemble one original more than they resemble each other. Under a
+   crowded root, unlike documents can sort between two near copies, so all its documents also pass an exact prefix
+   filter, which adds the candidates that are not neighbours.
+3. The texts of family members are read again, and links are confirmed on their full sets. A large family is dealt
    into blocks that all receive its most central member, the *pivot*. What the pivot reaches is one component and needs
    no further comparison; the *strays* that remain are looked up in an index of each member's few differences from it.
 
@@ -26,6 +28,7 @@ from barloom.functions.frames import aggregate, derive, explode
 from barloom.llm.batches import Batches, offsets_of, slices, sorted_groups
 from barloom.llm.components import connected_components
 from barloom.llm.lsh_forest import Forest, neighbours, with_agreement
+from barloom.llm.prefix_filter import prefix_candidates
 from barloom.llm.shingles import Differences, ShingleSets, need, worth
 from barloom.llm.tables import beside_documents, join_side, texts_of, written
 
@@ -70,7 +73,7 @@ def near_duplicates(
     )
     sets = written(by_set.select("digest", "first.*"), "shingle-sets")
 
-    members = join_side(_families(sets, likeness, forest, block_docs), "families")
+    members = join_side(_families(sets, _ties(texts, sets, likeness, forest), likeness, block_docs), "families")
     components = _confirm(texts.join(members, ["doc_id", "version"]), likeness, block_docs)
     of_sets = sets.join(components, "doc_id", "left").selectExpr("digest", "coalesce(component, doc_id) AS component")
     return sketches.join(written(of_sets, "set-components"), "digest", "left").selectExpr(
@@ -99,10 +102,26 @@ def _sketches(texts: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame
     return largest.select("doc_id", "largest.*")
 
 
-def _families(sets: DataFrame, likeness: Likeness, forest: Forest, block_docs: int) -> DataFrame:
+def _ties(texts: DataFrame, sets: DataFrame, likeness: Likeness, forest: Forest) -> DataFrame:
+    """The pairs of sets that belong in one family, with their ``agreement`` unless they are tied whatever it is."""
+    near = written(neighbours(sets, forest), "neighbour-pairs")
+    crowd = near.where("crowded").selectExpr("explode(array(left, right)) AS doc_id").distinct()
+    crowd = join_side(crowd.join(sets, "doc_id").select("doc_id", "version"), "crowd")
+    candidates, agreeing = near.drop("crowded"), f"same_leaf OR agreement >= {likeness.family_agreement}"
+    if crowd.isEmpty():
+        return written(with_agreement(candidates, sets).where(agreeing), "family-ties")
+
+    crowded_texts = texts.join(crowd, ["doc_id", "version"]).dropDuplicates(["doc_id"])
+    pairs, stars = prefix_candidates(crowded_texts, likeness.percent, likeness.shingle_words)
+    candidates = candidates.unionByName(derive(pairs, same_leaf="false"))
+    candidates = aggregate(candidates, ["left", "right"], same_leaf="max(same_leaf)")
+    # Two members of a star may be linked however unlike its hub they are, so no estimate may cut it.
+    ties = with_agreement(candidates, sets).where(agreeing).unionByName(stars, allowMissingColumns=True)
+    return written(ties, "family-ties")
+
+
+def _families(sets: DataFrame, ties: DataFrame, likeness: Likeness, block_docs: int) -> DataFrame:
     """The sets that have a family, with its ``pivot``, its number of ``blocks`` and their own ``load`` on a block."""
-    candidates = with_agreement(neighbours(sets, forest), sets)
-    ties = written(candidates.where(f"same_leaf OR agreement >= {likeness.family_agreement}"), "family-ties")
     ends = ties.selectExpr("explode(array(left, right)) AS doc_id", "agreement")
     members = (
         aggregate(ends, ["doc_id"], centrality=f"sum(agreement - {likeness.percent / 100})")
@@ -117,7 +136,7 @@ def _families(sets: DataFrame, likeness: Likeness, forest: Forest, block_docs: i
         )
     )
     members = written(members, "family-members")
-    families = aggregate(members, ["family"], pivot="max_by(doc_id, centrality)", blocks="ceil(sum(load))")
+    families = aggregate(members, ["family"], pivot="max(struct(centrality, doc_id)).doc_id", blocks="ceil(sum(load))")
     return members.drop("centrality", "load").join(written(families, "family-sizes"), "family")
 
 

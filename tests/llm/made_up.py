@@ -55,6 +55,18 @@ def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable |
     return spark.createDataFrame(table).repartition(3).withColumns({name: F.lit("mine") for name in CLASHING})
 
 
+def pairs_in_crowds(spark: SparkSession, seeds: Iterable[int], own: int, others_own: range) -> tuple[DataFrame, set]:
+    """For each seed, a close pair and 3000 others that all share a passage of 100 shingles; and the ids of the pairs.
+
+    The two of a pair add ``own`` shingles each to the passage, and the others a number from ``others_own``.
+    """
+    added, texts = [own, *(others_own[doc % len(others_own)] for doc in range(1, 3001)), own], []
+    for seed in seeds:
+        passage = [f"p{seed}-{at}" for at in range(104)]
+        texts += [" ".join(passage + [f"d{seed}-{doc}-{at}" for at in range(more)]) for doc, more in enumerate(added)]
+    return documents(spark, texts), {(first, first + len(added) - 1) for first in range(0, len(texts), len(added))}
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     """The rows as dictionaries, by a key that no two of them share."""
     listed = rows.toArrow().to_pylist()

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,8 +18,9 @@ from barloom.llm.batches import offsets_of
 from barloom.llm.components import connected_components
 from barloom.llm.lsh_forest import Forest, neighbours
 from barloom.llm.near_duplicates import Likeness, deduplicate, near_duplicates
+from barloom.llm.prefix_filter import prefix_candidates
 from barloom.llm.shingles import ShingleSets
-from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose, words
+from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, pairs_in_crowds, prose, words
 
 
 def shingles(text: str | None) -> set:
@@ -97,6 +99,32 @@ def test_pages_of_one_template_are_ruled_out_unseen_and_the_copies_among_them_ar
     assert compared and compared <= {*range(10), *range(300, 310)}
 
 
+def test_pairs_near_the_threshold_are_found_among_thousands_that_share_their_passage(spark):
+    # Each pair is 0.862 alike. With these seeds, others sort between the two in every tree.
+    docs, pairs = pairs_in_crowds(spark, [1, 39, 115, 119, 134, 158, 196, 200], own=8, others_own=range(40, 61))
+    found = near_duplicates(docs, Likeness(85)).where("NOT kept")
+    assert {(row.component_id, row.doc_id) for row in found.collect()} == pairs
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_prefix_filter_misses_no_link_and_leaves_out_those_that_share_only_a_passage(spark, scattered, percent):
+    passage, draw = prose("passage", 104), random.Random(percent)
+    texts = [
+        *(passage + [f"own{doc}-{at}" for at in range(110)] for doc in range(40)),
+        *(passage + [f"few{doc}-{at}" for at in range(doc % 20)] for doc in range(60)),
+        *(edited(prose(doc % 20, 60), doc, draw.randrange(3))[: draw.randint(40, 60)] for doc in range(120)),
+        *(prose("tie", 24)[:length] for length in (24, 21, 14)),
+    ]
+    sets = [shingles(" ".join(text)) for text in texts]
+    found = prefix_candidates(documents(spark, map(" ".join, texts)), percent, 5)
+    pairs, stars = (set(map(tuple, rows.collect())) for rows in found)
+    star = smallest_reachable(range(len(texts)), stars)
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            assert (a, b) in pairs or star[a] == star[b]
+    assert pairs and stars and min(pairs | stars)[0] >= 40
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sets(st.integers(0, 29), max_size=8), min_size=1, max_size=12), st.sampled_from([50, 80, 85, 100]))
 def test_differences_from_any_pivot_give_the_links_of_the_full_sets(changes, percent):
