@@ -8,7 +8,7 @@ import corpus_pipeline
 from barloom.llm import queries, tables
 from barloom.llm.sentence_pieces import decode
 from barloom.llm.tables import read_table
-from tests.llm.made_up import edited, prose
+from tests.llm.made_up import edited, pairs_in_crowds, prose
 
 
 def test_every_stage_takes_effect_when_nothing_is_broadcast(spark, small_dir, tmp_path, monkeypatch):
@@ -32,3 +32,11 @@ def test_every_stage_takes_effect_when_nothing_is_broadcast(spark, small_dir, tm
         (9004, f"{leaking} password = [REDACTED]"): 2,
     }
     assert set(decoded.values()) == {1, 2} and len(decoded) > 0.7 * sample.count()
+
+
+def test_near_copies_are_dropped_among_thousands_that_share_their_passage(spark, small_dir):
+    # Each pair is 0.806 alike. With these seeds, others sort between the two in every tree.
+    docs, pairs = pairs_in_crowds(spark, [9, 11, 17, 39, 58, 148, 180, 203], own=12, others_own=range(60, 88))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small_dir)
+    dropped = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+    assert {row.doc_id for row in dropped.collect()} == {later for _, later in pairs}
