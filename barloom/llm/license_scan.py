@@ -2,11 +2,13 @@
 
 Words that occur once in both a stretch of text and a template anchor the alignment. The longest increasing subsequence
 of the anchors is kept, and the gaps between them are aligned in the same way, where more words have become unique. So
-reflowed lines, comment markers, inserted names and small edits cost only the words that they touch.
+reflowed lines, comment markers, inserted names and small edits cost only the words that they touch, unless that is a
+key word, such as the name or version that tells one license from another.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -48,7 +50,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     for the best. Further columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     aligners = [_Aligner(template, min_coverage) for template in templates]
-    seeds = "|".join(sorted({re.escape(aligner.seed) for aligner in aligners}))
+    seeds = "|".join(sorted({re.escape(seed) for aligner in aligners for seed in aligner.seeds}))
 
     def scan(batches: Batches) -> Batches:
         for rows in slices(batches):
@@ -106,41 +108,52 @@ def _spelled(tokens: Iterable[re.Match]) -> list[str]:
 
 
 class _Aligner:
-    """Aligns one template around each occurrence of its first key word, the seed."""
+    """Aligns one template around each occurrence of its seeds, words of which every match holds at least one.
+
+    That is the first key word, or without key words one word more than a match may lack.
+    """
 
     def __init__(self, template: Template, min_coverage: float) -> None:
-        self.template, self.min_coverage = template, min_coverage
+        self.template = template
         self.words, self.key_words = (_spelled(_WORD.finditer(text)) for text in (template.text, template.key_words))
-        if not self.key_words or not set(self.key_words) <= set(self.words):
-            raise ValueError(f"the template of {template.license} needs key words that occur in its text")
-        self.seed = self.key_words[0]
-
-    def matches(self, words: list[str], seeds: list[int]) -> Iterator[tuple[int, int, int]]:
-        """The number of aligned words, and the first and last of them, for each place where enough align."""
-        place, repeats = self.words.index(self.seed), self.words.count(self.seed)
+        if not self.words or not set(self.key_words) <= set(self.words):
+            raise ValueError(f"the template of {template.license} needs a text that holds all its key words")
+        self.counts, self.needed = Counter(self.words), max(math.ceil(min_coverage * len(self.words)), 1)
+        # Long words tend to be rare.
+        by_rarity = sorted(self.counts, key=lambda word: (self.counts[word], -len(word)))
+        self.seeds = self.key_words[:1] or by_rarity[: len(self.words) - self.needed + 1]
+
+    def matches(self, words: list[str], places: dict[str, list[int]]) -> list[tuple[int, int, int]]:
+        """The number of aligned words, and the first and last of them, wherever enough align; the tightest first."""
+        found = {match for seed in self.seeds if places[seed] for match in self._around(words, seed, places[seed])}
+        return sorted(found, key=lambda match: (match[2] - match[1], match))
+
+    def _around(self, words: list[str], seed_word: str, seeds: list[int]) -> Iterator[tuple[int, int, int]]:
+        place, repeats = self.words.index(seed_word), self.counts[seed_word]
         before, after = (int(_STRETCH * reach) + 2 for reach in (place, len(self.words) - place))
         # A stretch ends short of the seeds of neighbouring copies, which would leave no word unique.
         fences = [-1, *seeds, *[len(words)] * repeats]
         for number, seed in enumerate(seeds):
             start, end = max(seed - before, fences[number] + 1), min(seed + after, fences[number + 1 + repeats])
-            if not set(words[start:end]).issuperset(self.key_words):
+            known = [word for word in words[start:end] if word in self.counts]
+            if len(known) < self.needed or not set(known).issuperset(self.key_words):
                 continue
             aligned = [start + at for at, _ in patience_align(words[start:end], self.words)]
             has_key_words = {words[at] for at in aligned}.issuperset(self.key_words)
-            if has_key_words and len(aligned) >= self.min_coverage * len(self.words):
+            if has_key_words and len(aligned) >= self.needed:
                 yield len(aligned), aligned[0], aligned[-1]
 
 
 def _matches(text: str, aligners: list[_Aligner]) -> list[dict]:
     tokens = list(_WORD.finditer(text))
     words = _spelled(tokens)
-    seeds: dict[str, list[int]] = {aligner.seed: [] for aligner in aligners}
+    seeds: dict[str, list[int]] = {seed: [] for aligner in aligners for seed in aligner.seeds}
     for at, word in enumerate(words):
         if word in seeds:
             seeds[word].append(at)
 
-    seeded = [aligner for aligner in aligners if seeds[aligner.seed]]
-    found = [(aligner, *match) for aligner in seeded for match in aligner.matches(words, seeds[aligner.seed])]
+    seeded = [aligner for aligner in aligners if any(map(seeds.get, aligner.seeds))]
+    found = [(aligner, *match) for aligner in seeded for match in aligner.matches(words, seeds)]
     taken, matches = bytearray(len(words)), []
     for aligner, aligned, first, last in sorted(found, key=lambda match: len(match[0].words) - 2 * match[1]):
         if not any(taken[first : last + 1]):

@@ -10,7 +10,8 @@ from itertools import product
 class Template:
     """A wording of a license. A match must align all of its ``key_words``, which tell it from similar wordings.
 
-    The first key word should be the rarest: only texts that contain it are aligned at all.
+    The first key word should be the rarest: only texts that contain it are aligned at all. A long wording that no one
+    word sets apart has no key words, and its coverage alone decides.
     """
 
     license: str
@@ -111,11 +112,11 @@ def _tag_templates(notices: tuple[Template, ...]) -> list[Template]:
 _NOTICES = (
     Template("Apache-2.0", "permissive", "Apache 2.0", _APACHE_HEADER),
     Template("Apache-2.0", "permissive", "Apache 2.0", "Licensed under the Apache License, Version 2.0"),
-    Template("MIT", "permissive", "sublicense", _MIT_GRANT),
+    Template("MIT", "permissive", "", _MIT_GRANT),
     Template("MIT", "permissive", "MIT License", "Released under the MIT License"),
-    Template("ISC", "permissive", "hereby fee", _ISC_GRANT),
-    Template("BSD-2-Clause", "permissive", "redistribution", _BSD_GRANT),
-    Template("BSD-3-Clause", "permissive", "redistribution endorse", _BSD_GRANT + _BSD_THIRD_CLAUSE),
+    Template("ISC", "permissive", "", _ISC_GRANT),
+    Template("BSD-2-Clause", "permissive", "", _BSD_GRANT),
+    Template("BSD-3-Clause", "permissive", "", _BSD_GRANT + _BSD_THIRD_CLAUSE),
     Template("MPL-2.0", "copyleft", "Mozilla 2.0", _MOZILLA_HEADER),
     Template("Unlicense", "public-domain", "unencumbered", _UNLICENSE_HEADER),
     Template("CC0-1.0", "public-domain", "CC0", "CC0 1.0 Universal Public Domain Dedication"),

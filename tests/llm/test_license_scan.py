@@ -48,7 +48,7 @@ def test_every_template_is_told_from_the_others_even_in_a_comment(spark):
 
 
 def test_edits_repeats_near_misses_and_odd_texts(spark):
-    grant = next(template.text for template in TEMPLATES if template.key_words == "sublicense")
+    grant = next(template.text for template in TEMPLATES if "sublicense" in template.text)
     texts = [
         grant.replace("any person", "every single visitor").replace("publish, ", ""),
         "é\U0001f600 All rights reserved. " * 3 + "Licensed under the MIT license",
@@ -62,6 +62,22 @@ def test_edits_repeats_near_misses_and_odd_texts(spark):
     assert all(found[doc]["license"] is None and found[doc]["matches"] == [] for doc in range(2, len(texts)))
 
 
+def test_a_long_grant_survives_an_edit_to_any_word(spark):
+    grants = {template.license: template.text for template in TEMPLATES if len(template.text.split()) > 30}
+    spellings = ("sub license", "sub-license", "sublicence")
+    cases = [(grants["MIT"].replace("sublicense", spelling), ["MIT"]) for spelling in spellings]
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"):
+        words = grants[name].split()
+        cases += [(" ".join([*words[:at], "altered", *words[at + 1 :]]), [name]) for at in range(len(words))]
+        longest = sorted(range(len(words)), key=lambda at: -len(words[at]))[: len(words) // 5]
+        cases.append((" ".join("altered" if at in longest else word for at, word in enumerate(words)), [name]))
+        cases += [(grants[name] * 3, [name] * 3), (" ".join(sorted(words)), []), (" ".join(words[:20]), [])]
+    found = by_id(scan_licenses(documents(spark, [text for text, _ in cases])))
+    for doc, (text, names) in enumerate(cases):
+        assert [match["license"] for match in found[doc]["matches"]] == names, text
+    assert all(0.98 < found[doc]["coverage"] < 1 for doc in range(len(spellings)))
+
+
 def test_other_spellings_of_conditions_and_versions_and_one_line_tags(spark):
     commons = "This work is licensed under a Creative Commons"
     notices = {
