@@ -54,10 +54,19 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def resemblance(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two sketches, which estimates that of their texts; 1 for equal sketches, even empty."""
-    shared, either = F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other))
-    return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
+def resemblance(
+    one: Column, other: Column, texts: tuple[Column, Column] | None = None, shingle_words: int = SHINGLE_WORDS
+) -> Column:
+    """The Jaccard similarity of two sketches, which estimates that of their ``texts``.
+
+    Two empty sketches say nothing, so their texts are compared on all shingles instead, and two texts without words are
+    equal. If the texts are not given, the resemblance of two empty sketches is null.
+    """
+    estimate = F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
+    if texts is None:
+        return estimate
+    exact = resemblance(*(sketch(text, 1, shingle_words) for text in texts))
+    return F.coalesce(estimate, exact, F.lit(1.0))
 
 
 def as_string(hashes: Column) -> Column:

@@ -36,14 +36,22 @@ def test_estimates_between_equal_and_very_unequal_texts(spark):
     pairs = [(book[:4000], edited(book[:4000], 0, 200)), (half_quoted, book), ([], []), ([], book)]
     texts = [(" ".join(one), " ".join(other)) for one, other in pairs]
     rows = spark.createDataFrame(texts, "a string, b string")
-    rows = rows.select(*(sketch(F.col(name)).alias(name) for name in "ab"))
-    found = rows.select(fingerprints.resemblance(rows.a, rows.b), fingerprints.containment(rows.a, rows.b)).collect()
+    a, b = sketch(rows.a), sketch(rows.b)
+    found = rows.select(fingerprints.resemblance(a, b, (rows.a, rows.b)), fingerprints.containment(a, b)).collect()
     for (one, other), estimates in zip((map(shingles, pair) for pair in texts[:2]), found):
         exact = len(one & other) / len(one | other), len(one & other) / len(one)
         assert tuple(estimates) == pytest.approx(exact, abs=0.07)
     assert list(map(tuple, found[2:])) == [(1, None), (0, None)]
 
 
+def test_texts_with_empty_sketches_are_compared_on_all_their_shingles(spark):
+    texts = [("red fox", "blue whale"), ("red fox", "Red  fox"), ("red fox", None), ("a b c d e f", "a b c d e g")]
+    rows = spark.createDataFrame(texts, "a string, b string")
+    a, b = sketch(rows.a, scale=2**40), sketch(rows.b, scale=2**40)
+    found = rows.select(fingerprints.resemblance(a, b, (rows.a, rows.b)), fingerprints.resemblance(a, b))
+    assert list(map(tuple, found.collect())) == [(0, None), (1, None), (0, None), (1 / 3, None)]
+
+
 def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
     text = prose(0, 2000)
     first, second, whole = (sketch(F.lit(" ".join(part))) for part in (text[:1004], text[1000:], text))
