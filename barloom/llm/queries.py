@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import aggregate, select
-from barloom.llm import context_mixing, language_id, quality, sentence_pieces, source_mix, word_model
+from barloom.functions.frames import aggregate, derive, lookup, select
+from barloom.llm import context_mixing, language_id, quality, sentence_pieces, source_mix, vector_codes, word_model
 from barloom.llm.license_scan import scan_licenses
 from barloom.llm.near_duplicates import Likeness, near_duplicates
+from barloom.llm.packing import pack_documents, pieces_of
 from barloom.llm.randomness import fit_randomness, labelled_samples
 from barloom.llm.secret_scan import SecretScanner, scan_secrets
 from barloom.llm.tables import read_table
@@ -20,6 +22,7 @@ from barloom.session import materialize, scratch_folder
 
 HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 # What archived_pages returns, for DuckDB.
 ARCHIVED_PAGES_SQL = """
@@ -45,9 +48,14 @@ def training_mix(docs: DataFrame) -> DataFrame:
     return source_mix.plan_mix(docs, source_mix.cyclic_weights(docs, (3, 1, 2)), share=1.5, max_copies=2)
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_vocabulary(tokenizer_dir: str | None = None) -> sentence_pieces.Vocabulary:
-    """The 32,000-piece vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
-    return sentence_pieces.load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """The vocabulary of 32,000 pieces."""
+    return sentence_pieces.load_vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +158,24 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document as SentencePiece ids, and whether decoding them gives its text again."""
     return sentence_pieces.encode(read_table(spark, data_dir, "documents"), piece_vocabulary(tokenizer_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies once all are packed into sequences of 2048 tokens, with a checksum."""
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    pieces = derive(pieces_of(sequences), ids_crc32="crc32(ids)")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as 16 indexes into codebooks of 64 entries, with its error and that of all with its label.
+
+    Null labels count as one, and a sum of errors that does not fit in 64 bits is null.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    codes = derive(materialize(vector_codes.encode_vectors(vectors, books, "label"), "codes"), label="struct(label)")
+    totals = aggregate(codes, ["label"], label_error="try_cast(sum(CAST(error AS DECIMAL(19, 0))) AS BIGINT)")
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    rows = derive(lookup(codes, totals, ["label"]), code="lower(hex(code))", codebooks_sha256=repr(digest))
+    return rows.select("vec_id", "code", "error", "label_error", "codebooks_sha256")

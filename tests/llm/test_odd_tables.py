@@ -51,6 +51,11 @@ def test_query(spark, folder, query):
     assert query(spark, str(folder)).toArrow().num_rows == (ROWS[query] if folder.name == "odd" else 0)
 
 
+def test_packing(spark, folder):
+    pieces = queries.packed_pieces(spark, str(folder))
+    assert pieces.where("start = 0").count() == (len(IDS) if folder.name == "odd" else 0)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_stage(spark, folder, stage):
     docs = read_table(spark, str(folder), "documents")
