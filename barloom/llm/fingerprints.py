@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.expressions import WHITE_SPACE, indexes, let
+from barloom.llm.ordering import RANGE_ROWS, with_next
 from barloom.llm.tables import join_side, texts_of
 
 SCALE = 8
@@ -19,24 +20,29 @@ SHINGLE_WORDS = 5
 _LARGEST_HASH = 2**63 - 1
 
 
-def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The ascending, distinct, retained hashes of a text's lower-cased word shingles.
+def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A text's ``sketch``, the ascending retained hashes of its lower-cased word shingles, and a ``digest`` of its words.
 
     A text shorter than a shingle is one shingle. A null text or one without words has an empty sketch, and so may any
-    text of fewer than a few times ``scale`` words.
+    text of fewer than a few times ``scale`` words. The digest still tells such texts apart.
     """
 
-    def shingle_hashes(words: Column) -> Column:
+    def of_words(words: Column) -> Column:
         starts = indexes(F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1))))
 
         def hashed(start: Column) -> Column:
             return F.shiftrightunsigned(F.xxhash64(*(F.get(words, start + step) for step in range(shingle_words))), 1)
 
-        return F.transform(starts, hashed)
+        retained = F.sort_array(F.array_distinct(thinned(F.transform(starts, hashed), scale)))
+        return F.struct(F.xxhash64(words).alias("digest"), retained.alias("sketch"))
 
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{WHITE_SPACE}]"), "")
-    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), shingle_hashes)
-    return F.sort_array(F.array_distinct(thinned(hashes, scale)))
+    return let(F.transform(words, lambda word: F.xxhash64(word)), of_words)
+
+
+def sketch(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The sketch of a text's ``fingerprint``."""
+    return fingerprint(text, scale, shingle_words)["sketch"]
 
 
 def thinned(hashes: Column, scale: int) -> Column:
@@ -54,24 +60,19 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def resemblance(
-    one: Column, other: Column, texts: tuple[Column, Column] | None = None, shingle_words: int = SHINGLE_WORDS
-) -> Column:
-    """The Jaccard similarity of two sketches, which estimates that of their ``texts``.
+def resemblance(one: Column, other: Column) -> Column:
+    """The estimated Jaccard similarity of two texts, from their fingerprints alone.
 
-    Two empty sketches say nothing, so their texts are compared on all shingles instead, and two texts without words are
-    equal. If the texts are not given, the resemblance of two empty sketches is null.
+    It is 1 for equal digests, and otherwise the share of their retained hashes that both have, which is 0 without any.
     """
-    estimate = F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_union(one, other)))
-    if texts is None:
-        return estimate
-    exact = resemblance(*(sketch(text, 1, shingle_words) for text in texts))
-    return F.coalesce(estimate, exact, F.lit(1.0))
+    shared, either = (F.size(step(one["sketch"], other["sketch"])) for step in (F.array_intersect, F.array_union))
+    return F.when(one["digest"] == other["digest"], 1.0).otherwise(shared / F.greatest(either, F.lit(1)))
 
 
-def as_string(hashes: Column) -> Column:
-    """A sketch as its hashes in hexadecimal, joined by commas."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.hex(value)), ","))
+def as_string(printed: Column) -> Column:
+    """A fingerprint in hexadecimal: its digest, a colon, and the hashes of its sketch joined by commas."""
+    hashes = F.array_join(F.transform(printed["sketch"], lambda value: F.hex(value)), ",")
+    return F.lower(F.concat_ws(":", F.hex(printed["digest"]), hashes))
 
 
 def fingerprint_documents(docs: DataFrame, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -85,6 +86,29 @@ def fingerprint_documents(docs: DataFrame, scale: int = SCALE, shingle_words: in
     return texts_of(docs).select("doc_id", F.explode(F.array(hashes)).alias("sketch"))
 
 
+def compare_with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Each row's ``doc_id``, ``text`` and ``fingerprint``, the ``next_text`` by id, and their resemblance ``near_next``.
+
+    Null ids come first, rows that share an id go by their texts, and the first row follows the last, so a lone row
+    follows itself. Repeated rows stay, a null text counts as empty, further columns go, and no rows give none.
+    """
+    paired = with_next(texts_of(docs), range_rows, fingerprint=fingerprint(F.col("text")))
+    near = resemblance(F.col("fingerprint"), F.col("next.fingerprint"))
+    return paired.withColumns({"next_text": F.col("next.text"), "near_next": near}).drop("next")
+
+
+def compare_with_version(rows: DataFrame, version: str) -> DataFrame:
+    """Compare each row's ``fingerprint`` with that of another version of its text, which is in the column ``version``.
+
+    Adds ``<version>_fingerprint``, the resemblance ``near_<version>``, and ``contained_in_<version>``.
+    """
+    own, other = F.col("fingerprint"), F.col(f"{version}_fingerprint")
+    return rows.withColumn(f"{version}_fingerprint", fingerprint(F.col(version))).withColumns({
+        f"near_{version}": resemblance(own, other),
+        f"contained_in_{version}": containment(own["sketch"], other["sketch"]),
+    })
+
+
 def merge_collection(fingerprints: DataFrame) -> DataFrame:
     """The sketch of a whole collection, as one row per ``hash`` so that it may be of any size."""
     return fingerprints.select(F.explode("sketch").alias("hash")).distinct()

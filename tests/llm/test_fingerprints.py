@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.llm import fingerprints
-from barloom.llm.fingerprints import containment_in, fingerprint_documents, sketch
+from barloom.llm.fingerprints import containment_in, fingerprint, fingerprint_documents, sketch
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose, words
 
 
@@ -36,20 +37,39 @@ def test_estimates_between_equal_and_very_unequal_texts(spark):
     pairs = [(book[:4000], edited(book[:4000], 0, 200)), (half_quoted, book), ([], []), ([], book)]
     texts = [(" ".join(one), " ".join(other)) for one, other in pairs]
     rows = spark.createDataFrame(texts, "a string, b string")
-    a, b = sketch(rows.a), sketch(rows.b)
-    found = rows.select(fingerprints.resemblance(a, b, (rows.a, rows.b)), fingerprints.containment(a, b)).collect()
+    a, b = fingerprint(rows.a), fingerprint(rows.b)
+    found = rows.select(fingerprints.resemblance(a, b), fingerprints.containment(a.sketch, b.sketch)).collect()
     for (one, other), estimates in zip((map(shingles, pair) for pair in texts[:2]), found):
         exact = len(one & other) / len(one | other), len(one & other) / len(one)
         assert tuple(estimates) == pytest.approx(exact, abs=0.07)
     assert list(map(tuple, found[2:])) == [(1, None), (0, None)]
 
 
-def test_texts_with_empty_sketches_are_compared_on_all_their_shingles(spark):
-    texts = [("red fox", "blue whale"), ("red fox", "Red  fox"), ("red fox", None), ("a b c d e f", "a b c d e g")]
+def test_texts_with_empty_sketches_are_alike_only_if_their_words_are_equal(spark):
+    texts = [("red fox", "blue whale"), ("red fox", "Red  fox"), ("red fox", None), ("", None)]
     rows = spark.createDataFrame(texts, "a string, b string")
-    a, b = sketch(rows.a, scale=2**40), sketch(rows.b, scale=2**40)
-    found = rows.select(fingerprints.resemblance(a, b, (rows.a, rows.b)), fingerprints.resemblance(a, b))
-    assert list(map(tuple, found.collect())) == [(0, None), (1, None), (0, None), (1 / 3, None)]
+    a, b = fingerprint(rows.a, scale=2**40), fingerprint(rows.b, scale=2**40)
+    assert [near for (near,) in rows.select(fingerprints.resemblance(a, b)).collect()] == [0, 1, 0, 1]
+
+
+@pytest.mark.parametrize("count", [214, 1, 0])
+def test_neighbours_and_versions_are_compared_by_their_fingerprints_alone(spark, scattered, count):
+    def near(one: dict, other: dict) -> float:
+        shared, either = set(one["sketch"]) & set(other["sketch"]), {*one["sketch"], *other["sketch"]}
+        return 1 if one == other else len(shared) / max(len(either), 1)
+
+    texts = [*(" ".join(prose(row // 4, row)) for row in range(200)), *ODD_TEXTS, "b", "a", "twin", "twin"][:count]
+    ids = [*(2**63 - 1 - row // 2 for row in range(200)), *range(-5, 5), None, None, 7, 7][:count]
+    paired = fingerprints.compare_with_next(documents(spark, texts, ids), range_rows=16)
+    rows = fingerprints.compare_with_version(paired, "next_text").toArrow().to_pylist()
+
+    ordered = sorted((doc_id is not None, doc_id, text or "") for doc_id, text in zip(ids, texts))
+    expected = [(*own[1:], following[2]) for own, following in zip(ordered, ordered[1:] + ordered[:1])]
+    assert Counter((row["doc_id"], row["text"], row["next_text"]) for row in rows) == Counter(expected)
+    prints = {row["text"]: row["fingerprint"] for row in rows}
+    for row in rows:
+        assert (row["fingerprint"], row["next_text_fingerprint"]) == (prints[row["text"]], prints[row["next_text"]])
+        assert row["near_next"] == row["near_next_text"] == near(row["fingerprint"], row["next_text_fingerprint"])
 
 
 def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
