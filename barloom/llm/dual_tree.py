@@ -58,7 +58,7 @@ class KdTree:
 
 @dataclass(frozen=True)
 class Assignment:
-    """The nearest entry of all ``points``: one for each of the ``whole_nodes``, and one for each of ``loose_points``."""
+    """The nearest entry of all ``points``: one for each of the ``whole_nodes`` and of the ``loose_points``."""
 
     points: np.ndarray
     tree: KdTree

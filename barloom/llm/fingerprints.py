@@ -21,7 +21,7 @@ _LARGEST_HASH = 2**63 - 1
 
 
 def fingerprint(text: Column, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """A text's ``sketch``, the ascending retained hashes of its lower-cased word shingles, and a ``digest`` of its words.
+    """A ``digest`` of a text's lower-cased words, and its ``sketch``: the ascending retained hashes of its shingles.
 
     A text shorter than a shingle is one shingle. A null text or one without words has an empty sketch, and so may any
     text of fewer than a few times ``scale`` words. The digest still tells such texts apart.
@@ -87,7 +87,7 @@ def fingerprint_documents(docs: DataFrame, scale: int = SCALE, shingle_words: in
 
 
 def compare_with_next(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
-    """Each row's ``doc_id``, ``text`` and ``fingerprint``, the ``next_text`` by id, and their resemblance ``near_next``.
+    """Each row's ``doc_id``, ``text`` and ``fingerprint``, the ``next_text`` by id, and their likeness ``near_next``.
 
     Null ids come first, rows that share an id go by their texts, and the first row follows the last, so a lone row
     follows itself. Repeated rows stay, a null text counts as empty, further columns go, and no rows give none.

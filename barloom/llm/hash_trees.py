@@ -38,8 +38,8 @@ def folded(leaf: str, proof: str) -> str:
 class Forest:
     """Trees in a ``folder``, with a table per stored level.
 
-    A node has its ``tree``, its ``place`` from 0 among the ``width`` nodes of its level, and its ``digest``. A tree that
-    has come down to one node repeats it on the levels above, so the highest level holds all roots.
+    A node has its ``tree``, its ``place`` from 0 among the ``width`` nodes of its level, and its ``digest``. A tree
+    that has come down to one node repeats it on the levels above, so the highest level holds all roots.
     """
 
     folder: SharedPath

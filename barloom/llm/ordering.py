@@ -18,7 +18,7 @@ _SAMPLED_PER_RANGE = 16
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Consecutive ranges of ``doc_id``. Range 0 opens with the ``smallest`` id, null before all, the rest at ``starts``.
+    """Consecutive ranges of ``doc_id``. Range 0 opens with the ``smallest`` id or null, and the rest at ``starts``.
 
     Unlike Spark's own range partitions, they follow from the ids alone, and so are the same on every run and cluster.
     """
@@ -52,7 +52,7 @@ class IdRanges:
 
 
 def with_next(texts: DataFrame, range_rows: int = RANGE_ROWS, **derived: Column) -> DataFrame:
-    """Add the ``derived`` columns to rows of ``doc_id`` and ``text``, and the whole following row as the struct ``next``.
+    """Add the ``derived`` columns to rows of ``doc_id`` and ``text``, and the following row as the struct ``next``.
 
     Rows follow each other by id, nulls first, and then by text. The first follows the last. Each range is lent the
     opening rows of the next one, so the texts are shuffled once and ``derived`` is computed once.

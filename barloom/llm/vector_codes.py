@@ -103,7 +103,8 @@ def encode_vectors(rows: DataFrame, books: Codebooks, *kept: str) -> DataFrame:
 
     fitting = F.when((F.size("embedding") == books.grid.dimension) & (books.entries.size > 0), F.col("embedding"))
     vectors = rows.where(_IS_FINITE).select("vec_id", *kept, fitting.alias("embedding"))
-    return vectors.mapInArrow(encode, StructType([*vectors.schema[:-1], *StructType.fromDDL("code binary, error long")]))
+    schema = StructType([*vectors.schema[:-1], *StructType.fromDDL("code binary, error long")])
+    return vectors.mapInArrow(encode, schema)
 
 
 def decoded(code: Column, books: Codebooks) -> Column:

@@ -26,7 +26,7 @@ def distances(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
 
 
 def by_brute_force(rows: list[dict]) -> Counter:
-    rows = [row for row in rows if row["embedding"] and all(x is not None and math.isfinite(x) for x in row["embedding"])]
+    rows = [row for row in rows if row["embedding"] and np.isfinite(np.array(row["embedding"], float)).all()]
     rows.sort(key=lambda row: (row["vec_id"] is None, row["vec_id"], row["embedding"]))
     integers = np.array([[math.floor(256 * x) for x in row["embedding"]] for row in rows])
     codes, errors, books = [], 0, []
@@ -42,8 +42,8 @@ def by_brute_force(rows: list[dict]) -> Counter:
     digest, totals = hashlib.sha256(",".join(map(str, books)).encode()).hexdigest(), Counter()
     for row, error in zip(rows, errors):
         totals[row["label"]] += error
-    listed = zip(rows, zip(*codes), errors)
-    return Counter((row["vec_id"], bytes(code).hex(), error, totals[row["label"]], digest) for row, code, error in listed)
+    listed = zip(rows, map(bytes, zip(*codes)), errors)
+    return Counter((row["vec_id"], code.hex(), error, totals[row["label"]], digest) for row, code, error in listed)
 
 
 def embeddings(vectors: list, ids: list | None = None) -> pa.Table:
