@@ -57,8 +57,8 @@ class Packing:
 
     def allowed_cuts(self, stream: TokenStream) -> tuple[np.ndarray, np.ndarray]:
         """The ascending positions at which a stream may be cut, its two ends included, and the penalty of each."""
-        natural, step = np.union1d(stream.offsets, stream.sentence_ends), max(self.long_sentence // 8, 1)
-        gaps = np.diff(natural)
+        natural = np.sort(np.concatenate([stream.offsets, stream.sentence_ends]))
+        gaps, step = np.diff(natural), max(self.long_sentence // 8, 1)
         inside = np.where(gaps > self.long_sentence, (gaps - 1) // step, 0)
         kinds = stream.offsets, stream.sentence_ends, np.repeat(natural[:-1], inside) + step * (places(inside) + 1)
         penalties = np.repeat([0, self.sentence_penalty, self.mid_sentence_penalty], list(map(len, kinds)))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from barloom.llm.batches import Texts, offsets_of, places
+from barloom.llm.batches import Spans, Texts, offsets_of
 
-_KNOWN_WORDS = 2**20
+_KNOWN_WORDS = 2**21
+_SLOT_BITS = 23
 _WORDS_PER_CALL = 512
 _SENTENCE_MARKS, _LINE_BREAKS = list(b".!?"), list(b"\r\n")
 
@@ -39,7 +42,11 @@ class TokenStream:
 
 
 class WordEncoder:
-    """Asks the tokenizer about each distinct word once. It forgets them all when it has learnt a million."""
+    """Asks the tokenizer only about words that it does not remember, and forgets them all once it has two million.
+
+    A word's hash names the one slot in which it may be remembered. The spelling found there is always compared, so two
+    words that share a slot cost a further question and never a wrong id.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -51,13 +58,18 @@ class WordEncoder:
         words = texts.words()
         buffers = map(pa.py_buffer, (offsets_of(words.ends - words.starts), texts.data[~texts.is_space()]))
         spelled = pa.LargeStringArray.from_buffers(len(words.starts), *buffers).dictionary_encode()
-        numbers = self._learn(spelled.dictionary.to_numpy(zero_copy_only=False).tolist())[spelled.indices.to_numpy()]
+        numbers, distinct = self._numbers_of(spelled.dictionary), spelled.indices.to_numpy()
 
-        counts = self._starts[numbers + 1] - self._starts[numbers]
-        ids, before_word = self._ids[np.repeat(self._starts[numbers], counts) + places(counts)], offsets_of(counts)
+        firsts = self._starts[numbers]
+        counts = (self._starts[numbers + 1] - firsts)[distinct]
+        before_word = offsets_of(counts)
+        ids = self._ids[np.repeat(firsts[distinct] - before_word[:-1], counts) + np.arange(before_word[-1])]
         before_text = before_word[words.offsets]
+
         closes = np.isin(texts.data[words.ends - 1], _SENTENCE_MARKS) | np.isin(texts.data[words.ends], _LINE_BREAKS)
-        inner_ends = np.setdiff1d(before_word[1:][closes], before_text)
+        ends_sentence = np.zeros(len(ids) + 1, bool)
+        ends_sentence[before_word[1:][closes]], ends_sentence[before_text] = True, False
+        inner_ends = np.flatnonzero(ends_sentence)
         return TokenStream(
             ids=np.insert(ids, before_text[1:], end_id),
             offsets=before_text + np.arange(len(before_text)),
@@ -65,22 +77,33 @@ class WordEncoder:
         )
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._ids, self._starts = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """The number of each of some distinct words. The ids of word ``k`` lie from ``_starts[k]`` on in ``_ids``."""
-        if len(self._numbers) > _KNOWN_WORDS:
+        """Leave only word 0, the empty one. The ids of word ``k`` lie from ``_starts[k]`` on in ``_ids``."""
+        self._slots, self._spellings = np.zeros(2**_SLOT_BITS, np.int32), pa.array([""], pa.large_string())
+        self._ids, self._starts = np.zeros(0, "<u4"), np.zeros(2, np.int64)
+
+    def _numbers_of(self, words: pa.Array) -> np.ndarray:
+        """The number of each of some distinct words, after learning those that are new."""
+        if not len(words):
+            return np.zeros(0, np.int32)
+        if len(self._spellings) > _KNOWN_WORDS:
             self._forget()
-        known, count = self._numbers, len(self._numbers)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        new = [words[at] for at in np.flatnonzero(numbers >= count).tolist()]
-        ids, starts = [self._ids], [self._starts]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            asked = new[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(" ".join(asked), add_special_tokens=False)
-            word_ends = np.cumsum([len(word) + 1 for word in asked])
-            starts.append(starts[-1][-1] + np.searchsorted([start for start, _ in encoding.offsets], word_ends))
+        edges = offsets_of(pc.binary_length(words).to_numpy())
+        spans = Spans(np.frombuffer(words.buffers()[2], np.uint8), edges[:-1], edges[1:], np.array([0, len(words)]))
+        slots = spans.hashes() >> np.uint64(64 - _SLOT_BITS)
+        numbers = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._spellings.take(numbers), words))
+        self._slots[slots[new]] = numbers[new] = len(self._spellings) + np.arange(len(new))
+        self._learn(words.take(new))
+        return numbers
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, starts, space = [self._ids], [self._starts], pa.scalar(" ", words.type)
+        calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        widths = pc.utf8_length(words).to_numpy() + 1
+        for first, line in zip(calls, pc.binary_join(pa.ListArray.from_arrays(calls, words), space).to_pylist()):
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+            starts.append(starts[-1][-1] + np.searchsorted(token_starts, np.cumsum(widths[first:][:_WORDS_PER_CALL])))
             ids.append(np.array(encoding.ids, "<u4"))
         self._ids, self._starts = np.concatenate(ids), np.concatenate(starts)
-        return numbers
+        self._spellings = pa.concat_arrays([self._spellings, words])
