@@ -5,6 +5,7 @@ Wall times are ``timestamp_ntz`` values, so neither the session's nor the machin
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
@@ -45,6 +46,11 @@ def literal(moment: date | datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment}'" if isinstance(moment, datetime) else f"DATE '{moment}'"
 
 
+def date_array(days: Iterable[date]) -> str:
+    """An array of dates, which may be empty."""
+    return f"CAST(array({listed(map(literal, days))}) AS ARRAY<DATE>)"
+
+
 def to_epoch_millis(wall: datetime) -> int:
     """The instant at which the exchange clock shows ``wall``."""
     return (wall.replace(tzinfo=ZoneInfo(EXCHANGE_ZONE)) - _EPOCH) // timedelta(milliseconds=1)

@@ -14,7 +14,9 @@ from barloom.operators import features
 from barloom.operators.bars import regular_session, session_bars
 from barloom.operators.calendar import Calendar, Dates, holiday_dates, session_span, within_dates
 from barloom.operators.point_in_time import History
+from barloom.sources.arrivals import Arrivals, Delivery, changed_dates
 from barloom.sources.schemas import TABLES
+from barloom.sources.store import Store
 
 
 class Market:
@@ -43,17 +45,30 @@ class Market:
         self.benchmark = benchmark
         self.index = index
         self._tables = tables
+        self._given = frozenset(tables)
         self._bars_are_standing = False
         self._span: Dates | None = None
 
     def table(self, name: str) -> DataFrame:
-        """An input table, as it was landed."""
+        """An input table, as it was landed. Its files are listed on first use, and again after each ``arrivals``."""
         if name not in self._tables:
             if self.folder is None:
                 raise ValueError(f"no folder and no DataFrame was given for the table {name!r}")
             self._tables[name] = self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
         return self._tables[name]
 
+    def arrivals(self, name: str, store: Store, job: str) -> Arrivals:
+        """What an input table has gained since a ``job`` last recorded it in a store: its new files.
+
+        A table given as a DataFrame has none to go by. Bars are then compared by date, and other rows all count.
+        """
+        ledger = f"{job}/{name}"
+        if self.folder is not None and name not in self._given:
+            self._tables.pop(name, None)
+            return Delivery(store, ledger, {name: f"{self.folder}/{name}.parquet"}).of(name)
+        rows = self.table(name)
+        return changed_dates(store, ledger, rows) if "bar_id" in rows.columns else Arrivals(rows, False, lambda: None)
+
     def session(self) -> DataFrame:
         """Cleaned half-hour bars of the regular session."""
         return regular_session(self.table("bars")) if self._bars_are_standing else session_bars(self.table("bars"))
@@ -62,10 +77,13 @@ class Market:
         """The session bars as one series per symbol."""
         return Series.of(self.session(), source=self.table("bars"))
 
-    def minutes(self, last: date | None = None) -> Series:
-        """Cleaned one-minute bars of the regular session, optionally up to a date, as one series per symbol."""
-        fetched = within_dates(self.table("minute_bars").where("multiplier = 1"), None, last)
-        return Series.of(session_bars(fetched), source=fetched)
+    def session_minutes(self) -> DataFrame:
+        """Cleaned one-minute bars of the regular session."""
+        return session_bars(self.table("minute_bars").where("multiplier = 1"))
+
+    def minutes(self) -> Series:
+        """The session's one-minute bars as one series per symbol."""
+        return Series.of(self.session_minutes(), source=self.table("minute_bars").where("multiplier = 1"))
 
     def with_standing_bars(self, bars: DataFrame, span: Dates) -> Market:
         """This market on stored bars, which are usable and unique already and whose ``span`` is known."""
@@ -80,7 +98,7 @@ class Market:
 
     def _with(self, **tables: DataFrame) -> Market:
         market = copy(self)
-        market._tables = self._tables | tables
+        market._tables, market._given = self._tables | tables, self._given.union(tables)
         return market
 
     def alerts(self, first: date | None = None, last: date | None = None) -> DataFrame:

@@ -34,10 +34,15 @@ def usable_session_rows(bars: DataFrame) -> DataFrame:
     return bars.where(f"{IS_USABLE} AND {clock.in_session('t')}")
 
 
-def standing_bars(bars: DataFrame) -> DataFrame:
+def standing_rows(bars: DataFrame) -> DataFrame:
     """Per symbol and start time, the usable row with the highest ``bar_id``: a damaged refetch erases nothing."""
     usable = bars.where(IS_USABLE).selectExpr("symbol", "t", "bar_id", *BAR_VALUES)
-    return latest(usable, ["symbol", "t"], "bar_id").drop("bar_id")
+    return latest(usable, ["symbol", "t"], "bar_id")
+
+
+def standing_bars(bars: DataFrame) -> DataFrame:
+    """The ``standing_rows`` without their ids."""
+    return standing_rows(bars).drop("bar_id")
 
 
 def regular_session(standing: DataFrame) -> DataFrame:
@@ -80,20 +85,23 @@ def latest_bars(session: DataFrame) -> DataFrame:
 
 
 def merge_bars(stored: DataFrame, incoming: DataFrame, revision: int) -> DataFrame:
-    """Let incoming bars replace stored ones by symbol and start time. A bar ``from_page`` yields only to another.
+    """Let incoming bars replace stored ones by symbol and start time.
 
-    Each side holds one row per key. A bar that is new or differs is stamped with ``revision`` and the ``action``
-    'inserted' or 'updated'; every other bar keeps the stamps it has.
+    A bar ``from_page`` yields only to another, and a fetched one not to a lower ``bar_id``. Each side holds one row per
+    key. A bar that is new or differs is stamped with ``revision`` and the ``action`` 'inserted' or 'updated'; every
+    other bar keeps the stamps it has.
     """
-    old = select(stored, "symbol", "t", "action", "revision", was_page="from_page", old=struct(*BAR_VALUES))
-    new = select(incoming, "symbol", "t", is_page="from_page", new=struct(*BAR_VALUES))
-    both = derive(old.join(new, ["symbol", "t"], "full"), new="if(was_page AND NOT is_page, NULL, new)")
+    key, values = ["symbol", "t"], struct(*BAR_VALUES)
+    old = select(stored, *key, "action", "revision", was_page="from_page", old_id="bar_id", old=values)
+    new = select(incoming, *key, is_page="from_page", new_id="bar_id", new=values)
+    both = derive(old.join(new, key, "full"), new="if(NOT is_page AND (was_page OR old_id > new_id), NULL, new)")
     untouched = "new IS NULL OR new <=> old"
     return select(
         both,
         "symbol",
         "t",
         **{name: f"coalesce(new, old).{name}" for name in BAR_VALUES},
+        bar_id="greatest(old_id, new_id)",
         from_page="greatest(was_page, is_page)",
         action=f"CASE WHEN {untouched} THEN action WHEN old IS NULL THEN 'inserted' ELSE 'updated' END",
         revision=f"if({untouched}, revision, {revision:d})",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,9 @@ from barloom.functions.frames import listed
 from barloom.operators.bars import usable_session_rows
 
 Dates = tuple[date, date]
-_NO_DATES = (date(1970, 1, 4), date(1970, 1, 3))
+NO_DATES = (date(1970, 1, 4), date(1970, 1, 3))
+
+_MOST_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -84,15 +87,25 @@ class Calendar:
 def session_span(bars: DataFrame) -> Dates:
     """The first and last date with a session bar; an empty span if there is none."""
     first, last = usable_session_rows(bars).selectExpr("min(t)", "max(t)").first()
-    return _NO_DATES if first is None else (clock.to_wall_time(first).date(), clock.to_wall_time(last).date())
+    return NO_DATES if first is None else (clock.to_wall_time(first).date(), clock.to_wall_time(last).date())
 
 
 def widened(span: Dates, dates: Sequence[date]) -> Dates:
     """A span stretched to hold further dates."""
-    known = [*dates, *(() if span == _NO_DATES else span)]
+    known = [*dates, *(() if span == NO_DATES else span)]
     return (min(known), max(known)) if known else span
 
 
+def shifted(day: date, days: int) -> date:
+    """A date so many days later, stopping at the ends of the calendar."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
+def around(dates: Iterable[date], before: int, after: int) -> list[date]:
+    """All dates from so many days ``before`` one of some dates to so many ``after`` it."""
+    return sorted({shifted(day, days) for day in dates for days in range(-before, after + 1)})
+
+
 def holiday_dates(holidays: DataFrame) -> frozenset[date]:
     """The holiday table as a set. It has at most one row per calendar day, however large the market data is."""
     return frozenset(row.holiday_date for row in holidays.select("holiday_date").collect())
@@ -100,12 +113,23 @@ def holiday_dates(holidays: DataFrame) -> frozenset[date]:
 
 def within_dates(rows: DataFrame, first: date | None, last: date | None, epoch_millis: str = "t") -> DataFrame:
     """Keep rows whose instant falls on the exchange dates ``first`` to ``last``, by a filter that reaches the scan."""
-
-    def midnight(day: date) -> int:
-        return clock.to_epoch_millis(datetime(day.year, day.month, day.day))
-
     if first is not None:
-        rows = rows.where(f"{epoch_millis} >= {midnight(first)}")
+        rows = rows.where(f"{epoch_millis} >= {_midnight(first)}")
     if last is not None:
-        rows = rows.where(f"{epoch_millis} < {midnight(last + timedelta(1))}")
+        rows = rows.where(f"{epoch_millis} < {_midnight(last + timedelta(1))}")
     return rows
+
+
+def near_dates(bars: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Keep the bars of some ascending dates, by ranges of ``t`` that reach the scan.
+
+    Only the widest gaps between the dates are cut out, so with very many gaps, bars of some other dates stay too.
+    """
+    gaps = sorted(((later - earlier).days, earlier, later) for earlier, later in pairwise(dates))[1 - _MOST_RANGES :]
+    edges = sorted([*dates[:1], *(day for width, *ends in gaps if width > 1 for day in ends), *dates[-1:]])
+    ranges = ((_midnight(first), _midnight(shifted(last, 1))) for first, last in zip(edges[::2], edges[1::2]))
+    return bars.where(" OR ".join(f"t >= {start} AND t < {end}" for start, end in ranges) or "false")
+
+
+def _midnight(day: date) -> int:
+    return clock.to_epoch_millis(datetime(day.year, day.month, day.day))

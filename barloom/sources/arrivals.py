@@ -1,50 +1,99 @@
-"""Finding what is new in a landed table of bars or vendor pages, whose ids and arrival times promise no order."""
+"""Finding what is new in landed tables, whose ids and arrival times promise no order.
+
+A job keeps a ledger of the files that it has taken in, and opens only the others. It records them once its own work is
+stored, so a run that stops meets the same files again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import clock
-from barloom.functions.frames import aggregate, derive
+from barloom.functions.frames import aggregate, derive, select
 from barloom.operators.calendar import within_dates
-from barloom.session import materialize
-from barloom.sources.scopes import within
+from barloom.session import materialize, scoped_defaults
+from barloom.sources.files import SharedPath, listing_settings, literally
+from barloom.sources.schemas import TABLES
+from barloom.sources.scopes import touched, within
+from barloom.sources.store import LOAD, Layout, Store
 
 PAGE_KEY = ("symbol", "response_id")
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The exchange ``dates`` that have gained bars, all their ``rows``, and the ``digests`` for next time."""
+    """``rows`` that hold all that is new in a table, and perhaps some old ones. ``record`` notes them as taken in."""
 
-    dates: list[date]
     rows: DataFrame
-    digests: dict[str, str]
+    is_empty: bool
+    record: Callable[[], None]
+
+    @cached_property
+    def dates(self) -> list[date]:
+        """The exchange dates of the rows, which are bars."""
+        return [] if self.is_empty else touched(select(self.rows, date=clock.exchange_date("t")), "date")["date"]
+
+
+class Delivery:
+    """The files in some tables' ``folders`` that a ledger lacks. Finding them lists the folders and opens no file.
+
+    A file that has changed in size or time counts as new. A folder that does not exist yet has no files.
+    """
+
+    def __init__(self, store: Store, ledger: str, folders: Mapping[str, str]):
+        self.spark = store.spark
+        self.ledger = store.table(Layout(f"ledgers/{ledger}", by=(), folders=(LOAD,)))
+        paths = {table: SharedPath(self.spark, folder) for table, folder in folders.items()}
+        self._folders = {table: path.qualified() for table, path in paths.items()}
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        with scoped_defaults(self.spark, listing_settings(self.spark)):
+            listing = reader.load([literally(str(path)) for path in paths.values() if path.exists()])
+        landed = select(listing, "path", "length", modified="unix_millis(modificationTime)")
+        self._files = self.ledger.lacking(landed, *landed.columns).toArrow()
+
+    @property
+    def is_empty(self) -> bool:
+        return not self._files.num_rows
+
+    def of(self, table: str) -> Arrivals:
+        """The rows in one table's new files."""
+        folder, reader = self._folders[table], self.spark.read.schema(TABLES[table])
+        paths = [path for path in self._files["path"].to_pylist() if f"{path}/".startswith(f"{folder}/")]
+        if paths and paths != [folder]:
+            reader = reader.option("basePath", folder)
+        return Arrivals(reader.parquet(*map(literally, paths)), not paths, self.record)
+
+    def record(self) -> None:
+        """Enter all these files in the ledger at once."""
+        if not self.is_empty:
+            self.ledger.append(self.spark.createDataFrame(self._files))
+
 
-    @classmethod
-    def since(cls, bars: DataFrame, seen: Mapping[str, str]) -> Arrivals:
-        """Compare a digest of each date's ids with the one ``seen`` before. That reads two columns of the table."""
-        bars = derive(bars, date=clock.exchange_date("t"))
-        summary = aggregate(bars, ["date"], digest="concat_ws(':', count(*), sum(hash(bar_id)))").dropna().collect()
-        digests = {day.isoformat(): digest for day, digest in summary}
-        dates = sorted(day for day, digest in summary if seen.get(day.isoformat()) != digest)
-        if seen:
-            bars = within(within_dates(bars, min(dates, default=None), None), date=dates)
-        return cls(dates, bars, digests)
+def changed_dates(store: Store, ledger: str, bars: DataFrame) -> Arrivals:
+    """For bars that come without files: the rows of the dates whose ids have changed. That scans two columns."""
+    note, bars = f"ledgers/{ledger}", derive(bars, date=clock.exchange_date("t"))
+    seen = store.read_note(note)
+    summary = aggregate(bars, ["date"], digest="concat_ws(':', count(*), sum(hash(bar_id)))").dropna().collect()
+    digests = {day.isoformat(): digest for day, digest in summary}
+    dates = sorted(day for day, digest in summary if seen.get(day.isoformat()) != digest)
+    if seen:
+        bars = within(within_dates(bars, min(dates, default=None), None), date=dates)
+    return Arrivals(bars.drop("date"), not dates, lambda: store.write_note(note, **digests))
 
 
-def pages_to_merge(responses: DataFrame, merged: DataFrame) -> DataFrame:
+def pages_to_merge(responses: DataFrame, merged: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """The responses whose ``PAGE_KEY`` is not among the ``merged``, and those of their symbols that outrank them.
 
-    A higher id wins a bar even if it landed first, so it is read again beside a straggler. Of all other responses only
-    the key is read. One without an id cannot be recognised, and is new every time.
+    A higher id wins a bar even if it landed first, so it is read again beside a straggler. New keys are looked for
+    among the responses just ``landed``, by default all. One without an id cannot be recognised, and is new every time.
     """
-    keys = responses.select(*PAGE_KEY)
+    keys = (responses if landed is None else landed).select(*PAGE_KEY)
     is_merged = [keys.symbol.eqNullSafe(merged.symbol), keys.response_id == merged.response_id]
     new = keys.join(merged, is_merged, "left_anti").withColumnRenamed("symbol", "new_symbol")
     floors = materialize(aggregate(new, ["new_symbol"], floor="min(struct(response_id)).response_id"), "new-pages")

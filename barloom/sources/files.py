@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ def listing_settings(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
 
 
+def literally(path: str) -> str:
+    """A path as a pattern that matches only itself, which is how Spark's readers take it."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A small ``pathlib``-like view of a Hadoop path."""
 

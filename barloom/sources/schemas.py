@@ -42,3 +42,12 @@ TABLES = {
     ),
     "holidays": "holiday_date date",
 }
+
+# The columns that order the rows of each table that is fed continuously, as they arrived.
+ARRIVAL_ORDER = {
+    "bars": ("fetched_at", "bar_id"),
+    "minute_bars": ("fetched_at", "bar_id"),
+    "option_bars": ("fetched_at", "bar_id"),
+    "chain_responses": ("captured_at", "response_id"),
+    "alert_log": ("published_at", "alert_id"),
+}

@@ -4,6 +4,9 @@ A table is written *by* some key columns. The coarse ones, usually the date, bec
 rows inside the files, where Parquet statistics find them. That keeps a backfill from leaving a tiny file per slot
 and symbol. ``Store(..., folder_per_key=True)`` makes a folder level of every key, for readers that go by path.
 
+With ``Store(..., buckets=64)``, the tables that are revised symbol by symbol get a further folder level, a hash of the
+symbol. Reading or replacing some symbols then opens and rewrites only their buckets.
+
 A *scope* names the rows that a run owns, as keyword arguments: ``environment="prod"``, ``date=Span(first, last)``
 or ``strategy=["a", "b"]``. One writer per table at a time is assumed.
 """
@@ -23,9 +26,10 @@ from pyspark.sql.types import StructType
 from barloom.functions.frames import derive, select
 from barloom.session import COMPILABLE_CODE, scoped_defaults, scratch_folder
 from barloom.sources.files import FILE_LISTING, SharedPath, listing_settings
-from barloom.sources.scopes import PERIODS, in_scope, listed_values, name_test, periods_of
+from barloom.sources.scopes import PERIODS, in_scope, listed_values, name_test, periods_of, touched
 
 LOAD = "load"
+BUCKET = "bucket"
 
 # Opening a file costs more than a small partition's bytes suggest, so small ones stay on separate cores.
 _WRITE_SETTINGS = COMPILABLE_CODE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -42,22 +46,30 @@ class Layout:
     """A table's name, the keys it is written ``by``, and its ``folders``: all the keys, unless given.
 
     Besides keys, a folder level may be ``week_start``, ``month_start`` or ``year_start``, which follow from ``date``
-    and suit tables with few rows a day, or ``LOAD``, which lets a table be appended to. Readers see none of these.
+    and suit tables with few rows a day, or ``LOAD``, which lets a table be appended to. Readers see none of these,
+    nor the buckets into which a store may split the folders by the column ``bucketed_by``.
     """
 
     name: str
     by: tuple[str, ...]
     folders: tuple[str, ...] = ()
     format: str = "parquet"
+    bucketed_by: str | None = None
 
 
 class Store:
-    """An output folder holding tables and small progress notes."""
+    """An output folder holding tables and small progress notes.
+
+    ``buckets`` applies to new tables. One that exists keeps the number that it was first written with.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, folder_per_key: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, folder_per_key: bool = False, buckets: int = 1):
+        if buckets < 1:
+            raise ValueError(f"a table needs at least one bucket, not {buckets}")
         self.spark = spark
         self.root = SharedPath(spark, folder)
         self.folder_per_key = folder_per_key
+        self.buckets = buckets
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -67,7 +79,7 @@ class Store:
     def table(self, layout: Layout) -> Table:
         if self.folder_per_key or not layout.folders:
             layout = replace(layout, folders=layout.by + ((LOAD,) if LOAD in layout.folders else ()))
-        return Table(self.root / layout.name, layout)
+        return Table(self.root / layout.name, layout, self.buckets)
 
     def read_note(self, name: str) -> dict:
         """What ``write_note`` last stored under a name; empty at first."""
@@ -81,12 +93,15 @@ class Store:
 class Table:
     """One table of a store. The writing methods return the table, so that a ``read`` can follow."""
 
-    def __init__(self, path: SharedPath, layout: Layout):
+    def __init__(self, path: SharedPath, layout: Layout, buckets: int = 1):
         self.spark = path.spark
         self.path = path
-        self.layout = layout
-        self._hidden = [name for name in layout.folders if name not in layout.by]
         self._schema_file = path / "_schema.json"
+        if layout.bucketed_by and self.exists():
+            buckets = next((field.metadata["buckets"] for field in self._schema() if field.name == BUCKET), 1)
+        self.buckets = buckets if layout.bucketed_by else 1
+        self.layout = replace(layout, folders=(*layout.folders, BUCKET)) if self.buckets > 1 else layout
+        self._hidden = [name for name in self.layout.folders if name not in layout.by]
 
     def exists(self) -> bool:
         return self._schema_file.exists()
@@ -96,6 +111,17 @@ class Table:
         columns = [f"`{name}`" for name in self._schema().names if name not in self._hidden]
         return self.read_folders(**scope).where(in_scope(scope)).selectExpr(*columns)
 
+    def read_keys(self, keys: DataFrame, **scope: object) -> DataFrame:
+        """The stored rows of a scope that have one of the ``keys``. No other bucket is opened."""
+        rows = self.read(**scope, **self.buckets_of(keys))
+        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
+    def buckets_of(self, rows: DataFrame) -> dict[str, list]:
+        """A scope for the buckets that ``rows`` fall in. It says nothing if there are none, or the rows cannot tell."""
+        if self.buckets == 1 or self.layout.bucketed_by not in rows.columns:
+            return {}
+        return touched(self._with_bucket(rows), BUCKET)
+
     def read_folders(self, **scope: object) -> DataFrame:
         """All rows of the folders that a scope reaches into, with their folder columns."""
         reader = self.spark.read.schema(self._schema()).options(**_FORMAT_OPTIONS[self.layout.format])
@@ -107,14 +133,20 @@ class Table:
             return self._replace(rows, scope)
         return self._replace(rows, scope, spare=lambda stored: stored.where(~in_scope(scope).eqNullSafe(True)))
 
+    def clear(self, **scope: object) -> Table:
+        """Leave no rows in a scope."""
+        return self.replace(self.read(**scope).limit(0), **scope) if self.exists() else self
+
     def replace_keys(self, rows: DataFrame, keys: DataFrame, **scope: object) -> Table:
         """Make ``rows`` all that is stored for ``keys``, however many they are. The scope must cover them."""
+        scope |= self.buckets_of(keys)
         return self._replace(rows, scope, spare=lambda stored: stored.join(keys, keys.columns, "left_anti"))
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], **scope: object) -> Table:
         """Store what ``reduce`` makes of ``rows`` and the rows of their folders, which the scope must cover."""
         if self.exists():
             self._finish_interrupted_rewrites()
+            scope |= self.buckets_of(rows)
             if self._files(scope).inputFiles():
                 return self._rewrite(reduce(rows.unionByName(self.read_folders(**scope).select(*rows.columns))))
         return self.replace_folders(reduce(rows))
@@ -199,6 +231,10 @@ class Table:
             paths = [path for path in below if is_wanted(path.rpartition("=")[2])]
         return paths
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        numbered = derive(rows, **{BUCKET: f"int(pmod(xxhash64({self.layout.bucketed_by}), {self.buckets}))"})
+        return numbered.withMetadata(BUCKET, {"buckets": self.buckets})
+
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._schema_file.read_text()))
 
@@ -218,6 +254,8 @@ class Table:
         folders = self.layout.folders
         if periods := {name: f"trunc(date, '{unit}')" for name, unit in PERIODS.items() if name in self._hidden}:
             rows = derive(rows, **periods)
+        if self.buckets > 1:
+            rows = self._with_bucket(rows)
         self._record_schema(rows.schema)
         arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys(folders + self.layout.by))
         writer = self._writer(arranged, mode).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")

@@ -53,7 +53,11 @@ def assert_same(actual, expected, key: Sequence[str] = (), atol: float = 1e-9, r
     problems = []
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
+        owners = np.arange(len(got))
+        if pa.types.is_list(field.type) and pa.types.is_floating(field.type.value_type):
+            assert pc.list_value_length(got).to_pylist() == pc.list_value_length(wanted).to_pylist()
+            owners, got, wanted = pc.list_parent_indices(got).to_numpy(), pc.list_flatten(got), pc.list_flatten(wanted)
+        if pa.types.is_floating(got.type):
             wanted = wanted.cast(pa.float64())
             same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=rtol, atol=atol, equal_nan=True)
             same &= pc.equal(got.is_null(), wanted.is_null()).to_numpy()
@@ -61,6 +65,6 @@ def assert_same(actual, expected, key: Sequence[str] = (), atol: float = 1e-9, r
             same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())])
         if not same.all():
             row = int(np.flatnonzero(~same)[0])
-            where = actual.select(key).slice(row, 1).to_pylist()[0]
+            where = actual.select(key).slice(owners[row], 1).to_pylist()[0]
             problems.append(f"{field.name}: {(~same).sum()} rows differ, as {got[row]} != {wanted[row]} at {where}")
     assert not problems, "\n".join(problems)

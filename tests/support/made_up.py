@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from barloom.functions.clock import to_epoch_millis
 from barloom.sources.schemas import TABLES
@@ -20,12 +22,31 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def _numbered(name: str, rows: list[dict], start: int = 1) -> list[dict]:
+    first_column, kind = TABLES[name].replace(",", " ").split()[:2]
+    return [{first_column: number, **row} for number, row in enumerate(rows, start)] if kind == "bigint" else rows
+
+
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """An input table from dictionaries. Missing columns are null, and a missing id is the row's place."""
-    first_column, kind = TABLES[name].replace(",", " ").split()[:2]
-    if kind == "bigint":
-        rows = [{first_column: number, **row} for number, row in enumerate(rows, start=1)]
-    return spark.createDataFrame(rows, TABLES[name])
+    return spark.createDataFrame(_numbered(name, rows), TABLES[name])
+
+
+def land(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
+    """Add a file with rows of an input table to a folder. Missing ids are higher than those of the files before."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    if isinstance(rows, list):
+        schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
+        rows = pa.Table.from_pylist(_numbered(name, rows, number * 10**6 + 1), schema)
+    pq.write_table(rows, folder / f"{number}.parquet")
+
+
+def land_tables(folder: Path, **tables: list[dict]) -> str:
+    """Add a file to each of some tables in a market's folder."""
+    for name, rows in tables.items():
+        land(folder / f"{name}.parquet", name, rows)
+    return str(folder)
 
 
 def bar(start: str | datetime, price: float = 10.0, delay: float = 31, **fields) -> dict:
@@ -53,7 +74,7 @@ def daily_closes(closes: list[float], symbol: str = "AAA") -> list[dict]:
     return [bar(datetime.combine(day, time(10)), float(close), symbol=symbol) for day, close in zip(days, closes)]
 
 
-def _walk(random: np.random.Generator, symbol: str, starts: list[datetime], pinned: range = range(0)) -> list[dict]:
+def walk(random: np.random.Generator, symbol: str, starts: list[datetime], pinned: range = range(0)) -> list[dict]:
     rows, close = [], 50.0
     for k, start in enumerate(starts):
         opening = close
@@ -76,13 +97,13 @@ def awkward_bars() -> list[dict]:
         start + timedelta(minutes=int(m)) for start in grid for m in random.integers(0, 30, random.poisson(0.3))
     }
     rows = [
-        *_walk(random, "ZMKT", [start for start in grid[60:] if random.random() < 0.5]),
-        *_walk(random, "THIN", [start for start in grid if start.date() in thin_days and random.random() < 0.4]),
-        *_walk(random, "GONE", grid[:480]),
-        *_walk(random, "HALT", grid[:250] + grid[1250:]),
-        *_walk(random, "FLAT", grid[900:], pinned=range(60, 560)),
-        *_walk(random, "SKEW", sorted(off_grid)),
-        *_walk(random, "ONCE", grid[700:701]),
+        *walk(random, "ZMKT", [start for start in grid[60:] if random.random() < 0.5]),
+        *walk(random, "THIN", [start for start in grid if start.date() in thin_days and random.random() < 0.4]),
+        *walk(random, "GONE", grid[:480]),
+        *walk(random, "HALT", grid[:250] + grid[1250:]),
+        *walk(random, "FLAT", grid[900:], pinned=range(60, 560)),
+        *walk(random, "SKEW", sorted(off_grid)),
+        *walk(random, "ONCE", grid[700:701]),
     ]
     for row in random.choice(rows, 120, replace=False):
         delay = timedelta(minutes=int(random.choice([0, 29, 30, 3000])))

@@ -79,7 +79,8 @@ def test_chain_capture_of_one_hour_leaves_the_others(market, store, small_dir):
 def test_merging_the_same_pages_again_changes_no_bar(market, store, small_dir, monkeypatch):
     ingest.load_fetched_bars(market, store)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store, "write_note", stop)
+        note = store.write_note
+        patch.setattr(store, "write_note", lambda name, **values: (stop if name == "bars" else note)(name, **values))
         ingest.upsert_bars(market, store)
     assert_stored(ingest.upsert_bars(market, store), small_dir, "bars_upsert")
     again = ingest.upsert_bars(market, store).where("action = 'unchanged'")
@@ -134,7 +135,7 @@ def test_half_past_and_late_alerts_are_merged_on_a_restart(spark, market, store,
     early = market.table("alert_log").where("minute(cutoff) = 0 AND alert_id % 2 = 0")
     alert_history.merge_term_structure(Market(spark, small_dir, alert_log=early), store)
     assert_stored(alert_history.merge_term_structure(market, store), small_dir, "merge_features")
-    monkeypatch.setattr(alert_history.term_structure, "term_structure", stop)
+    monkeypatch.setattr(alert_history.term_structure, "terms_from", stop)
     assert_stored(alert_history.merge_term_structure(market, store), small_dir, "merge_features")
 
 
