@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import array, select, struct
+from barloom.functions.frames import array, derive, round_doubles, select, struct
 from barloom.functions.numeric import ratio, round_even
 from barloom.operators import indicators as ind
 from barloom.operators.calendar import Calendar
@@ -105,11 +105,10 @@ def snapshots(
 
     sql = {**CUTOFF_COLUMNS, **{name: feature_sql(name, history) for name in own}}
     if compared:
-        market = _benchmark(session.where(F.col("symbol") == benchmark), calendar, history, compared.values())
-        rows = rows.join(market, "cutoff", "left")
-        for name, feature in compared.items():
-            mine = feature_sql(feature, history)
-            sql[name] = ratio(f"{mine} - market.{feature}", mine) if "diff" in name else f"market.{feature}"
+        market = benchmark_features(session, calendar, history, benchmark, compared).drop("symbol")
+        is_small = (calendar.last - calendar.first).days <= _MAX_BROADCAST_DAYS
+        rows = rows.join(F.broadcast(market) if is_small else market, "cutoff", "left")
+        sql |= {name: _compared(name, feature_sql(feature, history)) for name, feature in compared.items()}
     selected = {name: sql[name] for name in columns}
     if labels_through:
         rows = HOURLY_PATHS.with_horizons(rows).where("path_start IS NOT NULL")
@@ -119,11 +118,30 @@ def snapshots(
     return select(rows, "symbol", "cutoff", **selected)
 
 
-def _benchmark(own_bars: DataFrame, calendar: Calendar, history: History, names: Iterable[str]) -> DataFrame:
-    """The benchmark's features per cutoff, in the struct ``market``. Its size depends on the calendar alone."""
-    names = list(dict.fromkeys(names))
-    market = select(features_at_cutoffs(own_bars, calendar, history, names), "cutoff", market=struct(*names))
-    return F.broadcast(market) if (calendar.last - calendar.first).days <= _MAX_BROADCAST_DAYS else market
+def benchmark_features(
+    session: DataFrame, calendar: Calendar, history: History, benchmark: str, columns: Iterable[str] = BENCHMARK_COLUMNS
+) -> DataFrame:
+    """The benchmark's side of some ``BENCHMARK_COLUMNS``, in the struct ``market``: one short row per cutoff."""
+    names = own_columns(columns)
+    rows = features_at_cutoffs(session.where(F.col("symbol") == benchmark), calendar, history, names)
+    return select(rows, "symbol", "cutoff", market=struct(*names))
+
+
+def own_columns(columns: Iterable[str]) -> list[str]:
+    """Snapshot columns as far as a symbol's own bars give them: a benchmark column yields to the feature behind it."""
+    return list(dict.fromkeys(BENCHMARK_COLUMNS.get(name, name) for name in columns))
+
+
+def against_benchmark(own: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Complete and round snapshots that hold unrounded ``own_columns``, given the ``benchmark_features``."""
+    both = own.join(benchmark.select("cutoff", "market"), "cutoff", "left")
+    compared = derive(both, **{name: _compared(name, feature) for name, feature in BENCHMARK_COLUMNS.items()})
+    return round_doubles(compared.drop("market"), PLACES)
+
+
+def _compared(name: str, mine: str) -> str:
+    theirs = f"market.{BENCHMARK_COLUMNS[name]}"
+    return ratio(f"{mine} - {theirs}", mine) if "diff" in name else theirs
 
 
 def snapshot_columns_for(inputs: Iterable[str]) -> list[str]:

@@ -10,14 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from barloom import Market
+from barloom import Market, Store
 from barloom.plans import streams
 from barloom.streaming.corrected import PriceValidation, PutCallRatios, SessionBars
+from barloom.streaming.feeds import read_feed
 from barloom.streaming.slots import Scores, TrendAlerts
 from tests.support import brute_force
 from tests.support.brute_force import SIX_PLACES
 from tests.support.compare import as_table, assert_same, by_sql, connect
-from tests.support.made_up import at, bar, half_hours, table
+from tests.support.made_up import at, bar, half_hours, land, table
+from tests.support.reads import rows_read
 
 
 def without_late_bars(data_dir: str):
@@ -37,6 +39,17 @@ def batch_scores(db):
     return scores[~scores.strategy.str.startswith("all_")]
 
 
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Land bars as one file, and let a stream that is started for it alone catch up."""
+
+    def run(job, rows) -> None:
+        land(tmp_path / "bars", "bars", rows)
+        job.catch_up(read_feed(spark, "bars", str(tmp_path / "bars")))
+
+    return run
+
+
 def files(store, layout) -> set[Path]:
     return set(Path(str(store.table(layout).path)).rglob("part-*"))
 
@@ -68,7 +81,7 @@ def crash_on_second_call(patch, owner, name: str, after: bool) -> None:
 def test_any_arrival_order_and_a_repeated_batch(
     market, store, small_dir, tmp_path, monkeypatch, follow, job, name, compact_every
 ):
-    def land(part: int) -> None:
+    def land_part(part: int) -> None:
         for source in job.tables:
             rows = pq.read_table(f"{small_dir}/{source}.parquet")
             (tmp_path / source).mkdir(exist_ok=True)
@@ -77,12 +90,12 @@ def test_any_arrival_order_and_a_repeated_batch(
 
     monkeypatch.setattr(job, "compact_every", compact_every)
     crash_on_second_call(monkeypatch, job, "process", after=True)
-    land(0)
+    land_part(0)
     follow(market, store, feeds=str(tmp_path))
-    land(1)
+    land_part(1)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         follow(market, store, feeds=str(tmp_path))
-    land(2)
+    land_part(2)
     assert_same(follow(market, store, feeds=str(tmp_path)), by_sql(small_dir, name))
 
 
@@ -101,17 +114,17 @@ def test_a_late_minute_rewrites_only_its_own_hour(spark, store):
 
 
 def test_compaction_folds_the_touched_hour_into_one_file_without_repeats(spark, store):
-    def land(batch_id: int, start: str) -> None:
+    def arrive(batch_id: int, start: str) -> None:
         job.process(job.events(table(spark, "minute_bars", [bar(start, multiplier=1)])), batch_id)
 
     job = SessionBars(Market(spark), store)
     job.compact_every = 3
-    land(0, "2024-01-02 11:00")
+    arrive(0, "2024-01-02 11:00")
     other_hour = files(store, job.LOG)
     for _ in range(2):
-        land(1, "2024-01-02 10:01")
+        arrive(1, "2024-01-02 10:01")
     assert len(files(store, job.LOG) - other_hour) == 2
-    land(2, "2024-01-02 10:02")
+    arrive(2, "2024-01-02 10:02")
     assert len(files(store, job.LOG) - other_hour) == 1 and other_hour < files(store, job.LOG)
     assert store.table(job.LOG).read().count() == 3
     assert sorted(row.bar_count for row in job.result().collect()) == [1, 1, 2, 2]
@@ -157,7 +170,7 @@ def test_alerts_and_repair_survive_a_crash_between_publishing_and_noting_it(spar
         assert_same(streams.repair_alerts(market, store), expected, atol=SIX_PLACES)
 
 
-def test_junk_moves_no_clock_and_overtaken_bars_are_repaired_in_instalments(spark, store):
+def test_junk_moves_no_clock_and_overtaken_bars_are_repaired_in_instalments(spark, store, feed):
     def alerted() -> set[str]:
         return {row.symbol for row in job.result().collect()}
 
@@ -165,28 +178,28 @@ def test_junk_moves_no_clock_and_overtaken_bars_are_repaired_in_instalments(spar
     job = TrendAlerts(Market(spark), store)
     junk = [bar(last, delay=10**6, symbol="JUNK"), bar(half_hours(1, date(2030, 1, 1))[0], symbol="JUNK", c=None)]
     surges = {symbol: bar(last, symbol=symbol, v=9000.0, bar_id=500) for symbol in "ABC"}
-    job.process(table(spark, "bars", [bar(start, symbol=symbol) for start in history for symbol in "ABC"]), 0)
-    job.process(table(spark, "bars", [*junk, surges["A"]]), 1)
-    job.process(table(spark, "bars", [surges["B"], bar(later, symbol="CLOCK")]), 2)
-    job.process(table(spark, "bars", [surges["C"]]), 3)
+    feed(job, [bar(start, symbol=symbol) for start in history for symbol in "ABC"])
+    feed(job, [*junk, surges["A"]])
+    feed(job, [surges["B"], bar(later, symbol="CLOCK")])
+    feed(job, [surges["C"]])
     assert alerted() == {"A", "B"}
     job.repair()
     assert alerted() == {"A", "B", "C"}
 
-    job.process(table(spark, "bars", [bar(last, symbol=symbol, delay=900, bar_id=501) for symbol in "ABC"]), 4)
+    feed(job, [bar(last, symbol=symbol, delay=900, bar_id=501) for symbol in "ABC"])
     job.repair()
     assert alerted() == set()
 
 
-def test_slot_waits_for_a_correction_and_is_then_published_once(spark, store):
+def test_slot_waits_for_a_correction_and_is_then_published_once(spark, store, feed):
     *history, last, following = half_hours(57)
     job = TrendAlerts(Market(spark), store)
-    job.process(table(spark, "bars", [*map(bar, history), bar(last, v=9000.0)]), 0)
+    feed(job, [*map(bar, history), bar(last, v=9000.0)])
     assert job.result().count() == 0
-    job.process(table(spark, "bars", [bar(last, 11.0, delay=60, bar_id=100, v=5000.0)]), 1)
+    feed(job, [bar(last, 11.0, delay=60, bar_id=100, v=5000.0)])
     assert job.result().count() == 0
     for _ in range(2):
-        job.process(table(spark, "bars", [bar(last, 12.0, delay=61, bar_id=101), bar(following, symbol="BBB")]), 2)
+        feed(job, [bar(last, 12.0, delay=61, bar_id=101), bar(following, symbol="BBB")])
         assert [(row.alert_type, row.alert_price) for row in job.result().collect()] == [("volume_diff", 11.0)]
 
 
@@ -196,19 +209,72 @@ def test_scores_equal_the_batch_scores_of_the_bars_that_count_and_after_a_repair
     assert_same(streams.repair_scores(market, store), batch_scores(connect(awkward_dir)), atol=SIX_PLACES)
 
 
-def test_a_late_bar_rescores_its_own_symbol_and_one_of_the_benchmark_all(spark, store, awkward_dir):
+def test_a_late_bar_rescores_its_own_symbol_and_one_of_the_benchmark_all(spark, store, awkward_dir, feed):
     db, start = without_late_bars(awkward_dir), "2024-04-11 09:30"
     db.sql("CREATE TABLE counted AS FROM bars; CREATE OR REPLACE VIEW bars AS FROM counted")
     job = Scores(Market(spark, awkward_dir), store, "live")
-    job.process(spark.createDataFrame(db.sql("FROM counted").to_arrow_table()), 0)
+    feed(job, db.sql("FROM counted").to_arrow_table())
     job.close()
 
     for batch, symbol in enumerate(["FLAT", Market.BENCHMARK], start=1):
         late = table(spark, "bars", [bar(start, 500.0, delay=5000, symbol=symbol, bar_id=10**6 + batch)])
         before = files(store, job.published)
-        job.process(late, batch)
+        feed(job, late.toArrow())
         job.repair()
         db.from_arrow(late.toArrow()).insert_into("counted")
         assert_same(job.result(), batch_scores(db), atol=SIX_PLACES)
         rewritten = {file.parent.parent.name for file in files(store, job.published) - before}
         assert rewritten == {"date=2024-04-11", "date=2024-04-12"}
+
+
+@pytest.mark.parametrize(
+    ("start", "expected", "most_carried"),
+    [(TrendAlerts, batch_alerts, 130), (lambda *where: Scores(*where, "live"), batch_scores, 720)],
+    ids=["alerts", "scores"],
+)
+def test_live_slots_come_from_the_carried_state_alone(spark, awkward_dir, feed, start, expected, most_carried):
+    db, store = without_late_bars(awkward_dir), Store.scratch(spark)
+
+    def restart_with(fetched: str):
+        job, hour = start(Market(spark, awkward_dir), store), "strftime(fetched_at AT TIME ZONE 'UTC', '%y%m%d%H')"
+        feed(job, db.sql(f"FROM bars WHERE {hour} {fetched}").to_arrow_table())
+        return job
+
+    published = restart_with("< '24041116'").result().count()
+    with rows_read(spark) as reads:
+        restart_with("BETWEEN '24041116' AND '24041216'")
+        job = restart_with("> '24041216'")
+    assert reads.of("/drafts") and not reads.of("/history") and job.result().count() > published
+    job.close()
+    assert_same(job.result(), expected(db)[job.result().columns], atol=SIX_PLACES)
+    state = spark.read.format("statestore").load(f"{store.root}/_checkpoints/{job.name}")
+    assert 60 < state.selectExpr("max(size(value.groupState.t))").first()[0] <= most_carried
+
+
+def test_misdated_bars_neither_stall_the_stream_nor_hurry_a_slot(spark, store, feed):
+    def alerted() -> set[tuple]:
+        return {(row.symbol, row.alert_price) for row in job.result().collect()}
+
+    *history, last, _, later = half_hours(130)
+    job = TrendAlerts(Market(spark), store)
+    misdated = [bar(start, symbol="A") for start in half_hours(9, date(2030, 1, 1))]
+    feed(job, [*(bar(start, symbol=symbol) for start in [*history, last] for symbol in "ABC"), *misdated[:4]])
+    feed(job, misdated[4:])
+    feed(job, [bar(last, 11.0, delay=59, symbol=symbol, v=9000.0) for symbol in "AB"])
+    assert alerted() == set()
+    feed(job, [bar(later, symbol=symbol) for symbol in "ABC"])
+    assert alerted() == {("A", 11.0), ("B", 11.0)} and store.table(job.late_bars).read().isEmpty()
+
+
+def test_repaired_bars_count_in_later_live_slots_and_one_behind_the_state_is_set_aside(spark, store, feed):
+    def surges() -> list:
+        return sorted(row.cutoff for row in job.result().collect())
+
+    starts, job = half_hours(150), TrendAlerts(Market(spark), store)
+    feed(job, [*map(bar, starts[:140]), bar(starts[135], delay=900, v=9000.0)])
+    job.repair()
+    feed(job, [*map(bar, starts[140:142]), bar(starts[60], v=9000.0)])
+    job.close()
+    assert surges() == starts[136:143] and store.table(job.late_bars).read().count() == 2
+    job.repair()
+    assert surges()[0] == starts[61] and surges()[-7:] == starts[136:143]
