@@ -105,8 +105,12 @@ def label_columns(alert_price: str, data_end: date) -> dict[str, str]:
         columns[f"{name}_max"] = gap(f"array_max({highs})", "path_open")
         columns[f"{name}_min"] = gap(f"array_min({lows})", "path_open")
         columns[f"{name}_pct"] = gap(f"try_element_at({closes}, -1)", alert_price)
-    last_needed = clock.add_weekdays("to_date(cutoff)", max(DAY_HORIZONS.values()))
-    return {**columns, "label_complete": f"{last_needed} <= {clock.literal(data_end)}"}
+    return {**columns, "label_complete": is_complete(data_end)}
+
+
+def is_complete(data_end: date) -> str:
+    """SQL: whether data that ends on a date covers the longest horizon of a row's ``cutoff``."""
+    return f"{clock.add_weekdays('to_date(cutoff)', max(DAY_HORIZONS.values()))} <= {clock.literal(data_end)}"
 
 
 def with_labels(alerts: DataFrame, session: DataFrame, data_end: date, anchor: str = "hour") -> DataFrame:

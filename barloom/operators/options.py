@@ -45,8 +45,11 @@ from barloom.session import shuffle_partitions
 SNAPSHOT_VALUES = ("contract", "option_type", "high", "low", "volume")
 HOURLY_SNAPSHOT = ("underlying", "date", "hour", *SNAPSHOT_VALUES)
 DAILY_SNAPSHOT = ("underlying", "date", *SNAPSHOT_VALUES)
+_BAR_KEY = ("underlying", "contract", "date", "hour", "t")
+STANDING_ROW = (*_BAR_KEY, "bar_id", "h", "l", "v")
 
 INDEX_UNIVERSE, MON_WED_FRI_UNIVERSE = "index", "index_mwf"
+CLOSE_REACH = (1, 7)  # a close can centre the daily snapshots from so many days before it to so many after
 _WEEKLY_EXPIRIES = (4, 11, 18)  # three Fridays, in days from a Monday
 _SNAPSHOT_MEASURES = {"high": "max(h)", "low": "min(l)", "volume": "sum(v)"}
 _IN_SNAPSHOT_HOURS = f"hour BETWEEN {clock.OPEN_HOUR} AND {clock.FULL_HOURS[-1]}"
@@ -72,16 +75,19 @@ def usable_rows(option_bars: DataFrame) -> DataFrame:
     return _valid_weekday_bars(option_bars.where(IS_USABLE))
 
 
+def plain_rows(option_bars: DataFrame) -> DataFrame:
+    """The ``usable_rows`` of plain contracts, which are those whose root is the underlying."""
+    return usable_rows(option_bars.where(f"{CONTRACT_PARTS['root']} = underlying"))
+
+
 def member_rows(option_bars: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``usable_rows`` of some underlyings' plain contracts, which are those whose root is the underlying."""
-    plain = usable_rows(option_bars.where(f"{CONTRACT_PARTS['root']} = underlying"))
-    return plain.join(broadcast_if_small(members.select("underlying")), "underlying", "left_semi")
+    """The ``plain_rows`` of some underlyings."""
+    return plain_rows(option_bars).join(broadcast_if_small(members.select("underlying")), "underlying", "left_semi")
 
 
 def standing_rows(rows: DataFrame) -> DataFrame:
     """Of ``usable_rows``, the one with the highest id for each contract and time, with what snapshots need."""
-    key = ["underlying", "contract", "date", "hour", "t"]
-    return latest(rows.select(*key, "bar_id", "h", "l", "v"), key, "bar_id")
+    return latest(rows.select(*STANDING_ROW), _BAR_KEY, "bar_id")
 
 
 def invalid_contracts(option_bars: DataFrame) -> DataFrame:
@@ -186,15 +192,19 @@ def priced_weeks(members: DataFrame, calendar: Calendar, day_closes: DataFrame)
     return opening.select("underlying", "week_start", "close")
 
 
-def anchored_days(days: DataFrame, calendar: Calendar, day_closes: DataFrame) -> DataFrame:
-    """Give member days the ``close`` that centres their daily snapshot, dropping those without one.
+def with_pricing_day(days: DataFrame, calendar: Calendar) -> DataFrame:
+    """Give member days the ``pricing_day`` whose close centres their daily snapshot.
 
     An index fund is priced on its nearest expiry, and a stock on the Monday before, or Tuesday after a holiday.
     """
     nearest_expiry = "if(is_mwf AND weekday(date) IN (1, 3), date_add(date, 1), date)"
     week_anchor = calendar.week_opening(clock.week_start("date_sub(date, 1)"))
-    priced = derive(days, pricing_day=f"if(is_index, {nearest_expiry}, {week_anchor})")
-    return priced.join(day_closes.withColumnRenamed("date", "pricing_day"), ["underlying", "pricing_day"])
+    return derive(days, pricing_day=f"if(is_index, {nearest_expiry}, {week_anchor})")
+
+
+def anchored_days(days: DataFrame, day_closes: DataFrame) -> DataFrame:
+    """Give days ``with_pricing_day`` that day's ``close``, dropping those without one."""
+    return days.join(day_closes.withColumnRenamed("date", "pricing_day"), ["underlying", "pricing_day"])
 
 
 def _wanted(priced: DataFrame, band: StrikeBand, expiry: str) -> DataFrame:

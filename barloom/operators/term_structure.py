@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
@@ -22,6 +25,7 @@ SPREADS = {
 }
 
 _BLOCK_ROWS = 30
+_INPUT = ("symbol", "date", "hour", *MEASURES.values())
 
 
 def _names(*units: str) -> list[str]:
@@ -59,7 +63,61 @@ def term_structure(minutes: Series, session: DataFrame) -> DataFrame:
     the cutoff count, so the last day may be unfinished. The two sides meet in an as-of join: a union, in which each
     cutoff takes the last hour that ended by then.
     """
-    both = _minute_terms(minutes).unionByName(_hour_and_day_terms(session), allowMissingColumns=True)
+    return _terms(minutes, resample(session, "date", "hour"))
+
+
+def input_rows(minutes: DataFrame, session: DataFrame) -> DataFrame:
+    """All that the terms read, in one table: cleaned one-minute bars, and the hours of the half-hour ``session``."""
+    hours = select(resample(session, "date", "hour"), *_INPUT, ts="NULL", is_minute="false")
+    return select(minutes, *_INPUT, "ts", is_minute="true").union(hours)
+
+
+def terms_from(rows: DataFrame) -> DataFrame:
+    """What ``term_structure`` gives, from ``input_rows``."""
+    return _terms(Series.of(rows.where("is_minute")), rows.where("NOT is_minute").select(*_INPUT))
+
+
+def with_last_use(rows: DataFrame) -> DataFrame:
+    """Give ``input_rows`` the last date on which a window still holds them: its ``last_use`` of all.
+
+    After its ``last_own_use``, an hour counts only as part of its day. Both are ``date.max`` until enough rows follow.
+    """
+    minutes, days = Series.of(rows.where("is_minute")), "PARTITION BY symbol ORDER BY day_number"
+    minute_rows, hour_rows, day_rows = (max(terms) + 1 for terms in TERMS.values())
+
+    def until(function: str, window: str) -> str:
+        return f"coalesce({function} OVER ({window}), {clock.literal(date.max)})"
+
+    fine = minutes.segments(*_INPUT[1:], "is_minute", after=minute_rows)
+    fine = derive(fine, last_use=until(f"lead(date, {minute_rows})", minutes.order)).where("owned")
+    coarse = derive(
+        rows.where("NOT is_minute"),
+        last_own_use=until(f"lead(date, {hour_rows})", "PARTITION BY symbol ORDER BY date, hour"),
+        day_number="dense_rank() OVER (PARTITION BY symbol ORDER BY date)",
+    )
+    later_day = f"{days} RANGE BETWEEN {day_rows} FOLLOWING AND {day_rows} FOLLOWING"
+    coarse = select(coarse, *rows.columns, "last_own_use", last_use=until("max(date)", later_day))
+    return select(fine, *rows.columns, last_own_use="last_use", last_use="last_use").union(coarse)
+
+
+def marks_within(marks: Sequence[date], after: str, through: str) -> str:
+    """SQL: those of some dates that lie ``after`` one and up to another."""
+    return f"filter({clock.date_array(marks)}, mark -> mark > {after} AND mark <= {through})"
+
+
+def tails(rows: DataFrame, marks: Sequence[date]) -> DataFrame:
+    """For each of some dates, ``as_of``, the earlier rows ``with_last_use`` that the terms from then on read.
+
+    That is at most 451 minutes, 17 hours and 31 days of a symbol: older hours are folded into one row for their day.
+    """
+    needed = explode(rows, "as_of", marks_within(marks, "date", "last_use"))
+    parts = derive(needed, own_hour="if(as_of <= last_own_use, hour, NULL)")
+    key = ["as_of", "symbol", "date", "ts", "is_minute", "own_hour"]
+    return aggregate(parts, key, hour="max(hour)", c="max_by(c, hour)", v="sum(v)").drop("own_hour")
+
+
+def _terms(minutes: Series, hours: DataFrame) -> DataFrame:
+    both = _minute_terms(minutes).unionByName(_hour_and_day_terms(hours), allowMissingColumns=True)
     as_of = f"OVER (PARTITION BY symbol ORDER BY cutoff, fine IS NOT NULL {SO_FAR})"
     rows = derive(both, coarse=f"last(coarse, true) {as_of}").where("fine IS NOT NULL")
     terms = rows.selectExpr("symbol", "cutoff", "fine.*", "coarse.*")
@@ -84,10 +142,9 @@ def _minute_terms(minutes: Series) -> DataFrame:
     return select(cutoffs, "symbol", cutoff=clock.at_hour("date", "cutoff_hour"), fine=struct(*_names("M")))
 
 
-def _hour_and_day_terms(session: DataFrame) -> DataFrame:
+def _hour_and_day_terms(hours: DataFrame) -> DataFrame:
     """The ``coarse`` terms as they stand at the end of each traded hour."""
     hourly, daily = _names("H"), _names("D")
-    hours = resample(session, "date", "hour")
     hours = _formulas("hour", "H").over_series(hours, hourly, "PARTITION BY symbol ORDER BY date, hour")
 
     in_day = "OVER (PARTITION BY symbol, date ORDER BY hour)"

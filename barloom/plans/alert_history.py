@@ -8,13 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from barloom.functions import clock
-from barloom.functions.frames import derive
+from barloom.functions.frames import derive, select
 from barloom.market import Market
-from barloom.operators import alerts, bars, labels, options, retrospective, term_structure, validation
-from barloom.operators.calendar import within_dates
+from barloom.operators import alerts, backtest, bars, labels, options, retrospective, term_structure, validation
+from barloom.operators.calendar import NO_DATES, within_dates
+from barloom.plans.tails import Tails
 from barloom.session import cached, materialize
-from barloom.sources.arrivals import Arrivals
-from barloom.sources.scopes import Span, touched
+from barloom.sources.scopes import Span, touched, whole_weeks
 from barloom.sources.store import LOAD, Layout, Store
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,7 @@ STORED_ALERTS = Layout("alerts", by=("date", "hour"), folders=("date", LOAD))
 ALERTS_WITH_TERMS = Layout("alerts_with_term_structure", by=("date", "hour"), folders=("date",))
 CONTRACT_LISTINGS = Layout("contract_listings", by=("expiration_date", "underlying"), folders=("expiration_date",))
 ALERT_CONTRACTS = Layout("alert_contracts", by=("strategy", "date"), folders=("strategy", "week_start"))
+OPTION_RETURNS = Layout("option_backtest", by=ALERT_CONTRACTS.by, folders=ALERT_CONTRACTS.folders)
 COMBINED_PREDICTIONS = Layout("combined_predictions", by=("date", "slot"))
 
 
@@ -74,8 +75,10 @@ def merge_term_structure(
 ) -> DataFrame:
     """Write alerts beside the volatility term structure, for the slots that are unwritten or have gained rows.
 
-    What is missing is found from keys alone. The terms are then computed for just those symbols, up to the last gap.
+    What is missing is found from keys alone. The terms are then computed for just those symbols and dates, from their
+    bars and from stored tails of the earlier ones.
     """
+    tails = _current_tails(market, store)
     dates, table, key = Span(first, last), store.table(ALERTS_WITH_TERMS), ["symbol", "cutoff"]
     logged = market.alerts(first, last)
     term_keys = term_structure.cutoffs_of(within_dates(market.table("minute_bars"), first, last))
@@ -84,28 +87,65 @@ def merge_term_structure(
     gaps = materialize(new_alerts.select(*key).union(new_terms).distinct(), "unwritten-slots")
     gap_dates = touched(clock.with_hour(gaps), "date")
     if gap_dates["date"] or not table.exists():
-        needy, until = market.only(gaps.select("symbol").distinct()), max(gap_dates["date"], default=last)
-        terms = term_structure.term_structure(needy.minutes(until), within_dates(needy.session(), None, until))
+        computed = touched(clock.with_hour(gaps.join(term_keys, key, "left_semi")), "date")["date"]
+        needed = (computed[0], computed[-1]) if computed else NO_DATES
+        terms = term_structure.terms_from(tails.rows_for(*needed, gaps.select("symbol").distinct()))
         with cached(terms.join(gaps, key, "left_semi")) as terms:
             merged = term_structure.merge_with_alerts(logged.join(gaps, key, "left_semi"), terms)
             table.replace_keys(clock.with_hour(merged), gaps, **gap_dates)
+        tails.advance(computed)
     return table.read(date=dates)
 
 
+def _current_tails(market: Market, store: Store) -> Tails:
+    """The stored tails of the market's bars, revised for those that have landed behind them since the last run."""
+
+    def inputs(dates: Span, symbols: DataFrame | None) -> DataFrame:
+        chosen = market if symbols is None else market.only(symbols)
+        both = (within_dates(rows, dates.first, dates.last) for rows in (chosen.session_minutes(), chosen.session()))
+        return term_structure.input_rows(*both)
+
+    tails = Tails(store, "term_structure_tails", inputs)
+    half_hours, minutes = (market.arrivals(name, store, tails.name) for name in ("bars", "minute_bars"))
+    if tails.marks and (first := min(half_hours.dates + minutes.dates, default=date.max)) < tails.marks[-1]:
+        landed = derive(half_hours.rows, multiplier="30").unionByName(minutes.rows.where("multiplier = 1"))
+        days = derive(bars.usable_session_rows(landed), is_minute="multiplier = 1", date=clock.exchange_date("t"))
+        tails.revise(days.select("symbol", "is_minute", "date").distinct(), first)
+    half_hours.record()
+    minutes.record()
+    return tails
+
+
 def list_contracts(market: Market, store: Store, *, first: date | None = None, last: date | None = None) -> DataFrame:
     """Write each alert with the out-of-the-money contracts that its strategy could trade.
 
-    The date on which each contract was first seen is kept in a table, which takes in only the dates with new bars.
+    The date on which each contract was first seen is kept in a table, which takes in only newly landed files.
     """
-    dates, listings = Span(first, last), store.table(CONTRACT_LISTINGS)
-    arrivals = Arrivals.since(market.table("option_bars"), store.read_note(CONTRACT_LISTINGS.name))
-    if arrivals.dates or not listings.exists():
+    dates, listed = Span(first, last), clock.with_hour(_with_contracts(market, store, first, last))
+    return store.table(ALERT_CONTRACTS).replace(listed, date=dates).read(date=dates)
+
+
+def backtest_options(
+    market: Market, store: Store, *, first_week: date | None = None, last_week: date | None = None
+) -> DataFrame:
+    """Write what the alerts of whole weeks would have earned in each of their contracts, over one and three days."""
+    dates = whole_weeks(first_week, last_week)
+    listed = _with_contracts(market, store, dates.first, dates.last).where("size(contracts) > 0")
+    listed = materialize(listed.select("alert_id", "symbol", "strategy", "cutoff", "contracts"), "contract-lists")
+    held_until = dates.last and dates.last + timedelta(labels.PATH_DAYS)
+    ahead = within_dates(market.table("option_bars"), dates.first, held_until)
+    rows = derive(backtest.contract_returns(listed, ahead), date="to_date(cutoff)")
+    return store.table(OPTION_RETURNS).replace(rows, date=dates).read(date=dates)
+
+
+def _with_contracts(market: Market, store: Store, first: date | None, last: date | None) -> DataFrame:
+    listings, arrivals = store.table(CONTRACT_LISTINGS), market.arrivals("option_bars", store, CONTRACT_LISTINGS.name)
+    if not (arrivals.is_empty and listings.exists()):
         with cached(options.friday_listings(options.usable_rows(arrivals.rows))) as seen:
             listings.merge(seen, options.friday_listings, **touched(seen, "expiration_date"))
-        store.write_note(CONTRACT_LISTINGS.name, **arrivals.digests)
+        arrivals.record()
     coming = listings.read(expiration_date=Span(first, last and last + timedelta(6)))
-    listed = clock.with_hour(options.with_otm_contracts(market.alerts(first, last), coming))
-    return store.table(ALERT_CONTRACTS).replace(listed, date=dates).read(date=dates)
+    return options.with_otm_contracts(market.alerts(first, last), coming)
 
 
 def combine_predictions(market: Market, store: Store) -> DataFrame:

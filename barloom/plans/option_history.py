@@ -11,11 +11,11 @@ from barloom.functions.contracts import CONTRACT_PARTS
 from barloom.functions.frames import derive
 from barloom.market import Market
 from barloom.operators import options, put_call
-from barloom.operators.calendar import within_dates
+from barloom.operators.calendar import around, near_dates, within_dates
 from barloom.plans.ingest import capture_chains
-from barloom.session import cached
-from barloom.sources.scopes import Span, whole_hours, whole_weeks, within
-from barloom.sources.store import LOAD, Layout, Store
+from barloom.session import cached, materialize
+from barloom.sources.scopes import Span, touched, whole_hours, whole_weeks, within
+from barloom.sources.store import LOAD, Layout, Store, Table
 
 UNIVERSE = "options"
 PCR_STRATEGIES = ("gainers_call", "losers_put")
@@ -24,13 +24,14 @@ PCR_STRATEGIES = ("gainers_call", "losers_put")
 HOURLY_SNAPSHOTS = Layout("option_snapshots/hourly", ("source", "date", "hour", "underlying"), ("source", "date"))
 WEEKLY_SNAPSHOTS = Layout("option_snapshots/weekly", by=("date", "hour", "underlying"), folders=("date",))
 DAILY_SNAPSHOTS = Layout("option_snapshots/daily", by=("date", "underlying"), folders=("date", LOAD))
+DAYS_WITHOUT_ROWS = Layout("option_snapshots/days_without_rows", by=("date",), folders=("month_start",))
 DAYS_WITHOUT_CLOSE = Layout("option_snapshots/days_without_close", by=("date",), folders=("year_start",))
 PCR_FEATURES = Layout("pcr_features", by=("date", "hour"), folders=("date",))
 LIVE_PCR_FEATURES = Layout("live/pcr_features", by=("date", "hour"))
 POOLED_RATIOS = Layout("pcr_pooled", by=("date", "hour"), folders=("date",))
 PCR_ALERTS = Layout("alerts_with_pcr", by=("date", "strategy", "hour"), folders=("date",))
 
-_WEEK = timedelta(7)
+_FEW_UNDERLYINGS = 100
 _NO_HOUR = datetime(1970, 1, 3)
 
 
@@ -73,15 +74,38 @@ def backfill_hourly(
 def backfill_daily(
     market: Market, store: Store, *, first: date | None = None, last: date | None = None, universe: str = UNIVERSE
 ) -> DataFrame:
-    """Build the daily snapshots of just the underlying-days that the store lacks, and return the whole store."""
+    """Build the daily snapshots of just the underlying-days that the store lacks, and return the whole store.
+
+    Only the bars of those days are read. A day that gives no rows is noted, and tried again once new bars land for it.
+    """
     calendar, table = market.calendar(first, last), store.table(DAILY_SNAPSHOTS)
-    members = options.underlyings(market.table("universes"), universe)
-    expected = calendar.on_each_date(members)
-    closes = _closes(market, calendar.first - _WEEK, calendar.last + _WEEK)
-    lacking = table.lacking(expected, "date", "underlying", date=Span(calendar.first, calendar.last))
-    gaps = options.anchored_days(lacking, calendar, closes)
-    wanted = options.wanted_daily(_member_rows(market, members, calendar.first, calendar.last), gaps)
-    return table.append(options.daily_snapshots(wanted)).read()
+    fruitless = _fruitless_days(market, store)
+    members, dates = options.underlyings(market.table("universes"), universe), Span(calendar.first, calendar.last)
+    expected = options.with_pricing_day(calendar.on_each_date(members), calendar)
+    lacking = table.lacking(expected, "date", "underlying", date=dates)
+    gaps = materialize(fruitless.lacking(lacking, *expected.columns, date=dates), "gaps")
+    found = touched(gaps, "date", "pricing_day")
+    if found["date"] or not table.exists():
+        session = near_dates(market.session(), found["pricing_day"])
+        traded = near_dates(market.table("option_bars"), found["date"])
+        names = [row.underlying for row in gaps.select("underlying").distinct().take(_FEW_UNDERLYINGS + 1)]
+        if len(names) <= _FEW_UNDERLYINGS:
+            session, traded = within(session, symbol=names), within(traded, underlying=names)
+        days = options.anchored_days(gaps, options.closes(session))
+        table.append(options.daily_snapshots(options.wanted_daily(options.member_rows(traded, members), days)))
+        fruitless.extend_folders(table.lacking(gaps, "date", "underlying", date=found["date"]))
+    return table.read()
+
+
+def _fruitless_days(market: Market, store: Store) -> Table:
+    """The underlying-days that gave no snapshot rows, less the dates that bars landed since then could change."""
+    table = store.table(DAYS_WITHOUT_ROWS)
+    for name, reach in (("option_bars", (0, 0)), ("bars", options.CLOSE_REACH)):
+        arrivals = market.arrivals(name, store, DAYS_WITHOUT_ROWS.name)
+        if table.exists() and arrivals.dates:
+            table.clear(date=around(arrivals.dates, *reach))
+        arrivals.record()
+    return table
 
 
 def backfill_weekly(

@@ -8,7 +8,7 @@ from barloom.market import Market
 from barloom.operators import alerts, bars, intraday
 from barloom.operators.labels import LABELS
 from barloom.operators.retrospective import DISPERSIONS, RANGE_MEANS
-from barloom.plans import alert_history
+from barloom.plans import alert_history, nightly
 from barloom.sources.store import Store
 
 _ALERT = ("alert_id", "symbol", "cutoff")
@@ -69,6 +69,16 @@ def otm_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.selectExpr("alert_id", "symbol", "option_type", "expiry_1wk", "expiry_2wk", "contracts")
 
 
+def option_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entry price and best, worst and closing return of each alert's contracts, over one and three days."""
+    return alert_history.backtest_options(Market(spark, data_dir), Store.scratch(spark)).drop("date")
+
+
+def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with its labels, volatility terms, contracts and option volumes, after three end-of-day runs."""
+    return nightly.rehearse(Market(spark, data_dir), Store.scratch(spark)).drop("alert_price", "date")
+
+
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every strategy's newest batch of hosted-model scores."""
     return alert_history.combine_predictions(Market(spark, data_dir), Store.scratch(spark))
