@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import round_even
-from barloom.session import cores, estimated_bytes, shuffle_partitions, underfills_cores
+from barloom.session import broadcast_limit, cores, estimated_bytes, shuffle_partitions, underfills_cores
 
 SO_FAR = "ROWS UNBOUNDED PRECEDING"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -102,7 +102,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str, salts: int = 32) -> DataFrame:
-    """An inner join that spreads each key's ``rows`` by the column ``by``, for a far smaller ``table``."""
+    """An inner join that spreads each key's ``rows`` by the column ``by``, for a far smaller ``table``.
+
+    A table that is known to be small is broadcast instead, and the rows stay where they are.
+    """
+    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
+        return rows.join(F.broadcast(table), list(keys))
     copies = explode(table, "_salt", f"sequence(0, {salts - 1})")
     return derive(rows, _salt=f"pmod(hash({by}), {salts})").join(copies, [*keys, "_salt"]).drop("_salt")
 
