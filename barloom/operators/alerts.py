@@ -7,16 +7,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from barloom.functions.frames import aggregate, array, derive, explode, latest, round_doubles
+from barloom.functions.numeric import double
 from barloom.operators.features import CD_VOL, CD_VOL_INPUTS, PLACES
 from barloom.operators.indicators import daily_indicators
 from barloom.operators.labels import LABELS
 
-# Alert types and their thresholds. Comparisons are strict, and a null matches nothing.
-TREND_RULES = {
-    "cdvol_gainers": "cd_vol > 0.36D",
-    "cdvol_losers": "cd_vol < -0.21D",
-    "volume_diff": "volume_14_56MA_diff > 0.078D",
+# Each alert type's measure and comparison, and its threshold. Comparisons are strict, and a null matches nothing.
+TREND_TESTS = {
+    "cdvol_gainers": ("cd_vol", ">"),
+    "cdvol_losers": ("cd_vol", "<"),
+    "volume_diff": ("volume_14_56MA_diff", ">"),
 }
+FIXED_THRESHOLDS = {"cdvol_gainers": 0.36, "cdvol_losers": -0.21, "volume_diff": 0.078}
+
+
+def trend_rules(thresholds: Mapping[str, float]) -> dict[str, str]:
+    """Each alert type's condition, with ``thresholds`` in the place of the fixed ones."""
+    limits = FIXED_THRESHOLDS | dict(thresholds)
+    return {name: f"{measure} {sign} {double(limits[name])}" for name, (measure, sign) in TREND_TESTS.items()}
+
+
+TREND_RULES = trend_rules(FIXED_THRESHOLDS)
 MOVER_RULES = {"gt": "close_diff > 0.025D", "lt": "close_diff < -0.025D"}
 
 TREND_INPUTS = (*CD_VOL_INPUTS, "volume_14_56MA_diff")

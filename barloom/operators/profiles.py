@@ -16,7 +16,7 @@ ALERT_MEASURES = {"volume_14_56MA_diff": "volume_14_56MA_diff", "cd_vol": CD_VOL
 PROFILED = ALERT_MEASURES | {name: name for name in ("volume_cycle_z_scores", "return_vol_8H", "range_volatility")}
 
 
-def _values(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
+def measure_values(rows: DataFrame, features: Mapping[str, str] = ALERT_MEASURES) -> DataFrame:
     """One row per non-null ``value`` of each ``feature``."""
     pairs = array(struct(feature=repr(name), value=sql) for name, sql in features.items())
     return inline(rows, pairs).where("value IS NOT NULL")
@@ -33,7 +33,7 @@ def feature_profile(
     by_time = array(struct(dimension=repr(name), group_value=f"string({sql})") for name, sql in periods.items())
     by_list = f"transform(coalesce(lists, array()), name -> {struct(dimension=repr('universe'), group_value='name')})"
     rows = snapshots.join(aggregate(universes, ["symbol"], lists="collect_set(universe)"), "symbol", "left")
-    values = _values(derive(rows, groups=f"concat({by_time}, {by_list})"), features)
+    values = measure_values(derive(rows, groups=f"concat({by_time}, {by_list})"), features)
     return describe(inline(values, "groups"), ["feature", "dimension", "group_value"], percentiles)
 
 
@@ -44,7 +44,7 @@ def threshold_percentiles(
 
     Mergeable sketches do the work, so nothing is sorted or shuffled whole.
     """
-    values = explode(_values(rows, ALERT_MEASURES), "hour_group", "array('all', string(hour(cutoff)))")
+    values = explode(measure_values(rows), "hour_group", "array('all', string(hour(cutoff)))")
     shares = array(double(percent / 100) for percent in percentiles)
     sketch = f"percentile_approx(value, {shares}, {accuracy})"
     groups = aggregate(values, ["feature", "hour_group"], n="count(*)", estimates=sketch)
