@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.market import Market
-from barloom.operators import alerts, features, profiles
+from barloom.operators import alerts, classifier, features, profiles
 from barloom.operators.point_in_time import LIVE_HISTORY, TRAINING_HISTORY
 from barloom.operators.scoring import PREDICTION_COLUMNS
-from barloom.plans import live, publishing, training
+from barloom.plans import calibration, live, publishing, training
 from barloom.sources.store import Store
 
 
@@ -100,3 +100,17 @@ def threshold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_strategy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strategy's examples with their split, label and the prediction of a newly fitted classifier."""
     return training.train_classifiers(Market(spark, data_dir), Store.scratch(spark))
+
+
+def model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live predictions of the test dates from newly fitted, saved and reloaded classifiers, beside the trees'."""
+    market, store = Market(spark, data_dir), Store.scratch(spark)
+    _, first_test = classifier.split_dates(market.calendar())
+    scores = live.roll_out(market, store, models=training.save_classifiers(market, store), first_slot=first_test)
+    newer, *copied = PREDICTION_COLUMNS
+    return scores.selectExpr("strategy", "symbol", "cutoff", "model", newer, "incumbent_prediction", *copied)
+
+
+def threshold_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's alert thresholds, from the four weeks before, and the alerts that they and the fixed ones raise."""
+    return calibration.recalibrate(Market(spark, data_dir), Store.scratch(spark))
