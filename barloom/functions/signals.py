@@ -1,10 +1,12 @@
-"""The few signal transforms that Spark has no expression for. Each works on one segment of one series."""
+"""The few signal transforms that Spark has no expression for. Each works on one segment of one series, or on a
+matrix of its windows: one to a row, each filled up behind its own length with copies of its last value.
+"""
 
 from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from math import comb, nan, sqrt
+from math import comb
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -13,6 +15,8 @@ from pyspark import cloudpickle
 # These functions travel inside the tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BAND = 16  # how many coefficients of every row one small matrix product gives
+
 
 def tallest_peak_lags(x: np.ndarray, window: int, batch: int = 4096) -> np.ndarray:
     """For the window starting at each row, the lag of its tallest autocorrelation peak; 0 without one."""
@@ -89,42 +93,74 @@ def wavelet_split(x: np.ndarray, scaling: np.ndarray, levels: int) -> tuple[list
     return bands, [np.bincount(rows, energy, len(x)) for energy in (*energies, detail**2)]
 
 
-def _last_and_spread(x: np.ndarray, ddof: int) -> tuple[float, float]:
-    """The last value less the mean, and the standard deviation."""
-    centred = x - x.sum() / len(x)
-    return centred[-1], sqrt(centred @ centred / (len(x) - ddof))
+def _banded(rows: np.ndarray, taps: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:
+    """Multiply by a band matrix, whose one block has the taps at ``places`` and repeats every ``step`` columns."""
+    block = np.where((places >= 0) & (places < len(taps)), taps[places % len(taps)], 0.0)
+    runs = sliding_window_view(rows, len(block), axis=1)[:, ::step]
+    return (runs.reshape(-1, len(block)) @ block).reshape(len(rows), -1)
+
+
+def _analyse_windows(windows: np.ndarray, lengths: np.ndarray, taps: np.ndarray) -> np.ndarray:
+    """``_analyse`` for windows that are no shorter than the filter, each mirrored at its own end."""
+    (count, width), lead, rows = windows.shape, len(taps) - 2, np.arange(len(windows))[:, None]
+    size, beyond = (width + lead + 1) // 2, np.arange(lead + 1)
+    padded = np.zeros((count, 2 * (size + -size % _BAND) + lead + 1))
+    padded[:, :lead], padded[:, lead : lead + width] = windows[:, lead - 1 :: -1], windows
+    padded[rows, lead + lengths + beyond] = windows[rows, lengths - 1 - beyond]
+    return _banded(padded, taps, np.arange(2 * _BAND + lead)[:, None] - 2 * np.arange(_BAND), 2 * _BAND)[:, :size]
+
+
+def _rebuild_windows(coefficients: np.ndarray, taps: np.ndarray, width: int) -> np.ndarray:
+    lead, padded = len(taps) - 2, np.hstack([coefficients, np.zeros((len(coefficients), _BAND))])
+    places = np.arange(2 * _BAND) + lead - 2 * np.arange(_BAND + lead // 2)[:, None]
+    return _banded(padded, taps, places, _BAND)[:, :width]
+
+
+def _centred(windows: np.ndarray, lengths: np.ndarray, ddof: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows less their means, and their standard deviations."""
+    own = np.arange(windows.shape[1]) < lengths
+    centred = (windows - windows.sum(axis=1, where=own, keepdims=True) / lengths) * own
+    return centred, np.sqrt(np.einsum("ij,ij->i", centred, centred)[:, None] / (lengths - ddof))
+
+
+def _last(windows: np.ndarray, lengths: np.ndarray, rows: int) -> np.ndarray:
+    """The last values of each window, newest first, and 0 before its start."""
+    places = lengths - 1 - np.arange(rows)
+    return np.take_along_axis(windows, places.clip(0), axis=1) * (places >= 0)
 
 
-def closing_details(x: np.ndarray, scaling: np.ndarray, levels: int = 4, rows: int = 20) -> list[float]:
-    """At the last row: the z-scores of the coarsest and the finest detail band, and the ratio of their recent spreads.
+def closing_details(x: np.ndarray, lengths: np.ndarray, scaling: np.ndarray, levels: int = 4, rows: int = 20) -> list:
+    """At each window's end: the z-scores of the coarsest and finest detail band, and the ratio of their recent spreads.
 
-    Each is NaN where its divisor is at most a millionth of the largest value, and so might be rounding alone.
+    Each is a column, as ``lengths`` is. It is NaN where its divisor is at most a millionth of the largest value, and so
+    might be rounding alone.
     """
-    wavelet, smoothed = _wavelet(scaling), [x]
+    wavelet, smoothed = _wavelet(scaling), [(x, lengths)]
     while len(smoothed) < levels:
-        smoothed.append(_analyse(smoothed[-1], scaling))
-    coarse, fine = (_rebuild(_analyse(y, wavelet), wavelet, len(y)) for y in (smoothed[-1], x))
-    for finer in reversed(smoothed[:-1]):
-        coarse = _rebuild(coarse, scaling, len(finer))
-    recent = [_last_and_spread(band[-rows:], ddof=1)[1] for band in (coarse, fine)]
-    quotients, least = [_last_and_spread(coarse, ddof=0), _last_and_spread(fine, ddof=0), recent], 1e-6 * abs(x).max()
-    return [dividend / divisor if divisor > least else nan for dividend, divisor in quotients]
+        smoothed.append((_analyse_windows(*smoothed[-1], scaling), (smoothed[-1][1] + len(scaling) - 1) // 2))
+    ends = smoothed[-1], smoothed[0]
+    coarse, fine = (_rebuild_windows(_analyse_windows(y, own, wavelet), wavelet, y.shape[1]) for y, own in ends)
+    for finer, _ in reversed(smoothed[:-1]):
+        coarse = _rebuild_windows(coarse, scaling, finer.shape[1])
+    bands, least = [_centred(band, lengths, ddof=0) for band in (coarse, fine)], 1e-6 * abs(x).max(axis=1)[:, None]
+    recent = [_last(band, lengths, rows).std(axis=1, ddof=1, keepdims=True) for band, _ in bands]
+    quotients = [*((_last(band, lengths, 1), spread) for band, spread in bands), recent]
+    return [dividend / np.where(divisor > least, divisor, np.nan) for dividend, divisor in quotients]
 
 
-def closing_cycles(volumes: np.ndarray, day_bars: int = 14, week_bars: int = 70, epsilon: float = 1e-8) -> list[float]:
-    """At the last row: the centred daily and weekly means, their difference, its z-score, and the two strengths.
+def closing_cycles(volumes: np.ndarray, lengths: np.ndarray, cycles: tuple = (14, 70), epsilon: float = 1e-8) -> list:
+    """At each window's end: the centred daily and weekly means, their difference, its z-score, and the two strengths.
 
-    Rows beyond the end count 0. The score is taken over the last tenth of the series.
+    Rows beyond the end count 0. The score is taken over the last tenth of the window.
     """
-    span = len(volumes) // 10
-    daily, weekly = (
-        np.correlate(volumes[-span - bars :], np.ones(bars), "full")[: -(bars // 2)][-span:] / bars
-        for bars in (day_bars, week_bars)
-    )
-    excess, spread = _last_and_spread(daily - weekly, ddof=1)
-    deviation = _last_and_spread(volumes - volumes[0], ddof=0)[1] or nan
-    levels = [daily[-1], weekly[-1]]
-    return [*levels, daily[-1] - weekly[-1], excess / (spread + epsilon), *(level / deviation for level in levels)]
+    spans = lengths // 10
+    recent = _last(volumes, lengths, spans.max() + max(cycles) // 2)
+    older_by = np.arange(recent.shape[1])[:, None] - np.arange(spans.max())
+    daily, weekly = (recent @ (1.0 * (abs(2 * older_by - 1) < bars)) / bars for bars in cycles)
+    excess, spread = _centred(daily - weekly, spans, ddof=1)
+    _, deviation = _centred(volumes - volumes[:, :1], lengths, ddof=0)
+    levels, deviation = [daily[:, :1], weekly[:, :1]], np.where(deviation > 0, deviation, np.nan)
+    return [*levels, levels[0] - levels[1], excess[:, :1] / (spread + epsilon), *(mean / deviation for mean in levels)]
 
 
 def natural_spline(knots: np.ndarray, values: np.ndarray, at: np.ndarray, sweeps: int = 24) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Wavelet and volume-cycle signals at every cutoff, each taken from that cutoff's own history alone.
 
 Both transforms look ahead within a series and are anchored at its start, so no cutoff can reuse another's values.
-Rather than copying a history for each cutoff, Spark sends a symbol's bars once per block of dates, and the task slides
-over them.
+Rather than copying a history for each cutoff, Spark sends a symbol's bars once per block of dates, and the task lays
+the histories of many cutoffs side by side and transforms them together, by matrix products.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ WAVELET_COLUMNS = tuple(
 SIGNAL_COLUMNS = (*CYCLE_COLUMNS, *WAVELET_COLUMNS)
 
 _FEWEST_BARS = 70  # one weekly cycle
+_MATRIX_CELLS = 2**15
 
 
 def signals_at_cutoffs(session: DataFrame, calendar: Calendar, history: History) -> DataFrame:
@@ -50,10 +51,15 @@ def signals_at_cutoffs(session: DataFrame, calendar: Calendar, history: History)
         returns = closes[1:] / closes[:-1] - 1
         starts, ends = np.searchsorted(ts, openings[own]), np.searchsorted(ts, cutoffs[own])
         enough = ends - starts >= fewest
-        values = np.empty((enough.sum(), len(SIGNAL_COLUMNS)))
-        for row, start, end in zip(values, starts[enough], ends[enough]):
-            series = volumes[start:end], ranges[start:end], returns[start : end - 1]
-            row[:] = [*closing_cycles(series[0]), *(value for x in series for value in closing_details(x, scaling))]
+        starts, lengths = starts[enough, None], (ends - starts)[enough, None]
+        values, size = np.empty((len(starts), len(SIGNAL_COLUMNS))), _MATRIX_CELLS // lengths.max(initial=1) + 1
+        for batch in (slice(first, first + size) for first in range(0, len(starts), size)):
+            series = [
+                (x[starts[batch] + np.minimum(np.arange(rows.max()), rows - 1)], rows)
+                for x, rows in ((volumes, lengths[batch]), (ranges, lengths[batch]), (returns, lengths[batch] - 1))
+            ]
+            details = (column for windows in series for column in closing_details(*windows, scaling))
+            values[batch] = np.hstack([*closing_cycles(*series[0]), *details])
         columns = {name: pa.array(column, mask=~np.isfinite(column)) for name, column in zip(SIGNAL_COLUMNS, values.T)}
         symbol = pa.repeat(bars["symbol"][0], len(values))
         return pa.table({"symbol": symbol, "cutoff": cutoffs[own][enough], **columns})
