@@ -1,7 +1,8 @@
 """The archive of CSV snapshots, laid out as ``dataset/desk/yyyy/MM/dd/HH[-30].csv``.
 
-Headers have changed over the years, and Spark's CSV reader binds columns by position. Each file is therefore
-taken whole, as one row, and its columns are bound by name, file by file, in a single pass over all versions.
+Headers have changed over the years, and Spark's CSV reader binds columns by position. A file is therefore
+taken as one row, and its columns are bound by name, file by file, in a single pass over all versions. A large file is
+read by many tasks, and becomes one row for every thousand lines, each with the header in front.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.frames import derive, derive_once, listed, spread
+from barloom.functions.frames import aggregate, derive, derive_once, listed, select, spread
 from barloom.functions.numeric import finite
-from barloom.sources.files import SharedPath
+from barloom.session import materialize
+from barloom.sources.files import SharedPath, literally
 from barloom.sources.schemas import TABLES
 from barloom.sources.scopes import Span, within
 
@@ -25,6 +27,9 @@ VALUE_COLUMNS = (
 )
 ORIGIN_COLUMNS = ("file_path", "line", "dataset", "desk", "cutoff")
 
+WHOLE_FILE_BYTES = 16 * 2**20
+
+_PART_LINES = 1000
 _TITLES = {name: "H-L" if name == "H_L" else name for name in ("symbol", *VALUE_COLUMNS)}
 _PATH = r"^[^/]+/[^/]+/(?!0000)\d{4}/\d{2}/\d{2}/\d{2}(-30)?\.csv\z"
 _PATH_DEPTH = 6
@@ -32,23 +37,55 @@ _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
 def read_folder(
-    spark: SparkSession, folder: str, prefix: str = "", first: date | None = None, last: date | None = None
+    spark: SparkSession,
+    folder: str,
+    prefix: str = "",
+    first: date | None = None,
+    last: date | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read an archive folder as one row per file, like the ``snapshot_files`` table.
 
     ``prefix`` gives leading folders, such as ``trend/desk1``. With both dates given, only their months are listed.
     Missing files are skipped. One that cannot be read fails the run, which would otherwise erase its stored rows.
+
+    A file of over ``whole_file_bytes`` gives several rows, each of which knows the number of ``lines_before`` it.
     """
     folders = SharedPath(spark, folder).glob(_folder_pattern(prefix, first, last))
     if not folders:
         return spark.createDataFrame([], TABLES["snapshot_files"])
     reader = spark.read.format("binaryFile").option("ignoreMissingFiles", "true")
-    files = reader.load(folders, recursiveFileLookup=True, pathGlobFilter="*.csv").selectExpr(
-        f"substring_index(path, '/', -{_PATH_DEPTH}) AS file_path",
-        "modificationTime AS modified_at",
-        "string(content) AS body",
+    files = select(
+        reader.load(folders, recursiveFileLookup=True, pathGlobFilter="*.csv"),
+        "path",
+        "length",
+        file_path=f"substring_index(path, '/', -{_PATH_DEPTH})",
+        modified_at="modificationTime",
+        body="string(content)",
+    )
+    files = snapshot_files(files, first, last)
+    rows = select(files.where(f"length <= {whole_file_bytes}"), "file_path", "modified_at", "body", lines_before="0")
+    large = [literally(row.path) for row in files.where(f"length > {whole_file_bytes}").select("path").collect()]
+    return rows.union(_in_parts(spark, large)) if large else rows
+
+
+def _in_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Cut files into runs of lines. Only the runs' sizes and first lines meet per file, to number and to head them."""
+    lines = select(
+        spark.read.option("ignoreMissingFiles", "true").text(paths, lineSep="\n"),
+        "value",
+        file_path=f"url_decode(replace(substring_index(_metadata.file_path, '/', -{_PATH_DEPTH}), '+', '%2B'))",
+        modified_at="_metadata.file_modification_time",
+        block="_metadata.file_block_start",
+        place="monotonically_increasing_id()",
     )
-    return snapshot_files(files, first, last).select(*files.columns)
+    key = ["file_path", "modified_at", "block", "part"]
+    in_order = "sort_array(collect_list(struct(place, value))).value"
+    parts = materialize(aggregate(derive(lines, part=f"place div {_PART_LINES}"), key, lines=in_order), "file-parts")
+    so_far = "OVER (PARTITION BY file_path ORDER BY block, part)"
+    heads = select(parts, *key, before=f"sum(size(lines)) {so_far} - size(lines)", header=f"first(lines[0]) {so_far}")
+    body = r"concat_ws('\n', if(before > 0, header, NULL), lines)"
+    return select(parts.join(heads, key), *key[:2], body=body, lines_before="int(greatest(before - 1, 0))")
 
 
 def _folder_pattern(prefix: str, first: date | None, last: date | None) -> str:
@@ -86,6 +123,7 @@ def split_lines(files: DataFrame, header: str = "header") -> DataFrame:
     lines = derive(renamed, **places).selectExpr("*", "posexplode(lines) AS (line, _text)").drop("lines")
     return derive(
         derive_once(lines.where("line > 0"), cells="split(_text, ',')").drop("_text"),
+        line="line + lines_before" if "lines_before" in files.columns else "line",
         symbol="get(cells, _at_symbol)",
         problem="""CASE
             WHEN size(cells) != size(header) THEN 'cell_count'

@@ -7,9 +7,11 @@ from datetime import date, datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 
+from barloom.session import scoped_defaults
 from barloom.sources import archive, responses
 from tests.support.compare import assert_same
 from tests.support.made_up import at, table
+from tests.support.reads import rows_read
 
 REASONS = {
     None: "empty",
@@ -149,3 +151,21 @@ def test_folder_of_files_reads_like_the_table(spark, medium_dir, tmp_path, prefi
         assert all(rows.isEmpty() for rows in typed)
     else:
         assert_same(*typed)
+
+
+def test_a_large_file_is_read_by_several_tasks_with_the_same_rows_and_line_numbers(spark, tmp_path):
+    lines = ["" if k % 97 == 0 else f"{k},é{k}" + ",1.5" * (1 + (k % 89 == 0)) for k in range(5000)]
+    bodies = {
+        "trend/a +%20/2023/01/02/10.csv": "\r\n".join([",symbol,rsi", *lines]),
+        "trend/d/2023/01/02/10.csv": "\n".join(["rsi,symbol,H-L", *lines, ""]),
+        "trend/d/2023/01/02/11.csv": "symbol,rsi\nSMALL,7\n",
+    }
+    for path, body in bodies.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(body.encode())
+    with scoped_defaults(spark, {"spark.sql.files.maxPartitionBytes": 20_000}), rows_read(spark) as reads:
+        parts = archive.read_folder(spark, str(tmp_path), whole_file_bytes=1000)
+    assert reads.of("/10.csv") == 10_002 and reads.most_in_a_task("/10.csv") < 2000
+    split, whole = archive.split_lines(archive.snapshot_files(parts)), archive.split_lines(files(spark, bodies))
+    for rows_of in (archive.typed_rows, archive.rejected_lines):
+        assert_same(rows_of(split), rows_of(whole))
