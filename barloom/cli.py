@@ -10,7 +10,19 @@ from datetime import date, datetime
 
 from barloom.market import Market
 from barloom.operators.validation import ValidationFailed
-from barloom.plans import alert_history, archive, daily, ingest, live, option_history, publishing, streams, training
+from barloom.plans import (
+    alert_history,
+    archive,
+    calibration,
+    daily,
+    ingest,
+    live,
+    nightly,
+    option_history,
+    publishing,
+    streams,
+    training,
+)
 from barloom.session import build_session
 from barloom.sources.store import Store
 
@@ -27,12 +39,19 @@ JOBS: dict[str, Callable] = {
     "hourly-cycle": live.hourly_cycle,
     "hourly-gate": live.hourly_gate,
     "score": live.score_slots,
+    "roll-out": live.roll_out,
     "export-slots": publishing.export_slots,
     "scorecard": publishing.judge_predictions,
     "training-set": training.backfill,
     "refresh-training-set": training.refresh,
     "training-signals": training.backfill_signals,
     "train-classifiers": training.train_classifiers,
+    "save-classifiers": training.save_classifiers,
+    "summarize-measures": calibration.summarize_measures,
+    "set-thresholds": calibration.set_thresholds,
+    "recalibrate": calibration.recalibrate,
+    "nightly": nightly.update,
+    "rehearse-nightly": nightly.rehearse,
     "daily-table": daily.build_daily_table,
     "options-hourly": option_history.backfill_hourly,
     "options-daily": option_history.backfill_daily,
@@ -47,6 +66,7 @@ JOBS: dict[str, Callable] = {
     "alert-dispersion": alert_history.add_dispersion,
     "alert-term-structure": alert_history.merge_term_structure,
     "alert-contracts": alert_history.list_contracts,
+    "backtest-options": alert_history.backtest_options,
     "combine-predictions": alert_history.combine_predictions,
     "archive-scan": archive.scan,
     "archive-repair": archive.repair,
@@ -79,6 +99,16 @@ OPTIONS = {
     "universe": {"help": "name of a ticker list"},
     "universes": {"nargs": "+", "help": "names of ticker lists (default: all)"},
     "strategies": {"nargs": "+", "help": "strategies to score"},
+    "models": {
+        "nargs": "+",
+        "type": lambda text: text.partition("=")[::2],
+        "metavar": "STRATEGY=MODEL[@VERSION]",
+        "help": "saved models that score in the place of the configured trees",
+    },
+    "recalibrated": {**_FLAG, "help": "use the thresholds that are stored for the week"},
+    "history_days": {"type": int, "help": "how many days before a week set its thresholds"},
+    "landing": {"metavar": "FOLDER", "help": "where files land, in a folder per table"},
+    "snapshots": {**_FLAG, "help": "also export each slot's whole feature snapshot"},
     "environment": {"help": "keeps the output of, say, dev and prod apart"},
     "anchor": {"choices": ["hour", "cutoff"], "help": "where the path of a label starts"},
     "archive": {"metavar": "FOLDER", "help": "a folder of CSV snapshots (default: the snapshot_files table)"},
@@ -104,10 +134,12 @@ def parser() -> argparse.ArgumentParser:
         command.add_argument("--benchmark", default=Market.BENCHMARK, help="the whole-market benchmark symbol")
         command.add_argument("--index", default=Market.INDEX, help="the main index fund")
         command.add_argument("--folder-per-key", action="store_true", help="make a folder level of every table key")
+        command.add_argument("--buckets", type=int, default=1, help="split new tables' dates by a hash of the symbol")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **OPTIONS[parameter.name])
+                given = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+                command.add_argument(flag, **given, **OPTIONS[parameter.name])
     return root
 
 
@@ -118,7 +150,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("barloom").setLevel(logging.INFO)
     spark = build_session()
     market = Market(spark, options.pop("data"), benchmark=options.pop("benchmark"), index=options.pop("index"))
-    store = Store(spark, options.pop("output"), options.pop("folder_per_key"))
+    store = Store(spark, options.pop("output"), options.pop("folder_per_key"), options.pop("buckets"))
     try:
         JOBS[options.pop("job")](market, store, **options)
     except ValidationFailed as failure:
