@@ -8,7 +8,8 @@ The posterior of a language is the product of three factors:
   towards the rest of the domain, that towards the rest of the address suffix, and that towards the whole corpus and,
   for a country's suffix, the country's language.
 
-A long text decides for itself. A short or mixed one is settled by its surroundings.
+A long text decides for itself. A short or mixed one is settled by its surroundings. One more class stands for all
+unknown languages. It wins where the best language fits a text little better than it fits the other languages' texts.
 """
 
 from __future__ import annotations
@@ -53,6 +54,8 @@ _BUCKET_BITS = 16
 _BUCKET_MULTIPLIER = np.uint32(0x9E3779B1)
 # The share of a language's trigrams that may be any at all, such as those of names and quotations.
 _FOREIGN_SHARE = 0.1
+# A text is in a language once its fit has come this far, from that of the closest other language to that of its own.
+_LEAST_FIT = 1 / 3
 
 _HOST = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)"
 _DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+)|^[^.]+)$"
@@ -62,10 +65,14 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|
 
 @dataclass(frozen=True)
 class TextModel:
-    """For each of the ``languages`` and each trigram bucket, the log of its probability over the uniform one."""
+    """For each of the ``languages`` and each trigram bucket, the log of its probability over the uniform one.
+
+    ``floors`` has each language's mean log ratio below which a text is more likely in an unknown language.
+    """
 
     languages: tuple[str, ...]
     log_ratios: Broadcast
+    floors: tuple[float, ...]
 
 
 def fit_text_model(docs: DataFrame, label: str = "lang") -> TextModel:
@@ -86,9 +93,17 @@ def fit_text_model(docs: DataFrame, label: str = "lang") -> TextModel:
     cells = aggregate(numbered.mapInArrow(count, "cell long, count long"), ["cell"], count="sum(count)").toArrow()
     counts = np.zeros((len(languages), 1 << _BUCKET_BITS))
     counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    ratios = counts * counts.shape[1] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    log_ratios = np.log((1 - _FOREIGN_SHARE) * ratios + _FOREIGN_SHARE).astype(np.float32)
-    return TextModel(tuple(languages), docs.sparkSession.sparkContext.broadcast(log_ratios))
+    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+    def log_ratios(seen: np.ndarray) -> np.ndarray:
+        return np.log((1 - _FOREIGN_SHARE) * seen * seen.shape[1] / totals + _FOREIGN_SHARE).astype(np.float32)
+
+    # A language's fit to its own texts is measured with each trigram left out of the counts in turn.
+    own = (counts / totals * log_ratios(np.maximum(counts - 1, 0))).sum(axis=1)
+    foreign = (counts / totals @ log_ratios(counts).T).max(axis=0, where=~np.eye(len(counts), dtype=bool), initial=0)
+    floors = np.minimum(foreign + _LEAST_FIT * (own - foreign), (1 - _FOREIGN_SHARE) * own).clip(0)
+    shared = docs.sparkSession.sparkContext.broadcast(log_ratios(counts))
+    return TextModel(tuple(languages), shared, tuple(floors.tolist()))
 
 
 def identify_languages(
@@ -104,8 +119,8 @@ def identify_languages(
     ``host`` and ``declared`` name the columns with that evidence, if there are any. Rows with a null host share one;
     a null declaration says nothing. ``smoothing`` is how many documents the prior from one level up is worth. A text is
     ``und`` if it has no letters, as when null, or fits none of the model's languages; ties go to the first language by
-    name. A row is kept if its language is determined with at least ``min_confidence``. Texts count whole, further
-    columns are ignored, and an empty table gives no rows.
+    name. A row is kept if its language is determined with at least ``min_confidence``. Texts count whole, for which a
+    task needs about thirty times the bytes of its longest. Further columns are ignored; an empty table gives no rows.
     """
     names = _strings([*model.languages, UNDETERMINED])
     host_name, claim = (F.lower(F.col(name) if name else F.lit(None).cast("string")) for name in (host, declared))
@@ -184,7 +199,7 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _with_text_likelihoods(rows: DataFrame, model: TextModel) -> DataFrame:
     """Replace each text by its ``likelihood`` in each language and, last, in none; scaled to sum to one."""
-    log_ratios = model.log_ratios
+    log_ratios, floors = model.log_ratios, np.array([*model.floors, 0])
 
     def weigh(batches: Batches) -> Batches:
         for some in slices(batches):
@@ -192,6 +207,7 @@ def _with_text_likelihoods(rows: DataFrame, model: TextModel) -> DataFrame:
             # Every byte is in three trigrams, but is evidence only once.
             logs = [segment_sums(table[buckets], offsets, float) / 3 for table in log_ratios.value]
             logs = np.column_stack([*logs, np.zeros(len(some))])
+            logs[:, -1] = floors[logs.argmax(axis=1)] * np.diff(offsets) / 3
             chances = np.exp(logs - np.logaddexp.reduce(logs, axis=1, keepdims=True))
             likelihood = pa.ListArray.from_arrays(np.arange(0, chances.size + 1, chances.shape[1]), chances.ravel())
             weighed = some.drop_columns("text").append_column("likelihood", likelihood)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from barloom.llm import queries
-from barloom.llm.language_id import fit_text_model, identify_languages, page_evidence
+from barloom.llm.language_id import fit_text_model, identify_languages, keep_identified, page_evidence
 from barloom.llm.tables import read_table
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose
 
@@ -76,3 +78,54 @@ def test_page_evidence(spark):
     assert found[1]["text"].split() == ["one", "two"]
     assert (found[1]["host"], found[1]["declared"]) == ("www.example.co.uk", "pt")
     assert found[2] == {"doc_id": 2, "text": None, "host": None, "declared": None}
+
+
+def test_unknown_languages_in_a_known_script_are_rejected_and_not_relabelled(spark, sample_docs):
+    # One made-up sentence in four languages that the sample lacks.
+    sentences = {
+        "it": "Il governo ha presentato ieri una nuova legge per sostenere le piccole imprese e le famiglie del sud.",
+        "nl": "De regering heeft gisteren een nieuwe wet voorgesteld om kleine bedrijven in het zuiden te helpen.",
+        "pt": "O governo apresentou ontem uma nova lei para apoiar as pequenas empresas e as famílias do sul.",
+        "sv": "Regeringen presenterade igår en ny lag för att stödja små företag och familjer i söder.",
+    }
+    docs = documents(spark, [" ".join(prose(0, 20)), *sentences.values()], lang=[None, *sentences])
+    kept = keep_identified(docs, fit_text_model(sample_docs))
+    assert [(row.doc_id, row.lang) for row in kept.collect()] == [(0, "en")]
+
+    found = by_id(identify_languages(sample_docs, fit_text_model(sample_docs.where("lang != 'fr'")), host="source"))
+    for language, expected in (("fr", "und"), ("en", "en")):
+        own = [doc for doc, row in by_id(sample_docs).items() if row["lang"] == language]
+        assert np.mean([found[doc]["language"] == expected for doc in own]) > 0.97
+
+
+def test_posteriors_equal_plain_arithmetic(spark, model):
+    def normalised(weights) -> np.ndarray:
+        return np.divide(weights, sum(weights))
+
+    def likelihood(text: str) -> np.ndarray:
+        padded = [f" {word} ".encode() for word in re.findall("[a-z]+", text)]
+        grams = [int.from_bytes(word[at : at + 3]) for word in padded for at in range(len(word) - 2)]
+        logs = [sum(float(row[gram * 0x9E3779B1 % 2**32 >> 16]) for gram in grams) for row in model.log_ratios.value]
+        unknown = model.floors[np.argmax(logs)] * len(grams) if max(logs) > 0 else 0
+        return normalised(np.exp(np.array([*logs, unknown]) / 3))
+
+    def votes(ending: str) -> np.ndarray:
+        return sum(likelihood(text) for text, host, _ in rows if host.endswith(ending))
+
+    hosts, claims = ["a.one.com", "b.one.com", "c.two.com", "d.six.fr", "e.ten.fr"], ["de", None, "fr", "xx"]
+    short = [SHARED, "ka", "le ko", "lo", "xq", "ki z"] * 3
+    rows = [(text, hosts[k % 5], claims[k % 4]) for k, text in enumerate(short)]
+    places = {"de": 0, "fr": 1, "xx": 2}
+    agreed = [likelihood(text)[places[claim]] for text, _, claim in rows if claim]
+    reliability = (sum(agreed) + 9) / (len(agreed) + 10)
+    texts, sites, declared = zip(*rows)
+    found = by_id(identify_languages(documents(spark, texts, site=sites, markup=declared), model, "site", "markup"))
+    for doc, (text, host, claim) in enumerate(rows):
+        prior = normalised(normalised(votes("") + 1) + [0, 4 * host.endswith(".fr"), 0])
+        levels = [votes(host[5:]), votes(host[1:]), votes(host), likelihood(text)]
+        for outer, inner in zip(levels, levels[1:]):
+            prior = normalised(outer - inner + 10 * prior)
+        markup = [reliability if places.get(claim) == place else (1 - reliability) / 2 for place in range(3)]
+        posterior = normalised(likelihood(text) * markup * (prior + 1e-4))
+        assert found[doc]["language"] == ("de", "fr", "und")[posterior.argmax()]
+        assert found[doc]["confidence"] == pytest.approx(posterior.max(), rel=1e-6)
