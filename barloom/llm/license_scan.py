@@ -3,7 +3,8 @@
 Words that occur once in both a stretch of text and a template anchor the alignment. The longest increasing subsequence
 of the anchors is kept, and the gaps between them are aligned in the same way, where more words have become unique. So
 reflowed lines, comment markers, inserted names and small edits cost only the words that they touch, unless that is a
-key word, such as the name or version that tells one license from another.
+key word, such as the name or version that tells one license from another. Since alignment skips what it does not know,
+a strange word between the key words, which might be a further condition, makes a match uncertain.
 """
 
 from __future__ import annotations
@@ -20,13 +21,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barloom.llm.batches import Batches, slices
-from barloom.llm.license_templates import TEMPLATES, Template
+from barloom.llm.license_templates import CATEGORIES, NO_GRANT, TEMPLATES, Template
 from barloom.llm.tables import texts_of
 
 # A version number, or a run of letters and digits.
 _WORD = re.compile(r"[vV]?(?P<version>\d+(?:\.\d+)*)(?![^\W_])|[^\W_]+")
 # A match may be this many times as long as its template.
 _STRETCH = 1.5
+# Words that may stand inside the name of a license without changing it.
+_FILLERS = {"are", "international", "licence", "license", "software", "v", "ver", "version"}
+# A name does not run on past the end of a sentence, and one of a very short template holds no strange word at all.
+_SENTENCE_END, _VERY_SHORT = re.compile(r"(?<!ver)(?<!\bv)\.\s", re.IGNORECASE), 3
+_UNCERTAIN = {"license": "NOASSERTION", "category": CATEGORIES[-1]}
+
+# An SPDX tag that names several licenses, and one operand of it, with the operator before it.
+_TAG = "SPDX-License-Identifier:"
+_EXPRESSION = re.compile(rf"{_TAG}([ \t(]*+[\w.+-]++(?:[ \t)]++(?:AND|OR|WITH)[ \t(]++[\w.+-]++)+)", re.IGNORECASE)
+_OPERAND = re.compile(r"(?:(?P<operator>AND|OR|WITH)[ \t(]+)?(?P<name>[\w.+-]+)", re.IGNORECASE)
 
 _MATCH = pa.struct(
     {
@@ -46,8 +57,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     A match has the ``license``, its ``category``, the aligned ``words``, the ``coverage`` (their share of the template)
     and its ``start`` and ``end`` in code points. Of overlapping matches, the one with the most aligned less missing
-    words stays. The best has the most aligned words; ties go to the first. Null and empty texts have no match, and null
-    for the best. Further columns are ignored, and an empty table gives no rows. Nothing is shuffled.
+    words stays. Every license of an SPDX expression is a match. One that is unknown there, or whose name holds a
+    strange word, is ``NOASSERTION`` in the category ``uncertain``.
+
+    The best is the strictest grant, so that no text passes for freer than it is; ties go by coverage, then aligned
+    words, then place. Null and empty texts have no match, and null for the best. A task needs about thirty times
+    the bytes of its longest text. Further columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     aligners = [_Aligner(template, min_coverage) for template in templates]
     seeds = "|".join(sorted({re.escape(seed) for aligner in aligners for seed in aligner.seeds}))
@@ -59,7 +74,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
             matches = [_matches(text.decode(errors="replace"), aligners) if text else [] for text in texts]
             yield pa.record_batch({"doc_id": rows["doc_id"], "matches": pa.array(matches, pa.list_(_MATCH))})
 
-    best = "get(matches, int(array_position(matches.words, array_max(matches.words))) - 1)"
+    strictness = f"if(m.license = '{NO_GRANT}', -1, array_position(array{CATEGORIES}, m.category))"
+    best = f"array_max(transform(matches, m -> struct({strictness}, m.coverage, m.words, -m.start, m AS best))).best"
     found = texts_of(docs).mapInArrow(scan, _RESULT).selectExpr("*", f"{best} AS best")
     return found.select("doc_id", "best.license", "best.category", "best.coverage", "matches")
 
@@ -123,12 +139,12 @@ class _Aligner:
         by_rarity = sorted(self.counts, key=lambda word: (self.counts[word], -len(word)))
         self.seeds = self.key_words[:1] or by_rarity[: len(self.words) - self.needed + 1]
 
-    def matches(self, words: list[str], places: dict[str, list[int]]) -> list[tuple[int, int, int]]:
-        """The number of aligned words, and the first and last of them, wherever enough align; the tightest first."""
+    def matches(self, words: list[str], places: dict[str, list[int]]) -> list[tuple[int, ...]]:
+        """The positions of the aligned words, wherever enough align; the tightest first."""
         found = {match for seed in self.seeds if places[seed] for match in self._around(words, seed, places[seed])}
-        return sorted(found, key=lambda match: (match[2] - match[1], match))
+        return sorted(found, key=lambda match: (match[-1] - match[0], len(match), match))
 
-    def _around(self, words: list[str], seed_word: str, seeds: list[int]) -> Iterator[tuple[int, int, int]]:
+    def _around(self, words: list[str], seed_word: str, seeds: list[int]) -> Iterator[tuple[int, ...]]:
         place, repeats = self.words.index(seed_word), self.counts[seed_word]
         before, after = (int(_STRETCH * reach) + 2 for reach in (place, len(self.words) - place))
         # A stretch ends short of the seeds of neighbouring copies, which would leave no word unique.
@@ -141,10 +157,21 @@ class _Aligner:
             aligned = [start + at for at, _ in patience_align(words[start:end], self.words)]
             has_key_words = {words[at] for at in aligned}.issuperset(self.key_words)
             if has_key_words and len(aligned) >= self.needed:
-                yield len(aligned), aligned[0], aligned[-1]
+                yield tuple(aligned)
 
 
 def _matches(text: str, aligners: list[_Aligner]) -> list[dict]:
+    """The matches in a text. Each license of an SPDX expression is aligned as if it had a tag of its own."""
+    matches = _aligned(_EXPRESSION.sub(lambda tag: " " * len(tag[0]), text), aligners)
+    for operand in (operand for tag in _EXPRESSION.finditer(text) for operand in _OPERAND.finditer(text, *tag.span(1))):
+        known = _aligned(f"{_TAG} {operand['name']}", aligners)
+        if (operand["operator"] or "").upper() != "WITH" or "exception" not in operand["name"].lower():
+            match = known[0] if known else {**_UNCERTAIN, "words": 0, "coverage": 0.0}
+            matches.append(match | {"start": operand.start("name"), "end": operand.end()})
+    return sorted(matches, key=lambda match: match["start"])
+
+
+def _aligned(text: str, aligners: list[_Aligner]) -> list[dict]:
     tokens = list(_WORD.finditer(text))
     words = _spelled(tokens)
     seeds: dict[str, list[int]] = {seed: [] for aligner in aligners for seed in aligner.seeds}
@@ -153,12 +180,20 @@ def _matches(text: str, aligners: list[_Aligner]) -> list[dict]:
             seeds[word].append(at)
 
     seeded = [aligner for aligner in aligners if any(map(seeds.get, aligner.seeds))]
-    found = [(aligner, *match) for aligner in seeded for match in aligner.matches(words, seeds)]
+    found = []
+    for aligner, aligned in ((aligner, match) for aligner in seeded for match in aligner.matches(words, seeds)):
+        name = [at for at in aligned if words[at] in aligner.key_words] or aligned[:1]
+        is_odd = not _FILLERS.union(aligner.counts).issuperset(words[name[0] : name[-1]])
+        is_broken = _SENTENCE_END.search(text, tokens[name[0]].start(), tokens[name[-1]].start())
+        if not (is_broken or is_odd and len(aligner.words) <= _VERY_SHORT):
+            found.append((len(aligner.words) - 2 * len(aligned), is_odd, aligner, aligned))
     taken, matches = bytearray(len(words)), []
-    for aligner, aligned, first, last in sorted(found, key=lambda match: len(match[0].words) - 2 * match[1]):
-        if not any(taken[first : last + 1]):
-            taken[first : last + 1] = b"\1" * (last + 1 - first)
-            named = {"license": aligner.template.license, "category": aligner.template.category}
-            extent = {"start": tokens[first].start(), "end": tokens[last].end()}
-            matches.append({**named, "words": aligned, "coverage": aligned / len(aligner.words), **extent})
-    return sorted(matches, key=lambda match: match["start"])
+    for _, is_odd, aligner, aligned in sorted(found, key=lambda match: match[:2]):
+        first, end = aligned[0], aligned[-1] + 1
+        if not any(taken[first:end]):
+            taken[first:end] = b"\1" * (end - first)
+            template = aligner.template
+            named = _UNCERTAIN if is_odd else {"license": template.license, "category": template.category}
+            extent = {"start": tokens[first].start(), "end": tokens[end - 1].end()}
+            matches.append({**named, "words": len(aligned), "coverage": len(aligned) / len(aligner.words), **extent})
+    return matches

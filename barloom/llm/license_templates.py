@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 from itertools import product
 
+# From the freest to the strictest. A notice that cannot be read for certain must be assumed to be the worst.
+CATEGORIES = ("public-domain", "permissive", "copyleft", "noncommercial", "restricted", "uncertain")
+NO_GRANT = "All-Rights-Reserved"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -19,6 +25,12 @@ class Template:
     key_words: str
     text: str
 
+    @classmethod
+    def of_full_text(cls, license: str, category: str, text: str) -> Template:
+        """A template of a license's whole terms, whose key word is the longest word that they use only once."""
+        counts = Counter(re.findall(r"[^\W_]+", text.lower()))
+        return cls(license, category, min(counts, key=lambda word: (counts[word], -len(word)), default=""), text)
+
 
 # The standard wordings that the stewards of these licenses publish for use in file headers.
 _APACHE_HEADER = """
@@ -53,21 +65,32 @@ _GNU_HEADER = """
 _MOZILLA_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 _UNLICENSE_HEADER = "This is free and unencumbered software released into the public domain."
 
-# The GNU licenses as identifier, the word that sets the name apart, and version.
+# The openings of the full texts, and the grant at the heart of the Apache License.
+_APACHE_TITLE = "Apache License Version 2.0, January 2004"
+_APACHE_GRANT = """
+    Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide,
+    non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of,
+    publicly display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or
+    Object form.
+"""
+_GNU_TITLE = "{name} Version {version}, {published} Copyright (C)"
+_MOZILLA_TITLE = "Mozilla Public License Version 2.0"
+_ZERO_TITLE = "Creative Commons Legal Code CC0 1.0 Universal"
+
+# The GNU licenses as identifier, the word that sets the name apart, version and date.
 _GNU_LICENSES = [
-    ("GPL-2.0", "", "2"),
-    ("GPL-3.0", "", "3"),
-    ("LGPL-2.1", "Lesser", "2.1"),
-    ("LGPL-3.0", "Lesser", "3"),
-    ("AGPL-3.0", "Affero", "3"),
+    ("GPL-2.0", "", "2", "June 1991"),
+    ("GPL-3.0", "", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero", "3", "19 November 2007"),
 ]
 # The Creative Commons conditions in each spelling, their combinations with the category of each, and the versions.
-# An alignment skips a condition whose spelling it lacks, and the notice would then pass for a freer license.
 _COMMONS_TERMS = {
     "BY": ("Attribution",),
-    "SA": ("ShareAlike", "Share Alike"),
-    "NC": ("NonCommercial", "Non Commercial"),
-    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike", "SA"),
+    "NC": ("NonCommercial", "Non Commercial", "NC"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works", "ND"),
 }
 _COMMONS_LICENSES = {
     "BY": "permissive",
@@ -82,10 +105,13 @@ _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 def _gnu_templates() -> list[Template]:
     templates = []
-    for identifier, variant, version in _GNU_LICENSES:
-        name = f"GNU {variant} General Public License"
-        for text in (_GNU_HEADER.format(name=name, version=version), f"Licensed under the {name}, version {version}"):
+    for identifier, variant, version, published in _GNU_LICENSES:
+        name, initials = f"GNU {variant} General Public License", f"{variant[:1]}GPL"
+        long_forms = (_GNU_HEADER, _GNU_TITLE, "Licensed under the {name}, version {version}")
+        for text in (form.format(name=name, version=version, published=published) for form in long_forms):
             templates.append(Template(identifier, "copyleft", f"GNU {variant} {version}", text))
+        for short in (f"{initials} {version}", f"{initials}v{version}"):
+            templates += [Template(identifier, "copyleft", short, f"{lead} {short}") for lead in ("GNU", "under")]
     return templates
 
 
@@ -93,7 +119,7 @@ def _commons_templates() -> list[Template]:
     templates = []
     for (terms, category), version in product(_COMMONS_LICENSES.items(), _COMMONS_VERSIONS):
         identifier, short = f"CC-{terms}-{version}", f"CC {terms} {version}"
-        templates.append(Template(identifier, category, short, f"Licensed under {short}"))
+        templates += [Template(identifier, category, short, text) for text in (f"Licensed under {short}", short)]
         for spelling in product(*(_COMMONS_TERMS[term] for term in terms.split("-"))):
             long = " ".join(["Commons", *spelling, version])
             templates.append(Template(identifier, category, long, f"Licensed under a Creative {long}"))
@@ -102,7 +128,7 @@ def _commons_templates() -> list[Template]:
 
 def _tag_templates(notices: tuple[Template, ...]) -> list[Template]:
     """The one-line SPDX tag of each license. Reserving all rights grants none, and has no tag."""
-    categories = {notice.license: notice.category for notice in notices if notice.license != "All-Rights-Reserved"}
+    categories = {notice.license: notice.category for notice in notices if notice.license != NO_GRANT}
     return [
         Template(name, category, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
         for name, category in categories.items()
@@ -120,8 +146,14 @@ _NOTICES = (
     Template("MPL-2.0", "copyleft", "Mozilla 2.0", _MOZILLA_HEADER),
     Template("Unlicense", "public-domain", "unencumbered", _UNLICENSE_HEADER),
     Template("CC0-1.0", "public-domain", "CC0", "CC0 1.0 Universal Public Domain Dedication"),
-    Template("All-Rights-Reserved", "restricted", "reserved rights", "All rights reserved"),
+    Template(NO_GRANT, "restricted", "reserved rights", "All rights reserved"),
     *_gnu_templates(),
     *_commons_templates(),
 )
-TEMPLATES = (*_NOTICES, *_tag_templates(_NOTICES))
+_FROM_FULL_TEXTS = (
+    Template("Apache-2.0", "permissive", "Apache 2.0", _APACHE_TITLE),
+    Template("Apache-2.0", "permissive", "perpetual", _APACHE_GRANT),
+    Template("MPL-2.0", "copyleft", "Mozilla 2.0", _MOZILLA_TITLE),
+    Template("CC0-1.0", "public-domain", "CC0", _ZERO_TITLE),
+)
+TEMPLATES = (*_NOTICES, *_FROM_FULL_TEXTS, *_tag_templates(_NOTICES))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from barloom.llm import queries
 from barloom.llm.license_scan import patience_align, scan_licenses
 from barloom.llm.license_templates import TEMPLATES, Template
-from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose
+from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose
 
 
 def longest_common_subsequence(one: list, other: list) -> int:
@@ -115,3 +117,40 @@ def test_sample_notices_are_found_and_nothing_else(spark, medium_dir, sample_doc
     for doc, row in by_id(sample_docs).items():
         named = {name for phrase, name in phrases.items() if phrase in row["text"]}
         assert {match["license"] for match in found[doc]["matches"]} == named
+
+
+def test_no_notice_passes_for_a_freer_license(spark):
+    commons, tag = "Licensed under a Creative Commons Attribution", "SPDX-License-Identifier:"
+    notices = {
+        f"{commons}-NC 4.0 license": ("noncommercial", ["CC-BY-NC-4.0"]),
+        f"{commons}-KeineBearbeitung 4.0 license": ("uncertain", ["NOASSERTION"]),
+        "License: CC BY-NC 4.0": ("noncommercial", ["CC-BY-NC-4.0"]),
+        "Licensed under the GNU GPL v3": ("copyleft", ["GPL-3.0"]),
+        "Released under the LGPLv2.1": ("copyleft", ["LGPL-2.1"]),
+        f"{tag} Apache-2.0 AND GPL-3.0-only": ("copyleft", ["Apache-2.0", "GPL-3.0"]),
+        f"{tag} (MIT OR ISC) and LicenseRef-Own": ("uncertain", ["MIT", "ISC", "NOASSERTION"]),
+        f"{tag} Apache-2.0 WITH LLVM-exception": ("permissive", ["Apache-2.0"]),
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C)": ("copyleft", ["LGPL-3.0"]),
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal": ("public-domain", ["CC0-1.0"]),
+        "All rights reserved. Released under the MIT License": ("permissive", ["All-Rights-Reserved", "MIT"]),
+        "Released under the MIT License; images CC BY-ND 3.0": ("restricted", ["MIT", "CC-BY-ND-3.0"]),
+    }
+    found = by_id(scan_licenses(documents(spark, notices)))
+    for doc, (text, expected) in enumerate(notices.items()):
+        assert (found[doc]["category"], [match["license"] for match in found[doc]["matches"]]) == expected, text
+
+
+def test_coverage_of_full_texts_equals_aligning_every_text_with_every_template(spark):
+    def split(text: str) -> list[str]:
+        return re.findall(r"[a-z0-9]+", text)
+
+    terms = {f"Own-{seed}": prose(seed, 1500) for seed in range(3)}
+    templates = [Template.of_full_text(name, "restricted", " ".join(words)) for name, words in terms.items()]
+    changes = ((0, 1500), (30, 1500), (0, 700))
+    texts = [" ".join(edited(words, "x", edits)[:kept]) for words in terms.values() for edits, kept in changes]
+    found = by_id(scan_licenses(documents(spark, texts), templates))
+    for doc, text in enumerate(texts):
+        shares = {each.license: len(patience_align(split(text), split(each.text))) / 1500 for each in templates}
+        expected = {name: share for name, share in shares.items() if share >= 0.75}
+        assert {match["license"]: match["coverage"] for match in found[doc]["matches"]} == expected
+    assert sum(bool(row["matches"]) for row in found.values()) == 6
