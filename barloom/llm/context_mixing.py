@@ -4,10 +4,12 @@ A text is modelled as its words with A-Z lowered, each followed by a space, and
 of those UTF-8 bytes is predicted in four steps:
 
 1. One predictor per context order looks up the zeros and ones seen after the same bytes and bits, in a hashed table.
-2. Their logits are weighted. A gate picks the set of weights by how much evidence the two longest contexts have.
+2. Their logits are weighted. A gate picks the set of weights by the bit's place, by how much rarer the longest context
+   is than the next, and by whether it is rare outright. Only the last of these fades as the corpus grows.
 3. An adaptive probability map corrects the mixed logit, given the bits of the byte so far.
-4. While a text is scored, a last mixer goes on learning from it, after each block, how far to trust each of these
-   inputs. It starts afresh for every text, so a score depends on neither row order nor partitioning.
+4. While a text is scored, a match predictor expects the byte that followed the same bytes earlier in that text. A last
+   mixer goes on learning, after each block, how far to trust it and each of the inputs above. Both start afresh for
+   every text, so a score depends on neither row order nor partitioning.
 
 Counts add up, so all training texts reduce to one table of byte n-grams. Steps 2 and 3 are learnt by online gradient
 descent over shards of that table, whose results are averaged.
@@ -43,7 +45,8 @@ from barloom.session import materialize
 
 _SLICE_BYTES = 3 * 2**20
 _PRIOR_COUNT = np.float32(0.2)
-_EVIDENCE_LEVELS = 8
+_RARITY_LEVELS, _EVIDENCE_LEVELS = 4, 4
+_GATES = 8 * _RARITY_LEVELS * _EVIDENCE_LEVELS
 _MAP_BUCKETS = 24
 _SHARD_GRAMS = 100_000
 _STEP_GRAMS = 256
@@ -51,6 +54,10 @@ _TRAINING_RATE = 0.05
 _BLOCK_BYTES = 64
 _MAX_LOGIT = 30
 
+# The logit that the match predictor gives each true bit of a byte, by how many leading bits it had right. It is silent
+# after its first wrong bit, and in the last row, where it expected nothing.
+_MATCH_SUPPORT = 2 * np.vstack([np.tri(9, 8, -1) - np.eye(9, 8), np.zeros(8)]).astype(np.float32)
+
 
 @dataclass(frozen=True)
 class Contexts:
@@ -95,7 +102,7 @@ class Mixer:
     @classmethod
     def untrained(cls, contexts: Contexts) -> Mixer:
         """A plain average of the predictors."""
-        weights = np.full((len(contexts.orders), _EVIDENCE_LEVELS**2), 1 / len(contexts.orders), np.float32)
+        weights = np.full((len(contexts.orders), _GATES), 1 / len(contexts.orders), np.float32)
         return cls(weights, np.zeros(256 * _MAP_BUCKETS, np.float32))
 
 
@@ -170,8 +177,10 @@ class _Prediction:
     def __init__(self, grams: np.ndarray, seen: np.ndarray, mixer: Mixer) -> None:
         zeros, ones = seen[..., 0], seen[..., 1]
         self.logits = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        evidence = np.minimum(np.ceil(np.log(zeros[-2:] + ones[-2:] + 1)), _EVIDENCE_LEVELS - 1).astype(np.intp)
-        self.gates = evidence[0] * _EVIDENCE_LEVELS + evidence[1]
+        shorter, longest = np.log(zeros[-2:] + ones[-2:] + 1)
+        rarity = np.clip(shorter - longest, 0, _RARITY_LEVELS - 1).astype(np.intp)
+        evidence = np.minimum(np.ceil(longest / 2), _EVIDENCE_LEVELS - 1).astype(np.intp)
+        self.gates = (rarity * _EVIDENCE_LEVELS + evidence) * 8 + np.arange(8)
         self.weighted = mixer.weights.take(self.gates, axis=1) * self.logits
         buckets = np.clip(self.weighted.sum(axis=0) + _MAP_BUCKETS / 2, 0, _MAP_BUCKETS - 1).astype(np.intp)
         self.cells = _known_bits(grams) * _MAP_BUCKETS + buckets
@@ -218,11 +227,27 @@ def _code_lengths(
     """Score one slice. The fixed part of the model is evaluated once for each distinct gram."""
     grams, offsets = contexts.grams(rows["text"])
     grams = pa.array(grams).dictionary_encode()
-    support = _support(grams.dictionary.to_numpy(), contexts, counts, mixer)
-    bits = _adaptive_bits(support, grams.indices.to_numpy(), offsets, rate)
+    distinct, codes = grams.dictionary.to_numpy(), grams.indices.to_numpy()
+    matched = _matched_bits(distinct, codes, offsets)
+    bits = _adaptive_bits(_support(distinct, contexts, counts, mixer), codes, matched, offsets, rate)
     return pa.record_batch({"doc_id": rows["doc_id"], "n_bytes": np.diff(offsets), "bits": bits})
 
 
+def _matched_bits(grams: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many leading bits each byte shares with the one that last followed the same gram in its text; else -1."""
+    by_gram = codes[:-1].astype(np.int64) << 32
+    by_gram += np.arange(1, len(codes), dtype=np.int32)
+    by_gram.sort()
+    places, before = by_gram.view(np.int32).reshape(-1, 2).T
+    earlier = np.zeros(len(codes), np.int32)
+    earlier[places[1:]] = places[:-1] * (before[1:] == before[:-1])
+    del by_gram, places, before
+    data = (grams >> 56).astype(np.uint8)[codes]
+    leading_zeros = np.array([8 - byte.bit_length() for byte in range(256)], np.int8)
+    is_own = earlier > np.repeat(offsets[:-1].astype(np.int32), np.diff(offsets))
+    return np.where(is_own, leading_zeros[data ^ data[earlier]], np.int8(-1))
+
+
 def _support(grams: np.ndarray, contexts: Contexts, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
     """By input, gram and bit, the logit that the input gives the true bit. A last gram of zeros serves as padding."""
     support = np.zeros((len(contexts.orders) + 1, len(grams) + 1, 8), np.float32)
@@ -234,15 +259,22 @@ def _support(grams: np.ndarray, contexts: Contexts, counts: np.ndarray, mixer: M
     return support
 
 
-def _adaptive_bits(support: np.ndarray, codes: np.ndarray, offsets: np.ndarray, rate: float) -> np.ndarray:
+def _adaptive_bits(
+    support: np.ndarray, codes: np.ndarray, matched: np.ndarray, offsets: np.ndarray, rate: float
+) -> np.ndarray:
     """The code length of each text. All texts advance together: a block is coded, and then learnt from."""
     order = np.argsort(-np.diff(offsets), kind="stable")
     starts, lengths = offsets[:-1][order], np.diff(offsets)[order]
-    trust, nats = np.ones((len(order), 1, len(support)), np.float32), np.zeros(len(order))
+    trust, nats = np.tile(np.float32([*[1] * len(support), 0]), (len(order), 1, 1)), np.zeros(len(order))
+    space = np.empty((len(support) + 1, len(order), _BLOCK_BYTES, 8), np.float32)
+    codes, matched = (np.concatenate([column, np.int8([-1])]) for column in (codes, matched))
     for done in range(0, lengths[0], _BLOCK_BYTES):
         active, block = np.count_nonzero(lengths > done), np.arange(done, done + _BLOCK_BYTES)
-        chosen = np.where(block < lengths[:active, None], codes.take(starts[:active, None] + block, mode="clip"), -1)
-        inputs = support.take(chosen, axis=1).reshape(len(support), active, -1).transpose(1, 0, 2)
+        places = np.where(block < lengths[:active, None], starts[:active, None] + block, -1)
+        inputs = space.ravel()[: space[:, :active].size].reshape(len(space), *places.shape, 8)
+        support.take(codes[places], axis=1, out=inputs[:-1], mode="wrap")
+        _MATCH_SUPPORT.take(matched[places], axis=0, out=inputs[-1], mode="wrap")
+        inputs = inputs.reshape(len(space), active, -1).transpose(1, 0, 2)
         odds_against = np.exp(np.minimum(-trust[:active] @ inputs, _MAX_LOGIT))
         inverse_chance = odds_against + 1
         nats[:active] += np.log(inverse_chance).sum(axis=(1, 2))

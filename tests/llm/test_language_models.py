@@ -63,13 +63,15 @@ def test_grams_follow_the_normalised_text():
 
 
 def test_probabilities_of_the_next_byte_sum_to_one_after_adapting(model):
-    grams = model.contexts.grams(pa.array([" ".join(prose(0, 60))]))[0]
+    grams = model.contexts.grams(pa.array([" ".join(prose(0, 30) * 2)]))[0]
     endings = (grams[-1] << 8 >> 8) + (np.arange(256, dtype=np.uint64) << 56)
-    support = context_mixing._support(np.append(grams[:-1], endings), model.contexts, model.counts.value, model.mixer)
-    prefix = list(range(len(grams) - 1))
-    texts = [prefix, *([*prefix, len(prefix) + byte] for byte in range(256))]
-    offsets = np.cumsum([0, *map(len, texts)])
-    bits = context_mixing._adaptive_bits(support, np.concatenate(texts), offsets, rate=0.01)
+    distinct, numbers = np.unique(np.append(grams[:-1], endings), return_inverse=True)
+    support = context_mixing._support(distinct, model.contexts, model.counts.value, model.mixer)
+    texts = [numbers[:-256], *([*numbers[:-256], ending] for ending in numbers[-256:])]
+    codes, offsets = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+    matched = context_mixing._matched_bits(distinct, codes, offsets)
+    bits = context_mixing._adaptive_bits(support, codes, matched, offsets, rate=0.01)
+    assert matched[-1] >= 0
     assert np.exp2(bits[0] - bits[1:]).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -95,3 +97,47 @@ def test_untrained_model_spends_eight_bits_a_byte(spark):
     untrained = fit_context_model(documents(spark, []), Contexts(table_bits=8))
     scores = score_texts(documents(spark, ["some text", None]), untrained)
     assert [row.bits_per_byte for row in scores.collect()] == pytest.approx([8, 8], abs=1e-3)
+
+
+def bit_by_bit(text: str | None, model, rate: float = 0.002) -> float:
+    """The code length of one text, in plain Python. Only the hashing is the library's."""
+    stream = "".join(f"{word} " for word in words(text, lower=True)).encode() + b"\n"
+    slots = model.contexts.slots(model.contexts.grams(pa.array([text or ""]))[0])
+    trust, pulls, followers, bits = [1, 1, 1, 1, 1, 0], [0] * 6, {}, 0
+    for at, byte in enumerate(stream):
+        context = stream[max(at - 5, 0) : at]
+        expected, followers[context] = followers.get(context), f"{byte:08b}"
+        for place, bit in enumerate(known := f"{byte:08b}"):
+            seen = model.counts.value[slots[:, at, place]].tolist()
+            shorter, longest = (math.log(sum(counts) + 1) for counts in seen[-2:])
+            gate = (int(min(max(shorter - longest, 0), 3)) * 4 + min(math.ceil(longest / 2), 3)) * 8 + place
+            logits = [math.log((ones + 0.2) / (zeros + 0.2)) for zeros, ones in seen]
+            inputs = [weight * logit for weight, logit in zip(model.mixer.weights[:, gate].tolist(), logits)]
+            cell = int("1" + known[:place], 2) * 24 + int(min(max(sum(inputs) + 12, 0), 23))
+            inputs.append(float(model.mixer.corrections[cell]))
+            inputs.append(4 * int(expected[place]) - 2 if expected and expected[:place] == known[:place] else 0)
+            chance = 1 / (1 + math.exp(-sum(weight * value for weight, value in zip(trust, inputs))))
+            bits -= math.log2(chance if bit == "1" else 1 - chance)
+            pulls = [pull + (int(bit) - chance) * value for pull, value in zip(pulls, inputs)]
+        if at % 64 == 63:
+            trust, pulls = [weight + min(max(rate * pull, -0.1), 0.1) for weight, pull in zip(trust, pulls)], [0] * 6
+    return bits
+
+
+def test_scores_equal_coding_each_text_bit_by_bit(spark, model):
+    texts = [*ODD_TEXTS[:8], *(" ".join(prose(seed % 3, 25 * seed) * 2) for seed in range(1, 7))]
+    scores = by_id(score_texts(documents(spark, texts).coalesce(1), model))
+    expected = [bit_by_bit(text, model) for text in texts]
+    assert [scores[doc]["bits"] for doc in range(len(texts))] == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_string_that_a_text_repeats_becomes_nearly_free(spark, model):
+    assert score_texts(documents(spark, ["q7#zx!k9w&j " * 2000]), model).first().bits_per_byte < 1
+
+
+def test_the_gates_stay_spread_however_large_the_counts(model, sample_docs):
+    grams = model.contexts.grams(pa.array([row.text for row in sample_docs.where("doc_id % 5 = 0").take(30)]))[0]
+    seen = model.counts.value.take(model.contexts.slots(grams), axis=0)
+    for times in (1, 100, 10**6):
+        gates = context_mixing._Prediction(grams, seen * times, model.mixer).gates
+        assert np.bincount(gates.ravel()).max() < 0.15 * gates.size
