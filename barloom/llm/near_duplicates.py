@@ -9,8 +9,8 @@
    into blocks that all receive its most central member, the *pivot*. What the pivot reaches is one component and needs
    no further comparison; the *strays* that remain are looked up in an index of each member's few differences from it.
 
-Work is linear in the corpus, but for that last step. It leaves out the members whose differences are too much their own
-for a link, such as pages that share only a template, and costs a few array operations per remaining stray and member.
+Work is linear in the corpus, but for that last step. There a stray meets only its *circle*: the members that its rarest
+differences lead to. Pages that share a template thus meet their own near copies and no others.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import aggregate, derive, explode
+from barloom.functions.frames import aggregate, derive, explode, select
 from barloom.llm.batches import Batches, offsets_of, slices, sorted_groups
 from barloom.llm.components import connected_components
 from barloom.llm.lsh_forest import Forest, neighbours, with_agreement
@@ -156,39 +156,57 @@ def _confirm(members: DataFrame, likeness: Likeness, block_docs: int) -> DataFra
 
 
 def _stray_links(split: DataFrame, likeness: Likeness, block_docs: int) -> DataFrame:
-    """Compare the members that the pivot did not reach with all that they might, on a grid of bounded tiles."""
+    """Compare the members that the pivot did not reach with their circles, a large one on a grid of bounded tiles."""
 
     def side(counted: str) -> str:
         by_memory = f"ceil(sum(size(differences) + 1) FILTER (WHERE {counted}) / {_BLOCK_SHINGLES})"
         return f"greatest({by_memory}, least(ceil(count_if({counted}) / {block_docs}), {_GRID_SIDE}))"
 
     members = written(_linkable(split, likeness.percent), "linkable-members")
-    grids = aggregate(members, ["family"], grid_rows=side("stray"), grid_columns=side("target"))
-    members = members.join(written(grids.where("grid_rows > 0 AND grid_columns > 0"), "grids"), "family")
+    grids = aggregate(members, ["circle"], grid_rows=side("stray"), grid_columns=side("target"))
+    members = members.join(written(grids.where("grid_rows > 0 AND grid_columns > 0"), "grids"), "circle")
     probes = derive(members.where("stray"), row="pmod(xxhash64(doc_id), grid_rows)")
     targets = derive(members.where("target"), column="pmod(xxhash64(doc_id), grid_columns)", stray="false")
     tiles = explode(probes, "column", "sequence(0L, grid_columns - 1)")
     tiles = tiles.unionByName(explode(targets, "row", "sequence(0L, grid_rows - 1)"))
     resolve = partial(_resolve_tile, percent=likeness.percent)
     # The shuffle of distinct also keeps the component search from needing a second Python worker in these tasks.
-    return _in_groups(tiles, ["family", "row", "column"], resolve, "left long, right long").distinct()
+    return _in_groups(tiles, ["circle", "row", "column"], resolve, "left long, right long").distinct()
 
 
 def _linkable(split: DataFrame, percent: int) -> DataFrame:
-    """The members that may have a link yet unseen: as a ``stray``, or as the ``target`` of one. No link is lost.
+    """The members that may have a link yet unseen, as a ``stray`` or as the ``target`` of one, with their ``circle``.
 
-    A member is left out if even all the differences that it shares with anyone would not meet the smallest need.
+    Each lists the differences that it shares with anyone from the rarest on, and closes with 0, which stands for none.
+    Two members have no more in common than is left of either list at the first entry that they share. An entry counts
+    only if that could meet the need of someone else who holds it, so linked members always end up in one circle.
     """
+
+    def with_least_needs(rows: DataFrame, *group: str) -> DataFrame:
+        needs = {"any_need": "min(need)", "stray_need": "min(need) FILTER (WHERE stray)"}
+        least = aggregate(rows, group, **needs, hub="min(doc_id)", entries="count(*)")
+        return rows.join(written(least.where("entries > 1 AND stray_need IS NOT NULL"), "least-needs"), list(group))
+
+    def counting(rows: DataFrame) -> DataFrame:
+        return derive(rows, stray="stray AND offer >= any_need", target="offer >= stray_need").where("stray OR target")
+
     split = derive(split.where("doc_id <> pivot"), label="if(stray, label, pivot)")
-    held = split.selectExpr("family", "doc_id", "explode(differences) AS shingle")
-    holders = aggregate(held, ["family", "shingle"], holders="count(*)", doc_id="min(doc_id)")
-    unshared = aggregate(holders.where("holders = 1"), ["doc_id"], unshared="count(*)")
-    differences = F.size("differences").cast("long")
-    members = split.withColumn("need", need(differences, F.col("size"), percent))
-    least = aggregate(members, ["family"], any_need="min(need)", stray_need="min(need) FILTER (WHERE stray)")
-    members = members.join(written(least, "least-needs"), "family").join(unshared, "doc_id", "left")
-    members = members.withColumn("offer", worth(differences - F.zeroifnull("unshared"), percent) - F.col("need"))
-    return derive(members, stray="stray AND offer >= any_need", target="offer >= stray_need").where("stray OR target")
+    split = split.withColumn("need", need(F.size("differences").cast("long"), F.col("size"), percent))
+    members = with_least_needs(split, "family")
+    held = members.selectExpr("family", "doc_id", "explode(differences) AS shingle")
+    shared = aggregate(held, ["family", "shingle"], holders="count(*)").where("holders > 1")
+    held = held.join(written(shared, "shared-differences"), ["family", "shingle"])
+    listed = aggregate(held, ["doc_id"], shared="sort_array(collect_list(struct(holders, shingle))).shingle")
+    listed = derive(members.join(listed, "doc_id", "left"), shared="coalesce(shared, array())")
+    entries = listed.selectExpr("*", "size(shared) AS length", "posexplode(array_append(shared, 0L)) AS (at, shingle)")
+    entries = counting(entries.withColumn("offer", worth(F.expr("bigint(length - at)"), percent) - F.col("need")))
+    entries = written(entries.select("family", "shingle", "doc_id", "need", "offer", "stray"), "rarest-differences")
+
+    entries = counting(with_least_needs(entries, "family", "shingle"))
+    circles = connected_components(select(entries, left="doc_id", right="hub").distinct())
+    roles = aggregate(entries, ["doc_id"], stray="max(stray)", target="max(target)")
+    roles = roles.join(circles.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return derive(split.drop("stray").join(roles, "doc_id"), circle="coalesce(component, doc_id)")
 
 
 def _in_groups(rows: DataFrame, keys: list[str], resolve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

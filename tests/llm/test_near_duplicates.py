@@ -99,6 +99,21 @@ def test_pages_of_one_template_are_ruled_out_unseen_and_the_copies_among_them_ar
     assert compared and compared <= {*range(10), *range(300, 310)}
 
 
+def test_pages_of_one_template_that_all_have_a_twin_meet_only_that_twin(spark, monkeypatch):
+    def watched(rows, keys, *arguments):
+        if "circle" in keys:
+            tiles.extend(row["count"] for row in rows.groupBy(*keys).count().collect())
+        return in_groups(rows, keys, *arguments)
+
+    tiles, in_groups = [], operator._in_groups
+    monkeypatch.setattr(operator, "_in_groups", watched)
+    pages = [prose("template", 200) + [f"own{page}-{at}" for at in range(24)] for page in range(1500)]
+    texts = [" ".join(text) for page in pages for text in (page, page[:-2])]
+    found = by_id(near_duplicates(documents(spark, texts), Likeness(85), block_docs=64))
+    assert all(row["component_id"] == doc - doc % 2 for doc, row in found.items())
+    assert len(tiles) > 1400 and max(tiles) == 4
+
+
 def test_pairs_near_the_threshold_are_found_among_thousands_that_share_their_passage(spark):
     # Each pair is 0.862 alike. With these seeds, others sort between the two in every tree.
     docs, pairs = pairs_in_crowds(spark, [1, 39, 115, 119, 134, 158, 196, 200], own=8, others_own=range(40, 61))
