@@ -36,6 +36,8 @@ _IDENTIFIER_WORDS = """
     string system table target task template test text thread time type update url user util value version view widget
     window with worker write xml zone
 """.split()
+# Names of platforms, as they stand in paths and in the names of packages.
+_PLATFORMS = "x86_64-linux-gnu aarch64-linux-gnu i386 amd64 arm64 win32 manylinux2014_x86_64 python3".split()
 
 
 @dataclass(frozen=True)
@@ -74,8 +76,8 @@ def labelled_samples(
     """Training rows for a corpus that comes without any, of a size bounded by the three parameters.
 
     Ordinary are up to ``words_per_doc`` words from each of up to ``sample_docs`` documents chosen by a hash of their
-    ids, also in capitals, and ``generated`` identifiers and numbers in each of several styles. Random are as many
-    digests in each of the encodings that keys are written in.
+    ids, also in capitals, and ``generated`` identifiers, numbers, paths and dated names in several styles. Random are
+    as many digests in each of the encodings that keys are written in.
     """
     # Thinning comes first, or every partition would send its own sample_docs texts to one task.
     thinned = texts_of(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(max(docs.count(), 1))) < sample_docs)
@@ -110,7 +112,11 @@ def _identifiers(seed: Column) -> list[Column]:
     numbered = F.concat_ws("-", words[0], F.substring(number, 1, 4), F.concat_ws("_", number, words[1]))
     joined = [F.concat_ws(separator, *words) for separator in "-/"]
     lower_camel = F.concat(words[2], camel, (seed % 64).cast("string"))
-    return [snake, F.upper(snake), camel, lower_camel, numbered, *joined, number]
+    platform = F.split(F.lit(" ".join(_PLATFORMS)), " ")[seed % len(_PLATFORMS)]
+    path = F.format_string("/usr/lib/%s/lib%s%d", platform, words[0], seed % 10)
+    moment = F.timestamp_add("SECOND", F.crc32(number) % 10**9, F.to_timestamp_ntz(F.lit("2000-01-01")))
+    dated = [F.concat_ws("_", words[1], F.date_format(moment, form)) for form in ("yyyy-MM-dd'T'HHmmss'Z'", "yyyyMMdd")]
+    return [snake, F.upper(snake), camel, lower_camel, numbered, *joined, number, F.array(path, *dated)[seed % 3]]
 
 
 def _keys(seed: Column) -> list[Column]:

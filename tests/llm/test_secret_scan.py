@@ -77,6 +77,16 @@ def test_model_separates_unseen_keys_from_unseen_identifiers(spark, scanner):
     assert sum(flagged[: len(keys)]) >= 0.97 * len(keys) and sum(flagged[len(keys) :]) <= 0.02 * len(names)
 
 
+def test_paths_and_dated_names_are_no_secrets(spark, scanner):
+    texts = [
+        "/usr/lib/x86_64-linux-gnu/libstdc++.so.6",
+        "backup_2024-03-15T101530Z_final.tar.gz",
+        "numpy-manylinux2014_x86_64.whl",
+        "/var/log/report_20231104_093015/output.txt",
+    ]
+    assert [row.spans for row in scan_secrets(documents(spark, texts), scanner).collect()] == [[]] * len(texts)
+
+
 def test_log_likelihood_ratio_by_hand(spark):
     samples = [("ab", True), ("aa", False), (None, True), ("b", None)]
     model = fit_randomness(spark.createDataFrame(samples, "token string, is_random boolean"))
