@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ import corpus_pipeline
 from barloom.llm import queries
 from barloom.llm.fingerprints import fingerprint_documents
 from barloom.llm.tables import read_table
-from tests.llm.made_up import ODD_TEXTS, documents, prose
+from tests.llm.made_up import ODD_TEXTS, documents, prose, words
 
 TEXT = " ".join(prose(0, 100))
 # Thirteen rows: twelve ids, null among them, of which one is repeated.
@@ -34,6 +36,18 @@ ROWS = {
     fingerprints: 13,
 }
 
+# A column of a query's result, and what it must be for each text.
+VALUES = {
+    queries.near_duplicate_groups: ("kept", lambda text: text != "one two three"),
+    queries.secret_findings: ("spans", lambda text: ""),
+    queries.license_findings: ("matches", lambda text: []),
+    queries.language_model_scores: ("n_tokens", lambda text: len(words(text)) + 1),
+    queries.archived_pages: ("payload_bytes", lambda text: len((text or "").encode())),
+    queries.quality_verdicts: ("n_words", lambda text: len(words(text))),
+    queries.mixed_sources: ("size", lambda text: len(words(text))),
+    queries.piece_ids: ("round_trips", lambda text: True),
+}
+
 
 @pytest.fixture(scope="module", params=["odd", "empty"])
 def folder(request, spark, tmp_path_factory):
@@ -48,7 +62,12 @@ def folder(request, spark, tmp_path_factory):
 
 @pytest.mark.parametrize("query", ROWS)
 def test_query(spark, folder, query):
-    assert query(spark, str(folder)).toArrow().num_rows == (ROWS[query] if folder.name == "odd" else 0)
+    rows = query(spark, str(folder)).toArrow()
+    assert rows.num_rows == (ROWS[query] if folder.name == "odd" else 0)
+    if rows.num_rows and query in VALUES:
+        column, of_text = VALUES[query]
+        found = dict(zip(rows[0].to_pylist(), rows[column].to_pylist()))
+        assert [found[doc] for doc in range(len(ODD_TEXTS))] == list(map(of_text, ODD_TEXTS))
 
 
 def test_packing(spark, folder):
@@ -63,3 +82,17 @@ def test_stage(spark, folder, stage):
     rows = result.toArrow()
     assert result.dtypes == docs.dtypes
     assert set(rows["a.b"].to_pylist()) == ({"mine"} if folder.name == "odd" else set())
+    copies, given = Counter(rows["doc_id"].to_pylist()), Counter(IDS if folder.name == "odd" else [])
+    if stage is corpus_pipeline.keep_known_languages:
+        assert [copies[doc] for doc in (0, 1, 2)] == [0, 0, 0] and copies[10] in (0, 2) and copies[9] == given[9]
+    elif stage is corpus_pipeline.mix_sources:
+        assert all(copies[doc] in (0, count, 2 * count) for doc, count in given.items())
+    else:
+        same_words = Counter([5] if stage is corpus_pipeline.drop_near_duplicates else [])
+        assert copies == given - same_words and set(rows["text"].to_pylist()) <= set(TEXTS)
+
+
+def test_last_stage(spark, folder):
+    rows = corpus_pipeline.tokenize(spark, read_table(spark, str(folder), "documents"), str(folder)).toArrow()
+    assert Counter(rows["doc_id"].to_pylist()) == Counter(IDS if folder.name == "odd" else [])
+    assert all(rows["round_trips"].to_pylist())
