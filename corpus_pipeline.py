@@ -1,7 +1,7 @@
 """From raw documents to training tokens, in five stages of ``barloom.llm`` operators.
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all that the one before it kept. All but the last return the
-columns that they were given, further ones included. An empty table stays empty.
+columns that they were given, further ones included. Texts of any length count whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def _use_small_batches(spark: SparkSession) -> None:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents in a language of the folder's labelled documents, and set ``lang`` to what was identified.
 
-    Texts without letters go, null and empty ones among them. A document's source stands in for its host.
+    Texts without letters go, null and empty ones among them. So do those in an unknown language. A document's source
+    stands in for its host, and rows that share an id stay or go together.
     """
     _use_small_batches(spark)
     model = language_id.fit_text_model(read_table(spark, data_dir, "documents"))
@@ -39,24 +40,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are 80 percent alike, directly or through others, keep the smallest id."""
+    """Of documents whose five-word shingles are 80 percent alike, directly or through others, keep the smallest id.
+
+    Null and empty texts are like no other, and all stay. Rows that share an id stay or go together.
+    """
     _use_small_batches(spark)
     return deduplicate(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and correct ``n_chars``. No document goes, and a null text stays null."""
+    """Replace every secret by a placeholder and correct ``n_chars``. All rows stay: repeated, null and empty too."""
     redacted = redact_secrets(docs, queries.corpus_scanner(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that its source meets its target. A repeat keeps its ``doc_id``."""
+    """Take each document never, once or twice, so that its source meets its target. A repeat keeps its ``doc_id``.
+
+    Null and empty texts weigh nothing, and are drawn like the rest. Rows that share an id are taken equally often.
+    """
     return apply_mix(docs, queries.training_mix(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every row as SentencePiece ids, none for a null text, and check that they decode to the text."""
+    """Encode every row, repeated or not, as SentencePiece ids (none if null or empty) and check the decoding."""
     _use_small_batches(spark)
     return sentence_pieces.encode(docs, queries.piece_vocabulary())
 
