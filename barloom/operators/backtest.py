@@ -21,7 +21,7 @@ _CONTRACT = ["symbol", "contract"]
 
 
 def contract_returns(alerts: DataFrame, option_bars: DataFrame) -> DataFrame:
-    """One row per alert and distinct id among its ``contracts``, with its ``position`` there and the ``RETURNS``.
+    """One row per alert and distinct id among its Friday ``contracts``, with its ``position`` and the ``RETURNS``.
 
     A contract is bought at the open of its first bar with volume that starts at or after the cutoff. If it has none
     left that day, ``entry_ts``, ``entry_price`` and the returns are null. It is held through the first or third weekday

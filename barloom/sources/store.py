@@ -38,6 +38,7 @@ _FORMAT_OPTIONS = {
     # Dictionaries pay for text, which asks for them column by column, and not for the doubles that fill most tables.
     "parquet": {"parquet.enable.dictionary": "false"},
     "csv": {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "json": {},
 }
 
 
