@@ -18,7 +18,7 @@ from barloom.streaming.slots import Scores, TrendAlerts
 from tests.support import brute_force
 from tests.support.brute_force import SIX_PLACES
 from tests.support.compare import as_table, assert_same, by_sql, connect
-from tests.support.made_up import at, bar, half_hours, land, table
+from tests.support.made_up import at, bar, daily_closes, half_hours, land, table
 from tests.support.reads import rows_read
 
 
@@ -278,3 +278,15 @@ def test_repaired_bars_count_in_later_live_slots_and_one_behind_the_state_is_set
     assert surges() == starts[136:143] and store.table(job.late_bars).read().count() == 2
     job.repair()
     assert surges()[0] == starts[61] and surges()[-7:] == starts[136:143]
+
+
+def test_open_slots_get_the_further_inputs_of_models_that_changed_over_a_restart(spark, store, feed):
+    def job_with(tree: list[dict]) -> Scores:
+        configs = [{"week_start": date(2024, 1, 8), "strategy": "gain_a", "trees": [tree]}]
+        given = {"model_configs": configs, "universes": [{"universe": "live", "symbol": "AAA"}], "holidays": []}
+        return Scores(Market(spark, **{name: table(spark, name, rows) for name, rows in given.items()}), store, "live")
+
+    feed(job_with([{"leaf": 1.0}]), daily_closes([10, 10, 10, 10, 10, 11]))
+    job = job_with([{"feature": "volume_5MA", "threshold": 50.0, "missing_left": True}, {"leaf": 2.0}, {"leaf": 0.0}])
+    job.close()
+    assert [row.classifier_prediction for row in job.result().collect()] == [0.5]
