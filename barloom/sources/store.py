@@ -23,7 +23,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.functions.frames import derive, select
+from barloom.functions.frames import aggregate, derive, select, struct
 from barloom.session import COMPILABLE_CODE, scoped_defaults, scratch_folder
 from barloom.sources.files import FILE_LISTING, SharedPath, listing_settings
 from barloom.sources.scopes import PERIODS, in_scope, listed_values, name_test, periods_of, touched
@@ -31,6 +31,8 @@ from barloom.sources.scopes import PERIODS, in_scope, listed_values, name_test,
 LOAD = "load"
 BUCKET = "bucket"
 
+_SMALL_FILE_BYTES = 8 * 2**20
+
 # Opening a file costs more than a small partition's bytes suggest, so small ones stay on separate cores.
 _WRITE_SETTINGS = COMPILABLE_CODE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -136,7 +138,7 @@ class Table:
 
     def clear(self, **scope: object) -> Table:
         """Leave no rows in a scope."""
-        return self.replace(self.read(**scope).limit(0), **scope) if self.exists() else self
+        return self.replace(self.read_folders(**scope).limit(0), **scope) if self.exists() else self
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, **scope: object) -> Table:
         """Make ``rows`` all that is stored for ``keys``, however many they are. The scope must cover them."""
@@ -149,7 +151,7 @@ class Table:
             self._finish_interrupted_rewrites()
             scope |= self.buckets_of(rows)
             if self._files(scope).inputFiles():
-                return self._rewrite(reduce(rows.unionByName(self.read_folders(**scope).select(*rows.columns))))
+                return self._rewrite(reduce(rows.unionByName(self._beside(rows, scope).select(*rows.columns))))
         return self.replace_folders(reduce(rows))
 
     def replace_folders(self, rows: DataFrame) -> Table:
@@ -166,6 +168,15 @@ class Table:
         self._finish_interrupted_rewrites()
         return self._rewrite(change(self.read_folders(**scope)))
 
+    def compact(self, reduce: Callable[[DataFrame], DataFrame], **scope: object) -> Table:
+        """Where folders of a scope have gathered small files, store what ``reduce`` makes of their rows instead.
+
+        They are found from the sizes of the files, so a scope that is in order is only listed.
+        """
+        folders, is_crowded = self.layout.folders, f"count(*) > 1 + sum(length) div {_SMALL_FILE_BYTES}"
+        crowded = touched(aggregate(self._files(scope), folders, crowded=is_crowded).where("crowded"), *folders)
+        return self.update(reduce, **crowded) if all(crowded.values()) else self
+
     def append(self, rows: DataFrame) -> Table:
         """Add rows without touching a stored file. They go into new folders, each of which appears all at once."""
         if LOAD not in self.layout.folders:
@@ -208,6 +219,14 @@ class Table:
             self._write_empty(SharedPath(self.spark, folder))
         return self
 
+    def _beside(self, rows: DataFrame, scope: dict) -> DataFrame:
+        """The stored rows in the folders of ``rows``. The scope alone would reach each of its buckets on every date."""
+        stored, folder = self.read_folders(**scope), struct(*self.layout.folders)
+        if self.buckets == 1:
+            return stored
+        reached = select(self._with_folders(rows), _folder=folder).distinct()
+        return derive(stored, _folder=folder).join(reached, "_folder", "left_semi")
+
     def _files(self, scope: dict) -> DataFrame:
         """The files that a scope reaches now. An action later gives those of them that still exist, and opens none."""
         folders = [self._schema()[name] for name in self.layout.folders]
@@ -232,6 +251,11 @@ class Table:
             paths = [path for path in below if is_wanted(path.rpartition("=")[2])]
         return paths
 
+    def _with_folders(self, rows: DataFrame) -> DataFrame:
+        if periods := {name: f"trunc(date, '{unit}')" for name, unit in PERIODS.items() if name in self._hidden}:
+            rows = derive(rows, **periods)
+        return self._with_bucket(rows) if self.buckets > 1 else rows
+
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         numbered = derive(rows, **{BUCKET: f"int(pmod(xxhash64({self.layout.bucketed_by}), {self.buckets}))"})
         return numbered.withMetadata(BUCKET, {"buckets": self.buckets})
@@ -252,11 +276,7 @@ class Table:
         return rows.write.mode(mode).format(self.layout.format).options(**options)
 
     def _write(self, rows: DataFrame, mode: str) -> Table:
-        folders = self.layout.folders
-        if periods := {name: f"trunc(date, '{unit}')" for name, unit in PERIODS.items() if name in self._hidden}:
-            rows = derive(rows, **periods)
-        if self.buckets > 1:
-            rows = self._with_bucket(rows)
+        rows, folders = self._with_folders(rows), self.layout.folders
         self._record_schema(rows.schema)
         arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*dict.fromkeys(folders + self.layout.by))
         writer = self._writer(arranged, mode).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
