@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from barloom import Market, Store
 from barloom.plans import streams
+from barloom.streaming.carried import GRACE_BARS
 from barloom.streaming.corrected import PriceValidation, PutCallRatios, SessionBars
 from barloom.streaming.feeds import read_feed
 from barloom.streaming.slots import Scores, TrendAlerts
@@ -290,3 +291,36 @@ def test_open_slots_get_the_further_inputs_of_models_that_changed_over_a_restart
     job = job_with([{"feature": "volume_5MA", "threshold": 50.0, "missing_left": True}, {"leaf": 2.0}, {"leaf": 0.0}])
     job.close()
     assert [row.classifier_prediction for row in job.result().collect()] == [0.5]
+
+
+def test_a_quiet_symbol_leaves_the_state_unless_it_trades_again_and_the_history_is_compacted(spark, feed):
+    store = Store.scratch(spark)
+    job, (*summer, last) = TrendAlerts(Market(spark), store), half_hours(60, date(2024, 6, 3))
+    job.tidy_every = 2
+    winter = [bar(start, symbol=symbol) for start in half_hours(30) for symbol in ("GONE", "BACK")]
+    feed(job, [*winter, bar("2024-04-15 10:00", symbol="THIN")])
+    for starts in (summer[:55], summer[54:]):
+        feed(job, [bar(start, symbol=symbol) for start in starts for symbol in "AB"])
+    history = files(store, job.history)
+    assert len({file.parent for file in history}) == len(history)
+    assert store.table(job.history).read().count() == len(winter) + 1 + 2 * len(summer)
+
+    feed(job, [*(bar(start, symbol="BACK") for start in summer), bar(last, symbol="BACK", v=9000.0)])
+    job.close()
+    carried = spark.read.format("statestore").load(job.checkpoint).select("key.symbol")
+    assert {row.symbol for row in carried.collect()} == {"A", "B", "BACK", "THIN"}
+    assert [(row.symbol, row.alert_type) for row in job.result().collect()] == [("BACK", "volume_diff")]
+
+
+def test_a_symbol_that_many_misdated_bars_took_ahead_is_live_again_after_tidying(spark, store, feed):
+    *history, missed, last, _, later = half_hours(130)
+    job = TrendAlerts(Market(spark), store)
+    misdated = [bar(start, symbol="A") for start in half_hours(2 * GRACE_BARS, date(2030, 1, 1))]
+    feed(job, [*(bar(start, symbol=symbol) for start in history for symbol in "ABC"), *misdated])
+    feed(job, [bar(missed, symbol=symbol) for symbol in "ABC"])
+    for _ in range(2):
+        job.tidy()
+    feed(job, [*(bar(last, symbol=symbol, v=9000.0) for symbol in "AB"), *(bar(later, symbol=s) for s in "ABC")])
+    healed, healthy = job.result().orderBy("symbol").collect()
+    assert (healed.symbol, healthy.symbol) == ("A", "B") and healed[1:] == healthy[1:]
+    assert [(row.symbol, row.t) for row in store.table(job.late_bars).read().collect()] == [("A", bar(missed)["t"])]
