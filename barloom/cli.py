@@ -54,6 +54,7 @@ JOBS: dict[str, Callable] = {
     "rehearse-nightly": nightly.rehearse,
     "daily-table": daily.build_daily_table,
     "options-hourly": option_history.backfill_hourly,
+    "repair-options-hourly": option_history.repair_hourly,
     "options-daily": option_history.backfill_daily,
     "options-weekly": option_history.backfill_weekly,
     "pcr-features": option_history.build_pcr_features,
@@ -105,6 +106,7 @@ OPTIONS = {
         "metavar": "STRATEGY=MODEL[@VERSION]",
         "help": "saved models that score in the place of the configured trees",
     },
+    "rebuild": {**_FLAG, "help": "parse all landed pages again, and not only the new ones"},
     "recalibrated": {**_FLAG, "help": "use the thresholds that are stored for the week"},
     "history_days": {"type": int, "help": "how many days before a week set its thresholds"},
     "landing": {"metavar": "FOLDER", "help": "where files land, in a folder per table"},

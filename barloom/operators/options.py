@@ -243,9 +243,13 @@ def weekly_contracts(weeks: DataFrame, band: StrikeBand = WEEKLY_BAND) -> DataFr
     return contracts.select("underlying", "week_start", "contract", "expiration_date", "option_type", "strike")
 
 
+def _first_hours(rows: DataFrame, name: str) -> DataFrame:
+    return aggregate(rows.where(_IN_SNAPSHOT_HOURS), ["underlying", "date"], **{name: "min(hour)"})
+
+
 def snapshot_hours(rows: DataFrame) -> DataFrame:
     """The (underlying, date, hour) for which ``usable_rows`` give a snapshot, found without building any."""
-    first = aggregate(rows.where(_IN_SNAPSHOT_HOURS), ["underlying", "date"], first_hour="min(hour)")
+    first = _first_hours(rows, "first_hour")
     hours = f"sequence(greatest(first_hour, {clock.FULL_HOURS[0]}), {clock.FULL_HOURS[-1]})"
     return first.selectExpr("underlying", "date", f"explode({hours}) AS hour")
 
@@ -258,6 +262,24 @@ def missing_snapshots(members: DataFrame, calendar: Calendar, snapshots: DataFra
     return days.selectExpr("underlying", "date", f"explode({missing}) AS hour", "hours IS NULL AS whole_day")
 
 
+def day_coverage(days: DataFrame, rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Give ``priced_days`` the hours at which ``member_rows`` are ``first_traded`` and snapshots ``first_stored``."""
+    key = ["underlying", "date"]
+    traded = days.select(*key, "close").join(_first_hours(rows, "first_traded"), key, "left")
+    return traded.join(_first_hours(snapshots, "first_stored"), key, "left")
+
+
+def unfilled_hours(coverage: DataFrame) -> DataFrame:
+    """The hours of ``day_coverage`` that have no snapshot, with the first ``reason`` that applies.
+
+    ``no_close``: the underlying has no session bar that day. ``no_bars``: none of its contracts has a bar by that hour.
+    ``none_wanted``: some have, but not within the strike and expiry rules, so fetching them again would not help.
+    """
+    hours = explode(coverage, "hour", array(clock.FULL_HOURS)).where("first_stored IS NULL OR hour < first_stored")
+    reason = "CASE WHEN close IS NULL THEN 'no_close' WHEN first_traded <= hour THEN 'none_wanted' ELSE 'no_bars' END"
+    return hours.selectExpr("underlying", "date", "hour", "first_stored IS NULL AS whole_day", f"{reason} AS reason")
+
+
 def friday_listings(rows: DataFrame) -> DataFrame:
     """The first ``date`` of each plain contract that expires on a Friday, from ``usable_rows`` or listings."""
     fridays = rows.where(f"{CONTRACT_PARTS['root']} = underlying AND weekday(expiration_date) = 4")

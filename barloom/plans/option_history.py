@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import clock
 from barloom.functions.contracts import CONTRACT_PARTS
-from barloom.functions.frames import derive
+from barloom.functions.frames import derive, select
 from barloom.market import Market
 from barloom.operators import options, put_call
 from barloom.operators.calendar import around, near_dates, within_dates
@@ -21,7 +21,10 @@ UNIVERSE = "options"
 PCR_STRATEGIES = ("gainers_call", "losers_put")
 
 # Backfilled and captured snapshots lie side by side, so that neither job can erase the other's.
-HOURLY_SNAPSHOTS = Layout("option_snapshots/hourly", ("source", "date", "hour", "underlying"), ("source", "date"))
+HOURLY_SNAPSHOTS = Layout(
+    "option_snapshots/hourly", ("source", "date", "hour", "underlying"), ("source", "date"), bucketed_by="underlying"
+)
+HOURLY_COVERAGE = Layout("option_snapshots/coverage", by=("date",), folders=("month_start",))
 WEEKLY_SNAPSHOTS = Layout("option_snapshots/weekly", by=("date", "hour", "underlying"), folders=("date",))
 DAILY_SNAPSHOTS = Layout("option_snapshots/daily", by=("date", "underlying"), folders=("date", LOAD))
 DAYS_WITHOUT_ROWS = Layout("option_snapshots/days_without_rows", by=("date",), folders=("month_start",))
@@ -43,10 +46,19 @@ def _member_rows(market: Market, members: DataFrame, first: date, last: date) ->
     return options.member_rows(within_dates(market.table("option_bars"), first, last), members)
 
 
+def _as_stored(snapshots: DataFrame, source: str) -> DataFrame:
+    rows = snapshots.select(*options.HOURLY_SNAPSHOT, "expiration_date")
+    return derive(rows, volume="double(volume)", source=repr(source))
+
+
+def _wanted_snapshots(rows: DataFrame, days: DataFrame) -> DataFrame:
+    snapshots = options.hourly_snapshots(options.wanted_hourly(rows, days))
+    return derive(snapshots, expiration_date=CONTRACT_PARTS["expiration_date"])
+
+
 def _store_hourly(store: Store, snapshots: DataFrame, source: str, **scope: object) -> DataFrame:
     """Replace a scope of one source's hourly snapshots, and return it as stored."""
-    rows = snapshots.select(*options.HOURLY_SNAPSHOT, "expiration_date")
-    rows, scope = derive(rows, volume="double(volume)", source=repr(source)), {**scope, "source": source}
+    rows, scope = _as_stored(snapshots, source), {**scope, "source": source}
     return store.table(HOURLY_SNAPSHOTS).replace(rows, **scope).read(**scope).select(*options.HOURLY_SNAPSHOT)
 
 
@@ -64,13 +76,59 @@ def backfill_hourly(
     calendar = market.calendar(first, last)
     dates = Span(calendar.first, calendar.last)
     members = options.underlyings(market.table("universes"), universe)
+    store.table(HOURLY_COVERAGE).clear(date=dates)
     with cached(options.priced_days(members, calendar, _closes(market, calendar.first, calendar.last))) as days:
         store.table(DAYS_WITHOUT_CLOSE).replace(days.where("close IS NULL").select("underlying", "date"), date=dates)
-        wanted = options.wanted_hourly(_member_rows(market, members, calendar.first, calendar.last), days)
-        snapshots = derive(options.hourly_snapshots(wanted), expiration_date=CONTRACT_PARTS["expiration_date"])
+        snapshots = _wanted_snapshots(_member_rows(market, members, calendar.first, calendar.last), days)
         return _store_hourly(store, snapshots, "backfill", date=dates)
 
 
+def repair_hourly(
+    market: Market, store: Store, *, first: date | None = None, last: date | None = None, universe: str = UNIVERSE
+) -> DataFrame:
+    """Bring the hourly snapshots level with a backfill, and list the hours that still have none, with the reason.
+
+    An underlying-day is built if no repair has covered it yet, or if bars have landed for it since. Only the bars of
+    those days are read. A day is noted as covered last, so a run that stops builds it again. Days that are no longer
+    expected stay as they are.
+    """
+    coverage, calendar, key = _covered_days(market, store), market.calendar(first, last), ["underlying", "date"]
+    members, dates = options.underlyings(market.table("universes"), universe), Span(calendar.first, calendar.last)
+    expected = calendar.on_each_date(members).select(*key)
+    gaps = materialize(coverage.lacking(expected, *key, date=dates), "gaps")
+    if (found := touched(gaps, "date")["date"]) or not coverage.exists():
+        session, traded = _bars_of_gaps(market, gaps, found, found)
+        days = materialize(gaps.join(options.closes(session), key, "left"), "priced-gaps")
+        rows, scope = options.member_rows(traded, members), {"source": "backfill", "date": found}
+        snapshots = _as_stored(_wanted_snapshots(rows, days), "backfill")
+        stored = store.table(HOURLY_SNAPSHOTS).replace_keys(snapshots, gaps, **scope).read_keys(gaps, **scope)
+        coverage.extend_folders(options.day_coverage(days, rows, stored))
+    return options.unfilled_hours(coverage.read_keys(expected, date=dates))
+
+
+def _covered_days(market: Market, store: Store) -> Table:
+    """The underlying-days that repairs have built, less those for which bars have landed since."""
+    table = store.table(HOURLY_COVERAGE)
+    for name, underlying in (("option_bars", "underlying"), ("bars", "symbol")):
+        arrivals = market.arrivals(name, store, HOURLY_COVERAGE.name)
+        if table.exists() and arrivals.dates:
+            stale = select(arrivals.rows, underlying=underlying, date=clock.exchange_date("t")).distinct()
+            table.replace_keys(table.read(date=arrivals.dates).limit(0), stale, date=arrivals.dates)
+        arrivals.record()
+    return table
+
+
+def _bars_of_gaps(
+    market: Market, gaps: DataFrame, pricing_days: list[date], dates: list[date]
+) -> tuple[DataFrame, DataFrame]:
+    """The session bars and the option bars that some gaps need, and few others, by filters that reach the scans."""
+    session, traded = near_dates(market.session(), pricing_days), near_dates(market.table("option_bars"), dates)
+    names = [row.underlying for row in gaps.select("underlying").distinct().take(_FEW_UNDERLYINGS + 1)]
+    if len(names) > _FEW_UNDERLYINGS:
+        return session, traded
+    return within(session, symbol=names), within(traded, underlying=names)
+
+
 def backfill_daily(
     market: Market, store: Store, *, first: date | None = None, last: date | None = None, universe: str = UNIVERSE
 ) -> DataFrame:
@@ -86,11 +144,7 @@ def backfill_daily(
     gaps = materialize(fruitless.lacking(lacking, *expected.columns, date=dates), "gaps")
     found = touched(gaps, "date", "pricing_day")
     if found["date"] or not table.exists():
-        session = near_dates(market.session(), found["pricing_day"])
-        traded = near_dates(market.table("option_bars"), found["date"])
-        names = [row.underlying for row in gaps.select("underlying").distinct().take(_FEW_UNDERLYINGS + 1)]
-        if len(names) <= _FEW_UNDERLYINGS:
-            session, traded = within(session, symbol=names), within(traded, underlying=names)
+        session, traded = _bars_of_gaps(market, gaps, found["pricing_day"], found["date"])
         days = options.anchored_days(gaps, options.closes(session))
         table.append(options.daily_snapshots(options.wanted_daily(options.member_rows(traded, members), days)))
         fruitless.extend_folders(table.lacking(gaps, "date", "underlying", date=found["date"]))

@@ -66,6 +66,11 @@ def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return options.missing_snapshots(_members(market), market.calendar(), present)
 
 
+def snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading hours that still lack a stored option snapshot once all gaps are rebuilt, each with the reason."""
+    return option_history.repair_hourly(Market(spark, data_dir), Store.scratch(spark))
+
+
 def expiry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expiries to fetch for each listed underlying and trading day, under each of six policies."""
     market = Market(spark, data_dir)

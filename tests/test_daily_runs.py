@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from barloom import Market, Store
@@ -13,8 +15,9 @@ from barloom.operators import term_structure
 from barloom.operators.calendar import near_dates
 from barloom.plans import alert_history, ingest, option_history, training
 from barloom.sources.arrivals import Delivery
+from barloom.sources.store import Table
 from tests.support import brute_force
-from tests.support.compare import assert_same, connect
+from tests.support.compare import assert_same, by_sql, connect
 from tests.support.made_up import bar, half_hours, land, land_tables, table, walk, weekdays
 from tests.support.reads import rows_read
 
@@ -23,6 +26,15 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def page(response_id: int, symbol: str, closes: dict[str, float]) -> dict:
+    results = [{"t": bar(start)["t"], "c": close} for start, close in closes.items()]
+    return {"response_id": response_id, "symbol": symbol, "body": json.dumps({"results": results})}
+
+
+def stop(*_arguments) -> None:
+    raise KeyboardInterrupt
+
+
 def test_a_ledger_knows_files_by_name_size_and_time_and_only_once_recorded(spark, store, tmp_path):
     def delivered() -> Delivery:
         return Delivery(store, "job", {"bars": str(folder), "minute_bars": str(tmp_path / "not yet")})
@@ -39,6 +51,46 @@ def test_a_ledger_knows_files_by_name_size_and_time_and_only_once_recorded(spark
     assert delivered().of("bars").rows.count() == 2
 
 
+def test_pages_ingested_in_any_order_and_through_a_crash_equal_one_run(spark, store, small_dir, tmp_path, monkeypatch):
+    pages, market = pq.read_table(f"{small_dir}/bar_responses.parquet"), Market(spark, str(tmp_path))
+    for part, chosen in enumerate(np.array_split(np.random.default_rng(5).permutation(pages.num_rows), 3)):
+        land(tmp_path / "bar_responses.parquet", "bar_responses", pages.take(chosen))
+        if part == 1:
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(Delivery, "record", stop)
+                ingest.ingest_bars(market, store)
+        else:
+            stored = ingest.ingest_bars(market, store)
+    assert_same(stored.drop("date"), by_sql(small_dir, "bars_ingest"))
+    assert_same(ingest.rejected_responses(store).drop("fetched_at"), by_sql(small_dir, "ingest_rejects"))
+
+
+def test_an_ingest_opens_only_new_pages_and_their_buckets_until_it_is_rebuilt(spark, tmp_path):
+    def lost() -> dict[str, bool]:
+        return {row.symbol: row.symbol_lost for row in ingest.rejected_responses(store).collect()}
+
+    starts = [f"2024-01-0{day} 10:00" for day in (2, 3, 4)]
+    pages = [page(number, symbol, dict.fromkeys(starts, 10.0)) for number, symbol in enumerate("ABCDEFGH", start=10)]
+    market = Market(spark, land_tables(tmp_path / "in", bar_responses=[*pages, page(1, "Z", {})]))
+    store = Store(spark, str(tmp_path / "out"), buckets=4)
+    ingest.ingest_bars(market, store)
+    with rows_read(spark) as reads:
+        ingest.ingest_bars(market, store)
+    assert reads.of() == reads.of("/ledgers/") > 0 and lost() == {"Z": True}
+
+    before = data_files(f"{store.root}/ingested_bars")
+    newer, straggler = page(20, "Z", {starts[1]: 11.0}), page(2, "A", {starts[2]: 12.0})
+    land_tables(tmp_path / "in", bar_responses=[newer, straggler])
+    with rows_read(spark) as reads:
+        stored = ingest.ingest_bars(market, store)
+    assert reads.of("/in/") == 2 and len(data_files(f"{store.root}/ingested_bars") - before) == 2
+    assert sorted(row.c for row in stored.collect()) == [10] * 24 + [11] and lost() == {"Z": False}
+
+    remaining = Market(spark, bar_responses=table(spark, "bar_responses", [straggler, page(3, "B", {})]))
+    assert [row.c for row in ingest.ingest_bars(remaining, store, rebuild=True).collect()] == [12]
+    assert lost() == {"B": True}
+
+
 def test_an_upsert_reads_only_the_new_file_and_its_bucket_of_its_date(spark, tmp_path):
     history = [bar(start, symbol=symbol) for start in half_hours(130) for symbol in "ABCDEFGH"]
     market = Market(spark, land_tables(tmp_path / "in", bars=history, bar_responses=[]))
@@ -125,6 +177,53 @@ def test_one_missing_day_of_option_snapshots_reads_one_day(spark, store, tmp_pat
     assert 3 <= reads.of("option_bars.parquet") <= 2 * 3
 
 
+def test_an_hourly_repair_explains_gaps_rebuilds_only_what_landed_and_equals_a_backfill(spark, tmp_path, monkeypatch):
+    def trade(symbol: str, day: date, hour: int = 10, strike: int = 10, **fields) -> dict:
+        contract = f"O:{symbol}240105C{strike * 1000:08d}"
+        return bar(datetime.combine(day, time(hour)), underlying=symbol, contract=contract, **fields)
+
+    def session(symbol: str, day: date, close: float = 10.0) -> dict:
+        return bar(datetime.combine(day, time(15)), close, symbol=symbol)
+
+    def gaps() -> set[tuple]:
+        return set(map(tuple, option_history.repair_hourly(market, store, **week).collect()))
+
+    def whole_day(symbol: str, day: date, reason: str) -> set[tuple]:
+        return {(symbol, day, hour, True, reason) for hour in range(10, 16)}
+
+    monday, tuesday, wednesday, thursday = days = weekdays(4)
+    folder, week = tmp_path / "in", {"first": monday, "last": thursday}
+    members = [{"universe": "options", "symbol": symbol} for symbol in ("AAA", "BBB")]
+    closes = [session(symbol, day) for symbol in ("AAA", "BBB") for day in days][:-1]
+    market = Market(spark, land_tables(folder, universes=members, holidays=[], bars=closes))
+    store = Store(spark, str(tmp_path / "out"), buckets=4)
+    land_tables(folder, option_bars=[trade("BBB", day) for day in days])
+    land_tables(folder, option_bars=[trade("AAA", monday, 11, strike=99), trade("AAA", monday, 12)])
+    land_tables(folder, option_bars=[trade("AAA", wednesday), trade("AAA", thursday)])
+    lasting = {("AAA", monday, 10, False, "no_bars"), ("AAA", monday, 11, False, "none_wanted")}
+    unpriced = whole_day("BBB", thursday, "no_close")
+    assert gaps() == lasting | unpriced | whole_day("AAA", tuesday, "no_bars")
+    with rows_read(spark) as reads:
+        assert len(gaps()) == 14
+    assert not reads.of("bars.parquet")
+
+    before = data_files(f"{store.root}/option_snapshots/hourly")
+    land_tables(folder, option_bars=[trade("AAA", tuesday)])
+    with rows_read(spark) as reads:
+        assert gaps() == lasting | unpriced
+    assert reads.most_in_a_task("option_bars.parquet") == 1
+    assert len(data_files(f"{store.root}/option_snapshots/hourly") ^ before) == 1
+
+    restated = [session("BBB", thursday), session("BBB", monday, close=500.0)]
+    land_tables(folder, bars=restated, option_bars=[trade("AAA", wednesday, v=7.0)])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "extend_folders", stop)
+        gaps()
+    assert gaps() == lasting | whole_day("BBB", monday, "none_wanted")
+    rebuilt = option_history.backfill_hourly(market, Store.scratch(spark), **week)
+    assert_same(store.table(option_history.HOURLY_SNAPSHOTS).read().select(*rebuilt.columns), rebuilt)
+
+
 def test_the_ranges_for_some_dates_hold_them_all_however_many_gaps_they_have(spark):
     days = weekdays(200)
     rows = table(spark, "bars", [bar(datetime.combine(day, time(23, 59))) for day in days])
