@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.frames import distribute
+from barloom.functions.frames import derive, distribute
 from barloom.llm.batches import Batches, offsets_of, places, runs, sorted_groups
 from barloom.llm.ordering import RANGE_ROWS, IdRanges
 from barloom.llm.tables import texts_of
@@ -101,6 +101,17 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", own)
 
 
+def with_segments(sequences: DataFrame) -> DataFrame:
+    """Add what keeps a model from attending across documents: ``segment_ids`` and ``position_ids``, one of each per id.
+
+    The pieces of a sequence are its segments from 1 on, and positions start from 0 in each. Padding has 0 for both.
+    """
+    padding = f"array_repeat(0, int(length(ids) div {ID_BYTES} - n_tokens))"
+    of_piece = {"segment_ids": "array_repeat(at + 1, int(p.length))", "position_ids": "sequence(0, int(p.length) - 1)"}
+    joined = {name: f"flatten(transform(pieces, (p, at) -> {sql})) || {padding}" for name, sql in of_piece.items()}
+    return derive(sequences, **joined)
+
+
 def cheapest_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
     """The ``positions``, from first to last and at most ``window`` apart, with the least padding plus ``penalties``.
 
