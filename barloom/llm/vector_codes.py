@@ -9,18 +9,20 @@ Rows have a ``vec_id`` and an ``embedding``. Those whose vector is null, or hold
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.llm.batches import Batches
 from barloom.llm.dual_tree import assign, squared_lengths
+from barloom.sources.files import SharedPath
 
 _IS_FINITE = "forall(embedding, x -> abs(x) < double('inf'))"
 _BLOCK_COMPONENTS = 2**21
@@ -83,6 +85,21 @@ def fit_codebooks(rows: DataFrame, parts: int = 16, entries: int = 64, rounds: i
     return books
 
 
+def save_codebooks(spark: SparkSession, books: Codebooks, path: str) -> None:
+    """Store codebooks as a JSON file. Codes mean nothing without theirs, so a file that exists is never replaced."""
+    file = SharedPath(spark, path)
+    if file.exists():
+        raise FileExistsError(path)
+    file.write_text(json.dumps({"grid": asdict(books.grid), "entries": books.entries.tolist()}))
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that ``save_codebooks`` stored, to decode old vectors or to encode new ones beside them."""
+    stored = json.loads(SharedPath(spark, path).read_text())
+    grid = Grid(**stored["grid"])
+    return Codebooks(grid, np.array(stored["entries"], np.int64).reshape(grid.parts, -1, grid.width))
+
+
 def encode_vectors(rows: DataFrame, books: Codebooks, *kept: str) -> DataFrame:
     """Per row that is not dropped: ``vec_id``, the ``kept`` columns, its binary ``code`` and its squared ``error``.
 

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barloom.llm import dual_tree, queries, vector_codes
-from barloom.llm.vector_codes import decoded, encode_vectors, fit_codebooks
+from barloom.llm.vector_codes import decoded, encode_vectors, fit_codebooks, load_codebooks, save_codebooks
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 DRAW = np.random.default_rng(0)
@@ -108,3 +108,15 @@ def test_huge_components_saturate(spark):
     rows = spark.createDataFrame(embeddings([[3e38] * 64, [-3e38] * 64]))
     errors = encode_vectors(rows, fit_codebooks(rows, entries=1, rounds=0)).orderBy("vec_id").collect()
     assert [row.error for row in errors] == [0, 64 * (2 * 256 * 741_455) ** 2]
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_saved_codebooks_encode_later_vectors_alike_and_are_never_replaced(spark, tmp_path, count):
+    rows, path = spark.createDataFrame(embeddings(DRAW.normal(size=(60, 7)).tolist())), str(tmp_path / "books.json")
+    books = fit_codebooks(rows.where(f"vec_id < {count}"), parts=3, entries=8)
+    save_codebooks(spark, books, path)
+    loaded = load_codebooks(spark, path)
+    assert loaded.grid == books.grid and np.array_equal(loaded.entries, books.entries)
+    assert encode_vectors(rows, loaded).collect() == encode_vectors(rows, books).collect()
+    with pytest.raises(FileExistsError):
+        save_codebooks(spark, books, path)
