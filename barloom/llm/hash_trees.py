@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -50,10 +52,8 @@ class Forest:
         (widest,) = self.level(0).selectExpr("coalesce(max(width), 1)").first()
         heights = [0]
         while len(heights) == 1 or widest > 2 ** heights[-1]:
-            subtrees = _subtrees(self.level(heights[-1]).select(*_TREE, "place", "digest"), stride)
-            tops = {"width": f"shiftright(width - 1, {stride}) + 1", "digest": f"element_at({_levels(stride)}, -1)[0]"}
+            _tops(self.level(heights[-1]), stride).write.parquet(self._path(heights[-1] + stride))
             heights.append(heights[-1] + stride)
-            select(subtrees, "tree", "place", **tops).write.parquet(self._path(heights[-1]))
         (self.folder / "heights.json").write_text(json.dumps(heights))
         return self
 
@@ -91,10 +91,31 @@ class Forest:
             proven = select(opened, "tree", "node.*", *handed_down, proof="concat(steps, proof)")
         return proven if wanted is None else proven.join(wanted, ["tree", "place"], "left_semi")
 
+    def damaged(self) -> DataFrame:
+        """The ``tree``, ``height`` and ``place`` at which a stored level is not what the one below it regrows."""
+
+        def between(lower: int, upper: int) -> DataFrame:
+            nodes = unmatched(_tops(self.level(lower), upper - lower), self.level(upper))
+            return select(nodes, "tree", height=str(upper), place="place").distinct()
+
+        return reduce(DataFrame.union, (between(*heights) for heights in pairwise(self.heights)))
+
     def _path(self, height: int) -> str:
         return f"{self.folder}/level-{height}"
 
 
+def unmatched(these: DataFrame, those: DataFrame) -> DataFrame:
+    """The distinct rows that two tables do not hold equally often."""
+    both = derive(these, _side="1").unionByName(derive(those, _side="-1"))
+    return aggregate(both, these.columns, _excess="sum(_side)").where("_excess != 0").drop("_excess")
+
+
+def _tops(nodes: DataFrame, stride: int) -> DataFrame:
+    """The next stored level above some ``nodes``."""
+    tops = {"width": f"shiftright(width - 1, {stride}) + 1", "digest": f"element_at({_levels(stride)}, -1)[0]"}
+    return select(_subtrees(nodes.select(*_TREE, "place", "digest"), stride), "tree", "place", **tops)
+
+
 def _subtrees(nodes: DataFrame, stride: int) -> DataFrame:
     """The ordered ``nodes`` under each ``place`` of the next stored level."""
     node = struct("place", *(name for name in nodes.columns if name not in (*_TREE, "place")))

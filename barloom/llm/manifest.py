@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.frames import aggregate, derive, lookup, select
 from barloom.functions.ranking import sorted_ranges, with_positions
-from barloom.llm.hash_trees import STRIDE, Forest, folded
+from barloom.llm.hash_trees import STRIDE, Forest, folded, unmatched
 from barloom.session import materialize
 from barloom.sources.files import SharedPath
 
@@ -31,6 +31,18 @@ def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
     return F.sha2(F.concat(*framed), 256)
 
 
+def is_proven(root: str, proof: str = "proof", fields: Sequence[str] = FIELDS) -> Column:
+    """Whether a row's ``fields`` and its column ``proof`` lead to a trusted ``root``; false without a proof.
+
+    Whoever is handed rows with their proofs can check them so, without the manifest and without a shuffle.
+    """
+
+    def climb(node: Column, step: Column) -> Column:
+        return F.sha2(F.concat(step["before"], node, step["after"]), 256)
+
+    return F.coalesce(F.aggregate(F.col(f"`{proof}`"), leaf_digest(fields), climb) == root, F.lit(False))
+
+
 class Manifest:
     """A manifest in a folder that all executors share."""
 
@@ -89,6 +101,17 @@ class Manifest:
         """The ``doc_id`` and ``digest`` of the distinct rows that no leaf vouches for: those added or changed since."""
         return self._claims(docs).distinct().join(self.documents.level(0).select("digest").distinct(), "digest", "anti")
 
+    def damage(self) -> DataFrame:
+        """Where the manifest's own files contradict each other: a row for each subtree that does not regrow its top.
+
+        One damaged leaf spoils the proofs of its whole subtree, which an audit cannot tell from changed documents. A
+        row names that top by its ``forest``, ``tree``, ``height`` and ``place``. Height 0 in the forest ``groups`` is
+        the subroot of a tree of documents, if the two forests disagree on it. A sound manifest gives no rows.
+        """
+        subroots = unmatched(self.documents.roots(), select(self.groups.level(0), "digest", tree="member"))
+        of_groups = select(subroots, "tree", height="0", place="bigint(NULL)").distinct().union(self.groups.damaged())
+        return derive(self.documents.damaged(), forest="'documents'").union(derive(of_groups, forest="'groups'"))
+
     def _claims(self, docs: DataFrame) -> DataFrame:
         return docs.select("doc_id", leaf_digest(json.loads(self._fields.read_text())).alias("digest"))
 

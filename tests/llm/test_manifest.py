@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from barloom.llm.manifest import FIELDS, Manifest
+from barloom.llm.manifest import FIELDS, Manifest, is_proven
 from tests.llm.made_up import ODD_TEXTS
 from tests.llm.plain_merkle import fold, leaf_of, proofs_of
 
@@ -68,6 +68,33 @@ def test_audit_finds_changed_moved_missing_and_added_rows(spark, manifest):
     assert {row.doc_id for row in manifest.unlisted(docs).collect()} == {*claimed, 777}
 
 
+def test_rows_with_their_proofs_are_checked_against_the_root_alone(spark):
+    proofs = {leaf: (root, proof) for _, leaf, _, root, proof in proofs_of(ROWS)}
+    shipped = [{**row, "a.b": list(proofs[leaf_of(row)][1]), "sound": True} for row in ROWS]
+    changes = {"text": None}, {"a.b": shipped[1]["a.b"]}, {"a.b": shipped[0]["a.b"][:-1]}, {"a.b": None}
+    shipped += [{**shipped[0], **change, "sound": False} for change in changes]
+    schema = f"{table(spark, []).select(*FIELDS).schema.toDDL()}, `a.b` array<struct<before: string, after: string>>"
+    rows, (root, _) = spark.createDataFrame(shipped, f"{schema}, sound boolean"), proofs[leaf_of(ROWS[0])]
+    verdicts = rows.select("sound", is_proven(root, "a.b"), is_proven("0" * 64, "a.b")).collect()
+    assert Counter(map(tuple, verdicts)) == {(True, True, False): len(ROWS), (False, False, False): len(changes)}
+
+
+def test_damage_to_the_manifest_itself_is_traced_to_its_subtrees(spark, tmp_path):
+    def spoil(level: str, change) -> None:
+        nodes = change(spark.read.parquet(str(tmp_path / level))).toArrow()
+        spark.createDataFrame(nodes).write.mode("overwrite").parquet(str(tmp_path / level))
+
+    manifest = Manifest(spark, str(tmp_path)).write(table(spark, [*ROWS[:40], *ROWS[-4:]]), stride=3)
+    assert manifest.damage().collect() == []
+    # The damage is made up for the test: one leaf is lost, one is changed, and so is a subroot.
+    bad_leaf, bad_subroot = (F.expr(f"if({which}, 'x', digest)") for which in ("place = 9", "member = '=twins'"))
+    spoil("documents/level-0", lambda nodes: nodes.where("place != 35").withColumn("digest", bad_leaf))
+    spoil("groups/level-0", lambda nodes: nodes.withColumn("digest", bad_subroot))
+    assert set(map(tuple, manifest.damage().collect())) == {
+        ("=en", 3, 1, "documents"), ("=en", 3, 4, "documents"), ("=twins", 0, None, "groups"), ("", 3, 0, "groups"),
+    }
+
+
 def test_a_lone_row_is_its_own_root_and_a_manifest_is_never_overwritten(spark, tmp_path):
     manifest, leaf = Manifest(spark, str(tmp_path)).write(table(spark, ROWS[:1])), leaf_of(ROWS[0])
     assert listed(manifest.proofs()) == {(ROWS[0]["doc_id"], leaf, leaf, leaf, ()): 1}
