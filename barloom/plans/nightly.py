@@ -195,7 +195,7 @@ class _Night:
         alerts = materialize(alerts.dropDuplicates(["alert_id"]), "stale-alerts")
         dates = touched(alerts, "date")["date"]
         if dates or not table.exists():
-            table.replace_keys(self._described(alerts, dates), alerts.select("alert_id", "symbol"), date=dates)
+            table.replace_keys(self._described(alerts, dates), alerts.select("alert_id", "symbol", "date"), date=dates)
 
     def _described(self, alerts: DataFrame, dates: list[date]) -> DataFrame:
         """Rows of the history for the alerts of some dates, from the stored tables around those dates."""
@@ -203,7 +203,7 @@ class _Night:
 
         def stored(layout: Layout, days_after: int = 0) -> DataFrame:
             table = self.store.table(layout)
-            return table.read(**{layout.by[0]: around(dates, 0, days_after)}, **table.buckets_of(keys))
+            return table.read(**{layout.by[0]: around(dates, 0, days_after)}, **table.folders_of(keys))
 
         def with_labels() -> DataFrame:
             rows = labels.with_labels(alerts, bars.regular_session(stored(BARS, labels.PATH_DAYS)), self.span[1])

@@ -1,6 +1,7 @@
 """Scopes: the part of a table that a run reads or owns, as one condition per column.
 
-A condition is a single value, a list of values, a ``Span`` or a ``Prefix``.
+A condition is a single value, a list of values, a ``Span`` or a ``Prefix``. Two lists reach every combination of their
+values; to list just some, join columns and values with slashes: ``{"date/bucket": ["2024-01-02/7", "2024-03-05/1"]}``.
 """
 
 from __future__ import annotations
@@ -52,7 +53,12 @@ def within(rows: DataFrame, **scope: object) -> DataFrame:
 
 def touched(rows: DataFrame, *keys: str) -> dict[str, list]:
     """A scope that covers ``rows``. Meant for dates and hours, whose number does not grow with the data."""
-    return aggregate(rows, [], **{key: f"sort_array(collect_set({key}))" for key in keys}).first().asDict()
+    return aggregate(rows, [], **{key: f"sort_array(collect_set({_value(key)}))" for key in keys}).first().asDict()
+
+
+def columns_of(*keys: str) -> set[str]:
+    """The columns that some keys of a scope read."""
+    return {column for key in keys for column in key.split("/")}
 
 
 def whole_weeks(first_week: date | None, last_week: date | None) -> Span:
@@ -98,6 +104,11 @@ def periods_of(dates: object, column: str) -> object:
     return {start(day) for day in listed_values(dates)}
 
 
+def _value(key: str) -> str:
+    """SQL: what the listed values of a key are compared with."""
+    return f"concat_ws('/', {listed(key.split('/'))})" if "/" in key else key
+
+
 def _meets(key: str, wanted: object) -> Column:
     if isinstance(wanted, Span):
         bounds = ((">=", wanted.first), ("<=", wanted.last))
@@ -107,4 +118,4 @@ def _meets(key: str, wanted: object) -> Column:
     values = listed_values(wanted)
     if values and isinstance(values[0], date):
         return F.expr(f"{key} IN ({listed(map(clock.literal, values))})")
-    return F.col(key).isin(values)
+    return F.expr(_value(key)).isin(values)

@@ -5,7 +5,7 @@ rows inside the files, where Parquet statistics find them. That keeps a backfill
 and symbol. ``Store(..., folder_per_key=True)`` makes a folder level of every key, for readers that go by path.
 
 With ``Store(..., buckets=64)``, the tables that are revised symbol by symbol get a further folder level, a hash of the
-symbol. Reading or replacing some symbols then opens and rewrites only their buckets.
+symbol. Reading or replacing some symbols then opens and rewrites only their buckets, each on its own dates.
 
 A *scope* names the rows that a run owns, as keyword arguments: ``environment="prod"``, ``date=Span(first, last)``
 or ``strategy=["a", "b"]``. One writer per table at a time is assumed.
@@ -23,10 +23,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.functions.frames import aggregate, derive, select, struct
+from barloom.functions.frames import aggregate, derive, select
 from barloom.session import COMPILABLE_CODE, scoped_defaults, scratch_folder
 from barloom.sources.files import FILE_LISTING, SharedPath, listing_settings
-from barloom.sources.scopes import PERIODS, in_scope, listed_values, name_test, periods_of, touched
+from barloom.sources.scopes import PERIODS, columns_of, in_scope, listed_values, name_test, periods_of, touched
 
 LOAD = "load"
 BUCKET = "bucket"
@@ -79,10 +79,11 @@ class Store:
         """A new, empty store in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, "store"))
 
-    def table(self, layout: Layout) -> Table:
+    def table(self, layout: Layout, buckets: int | None = None) -> Table:
+        """The table of a layout. If it is new, ``buckets`` takes the place of the store's number."""
         if self.folder_per_key or not layout.folders:
             layout = replace(layout, folders=layout.by + ((LOAD,) if LOAD in layout.folders else ()))
-        return Table(self.root / layout.name, layout, self.buckets)
+        return Table(self.root / layout.name, layout, buckets or self.buckets)
 
     def read_note(self, name: str) -> dict:
         """What ``write_note`` last stored under a name; empty at first."""
@@ -116,14 +117,18 @@ class Table:
 
     def read_keys(self, keys: DataFrame, **scope: object) -> DataFrame:
         """The stored rows of a scope that have one of the ``keys``. No other bucket is opened."""
-        rows = self.read(**scope, **self.buckets_of(keys))
+        rows = self.read(**scope, **self.folders_of(keys))
         return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
 
-    def buckets_of(self, rows: DataFrame) -> dict[str, list]:
-        """A scope for the buckets that ``rows`` fall in. It says nothing if there are none, or the rows cannot tell."""
+    def folders_of(self, rows: DataFrame) -> dict[str, list]:
+        """A scope for the buckets that ``rows`` fall in. It says nothing if there are none, or the rows cannot tell.
+
+        If the rows have the column of a further folder level, such as the date, each reaches its bucket only there.
+        """
         if self.buckets == 1 or self.layout.bucketed_by not in rows.columns:
             return {}
-        return touched(self._with_bucket(rows), BUCKET)
+        placed = self._with_bucket(rows)
+        return touched(placed, BUCKET, "/".join(name for name in self.layout.folders if name in placed.columns))
 
     def read_folders(self, **scope: object) -> DataFrame:
         """All rows of the folders that a scope reaches into, with their folder columns."""
@@ -132,7 +137,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **scope: object) -> Table:
         """Make ``rows`` the whole content of a scope, and leave everything outside it as it is."""
-        if set(scope) <= set(self.layout.folders):
+        if columns_of(*scope) <= set(self.layout.folders):
             return self._replace(rows, scope)
         return self._replace(rows, scope, spare=lambda stored: stored.where(~in_scope(scope).eqNullSafe(True)))
 
@@ -141,17 +146,20 @@ class Table:
         return self.replace(self.read_folders(**scope).limit(0), **scope) if self.exists() else self
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame, **scope: object) -> Table:
-        """Make ``rows`` all that is stored for ``keys``, however many they are. The scope must cover them."""
-        scope |= self.buckets_of(keys)
+        """Make ``rows`` all that is stored for ``keys``, however many they are.
+
+        Every row must have one of the keys, and the scope must cover them all.
+        """
+        scope |= self.folders_of(keys)
         return self._replace(rows, scope, spare=lambda stored: stored.join(keys, keys.columns, "left_anti"))
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], **scope: object) -> Table:
         """Store what ``reduce`` makes of ``rows`` and the rows of their folders, which the scope must cover."""
         if self.exists():
             self._finish_interrupted_rewrites()
-            scope |= self.buckets_of(rows)
+            scope |= self.folders_of(rows)
             if self._files(scope).inputFiles():
-                return self._rewrite(reduce(rows.unionByName(self._beside(rows, scope).select(*rows.columns))))
+                return self._rewrite(reduce(rows.unionByName(self.read_folders(**scope).select(*rows.columns))))
         return self.replace_folders(reduce(rows))
 
     def replace_folders(self, rows: DataFrame) -> Table:
@@ -219,14 +227,6 @@ class Table:
             self._write_empty(SharedPath(self.spark, folder))
         return self
 
-    def _beside(self, rows: DataFrame, scope: dict) -> DataFrame:
-        """The stored rows in the folders of ``rows``. The scope alone would reach each of its buckets on every date."""
-        stored, folder = self.read_folders(**scope), struct(*self.layout.folders)
-        if self.buckets == 1:
-            return stored
-        reached = select(self._with_folders(rows), _folder=folder).distinct()
-        return derive(stored, _folder=folder).join(reached, "_folder", "left_semi")
-
     def _files(self, scope: dict) -> DataFrame:
         """The files that a scope reaches now. An action later gives those of them that still exist, and opens none."""
         folders = [self._schema()[name] for name in self.layout.folders]
@@ -234,7 +234,7 @@ class Table:
         return self._load(reader.format("binaryFile").option("ignoreMissingFiles", "true"), scope)
 
     def _load(self, reader: DataFrameReader, scope: dict) -> DataFrame:
-        reached = {key: wanted for key, wanted in scope.items() if key in self.layout.folders}
+        reached = {key: wanted for key, wanted in scope.items() if columns_of(key) <= set(self.layout.folders)}
         if "date" in scope:
             reached |= {name: periods_of(scope["date"], name) for name in self._hidden if name in PERIODS}
         with scoped_defaults(self.spark, listing_settings(self.spark)):
