@@ -44,23 +44,27 @@ class LoggedJob(StreamJob):
 
 
 class SessionBars(LoggedJob):
-    """Half-hour and hourly session bars from a feed of one-minute bars."""
+    """Half-hour and hourly session bars from a feed of one-minute bars.
+
+    The log and the result have the same folders, by hour and bucket of symbols. A batch rebuilds the result's folders
+    from the log's alone, so the result is never read, and a batch that stops halfway needs no copy to recover from.
+    """
 
     name = "session_bars"
     tables = ("minute_bars",)
     WIDTHS = (30, 60)
-    LOG = Layout("streams/session_bars/minutes", by=("date", "period"))
-    RESULT = Layout("streams/session_bars/bars", by=("date", "period"))
+    LOG = Layout("streams/session_bars/minutes", by=("date", "period"), bucketed_by="symbol")
+    RESULT = Layout("streams/session_bars/bars", by=("date", "period"), bucketed_by="symbol")
 
     def events(self, minute_bars: DataFrame) -> DataFrame:
         counted = bars.usable_session_rows(minute_bars.where("multiplier = 1"))
         return derive(derive(counted, date=clock.exchange_date("t"), hour=clock.exchange_hour("t")), period=_PERIOD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        periods, keys = touched(batch, "date", "period"), batch.select("period", "symbol").distinct()
-        minutes = self.remember(batch, batch_id, **periods).join(keys, keys.columns, "left_semi")
-        buckets = derive(bars.clock_aligned_bars(bars.session_bars(minutes), self.WIDTHS), hour="hour(ts)")
-        self.store.table(self.RESULT).replace_keys(derive(buckets, period=_PERIOD), keys, **periods)
+        logged = self.store.table(self.LOG)
+        minutes = self.remember(batch, batch_id, **touched(batch, "date", "period"), **logged.folders_of(batch))
+        built = derive(bars.clock_aligned_bars(bars.session_bars(minutes), self.WIDTHS), hour="hour(ts)")
+        self.store.table(self.RESULT, logged.buckets).replace_folders(derive(built, period=_PERIOD))
 
     def result(self) -> DataFrame:
         stored = self.store.table(self.RESULT).read()

@@ -114,6 +114,21 @@ def test_a_late_minute_rewrites_only_its_own_hour(spark, store):
     assert sorted(row.c for row in job.result().collect()) == [10] * 12 + [11] * 4
 
 
+def test_a_late_minute_of_a_bucketed_store_reads_only_its_own_bucket_of_the_log(spark, tmp_path):
+    def arrive(buckets: int, batch_id: int, rows: list[dict]) -> SessionBars:
+        job = SessionBars(Market(spark), Store(spark, str(tmp_path), buckets=buckets))
+        job.process(job.events(table(spark, "minute_bars", [{**row, "multiplier": 1} for row in rows])), batch_id)
+        return job
+
+    job = arrive(8, 0, [bar(f"2024-01-02 {hour}:05", symbol=f"S{k}") for hour in (10, 11) for k in range(40)])
+    before = files(job.store, job.RESULT)
+    with rows_read(spark) as reads:
+        arrive(3, 1, [bar("2024-01-02 10:05", 11.0, symbol="S0", bar_id=999)])
+    assert 0 < reads.of("/minutes") < 15 and not reads.of("session_bars/bars")
+    assert len(files(job.store, job.RESULT) - before) == 1
+    assert sorted(row.c for row in job.result().collect()) == [10] * 158 + [11] * 2
+
+
 def test_compaction_folds_the_touched_hour_into_one_file_without_repeats(spark, store):
     def arrive(batch_id: int, start: str) -> None:
         job.process(job.events(table(spark, "minute_bars", [bar(start, multiplier=1)])), batch_id)
