@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -29,6 +31,22 @@ def read_tokenizer(path: str) -> str:
     return tokenizer.to_str()
 
 
+def parting_marks(tokenizer: Tokenizer) -> str:
+    """The ASCII punctuation that a tokenizer parts from every ASCII letter before it, also in its added tokens."""
+    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def parts(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def is_parted(mark: str) -> bool:
+        apart = " ".join(f"{letter} {mark}{letter} {mark}" for letter in string.ascii_letters)
+        is_added = re.search(f"[A-Za-z]{re.escape(mark)}", added)
+        return not is_added and parts(apart.replace(f" {mark}", mark)) == parts(apart)
+
+    return "".join(filter(is_parted, string.punctuation)) if tokenizer.pre_tokenizer else ""
+
+
 @dataclass(frozen=True)
 class TokenStream:
     """The ``ids`` of some documents, end to end. Document ``i`` starts at ``offsets[i]``.
@@ -45,17 +63,19 @@ class WordEncoder:
     """Asks the tokenizer only about words that it does not remember, and forgets them all once it has two million.
 
     A word's hash names the one slot in which it may be remembered. The spelling found there is always compared, so two
-    words that share a slot cost a further question and never a wrong id.
+    words that share a slot cost a further question and never a wrong id. A word also ends at the ``parting_marks``, so
+    that it is not learnt again with each comma or full stop.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._is_parting = np.isin(np.arange(256), list(parting_marks(self._tokenizer).encode()))
         self._forget()
 
     def encode(self, column: pa.Array, end_id: int) -> TokenStream:
         """The ids of texts without nulls, each followed by ``end_id``."""
         texts = Texts.of(column)
-        words = texts.words()
+        words = self._words(texts)
         buffers = map(pa.py_buffer, (offsets_of(words.ends - words.starts), texts.data[~texts.is_space()]))
         spelled = pa.LargeStringArray.from_buffers(len(words.starts), *buffers).dictionary_encode()
         numbers, distinct = self._numbers_of(spelled.dictionary), spelled.indices.to_numpy()
@@ -76,6 +96,15 @@ class WordEncoder:
             sentence_ends=inner_ends + np.searchsorted(before_text[1:], inner_ends),
         )
 
+    def _words(self, texts: Texts) -> Spans:
+        is_space, is_letter = texts.is_space(), texts.between("a", "z") | texts.between("A", "Z")
+        after_space = np.roll(is_space, 1)
+        opens, closes = after_space > is_space, is_space > after_space
+        others = np.flatnonzero(np.roll(is_letter, 1) > (is_letter | is_space))
+        opens[others] = closes[others] = self._is_parting[texts.data[others]]
+        starts = np.flatnonzero(opens)
+        return Spans(texts.data, starts, np.flatnonzero(closes), np.searchsorted(starts, texts.offsets))
+
     def _forget(self) -> None:
         """Leave only word 0, the empty one. The ids of word ``k`` lie from ``_starts[k]`` on in ``_ids``."""
         self._slots, self._spellings = np.zeros(2**_SLOT_BITS, np.int32), pa.array([""], pa.large_string())
