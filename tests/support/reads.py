@@ -14,7 +14,15 @@ from barloom.session import scoped_defaults
 
 
 class Reads(list):
-    """The location and the number of rows of every file scan in every task."""
+    """The location and the number of rows of every file scan in every task, and the metrics of all ``tasks``."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.tasks: list[dict] = []
+
+    def shuffled(self, unit: str) -> int:
+        """How many 'Records' or 'Bytes' were written to shuffles."""
+        return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in self.tasks)
 
     def of(self, place: str = "") -> int:
         return sum(rows for location, rows in self if place in location)
@@ -51,5 +59,7 @@ def rows_read(spark: SparkSession) -> Iterator[Reads]:
             for event in map(json.loads, lines):
                 locations.update(_scans(event.get("sparkPlanInfo", {})))
                 if event["Event"] == "SparkListenerTaskEnd":
+                    if "Task Metrics" in event:
+                        reads.tasks.append(event["Task Metrics"])
                     counts = (count for count in event["Task Info"]["Accumulables"] if count["ID"] in locations)
                     reads.extend((locations[count["ID"]], int(count["Update"])) for count in counts)
