@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from barloom import Market, Store
+from barloom import Market, Store, session
 from barloom.functions import clock
 from barloom.functions.frames import array, derive, explode
 from barloom.plans import live, publishing
+from barloom.sources import instalments
 from tests.support import made_up
+from tests.support.compare import assert_same
 from tests.support.reads import rows_read
 
 SYMBOLS = [Market.BENCHMARK, *(f"S{number}" for number in range(39))]
@@ -27,7 +30,10 @@ def walks_dir(tmp_path_factory) -> str:
         for start, price in zip(starts, (50 * np.exp(random.normal(0, 0.01, len(starts)).cumsum())).tolist())
     ]
     universes = [{"universe": name, "symbol": symbol} for name in ("live", "trend") for symbol in SYMBOLS]
-    return made_up.land_tables(tmp_path_factory.mktemp("walks"), bars=bars, universes=universes, holidays=[])
+    stump = [{"feature": "rsiH", "threshold": 50.0, "missing_left": True}, {"leaf": -1.0}, {"leaf": 1.0}]
+    configs = [{"strategy": "all_call_1d", "week_start": day, "trees": [stump]} for day in made_up.weekdays(20)[::5]]
+    tables = {"bars": bars, "universes": universes, "model_configs": configs, "holidays": []}
+    return made_up.land_tables(tmp_path_factory.mktemp("walks"), **tables)
 
 
 @pytest.fixture
@@ -50,3 +56,21 @@ def test_judging_shuffles_each_further_prediction_once(spark, walks, tmp_path: P
     predictions, shuffled = judge(4) - judge(1)
     assert predictions == 3 * len(SYMBOLS) * 20 * 12
     assert shuffled < 1.1 * predictions
+
+
+def test_an_export_in_instalments_gives_the_same_files_and_keeps_no_copy(spark, walks, tmp_path: Path, monkeypatch):
+    for module in (session, instalments):
+        monkeypatch.setattr(module, "scratch_folder", lambda *_: str(tmp_path / "scratch" / uuid.uuid4().hex))
+
+    def export(name: str) -> tuple:
+        lines = publishing.export_slots(walks, Store(spark, str(tmp_path / name)), first=made_up.weekdays(20)[10])
+        files = (tmp_path / name).rglob("*.csv")
+        return lines, {file.relative_to(tmp_path / name): sorted(file.read_text().splitlines()) for file in files}
+
+    lines, files = export("whole")
+    monkeypatch.setattr(instalments, "BAR_BYTES", 1000)
+    assert [len(dates) for dates in instalments.instalments(made_up.weekdays(10), walks.table("bars"))] == [5, 5]
+    parted_lines, parted_files = export("parted")
+    assert parted_files == files and len(files) == 4 * 10 * 12
+    assert_same(parted_lines, lines, key=["file_path", "symbol"])
+    assert (tmp_path / "scratch").exists() and not list(tmp_path.rglob("*.parquet"))
