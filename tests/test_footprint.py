@@ -11,7 +11,7 @@ import pytest
 from barloom import Market, Store, session
 from barloom.functions import clock
 from barloom.functions.frames import array, derive, explode
-from barloom.plans import live, publishing
+from barloom.plans import live, publishing, training
 from barloom.sources import instalments
 from tests.support import made_up
 from tests.support.compare import assert_same
@@ -74,3 +74,12 @@ def test_an_export_in_instalments_gives_the_same_files_and_keeps_no_copy(spark,
     assert parted_files == files and len(files) == 4 * 10 * 12
     assert_same(parted_lines, lines, key=["file_path", "symbol"])
     assert (tmp_path / "scratch").exists() and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_backfill_does_not_shuffle_its_wide_rows(spark, walks, store):
+    with rows_read(spark) as work:
+        stored = training.backfill(walks, store)
+    writers = [task for task in work.tasks if task["Output Metrics"]["Records Written"]]
+    shuffled = sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in writers)
+    assert shuffled == len(SYMBOLS) * 20 < stored.count()
+    assert len(stored.inputFiles()) == stored.select("date").distinct().count()
