@@ -13,6 +13,7 @@ from barloom.functions import clock
 from barloom.functions.frames import array, derive, explode
 from barloom.plans import live, publishing, training
 from barloom.sources import instalments
+from barloom.sources.files import TemporaryFolder
 from tests.support import made_up
 from tests.support.compare import assert_same
 from tests.support.reads import rows_read
@@ -32,7 +33,7 @@ def walks_dir(tmp_path_factory) -> str:
     universes = [{"universe": name, "symbol": symbol} for name in ("live", "trend") for symbol in SYMBOLS]
     stump = [{"feature": "rsiH", "threshold": 50.0, "missing_left": True}, {"leaf": -1.0}, {"leaf": 1.0}]
     configs = [{"strategy": "all_call_1d", "week_start": day, "trees": [stump]} for day in made_up.weekdays(20)[::5]]
-    tables = {"bars": bars, "universes": universes, "model_configs": configs, "holidays": []}
+    tables = {"bars": bars, "universes": universes, "model_configs": configs, "holidays": [], "bar_responses": []}
     return made_up.land_tables(tmp_path_factory.mktemp("walks"), **tables)
 
 
@@ -83,3 +84,18 @@ def test_a_backfill_does_not_shuffle_its_wide_rows(spark, walks, store):
     shuffled = sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in writers)
     assert shuffled == len(SYMBOLS) * 20 < stored.count()
     assert len(stored.inputFiles()) == stored.select("date").distinct().count()
+
+
+def test_a_refresh_copies_only_a_part_of_the_table_at_a_time(spark, walks, walks_dir, store, monkeypatch):
+    def measured(folder: TemporaryFolder) -> None:
+        if f"/{training.TRAINING_SET.name}/" in str(folder):
+            copied.append(spark.read.parquet(str(folder)).count())
+        discard(folder)
+
+    expected = training.refresh(walks, store).where("symbol != 'S0'").toArrow()
+    copied, discard = [], TemporaryFolder.discard
+    monkeypatch.setattr(TemporaryFolder, "discard", measured)
+    monkeypatch.setattr(instalments, "BAR_BYTES", 1000)
+    shorter_list = Market(spark, walks_dir, universes=walks.table("universes").where("symbol != 'S0'"))
+    assert_same(training.refresh(shorter_list, store), expected, key=["symbol", "cutoff"], atol=0, rtol=0)
+    assert sum(copied) == len(expected) and max(copied) < 0.7 * len(expected)
