@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from barloom import Market, Store, session
-from barloom.functions import clock
+from barloom.functions import clock, frames
 from barloom.functions.frames import array, derive, explode
+from barloom.operators import labels
 from barloom.plans import live, publishing, training
+from barloom.session import cores, materialize
 from barloom.sources import instalments
 from barloom.sources.files import TemporaryFolder
 from tests.support import made_up
@@ -99,3 +102,22 @@ def test_a_refresh_copies_only_a_part_of_the_table_at_a_time(spark, walks, walks
     shorter_list = Market(spark, walks_dir, universes=walks.table("universes").where("symbol != 'S0'"))
     assert_same(training.refresh(shorter_list, store), expected, key=["symbol", "cutoff"], atol=0, rtol=0)
     assert sum(copied) == len(expected) and max(copied) < 0.7 * len(expected)
+
+
+def assert_made_in_portions(spark, compute, key: list[str], monkeypatch) -> None:
+    """An input of many portions is dealt over as many more tasks, and gives the same rows."""
+    with rows_read(spark) as few:
+        whole = compute().toArrow()
+    monkeypatch.setattr(frames, "PORTION_BYTES", 2**16 // cores(spark))
+    with rows_read(spark) as many:
+        portioned = compute().toArrow()
+    assert_same(portioned, whole, key=key)
+    assert len(whole) and len(many.tasks) > len(few.tasks) + 2 * cores(spark)
+
+
+@pytest.mark.parametrize("anchor", ["cutoff"])
+def test_paths_of_a_larger_market_are_built_in_more_tasks(spark, walks, anchor, monkeypatch):
+    logged = [{"symbol": symbol, "cutoff": made_up.at("2024-01-10 11:30"), "alert_price": 50.0} for symbol in SYMBOLS]
+    alerts = materialize(made_up.table(spark, "alert_log", logged), "alerts")
+    compute = partial(labels.with_labels, alerts, walks.session(), walks.span[1], anchor)
+    assert_made_in_portions(spark, compute, ["alert_id"], monkeypatch)
