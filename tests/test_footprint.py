@@ -115,7 +115,7 @@ def assert_made_in_portions(spark, compute, key: list[str], monkeypatch) -> None
     assert len(whole) and len(many.tasks) > len(few.tasks) + 2 * cores(spark)
 
 
-@pytest.mark.parametrize("anchor", ["cutoff"])
+@pytest.mark.parametrize("anchor", ["cutoff", "hour"])
 def test_paths_of_a_larger_market_are_built_in_more_tasks(spark, walks, anchor, monkeypatch):
     logged = [{"symbol": symbol, "cutoff": made_up.at("2024-01-10 11:30"), "alert_price": 50.0} for symbol in SYMBOLS]
     alerts = materialize(made_up.table(spark, "alert_log", logged), "alerts")
