@@ -12,7 +12,7 @@ import pytest
 from barloom import Market, Store, session
 from barloom.functions import clock, frames
 from barloom.functions.frames import array, derive, explode
-from barloom.operators import labels
+from barloom.operators import cycles, labels
 from barloom.plans import live, publishing, training
 from barloom.session import cores, materialize
 from barloom.sources import instalments
@@ -121,3 +121,7 @@ def test_paths_of_a_larger_market_are_built_in_more_tasks(spark, walks, anchor,
     alerts = materialize(made_up.table(spark, "alert_log", logged), "alerts")
     compute = partial(labels.with_labels, alerts, walks.session(), walks.span[1], anchor)
     assert_made_in_portions(spark, compute, ["alert_id"], monkeypatch)
+
+
+def test_volume_cycles_of_a_larger_market_are_sorted_in_more_tasks(spark, walks, monkeypatch):
+    assert_made_in_portions(spark, partial(cycles.volume_cycle, walks.half_hours()), ["symbol", "ts"], monkeypatch)
