@@ -64,14 +64,24 @@ def wavelet_bands(series: Series, levels: int = 4, moments: int = 8) -> DataFram
 
 
 def wavelet_features(series: Series, levels: int = 4, moments: int = 8, rows: int = 20) -> DataFrame:
-    """Trend, volatility, anomaly score and energy share of each wavelet band, and ratios between detail bands."""
+    """Trend, volatility, anomaly score and energy share of each wavelet band, and ratios between detail bands.
+
+    A series that stays whole gets its bands' totals along with the bands, so that the wide rows are never shuffled.
+    """
     names, scaling = _band_names(levels), daubechies(moments)
-    added = [f"{name}{kind}" for name in names for kind in ("", "_energy", "_trend", "_volatility")]
+    is_whole = not series.segment_rows
+    kinds = ("", "_trend", "_volatility", *(("_mean", "_spread", "_power") if is_whole else ("_energy",)))
+    added = [f"{name}{kind}" for name in names for kind in kinds]
 
     def split(x: np.ndarray) -> dict[str, np.ndarray]:
         values = []
         for band, energy in zip(*wavelet_split(x, scaling, levels)):
-            values += [band, energy, np.diff(band, prepend=np.nan), rolling_stddev(band, rows)]
+            values += [band, np.diff(band, prepend=np.nan), rolling_stddev(band, rows)]
+            if is_whole:
+                shifted = band - band[0]  # makes the spread of a flat band exactly 0
+                values += [np.full(len(x), total) for total in (band[0] + shifted.mean(), shifted.std(), energy.sum())]
+            else:
+                values.append(energy)
         return dict(zip(added, values))
 
     segments = _wavelet_segments(series, levels, moments, rows)
@@ -88,7 +98,8 @@ def wavelet_features(series: Series, levels: int = 4, moments: int = 8, rows: in
         }
     for i, j in combinations(range(1, levels + 1), 2):
         columns[f"detail_{i}_to_{j}_ratio"] = ratio(f"detail_{i}_volatility", f"detail_{j}_volatility")
-    return select(series.with_totals(bands, ["measure"], **totals), "symbol", "ts", "measure", **columns)
+    totalled = bands if is_whole else series.with_totals(bands, ["measure"], **totals)
+    return select(totalled, "symbol", "ts", "measure", **columns)
 
 
 def abnormal_volatility(

@@ -12,7 +12,7 @@ import pytest
 from barloom import Market, Store, session
 from barloom.functions import clock, frames
 from barloom.functions.frames import array, derive, explode
-from barloom.operators import cycles, labels
+from barloom.operators import cycles, labels, spectral
 from barloom.plans import live, publishing, training
 from barloom.session import cores, materialize
 from barloom.sources import instalments
@@ -125,3 +125,12 @@ def test_paths_of_a_larger_market_are_built_in_more_tasks(spark, walks, anchor,
 
 def test_volume_cycles_of_a_larger_market_are_sorted_in_more_tasks(spark, walks, monkeypatch):
     assert_made_in_portions(spark, partial(cycles.volume_cycle, walks.half_hours()), ["symbol", "ts"], monkeypatch)
+
+
+def test_wavelet_features_shuffle_no_more_than_their_bands(spark, walks):
+    def shuffled(operator) -> int:
+        with rows_read(spark) as work:
+            operator(walks.half_hours()).toArrow()
+        return work.shuffled("Records")
+
+    assert shuffled(spectral.wavelet_features) == shuffled(spectral.wavelet_bands)
