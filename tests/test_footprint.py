@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from barloom import Market, Store, session
 from barloom.functions import clock, frames
 from barloom.functions.frames import array, derive, explode
 from barloom.operators import cycles, labels, spectral
+from barloom.operators.scoring import Models
 from barloom.plans import live, publishing, training
 from barloom.session import cores, materialize
 from barloom.sources import instalments
@@ -134,3 +136,28 @@ def test_wavelet_features_shuffle_no_more_than_their_bands(spark, walks):
         return work.shuffled("Records")
 
     assert shuffled(spectral.wavelet_features) == shuffled(spectral.wavelet_bands)
+
+
+def test_small_models_are_walked_without_a_loop_to_the_same_scores(spark, capsys):
+    def node() -> dict | None:
+        choices = {
+            "feature": ["rsi", "roc", "rsi", "roc", "unknown", None],
+            "threshold": [0.3, 0.6, None],
+            "missing_left": [True, False, None],
+            "leaf": [0.1, -0.7, None],
+        }
+        fields = {name: values[random.integers(len(values))] for name, values in choices.items()}
+        return fields if random.random() < 0.9 else None
+
+    random, monday = np.random.default_rng(3), made_up.weekdays(1)[0]
+    forests = [[[node() for _ in range(random.integers(13))] for _ in range(number % 6)] for number in range(90)]
+    configs = [{"strategy": f"all_{n}", "week_start": monday, "trees": [*own, None]} for n, own in enumerate(forests)]
+    models = Models.load(made_up.table(spark, "model_configs", configs))
+    inputs = {"rsi": "nullif(id % 4, 0) / 4", "roc": "nullif(id div 4, 0) / 4"}
+    columns = dict.fromkeys(models.snapshot_columns, "1D") | inputs
+    snapshot = derive(spark.range(16), symbol="string(id)", cutoff=f"TIMESTAMP_NTZ '{monday} 10:00'", **columns)
+    scores, looped = models.score(snapshot), replace(models, most_trees=1000).score(snapshot)
+    assert_same(scores, looped, key=["strategy", "symbol"], atol=0, rtol=0)
+    assert scores.select("classifier_prediction").distinct().count() > 5
+    scores.explain()
+    assert "aggregate(trees" not in capsys.readouterr().out
