@@ -15,10 +15,11 @@ from barloom.functions import clock, frames
 from barloom.functions.frames import array, derive, explode
 from barloom.operators import cycles, labels, spectral
 from barloom.operators.scoring import Models
-from barloom.plans import live, publishing, training
+from barloom.plans import live, publishing, streams, training
 from barloom.session import cores, materialize
 from barloom.sources import instalments
 from barloom.sources.files import TemporaryFolder
+from barloom.streaming.slots import TrendAlerts
 from tests.support import made_up
 from tests.support.compare import assert_same
 from tests.support.reads import rows_read
@@ -161,3 +162,15 @@ def test_small_models_are_walked_without_a_loop_to_the_same_scores(spark, capsys
     assert scores.select("classifier_prediction").distinct().count() > 5
     scores.explain()
     assert "aggregate(trees" not in capsys.readouterr().out
+
+
+def test_a_repair_stores_no_drafts_of_published_slots(walks, store, tmp_path: Path):
+    late, *starts = made_up.half_hours(30)
+    bars = [made_up.bar(start, symbol=symbol) for start in starts for symbol in "AB"]
+    made_up.land(tmp_path / "bars", "bars", [*bars, made_up.bar(late, delay=900, symbol="A")])
+    streams.follow_alerts(walks, store, feeds=str(tmp_path))
+    streams.repair_alerts(walks, store)
+    progress = store.read_note("streams/alerts")
+    drafts = store.table(TrendAlerts(walks, store).drafts).read(turn=progress["generation"] % 2)
+    assert progress["generation"] == 2 and progress["releases"]
+    assert min(row.cutoff for row in drafts.collect()) > clock.to_wall_time(progress["published_through"])
