@@ -19,7 +19,7 @@ from barloom.plans import live, publishing, streams, training
 from barloom.session import cores, materialize
 from barloom.sources import instalments
 from barloom.sources.files import TemporaryFolder
-from barloom.streaming.slots import TrendAlerts
+from barloom.streaming.slots import Scores, TrendAlerts
 from tests.support import made_up
 from tests.support.compare import assert_same
 from tests.support.reads import rows_read
@@ -174,3 +174,12 @@ def test_a_repair_stores_no_drafts_of_published_slots(walks, store, tmp_path: Pa
     drafts = store.table(TrendAlerts(walks, store).drafts).read(turn=progress["generation"] % 2)
     assert progress["generation"] == 2 and progress["releases"]
     assert min(row.cutoff for row in drafts.collect()) > clock.to_wall_time(progress["published_through"])
+
+
+def test_drafts_are_scored_where_they_lie(spark, walks, store):
+    job = Scores(walks, store, "live")
+    job.models = Models.load(walks.table("model_configs"))
+    drafts = materialize(job.draft(walks.session(), walks.calendar()), "drafts")
+    with rows_read(spark) as work:
+        scores = job.finish(drafts).toArrow()
+    assert len(scores) == len(SYMBOLS) * 20 * 12 and work.shuffled("Records") < len(scores) / 10
