@@ -183,3 +183,12 @@ def test_drafts_are_scored_where_they_lie(spark, walks, store):
     with rows_read(spark) as work:
         scores = job.finish(drafts).toArrow()
     assert len(scores) == len(SYMBOLS) * 20 * 12 and work.shuffled("Records") < len(scores) / 10
+
+
+def test_a_roll_out_shuffles_its_predictions_but_not_their_wide_inputs(spark, walks, store):
+    with rows_read(spark) as work:
+        scores = live.roll_out(walks, store, models={})
+    writers = [task for task in work.tasks if task["Output Metrics"]["Records Written"]]
+    shuffled = sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in writers)
+    assert scores.count() == len(SYMBOLS) * 20 * 12
+    assert shuffled == len(SYMBOLS) * 20 + scores.count()
