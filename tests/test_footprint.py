@@ -14,11 +14,13 @@ from barloom import Market, Store, session
 from barloom.functions import clock, frames
 from barloom.functions.frames import array, derive, explode
 from barloom.operators import cycles, labels, spectral
+from barloom.operators.point_in_time import LIVE_HISTORY
 from barloom.operators.scoring import Models
 from barloom.plans import live, publishing, streams, training
 from barloom.session import cores, materialize
 from barloom.sources import instalments
 from barloom.sources.files import TemporaryFolder
+from barloom.streaming.carried import Reach, carried_histories
 from barloom.streaming.slots import Scores, TrendAlerts
 from tests.support import made_up
 from tests.support.compare import assert_same
@@ -192,3 +194,15 @@ def test_a_roll_out_shuffles_its_predictions_but_not_their_wide_inputs(spark, wa
     shuffled = sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in writers)
     assert scores.count() == len(SYMBOLS) * 20 * 12
     assert shuffled == len(SYMBOLS) * 20 + scores.count()
+
+
+def test_a_symbols_bars_reach_its_state_in_one_pack(spark, walks, tmp_path: Path):
+    bars = derive(walks.table("bars"), final_before="bigint(NULL)", ahead_after="bigint(NULL)")
+    bars.union(derive(bars, bar_id="bar_id - 1", c="1D")).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    feed, given = spark.readStream.schema(bars.schema).parquet(str(tmp_path / "feed")), []
+    writer = carried_histories(feed, Reach.of(["rsi"], LIVE_HISTORY)).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: given.append(batch.where("role = 'carried'").drop("role").toArrow()))
+    with rows_read(spark) as work:
+        writer.start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    assert_same(given[0], bars.select("symbol", *"thlcv"), key=["symbol", "t"], atol=0, rtol=0)
+    assert work.shuffled("Records") == len(SYMBOLS)
