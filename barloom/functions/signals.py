@@ -1,5 +1,5 @@
-"""The few signal transforms that Spark has no expression for. Each works on one segment of one series, or on a
-matrix of its windows: one to a row, each filled up behind its own length with copies of its last value.
+"""The few signal transforms that Spark has no expression for. Each works on one segment of one series, or on many
+windows of it. Windows with the same start share a *run*: a row of a matrix, of which each is the first so many values.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BAND = 16  # how many coefficients of every row one small matrix product gives
+_LARGEST = 1e300
 
 
 def tallest_peak_lags(x: np.ndarray, window: int, batch: int = 4096) -> np.ndarray:
@@ -110,57 +111,141 @@ def _analyse_windows(windows: np.ndarray, lengths: np.ndarray, taps: np.ndarray)
     return _banded(padded, taps, np.arange(2 * _BAND + lead)[:, None] - 2 * np.arange(_BAND), 2 * _BAND)[:, :size]
 
 
-def _rebuild_windows(coefficients: np.ndarray, taps: np.ndarray, width: int) -> np.ndarray:
-    lead, padded = len(taps) - 2, np.hstack([coefficients, np.zeros((len(coefficients), _BAND))])
-    places = np.arange(2 * _BAND) + lead - 2 * np.arange(_BAND + lead // 2)[:, None]
-    return _banded(padded, taps, places, _BAND)[:, :width]
+def _analyse_ends(runs: np.ndarray, owners: np.ndarray, lengths: np.ndarray, ends: np.ndarray, taps: np.ndarray):
+    """The last coefficients of ``_analyse``, for windows that equal their runs but for their own ``ends``."""
+    (count, size), lead = ends.shape, len(taps) - 2
+    places = lengths + lengths % 2 - 2 * size + np.arange(2 * size + lead)
+    places = np.minimum(np.maximum(places, ~places), 2 * lengths - 1 - places)
+    in_ends = runs.size + size * np.arange(1, count + 1)[:, None] - lengths
+    values = np.append(runs, ends)[places + np.where(places < lengths - size, owners * runs.shape[1], in_ends)]
+    return _banded(values, taps, np.arange(2 * size + lead)[:, None] - 2 * np.arange(size), 1)
+
+
+def _basis(scaling: np.ndarray, level: int, places: np.ndarray) -> np.ndarray:
+    """What the first detail coefficient of a level adds to some places. Each further one lies ``2**level`` later."""
+    shape = _wavelet(scaling)
+    for _ in range(level - 1):
+        spaced = np.zeros(2 * len(shape) - 1)
+        spaced[::2] = shape
+        shape = np.convolve(spaced, scaling)
+    return np.concatenate([[0], shape, [0]]).take(places + len(shape) - 2**level + 1, mode="clip")
+
+
+@dataclass(frozen=True)
+class _Edges:
+    """What the outermost coefficients of a detail band add to its ``recent`` rows, and to the places outside a window.
+
+    Those ``before`` and ``after`` it are kept as a factor of their squares, with their sum in a last column. The end
+    depends on a window's length modulo the band's step, which is the first index of ``after`` and ``recent``.
+    """
+
+    before: np.ndarray
+    after: np.ndarray
+    recent: np.ndarray
+
+    @classmethod
+    def of(cls, scaling: np.ndarray, level: int, rows: int, size: int) -> _Edges:
+        def outside(places: np.ndarray) -> np.ndarray:
+            shapes = _basis(scaling, level, places - shifts)
+            return np.column_stack([np.linalg.qr(shapes.T, "r").T, shapes.sum(axis=1)])
+
+        step, lead = 2**level, (2**level - 1) * (len(scaling) - 1)
+        shifts, beyond = step * np.arange(size)[:, None], np.arange(step * size)
+        ends = [length - step * ((length + lead) // step - size) for length in range(step)]
+        recent = [_basis(scaling, level, end - 1 - np.arange(rows) - shifts) for end in ends]
+        return cls(outside(~beyond), np.stack([outside(end + beyond) for end in ends]), np.stack(recent))
+
+    def band(self, runs: np.ndarray, owners: np.ndarray, counts: np.ndarray, ends: np.ndarray, lengths: np.ndarray):
+        """From each window's ``counts`` coefficients: its band's recent rows less its mean, and its standard deviation.
+
+        The wavelets are orthonormal and sum to 0, so a band has the energy of its coefficients, less what lies outside.
+        """
+        size, residues = ends.shape[1], lengths[:, 0] % len(self.after)
+        in_ends = np.arange(size) - (counts - size)
+        starts = np.where(in_ends < 0, runs[owners[:, 0], :size], np.take_along_axis(ends, in_ends.clip(0), axis=1))
+        before = starts @ self.before
+        after, recent = np.empty_like(before), np.empty((len(ends), self.recent.shape[2]))
+        for residue in range(len(self.after)):
+            own = np.flatnonzero(residues == residue)
+            after[own], recent[own] = ends[own] @ self.after[residue], ends[own] @ self.recent[residue]
+        shared = np.where(counts > size, np.cumsum(runs**2, axis=1)[owners, counts - size - 1], 0)
+        energy = shared + _squares(ends) - _squares(before[:, :-1]) - _squares(after[:, :-1])
+        mean = -(before[:, -1:] + after[:, -1:]) / lengths
+        return recent - mean, np.sqrt(np.maximum(energy / lengths - mean**2, 0))
+
+
+def _squares(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)[:, None]
 
 
 def _centred(windows: np.ndarray, lengths: np.ndarray, ddof: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows less their means, and their standard deviations."""
     own = np.arange(windows.shape[1]) < lengths
     centred = (windows - windows.sum(axis=1, where=own, keepdims=True) / lengths) * own
-    return centred, np.sqrt(np.einsum("ij,ij->i", centred, centred)[:, None] / (lengths - ddof))
-
+    return centred, np.sqrt(_squares(centred) / (lengths - ddof))
 
-def _last(windows: np.ndarray, lengths: np.ndarray, rows: int) -> np.ndarray:
-    """The last values of each window, newest first, and 0 before its start."""
-    places = lengths - 1 - np.arange(rows)
-    return np.take_along_axis(windows, places.clip(0), axis=1) * (places >= 0)
 
-
-def closing_details(x: np.ndarray, lengths: np.ndarray, scaling: np.ndarray, levels: int = 4, rows: int = 20) -> list:
+class ClosingDetails:
     """At each window's end: the z-scores of the coarsest and finest detail band, and the ratio of their recent spreads.
 
-    Each is a column, as ``lengths`` is. It is NaN where its divisor is at most a millionth of the largest value, and so
-    might be rounding alone.
+    The transform of a window differs from that of its run only in the last few coefficients of each level. A run is
+    therefore transformed once, and a window costs the same however long it is.
     """
-    wavelet, smoothed = _wavelet(scaling), [(x, lengths)]
-    while len(smoothed) < levels:
-        smoothed.append((_analyse_windows(*smoothed[-1], scaling), (smoothed[-1][1] + len(scaling) - 1) // 2))
-    ends = smoothed[-1], smoothed[0]
-    coarse, fine = (_rebuild_windows(_analyse_windows(y, own, wavelet), wavelet, y.shape[1]) for y, own in ends)
-    for finer, _ in reversed(smoothed[:-1]):
-        coarse = _rebuild_windows(coarse, scaling, finer.shape[1])
-    bands, least = [_centred(band, lengths, ddof=0) for band in (coarse, fine)], 1e-6 * abs(x).max(axis=1)[:, None]
-    recent = [_last(band, lengths, rows).std(axis=1, ddof=1, keepdims=True) for band, _ in bands]
-    quotients = [*((_last(band, lengths, 1), spread) for band, spread in bands), recent]
-    return [dividend / np.where(divisor > least, divisor, np.nan) for dividend, divisor in quotients]
-
-
-def closing_cycles(volumes: np.ndarray, lengths: np.ndarray, cycles: tuple = (14, 70), epsilon: float = 1e-8) -> list:
+
+    def __init__(self, scaling: np.ndarray, levels: int = 4, rows: int = 20):
+        self.scaling, self.levels = scaling, levels
+        self.size = max((rows + len(scaling)) // 2, len(scaling))
+        self.edges = {level: _Edges.of(scaling, level, rows, self.size) for level in (1, levels)}
+
+    def of(self, runs: np.ndarray, owners: np.ndarray, lengths: np.ndarray) -> list:
+        """Three columns, as the windows' ``lengths`` and the numbers of their runs, the ``owners``, are.
+
+        A value is NaN where its divisor is at most a millionth of the largest value, and so might be rounding alone.
+        """
+        least = 1e-6 * np.maximum.accumulate(abs(runs), axis=1)[owners, lengths - 1]
+        # In a matrix product, an infinity would also spoil the earlier windows of its run.
+        runs, longest, counts = runs.clip(-_LARGEST, _LARGEST), np.full((len(runs), 1), runs.shape[1]), lengths
+        # In a short window the mirrored start reaches the end, so that it has nothing to share.
+        short = lengths < (len(self.scaling) - 2) * 2 ** (self.levels - 1)
+        own_runs, owners = runs[owners[short]], np.where(short, len(runs) + short.cumsum(axis=0) - 1, owners)
+        runs, longest = np.vstack([runs, own_runs]), np.vstack([longest, lengths[short, None]])
+        ends, bands = runs[owners, lengths - self.size + np.arange(self.size)], {}
+
+        def analysed(taps: np.ndarray) -> tuple[np.ndarray, ...]:
+            own = _analyse_ends(runs, owners, counts, ends, taps)
+            return _analyse_windows(runs, longest, taps), owners, (counts + len(taps) - 1) // 2, own
+
+        for level in range(1, self.levels + 1):
+            if level in self.edges:
+                bands[level] = self.edges[level].band(*analysed(_wavelet(self.scaling)), lengths)
+            if level < self.levels:
+                runs, _, counts, ends = analysed(self.scaling)
+                longest = (longest + len(self.scaling) - 1) // 2
+        outer = bands[self.levels], bands[1]
+        recent = [rows.std(axis=1, ddof=1, keepdims=True) for rows, _ in outer]
+        quotients = [*((rows[:, :1], spread) for rows, spread in outer), recent]
+        return [dividend / np.where(divisor > least, divisor, np.nan) for dividend, divisor in quotients]
+
+
+def closing_cycles(
+    runs: np.ndarray, owners: np.ndarray, lengths: np.ndarray, cycles: tuple = (14, 70), epsilon: float = 1e-8
+) -> list:
     """At each window's end: the centred daily and weekly means, their difference, its z-score, and the two strengths.
 
     Rows beyond the end count 0. The score is taken over the last tenth of the window.
     """
     spans = lengths // 10
-    recent = _last(volumes, lengths, spans.max() + max(cycles) // 2)
+    reach = spans.max() + max(cycles) // 2
+    newest_first = sliding_window_view(np.hstack([runs[:, ::-1], np.zeros((len(runs), reach))]), reach, axis=1)
+    recent = newest_first[owners[:, 0], runs.shape[1] - lengths[:, 0]]
     older_by = np.arange(recent.shape[1])[:, None] - np.arange(spans.max())
     daily, weekly = (recent @ (1.0 * (abs(2 * older_by - 1) < bars)) / bars for bars in cycles)
     excess, spread = _centred(daily - weekly, spans, ddof=1)
-    _, deviation = _centred(volumes - volumes[:, :1], lengths, ddof=0)
+    shifted = runs - runs[:, :1]
+    mean, square = (np.cumsum(x, axis=1)[owners, lengths - 1] / lengths for x in (shifted, shifted**2))
+    deviation = np.sqrt(np.maximum(square - mean**2, 0))
     levels, deviation = [daily[:, :1], weekly[:, :1]], np.where(deviation > 0, deviation, np.nan)
-    return [*levels, levels[0] - levels[1], excess[:, :1] / (spread + epsilon), *(mean / deviation for mean in levels)]
+    return [*levels, levels[0] - levels[1], excess[:, :1] / (spread + epsilon), *(x / deviation for x in levels)]
 
 
 def natural_spline(knots: np.ndarray, values: np.ndarray, at: np.ndarray, sweeps: int = 24) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Wavelet and volume-cycle signals at every cutoff, each taken from that cutoff's own history alone.
 
 Both transforms look ahead within a series and are anchored at its start, so no cutoff can reuse another's values.
-Rather than copying a history for each cutoff, Spark sends a symbol's bars once per block of dates, and the task lays
-the histories of many cutoffs side by side and transforms them together, by matrix products.
+Rather than copying a history for each cutoff, Spark sends a symbol's bars once per block of dates, and the task
+transforms them once for each start of a history. Only the last few coefficients are worked out for every cutoff.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from barloom.functions import clock
 from barloom.functions.frames import distribute, explode, listed, select
 from barloom.functions.numeric import price_range
-from barloom.functions.signals import closing_cycles, closing_details, daubechies
+from barloom.functions.signals import ClosingDetails, closing_cycles, daubechies
 from barloom.operators.calendar import Calendar, within_dates
 from barloom.operators.point_in_time import History
 
@@ -32,12 +32,12 @@ WAVELET_COLUMNS = tuple(
 SIGNAL_COLUMNS = (*CYCLE_COLUMNS, *WAVELET_COLUMNS)
 
 _FEWEST_BARS = 70  # one weekly cycle
-_MATRIX_CELLS = 2**15
+_BATCH_CUTOFFS = 1024
 
 
 def signals_at_cutoffs(session: DataFrame, calendar: Calendar, history: History) -> DataFrame:
     """The ``SIGNAL_COLUMNS`` at the last bar of the history of every symbol and cutoff that has enough of one."""
-    scaling, fewest = daubechies(8), max(history.min_bars, _FEWEST_BARS)
+    details, fewest = ClosingDetails(daubechies(8)), max(history.min_bars, _FEWEST_BARS)
     days = np.repeat(np.array(calendar.dates, "datetime64[D]"), clock.SLOTS_PER_DAY)
     minutes = 60 * clock.FIRST_CUTOFF.hour + clock.SLOT_MINUTES * (np.arange(len(days)) % clock.SLOTS_PER_DAY)
     cutoffs = (days + minutes.astype("timedelta64[m]")).astype("datetime64[us]")
@@ -51,15 +51,16 @@ def signals_at_cutoffs(session: DataFrame, calendar: Calendar, history: History)
         returns = closes[1:] / closes[:-1] - 1
         starts, ends = np.searchsorted(ts, openings[own]), np.searchsorted(ts, cutoffs[own])
         enough = ends - starts >= fewest
-        starts, lengths = starts[enough, None], (ends - starts)[enough, None]
-        values, size = np.empty((len(starts), len(SIGNAL_COLUMNS))), _MATRIX_CELLS // lengths.max(initial=1) + 1
-        for batch in (slice(first, first + size) for first in range(0, len(starts), size)):
+        starts, lengths = starts[enough], (ends - starts)[enough, None]
+        values = np.empty((len(starts), len(SIGNAL_COLUMNS)))
+        for batch in (slice(first, first + _BATCH_CUTOFFS) for first in range(0, len(starts), _BATCH_CUTOFFS)):
+            firsts, owners = np.unique(starts[batch], return_inverse=True)
             series = [
-                (x[starts[batch] + np.minimum(np.arange(rows.max()), rows - 1)], rows)
+                (x.take(firsts[:, None] + np.arange(rows.max()), mode="clip"), owners[:, None], rows)
                 for x, rows in ((volumes, lengths[batch]), (ranges, lengths[batch]), (returns, lengths[batch] - 1))
             ]
-            details = (column for windows in series for column in closing_details(*windows, scaling))
-            values[batch] = np.hstack([*closing_cycles(*series[0]), *details])
+            bands = (column for windows in series for column in details.of(*windows))
+            values[batch] = np.hstack([*closing_cycles(*series[0]), *bands])
         columns = {name: pa.array(column, mask=~np.isfinite(column)) for name, column in zip(SIGNAL_COLUMNS, values.T)}
         symbol = pa.repeat(bars["symbol"][0], len(values))
         return pa.table({"symbol": symbol, "cutoff": cutoffs[own][enough], **columns})

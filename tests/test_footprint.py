@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from barloom import Market, Store, session
-from barloom.functions import clock, frames
+from barloom.functions import clock, frames, signals
 from barloom.functions.frames import array, derive, explode
 from barloom.operators import cycles, labels, spectral
 from barloom.operators.point_in_time import LIVE_HISTORY
@@ -206,3 +206,21 @@ def test_a_symbols_bars_reach_its_state_in_one_pack(spark, walks, tmp_path: Path
         writer.start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
     assert_same(given[0], bars.select("symbol", *"thlcv"), key=["symbol", "t"], atol=0, rtol=0)
     assert work.shuffled("Records") == len(SYMBOLS)
+
+
+def test_cutoffs_with_one_start_share_one_wavelet_transform(monkeypatch):
+    def plainly(x: np.ndarray) -> list[float]:
+        (_, coarse, *_, fine), _ = signals.wavelet_split(x, scaling, 4)
+        scores = [(band[-1] - band.mean()) / band.std() for band in (coarse, fine)]
+        return [*scores, coarse[-20:].std() / fine[-20:].std()]
+
+    def counted(windows: np.ndarray, *rest: np.ndarray) -> np.ndarray:
+        transformed.append(len(windows))
+        return analyse(windows, *rest)
+
+    scaling, analyse, transformed = signals.daubechies(8), signals._analyse_windows, []
+    monkeypatch.setattr(signals, "_analyse_windows", counted)
+    run, lengths = np.append(np.random.default_rng(5).lognormal(9, 1, 1000), np.inf), np.arange(69, 1001)[:, None]
+    found = signals.ClosingDetails(scaling).of(run[None], np.zeros_like(lengths), lengths)
+    np.testing.assert_allclose(np.hstack(found), [plainly(run[:length]) for length in lengths[:, 0]], atol=1e-9)
+    assert max(transformed) < len(lengths) / 20
