@@ -13,7 +13,9 @@ import pytest
 from barloom import Market, Store, session
 from barloom.functions import clock, frames, signals
 from barloom.functions.frames import array, derive, explode
-from barloom.operators import cycles, labels, spectral
+from barloom.operators import classifier, cycles, labels, spectral
+from barloom.operators.calendar import Calendar
+from barloom.operators.features import MODEL_INPUTS
 from barloom.operators.point_in_time import LIVE_HISTORY
 from barloom.operators.scoring import Models
 from barloom.plans import live, publishing, streams, training
@@ -224,3 +226,17 @@ def test_cutoffs_with_one_start_share_one_wavelet_transform(monkeypatch):
     found = signals.ClosingDetails(scaling).of(run[None], np.zeros_like(lengths), lengths)
     np.testing.assert_allclose(np.hstack(found), [plainly(run[:length]) for length in lengths[:, 0]], atol=1e-9)
     assert max(transformed) < len(lengths) / 20
+
+
+def test_strategies_share_one_copy_of_an_examples_inputs(spark):
+    monday, targets = made_up.weekdays(1)[0], {"all_call_1d": 0.5, "all_put_1d": -0.8, "gain_call_1d": 0.7}
+    configs = [{"strategy": name, "week_start": monday, "target_value": target} for name, target in targets.items()]
+    columns = dict.fromkeys([*MODEL_INPUTS, *labels.LABELS], "1D") | {"one_min": "-id / 100", "label_complete": "true"}
+    columns |= dict.fromkeys(["price_change_D", "one_max"], "id / 100")
+    rows = derive(spark.range(100), symbol="string(id)", cutoff=f"TIMESTAMP_NTZ '{monday} 10:00'", **columns)
+    prepared = classifier.prepare(rows, Calendar.between(monday, made_up.weekdays(20)[-1], frozenset()))
+    examples = classifier.examples(materialize(prepared, "examples"), made_up.table(spark, "model_configs", configs))
+    scored = classifier.predict(examples, classifier.fit(examples)).toPandas()
+    assert scored.groupby("strategy").label.agg(["size", "sum"]).values.tolist() == [[100, 50], [100, 20], [63, 30]]
+    means = scored.pivot_table("prediction", "strategy", "label")
+    assert (means[1] > means[0]).all() and examples.count() == 100
