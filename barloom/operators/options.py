@@ -207,8 +207,9 @@ def anchored_days(days: DataFrame, day_closes: DataFrame) -> DataFrame:
     return days.join(day_closes.withColumnRenamed("date", "pricing_day"), ["underlying", "pricing_day"])
 
 
-def _wanted(priced: DataFrame, band: StrikeBand, expiry: str) -> DataFrame:
-    return standing_rows(with_contract_parts(priced).where(f"{band.contains('strike', 'close')} AND {expiry}"))
+def _wanted(priced: DataFrame, band: StrikeBand, expiry: str, are_standing: bool = False) -> DataFrame:
+    rows = with_contract_parts(priced).where(f"{band.contains('strike', 'close')} AND {expiry}")
+    return rows.select(*STANDING_ROW) if are_standing else standing_rows(rows)
 
 
 def wanted_hourly(rows: DataFrame, days: DataFrame, band: StrikeBand = HOURLY_BAND) -> DataFrame:
@@ -217,12 +218,17 @@ def wanted_hourly(rows: DataFrame, days: DataFrame, band: StrikeBand = HOURLY_BA
     return _wanted(priced, band, EXPIRY_POLICIES["mon_wed_fri"])
 
 
-def wanted_daily(rows: DataFrame, days: DataFrame, band: StrikeBand = DAILY_BAND) -> DataFrame:
-    """Standing ``member_rows`` near the close of ``anchored_days``: daily expiries of funds, Fridays of stocks."""
+def wanted_daily(
+    rows: DataFrame, days: DataFrame, band: StrikeBand = DAILY_BAND, *, are_standing: bool = False
+) -> DataFrame:
+    """Standing ``member_rows`` near the close of ``anchored_days``: daily expiries of funds, Fridays of stocks.
+
+    Rows that ``are_standing`` already, as stored ones are, need no second cleaning if each day is given once.
+    """
     of_funds, of_stocks = EXPIRY_POLICIES["index_daily"], EXPIRY_POLICIES["three_fridays"]
     in_reach = f"datediff(expiration_date, date) BETWEEN {EXPIRY_REACH[0]} AND {EXPIRY_REACH[-1]}"
     priced = rows.where(in_reach).join(days, ["underlying", "date"])
-    return _wanted(priced, band, f"if(is_index, {of_funds}, {of_stocks})")
+    return _wanted(priced, band, f"if(is_index, {of_funds}, {of_stocks})", are_standing)
 
 
 def wanted_weekly(rows: DataFrame, weeks: DataFrame, band: StrikeBand = WEEKLY_BAND) -> DataFrame:

@@ -101,8 +101,21 @@ def with_last_use(rows: DataFrame) -> DataFrame:
 
 
 def marks_within(marks: Sequence[date], after: str, through: str) -> str:
-    """SQL: those of some dates that lie ``after`` one and up to another."""
-    return f"filter({clock.date_array(marks)}, mark -> mark > {after} AND mark <= {through})"
+    """SQL: those of some dates that lie ``after`` one and up to another, in order.
+
+    They are found by bisection, which Spark compiles. It would interpret a filter of the array, mark by mark.
+    """
+    ordered = sorted(marks)
+
+    def reached_by(day: str, low: int = 0, high: int = len(ordered)) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        below, above = reached_by(day, low, middle), reached_by(day, middle + 1, high)
+        return f"if({day} < {clock.literal(ordered[middle])}, {below}, {above})"
+
+    count = f"if({after} < {through}, {reached_by(through)} - {reached_by(after)}, 0)"
+    return f"slice({clock.date_array(ordered)}, {reached_by(after)} + 1, {count})"
 
 
 def tails(rows: DataFrame, marks: Sequence[date]) -> DataFrame:

@@ -105,8 +105,9 @@ class _Night:
         self.store = store
         half_hours, minutes, traded, logged = (delivery.of(table).rows for table in FEEDS)
         half_hours, minutes = _session_rows(half_hours), _session_rows(minutes.where("multiplier = 1"))
-        traded = options.plain_rows(traded)
-        listed = options.friday_listings(traded)
+        # Reading contract ids costs more than writing down the result, which four steps share.
+        traded = materialize(options.plain_rows(traded).select(*options.STANDING_ROW, "expiration_date"), "option-rows")
+        listed = materialize(options.friday_listings(traded), "listings")
         self.alerts = clock.with_hour(logged).select(*_ALERT)
 
         gained = {
@@ -172,7 +173,7 @@ class _Night:
             keys, symbols = days.select("underlying", "date"), select(days, symbol="underlying").distinct()
             closes = options.closes(self._session(BARS, symbols, stale["pricing_day"]))
             traded = options.with_contract_parts(self.store.table(OPTION_BARS).read_keys(keys, date=stale["date"]))
-            wanted = options.wanted_daily(traded, options.anchored_days(days, closes))
+            wanted = options.wanted_daily(traded, options.anchored_days(days, closes), are_standing=True)
             table.replace_keys(options.daily_snapshots(wanted), keys, date=stale["date"])
         if all_dates and (history := self.store.table(ALERT_HISTORY)).exists():
             return history.read().select("symbol", "date")

@@ -32,6 +32,7 @@ class Tails:
         self.table = store.table(Layout(name, by=("as_of", "symbol"), folders=("as_of",), bucketed_by="symbol"))
         self.marks = list(map(date.fromisoformat, store.read_note(name).get("marks", [])))
         self._inputs = inputs
+        self._revised: tuple[date, DataFrame, DataFrame] | None = None  # since when, which symbols, and their rows
 
     def rows_for(self, first: date, last: date | None = None, symbols: DataFrame | None = None) -> DataFrame:
         """Input rows from which the terms of some dates come out as they would from the whole history."""
@@ -48,8 +49,9 @@ class Tails:
         ``first`` is the earliest of those dates. Returns those symbols' input rows, and for each symbol the dates
         ``stale_from`` and ``stale_until`` between which the changes are read.
         """
-        rows = self.rows_for(first, symbols=changed.select("symbol").distinct())
-        rows = materialize(term_structure.with_last_use(rows), "term-inputs")
+        symbols = changed.select("symbol").distinct()
+        rows = materialize(term_structure.with_last_use(self.rows_for(first, symbols=symbols)), "term-inputs")
+        self._revised = self._mark_for(first) or date.min, symbols, rows
         own = rows.join(changed, ["symbol", "is_minute", "date"], "left_semi")
         reach = aggregate(own, ["symbol"], stale_from="min(date)", stale_until="max(last_use)")
         if later := [mark for mark in self.marks if mark > first]:
@@ -60,7 +62,10 @@ class Tails:
         return rows, reach
 
     def advance(self, dates: Sequence[date]) -> None:
-        """Add tails as of the Mondays of some dates and as of the day after the last, as far as they lead onwards."""
+        """Add tails as of the Mondays of some dates and as of the day after the last, as far as they lead onwards.
+
+        The rows that ``revise`` has prepared serve again for its symbols, if they go back far enough.
+        """
         if not dates:
             return
         edge = shifted(max(dates), 1)
@@ -68,7 +73,12 @@ class Tails:
             return
         wanted = {edge, *(day - timedelta(day.weekday()) for day in dates)}
         new = sorted(mark for mark in wanted if mark > (self._mark_for(edge) or date.min))
-        rows = term_structure.with_last_use(self.rows_for(new[0], max(dates)))
+        rows = self.rows_for(new[0], max(dates))
+        if self._revised and self._revised[0] < new[0]:
+            _, symbols, prepared = self._revised
+            rows = term_structure.with_last_use(rows.join(symbols, "symbol", "left_anti")).unionByName(prepared)
+        else:
+            rows = term_structure.with_last_use(rows)
         self.table.replace(term_structure.tails(rows, new), as_of=new)
 
         retired = [mark for mark in self.marks if mark.weekday()]

@@ -45,3 +45,50 @@ def test_a_repair_writes_its_drafts_without_dictionaries_of_doubles(spark, store
     (group,) = [file.row_group(0) for file in files if file.num_rows]
     doubles = [column for column in map(group.column, range(group.num_columns)) if column.physical_type == "DOUBLE"]
     assert doubles and not any("DICTIONARY" in name for column in doubles for name in column.encodings)
+
+
+def test_a_night_opens_its_option_bars_once(spark, market, store, tmp_path: Path):
+    for name in nightly.FEEDS:
+        market.table(name).write.parquet(str(tmp_path / "landed" / name))
+    with rows_read(spark) as reads:
+        nightly.update(market, store, landing=str(tmp_path / "landed"))
+    assert 0 < reads.of("landed/option_bars") <= market.table("option_bars").count()
+
+
+@pytest.mark.parametrize("count", [0, 1, 6])
+def test_marks_between_two_dates_are_found_without_a_loop(spark, count):
+    marks = [date(2024, 1, 2) + timedelta(2 * number) for number in range(count)]
+    days = {"after": "id % 15", "through": "id div 15"}
+    dated = {name: f"date_add(DATE '2023-12-31', int(nullif({number}, 14)))" for name, number in days.items()}
+    pairs = select(spark.range(225), **dated)
+    found = term_structure.marks_within(marks[::-1], "after", "through")
+    filtered = f"filter({clock.date_array(marks)}, mark -> mark > after AND mark <= through)"
+    assert "->" not in found and pairs.where(f"NOT {found} <=> {filtered}").isEmpty()
+
+
+def test_tails_advance_from_the_rows_of_a_revision_to_the_same_result(spark, market, tmp_path: Path, monkeypatch):
+    def advanced(name: str, revised_from: date | None):
+        tails = Tails(Store(spark, str(tmp_path)), name, inputs)
+        tails.advance(dates[:10])
+        if revised_from:
+            tails.revise(within(changed, date=Span(revised_from)), revised_from)
+        prepared.clear()
+        tails.advance(dates[10:])
+        return tails.table.read()
+
+    def inputs(span: Span, symbols):
+        return within(rows if symbols is None else rows.join(symbols, "symbol", "left_semi"), date=span)
+
+    def counted(given):
+        prepared.append(given.where(f"symbol = '{Market.BENCHMARK}'").count())
+        return with_last_use(given)
+
+    folder, prepared, with_last_use = str(tmp_path / "inputs"), [], term_structure.with_last_use
+    term_structure.input_rows(market.session_minutes(), market.session()).write.parquet(folder)
+    rows, dates = spark.read.parquet(folder), market.calendar().dates
+    changed = derive(within(rows, symbol=Market.BENCHMARK), is_minute="false").select("symbol", "is_minute", "date")
+    monkeypatch.setattr(term_structure, "with_last_use", counted)
+    plain = advanced("plain", None)
+    assert prepared != [0]
+    assert_same(advanced("revised", dates[3]), plain)
+    assert prepared == [0]
