@@ -47,6 +47,29 @@ def test_a_repair_writes_its_drafts_without_dictionaries_of_doubles(spark, store
     assert doubles and not any("DICTIONARY" in name for column in doubles for name in column.encodings)
 
 
+def test_a_repair_adds_to_the_history_and_rewrites_only_a_crowded_date(spark, store, tmp_path: Path, monkeypatch):
+    def arrive(*rows: dict) -> set[Path]:
+        made_up.land(tmp_path / "bars", "bars", list(rows))
+        streams.follow_alerts(market, store, feeds=str(tmp_path))
+        streams.repair_alerts(market, store)
+        return set(Path(str(history.path)).rglob("part-*"))
+
+    def alerted() -> list[float]:
+        return [row.alert_price for row in job.result().collect() if row.cutoff == last + timedelta(minutes=30)]
+
+    monkeypatch.setattr(TrendAlerts, "small_files", 2, raising=False)
+    market, (*starts, last, _, later) = Market(spark), made_up.half_hours(59)
+    job = TrendAlerts(market, store)
+    history = store.table(job.history)
+    streamed = arrive(*(made_up.bar(start, symbol=symbol) for start in [*starts, last, later] for symbol in "AB"))
+    repaired = arrive(made_up.bar(last, 11.0, delay=900, symbol="A", bar_id=10**6 + 1, v=9000.0))
+    assert streamed < repaired and alerted() == [11.0]
+
+    compacted = arrive(made_up.bar(last, 12.0, delay=901, symbol="A", bar_id=10**6, v=9000.0))
+    assert len(compacted) == len(streamed) and len(compacted - streamed) == 1
+    assert history.read().count() == 2 * (len(starts) + 2) and alerted() == [11.0]
+
+
 def test_a_night_opens_its_option_bars_once(spark, market, store, tmp_path: Path):
     for name in nightly.FEEDS:
         market.table(name).write.parquet(str(tmp_path / "landed" / name))
